@@ -1,0 +1,149 @@
+"""Event-time processing for the operators that Spark has no streaming form of.
+
+A per-key state function would send all events of a hot key to one task and keep them in one state value. Here the
+rows that are still needed are instead *held* in a table from one micro-batch to the next. Each step runs the ordinary,
+skew-proof batch operator over held and new rows, and publishes the results that its watermark makes final.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shoplens import storage
+from shoplens.functions.times import DISTANT_FUTURE, DISTANT_PAST
+from shoplens.operators.windows import SPAN, Windows, clip_spans, merge_spans, with_span
+from shoplens.sources.lines import number_lines
+from shoplens.streaming.state import END_OF_INPUT
+from shoplens.streaming.tables import AppendTable
+
+_LINES_PER_BATCH = 2**40
+_STEPS_KEPT = 2
+
+
+@dataclass(kw_only=True)
+class MicroBatch:
+    """The new ``rows`` of a stream. After a failure the same ``batch_id`` comes again with the same rows."""
+
+    batch_id: int
+    rows: DataFrame
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows`` at hand until this batch is done."""
+        self.cached.append(rows.persist())
+        return rows
+
+    def numbered_lines(self) -> DataFrame:
+        """The rows of a line stream with a ``seq``, which plain text does not bring along."""
+        if "seq" in self.rows.columns:
+            return self.rows
+        return self.cache(number_lines(self.rows, self.batch_id * _LINES_PER_BATCH))
+
+
+@dataclass(kw_only=True)
+class Step(MicroBatch):
+    """A micro-batch that moves the watermark from ``since`` to ``until``: all events before ``until`` have now come."""
+
+    since: int
+    until: int
+    held_before: str
+    held_after: str
+    late: AppendTable
+
+    @property
+    def is_last(self) -> bool:
+        return self.until == DISTANT_FUTURE
+
+    def held(self, like: DataFrame) -> DataFrame:
+        """The rows that the previous step held, which have the columns of ``like``."""
+        if self.batch_id == 0:
+            return like.limit(0)
+        return like.sparkSession.read.schema(like.schema).parquet(self.held_before)
+
+    def with_held(self, rows: DataFrame) -> DataFrame:
+        return rows.unionByName(self.held(rows))
+
+    def hold(self, rows: DataFrame) -> None:
+        """Keep ``rows`` for the next step. Every step but the last must call this once."""
+        if not self.is_last:
+            storage.write_once(rows, self.held_after)
+
+    def report_late(self, rows: DataFrame) -> None:
+        if self.since > DISTANT_PAST and not rows.isEmpty():
+            self.late.write(self.batch_id, rows)
+
+    def events(self) -> DataFrame:
+        """The held rows and the punctual new ones. The others go to the table of late rows."""
+        return self.with_held(self.punctual_rows())
+
+    def punctual_rows(self) -> DataFrame:
+        is_late = F.col("epoch_s") < self.since
+        self.report_late(self.rows.where(is_late))
+        return self.rows.where(~is_late)
+
+    def settles(self, decided_s: Column) -> Column:
+        """Whether this is the step that makes final a result which no event after ``decided_s`` can change."""
+        return (decided_s >= self.since) & (decided_s < self.until)
+
+
+def in_event_time(
+    handle: Callable[[Step], None], folder: str, delay: int, late: AppendTable, feeds: Mapping[str, Column]
+) -> Callable[[MicroBatch], None]:
+    """Give ``handle`` a watermark and held rows, both stored per batch under ``folder`` to survive a restart.
+
+    ``feeds`` says which rows come from which feed. The watermark trails the slowest feed by ``delay`` seconds.
+    """
+    recent = storage.RecentFolders(_STEPS_KEPT)
+    is_marker = F.col("epoch_s").eqNullSafe(END_OF_INPUT)
+    latest_times = [F.max(F.when(rows | is_marker, F.col("epoch_s"))).alias(name) for name, rows in feeds.items()]
+
+    def watermark(latest: Mapping[str, int]) -> int:
+        slowest = min(latest.values())
+        return DISTANT_FUTURE if slowest == END_OF_INPUT else max(slowest - delay, DISTANT_PAST)
+
+    def take_step(batch: MicroBatch) -> None:
+        spark = batch.rows.sparkSession
+        previous, current = f"{folder}/{batch.batch_id - 1}", f"{folder}/{batch.batch_id}"
+        progress = {"watermark": DISTANT_PAST, "latest": dict.fromkeys(feeds, DISTANT_PAST)}
+        if batch.batch_id:
+            progress = storage.read_note(spark, f"{previous}/progress.json")
+        seen = batch.rows.agg(*latest_times).fillna(DISTANT_PAST).first()
+        latest = {name: max(time, seen[name]) for name, time in progress["latest"].items()}
+        step = Step(
+            batch_id=batch.batch_id,
+            rows=batch.rows.where(~is_marker),
+            cached=batch.cached,
+            since=progress["watermark"],
+            until=max(progress["watermark"], watermark(latest)),
+            held_before=f"{previous}/held",
+            held_after=f"{current}/held",
+            late=late,
+        )
+        with recent.adding(spark, current):
+            handle(step)
+            storage.write_note(spark, f"{current}/progress.json", {"watermark": step.until, "latest": latest})
+
+    return take_step
+
+
+def recent_events(step: Step, lookback: int) -> DataFrame:
+    """The events for a detector whose results depend on no more than the ``lookback`` seconds before them."""
+    events = step.events()
+    step.hold(events.where(F.col("epoch_s") >= step.until - lookback))
+    return events
+
+
+def closing_spans(step: Step, events: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+    """The spans of exactly those windows that this step closes.
+
+    Beside the ``keys`` and ``epoch_s``, the new ``events`` have only columns to be summed. One row per key and slide
+    is held, however far the windows overlap. An event that has missed some of its windows still counts in the others,
+    and is also reported as late.
+    """
+    step.report_late(events.where(windows.end_after(F.col("epoch_s")) <= step.since))
+    sums = events.drop(*keys, "epoch_s").columns
+    spans = step.with_held(with_span(events, windows).select(*keys, *SPAN, *(F.col(name).cast("long") for name in sums)))
+    step.hold(merge_spans(spans.where(F.col("last_end") > step.until), keys, **{name: F.sum(name) for name in sums}))
+    return clip_spans(spans, windows, after=F.lit(step.since), by=F.lit(step.until))
