@@ -85,24 +85,24 @@ class VisitorMemory:
         names = storage.list_names(self.spark, f"{self.folder}/summaries")
         return [date.fromisoformat(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
-    def add_day(self, day: date, users: DataFrame, visitors: int) -> None:
-        """Check a day's ``visitors`` distinct ``users`` against the latest earlier memory, and store the next one."""
+    def add_day(self, day: date, users: DataFrame) -> None:
+        """Check a day's distinct ``users`` against the latest earlier memory, and store the next one."""
         earlier = max((known for known in self.days() if known < day), default=None)
-        layers, shards, new_users = [], None, users
+        layers, shards, checked = [], None, users.withColumn("is_new", F.lit(True))
         if earlier:
             layers = [_Layer(**layer) for layer in storage.read_note(self.spark, self._summary(earlier))["layers"]]
             shards = self.spark.read.schema(_SHARDS_SCHEMA).parquet(self._shards(earlier))
-            new_users = _unseen(users, shards, layers)
-        new_users = new_users.persist()
+            checked = _checked(users, shards, layers)
+        checked = checked.persist()
         try:
-            new_visitors = new_users.count()
+            visitors, new_visitors = checked.agg(F.count("*"), F.count_if("is_new")).first()
             if not layers or layers[-1].room < new_visitors:
                 expected = 2 * (new_visitors + sum(layer.users for layer in layers))
                 layers.append(_Layer(max(1, math.ceil(expected / _USERS_PER_SHARD))))
             layers[-1] = _Layer(layers[-1].shards, layers[-1].users + new_visitors)
-            storage.write_once(_with_users(shards, new_users, layers), self._shards(day))
+            storage.write_once(_with_users(shards, checked.where("is_new"), layers), self._shards(day))
         finally:
-            new_users.unpersist()
+            checked.unpersist()
         summary = dict(local_day=str(day), visitors=visitors, new_visitors=new_visitors, layers=list(map(vars, layers)))
         storage.write_note(self.spark, self._summary(day), summary)
 
@@ -123,10 +123,9 @@ class VisitorMemory:
 def count_new_visitors(events: DataFrame, memory: VisitorMemory, utc_offset: int = SHOP_UTC_OFFSET) -> DataFrame:
     """Add the complete days of ``events`` that ``memory`` lacks, in order, and return the counts of all its days."""
     by_day = storage.materialize(visitor_days(events, utc_offset).sortWithinPartitions("local_day"))
-    known = set(memory.days())
-    for day, visitors in sorted(by_day.groupBy("local_day").count().collect()):
-        if day not in known:
-            memory.add_day(day, by_day.where(F.col("local_day") == day).select("user_id"), visitors)
+    days = by_day.agg(F.collect_set("local_day")).first()[0]
+    for day in sorted(set(days) - set(memory.days())):
+        memory.add_day(day, by_day.where(F.col("local_day") == day).select("user_id"))
     return memory.daily_counts()
 
 
@@ -139,27 +138,30 @@ def _shard_of_user(layers: list[_Layer], layer: int) -> Column:
     return F.struct(F.lit(layer).alias("layer"), shard.alias("shard"))
 
 
-def _probed_bits() -> list[Column]:
-    return [F.pmod(F.xxhash64("user_id", "layer", F.lit(probe)), F.lit(_SHARD_BITS)) for probe in range(_PROBES)]
+def _probed_bits() -> Column:
+    def bit(probe: Column) -> Column:
+        return F.pmod(F.xxhash64("user_id", "layer", probe), F.lit(_SHARD_BITS)).cast("int")
+
+    return F.transform(F.sequence(F.lit(1), F.lit(_PROBES)), bit)
 
 
 def _is_set(bit: Column) -> Column:
-    byte = F.substring("bitmap", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    byte = F.substring("bitmap", F.shiftright(bit, 3) + 1, F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8) == 1
 
 
-def _unseen(users: DataFrame, shards: DataFrame, layers: list[_Layer]) -> DataFrame:
+def _checked(users: DataFrame, shards: DataFrame, layers: list[_Layer]) -> DataFrame:
+    """The users with ``is_new``, true unless all their bits are set in some layer."""
     homes = F.array(*(_shard_of_user(layers, layer) for layer in range(len(layers))))
     probes = users.select("user_id", F.inline(homes)).join(shards, ["layer", "shard"], "left")
-    hits = probes.groupBy("user_id").agg(F.count_if(all_of(map(_is_set, _probed_bits()))).alias("hits"))
-    return hits.where(F.col("hits") == 0).select("user_id")
+    return probes.groupBy("user_id").agg((F.count_if(F.forall(_probed_bits(), _is_set)) == 0).alias("is_new"))
 
 
 def _with_users(shards: DataFrame | None, users: DataFrame, layers: list[_Layer]) -> DataFrame:
     """The filter's shards after setting the bits of ``users`` in the newest layer."""
     added = (
         users.select("user_id", F.inline(F.array(_shard_of_user(layers, len(layers) - 1))))
-        .select("layer", "shard", F.explode(F.array(*_probed_bits())).alias("bit"))
+        .select("layer", "shard", F.explode(_probed_bits()).alias("bit"))
         .groupBy("layer", "shard")
         .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
     )

@@ -1,26 +1,35 @@
 """Which items are viewed most, from behaviour events."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens import storage
 from shoplens.functions.events import filled, is_view
-from shoplens.functions.times import DAY, HOUR, MINUTE, SHOP_UTC_OFFSET, local_day, period_end
+from shoplens.functions.times import (
+    DAY,
+    DISTANT_FUTURE,
+    DISTANT_PAST,
+    HOUR,
+    MINUTE,
+    SHOP_UTC_OFFSET,
+    local_day,
+    period_end,
+)
 from shoplens.operators.ranking import changes_over_time, top_n, top_per_window
 from shoplens.operators.windows import SPAN, Windows, merge_spans, window_counts, window_totals, with_span
 
 ITEM_WINDOWS = Windows(size=HOUR, slide=5 * MINUTE)
 TOP_ITEMS = 5
 
-HISTORY_SCHEMA = "window_end bigint, rank_no int, item_id bigint, cnt bigint, local_day date"
+_HISTORY_SCHEMA = "window_end bigint, rank_no int, item_id bigint, cnt bigint, local_day date"
 
 _WINDOW_COUNTS_SQL = """
-    SELECT unix_seconds(window.end) AS window_end, item_id, count(*) AS cnt
+    SELECT unix_seconds(window.end) - {ahead} AS window_end, item_id, count(*) AS cnt
     FROM behavior
     WHERE behavior = 'pv' AND item_id IS NOT NULL
-    GROUP BY window(event_time, '{size} seconds', '{slide} seconds'), item_id
+    GROUP BY window(clock, '{size} seconds', '{slide} seconds', '{shift} seconds'), item_id
 """
 _RANKING_SQL = """
     SELECT window_end, rank_no, item_id, cnt
@@ -47,20 +56,21 @@ def hot_items(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = TOP_I
     return top_per_window(totals, windows, "item_id", "cnt", n)
 
 
-def register_sql_views(timed_events: DataFrame, windows: Windows = ITEM_WINDOWS) -> DataFrame:
-    """Offer a table or stream with an ``event_time`` to SQL, as the views ``behavior`` and ``item_window_counts``.
+def register_sql_views(events: DataFrame, windows: Windows = ITEM_WINDOWS, clock_ahead: int = 0) -> DataFrame:
+    """Offer a table or stream to SQL as the views ``behavior`` and ``item_window_counts``, and return the latter.
 
-    Returns the latter.
+    Windows follow the timestamp ``clock`` of the ``events``, which runs ``clock_ahead`` seconds ahead of ``epoch_s``.
     """
-    timed_events.createOrReplaceTempView("behavior")
-    counts = timed_events.sparkSession.sql(_WINDOW_COUNTS_SQL.format(size=windows.size, slide=windows.slide))
+    events.withColumn("event_time", F.timestamp_seconds("epoch_s")).createOrReplaceTempView("behavior")
+    statement = _WINDOW_COUNTS_SQL.format(**vars(windows), ahead=clock_ahead, shift=clock_ahead % windows.slide)
+    counts = events.sparkSession.sql(statement)
     counts.createOrReplaceTempView("item_window_counts")
     return counts
 
 
 def hot_items_in_sql(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:
     """The ranking of :func:`hot_items`, stated in SQL over the views of :func:`register_sql_views`."""
-    register_sql_views(events.withColumn("event_time", F.timestamp_seconds("epoch_s")), windows)
+    register_sql_views(events.withColumn("clock", F.timestamp_seconds("epoch_s")), windows)
     return events.sparkSession.sql(_RANKING_SQL, args={"n": n})
 
 
@@ -125,19 +135,20 @@ def rebuild_history(
     The table is partitioned by ``local_day``, the day of a window's last second. Only the events that those days'
     windows hold are read, and other days stay as they are.
     """
-    if first_day:
-        events = events.where(F.col("epoch_s") >= _midnight(first_day, utc_offset) - windows.size)
-    if last_day:
-        events = events.where(F.col("epoch_s") < _midnight(last_day + timedelta(days=1), utc_offset))
-    ranked = hot_items(events, windows, n).withColumn("local_day", local_day(F.col("window_end") - 1, utc_offset))
-    if first_day:
-        ranked = ranked.where(F.col("local_day") >= first_day)
-    if last_day:
-        ranked = ranked.where(F.col("local_day") <= last_day)
-
-    storage.replace_partitions(ranked, history, "local_day")
-    stored = events.sparkSession.read.schema(HISTORY_SCHEMA).parquet(history)
-    return stored.select("local_day", "window_end", "rank_no", "item_id", "cnt")
+    spark = events.sparkSession
+    start = _midnight(first_day, utc_offset) if first_day else DISTANT_PAST
+    end = _midnight(last_day, utc_offset) + DAY if last_day else DISTANT_FUTURE
+    ranked = storage.materialize(
+        hot_items(events.where(F.col("epoch_s").between(start - windows.size, end - 1)), windows, n)
+        .where(F.col("window_end").between(start + 1, end))
+        .withColumn("local_day", local_day(F.col("window_end") - 1, utc_offset))
+    )
+
+    def is_chosen(day: str) -> bool:
+        return (not first_day or str(first_day) <= day) and (not last_day or day <= str(last_day))
+
+    storage.replace_partitions(ranked, history, "local_day", also_if_empty=is_chosen)
+    return spark.read.schema(_HISTORY_SCHEMA).parquet(history).select("local_day", *ranked.drop("local_day").columns)
 
 
 def _midnight(day: date, utc_offset: int) -> int:

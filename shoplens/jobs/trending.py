@@ -21,7 +21,7 @@ from shoplens.sources.feeds import BEHAVIOR
 from shoplens.sources.lines import malformed, parse_delimited, well_formed
 from shoplens.sources.streams import Source, stream_lines
 from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.state import UNTIL_END_OF_INPUT, is_on_the_clock
+from shoplens.streaming.state import CLOCK_AHEAD, is_on_the_clock, with_clock
 from shoplens.streaming.steps import Step, closing_spans
 
 _VIEW_FIELDS = ("behavior", "item_id", "epoch_s")
@@ -86,10 +86,7 @@ def hot_items_sql(
     """
     job = Job(spark, [source], output, mode)
     events = job.admit(typed_stream(job, source, BEHAVIOR), ["epoch_s"])
-    timed = events.withColumn("event_time", F.timestamp_seconds("epoch_s"))
-    if delay < UNTIL_END_OF_INPUT:
-        timed = timed.withWatermark("event_time", f"{delay} seconds")
-    counts = register_sql_views(timed, Windows(size, slide))
+    counts = register_sql_views(with_clock(events, delay), Windows(size, slide), CLOCK_AHEAD)
 
     changelog = job.append_table("changelog")
     job.add_view("changelog", changelog.history)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from shoplens import storage
 from shoplens.sources.feeds import BEHAVIOR_TOPIC, FEED_LINES, Feed
 
+_FORMATS = ("parquet", "orc", "json", "text", "kafka", "socket")
+
 
 @dataclass(frozen=True)
 class Source:
@@ -21,6 +24,15 @@ class Source:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def parse(cls, text: str) -> "Source":
+        """Read ``[FORMAT:]PATH[?OPTION=VALUE&...]``, such as ``text:/data/logins?maxFilesPerTrigger=10``."""
+        location, _, options = text.partition("?")
+        prefix, _, path = location.partition(":")
+        if prefix not in _FORMATS:
+            prefix, path = "parquet", location
+        return cls(path or None, prefix, dict(parse_qsl(options)))
+
     @property
     def is_text(self) -> bool:
         return self.format in ("text", "socket")

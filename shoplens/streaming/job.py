@@ -1,9 +1,10 @@
 """A job: a few streaming queries that share an output folder and start, finish and resume together."""
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,9 +33,10 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
-class Mode(Enum):
+class Mode(StrEnum):
     """How far a run goes.
 
     ``CATCH_UP`` reads what is there and stops, leaving windows and waits open for the next run. ``FINISH`` also
@@ -52,7 +54,7 @@ class Job:
     def __init__(self, spark: SparkSession, sources: Sequence[Source], output: str, mode: Mode) -> None:
         self.spark = spark
         self.output = output
-        self.mode = mode
+        self.mode = Mode(mode)
         self._is_paced = any(source.is_paced for source in sources)
         self._checkpoints = f"{output}/_checkpoints"
         self._awaits_end = False
@@ -191,7 +193,7 @@ class Job:
 
     def _start(self, **trigger: str | bool) -> None:
         try:
-            with _session_defaults(self.spark, _STREAM_DEFAULTS):
+            with _SETTINGS_LOCK, _session_defaults(self.spark, _STREAM_DEFAULTS):
                 for name, writer in self._writers.items():
                     writer = writer.option("checkpointLocation", f"{self._checkpoints}/{name}").trigger(**trigger)
                     self._queries.append(writer.start())

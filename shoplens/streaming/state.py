@@ -8,7 +8,7 @@ from shoplens.operators.windows import Windows
 
 # Spark starts every watermark at 1970 and would drop anything earlier as late. So the clock that it sees runs
 # 10,000 years ahead, which leaves month, day and time as they are in progress reports.
-_CLOCK_AHEAD = 3_652_425 * DAY
+CLOCK_AHEAD = 3_652_425 * DAY
 
 # Event times lie below the first value, no delay exceeds the second, and the end of input is stamped with the third.
 _LATEST_EVENT = 2**41
@@ -18,7 +18,7 @@ END_OF_INPUT = 2**43
 
 def is_on_the_clock(epoch_s: Column) -> Column:
     """Whether a time lies in the 80,000 years that streams can handle."""
-    return (epoch_s > -_CLOCK_AHEAD) & (epoch_s < _LATEST_EVENT)
+    return (epoch_s > -CLOCK_AHEAD) & (epoch_s < _LATEST_EVENT)
 
 
 def with_clock(rows: DataFrame, delay: int, name: str = "clock") -> DataFrame:
@@ -26,20 +26,20 @@ def with_clock(rows: DataFrame, delay: int, name: str = "clock") -> DataFrame:
 
     A further millisecond keeps events that merely tie with the watermark from counting as late.
     """
-    seconds = F.greatest(F.least("epoch_s", F.lit(END_OF_INPUT)) + _CLOCK_AHEAD, F.lit(1))
+    seconds = F.greatest(F.least("epoch_s", F.lit(END_OF_INPUT)) + CLOCK_AHEAD, F.lit(1))
     return rows.withColumn(name, F.timestamp_seconds(seconds)).withWatermark(name, f"{delay} seconds 1 millisecond")
 
 
 def clock_window(windows: Windows) -> Column:
     """The grouping column ``window`` for a stream that has passed :func:`with_clock`."""
-    shift = _CLOCK_AHEAD % windows.slide
+    shift = CLOCK_AHEAD % windows.slide
     return F.window("clock", f"{windows.size} seconds", f"{windows.slide} seconds", f"{shift} seconds")
 
 
 def count_per_window(rows: DataFrame, window: Column | str, *keys: str) -> DataFrame:
     """A streaming count, as ``window_end`` in epoch seconds, the ``keys`` and ``cnt``."""
     counts = rows.groupBy(window, *keys).agg(F.count("*").alias("cnt"))
-    return counts.select((F.unix_seconds("window.end") - _CLOCK_AHEAD).alias("window_end"), *keys, "cnt")
+    return counts.select((F.unix_seconds("window.end") - CLOCK_AHEAD).alias("window_end"), *keys, "cnt")
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
