@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shoplens import storage
 from shoplens.analytics.traffic import at_every_grain, hour_and_day_ends, visitor_days, visitor_views
-from shoplens.functions.events import all_of, filled, is_view
+from shoplens.functions.events import filled, is_view
 from shoplens.functions.times import SHOP_UTC_OFFSET
+from shoplens.operators.skew import shuffle_partitions
 from shoplens.operators.timeline import Timeline, position
 
 # 2^15 HyperLogLog registers: 16 kB per sketch and a standard error of 0.6%.
@@ -47,7 +48,8 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     sketches = storage.materialize(viewers.groupBy("category_id").agg(_visitor_sketch()))
     numbered = Timeline.of(sketches, [], ["category_id"]).running(number=position()).rows
     lower = numbered.select("number", F.col("category_id").alias("category_a"), F.col("sketch").alias("sketch_a"))
-    higher = numbered.where(F.col("number") > 1).select(
+    spread = numbered.where(F.col("number") > 1).repartition(shuffle_partitions(events.sparkSession), "number")
+    higher = spread.select(
         F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number"),
         F.col("category_id").alias("category_b"),
         F.col("sketch").alias("sketch_b"),

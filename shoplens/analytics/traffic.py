@@ -1,5 +1,6 @@
 """Views, visitors and visits, from behaviour events."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -75,17 +76,11 @@ def bitmap_size_audit(
     events: DataFrame, sizes: Sequence[int] = AUDITED_BITMAP_SIZES, size: int = HOUR, multiplier: int = HASH_MULTIPLIER
 ) -> DataFrame:
     """How far bitmaps of several ``sizes`` undercount each period's visitors."""
-    bit_per_size = F.array(
-        *(
-            F.struct(F.lit(bits).cast("long").alias("bitmap_bits"), F.col(f"bit_of_{bits}").alias("bit"))
-            for bits in sizes
-        )
-    )
     audit = (
         _visitors(events, size)
-        .withColumns({f"bit_of_{bits}": visitor_bit(bits, multiplier) for bits in sizes})
-        .select("window_end", F.inline(bit_per_size))
-        .groupBy("window_end", "bitmap_bits", "bit")
+        .withColumn("hash", visitor_bit(math.lcm(*sizes), multiplier))
+        .withColumn("bitmap_bits", F.explode(F.lit(list(sizes)).cast("array<long>")))
+        .groupBy("window_end", "bitmap_bits", F.col("hash") % F.col("bitmap_bits"))
         .count()
         .groupBy("window_end", "bitmap_bits")
         .agg(F.sum("count").alias("visitors"), F.count("*").alias("bits_set"))

@@ -40,6 +40,7 @@ class TrafficTable:
             visits.where(F.col("window_end").isin(touched))
             .groupBy("window_end")
             .agg(F.sum("views").alias("views"), F.count_distinct("user_id").alias("visitors"))
+            .repartition(self.spark.sparkContext.defaultParallelism, "window_end")
         )
         storage.replace_partitions(hours, f"{self.folder}/hours", "window_end")
 

@@ -26,10 +26,10 @@ TOP_ITEMS = 5
 _HISTORY_SCHEMA = "window_end bigint, rank_no int, item_id bigint, cnt bigint, local_day date"
 
 _WINDOW_COUNTS_SQL = """
-    SELECT unix_seconds(window.end) - {ahead} AS window_end, item_id, count(*) AS cnt
+    SELECT unix_seconds(window.end) AS window_end, item_id, count(*) AS cnt
     FROM behavior
     WHERE behavior = 'pv' AND item_id IS NOT NULL
-    GROUP BY window(clock, '{size} seconds', '{slide} seconds', '{shift} seconds'), item_id
+    GROUP BY window(event_time, '{size} seconds', '{slide} seconds'), item_id
 """
 _RANKING_SQL = """
     SELECT window_end, rank_no, item_id, cnt
@@ -56,21 +56,20 @@ def hot_items(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = TOP_I
     return top_per_window(totals, windows, "item_id", "cnt", n)
 
 
-def register_sql_views(events: DataFrame, windows: Windows = ITEM_WINDOWS, clock_ahead: int = 0) -> DataFrame:
-    """Offer a table or stream to SQL as the views ``behavior`` and ``item_window_counts``, and return the latter.
+def register_sql_views(events: DataFrame, windows: Windows = ITEM_WINDOWS, delay: int = 0) -> None:
+    """Offer a table or stream to SQL as the views ``behavior`` and ``item_window_counts``.
 
-    Windows follow the timestamp ``clock`` of the ``events``, which runs ``clock_ahead`` seconds ahead of ``epoch_s``.
+    ``behavior`` gets the timestamp ``event_time``, whose watermark on a stream trails by ``delay`` seconds.
     """
-    events.withColumn("event_time", F.timestamp_seconds("epoch_s")).createOrReplaceTempView("behavior")
-    statement = _WINDOW_COUNTS_SQL.format(**vars(windows), ahead=clock_ahead, shift=clock_ahead % windows.slide)
-    counts = events.sparkSession.sql(statement)
+    timed = events.withColumn("event_time", F.timestamp_seconds("epoch_s"))
+    timed.withWatermark("event_time", f"{delay} seconds").createOrReplaceTempView("behavior")
+    counts = events.sparkSession.sql(_WINDOW_COUNTS_SQL.format(size=windows.size, slide=windows.slide))
     counts.createOrReplaceTempView("item_window_counts")
-    return counts
 
 
 def hot_items_in_sql(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:
     """The ranking of :func:`hot_items`, stated in SQL over the views of :func:`register_sql_views`."""
-    register_sql_views(events.withColumn("clock", F.timestamp_seconds("epoch_s")), windows)
+    register_sql_views(events, windows)
     return events.sparkSession.sql(_RANKING_SQL, args={"n": n})
 
 

@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 BITMAP_BITS = 2**29
 HASH_MULTIPLIER = 61
 
-_LONGEST_ID = len(str(-(2**63)))
+_MOST_DIGITS = len(str(2**63))
 _MOST_BITS = 2**52
 
 
-def visitor_bit(bits: int = BITMAP_BITS, multiplier: int = HASH_MULTIPLIER, user: str = "user_id") -> Column:
-    """The polynomial hash of the user id's decimal text, modulo ``bits``.
+def visitor_bit(bits: int = BITMAP_BITS, multiplier: int = HASH_MULTIPLIER) -> Column:
+    """The polynomial hash of the decimal text of ``user_id``, modulo ``bits``.
 
-    Each character is weighted by a precomputed power of ``multiplier``, so the hash is one flat sum that Spark
-    compiles, and it cannot overflow. Positions beyond the text are empty and add nothing.
+    The hash is linear in the character codes. So it is the weighted sum of the digits' values plus the hash of the
+    same text with every digit set to zero, which needs no loop over characters and cannot overflow.
     """
     if not 0 < bits <= _MOST_BITS:
         raise ValueError(f"bits must lie between 1 and {_MOST_BITS}")
-    backwards = F.reverse(F.col(user).cast("string"))
-    terms = (
-        F.ascii(F.substring(backwards, place + 1, 1)).cast("long") * pow(multiplier, place, bits)
-        for place in range(_LONGEST_ID)
-    )
-    return sum(terms) % bits
+    weights = [pow(multiplier, place, bits) for place in range(_MOST_DIGITS + 1)]
+    digits = " + ".join(f"user_id div {10**place} % 10 * {weights[place]}" for place in range(_MOST_DIGITS))
+
+    zeros = [ord("0") * sum(weights[:count]) for count in range(_MOST_DIGITS + 1)]
+    minus_zeros = [zero + ord("-") * weight for zero, weight in zip(zeros, weights)]
+    length = "length(string(user_id))"
+    blank = f"if(user_id < 0, array{tuple(minus_zeros)}[{length} - 1], array{tuple(zeros)}[{length}])"
+    return F.expr(f"(abs({digits}) + {blank}) % {bits}")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.events import filled
+from shoplens.functions.times import DAY
 from shoplens.sources.feeds import BEHAVIOR, DELIMITED_FEEDS, WEB_REQUESTS, Feed
 from shoplens.sources.lines import malformed, parse_access_log, parse_delimited, well_formed
 from shoplens.sources.streams import Source, stream_feed, stream_lines, stream_messages, to_kafka_records
@@ -15,6 +16,7 @@ from shoplens.streaming.steps import MicroBatch
 BEHAVIOR_TOPIC_NAME = "hotitems"
 
 ACCESS_LOG = "access_log"
+REDELIVERY = 7 * DAY
 
 
 class MalformedLineError(ValueError):
@@ -48,7 +50,7 @@ def load_lines(
         events.write(batch.batch_id, well_formed(lines).select(*feed.columns))
         quarantine.write(batch.batch_id, rejects)
 
-    job.each_batch("load", without_good_lines(parsed), load)
+    job.each_batch("load", without_good_lines(parsed), load, cache=True)
     return job.run()
 
 
@@ -103,9 +105,12 @@ def publish_behavior_lines(
 
 
 def land_topic(
-    spark: SparkSession, source: Source, output: str, *, redelivery: int | None = None, mode: Mode = Mode.FINISH
+    spark: SparkSession, source: Source, output: str, *, redelivery: int = REDELIVERY, mode: Mode = Mode.FINISH
 ) -> Job:
-    """Write each topic message once to ``messages``, however often it is delivered; ``offsets`` accounts for them."""
+    """Write each topic message once to ``messages``, however often it is delivered; ``offsets`` accounts for them.
+
+    Messages are remembered for ``redelivery`` seconds of broker time, which should cover the topic's retention.
+    """
     job = Job(spark, [source], output, mode)
     messages = job.append_table("messages")
     job.add_view("offsets", lambda: offset_accounts(messages.read()))
@@ -118,12 +123,10 @@ def land_topic(
     return job.run()
 
 
-def distinct_messages(spark: SparkSession, source: Source, redelivery: int | None) -> DataFrame:
-    """First deliveries only. Messages are remembered for ``redelivery`` seconds of broker time, or for ever."""
-    deliveries = stream_messages(spark, source)
-    if redelivery is not None:
-        deliveries = deliveries.withWatermark("appended_at", f"{redelivery} seconds")
-    return first_sightings(deliveries)
+def distinct_messages(spark: SparkSession, source: Source, redelivery: int) -> DataFrame:
+    """First deliveries only. A message more than ``redelivery`` seconds older than the newest counts as seen."""
+    deliveries = stream_messages(spark, source).withColumn("epoch_s", F.unix_seconds("appended_at"))
+    return first_sightings(with_clock(deliveries, redelivery).drop("epoch_s")).drop("clock")
 
 
 def offset_accounts(messages: DataFrame) -> DataFrame:

@@ -75,5 +75,5 @@ def hot_pages(
         F.when(is_page_request(), F.col("url")).alias("page"),
         F.when(~filled("reason"), whole_seconds()).alias("epoch_s"),
     )
-    job.each_step("rankings", job.until_end_of_input(parsed), delay, publish, late="too_late")
+    job.each_step("rankings", job.until_end_of_input(parsed), delay, publish, cache=True, late="too_late")
     return job.run()

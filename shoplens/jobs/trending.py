@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.analytics.trending import ITEM_WINDOWS, TOP_ITEMS, item_views, rebuild_history, register_sql_views
 from shoplens.functions.events import filled, is_view
-from shoplens.jobs.ingest import distinct_messages, typed_stream, without_good_lines
+from shoplens.jobs.ingest import REDELIVERY, distinct_messages, typed_stream, without_good_lines
 from shoplens.operators.ranking import (
     apply_changes,
     changes_between,
@@ -21,8 +21,8 @@ from shoplens.sources.feeds import BEHAVIOR
 from shoplens.sources.lines import malformed, parse_delimited, well_formed
 from shoplens.sources.streams import Source, stream_lines
 from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.state import CLOCK_AHEAD, is_on_the_clock, with_clock
-from shoplens.streaming.steps import Step, closing_spans
+from shoplens.streaming.state import is_on_the_clock
+from shoplens.streaming.steps import Step, closing_spans, open_spans
 
 _VIEW_FIELDS = ("behavior", "item_id", "epoch_s")
 
@@ -55,12 +55,13 @@ def hot_items_from_topic(
     slide: int = ITEM_WINDOWS.slide,
     n: int = TOP_ITEMS,
     delay: int = 0,
-    redelivery: int | None = None,
+    redelivery: int = REDELIVERY,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Rank items from a topic of behaviour lines, counting a redelivered message once.
 
-    Writes the tables of :func:`hot_items_from_files`; the quarantine names partition and offset.
+    Messages are remembered for ``redelivery`` seconds of broker time. Writes the tables of
+    :func:`hot_items_from_files`; the quarantine names partition and offset.
     """
     job = Job(spark, [source], output, mode)
     messages = distinct_messages(spark, source, redelivery)
@@ -81,31 +82,25 @@ def hot_items_sql(
 ) -> Job:
     """Offer the stream as the SQL views ``behavior`` and ``item_window_counts``, and log how its rankings change.
 
-    The ``changelog`` applies by ``batch_id``, retractions before additions (``is_add``); ``rankings`` is what it
-    leaves standing. Counts only grow, so a window's new leaders are among its old ones and the counts that changed.
+    The ``changelog`` follows the provisional rankings of open windows too. It applies in order of ``batch_id``,
+    retractions before additions (``is_add``), and ``rankings`` is what it leaves standing.
     """
     job = Job(spark, [source], output, mode)
-    events = job.admit(typed_stream(job, source, BEHAVIOR), ["epoch_s"])
-    counts = register_sql_views(with_clock(events, delay), Windows(size, slide), CLOCK_AHEAD)
+    windows = Windows(size, slide)
+    register_sql_views(job.admit(typed_stream(job, source, BEHAVIOR), ["epoch_s"]), windows, delay)
+    views = spark.sql("SELECT item_id, epoch_s, 1L AS cnt FROM behavior WHERE behavior = 'pv' AND item_id IS NOT NULL")
 
     changelog = job.append_table("changelog")
     job.add_view("changelog", changelog.history)
     job.add_view("rankings", lambda: apply_changes(changelog.read()))
 
     def log_changes(step: Step) -> None:
-        changed = step.rows.drop("epoch_s")
-        standing = step.held(like=changed.withColumn("rank_no", F.lit(0)))
-        order = [F.desc("cnt"), "item_id"]
-        candidates = standing.unionByName(top_n(changed, ["window_end"], order, n))
-        newest = candidates.groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))
-        ranked = step.cache(top_n(newest, ["window_end"], order, n))
-        changes = changes_between(standing, ranked).select("is_add", "window_end", "rank_no", "item_id", "cnt")
+        spans = open_spans(step, step.rows, windows, ["item_id"])
+        earlier_spans = clip_spans(step.held(like=spans), windows, after=F.lit(step.since))
+        changes = changes_between(_rank(earlier_spans, windows, n), _rank(spans, windows, n))
         changelog.write(step.batch_id, changes.repartition("window_end").sortWithinPartitions(*changes.columns))
-        # Spark turns late rows away by the watermark of one batch earlier, so rankings are held that much longer.
-        step.hold(ranked.where(F.col("window_end") > step.since))
 
-    window_starts = counts.withColumn("epoch_s", F.col("window_end") - size)
-    job.each_step("changelog", window_starts, delay, log_changes, output_mode="update")
+    job.each_step("changelog", job.until_end_of_input(views), delay, log_changes)
     return job.run()
 
 
@@ -128,9 +123,9 @@ def hot_items_live_board(
     def refresh(step: Step) -> None:
         as_of = F.lit(step.until).cast("long")
         spans = step.with_held(with_span(step.rows, windows).select("item_id", *SPAN, "cnt"))
-        open_spans = step.cache(merge_spans(clip_spans(spans, windows, after=as_of), ["item_id"], cnt=F.sum("cnt")))
-        board.write(step.batch_id, _rank(open_spans, windows, n).withColumn("as_of_s", as_of))
-        step.hold(open_spans)
+        current = step.cache(merge_spans(clip_spans(spans, windows, after=as_of), ["item_id"], cnt=F.sum("cnt")))
+        board.write(step.batch_id, _rank(current, windows, n).withColumn("as_of_s", as_of))
+        step.hold(current)
 
     job.each_step("board", views.select("item_id", "epoch_s", F.lit(1).cast("long").alias("cnt")), 0, refresh)
     return job.run()
@@ -167,7 +162,7 @@ def _rank_lines(job: Job, lines: DataFrame, windows: Windows, n: int, delay: int
     parsed = without_good_lines(parse_delimited(lines, BEHAVIOR).withColumn("reason", reason))
     trusted_time = F.when(~filled("reason"), F.col("epoch_s")).alias("epoch_s")
     rows = parsed.select(*origin, "reason", "behavior", "item_id", trusted_time)
-    job.each_step("rankings", job.until_end_of_input(rows), delay, publish, output_mode)
+    job.each_step("rankings", job.until_end_of_input(rows), delay, publish, output_mode, cache=True)
     return job.run()
 
 

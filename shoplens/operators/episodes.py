@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.times import DISTANT_PAST, HOUR, floor_to
 
 _EPISODES_PER_BLOCK = 8
+_PAGE = 64
 
 
 def with_episode_start(seconds: DataFrame, keys: Sequence[str], length: int, block: int | None = None) -> DataFrame:
@@ -64,7 +65,14 @@ def _overhangs(
 
 
 def _scan(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """All states of a fold, ``initial`` first."""
-    return F.aggregate(
-        items, F.array(initial), lambda states, item: F.array_append(states, step(F.element_at(states, -1), item))
-    )
+    """All states of a fold, ``initial`` first. Appending copies an array, so states are gathered page by page."""
+
+    def add_state(states: Column, item: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), item))
+
+    def add_page(pages: Column, page: Column) -> Column:
+        last_state = F.slice(F.element_at(pages, -1), -1, 1)
+        return F.array_append(pages, F.slice(F.aggregate(page, last_state, add_state), 2, _PAGE))
+
+    pages = F.transform(F.sequence(F.lit(1), F.size(items), F.lit(_PAGE)), lambda first: F.slice(items, first, _PAGE))
+    return F.flatten(F.aggregate(pages, F.array(F.array(initial)), add_page))

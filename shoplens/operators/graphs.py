@@ -7,6 +7,7 @@ from shoplens.operators.skew import SALT, HotKeys, lookup
 from shoplens.storage import Iterations, materialize
 
 _STEPS_PER_CHECKPOINT = 5
+_BASE_ID = -1
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -57,27 +58,32 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     edges = materialize(edges)
     ends = edges.select(F.posexplode(F.array("target", "source")).alias("is_source", "node"), "share")
     nodes = materialize(
-        ends.groupBy("node").agg(
+        ends.groupBy("node")
+        .agg(
             (1 - damping * F.max("is_source")).alias("leak"),
             (damping * F.sum(F.col("share") * (1 - F.col("is_source")))).alias("intake"),
         )
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    node_count = max(nodes.count(), 1)
+    node_count, total_leak = nodes.agg(F.count("*"), F.sum("leak")).first()
+    if not node_count:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    for end in ("source", "target"):
+        edges = lookup(edges, nodes.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")), [end])
 
-    node, base = F.array("node"), F.array(F.lit(None).cast(nodes.schema["node"].dataType))
-    leak = F.col("leak") / node_count
+    base, one_row = F.lit(_BASE_ID).cast("long"), edges.sparkSession.range(0, 1, 1, 1)
     matrix = (
-        edges.select(F.array("source"), F.array("target"), damping * F.col("share"))
-        .union(nodes.select(base, node, "intake"))
-        .union(nodes.select(node, base, leak))
-        .union(nodes.select(base, base, F.sum(leak)))
+        edges.select("source_id", "target_id", damping * F.col("share"))
+        .union(nodes.select(base, "id", "intake"))
+        .union(nodes.select("id", base, F.col("leak") / node_count))
+        .union(one_row.select(base, base, F.lit(total_leak / node_count)))
         .toDF("source", "target", "weight")
     )
-    start = edges.sparkSession.range(1).select(base.alias("source"), F.lit(1 / node_count).alias("amount"))
-    amounts = _multiply_repeatedly(matrix, start, iterations)
+    start = one_row.select(base.alias("source"), F.lit(1 / node_count).alias("amount"))
+    amounts = _multiply_repeatedly(materialize(matrix), start, iterations).withColumnRenamed("source", "id")
 
-    score = F.coalesce("amount", F.lit(0.0)) + amounts.where(F.col("source") == base).first()["amount"]
-    return nodes.join(amounts, node == F.col("source"), "left").select("node", score.alias("score"))
+    score = F.coalesce("amount", F.lit(0.0)) + amounts.where(F.col("id") == base).first()["amount"]
+    return nodes.join(amounts, "id", "left").select("node", score.alias("score"))
 
 
 def _multiply_repeatedly(matrix: DataFrame, vector: DataFrame, times: int) -> DataFrame:
@@ -87,7 +93,7 @@ def _multiply_repeatedly(matrix: DataFrame, vector: DataFrame, times: int) -> Da
     iterations = Iterations()
     try:
         for step in range(1, times + 1):
-            products = matrix.join(hubs.replicated(vector), ["source", SALT])
+            products = matrix.join(hubs.replicated(vector).hint("shuffle_hash"), ["source", SALT])
             vector = products.groupBy(F.col("target").alias("source")).agg(
                 F.sum(F.col("weight") * F.col("amount")).alias("amount")
             )

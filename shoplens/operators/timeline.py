@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shoplens.operators.ranking import top_n
-from shoplens.operators.skew import HotKeys
+from shoplens.operators.skew import HotKeys, shuffle_partitions
 
 EVENT_ORDER = ("epoch_s", "seq")
 
@@ -21,6 +21,7 @@ _SLICE = "_slice"
 _OWN = "_own"
 
 Merge = Callable[[str], Column]
+Columns = dict[str, Column]
 
 
 @dataclass(frozen=True)
@@ -57,74 +58,81 @@ def position() -> Running:
 class Timeline:
     """Rows in order within their keys. The ordering columns must hold no nulls."""
 
-    _rows: DataFrame
-    order: Sequence[str]
     hot_keys: HotKeys
+    order: Sequence[str]
+    ordinary: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER) -> "Timeline":
         """Order ``rows``. They are sampled at once, so materialize them first if they are costly to compute."""
         hot_keys = HotKeys.find(rows, keys, order)
-        if hot_keys:
-            rows = rows.withColumn(_SLICE, F.when(hot_keys.is_hot(), _slice_number(rows, order, hot_keys.cuts)))
-        return cls(rows, order, hot_keys)
+        if not hot_keys:
+            return cls(hot_keys, order, rows)
+        is_hot = hot_keys.is_hot()
+        return cls(hot_keys, order, rows.where(~is_hot), _with_slice(rows.where(is_hot), order, hot_keys.cuts))
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
+        return self.ordinary.unionByName(self.sliced.drop(_SLICE)) if self.hot_keys else self.ordinary
 
     def where(self, condition: Column) -> "Timeline":
-        return replace(self, _rows=self._rows.where(condition))
+        return self._each_part(lambda rows: rows.where(condition))
 
-    def nearby(
-        self, columns: Callable[[WindowSpec], Mapping[str, Column]], behind: int = 0, ahead: int = 0
-    ) -> "Timeline":
+    def nearby(self, columns: Callable[[WindowSpec], Columns], behind: int = 0, ahead: int = 0) -> "Timeline":
         """Add window expressions that reach at most ``behind`` rows back and ``ahead`` rows forward."""
-        extra = []
-        if self.hot_keys and behind:
-            extra.append(self._borrowed_rows(behind, backwards=False))
-        if self.hot_keys and ahead:
-            extra.append(self._borrowed_rows(ahead, backwards=True))
-        return self._evaluate(columns(_ordered(self._groups, self.order)), extra)
+        reach = {False: behind, True: ahead}
+        return self._with_columns(
+            lambda groups: columns(_ordered(groups, self.order)),
+            lambda: [self._borrowed_rows(count, backwards) for backwards, count in reach.items() if count],
+        )
 
     def running(self, **aggregates: Running) -> "Timeline":
         """Add running aggregates over all of a key's rows. They are null where there is nothing to aggregate."""
-        valued = replace(self, _rows=self._rows.withColumns({name: spec.value for name, spec in aggregates.items()}))
-        columns = {
-            name: spec.merge(name).over(_leading_rows(self._groups, self.order, spec.backwards, spec.inclusive))
-            for name, spec in aggregates.items()
-        }
-        return valued._evaluate(columns, [valued._carried_totals(aggregates)] if self.hot_keys else [])
+        valued = self._each_part(lambda rows: rows.withColumns({name: spec.value for name, spec in aggregates.items()}))
+        return valued._with_columns(
+            lambda groups: {
+                name: spec.merge(name).over(_leading_rows(groups, self.order, spec.backwards, spec.inclusive))
+                for name, spec in aggregates.items()
+            },
+            lambda: [valued._carried_totals(aggregates)],
+        )
 
     @property
-    def _groups(self) -> list[str]:
-        return [*self.hot_keys.keys, _SLICE] if self.hot_keys else list(self.hot_keys.keys)
+    def _slices(self) -> list[str]:
+        return [*self.hot_keys.keys, _SLICE]
 
-    @property
-    def _hot_rows(self) -> DataFrame:
-        return self._rows.where(self.hot_keys.is_hot())
+    def _each_part(self, change: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        return replace(self, ordinary=change(self.ordinary), sliced=change(self.sliced) if self.hot_keys else None)
 
-    def _evaluate(self, columns: Mapping[str, Column], extra: Sequence[DataFrame]) -> "Timeline":
-        rows = self._rows.withColumn(_OWN, F.lit(True))
-        for other in extra:
-            rows = rows.unionByName(other, allowMissingColumns=True)
-        return replace(self, _rows=rows.withColumns(dict(columns)).where(_OWN).drop(_OWN))
+    def _with_columns(
+        self, columns: Callable[[Sequence[str]], Columns], extra_rows: Callable[[], list[DataFrame]]
+    ) -> "Timeline":
+        """Evaluate ``columns`` per key, and per slice with the help of ``extra_rows``."""
+        ordinary = self.ordinary.withColumns(columns(self.hot_keys.keys))
+        if not self.hot_keys:
+            return replace(self, ordinary=ordinary)
+        sliced = self.sliced.withColumn(_OWN, F.lit(True))
+        for extra in extra_rows():
+            sliced = sliced.unionByName(extra, allowMissingColumns=True)
+        # Slices are of equal size, so dealing them out in turn is more even than hashing them.
+        sliced = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+        return replace(self, ordinary=ordinary, sliced=sliced.withColumns(columns(self._slices)).where(_OWN).drop(_OWN))
 
     def _borrowed_rows(self, count: int, backwards: bool) -> DataFrame:
         """For each slice, copies of the last ``count`` rows of each of the ``count`` slices before it."""
-        payload = [name for name in self._rows.columns if name not in self._groups]
         edges = (
-            top_n(self._hot_rows, self._groups, _directed(self.order, not backwards), count)
-            .groupBy(*self._groups)
-            .agg(F.collect_list(F.struct(*payload)).alias("_edge"))
+            top_n(self.sliced, self._slices, _directed(self.order, not backwards), count)
+            .groupBy(*self._slices)
+            .agg(F.collect_list(F.struct(*self.sliced.drop(*self._slices).columns)).alias("_edge"))
         )
         lenders = _ordered(self.hot_keys.keys, [_SLICE], backwards).rowsBetween(-count, -1)
         borrowed = edges.withColumn("_edge", F.flatten(F.collect_list("_edge").over(lenders)))
-        return borrowed.select(*self._groups, F.inline("_edge"))
+        return borrowed.select(*self._slices, F.inline("_edge"))
 
     def _carried_totals(self, aggregates: Mapping[str, Running]) -> DataFrame:
         """For each slice, one row that sums up the slices before it. Its null ordering columns make it sort first."""
-        totals = self._hot_rows.groupBy(*self._groups).agg(
+        totals = self.sliced.groupBy(*self._slices).agg(
             *(spec.merge(name).alias(name) for name, spec in aggregates.items())
         )
         return totals.withColumns(
@@ -152,14 +160,16 @@ def _leading_rows(groups: Sequence[str], order: Sequence[str], backwards: bool,
     return _ordered(groups, order, backwards).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
 
-def _slice_number(rows: DataFrame, order: Sequence[str], cuts: Sequence[tuple]) -> Column:
-    """How many of the sorted ``cuts`` a row has reached, by binary search in a constant array."""
+def _with_slice(rows: DataFrame, order: Sequence[str], cuts: Sequence[tuple]) -> DataFrame:
+    """Number each row by how many of the sorted ``cuts`` it has reached.
+
+    This is a binary search in a constant array, spelled out step by step so that Spark compiles it.
+    """
     as_json = json.dumps([dict(zip(order, cut)) for cut in cuts])
     table = F.from_json(F.lit(as_json), ArrayType(rows.select(*order).schema))
-    strides = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
-
-    def advance(reached: Column, stride: Column) -> Column:
-        further = reached + stride
-        return F.when(F.get(table, further - 1) <= F.struct(*order), further).otherwise(reached)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    searched = rows.withColumns({"_position": F.struct(*order), _SLICE: F.lit(0)})
+    reached = F.col(_SLICE)
+    for power in reversed(range(len(cuts).bit_length())):
+        goes_further = F.get(table, reached + (2**power - 1)) <= F.col("_position")
+        searched = searched.withColumn(_SLICE, F.when(goes_further, reached + 2**power).otherwise(reached))
+    return searched.drop("_position")

@@ -19,6 +19,7 @@ from shoplens.sources.feeds import (
     Feed,
 )
 from shoplens.storage import scratch_folder, store
+from shoplens.streaming.state import UNTIL_END_OF_INPUT
 
 
 def ingest_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def publish_behavior_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic partition's messages and offsets, after landing every message once."""
-    return run_job(ingest.land_topic, spark, data_dir, BEHAVIOR_TOPIC).table("offsets")
+    return run_job(ingest.land_topic, spark, data_dir, BEHAVIOR_TOPIC, redelivery=UNTIL_END_OF_INPUT).table("offsets")
 
 
 def behavior_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

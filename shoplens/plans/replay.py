@@ -17,6 +17,6 @@ def run_job(job: Callable[..., Job], spark: SparkSession, data_dir: str, *feeds:
     return job(spark, *sources, scratch_folder(spark, job.__name__), **settings)
 
 
-def replay(job: Callable[..., Job], spark: SparkSession, data_dir: str, *feeds: Feed) -> Job:
+def replay(job: Callable[..., Job], spark: SparkSession, data_dir: str, *feeds: Feed, **settings) -> Job:
     """Run an event-time job so that it waits for every row, since stored rows may come in any order."""
-    return run_job(job, spark, data_dir, *feeds, delay=UNTIL_END_OF_INPUT)
+    return run_job(job, spark, data_dir, *feeds, delay=UNTIL_END_OF_INPUT, **settings)

@@ -7,6 +7,7 @@ from shoplens.jobs import trending as jobs
 from shoplens.plans.replay import replay, run_job
 from shoplens.sources.feeds import BEHAVIOR, BEHAVIOR_TOPIC, FEED_LINES
 from shoplens.storage import scratch_folder
+from shoplens.streaming.state import UNTIL_END_OF_INPUT
 
 
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,8 @@ def hot_items_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding top five items, streamed from topic messages."""
-    return replay(jobs.hot_items_from_topic, spark, data_dir, BEHAVIOR_TOPIC).table("rankings")
+    job = replay(jobs.hot_items_from_topic, spark, data_dir, BEHAVIOR_TOPIC, redelivery=UNTIL_END_OF_INPUT)
+    return job.table("rankings")
 
 
 def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,16 +41,14 @@ def write_once(rows: DataFrame, path: str, file_format: str = "parquet") -> None
 def replace_partitions(
     rows: DataFrame, path: str, column: str, also_if_empty: Callable[[str], bool] | None = None
 ) -> None:
-    """Write ``rows``, few per value of ``column``, to a partitioned table, replacing only the partitions they fall in.
+    """Write ``rows`` to a table partitioned by ``column``, replacing only the partitions that they fall in.
 
     Stored partitions whose value ``also_if_empty`` accepts are replaced even if they get no rows.
     """
-    spark = rows.sparkSession
-    writer = rows.repartition(spark.sparkContext.defaultParallelism, column).write.partitionBy(column)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    rows.write.partitionBy(column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     if also_if_empty:
         written = rows.agg(F.collect_set(F.col(column).cast("string"))).first()[0]
-        for name in list_names(spark, path):
+        for name in list_names(rows.sparkSession, path):
             key, _, value = name.partition("=")
             if key == column and value not in written and also_if_empty(value):
                 rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{name}")

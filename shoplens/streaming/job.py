@@ -106,14 +106,24 @@ class Job:
             self._writers[f"{name}_console"] = rows.writeStream.format("console").option("truncate", False)
 
     def each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[MicroBatch], None], output_mode: str = "append"
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[MicroBatch], None],
+        output_mode: str = "append",
+        cache: bool = False,
     ) -> None:
-        """Call ``handle`` with every micro-batch of ``rows``."""
+        """Call ``handle`` with every micro-batch of ``rows``; ``cache`` those that are costly to compute again."""
 
         def call(batch_rows: DataFrame, batch_id: int) -> None:
             batch = MicroBatch(batch_id=batch_id, rows=batch_rows)
             try:
-                batch.cache(batch_rows)
+                if output_mode == "update":
+                    # An aggregate's state advances when its rows are computed, which must happen exactly once,
+                    # also in a repeated batch whose outputs all exist.
+                    batch.cache(batch_rows).count()
+                elif cache:
+                    batch.cache(batch_rows)
                 handle(batch)
             except Exception as error:
                 self._error = self._error or error
@@ -131,13 +141,14 @@ class Job:
         delay: int,
         handle: Callable[[Step], None],
         output_mode: str = "append",
+        cache: bool = False,
         late: str = "late",
         feeds: Mapping[str, Column] | None = None,
     ) -> None:
-        """Call ``handle`` with every micro-batch, a watermark ``delay`` seconds behind ``epoch_s`` and held rows."""
+        """Like :meth:`each_batch`, with a watermark ``delay`` seconds behind ``epoch_s`` and with held rows."""
         folder = f"{self._checkpoints}/{name}_steps"
         stepper = in_event_time(handle, folder, delay, self.append_table(late), feeds or {"events": F.lit(True)})
-        self.each_batch(name, rows, stepper, output_mode)
+        self.each_batch(name, rows, stepper, output_mode, cache)
 
     def adopt(self, upstream: "Job") -> None:
         """Wait for and stop the running queries of another job together with this job's own."""

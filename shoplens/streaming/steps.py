@@ -135,8 +135,8 @@ def recent_events(step: Step, lookback: int) -> DataFrame:
     return events
 
 
-def closing_spans(step: Step, events: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
-    """The spans of exactly those windows that this step closes.
+def open_spans(step: Step, events: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+    """The held and new spans of all windows that no earlier step has closed.
 
     Beside the ``keys`` and ``epoch_s``, the new ``events`` have only columns to be summed. One row per key and slide
     is held, however far the windows overlap. An event that has missed some of its windows still counts in the others,
@@ -144,6 +144,12 @@ def closing_spans(step: Step, events: DataFrame, windows: Windows, keys: Sequenc
     """
     step.report_late(events.where(windows.end_after(F.col("epoch_s")) <= step.since))
     sums = events.drop(*keys, "epoch_s").columns
-    spans = step.with_held(with_span(events, windows).select(*keys, *SPAN, *(F.col(name).cast("long") for name in sums)))
+    new_spans = with_span(events, windows).select(*keys, *SPAN, *(F.col(name).cast("long") for name in sums))
+    spans = step.with_held(new_spans)
     step.hold(merge_spans(spans.where(F.col("last_end") > step.until), keys, **{name: F.sum(name) for name in sums}))
-    return clip_spans(spans, windows, after=F.lit(step.since), by=F.lit(step.until))
+    return clip_spans(spans, windows, after=F.lit(step.since))
+
+
+def closing_spans(step: Step, events: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
+    """The part of :func:`open_spans` that this step closes."""
+    return clip_spans(open_spans(step, events, windows, keys), windows, by=F.lit(step.until))

@@ -42,6 +42,14 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for feed, _ in odd_feeds.all_feeds():
+        write_rows(feed.path(str(folder)), feed, [])
+    return str(folder)
+
+
 @pytest.fixture
 def split_hot_keys(spark):
     """Treat even a handful of rows as a hot key, so that small inputs take the paths meant for skewed data."""

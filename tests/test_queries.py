@@ -22,6 +22,7 @@ from shoplens.plans import (
     trending,
     trending_sql,
 )
+from shoplens.plans.catalog import all_queries
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -110,3 +111,8 @@ def test_on_the_shop_tables(spark, tiny_dir, query):
 @each_query
 def test_on_odd_rows_with_hot_keys_split(spark, odd_dir, split_hot_keys, query):
     assert assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query]) > 0
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_empty_tables_give_no_rows(spark, empty_dir, name):
+    assert all_queries()[name](spark, empty_dir).collect() == []
