@@ -38,7 +38,11 @@ def cap_clicks(clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT, utc_offset: in
 
 def click_blacklist(clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT, utc_offset: int = SHOP_UTC_OFFSET) -> DataFrame:
     """One warning per user, ad and local day, for the first click over the limit."""
-    offending = cap_clicks(clicks, limit + 1, utc_offset).where(F.col("click_no") > limit)
+    return blacklist_warnings(cap_clicks(clicks, limit + 1, utc_offset), limit)
+
+
+def blacklist_warnings(numbered_clicks: DataFrame, limit: int) -> DataFrame:
+    offending = numbered_clicks.where(F.col("click_no") == limit + 1)
     return offending.select(*CAP_KEY, "seq", "epoch_s", F.lit(f"click over {limit} times.").alias("message"))
 
 

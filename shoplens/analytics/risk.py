@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.analytics.ads import DAILY_CLICK_LIMIT, click_blacklist, listed_users
-from shoplens.analytics.logins import PAIR_SPAN, TRIPLE_WITHIN, fail_runs, timed_logins
-from shoplens.analytics.orders import PAY_TIMEOUT, TIMEOUT, pay_timeouts
+from shoplens.analytics.ads import DAILY_CLICK_LIMIT, listed_users
+from shoplens.analytics.logins import PAIR_SPAN, TRIPLE_WITHIN, timed_logins
+from shoplens.analytics.orders import TIMEOUT
 from shoplens.functions.events import filled, is_failure
 from shoplens.functions.times import SHOP_UTC_OFFSET, local_day
 from shoplens.operators.sequences import streak_start
@@ -35,18 +35,16 @@ def user_risk_daily(
     return fraud.join(failures, ["user_id", "local_day"], "full").fillna(0)
 
 
-def click_fraud_alerts(
-    clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT, utc_offset: int = SHOP_UTC_OFFSET
-) -> DataFrame:
-    return click_blacklist(clicks, limit, utc_offset).select(_alert(CLICK_FRAUD, "seq", "user_id", "epoch_s"))
+def click_fraud_alerts(blacklist_warnings: DataFrame) -> DataFrame:
+    return blacklist_warnings.select(_alert(CLICK_FRAUD, "seq", "user_id", "epoch_s"))
 
 
-def login_fail_alerts(logins: DataFrame, times: int = 3, within: int = TRIPLE_WITHIN) -> DataFrame:
-    return fail_runs(logins, times, within).select(_alert(LOGIN_FAIL, "last_seq", "user_id", "last_fail_s"))
+def login_fail_alerts(run_warnings: DataFrame) -> DataFrame:
+    return run_warnings.select(_alert(LOGIN_FAIL, "last_seq", "user_id", "last_fail_s"))
 
 
-def order_timeout_alerts(orders: DataFrame, timeout: int = PAY_TIMEOUT) -> DataFrame:
-    timeouts = pay_timeouts(orders, timeout).where(F.col("status") == TIMEOUT)
+def order_timeout_alerts(followed_creates: DataFrame) -> DataFrame:
+    timeouts = followed_creates.where(F.col("status") == TIMEOUT)
     return timeouts.select(_alert(ORDER_TIMEOUT, "create_seq", "order_id", "deadline_s"))
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from shoplens import storage
 from shoplens.analytics.ads import (
     CAP_FIELDS,
+    CAP_KEY,
     CLICK_WINDOWS,
     DAILY_CLICK_LIMIT,
+    blacklist_warnings,
     cap_clicks,
-    click_blacklist,
     listed_users,
     screen_clicks,
 )
@@ -42,7 +43,7 @@ def ad_clicks_by_province(
 
     ``blacklist`` gets a warning whenever a user's clicks on one ad exceed the ``limit`` of a local day.
     """
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, size=size, slide=slide, limit=limit, utc_offset=utc_offset)
     clicks = job.admit(typed_stream(job, source, AD_CLICKS), ["epoch_s"])
     timed = with_clock(job.until_end_of_input(clicks.select("province", "epoch_s")), delay)
     job.append("counts", count_per_window(timed, clock_window(Windows(size, slide)), "province"))
@@ -50,8 +51,7 @@ def ad_clicks_by_province(
     blacklist = job.append_table("blacklist")
 
     def warn(step: Step) -> None:
-        warnings = click_blacklist(clicks_of_open_days(step, limit, utc_offset), limit, utc_offset)
-        blacklist.write(step.batch_id, warnings.where(step.settles(F.col("epoch_s"))))
+        blacklist.write(step.batch_id, blacklist_warnings(first_clicks(step, limit + 1, utc_offset), limit))
 
     identified = clicks.where(filled(*CAP_FIELDS)).select("seq", *CAP_FIELDS)
     job.each_step("blacklist", job.until_end_of_input(identified), delay, warn)
@@ -69,24 +69,36 @@ def capped_ad_clicks(
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write the first ``limit`` clicks of each user on each ad per local day to ``passed``."""
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, limit=limit, utc_offset=utc_offset)
     clicks = job.admit(typed_stream(job, source, AD_CLICKS), CAP_FIELDS)
     passed = job.append_table("passed")
 
     def publish(step: Step) -> None:
-        capped = cap_clicks(clicks_of_open_days(step, limit, utc_offset), limit, utc_offset)
-        passed.write(step.batch_id, capped.where(step.settles(F.col("epoch_s"))))
+        passed.write(step.batch_id, first_clicks(step, limit, utc_offset))
 
     job.each_step("passed", job.until_end_of_input(clicks), delay, publish)
     return job.run()
 
 
-def clicks_of_open_days(step: Step, limit: int, utc_offset: int) -> DataFrame:
-    """New clicks and those held of the days not yet over. No click after the first over the limit can matter."""
+def first_clicks(step: Step, limit: int, utc_offset: int) -> DataFrame:
+    """Of the clicks that this step's watermark passes, those among the first ``limit`` of their user, ad and day.
+
+    Earlier clicks are held only as a count, until their day is over.
+    """
     clicks = step.events()
-    of_open_days = clicks.where(period_end(DAY, utc_offset=utc_offset) > step.until)
-    step.hold(cap_clicks(of_open_days, limit + 1, utc_offset).select(*clicks.columns))
-    return clicks
+    is_due = F.col("epoch_s") < step.until
+    step.hold(clicks.where(~is_due))
+
+    numbered = step.shared(cap_clicks(clicks.where(is_due), limit, utc_offset))
+    day_end = period_end(DAY, utc_offset=utc_offset).alias("day_end")
+    new_counts = numbered.groupBy(*CAP_KEY, day_end).agg(F.count("*").alias("clicks"))
+    earlier_counts = step.held(new_counts, "counts")
+    of_open_days = earlier_counts.unionByName(new_counts).where(F.col("day_end") > step.until)
+    step.hold(of_open_days.groupBy(*CAP_KEY, "day_end").agg(F.sum("clicks").alias("clicks")), "counts")
+
+    click_no = F.col("click_no") + F.coalesce("clicks", F.lit(0))
+    within_limit = numbered.join(earlier_counts, list(CAP_KEY), "left").where(click_no <= limit)
+    return within_limit.withColumn("click_no", click_no.cast("int")).select(*numbered.columns)
 
 
 def store_blacklist(
@@ -115,7 +127,7 @@ def blocked_user_clicks(
 
     The ``blacklist`` table of :func:`store_blacklist` is read anew for every batch, so new days take effect at once.
     """
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, utc_offset=utc_offset)
     diverted, passed = job.append_table("diverted"), job.append_table("passed")
 
     def screen(batch: MicroBatch) -> None:

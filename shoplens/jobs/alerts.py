@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.analytics import risk
-from shoplens.analytics.ads import CAP_FIELDS, DAILY_CLICK_LIMIT
-from shoplens.analytics.logins import LOGIN_DELAY, LOGIN_FIELDS, TRIPLE_WITHIN, timed_logins
-from shoplens.analytics.orders import PAY_TIMEOUT
+from shoplens.analytics.ads import CAP_FIELDS, DAILY_CLICK_LIMIT, blacklist_warnings
+from shoplens.analytics.logins import LOGIN_DELAY, LOGIN_FIELDS, TRIPLE_WITHIN, fail_runs, timed_logins
+from shoplens.analytics.orders import PAY_TIMEOUT, pay_timeouts
 from shoplens.functions.times import SHOP_UTC_OFFSET
-from shoplens.jobs.ads import clicks_of_open_days
+from shoplens.jobs.ads import first_clicks
 from shoplens.jobs.ingest import typed_stream
 from shoplens.jobs.orders import order_stream
 from shoplens.sources.feeds import AD_CLICKS, LOGINS
@@ -38,20 +38,22 @@ def alert_feed(
 
     Each detector has its own watermark, so a quiet feed does not hold back the others.
     """
-    job = Job(spark, [clicks, logins, orders], output, mode)
+    rules = dict(limit=limit, utc_offset=utc_offset, times=times, within=within, timeout=timeout)
+    job = Job(spark, [clicks, logins, orders], output, mode, **rules)
     alerts = job.append_table("alerts")
     job.add_view("alerts", lambda: alerts.read().select("kind", "source_seq", "subject_id", "alert_s"))
     alert_s = F.col("alert_s")
 
     def click_fraud(step: Step) -> DataFrame:
-        found = risk.click_fraud_alerts(clicks_of_open_days(step, limit, utc_offset), limit, utc_offset)
-        return found.where(step.settles(alert_s))
+        return risk.click_fraud_alerts(blacklist_warnings(first_clicks(step, limit + 1, utc_offset), limit))
 
     def login_fail(step: Step) -> DataFrame:
-        return risk.login_fail_alerts(recent_events(step, within), times, within).where(step.settles(alert_s))
+        warnings = fail_runs(recent_events(step, within), times, within)
+        return risk.login_fail_alerts(warnings).where(step.settles(alert_s))
 
     def order_timeout(step: Step) -> DataFrame:
-        return risk.order_timeout_alerts(recent_events(step, timeout), timeout).where(step.settles(alert_s - 1))
+        creates = pay_timeouts(recent_events(step, timeout), timeout)
+        return risk.order_timeout_alerts(creates).where(step.settles(alert_s - 1))
 
     def watch(kind: str, events: DataFrame, detect: Callable[[Step], DataFrame]) -> None:
         def publish(step: Step) -> None:

@@ -39,7 +39,7 @@ def load_lines(
     else:
         raise ValueError(f"unknown layout {layout!r}; choose from {[*DELIMITED_FEEDS, ACCESS_LOG]}")
 
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, layout=layout)
     events, quarantine = job.append_table("events"), job.append_table("quarantine")
 
     def load(batch: MicroBatch) -> None:

@@ -39,7 +39,8 @@ def login_fail_pairs(
     def detect(step: Step) -> DataFrame:
         return logins.fail_pairs(recent_events(step, span), span).where(step.settles(F.col("last_fail_s")))
 
-    return _warn(Job(spark, [source], output, mode), source, delay, detect)
+    job = Job(spark, [source], output, mode, span=span)
+    return _warn(job, source, delay, detect)
 
 
 def login_fail_runs(
@@ -57,7 +58,8 @@ def login_fail_runs(
     def detect(step: Step) -> DataFrame:
         return logins.fail_runs(recent_events(step, within), times, within).where(step.settles(F.col("last_fail_s")))
 
-    return _warn(Job(spark, [source], output, mode), source, delay, detect)
+    job = Job(spark, [source], output, mode, times=times, within=within)
+    return _warn(job, source, delay, detect)
 
 
 def login_fail_bursts(
@@ -78,13 +80,13 @@ def login_fail_bursts(
 
     def detect(step: Step) -> DataFrame:
         events = step.events()
-        bursts = logins.all_bursts(events, span)
+        bursts = step.shared(logins.all_bursts(events, span))
         if not step.is_last:
-            bursts = step.cache(bursts)
             step.hold(_undecided_logins(events, bursts, step.until, span))
         return logins.burst_warnings(bursts.where(step.settles(F.col("first_fail_s") + span)), span, min_fails)
 
-    return _warn(Job(spark, [source], output, mode), source, delay, detect)
+    job = Job(spark, [source], output, mode, span=span, min_fails=min_fails)
+    return _warn(job, source, delay, detect)
 
 
 def ip_spraying_alerts(
@@ -99,7 +101,7 @@ def ip_spraying_alerts(
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write to ``alerts`` the addresses that fail to log in to ``min_users`` or more accounts within a window."""
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, size=size, slide=slide, min_users=min_users)
     windows = Windows(size, slide)
     events = job.admit(typed_stream(job, source, LOGINS), [*LOGIN_FIELDS, "ip"], empty_ip=has_address())
     alerts = job.append_table("alerts")
@@ -125,6 +127,6 @@ def _undecided_logins(events: DataFrame, bursts: DataFrame, watermark: int, span
     time = F.col("epoch_s")
     open_bursts = bursts.where(F.col("first_fail_s").between(watermark - span, watermark - 1))
     starts = open_bursts.groupBy("user_id").agg(F.min("first_fail_s").alias("opened_s"))
-    candidates = events.where(time.between(watermark - span, watermark - 1))
-    in_open_bursts = lookup(candidates, starts, ["user_id"]).where(time >= F.col("opened_s")).drop("opened_s")
+    last_seconds = events.where(time.between(watermark - span, watermark - 1))
+    in_open_bursts = lookup(last_seconds, starts, ["user_id"]).where(time >= F.col("opened_s")).drop("opened_s")
     return events.where(time >= watermark).unionByName(in_open_bursts)

@@ -24,7 +24,8 @@ def marketing_by_channel(
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write one final count per window, channel and behaviour to ``counts``, leaving out uninstalls."""
-    return _count(Job(spark, [source], output, mode), source, Windows(size, slide), CHANNEL_AND_BEHAVIOR, delay)
+    job = Job(spark, [source], output, mode, size=size, slide=slide)
+    return _count(job, source, Windows(size, slide), CHANNEL_AND_BEHAVIOR, delay)
 
 
 def marketing_totals(
@@ -38,7 +39,8 @@ def marketing_totals(
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write one final count per window over all channels to ``counts``, leaving out uninstalls."""
-    return _count(Job(spark, [source], output, mode), source, Windows(size, slide), (), delay)
+    job = Job(spark, [source], output, mode, size=size, slide=slide)
+    return _count(job, source, Windows(size, slide), (), delay)
 
 
 def _count(job: Job, source: Source, windows: Windows, keys: Sequence[str], delay: int) -> Job:

@@ -23,7 +23,7 @@ def order_pay_timeouts(
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write each order creation to ``paid`` when its payment comes in time, or to ``timeouts`` at its deadline."""
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, timeout=timeout)
     paid, timeouts = job.append_table("paid"), job.append_table("timeouts")
 
     def publish(step: Step) -> None:
@@ -50,7 +50,7 @@ def order_status(
     Each revision is delivered by one of two routes, ``paid`` or ``exceptions``, and the tables of those names hold the
     orders that currently belong to each. An order with only half its events waits for its deadline first.
     """
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, timeout=timeout)
     outcomes = job.upsert_table("outcomes", ["order_id"])
     routes = {"paid": F.col("status") == PAID, "exceptions": F.col("status") != PAID}
     job.add_view("outcomes", lambda: outcomes.read().drop("route"))
@@ -67,7 +67,8 @@ def order_status(
         for route, belongs in routes.items():
             outcomes.write(step.batch_id, decided.where(belongs), route=route)
 
-    times = order_stream(job, source).groupBy("order_id").agg(*orders.earliest_times(), F.max("epoch_s").alias("epoch_s"))
+    by_order = order_stream(job, source).groupBy("order_id")
+    times = by_order.agg(*orders.earliest_times(), F.max("epoch_s").alias("epoch_s"))
     job.each_step("outcomes", job.until_end_of_input(times), delay, publish, output_mode="update")
     return job.run()
 
@@ -83,16 +84,16 @@ def order_status_with_grace(
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write each order's outcome to ``outcomes`` for good, ``grace`` seconds after its deadline, and forget it."""
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, timeout=timeout, grace=grace)
     outcomes = job.append_table("outcomes")
     length = timeout + grace
 
     def publish(step: Step) -> None:
         seconds = step.with_held(orders.order_seconds(step.punctual_rows()))
-        episodes = with_episode_start(seconds.groupBy(*ORDER_FIELDS).agg(*orders.merged_times()), ["order_id"], length)
+        merged = seconds.groupBy(*ORDER_FIELDS).agg(*orders.merged_times())
+        episodes = step.shared(with_episode_start(merged, ["order_id"], length))
         last_second = F.col("opened_s") + (length - 1)
-        if not step.is_last:
-            step.hold(step.cache(episodes).where(last_second >= step.until).drop("opened_s"))
+        step.hold(episodes.where(last_second >= step.until).drop("opened_s"))
         outcomes.write(step.batch_id, orders.episode_outcomes(episodes.where(step.settles(last_second)), timeout))
 
     job.each_step("outcomes", job.until_end_of_input(order_stream(job, source)), delay, publish)

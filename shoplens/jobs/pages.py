@@ -36,7 +36,7 @@ def hot_pages(
     malformed lines to ``quarantine``. Each line is judged by the watermark of the lines before it, so the result does
     not depend on where micro-batches happen to end.
     """
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, size=size, slide=slide, n=n, lateness=lateness)
     windows = Windows(size, slide)
     rankings = job.upsert_table("rankings", ["window_end", "rank_no"])
     reports = job.append_table("reports", "text")
@@ -56,8 +56,8 @@ def hot_pages(
         shut_until = F.col("watermark_s") - lateness
         too_late.write(step.batch_id, requests.where(F.col("last_end") <= shut_until).drop(*SPAN))
 
-        counted = clip_spans(requests, windows, after=shut_until).select("url", *SPAN, F.lit(1).cast("long").alias("cnt"))
-        spans = step.with_held(counted)
+        counted = clip_spans(requests, windows, after=shut_until)
+        spans = step.with_held(counted.select("url", *SPAN, F.lit(1).cast("long").alias("cnt")))
         step.hold(merge_spans(spans.where(F.col("last_end") > step.until - lateness), ["url"], cnt=F.sum("cnt")))
 
         due = clip_spans(spans, windows, after=F.lit(step.since - lateness), by=F.lit(step.until))

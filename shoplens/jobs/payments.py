@@ -36,7 +36,7 @@ def payment_reconciliation(
     A receipt waits ``before`` seconds for its payment and a payment ``after`` seconds for its receipt. The watermark
     follows the slower of the two feeds.
     """
-    job = Job(spark, [orders, receipts], output, mode)
+    job = Job(spark, [orders, receipts], output, mode, before=before, after=after)
     tables = {status: job.append_table(name) for status, name in RECONCILIATION_TABLES.items()}
 
     def publish(step: Step) -> None:
@@ -44,9 +44,9 @@ def payment_reconciliation(
         time = F.col("epoch_s")
         gives_up = F.least("next_entry.epoch_s", payments.waits_until(F.col("is_receipt"), time, before, after))
         is_decided = F.when(payments.closes_pair(), time).otherwise(gives_up) < step.until
-        paired = step.cache(payments.pair_entries(entries, before, after).rows)
+        paired = step.shared(payments.pair_entries(entries, before, after).rows)
         step.hold(paired.where(~is_decided).select(*entries.columns))
-        decided = payments.reconciliation_rows(paired.where(is_decided))
+        decided = step.cache(payments.reconciliation_rows(paired.where(is_decided)))
         for status, table in tables.items():
             table.write(step.batch_id, decided.where(F.col("status") == status))
 
@@ -68,7 +68,7 @@ def payment_receipt_join(
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write to ``pairs`` each payment with every receipt from ``before`` seconds ahead to ``after`` seconds behind."""
-    job = Job(spark, [orders, receipts], output, mode)
+    job = Job(spark, [orders, receipts], output, mode, before=before, after=after)
     order_events, receipt_events = _admitted(job, orders, receipts)
     # Bounds on the watermarked columns tell Spark when it may forget a row.
     in_reach = F.expr(

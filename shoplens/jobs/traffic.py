@@ -31,7 +31,7 @@ def page_views(
     spark: SparkSession, source: Source, output: str, *, size: int = HOUR, delay: int = 0, mode: Mode = Mode.FINISH
 ) -> Job:
     """Write one final count of views per window to ``counts``."""
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, size=size)
     views = with_clock(job.until_end_of_input(_views(job, source, "epoch_s")), delay)
     job.append("counts", as_metric(count_per_window(views, clock_window(Windows(size, size))), PAGE_VIEWS))
     return job.run()
@@ -44,7 +44,7 @@ def unique_visitors(
 
     State is one row per window and user, so no task ever holds a window's whole set of users.
     """
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, size=size)
     views = with_clock(job.until_end_of_input(_views(job, source, "user_id", "epoch_s")), delay)
     visitors = views.groupBy(clock_window(Windows(size, size)), "user_id").count()
     job.append("counts", as_metric(count_per_window(visitors, "window"), UNIQUE_VISITORS))
@@ -62,7 +62,7 @@ def sliding_visitors(
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write the exact number of distinct viewers of each sliding window to ``counts``."""
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, size=size, slide=slide)
     windows = Windows(size, slide)
     counts = job.append_table("counts")
 
@@ -90,7 +90,7 @@ def bitmap_visitors(
     A bitmap is stored as its non-zero 64-bit words until the watermark passes its window. A count is written only
     when it has grown, so replayed input changes nothing.
     """
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, size=size, bits=bits, multiplier=multiplier)
     counts = job.upsert_table("counts", ["window_end"])
 
     def upsert(step: Step) -> None:
@@ -129,7 +129,7 @@ def user_sessions(
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write each user's visits to ``sessions``, once they have ended after more than ``gap`` idle seconds."""
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, gap=gap)
     events = job.admit(typed_stream(job, source, BEHAVIOR), ["user_id", "epoch_s"])
     activity = with_clock(job.until_end_of_input(events.select("user_id", "behavior", "epoch_s")), delay)
     # The half second lets an event exactly one gap after the last still continue the visit.

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.analytics.trending import ITEM_WINDOWS, TOP_ITEMS, item_views, rebuild_history, register_sql_views
 from shoplens.functions.events import filled, is_view
 from shoplens.jobs.ingest import REDELIVERY, distinct_messages, typed_stream, without_good_lines
-from shoplens.operators.ranking import (
-    apply_changes,
-    changes_between,
-    ranking_reports,
-    report_text,
-    top_n,
-    top_per_window,
-)
+from shoplens.operators.ranking import apply_changes, changes_between, ranking_reports, report_text, top_per_window
 from shoplens.operators.windows import SPAN, Windows, clip_spans, merge_spans, window_totals, with_span
 from shoplens.sources.feeds import BEHAVIOR
 from shoplens.sources.lines import malformed, parse_delimited, well_formed
@@ -42,7 +35,7 @@ def hot_items_from_files(
 
     Malformed lines go to ``quarantine`` with their file name.
     """
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, size=size, slide=slide, n=n)
     return _rank_lines(job, stream_lines(spark, source, BEHAVIOR.layout), Windows(size, slide), n, delay, "append")
 
 
@@ -63,7 +56,7 @@ def hot_items_from_topic(
     Messages are remembered for ``redelivery`` seconds of broker time. Writes the tables of
     :func:`hot_items_from_files`; the quarantine names partition and offset.
     """
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, size=size, slide=slide, n=n)
     messages = distinct_messages(spark, source, redelivery)
     lines = messages.select("topic_partition", "msg_offset", F.col("payload").alias("line"))
     return _rank_lines(job, lines, Windows(size, slide), n, delay, "update")
@@ -85,7 +78,7 @@ def hot_items_sql(
     The ``changelog`` follows the provisional rankings of open windows too. It applies in order of ``batch_id``,
     retractions before additions (``is_add``), and ``rankings`` is what it leaves standing.
     """
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, size=size, slide=slide, n=n)
     windows = Windows(size, slide)
     register_sql_views(job.admit(typed_stream(job, source, BEHAVIOR), ["epoch_s"]), windows, delay)
     views = spark.sql("SELECT item_id, epoch_s, 1L AS cnt FROM behavior WHERE behavior = 'pv' AND item_id IS NOT NULL")
@@ -115,7 +108,7 @@ def hot_items_live_board(
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Keep a ``board`` of provisional rankings for the windows that hold ``as_of_s``, the latest view so far."""
-    job = Job(spark, [source], output, mode)
+    job = Job(spark, [source], output, mode, size=size, slide=slide, n=n)
     windows = Windows(size, slide)
     views = item_views(job.admit(typed_stream(job, source, BEHAVIOR), _VIEW_FIELDS))
     board = job.snapshot_table("board")

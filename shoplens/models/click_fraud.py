@@ -8,7 +8,16 @@ from shoplens.functions.events import filled
 from shoplens.functions.times import DAY, HOUR, SHOP_UTC_OFFSET
 from shoplens.models import classifier
 
-FEATURES = ("clicks", "ads", "top_ad_clicks", "habitual_ads", "habitual_share", "repeat_share", "top_share", "night_share")
+FEATURES = (
+    "clicks",
+    "ads",
+    "top_ad_clicks",
+    "habitual_ads",
+    "habitual_share",
+    "repeat_share",
+    "top_share",
+    "night_share",
+)
 
 _HABITUAL_CLICKS = 3
 _NIGHT_END = 6 * HOUR
@@ -43,7 +52,8 @@ def train(clicks: DataFrame, verdicts: DataFrame, folder: str) -> DataFrame:
     The new ``folder`` gets the ``model``, the ``scores`` and ``quality.json``, measured on the held-out fifth.
     """
     held_out = filled("is_fraud") & (F.pmod(F.xxhash64("user_id"), F.lit(_HOLD_OUT_ONE_IN)) == 0)
-    users = storage.materialize(click_features(clicks).join(verdicts, "user_id", "left").withColumn("held_out", held_out))
+    labelled = click_features(clicks).join(verdicts, "user_id", "left")
+    users = storage.materialize(labelled.withColumn("held_out", held_out))
     classifier.fit(users.where(filled("is_fraud") & ~F.col("held_out")), FEATURES, "is_fraud", f"{folder}/model")
 
     scored = classifier.with_score(users, FEATURES, f"{folder}/model")

@@ -37,7 +37,7 @@ def _hourly_views(events: DataFrame) -> tuple[DataFrame, int, int]:
 
 
 def _day_before(series: DataFrame) -> DataFrame:
-    return series.select("category_id", (F.col("window_end") + DAY).alias("window_end"), F.col("views").alias("earlier"))
+    return series.withColumn("window_end", F.col("window_end") + DAY).withColumnRenamed("views", "earlier")
 
 
 def _least_squares(series: DataFrame, first: int, last: int) -> DataFrame:

@@ -7,12 +7,12 @@ and then an item by its share of the shelf. An item's score is the probability o
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens import storage
 from shoplens.functions.events import filled, is_view
-from shoplens.functions.times import DAY
+from shoplens.functions.times import DAY, floor_div
 from shoplens.operators.ranking import top_n
 from shoplens.operators.skew import lookup
 from shoplens.operators.timeline import Timeline, position
@@ -23,12 +23,12 @@ SUGGESTIONS = 10
 _WHOLE_SHOP, _NO_CATEGORY = 2**32, 2**32 + 1
 
 _WHOLE_SHOP_WEIGHT = 4.0
-_PLACES_PER_PAGE = 1024
+_PLACES_PER_PAGE = 32
 
 
 @dataclass(frozen=True)
 class TasteModel:
-    """``shelves`` gives items their place and share, ``tastes`` counts a user's items per shelf, ``seen`` lists them."""
+    """``shelves`` ranks the items, ``tastes`` counts a user's items per shelf and ``seen`` lists them."""
 
     shelves: DataFrame
     tastes: DataFrame
@@ -60,20 +60,31 @@ class TasteModel:
         """Exactly the ``n`` best unseen items of every user, without scoring every item for every user.
 
         A user who has seen k items of a shelf finds its ``n`` best unseen ones within its first ``n + k`` places, and
-        the whole shop's shelf covers all categories that the user has never visited.
+        the whole shop's shelf covers all categories that the user has never visited. The item at that last place
+        also sets a bar that the user's candidates from any other shelf must reach.
         """
-        depth = F.col("items_seen") + n
-        last_of_page = F.least(F.col("page") + (_PLACES_PER_PAGE - 1), depth)
-        places = self.tastes.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PAGE))))
-        places = places.withColumn("place", F.explode(F.sequence("page", last_of_page)))
-
         is_whole_shop = F.col("shelf") == _WHOLE_SHOP
         shop_shares = self.shelves.where(is_whole_shop).select("item_id", F.col("share").alias("shop_share"))
-        own_weight = F.when(is_whole_shop, 0).otherwise(F.col("items_seen")) * F.col("share")
+        shelves = self.shelves.join(shop_shares, "item_id")
+        taste = F.when(is_whole_shop, 0).otherwise(F.col("items_seen"))
+        weight = taste * F.col("share") + _WHOLE_SHOP_WEIGHT * F.col("shop_share")
+
+        last_places = self.tastes.withColumn("place", F.col("items_seen") + n)
+        page = floor_div(F.col("place") - 1, _PLACES_PER_PAGE)
+        wanted_pages = storage.materialize(
+            lookup(last_places, shelves, ["shelf", "place"], "left")
+            .withColumn("bar", F.coalesce(F.max(weight).over(Window.partitionBy("user_id")), F.lit(0.0)))
+            .select("user_id", "shelf", "items_seen", "bar", F.explode(F.sequence(F.lit(0), page)).alias("page"))
+        )
+        pages = shelves.groupBy("shelf", page.alias("page")).agg(
+            F.collect_list(F.struct("item_id", "share", "shop_share")).alias("items")
+        )
         candidates = (
-            lookup(places, self.shelves.join(shop_shares, "item_id"), ["shelf", "place"])
+            lookup(wanted_pages, pages, ["shelf", "page"])
+            .select("user_id", "shelf", "items_seen", "bar", F.inline("items"))
+            .where(weight >= F.col("bar"))
             .groupBy("user_id", "item_id")
-            .agg(F.max(own_weight + _WHOLE_SHOP_WEIGHT * F.col("shop_share")).alias("weight"))
+            .agg(F.max(weight).alias("weight"))
             .join(self.seen, ["user_id", "item_id"], "anti")
         )
         best = top_n(candidates, ["user_id"], [F.desc("weight"), "item_id"], n)
@@ -83,7 +94,7 @@ class TasteModel:
 
 
 def train(events: DataFrame, folder: str, n: int = SUGGESTIONS, held_back: int = DAY) -> DataFrame:
-    """Learn from all views but those of the last ``held_back`` seconds, which are left to judge the suggestions by.
+    """Learn from all views but those of the last ``held_back`` seconds, which are left to test the suggestions on.
 
     The new ``folder`` gets the ``model`` and the ``suggestions``.
     """

@@ -34,8 +34,8 @@ def with_episode_start(seconds: DataFrame, keys: Sequence[str], length: int, blo
     blocks = seconds.groupBy(*keys, block_start.alias("_block")).agg(F.sort_array(F.collect_list(row)).alias("_rows"))
     entered = blocks.join(_overhangs(blocks, keys, length, block, end_after), [*keys, "_block"], "left")
 
-    ends = _scan(F.col("_rows.epoch_s"), F.coalesce("_overhang", "_block"), end_after)
-    spread = entered.withColumn("_ends", F.slice(ends, 2, block)).select(*keys, F.inline(F.arrays_zip("_rows", "_ends")))
+    ends = F.slice(_scan(F.col("_rows.epoch_s"), F.coalesce("_overhang", "_block"), end_after), 2, block)
+    spread = entered.withColumn("_ends", ends).select(*keys, F.inline(F.arrays_zip("_rows", "_ends")))
     return spread.select(*keys, "_rows.*", (F.col("_ends") - length).alias("opened_s"))
 
 

@@ -16,6 +16,11 @@ def ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(jobs.ad_clicks_by_province, spark, data_dir, AD_CLICKS).table("counts")
 
 
+def click_blacklist_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warnings about more than 100 clicks a day, as the streaming click job raises them."""
+    return replay(jobs.ad_clicks_by_province, spark, data_dir, AD_CLICKS).table("blacklist")
+
+
 def capped_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 clicks of each user on each ad per local day."""
     return replay(jobs.capped_ad_clicks, spark, data_dir, AD_CLICKS).table("passed")

@@ -15,6 +15,11 @@ def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(jobs.hot_pages, spark, data_dir, ACCESS_LINES).table("rankings")
 
 
+def too_late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page requests that the ranking job sets aside because all their windows have shut."""
+    return run_job(jobs.hot_pages, spark, data_dir, ACCESS_LINES).table("too_late")
+
+
 def url_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's requests of the last ten minutes, every five seconds."""
     return pages.url_view_counts(WEB_REQUESTS.read(spark, data_dir))

@@ -30,6 +30,11 @@ PAGE_REQUESTS = f"SELECT * FROM {_page_requests()}"
 URL_VIEW_COUNTS = _url_counts()
 HOT_PAGES = _top_pages(_url_counts(_NOT_YET_SHUT, f"({TYPED_ACCESS_LOG})"))
 
+TOO_LATE_REQUESTS = f"""
+    SELECT seq, {WHOLE_SECONDS} AS epoch_s, ip, url, watermark_ms // 1000 AS watermark_s
+    FROM {_page_requests(f"({TYPED_ACCESS_LOG})")} WHERE {floor_to("epoch_ms", 5000)} + 660000 <= watermark_ms
+"""
+
 PAGE_REPORTS = f"""
     SELECT window_end,
            'Window end: ' || strftime(make_timestamp(window_end * 1000000), '%Y-%m-%d %H:%M:%S.0') || chr(10)
@@ -60,7 +65,8 @@ PAGE_REVISIONS = f"""
 """
 
 PAGE_TRANSITIONS = f"""
-    SELECT from_url, url AS to_url, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_url) AS exit_share
+    SELECT from_url, url AS to_url, count(*) AS moves,
+           count(*) / sum(count(*)) OVER (PARTITION BY from_url) AS exit_share
     FROM (
         SELECT url, lag(url) OVER visit AS from_url, epoch_ms - lag(epoch_ms) OVER visit AS pause
         FROM {_page_requests()} WHERE ip IS NOT NULL

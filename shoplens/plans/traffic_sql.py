@@ -14,7 +14,9 @@ def _bit(bits: str = "536870912") -> str:
 
 PAGE_VIEWS = f"SELECT 'pv' AS metric, window_end, count(*) AS cnt FROM {_VIEWS} GROUP BY window_end"
 
-UNIQUE_VISITORS = f"SELECT 'uv' AS metric, window_end, count(DISTINCT user_id) AS cnt FROM {_VISITS} GROUP BY window_end"
+UNIQUE_VISITORS = f"""
+    SELECT 'uv' AS metric, window_end, count(DISTINCT user_id) AS cnt FROM {_VISITS} GROUP BY window_end
+"""
 
 BITMAP_VISITORS = f"""
     SELECT 'uv' AS metric, window_end, count(DISTINCT {_bit()}) AS cnt FROM {_VISITS} GROUP BY window_end

@@ -15,6 +15,11 @@ def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending.hot_items(BEHAVIOR.read(spark, data_dir))
 
 
+def hot_items_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sliding top five items, counted and ranked by SQL statements over the stored table."""
+    return trending.hot_items_in_sql(BEHAVIOR.read(spark, data_dir))
+
+
 def hot_items_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding top five items, streamed from raw behaviour lines."""
     return replay(jobs.hot_items_from_files, spark, data_dir, FEED_LINES).table("rankings")

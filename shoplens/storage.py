@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +33,10 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_once(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write one numbered part of a table. A finished part is left alone, and an unfinished one is written again."""
-    if not is_finished(rows.sparkSession, path):
-        rows.write.mode("overwrite").format(file_format).save(path)
+    """Write one numbered part of a table, unless it exists. Readers see all of it or nothing."""
+    if not exists(rows.sparkSession, path):
+        with _drafted(rows.sparkSession, path) as draft:
+            rows.write.format(file_format).save(draft)
 
 
 def replace_partitions(
@@ -96,11 +97,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job has committed its output to ``folder``."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.isFile(location)
@@ -116,26 +112,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_note(spark: SparkSession, path: str, content: dict) -> None:
     """Create a small JSON file, unless it exists. Readers see all of it or nothing."""
-    files, location = _locate(spark, path)
-    if files.exists(location):
-        return
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = files.create(draft)
-    try:
-        stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
-    if not files.rename(draft, location):
-        raise OSError(f"could not create {path}")
+    if not exists(spark, path):
+        with _drafted(spark, path) as draft:
+            files, location = _locate(spark, draft)
+            with closing(files.create(location)) as stream:
+                stream.write(json.dumps(content).encode())
 
 
 def read_note(spark: SparkSession, path: str) -> dict:
     files, location = _locate(spark, path)
-    stream = files.open(location)
-    try:
+    with closing(files.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+
+
+@contextmanager
+def _drafted(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a name that Spark's readers skip, and rename it to ``path`` once it is written."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    yield draft
+    (files, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    if not files.rename(source, target):
+        raise OSError(f"could not create {path}")
 
 
 def _locate(spark: SparkSession, path: str):

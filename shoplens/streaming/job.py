@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens import storage
 from shoplens.functions.events import all_of, filled
-from shoplens.functions.times import whole_seconds
 from shoplens.sources.streams import Source
 from shoplens.streaming.state import END_OF_INPUT, is_on_the_clock
 from shoplens.streaming.steps import MicroBatch, Step, in_event_time
@@ -49,14 +48,18 @@ class Mode(StrEnum):
 
 
 class Job:
-    """Collects a job's queries and tables, and runs them. Progress is kept in ``<output>/_checkpoints``."""
+    """Collects a job's queries and tables, and runs them. Progress is kept in ``<output>/_checkpoints``.
 
-    def __init__(self, spark: SparkSession, sources: Sequence[Source], output: str, mode: Mode) -> None:
+    ``fixed`` are the settings that give stored state and results their meaning. A later run must repeat them.
+    """
+
+    def __init__(self, spark: SparkSession, sources: Sequence[Source], output: str, mode: Mode, **fixed) -> None:
         self.spark = spark
         self.output = output
         self.mode = Mode(mode)
         self._is_paced = any(source.is_paced for source in sources)
         self._checkpoints = f"{output}/_checkpoints"
+        self._fixed = fixed
         self._awaits_end = False
         self._readers: dict[str, Callable[[], DataFrame]] = {}
         self._writers: dict[str, DataStreamWriter] = {}
@@ -84,7 +87,7 @@ class Job:
 
         The others go to the table ``name`` with a ``reason``, such as ``missing_user_id`` or the broken rule's name.
         """
-        time = F.col("epoch_s") if "epoch_s" in rows.columns else whole_seconds()
+        time = F.col("epoch_s") if "epoch_s" in rows.columns else F.col("epoch_ms") / 1000
         checks = {f"missing_{column}": filled(column) for column in needs}
         checks.update(rules, time_out_of_range=is_on_the_clock(time))
         reason = F.coalesce(*(F.when(~check, reason) for reason, check in checks.items()))
@@ -156,6 +159,7 @@ class Job:
 
     def run(self) -> "Job":
         """Start the queries and, unless they are to keep running, wait for them."""
+        self._check_settings()
         finished = f"{self._checkpoints}/finished.json"
         if storage.exists(self.spark, finished):
             _log.warning("the job in %s has finished and reads no further input", self.output)
@@ -194,6 +198,14 @@ class Job:
                 _log.warning("%d rows came too late for the job in %s; consider a longer delay", dropped, self.output)
         self._queries = []
 
+    def _check_settings(self) -> None:
+        path = f"{self._checkpoints}/settings.json"
+        if not storage.exists(self.spark, path):
+            storage.write_note(self.spark, path, self._fixed)
+        elif (earlier := storage.read_note(self.spark, path)) != self._fixed:
+            self.stop()
+            raise ValueError(f"the job in {self.output} began with {earlier}; other settings need a new output folder")
+
     def _register(self, name: str, table: AppendTable) -> AppendTable:
         self.add_view(name, table.read)
         return table

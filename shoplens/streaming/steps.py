@@ -48,27 +48,31 @@ class Step(MicroBatch):
 
     since: int
     until: int
-    held_before: str
-    held_after: str
+    previous_folder: str
+    folder: str
     late: AppendTable
 
     @property
     def is_last(self) -> bool:
         return self.until == DISTANT_FUTURE
 
-    def held(self, like: DataFrame) -> DataFrame:
+    def held(self, like: DataFrame, name: str = "held") -> DataFrame:
         """The rows that the previous step held, which have the columns of ``like``."""
-        if self.batch_id == 0:
+        if self.batch_id == 0 or self.since == DISTANT_FUTURE:
             return like.limit(0)
-        return like.sparkSession.read.schema(like.schema).parquet(self.held_before)
+        return like.sparkSession.read.schema(like.schema).parquet(f"{self.previous_folder}/{name}")
 
     def with_held(self, rows: DataFrame) -> DataFrame:
-        return rows.unionByName(self.held(rows))
+        return rows.unionByName(self.held(rows)) if self.batch_id else rows
 
-    def hold(self, rows: DataFrame) -> None:
-        """Keep ``rows`` for the next step. Every step but the last must call this once."""
+    def hold(self, rows: DataFrame, name: str = "held") -> None:
+        """Keep ``rows`` for the next step, if there is one. A job holds the same names in every step."""
         if not self.is_last:
-            storage.write_once(rows, self.held_after)
+            storage.write_once(rows, f"{self.folder}/{name}")
+
+    def shared(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` only once for both a result and :meth:`hold`."""
+        return rows if self.is_last else self.cache(rows)
 
     def report_late(self, rows: DataFrame) -> None:
         if self.since > DISTANT_PAST and not rows.isEmpty():
@@ -117,8 +121,8 @@ def in_event_time(
             cached=batch.cached,
             since=progress["watermark"],
             until=max(progress["watermark"], watermark(latest)),
-            held_before=f"{previous}/held",
-            held_after=f"{current}/held",
+            previous_folder=previous,
+            folder=current,
             late=late,
         )
         with recent.adding(spark, current):

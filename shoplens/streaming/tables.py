@@ -71,8 +71,8 @@ class SnapshotTable(AppendTable):
             super().write(batch_id, rows)
 
     def read(self) -> DataFrame:
-        batch_ids = (int(name.partition("=")[2]) for name in storage.list_names(self.spark, self.path))
-        finished = [batch_id for batch_id in batch_ids if storage.is_finished(self.spark, self.folder(batch_id))]
-        if not finished:
+        names = storage.list_names(self.spark, self.path)
+        batch_ids = [int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")]
+        if not batch_ids:
             raise FileNotFoundError(f"{self.path} holds no snapshot yet")
-        return self.spark.read.parquet(self.folder(max(finished)))
+        return self.spark.read.parquet(self.folder(max(batch_ids)))

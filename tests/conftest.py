@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,7 +14,7 @@ def spark(tmp_path_factory):
     session = local_session(
         settings={
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the session's time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -61,3 +62,28 @@ def split_hot_keys(spark):
 def either_path(request):
     if request.param == "split keys":
         request.getfixturevalue("split_hot_keys")
+
+
+@pytest.fixture(scope="module")
+def background():
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(spark, request, background):
+    """Run a check for all selected cases of a test at once, since small Spark jobs mostly wait.
+
+    The check gets a session of its own and the case's parameters; each case reports its own outcome.
+    """
+    pool, outcomes = background
+
+    def run(check):
+        if request.node not in outcomes:
+            for case in request.session.items:
+                if case.function is request.function:
+                    outcomes[case] = pool.submit(check, spark.newSession(), **case.callspec.params)
+        return outcomes[request.node].result()
+
+    return run

@@ -63,10 +63,8 @@ def _time(rng, spread):
 
 def _behavior(rng):
     kinds = ["pv"] * 8 + ["cart", "cart", "fav", "buy", "buy", "PV", "pv ", ""]
-    rows = [
-        (rng.choice(USERS), rng.randint(-1, 8), rng.choice([1, 1, 2, -3]), rng.choice(kinds), _time(rng, 5000) // 60 * 60)
-        for _ in range(600)
-    ]
+    times = [_time(rng, 5000) // 60 * 60 for _ in range(600)]
+    rows = [(rng.choice(USERS), rng.randint(-1, 8), rng.choice([1, 2, -3]), rng.choice(kinds), time) for time in times]
     return rows + [(7, 3, 1, "pv", 0)] * 200
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from shoplens.analytics import ads, lateness, logins, marketing, orders, pages, payments, traffic, trending
-from shoplens.plans import ads_sql, marketing_sql, orders_sql, traffic_sql, trending_sql
+from shoplens.plans import ads_sql, marketing_sql, orders_sql, security_sql, traffic_sql, trending_sql
 from shoplens.sources.feeds import AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS, WEB_REQUESTS
 from tests import brute_force
 from tests.support import assert_matches_sql, events, sql_rows, values
@@ -21,6 +21,7 @@ from tests.support import assert_matches_sql, events, sql_rows, values
         (marketing.channel_counts, [MARKETING], marketing_sql.CHANNEL_COUNTS),
         (marketing.total_counts, [MARKETING], marketing_sql.TOTAL_COUNTS),
         (ads.clicks_by_province, [AD_CLICKS], ads_sql.CLICKS_BY_PROVINCE),
+        (logins.spraying_alerts, [LOGINS], security_sql.SPRAYING_ALERTS),
         (orders.order_status, [ORDERS], orders_sql.ORDER_STATUS),
         (orders.status_with_grace, [ORDERS], orders_sql.STATUS_WITH_GRACE),
         (payments.match_payments, [ORDERS, RECEIPTS], orders_sql.PAYMENT_RECEIPT_PAIRS),
@@ -148,7 +149,8 @@ def test_order_outcomes(spark, history, per_create, overall, with_grace):
 def test_the_join_takes_every_receipt_in_reach_and_reconciliation_one(spark):
     pay, notices = order(spark, ("pay", 10)), receipts(spark, 6, 7, 15, 16)
     assert values(payments.match_payments(pay, notices), "receipt_s") == [7, 15]
-    assert values(payments.reconcile(pay, notices), "receipt_s", "pay_s") == [(6, None), (7, 10), (15, None), (16, None)]
+    reconciled = payments.reconcile(pay, notices)
+    assert values(reconciled, "receipt_s", "pay_s") == [(6, None), (7, 10), (15, None), (16, None)]
     leftovers = payments.unmatched_receipts(pay, notices)
     assert values(leftovers, "receipt_s", "reason") == [(6, "out_of_time"), (15, "surplus"), (16, "out_of_time")]
 

@@ -16,7 +16,7 @@ def test_every_command_explains_itself(command, capsys):
 
 
 def test_options_get_the_types_of_the_function():
-    arguments = cli.build_parser().parse_args(["hot-items-backfill", "in", "out", "--first-day", "2025-03-10", "--n", "3"])
+    arguments = cli.build_parser().parse_args("hot-items-backfill in out --first-day 2025-03-10 --n 3".split())
     assert (arguments.source.path, arguments.first_day, arguments.last_day) == ("in", date(2025, 3, 10), None)
     assert arguments.n == 3
 
@@ -24,7 +24,7 @@ def test_options_get_the_types_of_the_function():
 def test_a_job_runs_from_text_and_prints_its_results(spark, tmp_path, capsys):
     (tmp_path / "orders.csv").write_text("41,create,,0\n41,pay,tx,70\n")
     with session_settings(spark, {CONSOLE: "false"}):
-        cli.main(["--console", "order-pay-timeouts", f"text:{tmp_path}/orders.csv", f"{tmp_path}/out", "--timeout", "60"])
+        cli.main(["--console", "order-pay-timeouts", f"text:{tmp_path}/orders.csv", f"{tmp_path}/out", "--timeout=60"])
     assert "|41      |0         |0       |60        |timeout|NULL |" in capsys.readouterr().out
 
 

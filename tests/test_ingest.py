@@ -98,8 +98,10 @@ def test_a_strict_load_fails_before_writing(spark, tmp_path, text_folder):
 
 
 def test_items_are_ranked_and_reported_straight_from_text(spark, tmp_path, text_folder):
-    (text_folder / "views.csv").write_text(f"1,8,1,pv,0\n2,8,1,pv,5\n1,9,1,pv,9\n1,9,1,buy,9\noops\n1,9,1,pv,{2**63 - 1}")
-    job = trending.hot_items_from_files(spark, Source(str(text_folder), "text"), str(tmp_path / "out"), size=60, slide=60)
+    (text_folder / "views.csv").write_text("1,8,1,pv,0\n2,8,1,pv,5\n1,9,1,pv,9\n1,9,1,buy,9\n")
+    (text_folder / "bad.csv").write_text(f"oops\n1,9,1,pv,{2**63 - 1}")
+    source = Source(str(text_folder), "text")
+    job = trending.hot_items_from_files(spark, source, str(tmp_path / "out"), size=60, slide=60)
     assert values(job.table("rankings")) == [(60, 1, 8, 2), (60, 2, 9, 1)]
     assert values(job.table("quarantine"), "reason") == ["time_out_of_range", "too_few_fields"]
     report = "".join(file.read_text() for file in (tmp_path / "out" / "reports").rglob("*.txt"))

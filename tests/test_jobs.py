@@ -2,12 +2,14 @@
 
 import time
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
+from shoplens import storage
 from shoplens.functions.times import DAY, HOUR
-from shoplens.jobs import ads, logins, marketing, orders, pages, payments, traffic, trending
-from shoplens.plans import orders_sql, security_sql, traffic_sql
+from shoplens.jobs import ads, ingest, logins, marketing, orders, pages, payments, traffic, trending
+from shoplens.plans import ingest_sql, orders_sql, security_sql, traffic_sql
 from shoplens.sources.feeds import ACCESS_LINES, AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS
 from shoplens.sources.streams import Source
 from shoplens.streaming.job import TRIGGER_INTERVAL, Mode
@@ -223,7 +225,7 @@ def test_a_following_job_publishes_while_it_runs(spark, tmp_path):
     assert not spark.streams.active
 
 
-def test_loads_merge_in_any_order_twice_or_after_a_failure(spark, tmp_path, odd_dir):
+def test_loads_merge_in_any_order_twice_or_after_a_failure(spark, tmp_path, odd_dir, monkeypatch):
     rows, table = odd_feeds.rows_of(BEHAVIOR), tmp_path / "table"
     inbox = Inbox(tmp_path, BEHAVIOR)
     for start in range(0, len(rows), 300):
@@ -238,22 +240,24 @@ def test_loads_merge_in_any_order_twice_or_after_a_failure(spark, tmp_path, odd_
     merge(2)
     assert first_files <= set(table.glob("hours/*/*.parquet"))
 
-    unfinished = table / "visits" / "load_no=1"
-    unfinished.mkdir()
-    (unfinished / "part-0.parquet").write_text("made-up remains of an interrupted write")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(storage, "replace_partitions", Mock(side_effect=OSError("disk full")))
+        merge(1)
+    interrupted = table / "visits" / "_draft-interrupted"
+    interrupted.mkdir()
+    (interrupted / "part-0.parquet").write_text("made-up remains of an interrupted write")
     merge(1)
     assert_matches_sql(merge(0), odd_dir, traffic_sql.VIEWS_AND_VISITORS)
 
 
 def test_a_backfill_replaces_only_the_chosen_days(spark, tmp_path):
     def backfill(name, rows, day=None):
-        (tmp_path / name).mkdir()
         inbox = Inbox(tmp_path / name, BEHAVIOR)
         inbox.send(*rows)
         history = trending.hot_items_backfill(
             spark, inbox.source, str(tmp_path / "history"), first_day=day, last_day=day, size=600, n=1
         )
-        return [(day.day, end - midnight, item) for day, end, item in values(history, "local_day", "window_end", "item_id")]
+        return [(local_day.day, end - midnight, item) for local_day, end, _, item, _ in values(history)]
 
     midnight = 16 * HOUR
     times = (midnight - 1, midnight + DAY + 1)
@@ -262,3 +266,37 @@ def test_a_backfill_replaces_only_the_chosen_days(spark, tmp_path):
     corrected = backfill("second", [view(time, item=8) for time in times], date(1970, 1, 2))
     assert corrected == [(1, 0, 7), (2, 300, 8), *third_day]
     assert backfill("emptied", [view(0)], date(1970, 1, 3)) == [(1, 0, 7), (2, 300, 8)]
+
+
+def test_a_job_refuses_to_resume_with_other_windows(spark, tmp_path):
+    views = Deployment(spark, tmp_path, traffic.sliding_visitors, BEHAVIOR)
+    views.send(view(10))
+    with pytest.raises(ValueError, match="need a new output folder"):
+        traffic.sliding_visitors(spark, views.inboxes[0].source, str(views.output), slide=60)
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "table", "sql"),
+    [
+        (ingest.deduplicate_behavior, BEHAVIOR, "events", ingest_sql.DISTINCT_BEHAVIOR),
+        (orders.order_status, ORDERS, "outcomes", orders_sql.ORDER_STATUS),
+    ],
+    ids=["deduplication", "order status"],
+)
+def test_a_failure_after_writing_keeps_state_and_output_in_step(
+    spark, tmp_path, odd_dir, monkeypatch, job, feed, table, sql
+):
+    deployment = Deployment(spark, tmp_path, job, feed)
+    rows = odd_feeds.rows_of(feed)
+    write = AppendTable.write
+
+    def write_and_fail(*arguments, **partition):
+        write(*arguments, **partition)
+        raise OSError("connection lost")
+
+    deployment.inboxes[0].deliver(rows[: len(rows) // 2])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
+        patch.setattr(AppendTable, "write", write_and_fail)
+        deployment.run()
+    deployment.inboxes[0].deliver(rows[len(rows) // 2 :])
+    assert_matches_sql(deployment.run(Mode.FINISH).table(table), odd_dir, sql)

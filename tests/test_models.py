@@ -70,11 +70,8 @@ def test_suggestions_equal_scoring_every_item(spark, request, split_hot_keys, tm
     suggested = grouped((row[0], row[2:]) for row in values(spark.read.parquet(str(tmp_path / "suggestions"))))
     for user, items in seen.items():
         taste = Counter(category[item] for item in items)
-        scores = {
-            item: (taste[category[item]] / shelf_viewers[category[item]] + 4 / viewers.total()) * count / (len(items) + 4)
-            for item, count in viewers.items()
-            if item not in items
-        }
+        pull = {shelf: taste[shelf] / total + 4 / viewers.total() for shelf, total in shelf_viewers.items()}
+        scores = {item: pull[category[item]] * viewers[item] / (len(items) + 4) for item in viewers.keys() - items}
         assert [score for _, score in suggested[user]] == pytest.approx(sorted(scores.values(), reverse=True)[:3])
         assert dict(suggested[user]) == pytest.approx({item: scores[item] for item, _ in suggested[user]})
 

@@ -120,7 +120,8 @@ def test_episodes_chain_across_blocks(spark, length, block):
 
 def test_components_of_a_long_chain_a_hub_and_odd_edges(spark, split_hot_keys):
     chain = random.Random(5).sample(range(-100, 100), 200)
-    edges = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 700)), (2000, 2000), (7000, 7001), (7001, 7000)]
+    hub = [(900, leaf) for leaf in range(500, 700)]
+    edges = [*zip(chain, chain[1:]), *hub, (2000, 2000), (7000, 7001), (7001, 7000)]
     expected = sorted((node, min(nodes)) for nodes in brute_force.components(edges) for node in nodes - {min(nodes)})
     assert values(graphs.component_roots(frame(spark, edges, one="bigint", other="bigint"))) == expected
 
@@ -137,7 +138,7 @@ def test_the_core_sheds_a_tail_link_by_link(spark, split_hot_keys):
 def test_page_rank_with_a_hub_and_dead_ends(spark, split_hot_keys, iterations):
     edges = [("hub", f"leaf {number}", 0.05) for number in range(20)]
     edges += [("leaf 0", "hub", 0.75), ("leaf 0", "", 0.25), ("unreached", "hub", 1.0)]
-    scores = graphs.page_rank(spark.createDataFrame(edges, "source string, target string, share double"), iterations, 0.85)
+    scores = graphs.page_rank(spark.createDataFrame(edges, ["source", "target", "share"]), iterations, 0.85)
     assert dict(values(scores)) == pytest.approx(brute_force.page_rank(edges, iterations, 0.85), rel=1e-12)
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from shoplens.operators.skew import MIN_HOT_ROWS
 from shoplens.plans import (
     ads,
     ads_sql,
@@ -38,6 +39,7 @@ STATEMENTS = {
     ingest.behavior_dedup: ingest_sql.DISTINCT_BEHAVIOR,
     ingest.feed_health: ingest_sql.FEED_HEALTH,
     trending.hot_items: trending_sql.HOT_ITEMS,
+    trending.hot_items_in_sql: trending_sql.HOT_ITEMS,
     trending.hot_items_from_files: trending_sql.HOT_ITEMS_FROM_FILES,
     trending.hot_items_from_topic: trending_sql.HOT_ITEMS_FROM_TOPIC,
     trending.hot_items_sql: trending_sql.HOT_ITEMS,
@@ -49,6 +51,7 @@ STATEMENTS = {
     trending.hot_items_by_visitors: trending_sql.HOT_ITEMS_BY_VISITORS,
     trending.rising_items: trending_sql.RISING_ITEMS,
     pages.hot_pages: pages_sql.HOT_PAGES,
+    pages.too_late_requests: pages_sql.TOO_LATE_REQUESTS,
     pages.url_view_counts: pages_sql.URL_VIEW_COUNTS,
     pages.hot_pages_report: pages_sql.PAGE_REPORTS,
     pages.request_lateness: pages_sql.REQUEST_LATENESS,
@@ -73,6 +76,7 @@ STATEMENTS = {
     marketing.marketing_totals: marketing_sql.TOTAL_COUNTS,
     marketing.channel_funnel: marketing_sql.CHANNEL_FUNNEL,
     ads.ad_clicks_by_province: ads_sql.CLICKS_BY_PROVINCE,
+    ads.click_blacklist_live: ads_sql.CLICK_BLACKLIST,
     ads.capped_ad_clicks: ads_sql.CAPPED_CLICKS,
     ads.blocked_user_clicks: ads_sql.BLOCKED_CLICKS,
     ads.click_blacklist: ads_sql.CLICK_BLACKLIST,
@@ -104,15 +108,19 @@ each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: quer
 
 
 @each_query
-def test_on_the_shop_tables(spark, tiny_dir, query):
-    assert_matches_sql(query(spark, tiny_dir), tiny_dir, STATEMENTS[query])
+def test_on_the_shop_tables(side_by_side, tiny_dir, query):
+    side_by_side(lambda spark, query: assert_matches_sql(query(spark, tiny_dir), tiny_dir, STATEMENTS[query]))
 
 
 @each_query
-def test_on_odd_rows_with_hot_keys_split(spark, odd_dir, split_hot_keys, query):
-    assert assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query]) > 0
+def test_on_odd_rows_with_hot_keys_split(side_by_side, odd_dir, query):
+    def check(spark, query):
+        spark.conf.set(MIN_HOT_ROWS, "1")
+        assert assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query]) > 0
 
+    side_by_side(check)
 
-@pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert all_queries()[name](spark, empty_dir).collect() == []
+
+@pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
+def test_empty_tables_give_no_rows(side_by_side, empty_dir, query):
+    assert side_by_side(lambda spark, query: query(spark, empty_dir).collect()) == []
