@@ -56,7 +56,7 @@ class Inbox:
 
     def __init__(self, parent, feed):
         self.feed = feed
-        self.folder = parent / feed.table
+        self.folder = Path(feed.path(parent))
         self.folder.mkdir(parents=True)
         self.source = Source(str(self.folder))
         self._delivered = 0

@@ -203,8 +203,6 @@ def test_a_rate_limited_run_reads_everything_before_it_finishes(spark, tmp_path)
         inbox.send(*map(failure, range(start, start + 4)))
     source = Source(inbox.source.path, options={"maxFilesPerTrigger": "1"})
     job = logins.login_fail_bursts(spark, source, str(tmp_path / "out"), delay=0)
-
-    (tmp_path / "login_events.parquet").symlink_to(inbox.folder)
     assert assert_matches_sql(job.table("warnings"), tmp_path, security_sql.FAIL_BURSTS) == 7
     assert sorted(step.name for step in tmp_path.glob("out/_checkpoints/*_steps/*")) == ["4", "5"]
 
