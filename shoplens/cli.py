@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.jobs import ads, alerts, ingest, logins, marketing, models, orders, pages, payments, traffic, trending
@@ -94,9 +95,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = job_session(f"shoplens {command.__name__}")
     if arguments.pop("console"):
         spark.conf.set(CONSOLE, "true")
-    result = command(spark, **arguments)
-    if isinstance(result, Job):
-        result.wait()
+    try:
+        result = command(spark, **arguments)
+        if isinstance(result, Job):
+            result.wait()
+    except (ValueError, AnalysisException) as error:
+        raise SystemExit(f"shoplens: {error}") from error
 
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:

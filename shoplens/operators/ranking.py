@@ -54,8 +54,8 @@ def ranking_reports(ranked: DataFrame, key: str, label: str) -> DataFrame:
 
 
 def report_text(reports: DataFrame) -> DataFrame:
-    """Reports ready for text files: in time order within each file, and set apart by an empty line."""
-    return reports.sortWithinPartitions("window_end").select(F.concat("report", F.lit("\n")).alias("value"))
+    """Reports ready for text files: in time order, and set apart by an empty line."""
+    return reports.orderBy("window_end").select(F.concat("report", F.lit("\n")).alias("value"))
 
 
 def changes_between(previous: DataFrame, current: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def hot_pages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable block of text per page ranking, also written as text files."""
     folder = scratch_folder(spark, "page_reports")
     reports = store(pages.page_reports(pages.hot_pages(WEB_REQUESTS.read(spark, data_dir))), f"{folder}/table")
-    report_text(reports.orderBy("window_end")).write.text(f"{folder}/text")
+    report_text(reports).write.text(f"{folder}/text")
     return reports
 
 

@@ -1,6 +1,7 @@
 """Spark sessions for the command line and for single-machine runs. The library itself works in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,10 +27,33 @@ _LOCAL_SETTINGS = {
 
 def job_session(name: str) -> SparkSession:
     """A session on whatever master ``spark-submit`` names."""
-    return SparkSession.builder.appName(name).config(map=_JOB_SETTINGS).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=_JOB_SETTINGS).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for one machine."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName("shoplens")
     return builder.config(map={**_JOB_SETTINGS, **_LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

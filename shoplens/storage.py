@@ -10,6 +10,8 @@ from contextlib import closing, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.session import is_local
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a fresh folder under ``spark.checkpoint.dir``.
@@ -19,7 +21,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
         root = context.getCheckpointDir()

@@ -2,8 +2,8 @@
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from enum import StrEnum
 
 from pyspark.errors import StreamingQueryException
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens import storage
 from shoplens.functions.events import all_of, filled
+from shoplens.session import session_settings
 from shoplens.sources.streams import Source
 from shoplens.streaming.state import END_OF_INPUT, is_on_the_clock
 from shoplens.streaming.steps import MicroBatch, Step, in_event_time
@@ -23,8 +24,10 @@ _log = logging.getLogger(__name__)
 # Session setting: the pause between micro-batches of a job that keeps running.
 TRIGGER_INTERVAL = "spark.shoplens.triggerInterval"
 
-# Unless the session says otherwise, state lives on disk and a hot user's sessions merge before the shuffle.
+# Unless the session says otherwise, small cached results are not written as many tiny files, state lives on disk,
+# and a hot user's sessions merge before the shuffle.
 _STREAM_DEFAULTS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -117,6 +120,8 @@ class Job:
         cache: bool = False,
     ) -> None:
         """Call ``handle`` with every micro-batch of ``rows``; ``cache`` those that are costly to compute again."""
+        # Spark turns adaptive execution off for stateful streams, but what follows here is ordinary batch work.
+        adaptive = {"spark.sql.adaptive.enabled": self.spark.conf.get("spark.sql.adaptive.enabled")}
 
         def call(batch_rows: DataFrame, batch_id: int) -> None:
             batch = MicroBatch(batch_id=batch_id, rows=batch_rows)
@@ -127,7 +132,8 @@ class Job:
                     batch.cache(batch_rows).count()
                 elif cache:
                     batch.cache(batch_rows)
-                handle(batch)
+                with session_settings(batch_rows.sparkSession, adaptive):
+                    handle(batch)
             except Exception as error:
                 self._error = self._error or error
                 raise
@@ -215,24 +221,12 @@ class Job:
         self.wait()
 
     def _start(self, **trigger: str | bool) -> None:
-        try:
-            with _SETTINGS_LOCK, _session_defaults(self.spark, _STREAM_DEFAULTS):
+        """A query copies the session's settings when it starts, so defaults need filling in only for that moment."""
+        with _SETTINGS_LOCK:
+            unset = {name: value for name, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
+            with session_settings(self.spark, unset), ExitStack() as on_failure:
+                on_failure.callback(self.stop)
                 for name, writer in self._writers.items():
                     writer = writer.option("checkpointLocation", f"{self._checkpoints}/{name}").trigger(**trigger)
                     self._queries.append(writer.start())
-        except Exception:
-            self.stop()
-            raise
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query copies the session's settings when it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+                on_failure.pop_all()

@@ -21,11 +21,17 @@ def is_on_the_clock(epoch_s: Column) -> Column:
     return (epoch_s > -_CLOCK_AHEAD) & (epoch_s < _LATEST_EVENT)
 
 
+def check_delay(delay: int) -> None:
+    if not 0 <= delay <= UNTIL_END_OF_INPUT:
+        raise ValueError(f"a delay must lie between 0 and {UNTIL_END_OF_INPUT} seconds")
+
+
 def with_clock(rows: DataFrame, delay: int, name: str = "clock") -> DataFrame:
     """Add a timestamp for ``epoch_s`` whose watermark trails the latest event by ``delay`` seconds.
 
     A further millisecond keeps events that merely tie with the watermark from counting as late.
     """
+    check_delay(delay)
     seconds = F.greatest(F.least("epoch_s", F.lit(END_OF_INPUT)) + _CLOCK_AHEAD, F.lit(1))
     return rows.withColumn(name, F.timestamp_seconds(seconds)).withWatermark(name, f"{delay} seconds 1 millisecond")
 

@@ -15,7 +15,7 @@ from shoplens import storage
 from shoplens.functions.times import DISTANT_FUTURE, DISTANT_PAST
 from shoplens.operators.windows import SPAN, Windows, clip_spans, merge_spans, with_span
 from shoplens.sources.lines import number_lines
-from shoplens.streaming.state import END_OF_INPUT
+from shoplens.streaming.state import END_OF_INPUT, check_delay
 from shoplens.streaming.tables import AppendTable
 
 _LINES_PER_BATCH = 2**40
@@ -99,6 +99,7 @@ def in_event_time(
 
     ``feeds`` says which rows come from which feed. The watermark trails the slowest feed by ``delay`` seconds.
     """
+    check_delay(delay)
     recent = storage.RecentFolders(_STEPS_KEPT)
     is_marker = F.col("epoch_s").eqNullSafe(END_OF_INPUT)
     latest_times = [F.max(F.when(rows | is_marker, F.col("epoch_s"))).alias(name) for name, rows in feeds.items()]

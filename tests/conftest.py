@@ -4,9 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shoplens.operators.skew import MIN_HOT_ROWS
-from shoplens.session import local_session
+from shoplens.session import local_session, session_settings
 from tests import odd_feeds
-from tests.support import session_settings, write_rows
+from tests.support import write_rows
 
 
 @pytest.fixture(scope="session")

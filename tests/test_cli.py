@@ -4,8 +4,9 @@ import pytest
 
 from shoplens import cli
 from shoplens.plans import ads_sql
+from shoplens.session import session_settings
 from shoplens.streaming.tables import CONSOLE
-from tests.support import assert_matches_sql, session_settings
+from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS, ids=lambda command: command.__name__)

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.jobs import ingest, logins, pages, trending
+from shoplens.session import session_settings
 from shoplens.sources import lines
 from shoplens.sources.feeds import BEHAVIOR, BEHAVIOR_TOPIC
 from shoplens.sources.streams import Source, from_kafka_records, to_kafka_records
 from tests import odd_feeds
-from tests.support import Inbox, frame, session_settings, values
+from tests.support import Inbox, frame, values
 
 
 @pytest.fixture

@@ -10,12 +10,13 @@ from shoplens import storage
 from shoplens.functions.times import DAY, HOUR
 from shoplens.jobs import ads, ingest, logins, marketing, orders, pages, payments, traffic, trending
 from shoplens.plans import ingest_sql, orders_sql, security_sql, traffic_sql
+from shoplens.session import session_settings
 from shoplens.sources.feeds import ACCESS_LINES, AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS
 from shoplens.sources.streams import Source
 from shoplens.streaming.job import TRIGGER_INTERVAL, Mode
 from shoplens.streaming.tables import AppendTable
 from tests import odd_feeds
-from tests.support import Inbox, assert_matches_sql, session_settings, values
+from tests.support import Inbox, assert_matches_sql, values
 
 
 class Deployment:

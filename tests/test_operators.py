@@ -12,8 +12,9 @@ from shoplens.operators.episodes import with_episode_start
 from shoplens.operators.skew import SALT, HotKeys, lookup
 from shoplens.operators.timeline import Timeline, after, before, position
 from shoplens.operators.windows import Windows, window_counts, window_totals, with_span
+from shoplens.session import session_settings
 from tests import brute_force
-from tests.support import frame, numbered, physical_plan, session_settings, values
+from tests.support import frame, numbered, physical_plan, values
 
 
 @pytest.fixture(scope="module")
