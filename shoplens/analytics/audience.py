@@ -11,7 +11,7 @@ from shoplens import storage
 from shoplens.analytics.traffic import at_every_grain, hour_and_day_ends, visitor_days, visitor_views
 from shoplens.functions.events import filled, is_view
 from shoplens.functions.times import SHOP_UTC_OFFSET
-from shoplens.operators.skew import shuffle_partitions
+from shoplens.operators.skew import lookup, shuffle_partitions
 from shoplens.operators.timeline import Timeline, position
 
 # 2^15 HyperLogLog registers: 16 kB per sketch and a standard error of 0.6%.
@@ -155,7 +155,7 @@ def _is_set(bit: Column) -> Column:
 def _checked(users: DataFrame, shards: DataFrame, layers: list[_Layer]) -> DataFrame:
     """The users with ``is_new``, true unless all their bits are set in some layer."""
     homes = F.array(*(_shard_of_user(layers, layer) for layer in range(len(layers))))
-    probes = users.select("user_id", F.inline(homes)).join(shards, ["layer", "shard"], "left")
+    probes = lookup(users.select("user_id", F.inline(homes)), shards, ["layer", "shard"], "left")
     return probes.groupBy("user_id").agg((F.count_if(F.forall(_probed_bits(), _is_set)) == 0).alias("is_new"))
 
 

@@ -19,6 +19,7 @@ from shoplens.storage import materialize
 PAGE_VIEWS, UNIQUE_VISITORS = "pv", "uv"
 
 VISITOR_WINDOWS = Windows(size=HOUR, slide=5 * MINUTE)
+VIEW_SHARDS = 10
 SESSION_GAP = 30 * MINUTE
 AUDITED_BITMAP_SIZES = (2**10, 2**16, 2**22, BITMAP_BITS)
 
@@ -36,7 +37,7 @@ def page_views(events: DataFrame, size: int = HOUR) -> DataFrame:
     return _count_per_window(_timed_views(events, size), PAGE_VIEWS)
 
 
-def page_view_partials(events: DataFrame, size: int = HOUR, shards: int = 10) -> DataFrame:
+def page_view_partials(events: DataFrame, size: int = HOUR, shards: int = VIEW_SHARDS) -> DataFrame:
     """Each period's views as evenly loaded partial counts. A view's shard is a hash of its unique ``seq``."""
     shard = F.pmod(F.hash("seq"), F.lit(shards)).alias("shard")
     return _timed_views(events, size).groupBy("window_end", shard).agg(F.count("*").alias("cnt"))

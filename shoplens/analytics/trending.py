@@ -1,30 +1,16 @@
 """Which items are viewed most, from behaviour events."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens import storage
 from shoplens.functions.events import filled, is_view
-from shoplens.functions.times import (
-    DAY,
-    DISTANT_FUTURE,
-    DISTANT_PAST,
-    HOUR,
-    MINUTE,
-    SHOP_UTC_OFFSET,
-    local_day,
-    period_end,
-)
+from shoplens.functions.times import HOUR, MINUTE, period_end
 from shoplens.operators.ranking import changes_over_time, top_n, top_per_window
 from shoplens.operators.windows import SPAN, Windows, merge_spans, window_counts, window_totals, with_span
 
 ITEM_WINDOWS = Windows(size=HOUR, slide=5 * MINUTE)
 TOP_ITEMS = 5
 
-_HISTORY_SCHEMA = "window_end bigint, rank_no int, item_id bigint, cnt bigint, local_day date"
-
 _WINDOW_COUNTS_SQL = """
     SELECT unix_seconds(window.end) AS window_end, item_id, count(*) AS cnt
     FROM behavior
@@ -118,37 +104,3 @@ def hot_items_by_category(events: DataFrame, size: int = HOUR, n: int = TOP_ITEM
     leaders = top_n(counts, group, [F.desc("cnt"), "item_id"], n).withColumn("group", F.struct(*group))
     view_share = F.col("cnt") / F.col("views")
     return leaders.join(totals, "group").select(*group, "rank_no", "item_id", "cnt", view_share.alias("view_share"))
-
-
-def rebuild_history(
-    events: DataFrame,
-    history: str,
-    first_day: date | None = None,
-    last_day: date | None = None,
-    windows: Windows = ITEM_WINDOWS,
-    n: int = TOP_ITEMS,
-    utc_offset: int = SHOP_UTC_OFFSET,
-) -> DataFrame:
-    """Recompute the stored rankings of a range of days, all by default, and return the whole ``history`` table.
-
-    The table is partitioned by ``local_day``, the day of a window's last second. Only the events that those days'
-    windows hold are read, and other days stay as they are.
-    """
-    spark = events.sparkSession
-    start = _midnight(first_day, utc_offset) if first_day else DISTANT_PAST
-    end = _midnight(last_day, utc_offset) + DAY if last_day else DISTANT_FUTURE
-    ranked = storage.materialize(
-        hot_items(events.where(F.col("epoch_s").between(start - windows.size, end - 1)), windows, n)
-        .where(F.col("window_end").between(start + 1, end))
-        .withColumn("local_day", local_day(F.col("window_end") - 1, utc_offset))
-    )
-
-    def is_chosen(day: str) -> bool:
-        return (not first_day or str(first_day) <= day) and (not last_day or day <= str(last_day))
-
-    storage.replace_partitions(ranked, history, "local_day", also_if_empty=is_chosen)
-    return spark.read.schema(_HISTORY_SCHEMA).parquet(history).select("local_day", *ranked.drop("local_day").columns)
-
-
-def _midnight(day: date, utc_offset: int) -> int:
-    return (day - date(1970, 1, 1)).days * DAY - utc_offset

@@ -9,30 +9,41 @@ from typing import get_args
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.jobs import ads, alerts, ingest, logins, marketing, models, orders, pages, payments, traffic, trending
+from shoplens.jobs import (
+    ads,
+    alerts,
+    ingest,
+    logins,
+    marketing,
+    models,
+    orders,
+    pages,
+    payments,
+    summaries,
+    traffic,
+    trending,
+)
 from shoplens.plans.catalog import all_queries
 from shoplens.session import job_session
 from shoplens.sources.streams import Source
+from shoplens.storage import store
 from shoplens.streaming.job import Job, Mode
 from shoplens.streaming.tables import CONSOLE
 
 
 def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Run a ready-made query over a folder of feed tables, and show its result or write it as a new table."""
+    """Run a ready-made query over a folder of feed tables; ``output`` is a new table for its result."""
     queries = all_queries()
     if name not in queries:
         raise ValueError(f"unknown query {name!r}; choose from {sorted(queries)}")
     result = queries[name](spark, data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=100)
-    return result
+    return store(result, output) if output else result
 
 
 COMMANDS = (
     query,
     ingest.load_lines,
+    ingest.validate_lines,
     ingest.publish_behavior_lines,
     ingest.land_topic,
     ingest.deduplicate_behavior,
@@ -42,12 +53,16 @@ COMMANDS = (
     trending.hot_items_live_board,
     trending.hot_items_backfill,
     pages.hot_pages,
+    pages.hot_pages_report,
     traffic.page_views,
     traffic.unique_visitors,
     traffic.sliding_visitors,
     traffic.bitmap_visitors,
     traffic.user_sessions,
-    traffic.merge_traffic_load,
+    summaries.merge_traffic_load,
+    summaries.sketch_visitors,
+    summaries.count_new_visitors,
+    summaries.page_view_partials,
     marketing.marketing_by_channel,
     marketing.marketing_totals,
     ads.ad_clicks_by_province,
@@ -99,6 +114,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = command(spark, **arguments)
         if isinstance(result, Job):
             result.wait()
+        else:
+            result.show(truncate=100)
     except (ValueError, AnalysisException) as error:
         raise SystemExit(f"shoplens: {error}") from error
 

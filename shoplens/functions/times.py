@@ -1,5 +1,7 @@
 """Arithmetic on epoch times. Nothing here depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,11 @@ def local_day(time: Column | str = "epoch_s", utc_offset: int = SHOP_UTC_OFFSET)
     return F.date_from_unix_date(floor_div(seconds + utc_offset, DAY).cast("int"))
 
 
+def local_midnight(day: date, utc_offset: int = SHOP_UTC_OFFSET) -> int:
+    """The epoch second at which a local day begins."""
+    return (day - date(1970, 1, 1)).days * DAY - utc_offset
+
+
 def utc_text(time: str) -> Column:
     """An epoch second written like ``2025-01-31 09:05:00.0``."""
     instant = F.timestamp_add("SECOND", F.col(time), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.events import filled
 from shoplens.functions.times import DAY
-from shoplens.sources.feeds import BEHAVIOR, DELIMITED_FEEDS, WEB_REQUESTS, Feed
-from shoplens.sources.lines import malformed, parse_access_log, parse_delimited, well_formed
+from shoplens.sources.feeds import BEHAVIOR, DELIMITED_FEEDS, FEED_LINES, WEB_REQUESTS, Feed
+from shoplens.sources.lines import malformed, parse_access_log, parse_delimited, rejected_lines, well_formed
 from shoplens.sources.streams import Source, stream_feed, stream_lines, stream_messages, to_kafka_records
+from shoplens.storage import store
 from shoplens.streaming.job import Job, Mode
 from shoplens.streaming.state import first_sightings, with_clock
 from shoplens.streaming.steps import MicroBatch
@@ -54,6 +55,11 @@ def load_lines(
     return job.run()
 
 
+def validate_lines(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Check a table of lines from all comma-separated feeds, in batch, and write the unusable ones as a new table."""
+    return store(rejected_lines(source.read(spark, FEED_LINES)), output)
+
+
 def typed_stream(job: Job, source: Source, feed: Feed) -> DataFrame:
     """Stream a feed into ``job``. Raw text is loaded into a typed table under the job's folder first."""
     if source.is_text:

@@ -1,8 +1,9 @@
-"""The job that ranks the most requested pages and corrects rankings for late requests."""
+"""Jobs that rank the most requested pages."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.analytics import pages
 from shoplens.analytics.lateness import ALLOWED_LATENESS, REQUEST_DELAY
 from shoplens.analytics.pages import PAGE_WINDOWS, TOP_PAGES, page_reports
 from shoplens.functions.events import filled, is_page_request
@@ -11,8 +12,10 @@ from shoplens.jobs.ingest import rejects_of, without_good_lines
 from shoplens.operators.ranking import report_text, top_per_window
 from shoplens.operators.timeline import with_latest_seen
 from shoplens.operators.windows import SPAN, Windows, clip_spans, merge_spans, window_totals, with_span
+from shoplens.sources.feeds import WEB_REQUESTS
 from shoplens.sources.lines import parse_access_log, well_formed
 from shoplens.sources.streams import Source, stream_lines
+from shoplens.storage import store
 from shoplens.streaming.job import Job, Mode
 from shoplens.streaming.steps import Step
 
@@ -77,3 +80,19 @@ def hot_pages(
     )
     job.each_step("rankings", job.until_end_of_input(parsed), delay, publish, cache=True, late="too_late")
     return job.run()
+
+
+def hot_pages_report(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    size: int = PAGE_WINDOWS.size,
+    slide: int = PAGE_WINDOWS.slide,
+    n: int = TOP_PAGES,
+) -> DataFrame:
+    """Render the page rankings of stored requests, in batch, into a new folder: as a ``table`` and as ``text``."""
+    ranked = pages.hot_pages(source.read(spark, WEB_REQUESTS), Windows(size, slide), n)
+    reports = store(page_reports(ranked), f"{output}/table")
+    report_text(reports).write.text(f"{output}/text")
+    return reports

@@ -1,4 +1,4 @@
-"""Jobs that count views, visitors and visits."""
+"""Streaming jobs that count views, visitors and visits."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from shoplens.analytics.traffic import (
     session_measures,
     visitors_of_spans,
 )
-from shoplens.analytics.traffic_table import TrafficTable
 from shoplens.functions.events import is_view
 from shoplens.functions.hashing import BITMAP_BITS, HASH_MULTIPLIER, visitor_bit
 from shoplens.functions.times import HOUR, floor_div, period_end
@@ -140,13 +139,6 @@ def user_sessions(
     return job.run()
 
 
-def merge_traffic_load(spark: SparkSession, source: Source, output: str, load_no: int) -> DataFrame:
-    """Merge one load of behaviour events into the stored table of hourly views and visitors, in batch."""
-    table = TrafficTable(spark, output)
-    table.merge(source.read(spark, BEHAVIOR), load_no)
-    return table.read()
-
-
 def _views(job: Job, source: Source, *columns: str) -> DataFrame:
     events = job.admit(typed_stream(job, source, BEHAVIOR), ["behavior", *columns])
     return events.where(is_view()).select(*columns)

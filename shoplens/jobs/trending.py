@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.analytics.trending import ITEM_WINDOWS, TOP_ITEMS, item_views, rebuild_history, register_sql_views
+from shoplens import storage
+from shoplens.analytics.trending import ITEM_WINDOWS, TOP_ITEMS, hot_items, item_views, register_sql_views
 from shoplens.functions.events import filled, is_view
+from shoplens.functions.times import DAY, DISTANT_FUTURE, DISTANT_PAST, SHOP_UTC_OFFSET, local_day, local_midnight
 from shoplens.jobs.ingest import REDELIVERY, distinct_messages, typed_stream, without_good_lines
 from shoplens.operators.ranking import apply_changes, changes_between, ranking_reports, report_text, top_per_window
 from shoplens.operators.windows import SPAN, Windows, clip_spans, merge_spans, window_totals, with_span
@@ -134,9 +136,24 @@ def hot_items_backfill(
     size: int = ITEM_WINDOWS.size,
     slide: int = ITEM_WINDOWS.slide,
     n: int = TOP_ITEMS,
+    utc_offset: int = SHOP_UTC_OFFSET,
 ) -> DataFrame:
-    """Rebuild the history table of rankings at ``output`` in batch, for all days or for a range of them."""
-    return rebuild_history(source.read(spark, BEHAVIOR), output, first_day, last_day, Windows(size, slide), n)
+    """Rebuild the history table of rankings at ``output`` in batch, for all days or for a range of them.
+
+    The table is partitioned by ``local_day``, the day of a window's last second. Only the events that the chosen days'
+    windows hold are read, and other days stay as they are. Returns the whole table.
+    """
+    start = local_midnight(first_day, utc_offset) if first_day else DISTANT_PAST
+    end = local_midnight(last_day, utc_offset) + DAY if last_day else DISTANT_FUTURE
+    events = source.read(spark, BEHAVIOR).where(F.col("epoch_s").between(start - size, end - 1))
+    ranked = hot_items(events, Windows(size, slide), n).where(F.col("window_end").between(start + 1, end))
+    dated = storage.materialize(ranked.select(local_day(F.col("window_end") - 1, utc_offset).alias("local_day"), "*"))
+
+    def is_chosen(day: str) -> bool:
+        return start <= local_midnight(date.fromisoformat(day), utc_offset) < end
+
+    storage.replace_partitions(dated, output, "local_day", also_if_empty=is_chosen)
+    return spark.read.schema(dated.schema).parquet(output).select(*dated.columns)
 
 
 def _rank_lines(job: Job, lines: DataFrame, windows: Windows, n: int, delay: int, output_mode: str) -> Job:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.analytics import quality
 from shoplens.jobs import ingest
 from shoplens.plans.replay import run_job
-from shoplens.sources import lines
 from shoplens.sources.feeds import (
     ACCESS_LINES,
     AD_CLICKS,
@@ -18,7 +17,6 @@ from shoplens.sources.feeds import (
     TYPED_FEEDS,
     Feed,
 )
-from shoplens.storage import scratch_folder, store
 from shoplens.streaming.state import UNTIL_END_OF_INPUT
 
 
@@ -54,7 +52,7 @@ def ingest_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarantine table of the unusable lines of all comma-separated feeds, each with its reason."""
-    return store(lines.rejected_lines(FEED_LINES.read(spark, data_dir)), scratch_folder(spark, "quarantine"))
+    return run_job(ingest.validate_lines, spark, data_dir, FEED_LINES)
 
 
 def publish_behavior_lines(spark: SparkSession, data_dir: str) -> DataFrame:

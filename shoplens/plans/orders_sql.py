@@ -1,6 +1,6 @@
 """The results of :mod:`shoplens.plans.orders` in SQL."""
 
-from shoplens.plans.sql_parts import period_end
+from shoplens.plans.sql_parts import local_day, period_end
 
 _EVENTS = "(FROM order_events WHERE order_id IS NOT NULL AND epoch_s IS NOT NULL AND event_type IN ('create', 'pay'))"
 
@@ -21,6 +21,11 @@ _OUTCOME = """
 
 ORDER_STATUS = f"SELECT order_id, {_OUTCOME} FROM {_EVENTS} GROUP BY order_id"
 
+PAY_DELAYS = f"""
+    SELECT {local_day("create_s")} AS local_day, pay_s - create_s AS delay_s
+    FROM ({ORDER_STATUS}) WHERE delay_s IS NOT NULL
+"""
+
 PAY_TIMEOUTS = f"""
     SELECT c.order_id, c.seq AS create_seq, c.epoch_s AS create_s, c.epoch_s + 900 AS deadline_s,
            if(count(p.seq) > 0, 'paid', 'timeout') AS status, min(p.epoch_s) AS pay_s

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.analytics import lateness, pages
 from shoplens.jobs import pages as jobs
-from shoplens.operators.ranking import report_text
 from shoplens.plans.replay import run_job
 from shoplens.sources.feeds import ACCESS_LINES, WEB_REQUESTS
-from shoplens.storage import scratch_folder, store
 
 
 def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +25,7 @@ def url_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_pages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One readable block of text per page ranking, also written as text files."""
-    folder = scratch_folder(spark, "page_reports")
-    reports = store(pages.page_reports(pages.hot_pages(WEB_REQUESTS.read(spark, data_dir))), f"{folder}/table")
-    report_text(reports).write.text(f"{folder}/text")
-    return reports
+    return run_job(jobs.hot_pages_report, spark, data_dir, WEB_REQUESTS)
 
 
 def request_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

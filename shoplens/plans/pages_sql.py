@@ -1,7 +1,7 @@
 """The results of :mod:`shoplens.plans.pages` in SQL."""
 
 from shoplens.plans.ingest_sql import TYPED_ACCESS_LOG
-from shoplens.plans.sql_parts import EARLIER_ARRIVALS, WHOLE_SECONDS, floor_to, ranked, window_ends
+from shoplens.plans.sql_parts import EARLIER_ARRIVALS, WHOLE_SECONDS, floor_to, period_end, ranked, window_ends
 
 _STILL_OPEN = "watermark_ms IS NULL OR watermark_ms < window_end * 1000"
 _NOT_YET_SHUT = "watermark_ms IS NULL OR watermark_ms < (window_end + 60) * 1000"
@@ -26,7 +26,10 @@ def _top_pages(counts: str) -> str:
     return f"SELECT window_end, rank_no, url, cnt FROM {ranked(counts, 'cnt DESC, url', 3)}"
 
 
-PAGE_REQUESTS = f"SELECT * FROM {_page_requests()}"
+HOURLY_URL_COUNTS = f"""
+    SELECT {period_end(WHOLE_SECONDS, 3600)} AS window_end, url, count(*) AS cnt FROM {_page_requests()} GROUP BY ALL
+"""
+
 URL_VIEW_COUNTS = _url_counts()
 HOT_PAGES = _top_pages(_url_counts(_NOT_YET_SHUT, f"({TYPED_ACCESS_LOG})"))
 

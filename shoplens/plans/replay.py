@@ -1,6 +1,7 @@
-"""Running a streaming job over stored tables."""
+"""Running a job over stored tables."""
 
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -10,9 +11,11 @@ from shoplens.storage import scratch_folder
 from shoplens.streaming.job import Job
 from shoplens.streaming.state import UNTIL_END_OF_INPUT
 
+Result = TypeVar("Result")
 
-def run_job(job: Callable[..., Job], spark: SparkSession, data_dir: str, *feeds: Feed, **settings) -> Job:
-    """Stream the ``feeds`` of ``data_dir`` through ``job`` to their end, into a fresh output folder."""
+
+def run_job(job: Callable[..., Result], spark: SparkSession, data_dir: str, *feeds: Feed, **settings) -> Result:
+    """Run ``job`` over the whole ``feeds`` of ``data_dir``, into a fresh output folder."""
     sources = (Source(feed.path(data_dir)) for feed in feeds)
     return job(spark, *sources, scratch_folder(spark, job.__name__), **settings)
 

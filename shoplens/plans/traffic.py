@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shoplens.analytics import audience, traffic
 from shoplens.analytics.traffic_table import TrafficTable
+from shoplens.jobs import summaries
 from shoplens.jobs import traffic as jobs
-from shoplens.plans.replay import replay
+from shoplens.plans.replay import replay, run_job
 from shoplens.sources.feeds import BEHAVIOR
-from shoplens.storage import scratch_folder, store
+from shoplens.storage import scratch_folder
 
 _LOADS = 3
 
@@ -42,8 +43,7 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_views_from_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly page views, summed from ten stored partial counts each."""
-    partials = traffic.page_view_partials(BEHAVIOR.read(spark, data_dir))
-    return traffic.total_of_partials(store(partials, scratch_folder(spark, "page_view_partials")))
+    return run_job(summaries.page_view_partials, spark, data_dir, BEHAVIOR)
 
 
 def running_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +79,12 @@ def traffic_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_visitor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated visitors by hour, by day and in total, from stored hourly sketches."""
-    sketches = audience.hourly_sketches(BEHAVIOR.read(spark, data_dir))
-    return audience.roll_up_sketches(store(sketches, scratch_folder(spark, "visitor_sketches")))
+    return run_job(summaries.sketch_visitors, spark, data_dir, BEHAVIOR, load_no=0)
 
 
 def approx_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's first-time visitors, by a compact memory of those seen before."""
-    memory = audience.VisitorMemory(spark, scratch_folder(spark, "visitor_memory"))
-    return audience.count_new_visitors(BEHAVIOR.read(spark, data_dir), memory)
+    return run_job(summaries.count_new_visitors, spark, data_dir, BEHAVIOR)
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

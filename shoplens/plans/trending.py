@@ -6,7 +6,6 @@ from shoplens.analytics import trending
 from shoplens.jobs import trending as jobs
 from shoplens.plans.replay import replay, run_job
 from shoplens.sources.feeds import BEHAVIOR, BEHAVIOR_TOPIC, FEED_LINES
-from shoplens.storage import scratch_folder
 from shoplens.streaming.state import UNTIL_END_OF_INPUT
 
 
@@ -43,7 +42,7 @@ def hot_items_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of item rankings after rebuilding all days."""
-    return trending.rebuild_history(BEHAVIOR.read(spark, data_dir), scratch_folder(spark, "item_history"))
+    return run_job(jobs.hot_items_backfill, spark, data_dir, BEHAVIOR)
 
 
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:

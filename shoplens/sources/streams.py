@@ -1,7 +1,7 @@
 """Streaming readers for typed feeds, text lines and topic messages."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +70,9 @@ def stream_lines(spark: SparkSession, source: Source, layout: str | None = None)
         lines = stream_feed(spark, source, FEED_LINES)
         return (lines.where(F.col("feed") == layout) if layout else lines).drop("feed")
     if source.format == "socket":
-        file_name, split_start = F.lit("socket"), F.spark_partition_id()
+        # Spark would deal the lines of the one connection out over partitions and lose their order.
+        source = replace(source, options={**source.options, "numPartitions": "1"})
+        file_name, split_start = F.lit("socket"), F.lit(0)
     else:
         file_name, split_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     return source.open(spark).select(

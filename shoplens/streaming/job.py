@@ -70,7 +70,7 @@ class Job:
         self._error: Exception | None = None
 
     def table(self, name: str) -> DataFrame:
-        """The current content of one of the job's tables."""
+        """The current content of one of the job's tables. That of late rows exists only once there is one."""
         return self._readers[name]()
 
     def add_view(self, name: str, read: Callable[[], DataFrame]) -> None:
@@ -86,7 +86,7 @@ class Job:
         return self._register(name, SnapshotTable(self.spark, f"{self.output}/{name}"))
 
     def admit(self, rows: DataFrame, needs: Sequence[str], name: str = "quarantine", **rules: Column) -> DataFrame:
-        """Pass the rows that have all ``needs``, a sane time and meet the ``rules``.
+        """Pass the rows that have all ``needs`` and a usable time, and that meet the ``rules``.
 
         The others go to the table ``name`` with a ``reason``, such as ``missing_user_id`` or the broken rule's name.
         """

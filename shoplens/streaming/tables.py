@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens import storage
 from shoplens.operators.ranking import top_n
@@ -25,21 +26,24 @@ class AppendTable:
         self.spark = spark
         self.path = path
         self.file_format = file_format
+        self._schema: StructType | None = None
 
     def write(self, batch_id: int, rows: DataFrame, **partition: str) -> None:
         """Write a batch, or its share of one ``partition`` where several writers fill the same table."""
         folder = self.folder(batch_id, **partition)
-        storage.write_once(rows.drop(*partition), folder, self.file_format)
+        rows = rows.drop(*partition)
+        self._schema = rows.schema
+        storage.write_once(rows, folder, self.file_format)
         if prints_to_console(self.spark):
             print(folder)
-            self.spark.read.format(self.file_format).load(folder).show(truncate=False)
+            self.spark.read.load(folder, self.file_format, self._schema).show(truncate=False)
 
     def read(self) -> DataFrame:
         return self.history().drop("batch_id")
 
     def history(self) -> DataFrame:
         """Everything written so far, with its ``batch_id``."""
-        return self.spark.read.format(self.file_format).load(self.path)
+        return self.spark.read.load(self.path, self.file_format, self._schema)
 
     def folder(self, batch_id: int, **partition: str) -> str:
         levels = {**partition, "batch_id": batch_id}

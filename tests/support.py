@@ -1,7 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import os
-from collections import Counter
+from collections import Counter, namedtuple
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shoplens.sources.feeds import BEHAVIOR
 from shoplens.sources.streams import Source
 
 _FIRST_DELIVERY = 1_700_000_000
@@ -84,6 +85,17 @@ def tables_in(data_dir):
         yield connection
 
 
+def table_rows(data_dir, feed, *filled):
+    """A stored table's rows as named tuples, without those that have a null in a ``filled`` column."""
+    row_type = namedtuple("Row", feed.columns)
+    rows = pq.read_table(feed.path(data_dir)).to_pylist()
+    return [row_type(**row) for row in rows if all(row[name] is not None for name in filled)]
+
+
+def views_in(data_dir, *filled):
+    return [event for event in table_rows(data_dir, BEHAVIOR, *filled) if event.behavior == "pv"]
+
+
 def sql_rows(data_dir, sql):
     with tables_in(data_dir) as connection:
         return connection.execute(sql).fetchall()

@@ -1,12 +1,14 @@
 """Boundary cases worked out by hand, and the batch forms of the streaming jobs."""
 
+from collections import Counter
+
 import pytest
 
 from shoplens.analytics import ads, lateness, logins, marketing, orders, pages, payments, traffic, trending
 from shoplens.plans import ads_sql, marketing_sql, orders_sql, security_sql, traffic_sql, trending_sql
 from shoplens.sources.feeds import AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS, WEB_REQUESTS
 from tests import brute_force
-from tests.support import assert_matches_sql, events, sql_rows, values
+from tests.support import assert_matches_sql, events, table_rows, values
 
 
 @pytest.mark.parametrize(
@@ -60,6 +62,21 @@ def test_a_window_excludes_its_end(spark):
     assert values(counts) == [("pv", 3600, 2), ("pv", 7200, 1)]
 
 
+def test_ten_users_who_each_view_their_own_item_twice(spark):
+    rows = views(spark, *((user, 100 + user, time) for time in (0, 100) for user in range(10)))
+    assert values(trending.item_view_counts(rows), "cnt") == [2] * 120
+    assert values(trending.hot_items(rows), "item_id") == sorted([100, 101, 102, 103, 104] * 12)
+    assert values(traffic.page_views(rows)) == [("pv", 3600, 20)]
+    assert values(traffic.unique_visitors(rows)) == values(traffic.bitmap_visitors(rows)) == [("uv", 3600, 10)]
+    assert values(traffic.running_visitors(rows), "cnt") == list(range(1, 11))
+
+
+def test_requests_enter_and_leave_the_page_windows_slide_by_slide(spark):
+    counts = pages.url_view_counts(requests(spark, *zip(["/a", "/b"] * 3, range(3, 9))))
+    expected = {5: 1, **dict.fromkeys(range(10, 605, 5), 3), 605: 2}
+    assert values(counts) == [(end, url, cnt) for end, cnt in expected.items() for url in ("/a", "/b")]
+
+
 def test_ties_in_a_ranking_go_to_the_lower_id(spark):
     ranked = trending.hot_items(views(spark, *((1, item, 0) for item in (7, 7, 3, 3, 5, 5, 5))), n=2)
     assert values(ranked) == [(end, *entry) for end in range(300, 3601, 300) for entry in [(1, 5, 3), (2, 3, 2)]]
@@ -163,9 +180,8 @@ def test_a_second_payment_displaces_the_first(spark):
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_attack_clusters_equal_a_graph_search(spark, request, split_hot_keys, folder):
     data_dir = request.getfixturevalue(folder)
-    links = sql_rows(
-        data_dir, "SELECT user_id, ip FROM login_events WHERE login_state = 'fail' AND user_id IS NOT NULL AND ip <> ''"
-    )
+    attempted = table_rows(data_dir, LOGINS, "user_id")
+    links = [(login.user_id, login.ip) for login in attempted if login.login_state == "fail" and login.ip]
     expected = []
     for nodes in brute_force.components(links):
         users = [node for node in nodes if isinstance(node, int)]
@@ -176,11 +192,8 @@ def test_attack_clusters_equal_a_graph_search(spark, request, split_hot_keys, fo
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_the_ring_core_equals_repeated_pruning(spark, request, split_hot_keys, folder):
     data_dir = request.getfixturevalue(folder)
-    links = sql_rows(
-        data_dir,
-        """SELECT user_id, ad_id, count(*) FROM ad_clicks WHERE user_id IS NOT NULL AND ad_id IS NOT NULL
-           GROUP BY ALL HAVING count(*) >= 3""",
-    )
+    counts = Counter((click.user_id, click.ad_id) for click in table_rows(data_dir, AD_CLICKS, "user_id", "ad_id"))
+    links = [(*link, clicks) for link, clicks in counts.items() if clicks >= 3]
     by_user = brute_force.grouped((user, clicks) for user, _, clicks in brute_force.core(links, 3, 3))
     expected = sorted((user, len(clicks), sum(clicks)) for user, clicks in by_user.items())
     assert expected

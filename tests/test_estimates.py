@@ -6,10 +6,12 @@ from itertools import combinations
 import pytest
 
 from shoplens.analytics.audience import VisitorMemory
+from shoplens.jobs import summaries
 from shoplens.plans import orders, orders_sql, pages, pages_sql, traffic, traffic_sql
-from shoplens.plans.sql_parts import WHOLE_SECONDS, local_day, period_end
+from shoplens.sources.feeds import BEHAVIOR
+from shoplens.sources.streams import Source
 from tests.brute_force import grouped
-from tests.support import sql_rows, values
+from tests.support import Inbox, sql_rows, values, views_in
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -30,8 +32,7 @@ def test_sketched_visitors(spark, data_dir):
     assert estimated.keys() == exact.keys()
     for period, (_, visitors) in exact.items():
         assert estimated[period][1] == pytest.approx(visitors, rel=0.05, abs=2)
-    known_views = "SELECT count(user_id) FROM behavior_events WHERE behavior = 'pv' AND epoch_s IS NOT NULL"
-    assert [estimated["all", None][:1]] == sql_rows(data_dir, known_views)
+    assert estimated["all", None][0] == len(views_in(data_dir, "user_id", "epoch_s"))
 
 
 def test_new_visitors_are_never_overcounted(spark, data_dir):
@@ -56,9 +57,21 @@ def test_the_visitor_memory_grows_in_layers_and_stays_compact(spark, tmp_path):
     assert sum(file.stat().st_size for file in (tmp_path / "shards" / "2025-01-04").iterdir()) < 4 * known_users[-1]
 
 
+def test_summaries_carry_over_from_load_to_load(spark, tmp_path):
+    inbox = Inbox(tmp_path, BEHAVIOR)
+    for day, users in enumerate([(1, 2), (2, 3, 4)]):
+        inbox.send(*((user, 1, 1, "pv", day * 86_400) for user in users))
+    first, second = (Source(str(file)) for file in sorted(inbox.folder.iterdir()))
+    for load_no, load in [(0, first), (1, second), (1, second)]:
+        rollup = summaries.sketch_visitors(spark, load, str(tmp_path / "sketches"), load_no)
+        newcomers = summaries.count_new_visitors(spark, load, str(tmp_path / "memory"))
+    assert values(rollup.where("grain = 'all'"), "views", "visitors") == [(5, 4)]
+    assert values(newcomers, "visitors", "new_visitors") == [(2, 2), (3, 2)]
+
+
 def test_audience_overlap(spark, data_dir):
-    viewers = sql_rows(data_dir, "SELECT category_id, user_id FROM behavior_events WHERE behavior = 'pv'")
-    audience = {key: set(users) for key, users in grouped(row for row in viewers if None not in row).items()}
+    viewers = grouped((view.category_id, view.user_id) for view in views_in(data_dir, "user_id", "category_id"))
+    audience = {category: set(users) for category, users in viewers.items()}
     overlaps = values(traffic.approx_audience_overlap(spark, data_dir))
     assert [row[:2] for row in overlaps] == list(combinations(sorted(audience), 2))
     for one, other, either, shared in overlaps:
@@ -68,8 +81,7 @@ def test_audience_overlap(spark, data_dir):
 
 
 def test_heavy_pages(spark, data_dir):
-    sql = f"SELECT {period_end(WHOLE_SECONDS, 3600)}, url, count(*) FROM ({pages_sql.PAGE_REQUESTS}) GROUP BY ALL"
-    exact = {(end, url): cnt for end, url, cnt in sql_rows(data_dir, sql)}
+    exact = {(end, url): cnt for end, url, cnt in sql_rows(data_dir, pages_sql.HOURLY_URL_COUNTS)}
     totals = {end: sum(counts) for end, counts in grouped((end, cnt) for (end, _), cnt in exact.items()).items()}
     reported = values(pages.approx_heavy_pages(spark, data_dir))
     assert {key for key, cnt in exact.items() if cnt >= totals[key[0]] / 100} <= {row[:2] for row in reported}
@@ -79,8 +91,7 @@ def test_heavy_pages(spark, data_dir):
 
 
 def test_pay_delay_percentiles(spark, data_dir):
-    sql = f"SELECT {local_day('create_s')}, pay_s - create_s AS delay FROM ({orders_sql.ORDER_STATUS}) ORDER BY delay"
-    delays = grouped(row for row in sql_rows(data_dir, sql) if None not in row)
+    delays = grouped(sorted(sql_rows(data_dir, orders_sql.PAY_DELAYS)))
     days = values(orders.pay_delay_percentiles(spark, data_dir))
     assert [day for day, *_ in days] == sorted(delays)
     for day, n, *estimates in days:

@@ -7,7 +7,7 @@ from shoplens.jobs import ingest, logins, pages, trending
 from shoplens.session import session_settings
 from shoplens.sources import lines
 from shoplens.sources.feeds import BEHAVIOR, BEHAVIOR_TOPIC
-from shoplens.sources.streams import Source, from_kafka_records, to_kafka_records
+from shoplens.sources.streams import Source, from_kafka_records, stream_lines, to_kafka_records
 from tests import odd_feeds
 from tests.support import Inbox, frame, values
 
@@ -152,6 +152,12 @@ def test_messages_survive_the_kafka_record_layout(spark):
     assert values(received.drop("appended_at")) == [(7, 3, "1,2,3,页面,4")]
 
 
+def test_a_socket_gives_lines_like_text_files(spark, text_folder):
+    # The stream is only described, so no connection is made.
+    from_socket = stream_lines(spark, Source.parse("socket:?host=localhost&port=9000"))
+    assert from_socket.columns == stream_lines(spark, Source(str(text_folder), "text")).columns
+
+
 @pytest.mark.parametrize(
     ("text", "source"),
     [

@@ -8,7 +8,7 @@ import pytest
 
 from shoplens import storage
 from shoplens.functions.times import DAY, HOUR
-from shoplens.jobs import ads, ingest, logins, marketing, orders, pages, payments, traffic, trending
+from shoplens.jobs import ads, ingest, logins, marketing, orders, pages, payments, summaries, traffic, trending
 from shoplens.plans import ingest_sql, orders_sql, security_sql, traffic_sql
 from shoplens.session import session_settings
 from shoplens.sources.feeds import ACCESS_LINES, AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS
@@ -232,7 +232,7 @@ def test_loads_merge_in_any_order_twice_or_after_a_failure(spark, tmp_path, odd_
     loads = sorted(inbox.folder.iterdir())
 
     def merge(load_no):
-        return traffic.merge_traffic_load(spark, Source(str(loads[load_no])), str(table), load_no)
+        return summaries.merge_traffic_load(spark, Source(str(loads[load_no])), str(table), load_no)
 
     merge(0)
     first_files = set(table.glob("hours/*/*.parquet"))

@@ -1,4 +1,5 @@
 import json
+import random
 from collections import Counter
 
 import numpy as np
@@ -9,12 +10,14 @@ from shoplens.functions.times import DAY, HOUR
 from shoplens.models import click_fraud, forecast, login_anomaly, propensity, recommender, segments
 from shoplens.sources.feeds import AD_CLICKS, BEHAVIOR, FRAUD_VERDICTS, LOGINS
 from tests.brute_force import area_under_curve, grouped
-from tests.support import events, sql_rows, values
+from tests.support import events, frame, table_rows, values, views_in
 
-VIEWS = """
-    SELECT user_id, item_id, category_id, epoch_s <= max(epoch_s) OVER () - 86400 AS is_history FROM behavior_events
-    WHERE behavior = 'pv' AND user_id IS NOT NULL AND item_id IS NOT NULL AND epoch_s IS NOT NULL
-"""
+
+def views_before_and_on_the_last_day(data_dir):
+    views = views_in(data_dir, "user_id", "item_id", "epoch_s")
+    cutoff = max(view.epoch_s for view in views) - DAY
+    parts = grouped((view.epoch_s > cutoff, (view.user_id, view.item_id, view.category_id)) for view in views)
+    return parts[False], parts[True]
 
 
 def scores_by_user(scored):
@@ -24,8 +27,7 @@ def scores_by_user(scored):
 def test_fraud_scores_rank_held_out_users_without_seeing_their_verdicts(spark, small_dir, tmp_path):
     clicks = AD_CLICKS.read(spark, small_dir)
     scored = click_fraud.train(clicks, FRAUD_VERDICTS.read(spark, small_dir), str(tmp_path / "first"))
-    users = sql_rows(small_dir, "SELECT DISTINCT user_id FROM ad_clicks WHERE user_id IS NOT NULL ORDER BY 1")
-    assert values(scored.select("user_id")) == users
+    assert values(scored, "user_id") == sorted({click.user_id for click in table_rows(small_dir, AD_CLICKS, "user_id")})
 
     held_out = values(scored.where("held_out"), "is_fraud", "score")
     assert 0.1 <= len(held_out) / scored.dropna().count() <= 0.3
@@ -57,7 +59,7 @@ def test_purchase_scores_predict_the_last_day_without_seeing_it(spark, small_dir
 @pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
 def test_suggestions_equal_scoring_every_item(spark, request, split_hot_keys, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
-    history = [row[:3] for row in sql_rows(data_dir, VIEWS) if row[3]]
+    history, _ = views_before_and_on_the_last_day(data_dir)
     seen = {user: set(items) for user, items in grouped(row[:2] for row in history).items()}
     category = {
         item: min(Counter(filter(None, categories)).items(), key=lambda pair: (-pair[1], pair[0]), default=[None])[0]
@@ -77,9 +79,7 @@ def test_suggestions_equal_scoring_every_item(spark, request, split_hot_keys, tm
 
 
 def test_suggestions_beat_the_hot_items(spark, small_dir, tmp_path):
-    views = sql_rows(small_dir, VIEWS)
-    seen = {(user, item) for user, item, _, is_history in views if is_history}
-    later = {(user, item) for user, item, _, is_history in views if not is_history}
+    seen, later = ({view[:2] for view in views} for views in views_before_and_on_the_last_day(small_dir))
     viewers = Counter(item for _, item in seen)
     hot = sorted(viewers, key=lambda item: (-viewers[item], item))
     baseline = {
@@ -138,6 +138,23 @@ def test_unusual_logins_score_higher_where_the_rules_stay_silent(spark, either_p
     assert [row.rule_fired for row in (at_night, elsewhere, failed, failed_again)] == [False, False, False, True]
 
 
+def test_planted_intruders_outscore_the_owners_of_accounts(spark, small_dir):
+    genuine = table_rows(small_dir, LOGINS, "user_id", "epoch_s")
+    last_day = max(login.epoch_s for login in genuine) - DAY
+    successes = Counter(login.user_id for login in genuine if login.login_state == "success")
+    regulars = [user for user, count in successes.items() if count >= 5]
+    # Made-up intruders, marked by a negative seq, get in at the first try from a strange address at a random time.
+    rng = random.Random(1)
+    planted = [
+        (-seq, user, "10.6.6.6", "success", last_day + rng.randrange(DAY)) for seq, user in enumerate(regulars, start=1)
+    ]
+
+    scored = login_anomaly.anomaly_scores(frame(spark, genuine + planted, **LOGINS.columns))
+    got_in_late = (F.col("login_state") == "success") & (F.col("epoch_s") >= last_day)
+    comparable = scored.where(got_in_late & F.col("user_id").isin(regulars))
+    assert area_under_curve(values(comparable.select(F.col("seq") < 0, "score"))) >= 0.8
+
+
 def test_models_score_odd_rows(spark, odd_dir, split_hot_keys, tmp_path):
     clicks, behavior = AD_CLICKS.read(spark, odd_dir), BEHAVIOR.read(spark, odd_dir)
     fraud = click_fraud.train(clicks, FRAUD_VERDICTS.read(spark, odd_dir), str(tmp_path / "fraud"))

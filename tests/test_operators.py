@@ -157,11 +157,13 @@ def test_visitor_bit_equals_the_character_by_character_hash(spark, bits, multipl
 
 
 def test_times_are_floored_and_ignore_the_session_zone(spark):
-    times = frame(spark, [(-1,), (57_599_999,), (57_600_000,), (1_741_487_400_000,)], epoch_ms="bigint")
+    instants = [-1, 57_599_999, 57_600_000, 1_741_487_400_000, 4_102_444_800_000]
+    times = frame(spark, [(instant,) for instant in instants], epoch_ms="bigint")
     shown = times.select(whole_seconds().alias("epoch_s")).select("*", local_day().cast("string"), utc_text("epoch_s"))
     assert values(shown) == [
         (-1, "1970-01-01", "1969-12-31 23:59:59.0"),
         (57_599, "1970-01-01", "1970-01-01 15:59:59.0"),
         (57_600, "1970-01-02", "1970-01-01 16:00:00.0"),
         (1_741_487_400, "2025-03-09", "2025-03-09 02:30:00.0"),
+        (4_102_444_800, "2100-01-01", "2100-01-01 00:00:00.0"),
     ]
