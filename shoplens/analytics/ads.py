@@ -42,6 +42,7 @@ def click_blacklist(clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT, utc_offse
 
 
 def blacklist_warnings(numbered_clicks: DataFrame, limit: int) -> DataFrame:
+    """The warnings for clicks that already have their ``click_no``."""
     offending = numbered_clicks.where(F.col("click_no") == limit + 1)
     return offending.select(*CAP_KEY, "seq", "epoch_s", F.lit(f"click over {limit} times.").alias("message"))
 
@@ -60,6 +61,7 @@ def screen_clicks(clicks: DataFrame, listed: DataFrame, utc_offset: int = SHOP_U
 
 
 def daily_clicks(clicks: DataFrame, utc_offset: int = SHOP_UTC_OFFSET) -> DataFrame:
+    """The number of ``clicks`` per user, ad and local day."""
     return dated_clicks(clicks, utc_offset).groupBy(*CAP_KEY).agg(F.count("*").alias("clicks"))
 
 

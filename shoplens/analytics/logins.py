@@ -28,6 +28,7 @@ LOGIN_FIELDS = ("user_id", "epoch_s")
 
 
 def timed_logins(logins: DataFrame) -> DataFrame:
+    """The logins that can be placed in a user's history, with only the columns that patterns need."""
     return logins.where(filled(*LOGIN_FIELDS)).select("user_id", *EVENT_ORDER, "login_state")
 
 
@@ -77,6 +78,7 @@ def all_bursts(logins: DataFrame, span: int = BURST_SPAN) -> DataFrame:
 
 
 def burst_warnings(bursts: DataFrame, span: int, min_fails: int) -> DataFrame:
+    """The warnings for those of :func:`all_bursts` that are large enough and were not cut short."""
     ran_its_course = F.col("interrupted_s") > F.col("first_fail_s") + span
     message = F.format_string(f"login fail in {span}s for %s times", "fails")
     return bursts.where(ran_its_course & (F.col("fails") >= min_fails)).select(
@@ -134,6 +136,7 @@ def attempt_sums() -> dict[str, Column]:
 
 
 def spraying_alerts_of_spans(spans: DataFrame, windows: Windows, min_users: int) -> DataFrame:
+    """An account's totals never overlap, so counting those with failures counts each account once per window."""
     per_account = window_totals(spans, windows, ["ip", "user_id"], **attempt_sums())
     totals = window_totals(per_account, windows, ["ip"], failed_users=F.count_if(F.col("fails") > 0), **attempt_sums())
     return per_window(totals.where(F.col("failed_users") >= min_users), windows)

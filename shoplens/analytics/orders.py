@@ -33,6 +33,7 @@ def earliest_times() -> list[Column]:
 
 
 def order_times(orders: DataFrame) -> DataFrame:
+    """Each order's earliest ``create_s`` and ``pay_s``, null where there is none."""
     return creates_and_pays(orders).groupBy("order_id").agg(*earliest_times())
 
 
@@ -79,10 +80,12 @@ def order_seconds(orders: DataFrame) -> DataFrame:
 
 
 def merged_times() -> list[Column]:
+    """Aggregates that combine the results of :func:`earliest_times`."""
     return [F.min("create_s").alias("create_s"), F.min("pay_s").alias("pay_s")]
 
 
 def episode_outcomes(seconds: DataFrame, timeout: int) -> DataFrame:
+    """One outcome per order and episode, from :func:`order_seconds` that have their ``opened_s``."""
     return seconds.groupBy("order_id", "opened_s").agg(*merged_times()).select("*", outcome(timeout))
 
 

@@ -103,6 +103,7 @@ def waits_until(is_receipt: Column, time: Column, before: int, after: int) -> Co
 
 
 def closes_pair() -> Column:
+    """Whether a row of :func:`pair_entries` is the later half of a pair."""
     return F.col("is_receipt") != F.col("chain_start.is_receipt")
 
 

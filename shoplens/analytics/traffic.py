@@ -44,6 +44,7 @@ def page_view_partials(events: DataFrame, size: int = HOUR, shards: int = VIEW_S
 
 
 def total_of_partials(partials: DataFrame) -> DataFrame:
+    """Each window's total and its largest partial count, which shows how even the shards are."""
     totals = partials.groupBy("window_end").agg(F.sum("cnt").alias("cnt"), F.max("cnt").alias("largest_partial"))
     return as_metric(totals, PAGE_VIEWS)
 
@@ -157,6 +158,7 @@ def user_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
 
 def session_measures() -> list[Column]:
+    """Aggregates that describe one visit."""
     return [
         F.max("epoch_s").alias("end_s"),
         F.count("*").alias("actions"),

@@ -23,6 +23,7 @@ def floor_to(value: Column, step: int) -> Column:
 
 
 def floor_div(value: Column, step: int) -> Column:
+    """Exact integer division towards minus infinity."""
     return F.call_function("div", floor_to(value, step), F.lit(step))
 
 

@@ -101,5 +101,6 @@ def order_status_with_grace(
 
 
 def order_stream(job: Job, source: Source, quarantine: str = "quarantine") -> DataFrame:
+    """The creates and pays of a source, after setting aside incomplete events."""
     events = job.admit(typed_stream(job, source, ORDERS), [*ORDER_FIELDS, "event_type"], quarantine)
     return orders.creates_and_pays(events).drop("tx_id")

@@ -14,6 +14,7 @@ _COUNTS = {"views": VIEW, "carts": CART, "favs": FAVOURITE, "buys": BUY}
 
 
 def activity(events: DataFrame) -> DataFrame:
+    """Each user's number of views, carts, favourites and purchases."""
     counts = (F.count_if(F.col("behavior") == kind).alias(name) for name, kind in _COUNTS.items())
     return events.where(filled("user_id")).groupBy("user_id").agg(*counts)
 

@@ -14,7 +14,6 @@ _JOB_SETTINGS = {
 
 # On a local disk, checksum files and Hadoop's FileContext cost more than writing the small files themselves.
 _LOCAL_SETTINGS = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"

@@ -47,6 +47,7 @@ class Source:
         return spark.read.load(self.path, self.format, feed.schema, **self.options).select(*feed.columns)
 
     def open(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """Read the source as a stream."""
         path = self.path
         if path and storage.is_file(spark, path):
             # File streams take folders and patterns, so a single file is named by a pattern that only it matches.
@@ -88,6 +89,7 @@ def stream_messages(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka's source columns as those of the topic table."""
     return records.select(
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("topic_partition"),
@@ -97,4 +99,5 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as the columns that Kafka's sink expects."""
     return messages.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))

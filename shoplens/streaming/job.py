@@ -74,6 +74,7 @@ class Job:
         return self._readers[name]()
 
     def add_view(self, name: str, read: Callable[[], DataFrame]) -> None:
+        """Say how :meth:`table` reads ``name``."""
         self._readers[name] = read
 
     def append_table(self, name: str, file_format: str = "parquet") -> AppendTable:
@@ -193,6 +194,7 @@ class Job:
             self.stop()
 
     def stop(self) -> None:
+        """Stop the queries, and log any rows that Spark dropped as late in their recent batches."""
         for query in self._queries:
             query.stop()
             dropped = sum(

@@ -54,6 +54,7 @@ class Step(MicroBatch):
 
     @property
     def is_last(self) -> bool:
+        """Whether the input has ended, so that every result is now final."""
         return self.until == DISTANT_FUTURE
 
     def held(self, like: DataFrame, name: str = "held") -> DataFrame:
@@ -79,10 +80,11 @@ class Step(MicroBatch):
             self.late.write(self.batch_id, rows)
 
     def events(self) -> DataFrame:
-        """The held rows and the punctual new ones. The others go to the table of late rows."""
+        """The held rows and the :meth:`punctual_rows`."""
         return self.with_held(self.punctual_rows())
 
     def punctual_rows(self) -> DataFrame:
+        """The new rows that the earlier watermark had not passed. The others go to the table of late rows."""
         is_late = F.col("epoch_s") < self.since
         self.report_late(self.rows.where(is_late))
         return self.rows.where(~is_late)

@@ -299,3 +299,10 @@ def test_a_failure_after_writing_keeps_state_and_output_in_step(
         deployment.run()
     deployment.inboxes[0].deliver(rows[len(rows) // 2 :])
     assert_matches_sql(deployment.run(Mode.FINISH).table(table), odd_dir, sql)
+
+
+def test_state_can_be_restored_from_a_full_snapshot(spark, tmp_path):
+    views = Deployment(spark, tmp_path, traffic.page_views, BEHAVIOR)
+    with session_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false"}):
+        views.send(view(10))
+        assert values(views.send(view(20), mode=Mode.FINISH).table("counts")) == [("pv", HOUR, 2)]
