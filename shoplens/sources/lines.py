@@ -25,9 +25,7 @@ def parse_delimited(lines: DataFrame, feed: Feed) -> DataFrame:
     position of the first bad number, from 1.
     """
     values = {name: _typed(F.get("_fields", place), kind) for place, (name, kind) in enumerate(feed.fields.items())}
-    parsed = _evaluate_once(
-        _split(lines, ",", len(values)), **values, _complete=F.size("_fields") >= len(values)
-    )
+    parsed = _evaluate_once(_split(lines, ",", len(values)), **values, _complete=F.size("_fields") >= len(values))
     bad_numbers = [
         F.when(F.col(name).isNull(), number)
         for number, (name, kind) in enumerate(feed.fields.items(), start=1)

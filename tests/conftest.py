@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     session = local_session(
         settings={
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the session's time zone, so the tests use an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from shoplens.analytics import ads, lateness, logins, marketing, orders, pages, payments, traffic, trending
+from shoplens.operators.skew import MIN_HOT_ROWS
 from shoplens.plans import ads_sql, marketing_sql, orders_sql, security_sql, traffic_sql, trending_sql
 from shoplens.sources.feeds import AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS, WEB_REQUESTS
 from tests import brute_force
@@ -31,8 +32,12 @@ from tests.support import assert_matches_sql, events, table_rows, values
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_batch_forms(spark, odd_dir, split_hot_keys, analysis, feeds, sql):
-    assert assert_matches_sql(analysis(*(feed.read(spark, odd_dir) for feed in feeds)), odd_dir, sql) > 0
+def test_batch_forms(side_by_side, odd_dir, analysis, feeds, sql):
+    def check(spark, analysis, feeds, sql):
+        spark.conf.set(MIN_HOT_ROWS, "1")
+        assert assert_matches_sql(analysis(*(feed.read(spark, odd_dir) for feed in feeds)), odd_dir, sql) > 0
+
+    side_by_side(check)
 
 
 def views(spark, *user_item_time):

@@ -106,9 +106,16 @@ def test_an_outcome_is_revised_and_changes_route(spark, tmp_path):
 
 def test_settled_orders_are_forgotten(spark, tmp_path):
     status = Deployment(spark, tmp_path, orders.order_status_with_grace, ORDERS, delay=10)
-    job = status.send((1, "create", "", 0), (1, "pay", "tx", 930), (2, "create", "", 970))
+    assert status.send((1, "create", "", 0), (2, "create", "", 969)).table("outcomes").isEmpty()
+    job = status.send((1, "pay", "tx", 959), (2, "create", "", 970))
     assert values(job.table("outcomes"), "order_id", "status") == [(1, "paid_late")]
-    assert values(status.held_rows(spark), "order_id") == [2]
+    assert values(status.held_rows(spark), "order_id") == [2, 2]
+
+
+def test_an_event_that_ties_with_the_watermark_is_not_late(spark, tmp_path):
+    cleaning = Deployment(spark, tmp_path, ingest.deduplicate_behavior, BEHAVIOR, delay=0)
+    cleaning.send(view(10, user=1))
+    assert values(cleaning.send(view(10, user=1), view(10, user=2)).table("events"), "user_id") == [1, 2]
 
 
 def test_reconciliation_waits_for_the_slower_feed(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Every query with an exact result against its statement in SQL."""
 
+import re
+
 import pytest
 
 from shoplens.operators.skew import MIN_HOT_ROWS
@@ -24,7 +26,7 @@ from shoplens.plans import (
     trending_sql,
 )
 from shoplens.plans.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 STATEMENTS = {
     ingest.ingest_behavior: ingest_sql.TYPED_BEHAVIOR,
@@ -116,7 +118,9 @@ def test_on_the_shop_tables(side_by_side, tiny_dir, query):
 def test_on_odd_rows_with_hot_keys_split(side_by_side, odd_dir, query):
     def check(spark, query):
         spark.conf.set(MIN_HOT_ROWS, "1")
-        assert assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query]) > 0
+        result = query(spark, odd_dir)
+        assert assert_matches_sql(result, odd_dir, STATEMENTS[query]) > 0
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
     side_by_side(check)
 
