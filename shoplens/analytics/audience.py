@@ -88,8 +88,10 @@ class VisitorMemory:
         return [date.fromisoformat(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
     def add_day(self, day: date, users: DataFrame) -> None:
-        """Check a day's distinct ``users`` against the latest earlier memory, and store the next one."""
-        earlier = max((known for known in self.days() if known < day), default=None)
+        """Check a day's distinct ``users`` against the latest memory, and store the next one. Days come in order."""
+        earlier = max(self.days(), default=None)
+        if earlier and earlier >= day:
+            raise ValueError(f"cannot add {day}: the memory in {self.folder} already reaches to {earlier}")
         layers, shards, checked = [], None, users.withColumn("is_new", F.lit(True))
         if earlier:
             layers = [_Layer(**layer) for layer in storage.read_note(self.spark, self._summary(earlier))["layers"]]

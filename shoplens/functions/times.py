@@ -38,9 +38,9 @@ def period_end(size: int, time: str = "epoch_s", utc_offset: int = 0) -> Column:
 
 
 def local_day(time: Column | str = "epoch_s", utc_offset: int = SHOP_UTC_OFFSET) -> Column:
-    """The date of an epoch second in a zone that is ``utc_offset`` seconds ahead of UTC."""
+    """The date of an epoch second in a zone that is ``utc_offset`` seconds ahead of UTC; null beyond all dates."""
     seconds = F.col(time) if isinstance(time, str) else time
-    return F.date_from_unix_date(floor_div(seconds + utc_offset, DAY).cast("int"))
+    return F.date_from_unix_date(floor_div(seconds + utc_offset, DAY).try_cast("int"))
 
 
 def local_midnight(day: date, utc_offset: int = SHOP_UTC_OFFSET) -> int:

@@ -131,10 +131,10 @@ def blocked_user_clicks(
     diverted, passed = job.append_table("diverted"), job.append_table("passed")
 
     def screen(batch: MicroBatch) -> None:
-        day_before = F.date_sub(local_day(utc_offset=utc_offset), 1)
+        day_before = F.unix_date(local_day(utc_offset=utc_offset)) - 1
         first_day, last_day = batch.rows.agg(F.min(day_before), F.max(day_before)).first()
         listed = batch.rows.sparkSession.read.schema(_BLACKLIST_SCHEMA).parquet(blacklist)
-        relevant = listed.where(F.col("local_day").between(first_day, last_day))
+        relevant = listed.where(F.unix_date("local_day").between(first_day, last_day))
         screened = batch.cache(screen_clicks(batch.rows, relevant, utc_offset))
         diverted.write(batch.batch_id, screened.where(filled("listed_ads")))
         passed.write(batch.batch_id, screened.where(~filled("listed_ads")).drop("listed_ads"))

@@ -123,9 +123,11 @@ class Job:
         """Call ``handle`` with every micro-batch of ``rows``; ``cache`` those that are costly to compute again."""
         # Spark turns adaptive execution off for stateful streams, but what follows here is ordinary batch work.
         adaptive = {"spark.sql.adaptive.enabled": self.spark.conf.get("spark.sql.adaptive.enabled")}
+        recent = storage.RecentFolders(kept=2)
 
         def call(batch_rows: DataFrame, batch_id: int) -> None:
-            batch = MicroBatch(batch_id=batch_id, rows=batch_rows)
+            previous, folder = (f"{self._checkpoints}/{name}_steps/{number}" for number in (batch_id - 1, batch_id))
+            batch = MicroBatch(batch_id=batch_id, rows=batch_rows, folder=folder, previous_folder=previous)
             try:
                 if output_mode == "update":
                     # An aggregate's state advances when its rows are computed, which must happen exactly once,
@@ -133,7 +135,7 @@ class Job:
                     batch.cache(batch_rows).count()
                 elif cache:
                     batch.cache(batch_rows)
-                with session_settings(batch_rows.sparkSession, adaptive):
+                with session_settings(batch_rows.sparkSession, adaptive), recent.adding(self.spark, folder):
                     handle(batch)
             except Exception as error:
                 self._error = self._error or error
@@ -156,8 +158,7 @@ class Job:
         feeds: Mapping[str, Column] | None = None,
     ) -> None:
         """Like :meth:`each_batch`, with a watermark ``delay`` seconds behind ``epoch_s`` and with held rows."""
-        folder = f"{self._checkpoints}/{name}_steps"
-        stepper = in_event_time(handle, folder, delay, self.append_table(late), feeds or {"events": F.lit(True)})
+        stepper = in_event_time(handle, delay, self.append_table(late), feeds or {"events": F.lit(True)})
         self.each_batch(name, rows, stepper, output_mode, cache)
 
     def adopt(self, upstream: "Job") -> None:

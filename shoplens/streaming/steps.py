@@ -6,7 +6,7 @@ skew-proof batch operator over held and new rows, and publishes the results that
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,18 @@ from shoplens.sources.lines import number_lines
 from shoplens.streaming.state import END_OF_INPUT, check_delay
 from shoplens.streaming.tables import AppendTable
 
-_LINES_PER_BATCH = 2**40
-_STEPS_KEPT = 2
-
 
 @dataclass(kw_only=True)
 class MicroBatch:
-    """The new ``rows`` of a stream. After a failure the same ``batch_id`` comes again with the same rows."""
+    """The new ``rows`` of a stream. After a failure the same ``batch_id`` comes again with the same rows.
+
+    What a batch leaves for the next one goes into its ``folder``, and so survives a restart.
+    """
 
     batch_id: int
     rows: DataFrame
+    folder: str
+    previous_folder: str
     cached: list[DataFrame] = field(default_factory=list)
 
     def cache(self, rows: DataFrame) -> DataFrame:
@@ -35,11 +37,22 @@ class MicroBatch:
         self.cached.append(rows.persist())
         return rows
 
+    def recall(self, name: str, initially: dict) -> dict:
+        """The values that the previous batch noted under ``name``."""
+        if self.batch_id == 0:
+            return initially
+        return storage.read_note(self.rows.sparkSession, f"{self.previous_folder}/{name}.json")
+
+    def note(self, name: str, values: dict) -> None:
+        storage.write_note(self.rows.sparkSession, f"{self.folder}/{name}.json", values)
+
     def numbered_lines(self) -> DataFrame:
-        """The rows of a line stream with a ``seq``, which plain text does not bring along."""
+        """The rows of a line stream with a ``seq``. Plain text brings none, so its lines are counted from 0."""
         if "seq" in self.rows.columns:
             return self.rows
-        return self.cache(number_lines(self.rows, self.batch_id * _LINES_PER_BATCH))
+        lines_read = self.recall("lines", {"read": 0})["read"]
+        self.note("lines", {"read": lines_read + self.rows.count()})
+        return self.cache(number_lines(self.rows, lines_read))
 
 
 @dataclass(kw_only=True)
@@ -48,8 +61,6 @@ class Step(MicroBatch):
 
     since: int
     until: int
-    previous_folder: str
-    folder: str
     late: AppendTable
 
     @property
@@ -95,14 +106,13 @@ class Step(MicroBatch):
 
 
 def in_event_time(
-    handle: Callable[[Step], None], folder: str, delay: int, late: AppendTable, feeds: Mapping[str, Column]
+    handle: Callable[[Step], None], delay: int, late: AppendTable, feeds: Mapping[str, Column]
 ) -> Callable[[MicroBatch], None]:
-    """Give ``handle`` a watermark and held rows, both stored per batch under ``folder`` to survive a restart.
+    """Turn micro-batches into steps for ``handle``.
 
     ``feeds`` says which rows come from which feed. The watermark trails the slowest feed by ``delay`` seconds.
     """
     check_delay(delay)
-    recent = storage.RecentFolders(_STEPS_KEPT)
     is_marker = F.col("epoch_s").eqNullSafe(END_OF_INPUT)
     latest_times = [F.max(F.when(rows | is_marker, F.col("epoch_s"))).alias(name) for name, rows in feeds.items()]
 
@@ -111,26 +121,13 @@ def in_event_time(
         return DISTANT_FUTURE if slowest == END_OF_INPUT else max(slowest - delay, DISTANT_PAST)
 
     def take_step(batch: MicroBatch) -> None:
-        spark = batch.rows.sparkSession
-        previous, current = f"{folder}/{batch.batch_id - 1}", f"{folder}/{batch.batch_id}"
-        progress = {"watermark": DISTANT_PAST, "latest": dict.fromkeys(feeds, DISTANT_PAST)}
-        if batch.batch_id:
-            progress = storage.read_note(spark, f"{previous}/progress.json")
+        progress = batch.recall("progress", {"watermark": DISTANT_PAST, "latest": dict.fromkeys(feeds, DISTANT_PAST)})
         seen = batch.rows.agg(*latest_times).fillna(DISTANT_PAST).first()
         latest = {name: max(time, seen[name]) for name, time in progress["latest"].items()}
-        step = Step(
-            batch_id=batch.batch_id,
-            rows=batch.rows.where(~is_marker),
-            cached=batch.cached,
-            since=progress["watermark"],
-            until=max(progress["watermark"], watermark(latest)),
-            previous_folder=previous,
-            folder=current,
-            late=late,
-        )
-        with recent.adding(spark, current):
-            handle(step)
-            storage.write_note(spark, f"{current}/progress.json", {"watermark": step.until, "latest": latest})
+        since, until = progress["watermark"], max(progress["watermark"], watermark(latest))
+        without_marker = replace(batch, rows=batch.rows.where(~is_marker))
+        handle(Step(**vars(without_marker), since=since, until=until, late=late))
+        batch.note("progress", {"watermark": until, "latest": latest})
 
     return take_step
 

@@ -55,6 +55,8 @@ def test_the_visitor_memory_grows_in_layers_and_stays_compact(spark, tmp_path):
     for (_, visitors, new_visitors), earlier in zip(values(memory.daily_counts()), [0, *known_users]):
         assert 0.995 * (visitors - earlier) <= new_visitors <= visitors - earlier
     assert sum(file.stat().st_size for file in (tmp_path / "shards" / "2025-01-04").iterdir()) < 4 * known_users[-1]
+    with pytest.raises(ValueError, match="already reaches to 2025-01-04"):
+        memory.add_day(date(2024, 12, 31), spark.range(1).toDF("user_id"))
 
 
 def test_summaries_carry_over_from_load_to_load(spark, tmp_path):

@@ -72,8 +72,7 @@ def test_text_files_are_loaded_once_and_bad_lines_keep_their_file_name(spark, tm
     (text_folder / "tuesday.csv").write_text(" b ,,2\r\n")
     load()
     job = load()
-    loaded = [row[1:] for row in values(job.table("events"))]
-    assert loaded == [("007", "card", 1), ("007", "card", 1), (" b ", "", 2)]
+    assert values(job.table("events")) == [(0, "007", "card", 1), (3, "007", "card", 1), (4, " b ", "", 2)]
     rejects = job.table("quarantine").select("seq", F.substring_index("file_name", "/", -1), "line", "reason")
     assert values(rejects) == [
         (1, "monday.csv", "tx_id,channel,epoch_s", "bad_number"),

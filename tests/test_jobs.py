@@ -176,12 +176,17 @@ def test_screening_sees_new_days_of_the_blacklist_and_keeps_every_click(spark, t
     blacklist = str(tmp_path / "blacklist")
     screen = Deployment(spark, tmp_path, ads.blocked_user_clicks, AD_CLICKS, blacklist=blacklist)
     clicks = screen.inboxes[0]
-    for day in ([click(1, 0), click(1, 0), click(None, 0)], [click(1, 1), click(2, 1), click(2, 1)], [click(2, 2)]):
+    days = [
+        [click(1, 0), click(1, 0), click(None, 0)],
+        [click(1, 1), click(2, 1), click(2, 1)],
+        [click(2, 2), click(3, 10**7), click(3, 10**12)],
+    ]
+    for day in days:
         clicks.send(*day)
         ads.store_blacklist(spark, clicks.source, blacklist, limit=1)
         job = screen.run()
     assert values(job.table("diverted"), "seq") == [4, 7]
-    assert values(job.table("passed"), "seq") == [1, 2, 3, 5, 6]
+    assert values(job.table("passed"), "seq") == [1, 2, 3, 5, 6, 8, 9]
 
 
 def test_a_failure_between_two_outputs_loses_and_doubles_nothing(spark, tmp_path, odd_dir, monkeypatch):
