@@ -23,10 +23,11 @@ def train(events: DataFrame, folder: str, segments: int = SEGMENTS, starts: int
     """Find segments by k-means on the logarithms of the counts, save their centres and assign every user.
 
     Users with equal counts are clustered as one weighted point. The best of several random ``starts`` is kept.
+    If all users are alike there is nothing to learn or save, and they share segment 0.
     """
     users = storage.materialize(activity(events))
     points = _with_point(storage.materialize(users.groupBy(*_COUNTS).count()))
-    if points.isEmpty():
+    if points.count() < 2:
         return users.withColumn("segment_no", F.lit(0))
     fits = (
         KMeans(k=segments, weightCol="count", predictionCol="segment_no", seed=seed, maxIter=50, tol=1e-3).fit(points)

@@ -130,8 +130,8 @@ class Job:
             batch = MicroBatch(batch_id=batch_id, rows=batch_rows, folder=folder, previous_folder=previous)
             try:
                 if output_mode == "update":
-                    # An aggregate's state advances when its rows are computed, which must happen exactly once,
-                    # also in a repeated batch whose outputs all exist.
+                    # An aggregate's state advances only when its rows are computed, so they must be, even in a
+                    # repeated batch whose outputs all exist.
                     batch.cache(batch_rows).count()
                 elif cache:
                     batch.cache(batch_rows)

@@ -108,6 +108,12 @@ def test_segments_are_tight_and_can_be_assigned_again(spark, small_dir, tmp_path
     assert values(segments.score(behavior, str(tmp_path))) == users
 
 
+@pytest.mark.parametrize(("second_behavior", "segments_used"), [("pv", 1), ("buy", 2)])
+def test_few_kinds_of_users_get_few_segments(spark, tmp_path, second_behavior, segments_used):
+    rows = events(spark, BEHAVIOR, [(1, 1, 1, "pv", 0), (2, 1, 1, second_behavior, 0)])
+    assert len(set(values(segments.train(rows, str(tmp_path)), "segment_no"))) == segments_used
+
+
 def test_a_forecast_continues_a_daily_rhythm(spark, tmp_path):
     def views_until(hours):
         rhythm = [(1, 1, 1, "pv", hour * HOUR) for hour in range(hours) for _ in range(hour % 24)]
