@@ -27,12 +27,12 @@ def train(events: DataFrame, folder: str, segments: int = SEGMENTS, starts: int
     """
     users = storage.materialize(activity(events))
     points = _with_point(storage.materialize(users.groupBy(*_COUNTS).count()))
-    if points.count() < 2:
+    k = min(segments, points.count())
+    if k < 2:
         return users.withColumn("segment_no", F.lit(0))
-    fits = (
-        KMeans(k=segments, weightCol="count", predictionCol="segment_no", seed=seed, maxIter=50, tol=1e-3).fit(points)
-        for seed in range(starts)
-    )
+    # Spark fails if it draws fewer than k starting centres, and each step of the draw adds at least one.
+    k_means = KMeans(k=k, initSteps=k, maxIter=50, tol=1e-3, weightCol="count", predictionCol="segment_no")
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(starts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     model.save(f"{folder}/model")
     return _assigned(model, users)
