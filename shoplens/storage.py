@@ -62,6 +62,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+class WorkFolders:
+    """Names fresh folders under one parent, and removes none but those."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self._parent = parent
+        self._made: set[str] = set()
+
+    def fresh(self, label: str) -> str:
+        folder = f"{self._parent}/{label}-{uuid.uuid4().hex}"
+        self._made.add(folder)
+        return folder
+
+    def discard(self, *folders: str) -> None:
+        for folder in self._made.intersection(folders):
+            files, location = _locate(self._spark, folder)
+            files.delete(location, True)
+            self._made.remove(folder)
+
+
 class RecentFolders:
     """Keeps the newest few of a series of working folders. It only ever removes folders that it saw being made."""
 
