@@ -55,6 +55,24 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def stable_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys and where each came from. Packing both into one word is several times faster, where they fit."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        moves = np.argsort(keys, kind="stable")
+        return keys[moves], moves
+    packed = keys << bits | np.arange(len(keys))
+    packed.sort()
+    return packed >> bits, packed & (1 << bits) - 1
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return is_first
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts`` end to end, and their offsets. Nulls are empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -14,6 +14,7 @@ import regex
 import xxhash
 
 from shoplens.llm.batches import WordwiseEncoder, offsets_of
+from shoplens.llm.bitmap import HashBitmap
 
 PLAIN, NUMBER, NAME, UNIT = range(4)
 KIND_MASK = 3
@@ -71,19 +72,19 @@ class TemplateText:
         self.tokens, self.offsets = _tokenizer()(texts)
         self.lengths = np.diff(self.offsets)
 
-    def windows(self, sizes: Sequence[int], wanted: np.ndarray | None = None) -> Iterator[dict]:
+    def windows(self, sizes: Sequence[int], wanted: HashBitmap | None = None) -> Iterator[dict]:
         """Columns for the windows of each size, first read literally and then with placeholders for their slots.
 
         ``row`` and ``position`` say where a window starts, and ``slots`` lists the tokens that placeholders replaced.
-        A window that is mostly slots says too little and is only read literally. ``wanted`` is a bitmap, indexed by
-        the low bits of ``window_hash``, that lets through only windows that may be of use.
+        A window that is mostly slots says too little and is only read literally. With ``wanted``, only the windows
+        whose hash it may hold are given.
         """
         kinds = self.tokens & np.uint64(KIND_MASK)
         readings = ((self.tokens ^ kinds, False), (np.where(kinds == PLAIN, self.tokens, kinds), True))
         for size in sizes:
             for symbols, has_slots in readings:
                 hashes = _window_hashes(symbols, size)
-                starts = np.arange(len(hashes)) if wanted is None else _marked(hashes, wanted)
+                starts = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted.may_hold(hashes))
                 rows = np.searchsorted(self.offsets, starts, "right") - 1
                 members = self.tokens[starts[:, None] + np.arange(size)].view(np.int64)
                 is_slot = (members & KIND_MASK != PLAIN) & has_slots
@@ -104,7 +105,3 @@ def _window_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
         hashes += symbols[step : step + len(hashes)]
         hashes *= _MULTIPLIER
     return (hashes ^ hashes >> np.uint64(32)).view(np.int64)
-
-
-def _marked(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(bitmap[hashes >> 6 & len(bitmap) - 1] >> (hashes & 63) & 1)

@@ -7,19 +7,17 @@ joined on the hash. The template windows of one alignment count only if they fil
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import map_slices
+from shoplens.llm.bitmap import HashBitmap
 from shoplens.llm.canonical import KIND_MASK, NAME, TemplateText
 from shoplens.llm.columns import DOC_KEY, DOC_KEY_FIELD, attach, doc_key, spare_name
 from shoplens.operators.skew import lookup
 from shoplens.storage import materialize
 
-# The bitmap of the benchmark's window hashes has this many 64-bit words, however large the benchmark is.
-_BITMAP_WORDS = 1 << 20
 _WINDOW_FIELDS = "position long, size long, window_hash long, slots array<long>"
 
 
@@ -99,17 +97,10 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """All windows that may have a partner among ``items``. A bitmap keeps most others out of the shuffle."""
     sizes = items.agg(F.collect_set("size")).first()[0]
-    words = (
-        items.groupBy(F.shiftright("window_hash", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(window_hash & 63))")).alias("bits"))
-        .toArrow()
-    )
-    bitmap = np.zeros(_BITMAP_WORDS, np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    wanted = docs.sparkSession.sparkContext.broadcast(bitmap)
+    wanted = HashBitmap(items.select("window_hash"))
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for windows in TemplateText(batch["text"]).windows(sizes, wanted.value):
+        for windows in TemplateText(batch["text"]).windows(sizes, wanted):
             yield pa.record_batch({DOC_KEY: batch[DOC_KEY].take(windows.pop("row")), **windows})
 
     return map_slices(docs.select(doc_key(), "text"), cut, f"{DOC_KEY_FIELD}, {_WINDOW_FIELDS}")

@@ -16,6 +16,7 @@ from shoplens.llm.packing import pack_documents
 from shoplens.llm.quality import judge_quality
 from shoplens.llm.sharding import assign_shards
 from shoplens.llm.simhash import near_duplicate_groups
+from shoplens.llm.substring_dedup import remove_repeats
 
 SHARDS = 24
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -139,3 +140,15 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir).select("doc_id", "text", F.crc32(whole_text()).alias("text_crc32"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return assign_shards(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier document holds."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeats(read_table(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
