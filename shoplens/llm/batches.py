@@ -1,7 +1,7 @@
 """Working on Arrow batches of texts inside tasks, in bounded memory."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.session import is_local
 
-_SLICE_SIZE = 2 << 20
-
 
 def share_package(spark: SparkSession) -> None:
     """Let the workers of a local session import this package from where it lies. A cluster needs it installed."""
@@ -27,8 +25,9 @@ def map_slices(
     function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
     schema: str,
     measured: str = "text",
+    size: int = 2 << 20,
 ) -> DataFrame:
-    """Apply ``function`` to slices of ``rows`` that hold one row, or about two million bytes or items of a column."""
+    """Apply ``function`` to slices of ``rows`` that hold one row, or at most ``size`` bytes or items of a column."""
     share_package(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,7 +36,7 @@ def map_slices(
             ends = offsets_of(measure(batch[measured]).fill_null(0).to_numpy())
             start = 0
             while start < len(batch):
-                stop = max(start + 1, np.searchsorted(ends, ends[start] + _SLICE_SIZE, "right") - 1)
+                stop = max(start + 1, np.searchsorted(ends, ends[start] + size, "right") - 1)
                 yield from function(batch.slice(start, stop - start))
                 start = stop
 
@@ -91,42 +90,3 @@ def sliding_integers(data: np.ndarray, dtype: str) -> np.ndarray:
     """A view of the integer that starts at each byte of ``data``."""
     count = max(len(data) - np.dtype(dtype).itemsize + 1, 0)
     return np.ndarray(count, dtype, np.ascontiguousarray(data), strides=(1,))
-
-
-class WordwiseEncoder:
-    """Turns texts into numbers word by word, calling the slow ``encode`` only for words not seen lately.
-
-    Texts are cut before each space that follows a printable ASCII character, and ``encode`` must be indifferent to
-    such cuts. It returns the bytes of each word's numbers.
-    """
-
-    _ENTRY_OVERHEAD = 120
-
-    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]], dtype: str, memory: int = 64 << 20) -> None:
-        self._encode = encode
-        self._dtype = np.dtype(dtype)
-        self._memory = memory
-        self._known: dict[bytes, bytes] = {}
-        self._used = 0
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of all ``texts`` end to end, and their offsets."""
-        data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        codes = self._codes(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        numbers, word_offsets = flat_bytes(pa.array(codes, pa.large_binary()).take(words.indices))
-        return numbers.view(self._dtype), word_offsets[np.searchsorted(cuts, offsets)] // self._dtype.itemsize
-
-    def _codes(self, words: list[bytes]) -> list[bytes]:
-        if self._used > self._memory:
-            self._known, self._used = {}, 0
-        codes = list(map(self._known.get, words))
-        new = [index for index, code in enumerate(codes) if code is None]
-        for index, code in zip(new, self._encode([words[index].decode(errors="replace") for index in new])):
-            codes[index] = self._known[words[index]] = code
-            self._used += len(words[index]) + len(code) + self._ENTRY_OVERHEAD
-        return codes

@@ -13,8 +13,9 @@ import pyarrow as pa
 import regex
 import xxhash
 
-from shoplens.llm.batches import WordwiseEncoder, offsets_of
+from shoplens.llm.batches import offsets_of
 from shoplens.llm.bitmap import HashBitmap
+from shoplens.llm.word_cache import WordwiseEncoder
 
 PLAIN, NUMBER, NAME, UNIT = range(4)
 KIND_MASK = 3

@@ -103,7 +103,7 @@ def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
         for windows in TemplateText(batch["text"]).windows(sizes, wanted):
             yield pa.record_batch({DOC_KEY: batch[DOC_KEY].take(windows.pop("row")), **windows})
 
-    return map_slices(docs.select(doc_key(), "text"), cut, f"{DOC_KEY_FIELD}, {_WINDOW_FIELDS}")
+    return map_slices(docs.select(doc_key(), "text"), cut, f"{DOC_KEY_FIELD}, {_WINDOW_FIELDS}", size=6 << 20)
 
 
 def _union(arrays: Column) -> Column:

@@ -2,17 +2,17 @@
 
 import functools
 from collections.abc import Callable
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shoplens.llm.batches import WordwiseEncoder, offsets_of
+from shoplens.llm.batches import offsets_of
+from shoplens.llm.word_cache import WordwiseEncoder
 
 ID_TYPE = "<u4"
-_WORDS_PER_CALL = 2_000
 
 
 @functools.cache
@@ -21,12 +21,13 @@ def load_encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _splits_before_spaces(tokenizer):
-        return WordwiseEncoder(functools.partial(_encode_words, tokenizer), ID_TYPE)
+    if _splits_into_words(tokenizer):
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        return WordwiseEncoder(functools.partial(_encode_words, tokenizer), ID_TYPE, inseparable=added)
     return functools.partial(_encode_texts, tokenizer)
 
 
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
     """Whether the ids of a text are those of its words, each with the white space before it."""
     splitter = tokenizer.pre_tokenizer
     return (
@@ -34,18 +35,15 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in tokenizer.get_added_tokens_decoder().values())
+        and not any(token.rstrip or token.single_word for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    codes = []
-    for some in batched(words, _WORDS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        packed, offsets = ids.tobytes(), ids.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        codes += [packed[start:end] for start, end in pairwise(offsets.tolist())]
-    return codes
+    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    ids = np.array(encoding.ids, ID_TYPE)
+    packed, offsets = ids.tobytes(), ids.itemsize * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+    return [packed[start:end] for start, end in pairwise(offsets.tolist())]
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -9,13 +9,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shoplens.llm.batches import WordwiseEncoder
 from shoplens.llm.packing import Layout, assemble_sequences, balance_steps, fill_windows, pack_documents
 from shoplens.llm.queries import default_tokenizer, packed_pieces
 from shoplens.llm.tokens import load_encoder
+from shoplens.llm.word_cache import WordwiseEncoder
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows, write_tables
 
-FRAGMENTS = [" ", " ", "\n", "\t", " ", " ", "a", "Word", "'s", "'", "7", ".", "é", "🙂", "<|endoftext|>"]
+FRAGMENTS = [" ", " ", "\n", "\t", " ", " ", "a", "Word", "'s", "'", "7", ".", "é", "×", "🙂", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def test_wordwise_ids_equal_those_of_whole_texts(tokenizer, texts):
 def test_a_full_word_cache_starts_afresh():
     encoder = WordwiseEncoder(lambda words: [bytes([len(word)]) for word in words], "u1", memory=1)
     for _ in range(3):
-        assert encoder(pa.array(["a bb a", None]))[0].tolist() == [1, 3, 2]
+        assert encoder(pa.array(["aa bb, a", None]))[0].tolist() == [2, 3, 1, 2]
 
 
 @settings(database=None, deadline=None)
