@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import flat_bytes, map_slices, share_package
@@ -38,7 +38,7 @@ def count_grams(
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
 
-    def by_language(values: list[float]):
+    def by_language(values: list[float]) -> Column:
         names = F.lit([name for name, _, _ in totals]).cast("array<string>")
         return F.map_from_arrays(names, F.lit(values).cast("array<double>"))[F.col("lang")]
 

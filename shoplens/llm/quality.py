@@ -57,7 +57,9 @@ RULES = (
 )
 
 
-def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS):
+def judge_quality(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+) -> DataFrame:
     """Add the struct ``quality`` to every row: its ``counts``, the measures of the ``failed`` rules, and ``kept``.
 
     This is one projection, without a shuffle or a user function. A null text has no words, a ratio over nothing is 0,

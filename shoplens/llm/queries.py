@@ -118,6 +118,11 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir)).select("doc_id", digits, "component_id")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with a loss mask."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read their turns and trained text back from the output and digest them."""
     record = F.struct("part", "text", "loss_spans")

@@ -70,6 +70,11 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
     return ranged.repartitionById(len(starts), part).withColumns(places).drop(order, part)
 
 
+def write_shards(docs: DataFrame, path: str, shards: int, key: Column | None = None) -> None:
+    """Write ``assign_shards`` as a new Parquet table with a folder per shard, each file in the order of its slots."""
+    assign_shards(docs, shards, key).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def find_splitters(sizes: DataFrame, parts: int, tolerance: float) -> list[Splitter]:
     """The boundaries that cut rows of ``key`` and ``size`` into ``parts``, within ``tolerance`` of the total size.
 

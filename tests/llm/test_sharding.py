@@ -2,11 +2,12 @@ import random
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm.queries import document_shards
-from shoplens.llm.sharding import assign_shards, find_splitters
+from shoplens.llm.sharding import assign_shards, find_splitters, write_shards
 from tests.llm.corpus import assert_rows, documents, odd_rows, prose, stored_rows, write_tables
 
 
@@ -49,6 +50,16 @@ def test_shards_and_slots_follow_a_given_key(spark):
     assert [row.doc_id for row in placed.select("doc_id").collect()] == [doc_id for doc_id, _ in rows]
 
 
+def test_written_shards_hold_every_text_in_slot_order(spark, tmp_path):
+    rows, path = [(at, prose(at, 10)) for at in range(200)], tmp_path / "shards"
+    write_shards(documents(spark, rows), str(path), 3)
+    assert_rows(spark.read.parquet(str(path)), "doc_id text", rows)
+    assert len(list(path.glob("shard=*"))) == 3
+    for file in path.glob("shard=*/*.parquet"):
+        slots = pq.read_table(file)["slot"].to_pylist()
+        assert slots == sorted(slots)
+
+
 def test_splitters_report_exact_counts(spark):
     draw = random.Random(0)
     rows = [(draw.randrange(-(4**power), 4**power), draw.randrange(1, 50)) for power in range(31) for _ in range(60)]
