@@ -17,13 +17,17 @@ from shoplens.storage import Iterations
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that the corpus is labelled with."""
+    """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
+
+    Null texts and texts without a letter go. If no document is labelled, none is kept.
+    """
     return keep_identified(docs, learn_languages(docs))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten documents share out of all of them."""
-    return drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Cut the lines that ten documents share out of all of them. A document that loses every line stays, empty."""
+    cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("rest")))
+    return cleaned.select("rest.*", "text").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
