@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.events import filled, is_buy
-from shoplens.functions.times import DAY, HOUR, MINUTE, SHOP_UTC_OFFSET, local_day
+from shoplens.functions.times import DAY, HOUR, MINUTE, SHOP_UTC_OFFSET, local_day, period_end
 from shoplens.operators.graphs import bipartite_core
 from shoplens.operators.ranking import top_n
 from shoplens.operators.sequences import as_of
 from shoplens.operators.skew import lookup
-from shoplens.operators.timeline import EVENT_ORDER, Timeline, position
+from shoplens.operators.timeline import EVENT_ORDER, Timeline, after, position, through
 from shoplens.operators.windows import Windows, per_window, window_counts, window_totals, with_span
 from shoplens.storage import materialize
 
@@ -32,7 +32,8 @@ def dated_clicks(clicks: DataFrame, utc_offset: int = SHOP_UTC_OFFSET) -> DataFr
 
 def cap_clicks(clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT, utc_offset: int = SHOP_UTC_OFFSET) -> DataFrame:
     """The first ``limit`` clicks of each user on each ad per local day, numbered as ``click_no``."""
-    first_clicks = top_n(dated_clicks(clicks, utc_offset), CAP_KEY, EVENT_ORDER, limit)
+    day_end = period_end(DAY, utc_offset=utc_offset)
+    first_clicks = top_n(dated_clicks(clicks, utc_offset), ["user_id", "ad_id", day_end], EVENT_ORDER, limit)
     return first_clicks.withColumnRenamed("rank_no", "click_no")
 
 
@@ -101,6 +102,46 @@ def daily_billing(clicks: DataFrame, limit: int = DAILY_CLICK_LIMIT, utc_offset:
     return ranked.select(*bills.columns, F.col("rank_no").cast("int"))
 
 
+def limit_backtest(
+    clicks: DataFrame, verdicts: DataFrame, in_force: int = DAILY_CLICK_LIMIT, utc_offset: int = SHOP_UTC_OFFSET
+) -> DataFrame:
+    """What each daily click limit would list, drop and miss, by the analysts' ``verdicts``.
+
+    The limits tried are the one ``in_force`` and every user's peak, their most clicks on one ad and day. All are
+    judged in one pass, by running sums over a histogram of the daily tallies.
+    """
+    tallies = materialize(daily_clicks(clicks, utc_offset).select("user_id", F.col("clicks").alias("click_limit")))
+    peaks = tallies.groupBy("user_id").agg(F.max("click_limit").alias("click_limit")).join(verdicts, "user_id", "left")
+    marks = (
+        tallies.select("click_limit", F.lit("tally").alias("kind"))
+        .union(clicks.sparkSession.range(in_force, in_force + 1, 1, 1).withColumn("kind", F.lit("in force")))
+        .unionByName(peaks.withColumn("kind", F.lit("peak")), allowMissingColumns=True)
+    )
+    counted = dict(tallies=F.col("kind") == "tally", users=F.col("kind") == "peak", tried=F.col("kind") != "tally")
+    counted.update(frauds=F.col("is_fraud"), honest=~F.col("is_fraud"))
+    counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
+    histogram = materialize(marks.groupBy("click_limit").agg(*counts))
+    sums = Timeline.of(histogram, [], ["click_limit"]).running(
+        listed_users=after(F.sum, F.col("users")),
+        fraud_listed=after(F.sum, F.col("frauds")),
+        honest_listed=after(F.sum, F.col("honest")),
+        fraud_missed=through(F.sum, F.col("frauds")),
+        tallies_over=after(F.sum, F.col("tallies")),
+        clicks_over=after(F.sum, F.col("tallies") * F.col("click_limit")),
+    )
+    limits, caught = sums.rows.fillna(0).where(F.col("tried") > 0), F.col("fraud_listed")
+    return limits.select(
+        "click_limit",
+        "listed_users",
+        (F.col("clicks_over") - F.col("tallies_over") * F.col("click_limit")).alias("dropped_clicks"),
+        "fraud_listed",
+        "honest_listed",
+        "fraud_missed",
+        F.try_divide(caught, caught + F.col("honest_listed")).alias("fraud_precision"),
+        F.try_divide(caught, caught + F.col("fraud_missed")).alias("fraud_recall"),
+    )
+
+
 def attribute_purchases(
     events: DataFrame,
     clicks: DataFrame,

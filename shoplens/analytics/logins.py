@@ -67,7 +67,7 @@ def all_bursts(logins: DataFrame, span: int = BURST_SPAN) -> DataFrame:
         .agg(F.count("*").alias("fails"), F.min("seq").alias("seq"))
     )
     return (
-        with_episode_start(seconds, run, span + 1)
+        with_episode_start(seconds, run, span + 1, events=logins)
         .groupBy(*run, F.col("opened_s").alias("first_fail_s"))
         .agg(
             F.min_by("seq", "epoch_s").alias("first_seq"),

@@ -71,7 +71,8 @@ def status_with_grace(orders: DataFrame, timeout: int = PAY_TIMEOUT, grace: int
     """Outcomes that are never revised: an order closes ``timeout + grace`` seconds after its first event, and later
     events open it afresh.
     """
-    return episode_outcomes(with_episode_start(order_seconds(orders), ["order_id"], timeout + grace), timeout)
+    episodes = with_episode_start(order_seconds(orders), ["order_id"], timeout + grace, events=orders)
+    return episode_outcomes(episodes, timeout)
 
 
 def order_seconds(orders: DataFrame) -> DataFrame:

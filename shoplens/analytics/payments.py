@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shoplens.analytics.orders import PAID, PAY_TIMEOUT, creates_and_pays, order_status
 from shoplens.functions.events import filled, has_transaction, is_pay
-from shoplens.functions.times import HOUR, floor_div, period_end
+from shoplens.functions.times import HOUR, period_end
 from shoplens.operators import timeline
 from shoplens.operators.sequences import has_time_within, nearest_time, with_nearest_times
+from shoplens.operators.skew import join_many_to_many
 from shoplens.operators.timeline import EVENT_ORDER, Timeline
 
 RECEIPT_BEFORE = 3
@@ -35,38 +36,29 @@ def usable_receipts(receipts: DataFrame) -> DataFrame:
 def match_payments(
     orders: DataFrame, receipts: DataFrame, before: int = RECEIPT_BEFORE, after: int = RECEIPT_AFTER
 ) -> DataFrame:
-    """Pair each payment with every receipt of its transaction in the expected interval."""
-    return interval_join(payments_of(orders), usable_receipts(receipts), before, after)
+    """Pair each payment with every receipt of its transaction in the expected interval.
 
+    A payment is joined on each exact second of its interval, so two rows meet only if they are a pair. A second that
+    holds many rows of one transaction is salted.
+    """
+    seconds = F.explode(F.sequence(F.col("pay_s") - before, F.col("pay_s") + after))
+    awaited = payments_of(orders).withColumnsRenamed(_PAY_SIDE).withColumn("receipt_s", seconds)
+    received = usable_receipts(receipts).withColumnsRenamed(_RECEIPT_SIDE)
+    pairs = join_many_to_many(awaited, received, ["tx_id", "receipt_s"])
+    return pairs.select("tx_id", *_PAY_SIDE.values(), *_RECEIPT_SIDE.values())
 
-def interval_join(
-    payments: DataFrame, receipts: DataFrame, before: int, after: int, also: Column | None = None
-) -> DataFrame:
-    """The join behind :func:`match_payments`, for tables or streams; ``also`` is a further condition.
 
-    It joins on a slot of time as well as the transaction. An id that many orders share is thus spread over many
-    tasks, and each payment meets only the receipts of its own few seconds.
-    """
-    slot = before + after + 1
-    slots = F.sequence(floor_div(F.col("pay_s") - before, slot), floor_div(F.col("pay_s") + after, slot))
-    left = payments.withColumnsRenamed(_PAY_SIDE).withColumn("pay_slot", F.explode(slots))
-    right = receipts.withColumnsRenamed({**_RECEIPT_SIDE, "tx_id": "receipt_tx_id"}).withColumn(
-        "receipt_slot", floor_div(F.col("receipt_s"), slot)
-    )
-    conditions = [
-        F.col("tx_id") == F.col("receipt_tx_id"),
-        F.col("pay_slot") == F.col("receipt_slot"),
-        F.col("receipt_s").between(F.col("pay_s") - before, F.col("pay_s") + after),
-        F.lit(True) if also is None else also,
-    ]
-    return left.join(right, conditions).select("tx_id", *_PAY_SIDE.values(), *_RECEIPT_SIDE.values())
+def payment_entries(orders: DataFrame) -> DataFrame:
+    return payments_of(orders).withColumn("is_receipt", F.lit(False))
+
+
+def receipt_entries(receipts: DataFrame) -> DataFrame:
+    return usable_receipts(receipts).withColumn("is_receipt", F.lit(True))
 
 
 def ledger(orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Payments and receipts as one table or stream of entries, told apart by ``is_receipt``."""
-    payments = payments_of(orders).withColumn("is_receipt", F.lit(False))
-    notices = usable_receipts(receipts).withColumn("is_receipt", F.lit(True))
-    return payments.unionByName(notices, allowMissingColumns=True)
+    """Payments and receipts as one table of entries, told apart by ``is_receipt``."""
+    return payment_entries(orders).unionByName(receipt_entries(receipts), allowMissingColumns=True)
 
 
 def pair_entries(entries: DataFrame, before: int, after: int) -> Timeline:
@@ -156,9 +148,8 @@ def unmatched_receipts(
     otherwise ``out_of_time``.
     """
     pay_time = F.when(~F.col("is_receipt"), F.col("epoch_s"))
-    entries = pair_entries(ledger(orders, receipts), before, after).running(
-        previous_s=timeline.before(F.max, pay_time), next_s=timeline.after(F.min, pay_time)
-    )
+    paired = pair_entries(ledger(orders, receipts), before, after).with_hot_rows_stored()
+    entries = paired.running(previous_s=timeline.before(F.max, pay_time), next_s=timeline.after(F.min, pay_time))
     reason = (
         F.when(nearest_time().isNull(), "no_payment")
         .when(has_time_within(behind=after, ahead=before), "surplus")

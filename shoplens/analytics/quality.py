@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.timeline import with_latest_seen
+from shoplens.storage import materialize
 
 # Rows that lag by more than these milliseconds are counted under these names.
 _LAG_THRESHOLDS = {"out_of_order": 0, "over_3s": 3_000, "over_60s": 60_000}
@@ -18,7 +19,7 @@ def feed_health(feeds: Mapping[str, DataFrame]) -> DataFrame:
     A row's lag is how far its time lies behind the latest time that arrived before it. ``repeats`` are rows that
     equal an earlier one in everything but ``seq``.
     """
-    arrivals = reduce(DataFrame.unionByName, (_arrivals(name, rows) for name, rows in feeds.items()))
+    arrivals = materialize(reduce(DataFrame.unionByName, (_arrivals(name, rows) for name, rows in feeds.items())))
     lag = F.greatest(F.col("latest_ms") - F.col("epoch_ms"), F.lit(0))
     disorder = (
         with_latest_seen(arrivals, "epoch_ms", "latest_ms", ["feed"])

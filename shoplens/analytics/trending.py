@@ -5,27 +5,39 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.events import filled, is_view
 from shoplens.functions.times import HOUR, MINUTE, period_end
-from shoplens.operators.ranking import changes_over_time, top_n, top_per_window
+from shoplens.operators.ranking import changes_over_time, contenders, top_n, top_per_window
 from shoplens.operators.windows import SPAN, Windows, merge_spans, window_counts, window_totals, with_span
 
 ITEM_WINDOWS = Windows(size=HOUR, slide=5 * MINUTE)
 TOP_ITEMS = 5
 
-_WINDOW_COUNTS_SQL = """
-    SELECT unix_seconds(window.end) AS window_end, item_id, count(*) AS cnt
-    FROM behavior
-    WHERE behavior = 'pv' AND item_id IS NOT NULL
-    GROUP BY window(event_time, '{size} seconds', '{slide} seconds'), item_id
-"""
 _RANKING_SQL = """
     SELECT window_end, rank_no, item_id, cnt
     FROM (
         SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rank_no
-        FROM item_window_counts
+        FROM {counts}
     )
     WHERE rank_no <= :n
 """
 
+# How concentrated attention is: the fewest items that hold half, and nine tenths, of each window's views. Items with
+# equal counts are taken together first, so a window is sorted as a few rows however many items it has.
+CONCENTRATION_SQL = """
+    WITH levels AS (
+        SELECT window_end, cnt, count(*) AS items FROM item_window_counts GROUP BY window_end, cnt
+    ), stacked AS (
+        SELECT *,
+            sum(cnt * items) OVER (PARTITION BY window_end) AS views,
+            sum(cnt * items) OVER (PARTITION BY window_end ORDER BY cnt DESC) - cnt * items AS above
+        FROM levels
+    )
+    SELECT window_end, views, sum(items) AS items,
+        sum(least(items, greatest(0, (views - 2 * above + 2 * cnt - 1) DIV (2 * cnt)))) AS items_for_50,
+        sum(least(items, greatest(0, (9 * views - 10 * above + 10 * cnt - 1) DIV (10 * cnt)))) AS items_for_90
+    FROM stacked
+    GROUP BY window_end, views
+"""
+
 
 def item_views(events: DataFrame) -> DataFrame:
     return events.where(is_view() & filled("item_id", "epoch_s"))
@@ -42,21 +54,16 @@ def hot_items(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = TOP_I
     return top_per_window(totals, windows, "item_id", "cnt", n)
 
 
-def register_sql_views(events: DataFrame, windows: Windows = ITEM_WINDOWS, delay: int = 0) -> None:
-    """Offer a table or stream to SQL as the views ``behavior`` and ``item_window_counts``.
-
-    ``behavior`` gets the timestamp ``event_time``, whose watermark on a stream trails by ``delay`` seconds.
-    """
-    timed = events.withColumn("event_time", F.timestamp_seconds("epoch_s"))
-    timed.withWatermark("event_time", f"{delay} seconds").createOrReplaceTempView("behavior")
-    counts = events.sparkSession.sql(_WINDOW_COUNTS_SQL.format(size=windows.size, slide=windows.slide))
-    counts.createOrReplaceTempView("item_window_counts")
+def hot_items_in_sql(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:
+    """The ranking of :func:`hot_items`, counted with the DataFrame API and ranked by a SQL statement."""
+    totals = window_totals(with_span(item_views(events), windows), windows, ["item_id"], cnt=F.count("*"))
+    return rank_in_sql(totals, windows, n)
 
 
-def hot_items_in_sql(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:
-    """The ranking of :func:`hot_items`, stated in SQL over the views of :func:`register_sql_views`."""
-    register_sql_views(events, windows)
-    return events.sparkSession.sql(_RANKING_SQL, args={"n": n})
+def rank_in_sql(totals: DataFrame, windows: Windows, n: int) -> DataFrame:
+    """Hand the items' window ``totals`` to SQL, as a view of their own, and rank them there."""
+    counts = contenders(totals, windows, [F.desc("cnt"), "item_id"], n)
+    return totals.sparkSession.sql(_RANKING_SQL, args={"n": n}, counts=counts)
 
 
 def hot_item_rank_changes(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:

@@ -50,9 +50,11 @@ COMMANDS = (
     trending.hot_items_from_files,
     trending.hot_items_from_topic,
     trending.hot_items_sql,
+    trending.behavior_stream_sql,
     trending.hot_items_live_board,
     trending.hot_items_backfill,
     pages.hot_pages,
+    pages.too_late_requests,
     pages.hot_pages_report,
     traffic.page_views,
     traffic.unique_visitors,
@@ -66,6 +68,7 @@ COMMANDS = (
     marketing.marketing_by_channel,
     marketing.marketing_totals,
     ads.ad_clicks_by_province,
+    ads.click_blacklist,
     ads.capped_ad_clicks,
     ads.store_blacklist,
     ads.blocked_user_clicks,

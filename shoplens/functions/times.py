@@ -13,8 +13,12 @@ DAY = 24 * HOUR
 SHOP_UTC_OFFSET = 8 * HOUR
 
 # Stand-ins for minus and plus infinity that leave room to add a duration.
-DISTANT_PAST = -(2**62)
-DISTANT_FUTURE = 2**62
+DISTANT_FUTURE = 2**63 - 2**32
+DISTANT_PAST = -DISTANT_FUTURE
+
+# The calendar repeats every 400 years, and timestamps reach this many seconds from 1970.
+_DAYS_PER_400_YEARS = 146_097
+_TIMESTAMP_REACH = 9 * 10**12
 
 
 def floor_to(value: Column, step: int) -> Column:
@@ -48,7 +52,15 @@ def local_midnight(day: date, utc_offset: int = SHOP_UTC_OFFSET) -> int:
     return (day - date(1970, 1, 1)).days * DAY - utc_offset
 
 
+def day_number(text: str) -> int:
+    """The days since 1970 of a date as Spark writes it, whose year may lie far beyond those that Python knows."""
+    year, month, day = map(int, text.rsplit("-", 2))
+    cycles, year = divmod(year - 2000, 400)
+    return (date(2000 + year, month, day) - date(1970, 1, 1)).days + cycles * _DAYS_PER_400_YEARS
+
+
 def utc_text(time: str) -> Column:
-    """An epoch second written like ``2025-01-31 09:05:00.0``."""
+    """An epoch second written like ``2025-01-31 09:05:00.0``, or as a number if it lies beyond all timestamps."""
     instant = F.timestamp_add("SECOND", F.col(time), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return F.concat(instant.cast("string"), F.lit(".0"))
+    has_timestamp = F.col(time).between(-_TIMESTAMP_REACH, _TIMESTAMP_REACH)
+    return F.when(has_timestamp, F.concat(instant.cast("string"), F.lit(".0"))).otherwise(F.col(time).cast("string"))

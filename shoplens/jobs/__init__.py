@@ -1,4 +1,5 @@
 """Entry points. Each reads its sources, writes tables under one output folder and resumes from there when run again.
 
-``delay`` is always the number of seconds that a job waits for late events.
+``delay`` is always the number of seconds that a job waits for late events; those that come later go to its table
+``late``. Without one, a run that finishes the input waits for all of it, and any other run waits the job's usual time.
 """

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shoplens import storage
 from shoplens.analytics.ads import (
     CAP_FIELDS,
-    CAP_KEY,
     CLICK_WINDOWS,
     DAILY_CLICK_LIMIT,
     blacklist_warnings,
@@ -17,14 +16,16 @@ from shoplens.analytics.ads import (
 from shoplens.functions.events import filled
 from shoplens.functions.times import DAY, SHOP_UTC_OFFSET, local_day, period_end
 from shoplens.jobs.ingest import typed_stream
-from shoplens.operators.windows import Windows
+from shoplens.operators.windows import Windows, per_window, window_totals
 from shoplens.sources.feeds import AD_CLICKS
 from shoplens.sources.streams import Source
+from shoplens.streaming.intake import Intake, admit
 from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.state import clock_window, count_per_window, with_clock
-from shoplens.streaming.steps import MicroBatch, Step
+from shoplens.streaming.state import period_keys, with_clock
+from shoplens.streaming.steps import MicroBatch, Step, closing_spans
 
 _BLACKLIST_SCHEMA = "user_id bigint, listed_ads bigint, local_day date"
+_TALLY_KEY = ["user_id", "ad_id", "window_end"]
 
 
 def ad_clicks_by_province(
@@ -36,7 +37,7 @@ def ad_clicks_by_province(
     slide: int = CLICK_WINDOWS.slide,
     limit: int = DAILY_CLICK_LIMIT,
     utc_offset: int = SHOP_UTC_OFFSET,
-    delay: int = 0,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write one final count of all clicks per window and province to ``counts``.
@@ -44,17 +45,39 @@ def ad_clicks_by_province(
     ``blacklist`` gets a warning whenever a user's clicks on one ad exceed the ``limit`` of a local day.
     """
     job = Job(spark, [source], output, mode, size=size, slide=slide, limit=limit, utc_offset=utc_offset)
-    clicks = job.admit(typed_stream(job, source, AD_CLICKS), ["epoch_s"])
-    timed = with_clock(job.until_end_of_input(clicks.select("province", "epoch_s")), delay)
-    job.append("counts", count_per_window(timed, clock_window(Windows(size, slide)), "province"))
+    clicks = admit(typed_stream(job, source, AD_CLICKS), ["epoch_s"])
+    counts, blacklist = job.append_table("counts"), job.append_table("blacklist")
+    windows, delay = Windows(size, slide), job.delay(delay)
+
+    def publish(step: Step) -> None:
+        blacklist.write(step.batch_id, blacklist_warnings(first_clicks(step, limit + 1, utc_offset), limit))
+        events = step.rows.select("province", "epoch_s", F.lit(1).alias("cnt"))
+        spans = closing_spans(step, events, windows, ["province"])
+        counts.write(step.batch_id, per_window(window_totals(spans, windows, ["province"], cnt=F.sum("cnt")), windows))
+
+    job.each_step("clicks", [clicks], delay, publish, totals=daily_tallies(clicks, delay, utc_offset))
+    return job.run()
 
-    blacklist = job.append_table("blacklist")
+
+def click_blacklist(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    limit: int = DAILY_CLICK_LIMIT,
+    utc_offset: int = SHOP_UTC_OFFSET,
+    delay: int | None = None,
+    mode: Mode = Mode.FINISH,
+) -> Job:
+    """Write a warning to ``blacklist`` whenever a user's clicks on one ad exceed the ``limit`` of a local day."""
+    job = Job(spark, [source], output, mode, limit=limit, utc_offset=utc_offset)
+    clicks = admit(typed_stream(job, source, AD_CLICKS), CAP_FIELDS).select("seq", *CAP_FIELDS)
+    blacklist, delay = job.append_table("blacklist"), job.delay(delay)
 
     def warn(step: Step) -> None:
         blacklist.write(step.batch_id, blacklist_warnings(first_clicks(step, limit + 1, utc_offset), limit))
 
-    identified = clicks.where(filled(*CAP_FIELDS)).select("seq", *CAP_FIELDS)
-    job.each_step("blacklist", job.until_end_of_input(identified), delay, warn)
+    job.each_step("blacklist", [clicks], delay, warn, totals=daily_tallies(clicks, delay, utc_offset))
     return job.run()
 
 
@@ -65,39 +88,49 @@ def capped_ad_clicks(
     *,
     limit: int = DAILY_CLICK_LIMIT,
     utc_offset: int = SHOP_UTC_OFFSET,
-    delay: int = 0,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write the first ``limit`` clicks of each user on each ad per local day to ``passed``."""
     job = Job(spark, [source], output, mode, limit=limit, utc_offset=utc_offset)
-    clicks = job.admit(typed_stream(job, source, AD_CLICKS), CAP_FIELDS)
-    passed = job.append_table("passed")
+    clicks = admit(typed_stream(job, source, AD_CLICKS), CAP_FIELDS)
+    passed, delay = job.append_table("passed"), job.delay(delay)
 
     def publish(step: Step) -> None:
         passed.write(step.batch_id, first_clicks(step, limit, utc_offset))
 
-    job.each_step("passed", job.until_end_of_input(clicks), delay, publish)
+    job.each_step("passed", [clicks], delay, publish, totals=daily_tallies(clicks, delay, utc_offset))
     return job.run()
 
 
+def daily_tallies(clicks: Intake, delay: int | None, utc_offset: int) -> DataFrame:
+    """The clicks so far of each user on each ad, which Spark keeps until their day is over."""
+    user, ad = (F.when(filled(*CAP_FIELDS), F.col(name)).alias(name) for name in ("user_id", "ad_id"))
+    by_day = with_clock(clicks.stream, delay).groupBy(*period_keys(DAY, utc_offset), user, ad)
+    return by_day.agg(F.count("*").alias("arrived"), F.max("epoch_s").alias("latest_s")).drop("window")
+
+
 def first_clicks(step: Step, limit: int, utc_offset: int) -> DataFrame:
     """Of the clicks that this step's watermark passes, those among the first ``limit`` of their user, ad and day.
 
-    Earlier clicks are held only as a count, until their day is over.
+    The step's totals must be :func:`daily_tallies`: the clicks numbered earlier are those that have arrived, less those
+    that still wait. A late click is reported, and if its day is not over it is numbered after the others.
     """
-    clicks = step.events()
-    is_due = F.col("epoch_s") < step.until
-    step.hold(clicks.where(~is_due))
-
-    numbered = step.shared(cap_clicks(clicks.where(is_due), limit, utc_offset))
-    day_end = period_end(DAY, utc_offset=utc_offset).alias("day_end")
-    new_counts = numbered.groupBy(*CAP_KEY, day_end).agg(F.count("*").alias("clicks"))
-    earlier_counts = step.held(new_counts, "counts")
-    of_open_days = earlier_counts.unionByName(new_counts).where(F.col("day_end") > step.until)
-    step.hold(of_open_days.groupBy(*CAP_KEY, "day_end").agg(F.sum("clicks").alias("clicks")), "counts")
-
-    click_no = F.col("click_no") + F.coalesce("clicks", F.lit(0))
-    within_limit = numbered.join(earlier_counts, list(CAP_KEY), "left").where(click_no <= limit)
+    time, day_end = F.col("epoch_s"), period_end(DAY, utc_offset=utc_offset)
+    step.report_late(step.rows.where(time < step.since))
+    arrivals = step.rows.where(filled(*CAP_FIELDS) & (day_end >= step.since))
+    waiting, tallies = step.carry("clicks", arrivals, time), step.carry("tallies", step.totals, F.col("latest_s"))
+    numbered = cap_clicks(waiting.where(time < step.until), limit, utc_offset)
+    if step.batch_id == 0:
+        return numbered
+
+    earlier = (
+        tallies.unionByName(waiting.withColumn("window_end", day_end), allowMissingColumns=True)
+        .groupBy(*_TALLY_KEY)
+        .agg((F.max("arrived") - F.count("epoch_s")).alias("earlier"))
+    )
+    click_no = F.col("click_no") + F.col("earlier")
+    within_limit = numbered.withColumn("window_end", day_end).join(earlier, _TALLY_KEY).where(click_no <= limit)
     return within_limit.withColumn("click_no", click_no.cast("int")).select(*numbered.columns)
 
 
@@ -109,8 +142,13 @@ def store_blacklist(
     limit: int = DAILY_CLICK_LIMIT,
     utc_offset: int = SHOP_UTC_OFFSET,
 ) -> DataFrame:
-    """Store the blacklist by user and day at ``output``, in batch. ``source`` must hold whole local days."""
-    storage.replace_partitions(listed_users(source.read(spark, AD_CLICKS), limit, utc_offset), output, "local_day")
+    """Store the blacklist by user and day at ``output``, in batch. ``source`` must hold whole local days.
+
+    Each of those days is replaced, also if nobody is listed on it any more.
+    """
+    clicks = source.read(spark, AD_CLICKS)
+    days = set(clicks.agg(F.collect_set(local_day(utc_offset=utc_offset).cast("string"))).first()[0])
+    storage.replace_partitions(listed_users(clicks, limit, utc_offset), output, "local_day", days.__contains__)
     return spark.read.schema(_BLACKLIST_SCHEMA).parquet(output)
 
 
@@ -131,6 +169,7 @@ def blocked_user_clicks(
     diverted, passed = job.append_table("diverted"), job.append_table("passed")
 
     def screen(batch: MicroBatch) -> None:
+        batch.cache(batch.rows)
         day_before = F.unix_date(local_day(utc_offset=utc_offset)) - 1
         first_day, last_day = batch.rows.agg(F.min(day_before), F.max(day_before)).first()
         listed = batch.rows.sparkSession.read.schema(_BLACKLIST_SCHEMA).parquet(blacklist)

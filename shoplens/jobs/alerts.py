@@ -10,13 +10,14 @@ from shoplens.analytics.ads import CAP_FIELDS, DAILY_CLICK_LIMIT, blacklist_warn
 from shoplens.analytics.logins import LOGIN_DELAY, LOGIN_FIELDS, TRIPLE_WITHIN, fail_runs, timed_logins
 from shoplens.analytics.orders import PAY_TIMEOUT, pay_timeouts
 from shoplens.functions.times import SHOP_UTC_OFFSET
-from shoplens.jobs.ads import first_clicks
+from shoplens.jobs.ads import daily_tallies, first_clicks
 from shoplens.jobs.ingest import typed_stream
-from shoplens.jobs.orders import order_stream
+from shoplens.jobs.orders import order_intake
 from shoplens.sources.feeds import AD_CLICKS, LOGINS
 from shoplens.sources.streams import Source
+from shoplens.streaming.intake import Intake, admit
 from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.steps import Step, recent_events
+from shoplens.streaming.steps import Step
 
 
 def alert_feed(
@@ -31,7 +32,7 @@ def alert_feed(
     times: int = 3,
     within: int = TRIPLE_WITHIN,
     timeout: int = PAY_TIMEOUT,
-    delay: int = LOGIN_DELAY,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write click fraud, runs of failed logins and order timeouts to one table, ``alerts``, partitioned by ``kind``.
@@ -42,28 +43,30 @@ def alert_feed(
     job = Job(spark, [clicks, logins, orders], output, mode, **rules)
     alerts = job.append_table("alerts")
     job.add_view("alerts", lambda: alerts.read().select("kind", "source_seq", "subject_id", "alert_s"))
-    alert_s = F.col("alert_s")
+    alert_s, delay = F.col("alert_s"), job.delay(delay, LOGIN_DELAY)
 
     def click_fraud(step: Step) -> DataFrame:
         return risk.click_fraud_alerts(blacklist_warnings(first_clicks(step, limit + 1, utc_offset), limit))
 
     def login_fail(step: Step) -> DataFrame:
-        warnings = fail_runs(recent_events(step, within), times, within)
+        warnings = fail_runs(step.due_events(within), times, within)
         return risk.login_fail_alerts(warnings).where(step.settles(alert_s))
 
     def order_timeout(step: Step) -> DataFrame:
-        creates = pay_timeouts(recent_events(step, timeout), timeout)
+        creates = pay_timeouts(step.due_events(timeout), timeout)
         return risk.order_timeout_alerts(creates).where(step.settles(alert_s - 1))
 
-    def watch(kind: str, events: DataFrame, detect: Callable[[Step], DataFrame]) -> None:
+    def watch(kind: str, events: Intake, detect: Callable[[Step], DataFrame], totals: DataFrame | None = None) -> None:
+        own_alerts = job.append_table(f"alerts/kind={kind}")
+
         def publish(step: Step) -> None:
-            alerts.write(step.batch_id, detect(step), kind=kind)
+            own_alerts.write(step.batch_id, detect(step).drop("kind"))
 
-        job.each_step(kind, job.until_end_of_input(events), delay, publish, late=f"late_for_{kind}")
+        job.each_step(kind, [events], delay, publish, totals=totals, late=f"late_for_{kind}")
 
-    click_events = job.admit(typed_stream(job, clicks, AD_CLICKS), CAP_FIELDS, "click_quarantine")
-    login_events = job.admit(typed_stream(job, logins, LOGINS), LOGIN_FIELDS, "login_quarantine")
-    watch(risk.CLICK_FRAUD, click_events.select("seq", *CAP_FIELDS), click_fraud)
-    watch(risk.LOGIN_FAIL, timed_logins(login_events), login_fail)
-    watch(risk.ORDER_TIMEOUT, order_stream(job, orders, "order_quarantine"), order_timeout)
+    ad_clicks = admit(typed_stream(job, clicks, AD_CLICKS), CAP_FIELDS, "click_quarantine").select("seq", *CAP_FIELDS)
+    attempts = admit(typed_stream(job, logins, LOGINS), LOGIN_FIELDS, "login_quarantine").then(timed_logins)
+    watch(risk.CLICK_FRAUD, ad_clicks, click_fraud, daily_tallies(ad_clicks, delay, utc_offset))
+    watch(risk.LOGIN_FAIL, attempts, login_fail)
+    watch(risk.ORDER_TIMEOUT, order_intake(job, orders, "order_quarantine"), order_timeout)
     return job.run()

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.events import filled
-from shoplens.functions.times import DAY
 from shoplens.sources.feeds import BEHAVIOR, DELIMITED_FEEDS, FEED_LINES, WEB_REQUESTS, Feed
 from shoplens.sources.lines import malformed, parse_access_log, parse_delimited, rejected_lines, well_formed
 from shoplens.sources.streams import Source, stream_feed, stream_lines, stream_messages, to_kafka_records
 from shoplens.storage import store
+from shoplens.streaming.intake import Intake, admit
 from shoplens.streaming.job import Job, Mode
 from shoplens.streaming.state import first_sightings, with_clock
-from shoplens.streaming.steps import MicroBatch
+from shoplens.streaming.steps import MicroBatch, Step
 
 # The topic that carries behaviour lines to the item ranking.
 BEHAVIOR_TOPIC_NAME = "hotitems"
 
 ACCESS_LOG = "access_log"
-REDELIVERY = 7 * DAY
+_MESSAGE_KEY = ["topic_partition", "msg_offset"]
 
 
 class MalformedLineError(ValueError):
@@ -44,6 +44,7 @@ def load_lines(
     events, quarantine = job.append_table("events"), job.append_table("quarantine")
 
     def load(batch: MicroBatch) -> None:
+        batch.cache(batch.rows)
         lines = batch.numbered_lines()
         rejects = rejects_of(lines)
         if strict and (reject := rejects.orderBy("seq").first()):
@@ -51,7 +52,7 @@ def load_lines(
         events.write(batch.batch_id, well_formed(lines).select(*feed.columns))
         quarantine.write(batch.batch_id, rejects)
 
-    job.each_batch("load", without_good_lines(parsed), load, cache=True)
+    job.each_batch("load", without_good_lines(parsed), load)
     return job.run()
 
 
@@ -60,13 +61,17 @@ def validate_lines(spark: SparkSession, source: Source, output: str) -> DataFram
     return store(rejected_lines(source.read(spark, FEED_LINES)), output)
 
 
+def typed_source(job: Job, source: Source, feed: Feed) -> Source:
+    """Where ``job`` finds the typed rows of a feed. Raw text is loaded into a table under the job's folder first."""
+    if not source.is_text:
+        return source
+    folder = f"{job.output}/loaded_{feed.table}"
+    job.adopt(load_lines(job.spark, source, folder, feed.layout, mode=job.mode))
+    return Source(f"{folder}/events/batch_id=*")
+
+
 def typed_stream(job: Job, source: Source, feed: Feed) -> DataFrame:
-    """Stream a feed into ``job``. Raw text is loaded into a typed table under the job's folder first."""
-    if source.is_text:
-        folder = f"{job.output}/loaded_{feed.table}"
-        job.adopt(load_lines(job.spark, source, folder, feed.layout, mode=job.mode))
-        source = Source(f"{folder}/events/batch_id=*")
-    return stream_feed(job.spark, source, feed)
+    return stream_feed(job.spark, typed_source(job, source, feed), feed)
 
 
 def without_good_lines(parsed: DataFrame) -> DataFrame:
@@ -110,29 +115,33 @@ def publish_behavior_lines(
     return job.run()
 
 
-def land_topic(
-    spark: SparkSession, source: Source, output: str, *, redelivery: int = REDELIVERY, mode: Mode = Mode.FINISH
-) -> Job:
-    """Write each topic message once to ``messages``, however often it is delivered; ``offsets`` accounts for them.
-
-    Messages are remembered for ``redelivery`` seconds of broker time, which should cover the topic's retention.
-    """
+def land_topic(spark: SparkSession, source: Source, output: str, *, mode: Mode = Mode.FINISH) -> Job:
+    """Write each topic message once to ``messages``, however often it is delivered; ``offsets`` accounts for them."""
     job = Job(spark, [source], output, mode)
     messages = job.append_table("messages")
     job.add_view("offsets", lambda: offset_accounts(messages.read()))
-    job.each_batch(
-        "land",
-        distinct_messages(spark, source, redelivery),
-        lambda batch: messages.write(batch.batch_id, batch.rows),
-        output_mode="update",
-    )
+
+    def land(step: Step) -> None:
+        messages.write(step.batch_id, first_deliveries(step))
+
+    deliveries = stream_messages(spark, source)
+    job.each_step("land", [Intake(deliveries)], None, land, totals=unseen_offsets(source, deliveries), ends=False)
     return job.run()
 
 
-def distinct_messages(spark: SparkSession, source: Source, redelivery: int) -> DataFrame:
-    """First deliveries only. A message more than ``redelivery`` seconds older than the newest counts as seen."""
-    deliveries = stream_messages(spark, source).withColumn("epoch_s", F.unix_seconds("appended_at"))
-    return first_sightings(with_clock(deliveries, redelivery).drop("epoch_s")).drop("clock")
+def unseen_offsets(source: Source, deliveries: DataFrame) -> DataFrame | None:
+    """The partition and offset of each message when it first comes. The state holds nothing else.
+
+    Spark's Kafka source delivers each offset once, so it needs none.
+    """
+    return None if source.format == "kafka" else first_sightings(deliveries, _MESSAGE_KEY)
+
+
+def first_deliveries(step: Step) -> DataFrame:
+    """The new messages, once each, of a step whose totals are :func:`unseen_offsets`."""
+    if step.totals is None:
+        return step.rows
+    return step.rows.distinct().join(step.totals, _MESSAGE_KEY, "semi").select(*step.rows.columns)
 
 
 def offset_accounts(messages: DataFrame) -> DataFrame:
@@ -152,17 +161,21 @@ def deduplicate_behavior(
 ) -> Job:
     """Write each behaviour event once to ``events``; rows that differ only in ``seq`` are the same event.
 
-    Without a ``delay`` every event is remembered, so copies are recognised however late they come.
+    Without a ``delay`` every event is remembered, so copies are recognised however late they come. With one, the
+    events that are too old to be checked go to ``late``.
     """
-    job = Job(spark, [source], output, mode)
-    timed = job.admit(typed_stream(job, source, BEHAVIOR), ["epoch_s"]).drop("seq")
-    if delay is not None:
-        timed = with_clock(timed, delay)
+    job = Job(spark, [source], output, mode, forgets=delay is not None)
+    timed, keys = admit(typed_stream(job, source, BEHAVIOR), ["epoch_s"]), [*BEHAVIOR.fields]
     events = job.append_table("events")
-    job.each_batch(
-        "deduplicate",
-        first_sightings(timed).select(*BEHAVIOR.fields),
-        lambda batch: events.write(batch.batch_id, batch.rows),
-        output_mode="update",
-    )
+
+    def publish(step: Step) -> None:
+        is_late = F.col("epoch_s") < step.since
+        step.report_late(step.rows.where(is_late))
+        events.write(step.batch_id, step.totals.where(~is_late))
+
+    if delay is None:
+        firsts = first_sightings(timed.stream, keys)
+    else:
+        firsts = first_sightings(with_clock(timed.stream, job.delay(delay)), [*keys, "clock"])
+    job.each_step("deduplicate", [timed], delay, publish, totals=firsts, ends=False)
     return job.run()

@@ -21,8 +21,9 @@ from shoplens.operators.skew import lookup
 from shoplens.operators.windows import Windows
 from shoplens.sources.feeds import LOGINS
 from shoplens.sources.streams import Source
+from shoplens.streaming.intake import admit
 from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.steps import Step, closing_spans, recent_events
+from shoplens.streaming.steps import Step, closing_spans
 
 
 def login_fail_pairs(
@@ -31,13 +32,13 @@ def login_fail_pairs(
     output: str,
     *,
     span: int = PAIR_SPAN,
-    delay: int = LOGIN_DELAY,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write to ``warnings`` each failed login that directly follows another by at most ``span`` seconds."""
 
     def detect(step: Step) -> DataFrame:
-        return logins.fail_pairs(recent_events(step, span), span).where(step.settles(F.col("last_fail_s")))
+        return logins.fail_pairs(step.due_events(span), span).where(step.settles(F.col("last_fail_s")))
 
     job = Job(spark, [source], output, mode, span=span)
     return _warn(job, source, delay, detect)
@@ -50,13 +51,13 @@ def login_fail_runs(
     *,
     times: int = 3,
     within: int = TRIPLE_WITHIN,
-    delay: int = LOGIN_DELAY,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write to ``warnings`` every ``times`` failed logins in a row that take less than ``within`` seconds."""
 
     def detect(step: Step) -> DataFrame:
-        return logins.fail_runs(recent_events(step, within), times, within).where(step.settles(F.col("last_fail_s")))
+        return logins.fail_runs(step.due_events(within), times, within).where(step.settles(F.col("last_fail_s")))
 
     job = Job(spark, [source], output, mode, times=times, within=within)
     return _warn(job, source, delay, detect)
@@ -69,7 +70,7 @@ def login_fail_bursts(
     *,
     span: int = BURST_SPAN,
     min_fails: int = 2,
-    delay: int = LOGIN_DELAY,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write to ``warnings`` each uninterrupted burst of failed logins as its deadline passes.
@@ -79,10 +80,10 @@ def login_fail_bursts(
     """
 
     def detect(step: Step) -> DataFrame:
-        events = step.events()
+        events = step.with_held("open_bursts", step.due_events())
         bursts = step.shared(logins.all_bursts(events, span))
         if not step.is_last:
-            step.hold(_undecided_logins(events, bursts, step.until, span))
+            step.hold("open_bursts", _in_open_bursts(events, bursts, step.until, span))
         return logins.burst_warnings(bursts.where(step.settles(F.col("first_fail_s") + span)), span, min_fails)
 
     job = Job(spark, [source], output, mode, span=span, min_fails=min_fails)
@@ -97,36 +98,33 @@ def ip_spraying_alerts(
     size: int = SPRAYING_WINDOWS.size,
     slide: int = SPRAYING_WINDOWS.slide,
     min_users: int = SPRAYED_USERS,
-    delay: int = LOGIN_DELAY,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write to ``alerts`` the addresses that fail to log in to ``min_users`` or more accounts within a window."""
     job = Job(spark, [source], output, mode, size=size, slide=slide, min_users=min_users)
     windows = Windows(size, slide)
-    events = job.admit(typed_stream(job, source, LOGINS), [*LOGIN_FIELDS, "ip"], empty_ip=has_address())
+    events = admit(typed_stream(job, source, LOGINS), [*LOGIN_FIELDS, "ip"], empty_ip=has_address())
     alerts = job.append_table("alerts")
 
     def publish(step: Step) -> None:
         spans = closing_spans(step, step.rows, windows, ["ip", "user_id"])
         alerts.write(step.batch_id, logins.spraying_alerts_of_spans(spans, windows, min_users))
 
-    job.each_step("alerts", job.until_end_of_input(logins.address_attempts(events)), delay, publish)
+    job.each_step("alerts", [events.then(logins.address_attempts)], job.delay(delay, LOGIN_DELAY), publish)
     return job.run()
 
 
-def _warn(job: Job, source: Source, delay: int, detect: Callable[[Step], DataFrame]) -> Job:
-    events = logins.timed_logins(job.admit(typed_stream(job, source, LOGINS), LOGIN_FIELDS))
-    warnings = job.append_table("warnings")
-    job.each_step(
-        "warnings", job.until_end_of_input(events), delay, lambda step: warnings.write(step.batch_id, detect(step))
-    )
+def _warn(job: Job, source: Source, delay: int | None, detect: Callable[[Step], DataFrame]) -> Job:
+    events = admit(typed_stream(job, source, LOGINS), LOGIN_FIELDS).then(logins.timed_logins)
+    warnings, delay = job.append_table("warnings"), job.delay(delay, LOGIN_DELAY)
+    job.each_step("warnings", [events], delay, lambda step: warnings.write(step.batch_id, detect(step)))
     return job.run()
 
 
-def _undecided_logins(events: DataFrame, bursts: DataFrame, watermark: int, span: int) -> DataFrame:
+def _in_open_bursts(events: DataFrame, bursts: DataFrame, watermark: int, span: int) -> DataFrame:
     time = F.col("epoch_s")
     open_bursts = bursts.where(F.col("first_fail_s").between(watermark - span, watermark - 1))
     starts = open_bursts.groupBy("user_id").agg(F.min("first_fail_s").alias("opened_s"))
     last_seconds = events.where(time.between(watermark - span, watermark - 1))
-    in_open_bursts = lookup(last_seconds, starts, ["user_id"]).where(time >= F.col("opened_s")).drop("opened_s")
-    return events.where(time >= watermark).unionByName(in_open_bursts)
+    return lookup(last_seconds, starts, ["user_id"]).where(time >= F.col("opened_s")).drop("opened_s")

@@ -9,6 +9,7 @@ from shoplens.analytics.marketing import CHANNEL_AND_BEHAVIOR, MARKETING_WINDOWS
 from shoplens.operators.windows import Windows, per_window, window_totals
 from shoplens.sources.feeds import MARKETING
 from shoplens.sources.streams import Source, stream_feed
+from shoplens.streaming.intake import admit
 from shoplens.streaming.job import Job, Mode
 from shoplens.streaming.steps import Step, closing_spans
 
@@ -20,7 +21,7 @@ def marketing_by_channel(
     *,
     size: int = MARKETING_WINDOWS.size,
     slide: int = MARKETING_WINDOWS.slide,
-    delay: int = 0,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write one final count per window, channel and behaviour to ``counts``, leaving out uninstalls."""
@@ -35,7 +36,7 @@ def marketing_totals(
     *,
     size: int = MARKETING_WINDOWS.size,
     slide: int = MARKETING_WINDOWS.slide,
-    delay: int = 0,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write one final count per window over all channels to ``counts``, leaving out uninstalls."""
@@ -43,8 +44,8 @@ def marketing_totals(
     return _count(job, source, Windows(size, slide), (), delay)
 
 
-def _count(job: Job, source: Source, windows: Windows, keys: Sequence[str], delay: int) -> Job:
-    events = promotions(job.admit(stream_feed(job.spark, source, MARKETING), ["epoch_ms"]))
+def _count(job: Job, source: Source, windows: Windows, keys: Sequence[str], delay: int | None) -> Job:
+    events = admit(stream_feed(job.spark, source, MARKETING), ["epoch_ms"]).then(promotions)
     counts = job.append_table("counts")
 
     def publish(step: Step) -> None:
@@ -52,5 +53,5 @@ def _count(job: Job, source: Source, windows: Windows, keys: Sequence[str], dela
         closed = per_window(window_totals(spans, windows, keys, cnt=F.sum("cnt")), windows)
         counts.write(step.batch_id, closed if keys else label_as_total(closed))
 
-    job.each_step("counts", job.until_end_of_input(events.select(*keys, "epoch_s")), delay, publish)
+    job.each_step("counts", [events.select(*keys, "epoch_s")], job.delay(delay), publish)
     return job.run()

@@ -1,16 +1,19 @@
 """Jobs that follow orders to their payment."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.analytics import orders
 from shoplens.analytics.orders import GRACE, ORDER_FIELDS, PAID, PAY_TIMEOUT
+from shoplens.functions.times import DISTANT_PAST
 from shoplens.jobs.ingest import typed_stream
 from shoplens.operators.episodes import with_episode_start
 from shoplens.sources.feeds import ORDERS
 from shoplens.sources.streams import Source
+from shoplens.streaming.intake import Intake, admit
 from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.steps import Step, recent_events
+from shoplens.streaming.state import running_totals
+from shoplens.streaming.steps import Step
 
 
 def order_pay_timeouts(
@@ -19,7 +22,7 @@ def order_pay_timeouts(
     output: str,
     *,
     timeout: int = PAY_TIMEOUT,
-    delay: int = 0,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write each order creation to ``paid`` when its payment comes in time, or to ``timeouts`` at its deadline."""
@@ -28,11 +31,11 @@ def order_pay_timeouts(
 
     def publish(step: Step) -> None:
         decided_s = F.coalesce("pay_s", F.col("deadline_s") - 1)
-        decided = step.cache(orders.pay_timeouts(recent_events(step, timeout), timeout).where(step.settles(decided_s)))
+        decided = step.cache(orders.pay_timeouts(step.due_events(timeout), timeout).where(step.settles(decided_s)))
         paid.write(step.batch_id, decided.where(F.col("status") == PAID))
         timeouts.write(step.batch_id, decided.where(F.col("status") != PAID))
 
-    job.each_step("outcomes", job.until_end_of_input(order_stream(job, source)), delay, publish)
+    job.each_step("outcomes", [order_intake(job, source)], job.delay(delay), publish)
     return job.run()
 
 
@@ -42,34 +45,50 @@ def order_status(
     output: str,
     *,
     timeout: int = PAY_TIMEOUT,
-    delay: int = 0,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Keep one outcome per order in ``outcomes``; a later event revises it, however late it comes.
 
-    Each revision is delivered by one of two routes, ``paid`` or ``exceptions``, and the tables of those names hold the
-    orders that currently belong to each. An order with only half its events waits for its deadline first.
+    Outcomes are delivered by two routes, ``paid`` and ``exceptions``. When an order is revised, the route that it does
+    not belong to gets it as ``retracted``, so each can be read on its own. An order with only half its events waits
+    for its deadline first.
     """
     job = Job(spark, [source], output, mode, timeout=timeout)
-    outcomes = job.upsert_table("outcomes", ["order_id"])
     routes = {"paid": F.col("status") == PAID, "exceptions": F.col("status") != PAID}
-    job.add_view("outcomes", lambda: outcomes.read().drop("route"))
-    for route, belongs in routes.items():
-        job.add_view(route, lambda belongs=belongs: job.table("outcomes").where(belongs))
+    tables = {route: job.upsert_table(f"outcomes/route={route}", ["order_id"]) for route in routes}
+    for route, table in tables.items():
+        job.add_view(route, lambda table=table: table.read().where(~F.col("retracted")).drop("retracted"))
+    job.add_view("outcomes", lambda: job.table("paid").unionByName(job.table("exceptions")))
+
+    waits_through = (
+        F.when(F.col("pay_s").isNull(), F.col("create_s") + (timeout - 1))
+        .when(F.col("create_s").isNull(), F.col("pay_s"))
+        .otherwise(DISTANT_PAST - 1)
+    )
 
     def publish(step: Step) -> None:
-        changed = step.rows.drop("epoch_s")
-        current = changed.unionByName(step.held(changed).join(changed, "order_id", "anti"))
-        awaits_pay = F.col("pay_s").isNull() & (F.col("create_s") + timeout > step.until)
-        awaits_create = F.col("create_s").isNull() & (F.col("pay_s") >= step.until)
-        step.hold(current.where(awaits_pay | awaits_create))
-        decided = current.where(~awaits_pay & ~awaits_create).select("*", orders.outcome(timeout))
+        # A version of an order is held while it waits, or while an earlier one that it replaces might.
+        may_wait = (waits_through >= step.until) | ~F.col("is_new")
+        step.hold("versions", step.totals.where(may_wait), F.col("latest_s") + timeout)
+        earlier = step.held("versions", step.totals).withColumn("waited_through", waits_through).drop("is_new")
+        current = (
+            step.totals.unionByName(earlier, allowMissingColumns=True)
+            .groupBy("order_id")
+            .agg(*(F.min(name).alias(name) for name in ("create_s", "pay_s", "is_new", "waited_through")))
+        )
+        has_changed = F.col("is_new").isNotNull()
+        was_waiting = F.coalesce(F.col("waited_through") >= step.since, F.lit(False))
+        is_revision = (has_changed & ~F.col("is_new") & ~was_waiting).alias("is_revision")
+        decided = current.where((has_changed | was_waiting) & (waits_through < step.until))
+        decided = step.cache(decided.select("order_id", "create_s", "pay_s", orders.outcome(timeout), is_revision))
         for route, belongs in routes.items():
-            outcomes.write(step.batch_id, decided.where(belongs), route=route)
+            delivered = decided.where(belongs | F.col("is_revision")).drop("is_revision")
+            tables[route].write(step.batch_id, delivered.withColumn("retracted", ~belongs))
 
-    by_order = order_stream(job, source).groupBy("order_id")
-    times = by_order.agg(*orders.earliest_times(), F.max("epoch_s").alias("epoch_s"))
-    job.each_step("outcomes", job.until_end_of_input(times), delay, publish, output_mode="update")
+    events = order_intake(job, source)
+    times = running_totals(events.stream, ["order_id"], *orders.earliest_times(), F.max("epoch_s").alias("latest_s"))
+    job.each_step("outcomes", [events], job.delay(delay), publish, totals=times)
     return job.run()
 
 
@@ -80,7 +99,7 @@ def order_status_with_grace(
     *,
     timeout: int = PAY_TIMEOUT,
     grace: int = GRACE,
-    delay: int = 0,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write each order's outcome to ``outcomes`` for good, ``grace`` seconds after its deadline, and forget it."""
@@ -89,18 +108,17 @@ def order_status_with_grace(
     length = timeout + grace
 
     def publish(step: Step) -> None:
-        seconds = step.with_held(orders.order_seconds(step.punctual_rows()))
-        merged = seconds.groupBy(*ORDER_FIELDS).agg(*orders.merged_times())
-        episodes = step.shared(with_episode_start(merged, ["order_id"], length))
+        seconds = step.with_held("episodes", orders.order_seconds(step.due_events()))
+        episodes = step.shared(with_episode_start(seconds, ["order_id"], length))
         last_second = F.col("opened_s") + (length - 1)
-        step.hold(episodes.where(last_second >= step.until).drop("opened_s"))
+        step.hold("episodes", episodes.where(F.col("epoch_s") >= step.since), last_second)
         outcomes.write(step.batch_id, orders.episode_outcomes(episodes.where(step.settles(last_second)), timeout))
 
-    job.each_step("outcomes", job.until_end_of_input(order_stream(job, source)), delay, publish)
+    job.each_step("outcomes", [order_intake(job, source)], job.delay(delay), publish)
     return job.run()
 
 
-def order_stream(job: Job, source: Source, quarantine: str = "quarantine") -> DataFrame:
+def order_intake(job: Job, source: Source, quarantine: str = "quarantine") -> Intake:
     """The creates and pays of a source, after setting aside incomplete events."""
-    events = job.admit(typed_stream(job, source, ORDERS), [*ORDER_FIELDS, "event_type"], quarantine)
-    return orders.creates_and_pays(events).drop("tx_id")
+    events = admit(typed_stream(job, source, ORDERS), [*ORDER_FIELDS, "event_type"], quarantine)
+    return events.then(orders.creates_and_pays).select("seq", "order_id", "event_type", "epoch_s")

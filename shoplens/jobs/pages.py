@@ -1,5 +1,7 @@
 """Jobs that rank the most requested pages."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,14 @@ from shoplens.functions.times import whole_seconds
 from shoplens.jobs.ingest import rejects_of, without_good_lines
 from shoplens.operators.ranking import report_text, top_per_window
 from shoplens.operators.timeline import with_latest_seen
-from shoplens.operators.windows import SPAN, Windows, clip_spans, merge_spans, window_totals, with_span
+from shoplens.operators.windows import SPAN, Windows, clip_spans, window_totals, with_span
 from shoplens.sources.feeds import WEB_REQUESTS
 from shoplens.sources.lines import parse_access_log, well_formed
 from shoplens.sources.streams import Source, stream_lines
 from shoplens.storage import store
+from shoplens.streaming.intake import Intake
 from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.steps import Step
+from shoplens.streaming.steps import Step, carry_spans
 
 
 def hot_pages(
@@ -43,9 +46,70 @@ def hot_pages(
     windows = Windows(size, slide)
     rankings = job.upsert_table("rankings", ["window_end", "rank_no"])
     reports = job.append_table("reports", "text")
+
+    def rank(step: Step, counted: DataFrame) -> None:
+        unchanged_through = step.since
+        if step.batch_id:
+            unchanged_through = counted.agg(F.least(F.min("first_end") - 1, F.lit(step.since))).first()[0]
+        spans = carry_spans(step, counted, ["url"], lateness)
+        touched = clip_spans(spans, windows, after=F.lit(unchanged_through), by=F.lit(step.until))
+        totals = window_totals(touched, windows, ["url"], cnt=F.sum("cnt"))
+        ranked = step.cache(top_per_window(totals, windows, "url", "cnt", n))
+
+        published = step.held("published", ranked)
+        rankings.write(step.batch_id, ranked.join(published, ranked.columns, "anti"))
+        standing = ranked.unionByName(published.where(F.col("window_end") <= unchanged_through))
+        is_final = F.col("window_end") <= step.until - lateness
+        reports.write(step.batch_id, report_text(page_reports(standing.where(is_final))))
+        step.hold("published", standing.where(~is_final))
+
+    return _screen_requests(job, source, windows, delay, lateness, rank)
+
+
+def too_late_requests(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    size: int = PAGE_WINDOWS.size,
+    slide: int = PAGE_WINDOWS.slide,
+    delay: int = REQUEST_DELAY,
+    lateness: int = ALLOWED_LATENESS,
+    mode: Mode = Mode.FINISH,
+) -> Job:
+    """Write to ``too_late`` the requests that :func:`hot_pages` would set aside, without ranking anything."""
+    job = Job(spark, [source], output, mode, size=size, slide=slide, lateness=lateness)
+    return _screen_requests(job, source, Windows(size, slide), delay, lateness)
+
+
+def hot_pages_report(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    size: int = PAGE_WINDOWS.size,
+    slide: int = PAGE_WINDOWS.slide,
+    n: int = TOP_PAGES,
+) -> DataFrame:
+    """Render the page rankings of stored requests, in batch, into a new folder: as a ``table`` and as ``text``."""
+    ranked = pages.hot_pages(source.read(spark, WEB_REQUESTS), Windows(size, slide), n)
+    reports = store(page_reports(ranked), f"{output}/table")
+    report_text(reports).write.text(f"{output}/text")
+    return reports
+
+
+def _screen_requests(
+    job: Job,
+    source: Source,
+    windows: Windows,
+    delay: int,
+    lateness: int,
+    count: Callable[[Step, DataFrame], None] | None = None,
+) -> Job:
+    """Set aside what is malformed or too late, and pass the other page requests to ``count`` as spans."""
     too_late, quarantine = job.append_table("too_late"), job.append_table("quarantine")
 
-    def publish(step: Step) -> None:
+    def screen(step: Step) -> None:
         lines = step.numbered_lines()
         quarantine.write(step.batch_id, rejects_of(lines))
 
@@ -58,19 +122,11 @@ def hot_pages(
         )
         shut_until = F.col("watermark_s") - lateness
         too_late.write(step.batch_id, requests.where(F.col("last_end") <= shut_until).drop(*SPAN))
+        if count:
+            counted = clip_spans(requests, windows, after=shut_until)
+            count(step, counted.select("url", *SPAN, F.lit(1).cast("long").alias("cnt")))
 
-        counted = clip_spans(requests, windows, after=shut_until)
-        spans = step.with_held(counted.select("url", *SPAN, F.lit(1).cast("long").alias("cnt")))
-        step.hold(merge_spans(spans.where(F.col("last_end") > step.until - lateness), ["url"], cnt=F.sum("cnt")))
-
-        due = clip_spans(spans, windows, after=F.lit(step.since - lateness), by=F.lit(step.until))
-        totals = window_totals(due, windows, ["url"], cnt=F.sum("cnt"))
-        ranked = step.cache(top_per_window(totals, windows, "url", "cnt", n))
-        rankings.write(step.batch_id, ranked)
-        final = ranked.where(F.col("window_end") <= step.until - lateness)
-        reports.write(step.batch_id, report_text(page_reports(final)))
-
-    lines = stream_lines(spark, source)
+    lines = stream_lines(job.spark, source)
     parsed = without_good_lines(parse_access_log(lines)).select(
         *lines.columns,
         "reason",
@@ -78,21 +134,5 @@ def hot_pages(
         F.when(is_page_request(), F.col("url")).alias("page"),
         F.when(~filled("reason"), whole_seconds()).alias("epoch_s"),
     )
-    job.each_step("rankings", job.until_end_of_input(parsed), delay, publish, cache=True, late="too_late")
+    job.each_step("requests", [Intake(parsed)], job.delay(delay), screen)
     return job.run()
-
-
-def hot_pages_report(
-    spark: SparkSession,
-    source: Source,
-    output: str,
-    *,
-    size: int = PAGE_WINDOWS.size,
-    slide: int = PAGE_WINDOWS.slide,
-    n: int = TOP_PAGES,
-) -> DataFrame:
-    """Render the page rankings of stored requests, in batch, into a new folder: as a ``table`` and as ``text``."""
-    ranked = pages.hot_pages(source.read(spark, WEB_REQUESTS), Windows(size, slide), n)
-    reports = store(page_reports(ranked), f"{output}/table")
-    report_text(reports).write.text(f"{output}/text")
-    return reports

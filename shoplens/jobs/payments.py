@@ -1,6 +1,6 @@
 """Jobs that match payments with the providers' receipts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.analytics import payments
@@ -9,8 +9,8 @@ from shoplens.functions.events import has_transaction
 from shoplens.jobs.ingest import typed_stream
 from shoplens.sources.feeds import ORDERS, RECEIPTS
 from shoplens.sources.streams import Source
+from shoplens.streaming.intake import Intake, admit
 from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.state import with_clock
 from shoplens.streaming.steps import Step
 
 RECONCILIATION_TABLES = {
@@ -28,7 +28,7 @@ def payment_reconciliation(
     *,
     before: int = RECEIPT_BEFORE,
     after: int = RECEIPT_AFTER,
-    delay: int = 0,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Match payments and receipts one to one, into ``matched``, ``unmatched_payments`` and ``unmatched_receipts``.
@@ -40,19 +40,17 @@ def payment_reconciliation(
     tables = {status: job.append_table(name) for status, name in RECONCILIATION_TABLES.items()}
 
     def publish(step: Step) -> None:
-        entries = step.events()
+        entries = step.with_held("undecided", step.due_events())
         time = F.col("epoch_s")
         gives_up = F.least("next_entry.epoch_s", payments.waits_until(F.col("is_receipt"), time, before, after))
         is_decided = F.when(payments.closes_pair(), time).otherwise(gives_up) < step.until
         paired = step.shared(payments.pair_entries(entries, before, after).rows)
-        step.hold(paired.where(~is_decided).select(*entries.columns))
+        step.hold("undecided", paired.where(~is_decided).select(*entries.columns))
         decided = step.cache(payments.reconciliation_rows(paired.where(is_decided)))
         for status, table in tables.items():
             table.write(step.batch_id, decided.where(F.col("status") == status))
 
-    entries = job.until_end_of_input(payments.ledger(*_admitted(job, orders, receipts)))
-    feeds = {"payments": ~F.col("is_receipt"), "receipts": F.col("is_receipt")}
-    job.each_step("reconciliation", entries, delay, publish, feeds=feeds)
+    job.each_step("reconciliation", _ledger(job, orders, receipts), job.delay(delay), publish)
     return job.run()
 
 
@@ -64,30 +62,24 @@ def payment_receipt_join(
     *,
     before: int = RECEIPT_BEFORE,
     after: int = RECEIPT_AFTER,
-    delay: int = 0,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write to ``pairs`` each payment with every receipt from ``before`` seconds ahead to ``after`` seconds behind."""
     job = Job(spark, [orders, receipts], output, mode, before=before, after=after)
-    order_events, receipt_events = _admitted(job, orders, receipts)
-    # Bounds on the watermarked columns tell Spark when it may forget a row.
-    in_reach = F.expr(
-        f"receipt_clock BETWEEN pay_clock - INTERVAL {before} SECONDS AND pay_clock + INTERVAL {after} SECONDS"
-    )
-    pairs = payments.interval_join(
-        with_clock(payments.payments_of(order_events), delay, "pay_clock"),
-        with_clock(payments.usable_receipts(receipt_events), delay, "receipt_clock"),
-        before,
-        after,
-        also=in_reach,
-    )
-    job.append("pairs", pairs)
+    pairs = job.append_table("pairs")
+
+    def publish(step: Step) -> None:
+        entries, is_receipt = step.due_events(max(before, after)), F.col("is_receipt")
+        found = payments.match_payments(entries.where(~is_receipt), entries.where(is_receipt), before, after)
+        pairs.write(step.batch_id, found.where(step.settles(F.greatest("pay_s", "receipt_s"))))
+
+    job.each_step("pairs", _ledger(job, orders, receipts), job.delay(delay), publish)
     return job.run()
 
 
-def _admitted(job: Job, orders: Source, receipts: Source) -> tuple[DataFrame, DataFrame]:
+def _ledger(job: Job, orders: Source, receipts: Source) -> list[Intake]:
     order_events, receipt_events = typed_stream(job, orders, ORDERS), typed_stream(job, receipts, RECEIPTS)
-    return (
-        job.admit(order_events, ["epoch_s"], "order_quarantine"),
-        job.admit(receipt_events, ["epoch_s", "tx_id"], "receipt_quarantine", empty_tx_id=has_transaction()),
-    )
+    timed_orders = admit(order_events, ["epoch_s"], "order_quarantine")
+    usable = admit(receipt_events, ["epoch_s", "tx_id"], "receipt_quarantine", empty_tx_id=has_transaction())
+    return [timed_orders.then(payments.payment_entries), usable.then(payments.receipt_entries)]

@@ -1,6 +1,6 @@
 """Streaming jobs that count views, visitors and visits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.analytics.traffic import (
@@ -14,40 +14,47 @@ from shoplens.analytics.traffic import (
 )
 from shoplens.functions.events import is_view
 from shoplens.functions.hashing import BITMAP_BITS, HASH_MULTIPLIER, visitor_bit
-from shoplens.functions.times import HOUR, floor_div, period_end
+from shoplens.functions.times import HOUR, period_end
 from shoplens.jobs.ingest import typed_stream
+from shoplens.operators.sequences import with_session_start
 from shoplens.operators.windows import Windows
 from shoplens.sources.feeds import BEHAVIOR
 from shoplens.sources.streams import Source
+from shoplens.streaming.intake import Intake, admit
 from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.state import clock_window, count_per_window, with_clock
+from shoplens.streaming.state import first_sightings, is_on_the_clock, period_keys, with_clock
 from shoplens.streaming.steps import Step, closing_spans
 
-_WORD_BITS = 64
-
 
 def page_views(
-    spark: SparkSession, source: Source, output: str, *, size: int = HOUR, delay: int = 0, mode: Mode = Mode.FINISH
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    size: int = HOUR,
+    delay: int | None = None,
+    mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write one final count of views per window to ``counts``."""
     job = Job(spark, [source], output, mode, size=size)
-    views = with_clock(job.until_end_of_input(_views(job, source, "epoch_s")), delay)
-    job.append("counts", as_metric(count_per_window(views, clock_window(Windows(size, size))), PAGE_VIEWS))
-    return job.run()
+    return _count_per_period(job, source, size, job.delay(delay), PAGE_VIEWS, F.sum("count"))
 
 
 def unique_visitors(
-    spark: SparkSession, source: Source, output: str, *, size: int = HOUR, delay: int = 0, mode: Mode = Mode.FINISH
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    size: int = HOUR,
+    delay: int | None = None,
+    mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write the exact number of distinct viewers of each window to ``counts``.
 
     State is one row per window and user, so no task ever holds a window's whole set of users.
     """
     job = Job(spark, [source], output, mode, size=size)
-    views = with_clock(job.until_end_of_input(_views(job, source, "user_id", "epoch_s")), delay)
-    visitors = views.groupBy(clock_window(Windows(size, size)), "user_id").count()
-    job.append("counts", as_metric(count_per_window(visitors, "window"), UNIQUE_VISITORS))
-    return job.run()
+    return _count_per_period(job, source, size, job.delay(delay), UNIQUE_VISITORS, F.count("*"), "user_id")
 
 
 def sliding_visitors(
@@ -57,7 +64,7 @@ def sliding_visitors(
     *,
     size: int = VISITOR_WINDOWS.size,
     slide: int = VISITOR_WINDOWS.slide,
-    delay: int = 0,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write the exact number of distinct viewers of each sliding window to ``counts``."""
@@ -66,10 +73,10 @@ def sliding_visitors(
     counts = job.append_table("counts")
 
     def publish(step: Step) -> None:
-        spans = closing_spans(step, step.rows.withColumn("views", F.lit(1)), windows, ["user_id"])
-        counts.write(step.batch_id, visitors_of_spans(spans, windows))
+        views = step.rows.select("user_id", "epoch_s", F.lit(1).alias("views"))
+        counts.write(step.batch_id, visitors_of_spans(closing_spans(step, views, windows, ["user_id"]), windows))
 
-    job.each_step("counts", job.until_end_of_input(_views(job, source, "user_id", "epoch_s")), delay, publish)
+    job.each_step("counts", [_views(job, source, "user_id")], job.delay(delay), publish)
     return job.run()
 
 
@@ -81,40 +88,27 @@ def bitmap_visitors(
     size: int = HOUR,
     bits: int = BITMAP_BITS,
     multiplier: int = HASH_MULTIPLIER,
-    delay: int = 0,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Keep a live count of each window's visitors in ``counts``, from a bitmap with one hashed bit per user.
 
-    A bitmap is stored as its non-zero 64-bit words until the watermark passes its window. A count is written only
-    when it has grown, so replayed input changes nothing.
+    Spark's state holds the set bits until the watermark has passed their window, and a batch touches only its own.
+    A count is written only when it has grown, so replayed input changes nothing.
     """
     job = Job(spark, [source], output, mode, size=size, bits=bits, multiplier=multiplier)
-    counts = job.upsert_table("counts", ["window_end"])
+    counts, delay = job.upsert_table("counts", ["window_end"]), job.delay(delay)
 
     def upsert(step: Step) -> None:
-        is_open = period_end(size) > step.since
-        step.report_late(step.rows.where(~is_open))
-        visitors = step.rows.where(is_open).select(period_end(size).alias("window_end"), "user_id").distinct()
-        new_words = visitors.withColumn("bit", visitor_bit(bits, multiplier)).select(
-            "window_end",
-            floor_div(F.col("bit"), _WORD_BITS).alias("word_no"),
-            F.expr(f"shiftleft(1L, int(bit % {_WORD_BITS}))").alias("word"),
-        )
-        words = step.cache(
-            step.held(new_words)
-            .withColumn("old_word", F.col("word"))
-            .unionByName(new_words.withColumn("old_word", F.lit(0)))
-            .groupBy("window_end", "word_no")
-            .agg(F.bit_or("word").alias("word"), F.bit_or("old_word").alias("old_word"))
-        )
-        totals = words.groupBy("window_end").agg(
-            F.sum(F.bit_count("word")).alias("cnt"), F.bool_or(F.col("word") != F.col("old_word")).alias("has_grown")
-        )
-        counts.write(step.batch_id, as_metric(totals.where("has_grown").drop("has_grown"), UNIQUE_VISITORS))
-        step.hold(words.where(F.col("window_end") > step.until).drop("old_word"))
-
-    job.each_step("counts", _views(job, source, "user_id", "epoch_s"), delay, upsert)
+        step.report_late(step.rows.where(period_end(size) < step.since))
+        gains = step.cache(step.totals.where(F.col("window_end") >= step.since).groupBy("window_end").count())
+        so_far = step.carry("gains", gains, F.col("window_end")).groupBy("window_end").agg(F.sum("count").alias("cnt"))
+        counts.write(step.batch_id, as_metric(so_far.join(gains, "window_end", "semi"), UNIQUE_VISITORS))
+
+    views = _views(job, source, "user_id")
+    hashed = with_clock(views.stream, delay).withColumn("bit", visitor_bit(bits, multiplier))
+    new_bits = first_sightings(hashed, [*period_keys(size), "bit"])
+    job.each_step("counts", [views], delay, upsert, totals=new_bits.select("window_end"), ends=False)
     return job.run()
 
 
@@ -124,21 +118,51 @@ def user_sessions(
     output: str,
     *,
     gap: int = SESSION_GAP,
-    delay: int = 0,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write each user's visits to ``sessions``, once they have ended after more than ``gap`` idle seconds."""
     job = Job(spark, [source], output, mode, gap=gap)
-    events = job.admit(typed_stream(job, source, BEHAVIOR), ["user_id", "epoch_s"])
-    activity = with_clock(job.until_end_of_input(events.select("user_id", "behavior", "epoch_s")), delay)
-    # The half second lets an event exactly one gap after the last still continue the visit.
-    sessions = activity.groupBy("user_id", F.session_window("clock", f"{gap}.5 seconds")).agg(
-        F.min("epoch_s").alias("start_s"), *session_measures()
-    )
-    job.append("sessions", sessions.drop("session_window"))
+    events = admit(typed_stream(job, source, BEHAVIOR), ["user_id", "epoch_s"])
+    sessions, delay, time = job.append_table("sessions"), job.delay(delay), F.col("epoch_s")
+
+    def publish(step: Step) -> None:
+        step.report_late(step.rows.where(time < step.since))
+        is_whole = F.col("second").isNull()
+        joined = _joined_seconds(step.totals.where(~is_whole), gap)
+        sessions.write(step.batch_id, step.totals.where(is_whole).drop("second").unionByName(joined))
+
+    # The half second lets an event exactly one gap after the last still continue the visit. Where the clock stands
+    # still it cannot part visits, so each second comes out by itself, to be joined up on its integer time.
+    keys = "user_id", F.when(~is_on_the_clock(time), time).alias("second")
+    activity = with_clock(job.until_end_of_input(events.stream), delay).select(*keys, "behavior", time, "clock")
+    by_visit = activity.groupBy("user_id", "second", F.session_window("clock", f"{gap}.5 seconds"))
+    visits = by_visit.agg(F.min(time).alias("start_s"), *session_measures()).drop("session_window")
+    job.each_step("sessions", [events], delay, publish, totals=visits, output_mode="append")
+    return job.run()
+
+
+def _joined_seconds(seconds: DataFrame, gap: int) -> DataFrame:
+    timed = seconds.withColumnsRenamed({"second": "epoch_s", "start_s": "seq"})
+    visits = with_session_start(timed, ["user_id"], gap).groupBy("user_id", "start_s")
+    sums = (F.sum(name).alias(name) for name in ("actions", "views", "buys"))
+    return visits.agg(F.max("end_s").alias("end_s"), *sums)
+
+
+def _count_per_period(
+    job: Job, source: Source, size: int, delay: int | None, metric: str, measure: Column, *keys: str
+) -> Job:
+    """Let Spark ``count`` views per period and key, and publish a ``measure`` of those counts as each period closes."""
+    views, counts = _views(job, source, *keys), job.append_table("counts")
+
+    def publish(step: Step) -> None:
+        step.report_late(step.rows.where(period_end(size) < step.since))
+        counts.write(step.batch_id, as_metric(step.totals.groupBy("window_end").agg(measure.alias("cnt")), metric))
+
+    closed = with_clock(job.until_end_of_input(views.stream), delay).groupBy(*period_keys(size), *keys).count()
+    job.each_step("counts", [views], delay, publish, totals=closed.select("window_end", "count"), output_mode="append")
     return job.run()
 
 
-def _views(job: Job, source: Source, *columns: str) -> DataFrame:
-    events = job.admit(typed_stream(job, source, BEHAVIOR), ["behavior", *columns])
-    return events.where(is_view()).select(*columns)
+def _views(job: Job, source: Source, *keys: str) -> Intake:
+    return admit(typed_stream(job, source, BEHAVIOR), ["behavior", *keys, "epoch_s"]).where(is_view())

@@ -6,18 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import storage
-from shoplens.analytics.trending import ITEM_WINDOWS, TOP_ITEMS, hot_items, item_views, register_sql_views
+from shoplens.analytics.trending import ITEM_WINDOWS, TOP_ITEMS, hot_items, item_views, rank_in_sql
 from shoplens.functions.events import filled, is_view
-from shoplens.functions.times import DAY, DISTANT_FUTURE, DISTANT_PAST, SHOP_UTC_OFFSET, local_day, local_midnight
-from shoplens.jobs.ingest import REDELIVERY, distinct_messages, typed_stream, without_good_lines
-from shoplens.operators.ranking import apply_changes, changes_between, ranking_reports, report_text, top_per_window
-from shoplens.operators.windows import SPAN, Windows, clip_spans, merge_spans, window_totals, with_span
+from shoplens.functions.times import (
+    DAY,
+    DISTANT_FUTURE,
+    DISTANT_PAST,
+    SHOP_UTC_OFFSET,
+    day_number,
+    local_day,
+    local_midnight,
+)
+from shoplens.jobs.ingest import first_deliveries, typed_source, typed_stream, unseen_offsets, without_good_lines
+from shoplens.operators.ranking import changes_between, ranking_reports, report_text, top_per_window
+from shoplens.operators.windows import SPAN, Windows, clip_spans, per_window, window_totals, with_span
 from shoplens.sources.feeds import BEHAVIOR
 from shoplens.sources.lines import malformed, parse_delimited, well_formed
-from shoplens.sources.streams import Source, stream_lines
+from shoplens.sources.streams import Source, stream_feed, stream_lines, stream_messages
+from shoplens.streaming.intake import Intake, admit, time_overflow
 from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.state import is_on_the_clock
-from shoplens.streaming.steps import Step, closing_spans, open_spans
+from shoplens.streaming.state import with_clock
+from shoplens.streaming.steps import Step, carry_spans, closing_spans, open_spans
+
+EVENTS_VIEW, COUNTS_VIEW = "behavior", "item_window_counts"
 
 _VIEW_FIELDS = ("behavior", "item_id", "epoch_s")
 
@@ -30,7 +41,7 @@ def hot_items_from_files(
     size: int = ITEM_WINDOWS.size,
     slide: int = ITEM_WINDOWS.slide,
     n: int = TOP_ITEMS,
-    delay: int = 0,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Rank items from raw behaviour lines: one final ranking per window in ``rankings``, and as text in ``reports``.
@@ -38,7 +49,7 @@ def hot_items_from_files(
     Malformed lines go to ``quarantine`` with their file name.
     """
     job = Job(spark, [source], output, mode, size=size, slide=slide, n=n)
-    return _rank_lines(job, stream_lines(spark, source, BEHAVIOR.layout), Windows(size, slide), n, delay, "append")
+    return _rank_lines(job, stream_lines(spark, source, BEHAVIOR.layout), Windows(size, slide), n, delay)
 
 
 def hot_items_from_topic(
@@ -49,19 +60,17 @@ def hot_items_from_topic(
     size: int = ITEM_WINDOWS.size,
     slide: int = ITEM_WINDOWS.slide,
     n: int = TOP_ITEMS,
-    delay: int = 0,
-    redelivery: int = REDELIVERY,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Rank items from a topic of behaviour lines, counting a redelivered message once.
 
-    Messages are remembered for ``redelivery`` seconds of broker time. Writes the tables of
-    :func:`hot_items_from_files`; the quarantine names partition and offset.
+    Writes the tables of :func:`hot_items_from_files`; the quarantine names partition and offset.
     """
     job = Job(spark, [source], output, mode, size=size, slide=slide, n=n)
-    messages = distinct_messages(spark, source, redelivery)
+    messages = stream_messages(spark, source)
     lines = messages.select("topic_partition", "msg_offset", F.col("payload").alias("line"))
-    return _rank_lines(job, lines, Windows(size, slide), n, delay, "update")
+    return _rank_lines(job, lines, Windows(size, slide), n, delay, unseen_offsets(source, messages))
 
 
 def hot_items_sql(
@@ -72,30 +81,65 @@ def hot_items_sql(
     size: int = ITEM_WINDOWS.size,
     slide: int = ITEM_WINDOWS.slide,
     n: int = TOP_ITEMS,
-    delay: int = 0,
+    events_view: str = EVENTS_VIEW,
+    counts_view: str = COUNTS_VIEW,
+    delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
-    """Offer the stream as the SQL views ``behavior`` and ``item_window_counts``, and log how its rankings change.
+    """Offer the events and their window counts as streaming SQL views, and log how a SQL ranking of them changes.
 
     The ``changelog`` follows the provisional rankings of open windows too. It applies in order of ``batch_id``,
-    retractions before additions (``is_add``), and ``rankings`` is what it leaves standing.
+    retractions before additions (``is_add``). ``rankings`` gets what it leaves standing of each window that closes.
     """
     job = Job(spark, [source], output, mode, size=size, slide=slide, n=n)
-    windows = Windows(size, slide)
-    register_sql_views(job.admit(typed_stream(job, source, BEHAVIOR), ["epoch_s"]), windows, delay)
-    views = spark.sql("SELECT item_id, epoch_s, 1L AS cnt FROM behavior WHERE behavior = 'pv' AND item_id IS NOT NULL")
+    windows, delay, source = Windows(size, slide), job.delay(delay), typed_source(job, source, BEHAVIOR)
+    events = stream_feed(spark, source.unpaced(), BEHAVIOR)
+    events.createOrReplaceTempView(events_view)
+    _streamed_counts(job, events, windows, delay).createOrReplaceTempView(counts_view)
 
-    changelog = job.append_table("changelog")
+    changelog, rankings = job.append_table("changelog"), job.append_table("rankings")
     job.add_view("changelog", changelog.history)
-    job.add_view("rankings", lambda: apply_changes(changelog.read()))
 
     def log_changes(step: Step) -> None:
         spans = open_spans(step, step.rows, windows, ["item_id"])
-        earlier_spans = clip_spans(step.held(like=spans), windows, after=F.lit(step.since))
-        changes = changes_between(_rank(earlier_spans, windows, n), _rank(spans, windows, n))
+        ranked = step.cache(rank_in_sql(_totals(spans, windows), windows, n))
+        changes = changes_between(step.held("provisional", ranked), ranked)
         changelog.write(step.batch_id, changes.repartition("window_end").sortWithinPartitions(*changes.columns))
+        is_closed = F.col("window_end") <= step.until
+        rankings.write(step.batch_id, ranked.where(is_closed))
+        step.hold("provisional", ranked.where(~is_closed))
+
+    job.each_step("changelog", [_counted_views(job, source)], delay, log_changes)
+    return job.run()
+
+
+def behavior_stream_sql(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    statement: str,
+    *,
+    size: int = ITEM_WINDOWS.size,
+    slide: int = ITEM_WINDOWS.slide,
+    counts_view: str = COUNTS_VIEW,
+    delay: int | None = None,
+    mode: Mode = Mode.FINISH,
+) -> Job:
+    """Run a SQL ``statement`` on the items' view counts as their windows close, and add its rows to ``results``.
+
+    The view has ``window_end``, ``item_id`` and ``cnt``. It always holds whole windows, each exactly once, so any
+    statement that treats windows separately, be it a ranking or a self-join, gives its result on the whole input.
+    """
+    job = Job(spark, [source], output, mode, size=size, slide=slide, statement=statement)
+    windows, results = Windows(size, slide), job.append_table("results")
+
+    def evaluate(step: Step) -> None:
+        counts = per_window(_totals(closing_spans(step, step.rows, windows, ["item_id"]), windows), windows)
+        # A streaming query has a session of its own, so this view is in no other job's way.
+        counts.createOrReplaceTempView(counts_view)
+        results.write(step.batch_id, counts.sparkSession.sql(statement))
 
-    job.each_step("changelog", job.until_end_of_input(views), delay, log_changes)
+    job.each_step("results", [_counted_views(job, source)], job.delay(delay), evaluate)
     return job.run()
 
 
@@ -112,17 +156,15 @@ def hot_items_live_board(
     """Keep a ``board`` of provisional rankings for the windows that hold ``as_of_s``, the latest view so far."""
     job = Job(spark, [source], output, mode, size=size, slide=slide, n=n)
     windows = Windows(size, slide)
-    views = item_views(job.admit(typed_stream(job, source, BEHAVIOR), _VIEW_FIELDS))
     board = job.snapshot_table("board")
 
     def refresh(step: Step) -> None:
         as_of = F.lit(step.until).cast("long")
-        spans = step.with_held(with_span(step.rows, windows).select("item_id", *SPAN, "cnt"))
-        current = step.cache(merge_spans(clip_spans(spans, windows, after=as_of), ["item_id"], cnt=F.sum("cnt")))
+        spans = carry_spans(step, with_span(step.rows, windows).select("item_id", *SPAN, "cnt"), ["item_id"])
+        current = clip_spans(spans, windows, after=as_of)
         board.write(step.batch_id, _rank(current, windows, n).withColumn("as_of_s", as_of))
-        step.hold(current)
 
-    job.each_step("board", views.select("item_id", "epoch_s", F.lit(1).cast("long").alias("cnt")), 0, refresh)
+    job.each_step("board", [_counted_views(job, source)], 0, refresh, ends=False)
     return job.run()
 
 
@@ -150,31 +192,51 @@ def hot_items_backfill(
     dated = storage.materialize(ranked.select(local_day(F.col("window_end") - 1, utc_offset).alias("local_day"), "*"))
 
     def is_chosen(day: str) -> bool:
-        return start <= local_midnight(date.fromisoformat(day), utc_offset) < end
+        return start <= day_number(day) * DAY - utc_offset < end
 
     storage.replace_partitions(dated, output, "local_day", also_if_empty=is_chosen)
     return spark.read.schema(dated.schema).parquet(output).select(*dated.columns)
 
 
-def _rank_lines(job: Job, lines: DataFrame, windows: Windows, n: int, delay: int, output_mode: str) -> Job:
+def _counted_views(job: Job, source: Source) -> Intake:
+    views = admit(typed_stream(job, source, BEHAVIOR), _VIEW_FIELDS).then(item_views)
+    return views.select("item_id", "epoch_s", F.lit(1).cast("long").alias("cnt"))
+
+
+def _streamed_counts(job: Job, events: DataFrame, windows: Windows, delay: int | None) -> DataFrame:
+    """Every item's count per window, as a stream for other readers. The end of the job's input closes it too."""
+    spans = with_span(admit(events, _VIEW_FIELDS).then(item_views).stream, windows).select("item_id", *SPAN)
+    # The clock follows the window ends, which run up to one window size ahead of the events.
+    trailing = None if delay is None else delay + windows.size
+    ends = with_clock(job.until_end_of_input(per_window(spans, windows)), trailing, "window_end")
+    return ends.groupBy("clock", "window_end", "item_id").agg(F.count("*").alias("cnt")).drop("clock")
+
+
+def _rank_lines(
+    job: Job, lines: DataFrame, windows: Windows, n: int, delay: int | None, unseen: DataFrame | None = None
+) -> Job:
     rankings, reports = job.append_table("rankings"), job.append_table("reports", "text")
     quarantine = job.append_table("quarantine")
     origin = lines.drop("split_start").columns
 
     def publish(step: Step) -> None:
-        quarantine.write(step.batch_id, malformed(step.rows).select(*origin, "reason"))
-        views = well_formed(step.rows).where(is_view()).select("item_id", "epoch_s", F.lit(1).alias("cnt"))
+        new_lines = step.rows if unseen is None else step.cache(first_deliveries(step))
+        quarantine.write(step.batch_id, malformed(new_lines).select(*origin, "reason"))
+        views = well_formed(new_lines).where(is_view()).select("item_id", "epoch_s", F.lit(1).alias("cnt"))
         ranked = step.cache(_rank(closing_spans(step, views, windows, ["item_id"]), windows, n))
         rankings.write(step.batch_id, ranked)
         reports.write(step.batch_id, report_text(ranking_reports(ranked, "item_id", "Item")))
 
-    reason = F.coalesce("reason", F.when(~is_on_the_clock(F.col("epoch_s")), "time_out_of_range"))
-    parsed = without_good_lines(parse_delimited(lines, BEHAVIOR).withColumn("reason", reason))
+    parsed = parse_delimited(lines, BEHAVIOR).withColumn("reason", F.coalesce("reason", time_overflow()))
     trusted_time = F.when(~filled("reason"), F.col("epoch_s")).alias("epoch_s")
-    rows = parsed.select(*origin, "reason", "behavior", "item_id", trusted_time)
-    job.each_step("rankings", job.until_end_of_input(rows), delay, publish, output_mode, cache=True)
+    rows = without_good_lines(parsed).select(*origin, "reason", "behavior", "item_id", trusted_time)
+    job.each_step("rankings", [Intake(rows)], job.delay(delay), publish, totals=unseen)
     return job.run()
 
 
+def _totals(spans: DataFrame, windows: Windows) -> DataFrame:
+    return window_totals(spans, windows, ["item_id"], cnt=F.sum("cnt"))
+
+
 def _rank(spans: DataFrame, windows: Windows, n: int) -> DataFrame:
-    return top_per_window(window_totals(spans, windows, ["item_id"], cnt=F.sum("cnt")), windows, "item_id", "cnt", n)
+    return top_per_window(_totals(spans, windows), windows, "item_id", "cnt", n)

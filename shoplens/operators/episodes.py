@@ -3,7 +3,7 @@
 Every start depends on the one before, which no window function can express. The seconds of a key are therefore
 folded in blocks of time. All that a block passes on is when its last episode ends, and only the block's first seconds
 can be claimed by such an episode. So each block works out in parallel what it would pass on in each of those few
-cases, and only these small tables are chained per key.
+cases. These small tables are chained in groups of bounded size, and a group is again such a table for the level above.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,16 +11,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.times import DISTANT_PAST, HOUR, floor_to
+from shoplens.functions.times import DISTANT_PAST, HOUR, floor_div
 
 _EPISODES_PER_BLOCK = 8
+_LINKS_PER_CHAIN = 256
 _PAGE = 64
 
 
-def with_episode_start(seconds: DataFrame, keys: Sequence[str], length: int, block: int | None = None) -> DataFrame:
+def with_episode_start(
+    seconds: DataFrame, keys: Sequence[str], length: int, block: int | None = None, events: DataFrame | None = None
+) -> DataFrame:
     """Add ``opened_s``; an episode holds the events with ``opened_s <= epoch_s < opened_s + length``.
 
     ``seconds`` has one row per key and ``epoch_s``, neither null, so a block never gathers more than ``block`` rows.
+    Their span of time is measured at once, on the ``events`` that they come from if those are cheaper to read.
     """
     block = block or max(HOUR, _EPISODES_PER_BLOCK * length)
     if not 0 < length <= block:
@@ -30,38 +34,55 @@ def with_episode_start(seconds: DataFrame, keys: Sequence[str], length: int, blo
         return F.when(second >= end, second + length).otherwise(end)
 
     row = F.struct("epoch_s", *seconds.drop(*keys, "epoch_s").columns)
-    block_start = F.coalesce(floor_to(F.col("epoch_s"), block), F.lit(DISTANT_PAST))
-    blocks = seconds.groupBy(*keys, block_start.alias("_block")).agg(F.sort_array(F.collect_list(row)).alias("_rows"))
-    entered = blocks.join(_overhangs(blocks, keys, length, block, end_after), [*keys, "_block"], "left")
+    number = F.coalesce(floor_div(F.col("epoch_s"), block), F.lit(0))
+    blocks = seconds.groupBy(*keys, number.alias("_number")).agg(F.sort_array(F.collect_list(row)).alias("_rows"))
+    first, last = (time or 0 for time in (events or seconds).agg(F.min("epoch_s"), F.max("epoch_s")).first())
+    overhangs = _overhangs(_links(blocks, keys, length, block, end_after), keys, last // block - first // block + 1)
+    entered = blocks.join(overhangs, [*keys, "_number"], "left")
 
-    ends = F.slice(_scan(F.col("_rows.epoch_s"), F.coalesce("_overhang", "_block"), end_after), 2, block)
+    ends = F.slice(_scan(F.col("_rows.epoch_s"), F.coalesce("_overhang", F.lit(DISTANT_PAST)), end_after), 2, block)
     spread = entered.withColumn("_ends", ends).select(*keys, F.inline(F.arrays_zip("_rows", "_ends")))
     return spread.select(*keys, "_rows.*", (F.col("_ends") - length).alias("opened_s"))
 
 
-def _overhangs(
+def _links(
     blocks: DataFrame, keys: Sequence[str], length: int, block: int, end_after: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """For the blocks that an earlier episode reaches into, the end of that episode."""
-    times, start = F.col("_rows.epoch_s"), F.col("_block")
+    """For each block that an episode may enter or leave, the end that it passes on if it is free from some second."""
+    times, start = F.col("_rows.epoch_s"), F.col("_number") * block
     near_an_edge = (F.array_min(times) < start + length) | (F.array_max(times) > start + (block - length))
     cases = F.array_append(F.filter(times, lambda time: time < start + length), start + length)
-    outcomes = F.transform(
-        cases, lambda case: F.struct(case.alias("free_from"), F.aggregate(times, case, end_after).alias("passes_on"))
-    )
-    chains = (
-        blocks.where(near_an_edge)
-        .select(*keys, F.struct("_block", outcomes.alias("outcomes")).alias("_link"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_link")).alias("_links"))
-    )
+    outcomes = _outcomes(cases, lambda case: F.aggregate(times, case, end_after))
+    return blocks.where(near_an_edge).select(*keys, "_number", outcomes)
+
 
-    def pass_on(end: Column, link: Column) -> Column:
-        return F.filter(link["outcomes"], lambda outcome: outcome["free_from"] >= end)[0]["passes_on"]
+def _outcomes(cases: Column, passes_on: Callable[[Column], Column]) -> Column:
+    table = F.transform(cases, lambda case: F.struct(case.alias("free_from"), passes_on(case).alias("passes_on")))
+    return table.alias("outcomes")
 
-    chained = chains.withColumn("_overhang", _scan(F.col("_links"), F.lit(DISTANT_PAST), pass_on))
-    overhangs = chained.select(*keys, F.inline(F.arrays_zip("_links", "_overhang")))
-    return overhangs.select(*keys, "_links._block", "_overhang").where(F.col("_overhang") > F.col("_block"))
+
+def _pass_on(end: Column, link: Column) -> Column:
+    return F.filter(link["outcomes"], lambda outcome: outcome["free_from"] >= end)[0]["passes_on"]
+
+
+def _overhangs(links: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
+    """For each link, the end of the last episode before it. Links have at most ``span`` consecutive numbers."""
+    is_top = span <= _LINKS_PER_CHAIN
+    chain = F.lit(0) if is_top else floor_div(F.col("_number"), _LINKS_PER_CHAIN)
+    chains = links.groupBy(*keys, chain.alias("_chain")).agg(
+        F.sort_array(F.collect_list(F.struct("_number", "outcomes"))).alias("_links")
+    )
+    if is_top:
+        entered = chains.withColumn("_overhang", F.lit(DISTANT_PAST))
+    else:
+        cases = F.col("_links")[0]["outcomes"]["free_from"]
+        whole = _outcomes(cases, lambda case: F.aggregate("_links", case, _pass_on))
+        as_links = chains.select(*keys, F.col("_chain").alias("_number"), whole)
+        above = _overhangs(as_links, keys, span // _LINKS_PER_CHAIN + 2)
+        entered = chains.join(above.withColumnRenamed("_number", "_chain"), [*keys, "_chain"])
+    ends = F.slice(_scan(F.col("_links"), F.col("_overhang"), _pass_on), 1, F.size("_links"))
+    spread = entered.withColumn("_overhang", ends).select(*keys, F.inline(F.arrays_zip("_links", "_overhang")))
+    return spread.select(*keys, "_links._number", "_overhang")
 
 
 def _scan(items: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:

@@ -12,7 +12,7 @@ from shoplens.operators.windows import SPAN, Windows, cut_spans, per_window
 _WINDOWS_PER_HEAT = 12
 
 
-def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+def top_n(rows: DataFrame, groups: Sequence[Column | str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 as ``rank_no``.
 
     Spark cuts each group down to ``n`` rows per task before the shuffle, so large groups cost no more than small
@@ -29,19 +29,25 @@ def top_n(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
     return first_rows(rows, *groups)
 
 
-def top_per_window(
-    totals: DataFrame, windows: Windows, key: str, measure: str, n: int, groups: Sequence[str] = ()
+def contenders(
+    totals: DataFrame, windows: Windows, order: Sequence[Column | str], n: int, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Rank the keys of every window by ``measure`` descending, then by ``key``, and keep ``n``.
+    """Expand into single windows only those ``totals`` that can be among the first ``n`` of one.
 
     ``totals`` are spans from :func:`shoplens.operators.windows.window_totals`. Spans over the very same windows
     meet in a heat first: one that ``n`` others beat there is beaten in each of its windows. What is left to expand
-    into single windows then depends on the length of time alone, however many keys there are.
+    then depends on the length of time alone, however many keys there are.
     """
-    order = [F.desc(measure), key]
     heats = cut_spans(totals, windows, _WINDOWS_PER_HEAT * windows.slide)
-    finalists = top_n(heats, [*groups, *SPAN], order, n).drop("rank_no")
-    ranked = top_n(per_window(finalists, windows), [*groups, "window_end"], order, n)
+    return per_window(top_n(heats, [*groups, *SPAN], order, n).drop("rank_no"), windows)
+
+
+def top_per_window(
+    totals: DataFrame, windows: Windows, key: str, measure: str, n: int, groups: Sequence[str] = ()
+) -> DataFrame:
+    """Rank the keys of every window by ``measure`` descending, then by ``key``, and keep ``n``."""
+    order = [F.desc(measure), key]
+    ranked = top_n(contenders(totals, windows, order, n, groups), [*groups, "window_end"], order, n)
     return ranked.select("window_end", "rank_no", *totals.drop(*SPAN).columns)
 
 

@@ -84,5 +84,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return HotKeys.find(rows, keys).join(rows, table, how)
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side. It is salted there, and its partners are copied."""
+    in_left, salts = HotKeys.find(left, keys), []
+    only_in_right = HotKeys(keys, sorted(set(HotKeys.find(right, keys).hashes) - set(in_left.hashes)))
+    if in_left:
+        salts.append(f"{SALT}_of_left")
+        left = in_left.salted(left).withColumnRenamed(SALT, *salts)
+        right = in_left.replicated(right).withColumnRenamed(SALT, *salts)
+    if only_in_right:
+        salts.append(SALT)
+        left, right = only_in_right.replicated(left), only_in_right.salted(right)
+    if salts:
+        # Few rows can make many pairs, so Spark must not merge the partitions for being small.
+        left, right = (side.repartition(shuffle_partitions(side.sparkSession), *keys, *salts) for side in (left, right))
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from shoplens.operators.ranking import top_n
 from shoplens.operators.skew import HotKeys, shuffle_partitions
+from shoplens.storage import materialize
 
 EVENT_ORDER = ("epoch_s", "seq")
 
@@ -79,6 +80,10 @@ class Timeline:
     def where(self, condition: Column) -> "Timeline":
         return self._each_part(lambda rows: rows.where(condition))
 
+    def with_hot_rows_stored(self) -> "Timeline":
+        """Compute the hot keys' rows once. Every further stage reads them two or three times."""
+        return replace(self, sliced=materialize(self.sliced)) if self.hot_keys else self
+
     def nearby(self, columns: Callable[[WindowSpec], Columns], behind: int = 0, ahead: int = 0) -> "Timeline":
         """Add window expressions that reach at most ``behind`` rows back and ``ahead`` rows forward."""
         reach = {False: behind, True: ahead}

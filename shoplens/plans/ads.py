@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.analytics import ads
 from shoplens.jobs import ads as jobs
 from shoplens.models import click_fraud
-from shoplens.plans.replay import replay, run_job
+from shoplens.plans.replay import run_job
 from shoplens.sources.feeds import AD_CLICKS, BEHAVIOR, FRAUD_VERDICTS
 from shoplens.sources.streams import Source
 from shoplens.storage import scratch_folder
@@ -13,17 +13,17 @@ from shoplens.storage import scratch_folder
 
 def ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour's ad clicks per province, every five minutes."""
-    return replay(jobs.ad_clicks_by_province, spark, data_dir, AD_CLICKS).table("counts")
+    return run_job(jobs.ad_clicks_by_province, spark, data_dir, AD_CLICKS).table("counts")
 
 
 def click_blacklist_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warnings about more than 100 clicks a day, as the streaming click job raises them."""
-    return replay(jobs.ad_clicks_by_province, spark, data_dir, AD_CLICKS).table("blacklist")
+    return run_job(jobs.click_blacklist, spark, data_dir, AD_CLICKS).table("blacklist")
 
 
 def capped_ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 clicks of each user on each ad per local day."""
-    return replay(jobs.capped_ad_clicks, spark, data_dir, AD_CLICKS).table("passed")
+    return run_job(jobs.capped_ad_clicks, spark, data_dir, AD_CLICKS).table("passed")
 
 
 def blocked_user_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,11 @@ def ad_billing_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.daily_billing(AD_CLICKS.read(spark, data_dir))
 
 
+def click_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What other daily click limits would catch, miss and cost, by the analysts' verdicts."""
+    return ads.limit_backtest(AD_CLICKS.read(spark, data_dir), FRAUD_VERDICTS.read(spark, data_dir))
+
+
 def ad_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the buyer's last eligible ad click of the preceding day."""
     return ads.attribute_purchases(BEHAVIOR.read(spark, data_dir), AD_CLICKS.read(spark, data_dir))

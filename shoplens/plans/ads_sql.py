@@ -50,3 +50,20 @@ PURCHASE_ATTRIBUTION = f"""
       ON click.user_id = buy.user_id AND click.epoch_s BETWEEN buy.epoch_s - 86400 AND buy.epoch_s
     QUALIFY row_number() OVER (PARTITION BY buy.seq ORDER BY click.epoch_s DESC, click.seq DESC) = 1
 """
+
+LIMIT_BACKTEST = f"""
+    WITH tallies AS (SELECT user_id, count(*) AS tally FROM {_NUMBERED} GROUP BY user_id, ad_id, local_day),
+    peaks AS (SELECT max(tally) AS peak, is_fraud FROM tallies LEFT JOIN click_reviews USING (user_id)
+              GROUP BY user_id, is_fraud)
+    SELECT *, fraud_listed / nullif(fraud_listed + honest_listed, 0) AS fraud_precision,
+           fraud_listed / nullif(fraud_listed + fraud_missed, 0) AS fraud_recall
+    FROM (
+        SELECT click_limit,
+               (SELECT count(*) FROM peaks WHERE peak > click_limit) AS listed_users,
+               (SELECT coalesce(sum(greatest(tally - click_limit, 0)), 0) FROM tallies)::BIGINT AS dropped_clicks,
+               (SELECT count(*) FROM peaks WHERE peak > click_limit AND is_fraud) AS fraud_listed,
+               (SELECT count(*) FROM peaks WHERE peak > click_limit AND NOT is_fraud) AS honest_listed,
+               (SELECT count(*) FROM peaks WHERE peak <= click_limit AND is_fraud) AS fraud_missed
+        FROM (SELECT peak AS click_limit FROM peaks UNION SELECT 100)
+    )
+"""

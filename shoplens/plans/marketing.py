@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.analytics import marketing
 from shoplens.jobs import marketing as jobs
-from shoplens.plans.replay import replay
+from shoplens.plans.replay import run_job
 from shoplens.sources.feeds import MARKETING
 
 
 def marketing_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour's promotion events by channel and behaviour, every five seconds."""
-    return replay(jobs.marketing_by_channel, spark, data_dir, MARKETING).table("counts")
+    return run_job(jobs.marketing_by_channel, spark, data_dir, MARKETING).table("counts")
 
 
 def marketing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the last hour's promotion events, every five seconds."""
-    return replay(jobs.marketing_totals, spark, data_dir, MARKETING).table("counts")
+    return run_job(jobs.marketing_totals, spark, data_dir, MARKETING).table("counts")
 
 
 def channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,35 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.analytics import orders, payments
 from shoplens.jobs import orders as order_jobs
 from shoplens.jobs import payments as payment_jobs
-from shoplens.plans.replay import replay
+from shoplens.plans.replay import run_job
 from shoplens.sources.feeds import ORDERS, RECEIPTS
 
 
 def order_pay_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order creation, paid within fifteen minutes or timed out."""
-    job = replay(order_jobs.order_pay_timeouts, spark, data_dir, ORDERS)
+    job = run_job(order_jobs.order_pay_timeouts, spark, data_dir, ORDERS)
     return job.table("paid").unionByName(job.table("timeouts"))
 
 
 def order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's one outcome: paid, paid late, paid without a creation, or timed out."""
-    return replay(order_jobs.order_status, spark, data_dir, ORDERS).table("outcomes")
+    return run_job(order_jobs.order_status, spark, data_dir, ORDERS).table("outcomes")
 
 
 def order_status_with_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order outcomes that are settled for good one minute after the deadline."""
-    return replay(order_jobs.order_status_with_grace, spark, data_dir, ORDERS).table("outcomes")
+    return run_job(order_jobs.order_status_with_grace, spark, data_dir, ORDERS).table("outcomes")
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and receipts matched one to one, with the leftovers of both sides."""
-    job = replay(payment_jobs.payment_reconciliation, spark, data_dir, ORDERS, RECEIPTS)
+    job = run_job(payment_jobs.payment_reconciliation, spark, data_dir, ORDERS, RECEIPTS)
     return reduce(DataFrame.unionByName, map(job.table, payment_jobs.RECONCILIATION_TABLES.values()))
 
 
 def payment_receipt_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with every receipt from three seconds before to five seconds after it."""
-    return replay(payment_jobs.payment_receipt_join, spark, data_dir, ORDERS, RECEIPTS).table("pairs")
+    return run_job(payment_jobs.payment_receipt_join, spark, data_dir, ORDERS, RECEIPTS).table("pairs")
 
 
 def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def too_late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page requests that the ranking job sets aside because all their windows have shut."""
-    return run_job(jobs.hot_pages, spark, data_dir, ACCESS_LINES).table("too_late")
+    return run_job(jobs.too_late_requests, spark, data_dir, ACCESS_LINES).table("too_late")
 
 
 def url_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 from shoplens.sources.feeds import Feed
 from shoplens.sources.streams import Source
 from shoplens.storage import scratch_folder
-from shoplens.streaming.job import Job
-from shoplens.streaming.state import UNTIL_END_OF_INPUT
 
 Result = TypeVar("Result")
 
@@ -18,8 +16,3 @@ def run_job(job: Callable[..., Result], spark: SparkSession, data_dir: str, *fee
     """Run ``job`` over the whole ``feeds`` of ``data_dir``, into a fresh output folder."""
     sources = (Source(feed.path(data_dir)) for feed in feeds)
     return job(spark, *sources, scratch_folder(spark, job.__name__), **settings)
-
-
-def replay(job: Callable[..., Job], spark: SparkSession, data_dir: str, *feeds: Feed, **settings) -> Job:
-    """Run an event-time job so that it waits for every row, since stored rows may come in any order."""
-    return run_job(job, spark, data_dir, *feeds, delay=UNTIL_END_OF_INPUT, **settings)

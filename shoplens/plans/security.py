@@ -6,33 +6,33 @@ from shoplens.analytics import logins, risk
 from shoplens.jobs import alerts
 from shoplens.jobs import logins as jobs
 from shoplens.models import login_anomaly
-from shoplens.plans.replay import replay
+from shoplens.plans.replay import run_job
 from shoplens.sources.feeds import AD_CLICKS, LOGINS, ORDERS
 
 
 def login_fail_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed logins that directly follow another within two seconds."""
-    return replay(jobs.login_fail_pairs, spark, data_dir, LOGINS).table("warnings")
+    return run_job(jobs.login_fail_pairs, spark, data_dir, LOGINS).table("warnings")
 
 
 def login_fail_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three failed logins in a row in under five seconds."""
-    return replay(jobs.login_fail_runs, spark, data_dir, LOGINS).table("warnings")
+    return run_job(jobs.login_fail_runs, spark, data_dir, LOGINS).table("warnings")
 
 
 def login_fail_bursts_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-second bursts of failed logins, as the streaming detector reports them."""
-    return replay(jobs.login_fail_bursts, spark, data_dir, LOGINS).table("warnings")
+    return run_job(jobs.login_fail_bursts, spark, data_dir, LOGINS).table("warnings")
 
 
 def ip_spraying_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that fail to log in to ten or more accounts within an hour."""
-    return replay(jobs.ip_spraying_alerts, spark, data_dir, LOGINS).table("alerts")
+    return run_job(jobs.ip_spraying_alerts, spark, data_dir, LOGINS).table("alerts")
 
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of the click, login and order detectors in one table."""
-    return replay(alerts.alert_feed, spark, data_dir, AD_CLICKS, LOGINS, ORDERS).table("alerts")
+    return run_job(alerts.alert_feed, spark, data_dir, AD_CLICKS, LOGINS, ORDERS).table("alerts")
 
 
 def login_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

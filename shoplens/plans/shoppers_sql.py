@@ -49,3 +49,24 @@ CATEGORY_FORECAST = f"""
     SELECT category_id, t + 86400 AS window_end, if(a + b * y < 1e-9, 0, a + b * y) AS forecast
     FROM series JOIN fits USING (category_id) WHERE t > (SELECT max(t) - 86400 FROM counts)
 """
+
+VIEWED_TOGETHER = """
+    WITH seen AS (
+        SELECT DISTINCT user_id, item_id, epoch_s FROM behavior_events
+        WHERE behavior = 'pv' AND user_id IS NOT NULL AND item_id IS NOT NULL AND epoch_s IS NOT NULL
+    ), audiences AS (
+        SELECT item_id, count(DISTINCT user_id) AS viewers FROM seen GROUP BY ALL
+    ), related AS (
+        SELECT one.item_id, other.item_id AS related_item_id, count(DISTINCT user_id) AS shared_users
+        FROM seen one JOIN seen other USING (user_id)
+        WHERE one.item_id != other.item_id AND abs(one.epoch_s - other.epoch_s) <= 1800
+        GROUP BY ALL HAVING shared_users >= 2
+    ), scored AS (
+        SELECT related.*, shared_users / (a.viewers + b.viewers - shared_users) AS similarity
+        FROM related JOIN audiences a USING (item_id) JOIN audiences b ON b.item_id = related_item_id
+    )
+    SELECT item_id,
+           row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, related_item_id)::INTEGER AS rank_no,
+           related_item_id, shared_users, similarity
+    FROM scored QUALIFY rank_no <= 10
+"""

@@ -9,7 +9,7 @@ from shoplens.analytics import audience, traffic
 from shoplens.analytics.traffic_table import TrafficTable
 from shoplens.jobs import summaries
 from shoplens.jobs import traffic as jobs
-from shoplens.plans.replay import replay, run_job
+from shoplens.plans.replay import run_job
 from shoplens.sources.feeds import BEHAVIOR
 from shoplens.storage import scratch_folder
 
@@ -18,27 +18,27 @@ _LOADS = 3
 
 def page_views_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per hour."""
-    return replay(jobs.page_views, spark, data_dir, BEHAVIOR).table("counts")
+    return run_job(jobs.page_views, spark, data_dir, BEHAVIOR).table("counts")
 
 
 def unique_visitors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct viewers per hour."""
-    return replay(jobs.unique_visitors, spark, data_dir, BEHAVIOR).table("counts")
+    return run_job(jobs.unique_visitors, spark, data_dir, BEHAVIOR).table("counts")
 
 
 def bitmap_visitors_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewers per hour, counted as the set bits of a hashed bitmap."""
-    return replay(jobs.bitmap_visitors, spark, data_dir, BEHAVIOR).table("counts")
+    return run_job(jobs.bitmap_visitors, spark, data_dir, BEHAVIOR).table("counts")
 
 
 def sliding_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct viewers of the last hour, every five minutes."""
-    return replay(jobs.sliding_visitors, spark, data_dir, BEHAVIOR).table("counts")
+    return run_job(jobs.sliding_visitors, spark, data_dir, BEHAVIOR).table("counts")
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, which end after thirty idle minutes."""
-    return replay(jobs.user_sessions, spark, data_dir, BEHAVIOR).table("sessions")
+    return run_job(jobs.user_sessions, spark, data_dir, BEHAVIOR).table("sessions")
 
 
 def page_views_from_partials(spark: SparkSession, data_dir: str) -> DataFrame:

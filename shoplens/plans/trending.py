@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.analytics import trending
 from shoplens.jobs import trending as jobs
-from shoplens.plans.replay import replay, run_job
+from shoplens.operators.ranking import apply_changes
+from shoplens.plans.replay import run_job
 from shoplens.sources.feeds import BEHAVIOR, BEHAVIOR_TOPIC, FEED_LINES
-from shoplens.streaming.state import UNTIL_END_OF_INPUT
 
 
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,18 +21,23 @@ def hot_items_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding top five items, streamed from raw behaviour lines."""
-    return replay(jobs.hot_items_from_files, spark, data_dir, FEED_LINES).table("rankings")
+    return run_job(jobs.hot_items_from_files, spark, data_dir, FEED_LINES).table("rankings")
 
 
 def hot_items_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding top five items, streamed from topic messages."""
-    job = replay(jobs.hot_items_from_topic, spark, data_dir, BEHAVIOR_TOPIC, redelivery=UNTIL_END_OF_INPUT)
-    return job.table("rankings")
+    return run_job(jobs.hot_items_from_topic, spark, data_dir, BEHAVIOR_TOPIC).table("rankings")
 
 
 def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding top five items that the changelog of the streaming SQL views leaves standing."""
-    return replay(jobs.hot_items_sql, spark, data_dir, BEHAVIOR).table("rankings")
+    return apply_changes(run_job(jobs.hot_items_sql, spark, data_dir, BEHAVIOR).table("changelog").drop("batch_id"))
+
+
+def behavior_stream_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few items hold most of each window's views, by a SQL statement that runs on the stream."""
+    job = run_job(jobs.behavior_stream_sql, spark, data_dir, BEHAVIOR, statement=trending.CONCENTRATION_SQL)
+    return job.table("results")
 
 
 def hot_items_live_board(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,3 +68,15 @@ _GAINS = f"""
 RISING_ITEMS = f"""
     SELECT window_end, rank_no, item_id, cnt, previous_cnt, gain FROM {ranked(_GAINS, "gain DESC, item_id", 5)}
 """
+
+ATTENTION_CONCENTRATION = f"""
+    SELECT window_end, total::BIGINT AS views, count(*) AS items,
+           count(*) FILTER (100 * ahead < 50 * total) AS items_for_50,
+           count(*) FILTER (100 * ahead < 90 * total) AS items_for_90
+    FROM (
+        SELECT window_end, sum(cnt) OVER (PARTITION BY window_end) AS total,
+               sum(cnt) OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) - cnt AS ahead
+        FROM ({ITEM_VIEW_COUNTS})
+    )
+    GROUP BY window_end, total
+"""

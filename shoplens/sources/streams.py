@@ -12,6 +12,9 @@ from shoplens.sources.feeds import BEHAVIOR_TOPIC, FEED_LINES, Feed
 
 _FORMATS = ("parquet", "orc", "json", "text", "kafka", "socket")
 
+# Spark would silently skip a new file that is dated more than a week before the newest, as in a backfill.
+_FILE_OPTIONS = {"maxFileAge": "3650000d"}
+
 
 @dataclass(frozen=True)
 class Source:
@@ -40,7 +43,11 @@ class Source:
     @property
     def is_paced(self) -> bool:
         """Whether an option such as ``maxFilesPerTrigger`` keeps a micro-batch from reading all there is."""
-        return any(name.lower().endswith("pertrigger") for name in self.options)
+        return self != self.unpaced()
+
+    def unpaced(self) -> "Source":
+        unlimited = {name: value for name, value in self.options.items() if not name.lower().endswith("pertrigger")}
+        return replace(self, options=unlimited)
 
     def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """Read all of a typed table at once."""
@@ -53,7 +60,8 @@ class Source:
             # File streams take folders and patterns, so a single file is named by a pattern that only it matches.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        return spark.readStream.load(path, self.format, schema, **self.options)
+        options = {**_FILE_OPTIONS, **self.options} if path else self.options
+        return spark.readStream.load(path, self.format, schema, **options)
 
 
 def stream_feed(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 import tempfile
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from shoplens.session import is_local
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a fresh folder under ``spark.checkpoint.dir``.
@@ -53,7 +55,7 @@ def replace_partitions(
         written = rows.agg(F.collect_set(F.col(column).cast("string"))).first()[0]
         for name in list_names(rows.sparkSession, path):
             key, _, value = name.partition("=")
-            if key == column and value not in written and also_if_empty(value):
+            if key == column and value not in (*written, _NULL_PARTITION) and also_if_empty(value):
                 rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{name}")
 
 
@@ -67,12 +69,17 @@ class WorkFolders:
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self._spark = spark
-        self._parent = parent
+        self.parent = parent
         self._made: set[str] = set()
 
     def fresh(self, label: str) -> str:
-        folder = f"{self._parent}/{label}-{uuid.uuid4().hex}"
-        self._made.add(folder)
+        return self.named(f"{label}-{uuid.uuid4().hex}")
+
+    def named(self, name: str) -> str:
+        """A folder that is about to be written. It counts as made here only if it does not exist yet."""
+        folder = f"{self.parent}/{name}"
+        if not exists(self._spark, folder):
+            self._made.add(folder)
         return folder
 
     def discard(self, *folders: str) -> None:
@@ -81,6 +88,9 @@ class WorkFolders:
             files.delete(location, True)
             self._made.remove(folder)
 
+    def keep_only(self, names: Iterable[str]) -> None:
+        self.discard(*self._made.difference(f"{self.parent}/{name}" for name in names))
+
 
 class RecentFolders:
     """Keeps the newest few of a series of working folders. It only ever removes folders that it saw being made."""
@@ -124,6 +134,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     files, location = _locate(spark, folder)

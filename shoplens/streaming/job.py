@@ -1,25 +1,25 @@
 """A job: a few streaming queries that share an output folder and start, finish and resume together."""
 
-import logging
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 from enum import StrEnum
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens import storage
-from shoplens.functions.events import all_of, filled
+from shoplens.functions.times import DISTANT_FUTURE, DISTANT_PAST
 from shoplens.session import session_settings
 from shoplens.sources.streams import Source
-from shoplens.streaming.state import END_OF_INPUT, is_on_the_clock
-from shoplens.streaming.steps import MicroBatch, Step, in_event_time
-from shoplens.streaming.tables import AppendTable, SnapshotTable, UpsertTable, prints_to_console
-
-_log = logging.getLogger(__name__)
+from shoplens.streaming.intake import Intake
+from shoplens.streaming.state import END_OF_INPUT
+from shoplens.streaming.steps import MicroBatch, Step
+from shoplens.streaming.tables import AppendTable, SnapshotTable, UpsertTable
 
 # Session setting: the pause between micro-batches of a job that keeps running.
 TRIGGER_INTERVAL = "spark.shoplens.triggerInterval"
@@ -35,8 +35,13 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# With one stateful operator per query, Spark judges lateness by the same watermark as the step that reports late rows.
+_STREAM_SETTINGS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 _SETTINGS_LOCK = threading.Lock()
 
+# A step's inputs travel in one stream, and this column tells them apart: the intakes by number, and these two.
+_PART, _MARKER, _TOTALS = "_part", -1, -2
+
 
 class Mode(StrEnum):
     """How far a run goes.
@@ -54,16 +59,20 @@ class Job:
     """Collects a job's queries and tables, and runs them. Progress is kept in ``<output>/_checkpoints``.
 
     ``fixed`` are the settings that give stored state and results their meaning. A later run must repeat them.
+    ``progress`` gathers Spark's reports on the latest micro-batches of the queries that have stopped.
     """
 
     def __init__(self, spark: SparkSession, sources: Sequence[Source], output: str, mode: Mode, **fixed) -> None:
         self.spark = spark
         self.output = output
         self.mode = Mode(mode)
+        if self.mode is not Mode.FOLLOW and any(source.format == "socket" for source in sources):
+            raise ValueError("a socket has no stored lines to catch up on or finish; use the mode 'follow'")
+        self.progress: list[dict] = []
         self._is_paced = any(source.is_paced for source in sources)
         self._checkpoints = f"{output}/_checkpoints"
         self._fixed = fixed
-        self._awaits_end = False
+        self._marker: DataFrame | None = None
         self._readers: dict[str, Callable[[], DataFrame]] = {}
         self._writers: dict[str, DataStreamWriter] = {}
         self._queries: list[StreamingQuery] = []
@@ -86,41 +95,25 @@ class Job:
     def snapshot_table(self, name: str) -> AppendTable:
         return self._register(name, SnapshotTable(self.spark, f"{self.output}/{name}"))
 
-    def admit(self, rows: DataFrame, needs: Sequence[str], name: str = "quarantine", **rules: Column) -> DataFrame:
-        """Pass the rows that have all ``needs`` and a usable time, and that meet the ``rules``.
-
-        The others go to the table ``name`` with a ``reason``, such as ``missing_user_id`` or the broken rule's name.
-        """
-        time = F.col("epoch_s") if "epoch_s" in rows.columns else F.col("epoch_ms") / 1000
-        checks = {f"missing_{column}": filled(column) for column in needs}
-        checks.update(rules, time_out_of_range=is_on_the_clock(time))
-        reason = F.coalesce(*(F.when(~check, reason) for reason, check in checks.items()))
-        self.append(name, rows.withColumn("reason", reason).where(filled("reason")))
-        return rows.where(all_of(checks.values()))
+    def delay(self, given: int | None, usual: int = 0) -> int | None:
+        """How long this run waits for late events. Unless told otherwise, one that finishes waits for them all."""
+        if given is None:
+            return None if self.mode is Mode.FINISH else usual
+        if given < 0:
+            raise ValueError("a delay cannot be negative")
+        return given
 
     def until_end_of_input(self, rows: DataFrame) -> DataFrame:
-        """Follow ``rows`` with one row from the far future once the input is complete, to flush every watermark."""
-        self._awaits_end = True
-        marker = self.spark.readStream.text(f"{self._checkpoints}/end_of_input/*.json")
-        return rows.unionByName(marker.select(F.lit(END_OF_INPUT).alias("epoch_s")), allowMissingColumns=True)
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Write a stream of final rows to the table ``name``, exactly once."""
-        path = f"{self.output}/{name}"
-        self._writers[name] = rows.writeStream.format("parquet").option("path", path)
-        self.add_view(name, lambda: self.spark.read.schema(rows.schema).parquet(path))
-        if prints_to_console(self.spark):
-            self._writers[f"{name}_console"] = rows.writeStream.format("console").option("truncate", False)
+        """Follow ``rows``, once the input is complete, with one row in which only ``end_of_input`` is set."""
+        if self._marker is None:
+            notes = self.spark.readStream.text(f"{self._checkpoints}/end_of_input/*.json")
+            self._marker = notes.select(F.lit(True).alias(END_OF_INPUT))
+        return _stacked([rows.withColumn(END_OF_INPUT, F.lit(False)), self._marker])
 
     def each_batch(
-        self,
-        name: str,
-        rows: DataFrame,
-        handle: Callable[[MicroBatch], None],
-        output_mode: str = "append",
-        cache: bool = False,
+        self, name: str, rows: DataFrame, handle: Callable[[MicroBatch], None], output_mode: str = "append"
     ) -> None:
-        """Call ``handle`` with every micro-batch of ``rows``; ``cache`` those that are costly to compute again."""
+        """Call ``handle`` with every micro-batch of ``rows``."""
         # Spark turns adaptive execution off for stateful streams, but what follows here is ordinary batch work.
         adaptive = {"spark.sql.adaptive.enabled": self.spark.conf.get("spark.sql.adaptive.enabled")}
         recent = storage.RecentFolders(kept=2)
@@ -129,12 +122,6 @@ class Job:
             previous, folder = (f"{self._checkpoints}/{name}_steps/{number}" for number in (batch_id - 1, batch_id))
             batch = MicroBatch(batch_id=batch_id, rows=batch_rows, folder=folder, previous_folder=previous)
             try:
-                if output_mode == "update":
-                    # An aggregate's state advances only when its rows are computed, so they must be, even in a
-                    # repeated batch whose outputs all exist.
-                    batch.cache(batch_rows).count()
-                elif cache:
-                    batch.cache(batch_rows)
                 with session_settings(batch_rows.sparkSession, adaptive), recent.adding(self.spark, folder):
                     handle(batch)
             except Exception as error:
@@ -149,17 +136,59 @@ class Job:
     def each_step(
         self,
         name: str,
-        rows: DataFrame,
-        delay: int,
+        intakes: Sequence[Intake],
+        delay: int | None,
         handle: Callable[[Step], None],
-        output_mode: str = "append",
-        cache: bool = False,
+        *,
+        totals: DataFrame | None = None,
+        output_mode: str = "update",
         late: str = "late",
-        feeds: Mapping[str, Column] | None = None,
+        ends: bool = True,
     ) -> None:
-        """Like :meth:`each_batch`, with a watermark ``delay`` seconds behind ``epoch_s`` and with held rows."""
-        stepper = in_event_time(handle, delay, self.append_table(late), feeds or {"events": F.lit(True)})
-        self.each_batch(name, rows, stepper, output_mode, cache)
+        """Call ``handle`` with the events of every micro-batch, and a watermark ``delay`` behind the slowest intake.
+
+        ``totals`` is a streaming aggregate of the same input: its changed rows, or in the ``append`` mode its closed
+        ones. A step that ``ends`` gets a last call when the input is complete, and refuses any input after that.
+        """
+        parts = [intake.raw.withColumn(_PART, F.lit(number)) for number, intake in enumerate(intakes)]
+        if totals is not None:
+            parts.insert(0, totals.toDF(*map(_total, totals.columns)).withColumn(_PART, F.lit(_TOTALS)))
+        stream = self.until_end_of_input(_stacked(parts)).fillna(_MARKER, _PART) if ends else _stacked(parts)
+        quarantines = {own.quarantine: self.append_table(own.quarantine) for own in intakes if own.reason is not None}
+        late_rows, work = self.append_table(late), storage.WorkFolders(self.spark, f"{self._checkpoints}/{name}_held")
+
+        def take_step(batch: MicroBatch) -> None:
+            def part(number: int, columns: Sequence[str]) -> DataFrame:
+                return batch.rows.where(F.col(_PART) == number).select(*columns)
+
+            # Filling the cache reads the source for all outputs at once. It also advances the aggregate's state, which
+            # must happen even in a repeated batch whose outputs all exist.
+            present = set(batch.cache(batch.rows).agg(F.collect_set(_PART)).first()[0])
+            raw = [part(number, intake.raw.columns) for number, intake in enumerate(intakes)]
+            events = [intake.events(rows) for intake, rows in zip(intakes, raw)]
+
+            before = batch.recall("progress", dict(watermark=DISTANT_PAST, latest=[DISTANT_PAST] * len(raw), held={}))
+            since, latest = before["watermark"], before["latest"]
+            if since == DISTANT_FUTURE and present - {_MARKER, _TOTALS}:
+                raise ValueError(f"the job in {self.output} has finished; further input needs a new output folder")
+            if since == DISTANT_FUTURE or _MARKER in present:
+                until = DISTANT_FUTURE
+            else:
+                latest = list(map(_latest_time, events, latest))
+                until = since if delay is None else max(since, min(latest) - delay)
+
+            work.keep_only(table["name"] for tables in before["held"].values() for table in tables)
+            for number, intake in enumerate(intakes):
+                if intake.reason is not None:
+                    rejects = intake.rejects(raw[number])
+                    if batch.batch_id == 0 or number in present and not rejects.isEmpty():
+                        quarantines[intake.quarantine].write(batch.batch_id, rejects)
+            changes = None if totals is None else part(_TOTALS, [*map(_total, totals.columns)]).toDF(*totals.columns)
+            own = dict(since=since, until=until, totals=changes, late=late_rows, work=work, held_before=before["held"])
+            handle(step := Step(**vars(replace(batch, rows=_stacked(events))), **own))
+            batch.note("progress", dict(watermark=until, latest=latest, held=step.held_after))
+
+        self.each_batch(name, stream, take_step, output_mode)
 
     def adopt(self, upstream: "Job") -> None:
         """Wait for and stop the running queries of another job together with this job's own."""
@@ -168,12 +197,9 @@ class Job:
     def run(self) -> "Job":
         """Start the queries and, unless they are to keep running, wait for them."""
         self._check_settings()
-        finished = f"{self._checkpoints}/finished.json"
-        if storage.exists(self.spark, finished):
-            _log.warning("the job in %s has finished and reads no further input", self.output)
-        elif self.mode is Mode.FOLLOW:
+        if self.mode is Mode.FOLLOW:
             self._start(processingTime=self.spark.conf.get(TRIGGER_INTERVAL, "5 seconds"))
-        elif self.mode is Mode.CATCH_UP or not self._awaits_end:
+        elif self.mode is Mode.CATCH_UP or self._marker is None:
             self._catch_up()
         else:
             if self._is_paced:
@@ -181,7 +207,6 @@ class Job:
                 self._catch_up()
             storage.write_note(self.spark, f"{self._checkpoints}/end_of_input/marker.json", {})
             self._catch_up()
-            storage.write_note(self.spark, finished, {})
         return self
 
     def wait(self) -> None:
@@ -195,16 +220,9 @@ class Job:
             self.stop()
 
     def stop(self) -> None:
-        """Stop the queries, and log any rows that Spark dropped as late in their recent batches."""
         for query in self._queries:
             query.stop()
-            dropped = sum(
-                operator.numRowsDroppedByWatermark
-                for progress in query.recentProgress
-                for operator in progress.stateOperators
-            )
-            if dropped:
-                _log.warning("%d rows came too late for the job in %s; consider a longer delay", dropped, self.output)
+            self.progress += query.recentProgress
         self._queries = []
 
     def _check_settings(self) -> None:
@@ -224,12 +242,26 @@ class Job:
         self.wait()
 
     def _start(self, **trigger: str | bool) -> None:
-        """A query copies the session's settings when it starts, so defaults need filling in only for that moment."""
+        """A query copies the session's settings when it starts, so they need changing only for that moment."""
         with _SETTINGS_LOCK:
             unset = {name: value for name, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
-            with session_settings(self.spark, unset), ExitStack() as on_failure:
+            with session_settings(self.spark, unset | _STREAM_SETTINGS), ExitStack() as on_failure:
                 on_failure.callback(self.stop)
                 for name, writer in self._writers.items():
                     writer = writer.option("checkpointLocation", f"{self._checkpoints}/{name}").trigger(**trigger)
                     self._queries.append(writer.start())
                 on_failure.pop_all()
+
+
+def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+
+def _total(column: str) -> str:
+    return f"_total_{column}"
+
+
+def _latest_time(events: DataFrame, so_far: int) -> int:
+    if "epoch_s" not in events.columns:
+        return so_far
+    return events.agg(F.greatest(F.max("epoch_s"), F.lit(so_far))).first()[0]

@@ -1,59 +1,63 @@
-"""Spark's own stateful operators, driven by epoch seconds."""
+"""Spark's own stateful aggregation, driven by epoch seconds.
+
+Results are keyed by plain integers. A timestamp, the *clock*, only tells Spark when to close and forget a key.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.times import DAY
-from shoplens.operators.windows import Windows
+from shoplens.functions.times import DAY, period_end
+
+# The column that is true in the one row that follows the last of a stream.
+END_OF_INPUT = "end_of_input"
 
-# Spark starts every watermark at 1970 and would drop anything earlier as late. So the clock that it sees runs
-# 10,000 years ahead, which leaves month, day and time as they are in progress reports.
+# Spark starts every watermark at 1970 and would drop anything earlier as late. So the clock runs 10,000 years ahead,
+# which leaves month, day and time as they are in progress reports.
 _CLOCK_AHEAD = 3_652_425 * DAY
 
-# Event times lie below the first value, no delay exceeds the second, and the end of input is stamped with the third.
-_LATEST_EVENT = 2**41
-UNTIL_END_OF_INPUT = 2**42
-END_OF_INPUT = 2**43
+# Timestamps end long before 64-bit seconds do. The clock stands still outside these times.
+_FIRST_TICK, _LAST_TICK = 1 - _CLOCK_AHEAD, 2**41
+_LONGEST_WAIT, _AFTER_ALL_WAITS = 2**42, 2**43
 
 
 def is_on_the_clock(epoch_s: Column) -> Column:
-    """Whether a time lies in the 80,000 years that streams can handle."""
-    return (epoch_s > -_CLOCK_AHEAD) & (epoch_s < _LATEST_EVENT)
-
-
-def check_delay(delay: int) -> None:
-    if not 0 <= delay <= UNTIL_END_OF_INPUT:
-        raise ValueError(f"a delay must lie between 0 and {UNTIL_END_OF_INPUT} seconds")
+    return epoch_s.between(_FIRST_TICK, _LAST_TICK)
 
 
-def with_clock(rows: DataFrame, delay: int, name: str = "clock") -> DataFrame:
-    """Add a timestamp for ``epoch_s`` whose watermark trails the latest event by ``delay`` seconds.
+def with_clock(rows: DataFrame, delay: int | None, time: str = "epoch_s") -> DataFrame:
+    """Add the ``clock``. Its watermark trails by ``delay`` seconds or, without one, waits for the end of input.
 
     A further millisecond keeps events that merely tie with the watermark from counting as late.
     """
-    check_delay(delay)
-    seconds = F.greatest(F.least("epoch_s", F.lit(END_OF_INPUT)) + _CLOCK_AHEAD, F.lit(1))
-    return rows.withColumn(name, F.timestamp_seconds(seconds)).withWatermark(name, f"{delay} seconds 1 millisecond")
+    tick = F.greatest(F.least(time, F.lit(_LAST_TICK)), F.lit(_FIRST_TICK))
+    if END_OF_INPUT in rows.columns:
+        tick = F.when(F.col(END_OF_INPUT), _AFTER_ALL_WAITS).otherwise(tick)
+    wait = _LONGEST_WAIT if delay is None else min(delay, _LONGEST_WAIT)
+    clocked = rows.withColumn("clock", F.timestamp_seconds(tick + _CLOCK_AHEAD))
+    return clocked.withWatermark("clock", f"{wait} seconds 1 millisecond")
 
 
-def clock_window(windows: Windows) -> Column:
-    """The grouping column ``window`` for a stream that has passed :func:`with_clock`."""
-    shift = _CLOCK_AHEAD % windows.slide
-    return F.window("clock", f"{windows.size} seconds", f"{windows.slide} seconds", f"{shift} seconds")
+def period_keys(size: int, utc_offset: int = 0) -> list[Column]:
+    """Group a clocked stream by period: the exact ``window_end``, and a ``window`` by which its state expires.
+
+    Spark closes a period, and ignores its further events, once the watermark is beyond its end.
+    """
+    shift = (_CLOCK_AHEAD - utc_offset) % size
+    window = F.window("clock", f"{size} seconds", f"{size} seconds", f"{shift} seconds")
+    return [window, period_end(size, utc_offset=utc_offset).alias("window_end")]
 
 
-def count_per_window(rows: DataFrame, window: Column | str, *keys: str) -> DataFrame:
-    """A streaming count, as ``window_end`` in epoch seconds, the ``keys`` and ``cnt``."""
-    counts = rows.groupBy(window, *keys).agg(F.count("*").alias("cnt"))
-    return counts.select((F.unix_seconds("window.end") - _CLOCK_AHEAD).alias("window_end"), *keys, "cnt")
+def running_totals(rows: DataFrame, keys: list[Column | str], *measures: Column) -> DataFrame:
+    """Aggregate by ``keys`` for the ``update`` output mode; ``is_new`` tells the keys that no earlier batch had."""
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+    return stamped.groupBy(*keys).agg(*measures, is_new).drop("window", "clock")
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first brings it. Needs the ``update`` output mode.
+def first_sightings(rows: DataFrame, keys: list[Column | str]) -> DataFrame:
+    """Each distinct key once, in the micro-batch that first brings it.
 
     Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of one row does not fall on
-    one task. A watermarked column among the ``rows`` lets Spark forget old ones.
+    one task.
     """
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    return running_totals(rows, keys).where("is_new").drop("is_new")

@@ -1,12 +1,13 @@
 """Event-time processing for the operators that Spark has no streaming form of.
 
-A per-key state function would send all events of a hot key to one task and keep them in one state value. Here the
-rows that are still needed are instead *held* in a table from one micro-batch to the next. Each step runs the ordinary,
-skew-proof batch operator over held and new rows, and publishes the results that its watermark makes final.
+A per-key state function would send all events of a hot key to one task and keep them in one state value. Here each
+micro-batch instead *holds* those of its rows that are still needed in a small table, which later batches read until
+the watermark has passed it. Each step runs the ordinary, skew-proof batch operator over held and new rows, and
+publishes the results that its watermark makes final. What can be merged per key stays in Spark's state store.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,17 @@ from shoplens import storage
 from shoplens.functions.times import DISTANT_FUTURE, DISTANT_PAST
 from shoplens.operators.windows import SPAN, Windows, clip_spans, merge_spans, with_span
 from shoplens.sources.lines import number_lines
-from shoplens.streaming.state import END_OF_INPUT, check_delay
 from shoplens.streaming.tables import AppendTable
 
+# So many held tables of one generation are merged into one of the next, which keeps their number small.
+_TABLES_PER_MERGE = 16
+
 
 @dataclass(kw_only=True)
 class MicroBatch:
     """The new ``rows`` of a stream. After a failure the same ``batch_id`` comes again with the same rows.
 
-    What a batch leaves for the next one goes into its ``folder``, and so survives a restart.
+    What a batch notes for the next one goes into its ``folder``, and so survives a restart.
     """
 
     batch_id: int
@@ -57,30 +60,54 @@ class MicroBatch:
 
 @dataclass(kw_only=True)
 class Step(MicroBatch):
-    """A micro-batch that moves the watermark from ``since`` to ``until``: all events before ``until`` have now come."""
+    """A micro-batch that moves the watermark from ``since`` to ``until``: all events before ``until`` have now come.
+
+    ``totals`` are the rows that the job's streaming aggregate, if it has one, put out in this batch.
+    """
 
     since: int
     until: int
+    totals: DataFrame | None
     late: AppendTable
+    work: storage.WorkFolders
+    held_before: dict[str, list[dict]]
+    held_after: dict[str, list[dict]] = field(default_factory=dict)
 
     @property
     def is_last(self) -> bool:
         """Whether the input has ended, so that every result is now final."""
         return self.until == DISTANT_FUTURE
 
-    def held(self, like: DataFrame, name: str = "held") -> DataFrame:
-        """The rows that the previous step held, which have the columns of ``like``."""
-        if self.batch_id == 0 or self.since == DISTANT_FUTURE:
-            return like.limit(0)
-        return like.sparkSession.read.schema(like.schema).parquet(f"{self.previous_folder}/{name}")
-
-    def with_held(self, rows: DataFrame) -> DataFrame:
-        return rows.unionByName(self.held(rows)) if self.batch_id else rows
-
-    def hold(self, rows: DataFrame, name: str = "held") -> None:
-        """Keep ``rows`` for the next step, if there is one. A job holds the same names in every step."""
-        if not self.is_last:
-            storage.write_once(rows, f"{self.folder}/{name}")
+    def held(self, name: str, like: DataFrame) -> DataFrame:
+        """The rows that earlier steps held under ``name`` for this one, with the columns of ``like``."""
+        return self._read(self.held_before.get(name, []), like, self.since).drop("_through")
+
+    def with_held(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.unionByName(self.held(name, rows)) if self.held_before.get(name) else rows
+
+    def hold(self, name: str, rows: DataFrame, through: Column | None = None) -> None:
+        """Keep each of ``rows`` until the watermark is beyond its time ``through``, or else for just the next step.
+
+        A job holds the same names in every step. Rows that earlier steps held stay where they are.
+        """
+        if self.is_last:
+            return
+        earlier = [] if through is None else self.held_before.get(name, [])
+        tables = [table for table in earlier if table["through"] >= self.until]
+        kept = rows.withColumn("_through", F.lit(self.until if through is None else through).cast("long"))
+        kept, generation, peers = kept.where(F.col("_through") >= self.until), 0, _TABLES_PER_MERGE - 1
+        while [table["generation"] for table in tables[-peers:]] == [generation] * peers:
+            kept = kept.unionByName(self._read(tables[-peers:], rows, self.until))
+            tables, generation = tables[:-peers], generation + 1
+        folder = self.work.fresh(name)
+        if (latest := storage.store(kept, folder).agg(F.max("_through")).first()[0]) is not None:
+            tables.append(dict(name=folder.rpartition("/")[2], through=latest, generation=generation))
+        self.held_after[name] = tables
+
+    def carry(self, name: str, rows: DataFrame, through: Column) -> DataFrame:
+        """Hold the new ``rows``, and return them with those held before."""
+        self.hold(name, rows, through)
+        return self.with_held(name, rows)
 
     def shared(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` only once for both a result and :meth:`hold`."""
@@ -90,70 +117,48 @@ class Step(MicroBatch):
         if self.since > DISTANT_PAST and not rows.isEmpty():
             self.late.write(self.batch_id, rows)
 
-    def events(self) -> DataFrame:
-        """The held rows and the :meth:`punctual_rows`."""
-        return self.with_held(self.punctual_rows())
+    def due_events(self, lookback: int = 0) -> DataFrame:
+        """The events that this step's watermark passes, and those of the ``lookback`` seconds before.
 
-    def punctual_rows(self) -> DataFrame:
-        """The new rows that the earlier watermark had not passed. The others go to the table of late rows."""
-        is_late = F.col("epoch_s") < self.since
-        self.report_late(self.rows.where(is_late))
-        return self.rows.where(~is_late)
+        Newer ones wait for their turn, and new ones that an earlier watermark passed go to the table of late rows.
+        """
+        time = F.col("epoch_s")
+        self.report_late(self.rows.where(time < self.since))
+        return self.carry("events", self.rows.where(time >= self.since), time + lookback).where(time < self.until)
 
     def settles(self, decided_s: Column) -> Column:
         """Whether this is the step that makes final a result which no event after ``decided_s`` can change."""
         return (decided_s >= self.since) & (decided_s < self.until)
 
-
-def in_event_time(
-    handle: Callable[[Step], None], delay: int, late: AppendTable, feeds: Mapping[str, Column]
-) -> Callable[[MicroBatch], None]:
-    """Turn micro-batches into steps for ``handle``.
-
-    ``feeds`` says which rows come from which feed. The watermark trails the slowest feed by ``delay`` seconds.
-    """
-    check_delay(delay)
-    is_marker = F.col("epoch_s").eqNullSafe(END_OF_INPUT)
-    latest_times = [F.max(F.when(rows | is_marker, F.col("epoch_s"))).alias(name) for name, rows in feeds.items()]
-
-    def watermark(latest: Mapping[str, int]) -> int:
-        slowest = min(latest.values())
-        return DISTANT_FUTURE if slowest == END_OF_INPUT else max(slowest - delay, DISTANT_PAST)
-
-    def take_step(batch: MicroBatch) -> None:
-        progress = batch.recall("progress", {"watermark": DISTANT_PAST, "latest": dict.fromkeys(feeds, DISTANT_PAST)})
-        seen = batch.rows.agg(*latest_times).fillna(DISTANT_PAST).first()
-        latest = {name: max(time, seen[name]) for name, time in progress["latest"].items()}
-        since, until = progress["watermark"], max(progress["watermark"], watermark(latest))
-        without_marker = replace(batch, rows=batch.rows.where(~is_marker))
-        handle(Step(**vars(without_marker), since=since, until=until, late=late))
-        batch.note("progress", {"watermark": until, "latest": latest})
-
-    return take_step
+    def _read(self, tables: list[dict], like: DataFrame, needed_at: int) -> DataFrame:
+        like = like.withColumn("_through", F.lit(0).cast("long"))
+        if not tables:
+            return like.limit(0)
+        folders = [f"{self.work.parent}/{table['name']}" for table in tables]
+        return like.sparkSession.read.schema(like.schema).parquet(*folders).where(F.col("_through") >= needed_at)
 
 
-def recent_events(step: Step, lookback: int) -> DataFrame:
-    """The events for a detector whose results depend on no more than the ``lookback`` seconds before them."""
-    events = step.events()
-    step.hold(events.where(F.col("epoch_s") >= step.until - lookback))
-    return events
+def carry_spans(step: Step, spans: DataFrame, keys: Sequence[str], lateness: int = 0) -> DataFrame:
+    """Hold the new ``spans``, summed per key and span, until ``lateness`` after their last window; add those held."""
+    sums = {name: F.sum(name) for name in spans.drop(*keys, *SPAN).columns}
+    step.hold("spans", merge_spans(spans, keys, **sums), F.col("last_end") + (lateness - 1))
+    return step.with_held("spans", spans)
 
 
 def open_spans(step: Step, events: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
     """The held and new spans of all windows that no earlier step has closed.
 
-    Beside the ``keys`` and ``epoch_s``, the new ``events`` have only columns to be summed. One row per key and slide
-    is held, however far the windows overlap. An event that has missed some of its windows still counts in the others,
-    and is also reported as late.
+    Beside the ``keys`` and ``epoch_s``, the new ``events`` have only columns to be summed. A batch holds one row per
+    key and slide, however far the windows overlap. An event that has missed some of its windows still counts in the
+    others, and is also reported as late.
     """
     step.report_late(events.where(windows.end_after(F.col("epoch_s")) <= step.since))
     sums = events.drop(*keys, "epoch_s").columns
     new_spans = with_span(events, windows).select(*keys, *SPAN, *(F.col(name).cast("long") for name in sums))
-    spans = step.with_held(new_spans)
-    step.hold(merge_spans(spans.where(F.col("last_end") > step.until), keys, **{name: F.sum(name) for name in sums}))
-    return clip_spans(spans, windows, after=F.lit(step.since))
+    return clip_spans(carry_spans(step, new_spans, keys), windows, after=F.lit(step.since))
 
 
 def closing_spans(step: Step, events: DataFrame, windows: Windows, keys: Sequence[str]) -> DataFrame:
-    """The part of :func:`open_spans` that this step closes."""
-    return clip_spans(open_spans(step, events, windows, keys), windows, by=F.lit(step.until))
+    """The part of :func:`open_spans` that this step closes. A step that closes no window reads nothing held."""
+    spans = clip_spans(open_spans(step, events, windows, keys), windows, by=F.lit(step.until))
+    return spans if step.since // windows.slide < step.until // windows.slide else spans.limit(0)

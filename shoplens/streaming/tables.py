@@ -1,5 +1,6 @@
 """Output tables that are written one folder per micro-batch, so that a repeated batch changes nothing."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,7 @@ from shoplens.operators.ranking import top_n
 CONSOLE = "spark.shoplens.console"
 
 _SNAPSHOTS_KEPT = 3
-
-
-def prints_to_console(spark: SparkSession) -> bool:
-    return spark.conf.get(CONSOLE, "false").lower() == "true"
+_FEWEST_REVISIONS_COMPACTED = 8
 
 
 class AppendTable:
@@ -28,38 +26,70 @@ class AppendTable:
         self.file_format = file_format
         self._schema: StructType | None = None
 
-    def write(self, batch_id: int, rows: DataFrame, **partition: str) -> None:
-        """Write a batch, or its share of one ``partition`` where several writers fill the same table."""
-        folder = self.folder(batch_id, **partition)
-        rows = rows.drop(*partition)
+    def write(self, batch_id: int, rows: DataFrame) -> None:
         self._schema = rows.schema
-        storage.write_once(rows, folder, self.file_format)
-        if prints_to_console(self.spark):
-            print(folder)
-            self.spark.read.load(folder, self.file_format, self._schema).show(truncate=False)
+        storage.write_once(rows, self.folder(batch_id), self.file_format)
+        if self.spark.conf.get(CONSOLE, "false").lower() == "true":
+            print(self.folder(batch_id))
+            self.spark.read.load(self.folder(batch_id), self.file_format, self._schema).show(truncate=False)
 
     def read(self) -> DataFrame:
         return self.history().drop("batch_id")
 
     def history(self) -> DataFrame:
-        """Everything written so far, with its ``batch_id``."""
+        """Everything that is stored, with its ``batch_id``."""
         return self.spark.read.load(self.path, self.file_format, self._schema)
 
-    def folder(self, batch_id: int, **partition: str) -> str:
-        levels = {**partition, "batch_id": batch_id}
-        return "/".join([self.path, *(f"{name}={value}" for name, value in levels.items())])
+    def folder(self, batch_id: int) -> str:
+        return f"{self.path}/{_name(batch_id)}"
+
+    def _batch_ids(self, folder: str = "") -> list[int]:
+        names = storage.list_names(self.spark, f"{self.path}/{folder}")
+        return sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
 
 
 class UpsertTable(AppendTable):
-    """Every batch adds revisions, and reading gives the newest row of each key."""
+    """Every batch adds at most one revision per key, and reading gives the newest row of each key.
+
+    Once the revisions outweigh the last *base*, a batch writes the whole content as a new one, and reading starts
+    there. Of the folders that this object wrote, those before the previous base are then removed.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         super().__init__(spark, path)
         self.keys = keys
+        self._own = storage.WorkFolders(spark, path)
+        self._size = functools.cache(lambda batch_id: storage.size_in_bytes(spark, self.folder(batch_id)))
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        self._schema, live = rows.schema, self._live_batches()
+        if batch_id in live:
+            return
+        compacts = len(live) > _FEWEST_REVISIONS_COMPACTED and sum(map(self._size, live[1:])) > self._size(live[0])
+        if compacts:
+            stored = self._revisions(rows.sparkSession, live)
+            rows = self._newest(stored.unionByName(rows.withColumn("batch_id", F.lit(batch_id))))
+        self._own.named(_name(batch_id))
+        super().write(batch_id, rows)
+        if compacts:
+            storage.write_note(self.spark, f"{self.path}/_bases/{_name(batch_id)}", {})
+            self._own.keep_only(map(_name, [*live, batch_id]))
+            self._size.cache_clear()
 
     def read(self) -> DataFrame:
-        history = self.history()
-        packed = history.select("batch_id", F.struct(*history.drop("batch_id").columns).alias("row"))
+        live = self._live_batches()
+        revisions = self._revisions(self.spark, live)
+        return self._newest(revisions) if len(live) > 1 else revisions.drop("batch_id")
+
+    def _live_batches(self) -> list[int]:
+        base = max(self._batch_ids("_bases"), default=0)
+        return [batch_id for batch_id in self._batch_ids() if batch_id >= base]
+
+    def _revisions(self, spark: SparkSession, batch_ids: list[int]) -> DataFrame:
+        return spark.read.load([*map(self.folder, batch_ids)], self.file_format, self._schema, basePath=self.path)
+
+    def _newest(self, revisions: DataFrame) -> DataFrame:
+        packed = revisions.select("batch_id", F.struct(*revisions.drop("batch_id").columns).alias("row"))
         return top_n(packed, [f"row.{key}" for key in self.keys], [F.desc("batch_id")], 1).select("row.*")
 
 
@@ -75,8 +105,10 @@ class SnapshotTable(AppendTable):
             super().write(batch_id, rows)
 
     def read(self) -> DataFrame:
-        names = storage.list_names(self.spark, self.path)
-        batch_ids = [int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")]
-        if not batch_ids:
+        if not (batch_ids := self._batch_ids()):
             raise FileNotFoundError(f"{self.path} holds no snapshot yet")
-        return self.spark.read.parquet(self.folder(max(batch_ids)))
+        return self.spark.read.parquet(self.folder(batch_ids[-1]))
+
+
+def _name(batch_id: int) -> str:
+    return f"batch_id={batch_id}"

@@ -1,5 +1,7 @@
 """Reading text. All lines are made up for the tests, the corrupted ones included."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from shoplens.jobs import ingest, logins, pages, trending
 from shoplens.session import session_settings
 from shoplens.sources import lines
 from shoplens.sources.feeds import BEHAVIOR, BEHAVIOR_TOPIC
-from shoplens.sources.streams import Source, from_kafka_records, stream_lines, to_kafka_records
+from shoplens.sources.streams import Source, from_kafka_records, to_kafka_records
 from tests import odd_feeds
 from tests.support import Inbox, frame, values
 
@@ -80,6 +82,16 @@ def test_text_files_are_loaded_once_and_bad_lines_keep_their_file_name(spark, tm
     ]
 
 
+def test_a_backdated_file_is_loaded_after_a_restart(spark, tmp_path, text_folder):
+    for number, days_old in enumerate([0, 30, 20_000]):
+        file = text_folder / f"{number}.csv"
+        file.write_text(f"tx,card,{number}\n")
+        modified = file.stat().st_mtime - days_old * 86_400
+        os.utime(file, (modified, modified))
+        job = ingest.load_lines(spark, Source(str(text_folder), "text"), str(tmp_path / "out"), "receipt")
+    assert values(job.table("events"), "epoch_s") == [0, 1, 2]
+
+
 def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, text_folder):
     for name, times in {"a.csv": range(100), "b.csv": range(100, 900), "c.csv": range(900, 1000)}.items():
         (text_folder / name).write_text("".join(f"tx,card,{time}\n" for time in times))
@@ -103,7 +115,7 @@ def test_items_are_ranked_and_reported_straight_from_text(spark, tmp_path, text_
     source = Source(str(text_folder), "text")
     job = trending.hot_items_from_files(spark, source, str(tmp_path / "out"), size=60, slide=60)
     assert values(job.table("rankings")) == [(60, 1, 8, 2), (60, 2, 9, 1)]
-    assert values(job.table("quarantine"), "reason") == ["time_out_of_range", "too_few_fields"]
+    assert values(job.table("quarantine"), "reason") == ["time_overflow", "too_few_fields"]
     report = "".join(file.read_text() for file in (tmp_path / "out" / "reports").rglob("*.txt"))
     assert report == "Window end: 1970-01-01 00:01:00.0\nNo 1: Item = 8 count = 2\nNo 2: Item = 9 count = 1\n\n"
 
@@ -151,10 +163,26 @@ def test_messages_survive_the_kafka_record_layout(spark):
     assert values(received.drop("appended_at")) == [(7, 3, "1,2,3,页面,4")]
 
 
-def test_a_socket_gives_lines_like_text_files(spark, text_folder):
-    # The stream is only described, so no connection is made.
-    from_socket = stream_lines(spark, Source.parse("socket:?host=localhost&port=9000"))
-    assert from_socket.columns == stream_lines(spark, Source(str(text_folder), "text")).columns
+def test_a_socket_must_be_followed_and_its_lines_are_ranked_in_order(spark, tmp_path, text_folder, monkeypatch):
+    socket, open_source = Source.parse("socket:?host=localhost&port=9000"), Source.open
+    with pytest.raises(ValueError, match="use the mode 'follow'"):
+        pages.hot_pages(spark, socket, str(tmp_path / "out"))
+
+    def stand_in(source, spark):
+        # The socket is only described, never connected. A text file with the same columns supplies its lines.
+        assert source.options["numPartitions"] == "1"
+        return spark.readStream.text(str(text_folder)).to(open_source(source, spark).schema)
+
+    monkeypatch.setattr(Source, "open", stand_in)
+    log = [("00:00:00", "/first"), ("01:00:00", "/style.css"), ("00:00:01", "/straggler")]
+    (text_folder / "sent").write_text("".join(f"ip - - 01/01/1970:{time} +0000 GET {url}\n" for time, url in log))
+    job = pages.hot_pages(spark, socket, str(tmp_path / "out"), size=10, slide=10, mode="follow")
+    try:
+        spark.streams.active[0].processAllAvailable()
+    finally:
+        job.stop()
+    assert values(job.table("rankings")) == [(10, 1, "/first", 1)]
+    assert values(job.table("too_late"), "url") == ["/straggler"]
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """When streaming jobs publish, what they set aside and how they recover."""
 
+import json
 import time
 from datetime import date
 from unittest.mock import Mock
@@ -9,7 +10,7 @@ import pytest
 from shoplens import storage
 from shoplens.functions.times import DAY, HOUR
 from shoplens.jobs import ads, ingest, logins, marketing, orders, pages, payments, summaries, traffic, trending
-from shoplens.plans import ingest_sql, orders_sql, security_sql, traffic_sql
+from shoplens.plans import ingest_sql, orders_sql, security_sql, traffic_sql, trending_sql
 from shoplens.session import session_settings
 from shoplens.sources.feeds import ACCESS_LINES, AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS
 from shoplens.sources.streams import Source
@@ -32,9 +33,13 @@ class Deployment:
         self.inboxes[0].send(*rows)
         return self.run(mode)
 
-    def held_rows(self, spark):
+    def held_rows(self, spark, name):
+        """What the latest batch left for the next under ``name``."""
         newest = max(self.output.glob("_checkpoints/*_steps/*"), key=lambda step: int(step.name))
-        return spark.read.parquet(str(newest / "held"))
+        progress = json.loads((newest / "progress.json").read_text())
+        (parent,) = self.output.glob("_checkpoints/*_held")
+        rows = spark.read.parquet(*(str(parent / table["name"]) for table in progress["held"][name]))
+        return rows.where(f"_through >= {progress['watermark']}")
 
 
 def view(time, user=1, item=1):
@@ -49,18 +54,19 @@ def request(second, url):
     return (f"10.0.0.1 - - 01/01/1970:00:{second // 60:02}:{second % 60:02} +0000 GET {url}",)
 
 
-def test_a_window_is_written_once_the_watermark_passes_it(spark, tmp_path, caplog):
+def test_a_window_is_written_once_the_watermark_passes_it(spark, tmp_path):
     views = Deployment(spark, tmp_path, traffic.page_views, BEHAVIOR)
-    job = views.send(view(10), view(20), view(None), (1, 1, 1, None, 30), view(2**62), view(HOUR + 1))
+    job = views.send(view(10), view(20), view(None), (1, 1, 1, None, 30), view(2**63 - 1), view(HOUR + 1))
     assert values(job.table("counts")) == [("pv", HOUR, 2)]
-    assert values(job.table("quarantine"), "reason") == ["missing_behavior", "missing_epoch_s", "time_out_of_range"]
+    assert values(job.table("quarantine"), "reason") == ["missing_behavior", "missing_epoch_s", "time_overflow"]
 
     job = views.send(view(15), view(HOUR + 1), mode=Mode.FINISH)
     assert values(job.table("counts")) == [("pv", HOUR, 2), ("pv", 2 * HOUR, 2)]
-    assert "came too late" in caplog.text
+    assert values(job.table("late"), "epoch_s") == [15]
 
-    assert views.send(view(9 * HOUR), mode=Mode.FINISH).table("counts").count() == 2
-    assert "reads no further input" in caplog.text
+    assert views.run(Mode.FINISH).table("counts").count() == 2
+    with pytest.raises(ValueError, match="has finished"):
+        views.send(view(9 * HOUR), mode=Mode.FINISH)
 
 
 def test_a_late_event_counts_in_the_windows_still_open_and_is_reported(spark, tmp_path):
@@ -78,7 +84,7 @@ def test_a_late_success_within_the_delay_interrupts_a_pair(spark, tmp_path):
     job = pairs.send((1, "10.0.0.1", "success", 11), failure(8), failure(13, user=2), failure(100, user=3))
     assert values(job.table("warnings"), "user_id", "first_fail_s", "last_fail_s") == [(2, 12, 13)]
     assert values(job.table("late"), "epoch_s") == [8]
-    assert values(pairs.held_rows(spark), "epoch_s") == [100]
+    assert values(pairs.held_rows(spark, "events"), "epoch_s") == [100]
 
 
 def test_a_burst_closes_without_another_event_of_its_user(spark, tmp_path):
@@ -102,6 +108,8 @@ def test_an_outcome_is_revised_and_changes_route(spark, tmp_path):
     job = status.send((1, "pay", "tx", 10), mode=Mode.FINISH)
     assert values(job.table("paid"), "order_id") == [1]
     assert values(job.table("exceptions"), "order_id", "status") == [(2, "timeout")]
+    side_output = spark.read.parquet(f"{status.output}/outcomes/route=exceptions").orderBy("batch_id", "order_id")
+    assert [(row.order_id, row.retracted) for row in side_output.collect()] == [(1, False), (1, True), (2, False)]
 
 
 def test_settled_orders_are_forgotten(spark, tmp_path):
@@ -109,7 +117,7 @@ def test_settled_orders_are_forgotten(spark, tmp_path):
     assert status.send((1, "create", "", 0), (2, "create", "", 969)).table("outcomes").isEmpty()
     job = status.send((1, "pay", "tx", 959), (2, "create", "", 970))
     assert values(job.table("outcomes"), "order_id", "status") == [(1, "paid_late")]
-    assert values(status.held_rows(spark), "order_id") == [2, 2]
+    assert values(status.held_rows(spark, "events"), "order_id") == [2, 2]
 
 
 def test_an_event_that_ties_with_the_watermark_is_not_late(spark, tmp_path):
@@ -165,8 +173,25 @@ def test_the_changelog_retracts_only_standing_rows(spark, tmp_path):
     job = ranking.send(view(3, item=8))
     changes = values(job.table("changelog"), "batch_id", "is_add", "item_id", "cnt")
     assert [change[1:] for change in changes] == [(True, 7, 1), (False, 7, 1), (True, 8, 2)]
-    assert spark.sql("SELECT event_time, user_id FROM behavior").isStreaming
-    assert spark.table("item_window_counts").columns == ["window_end", "item_id", "cnt"]
+
+
+def test_the_streaming_views_can_be_read_to_the_end_of_input(spark, tmp_path, odd_dir):
+    source = Source(BEHAVIOR.path(odd_dir))
+    trending.hot_items_sql(spark, source, str(tmp_path / "out"), events_view="all_events", counts_view="all_counts")
+    for name, sql in {"all_events": "FROM behavior_events", "all_counts": trending_sql.ITEM_VIEW_COUNTS}.items():
+        reader = spark.sql(f"SELECT * FROM {name}").writeStream.trigger(availableNow=True)
+        reader.start(str(tmp_path / name), checkpointLocation=str(tmp_path / f"{name}_progress")).awaitTermination()
+        assert assert_matches_sql(spark.read.parquet(str(tmp_path / name)), odd_dir, sql) > 0
+
+
+def test_a_corrected_day_clears_the_stored_blacklist(spark, tmp_path):
+    def store(name, *days):
+        inbox = Inbox(tmp_path / name, AD_CLICKS)
+        inbox.send(*((day, 1, "north", "town", day * DAY) for day in days))
+        return values(ads.store_blacklist(spark, inbox.source, str(tmp_path / "blacklist"), limit=1), "user_id")
+
+    assert store("first", 1, 1, 2, 2) == [1, 2]
+    assert store("corrected", 1) == [2]
 
 
 def test_screening_sees_new_days_of_the_blacklist_and_keeps_every_click(spark, tmp_path):
@@ -301,8 +326,8 @@ def test_a_failure_after_writing_keeps_state_and_output_in_step(
     rows = odd_feeds.rows_of(feed)
     write = AppendTable.write
 
-    def write_and_fail(*arguments, **partition):
-        write(*arguments, **partition)
+    def write_and_fail(*arguments):
+        write(*arguments)
         raise OSError("connection lost")
 
     deployment.inboxes[0].deliver(rows[: len(rows) // 2])

@@ -111,7 +111,9 @@ def test_top_n_cuts_groups_before_the_shuffle_or_salts_them(spark, skewed):
 
 
 @pytest.mark.parametrize(("length", "block"), [(1, 1), (3, 3), (3, 7), (10, 25), (10, None)])
-def test_episodes_chain_across_blocks(spark, length, block):
+@pytest.mark.parametrize("links_per_chain", [4, 256])
+def test_episodes_chain_across_blocks(spark, monkeypatch, length, block, links_per_chain):
+    monkeypatch.setattr("shoplens.operators.episodes._LINKS_PER_CHAIN", links_per_chain)
     rng = random.Random(length)
     times = {key: rng.sample(range(-150, 150), count) for key, count in enumerate([300, 200, 100, 30, 5, 1])}
     seconds = frame(spark, [(key, time) for key in times for time in times[key]], key="int", epoch_s="bigint")

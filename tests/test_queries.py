@@ -45,6 +45,7 @@ STATEMENTS = {
     trending.hot_items_from_files: trending_sql.HOT_ITEMS_FROM_FILES,
     trending.hot_items_from_topic: trending_sql.HOT_ITEMS_FROM_TOPIC,
     trending.hot_items_sql: trending_sql.HOT_ITEMS,
+    trending.behavior_stream_sql: trending_sql.ATTENTION_CONCENTRATION,
     trending.hot_items_live_board: trending_sql.LIVE_BOARD,
     trending.hot_items_backfill: trending_sql.HOT_ITEMS_HISTORY,
     trending.item_view_counts: trending_sql.ITEM_VIEW_COUNTS,
@@ -73,6 +74,7 @@ STATEMENTS = {
     traffic.traffic_table_merge: traffic_sql.VIEWS_AND_VISITORS,
     shoppers.purchase_funnel: shoppers_sql.PURCHASE_FUNNEL,
     shoppers.abandoned_carts: shoppers_sql.ABANDONED_CARTS,
+    shoppers.items_viewed_together: shoppers_sql.VIEWED_TOGETHER,
     shoppers.category_view_forecast: shoppers_sql.CATEGORY_FORECAST,
     marketing.marketing_by_channel: marketing_sql.CHANNEL_COUNTS,
     marketing.marketing_totals: marketing_sql.TOTAL_COUNTS,
@@ -84,6 +86,7 @@ STATEMENTS = {
     ads.click_blacklist: ads_sql.CLICK_BLACKLIST,
     ads.clean_clicks_by_province: ads_sql.CLEAN_CLICKS_BY_PROVINCE,
     ads.ad_billing_daily: ads_sql.DAILY_BILLING,
+    ads.click_limit_backtest: ads_sql.LIMIT_BACKTEST,
     ads.ad_purchase_attribution: ads_sql.PURCHASE_ATTRIBUTION,
     security.login_fail_pairs: security_sql.FAIL_PAIRS,
     security.login_fail_triples: security_sql.FAIL_TRIPLES,
@@ -127,4 +130,6 @@ def test_on_odd_rows_with_hot_keys_split(side_by_side, odd_dir, query):
 
 @pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
 def test_empty_tables_give_no_rows(side_by_side, empty_dir, query):
-    assert side_by_side(lambda spark, query: query(spark, empty_dir).collect()) == []
+    limit_in_force = [(100, 0, 0, 0, 0, 0, None, None)]
+    rows = side_by_side(lambda spark, query: query(spark, empty_dir).collect())
+    assert rows == (limit_in_force if query is ads.click_limit_backtest else [])
