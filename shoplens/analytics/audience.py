@@ -2,20 +2,20 @@
 
 import math
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import storage
-from shoplens.analytics.traffic import at_every_grain, hour_and_day_ends, visitor_days, visitor_views
+from shoplens.analytics.traffic import at_every_grain, hour_and_day_ends, visitor_views
 from shoplens.functions.events import filled, is_view
-from shoplens.functions.times import SHOP_UTC_OFFSET
+from shoplens.functions.times import DAY, SHOP_UTC_OFFSET, floor_div
 from shoplens.operators.skew import lookup, shuffle_partitions
 from shoplens.operators.timeline import Timeline, position
 
 # 2^15 HyperLogLog registers: 16 kB per sketch and a standard error of 0.6%.
 _SKETCH_LOG_SIZE = 15
+_SKETCHES_PER_BLOCK = 64
 
 # A Bloom filter shard is one of Spark's bitmaps. At 16 bits per user, 8 probes err about once in 1,700 lookups.
 _SHARD_BITS = 32_768
@@ -42,22 +42,26 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     """For every two categories, the estimated union and intersection of their viewers.
 
     Events are reduced to one sketch per category first, so the pairing costs one merge per result row, whatever the
-    traffic and however many categories one user visits.
+    traffic and however many categories one user visits. Sketches travel in blocks and are paired after the shuffle.
     """
     viewers = events.where(is_view() & filled("user_id", "category_id"))
     sketches = storage.materialize(viewers.groupBy("category_id").agg(_visitor_sketch()))
     numbered = Timeline.of(sketches, [], ["category_id"]).running(number=position()).rows
-    lower = numbered.select("number", F.col("category_id").alias("category_a"), F.col("sketch").alias("sketch_a"))
-    spread = numbered.where(F.col("number") > 1).repartition(shuffle_partitions(events.sparkSession), "number")
-    higher = spread.select(
-        F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number"),
-        F.col("category_id").alias("category_b"),
-        F.col("sketch").alias("sketch_b"),
+    blocks = numbered.groupBy(floor_div(F.col("number") - 1, _SKETCHES_PER_BLOCK).alias("block")).agg(
+        F.collect_list(F.struct("category_id", "sketch")).alias("sketches")
+    )
+    last_block, own = F.lit((sketches.count() - 1) // _SKETCHES_PER_BLOCK), F.col("block")
+    lower = blocks.select(own, F.explode(F.sequence(own, last_block)), "sketches").toDF("row", "column", "lower")
+    higher = blocks.select(F.explode(F.sequence(F.lit(0), own)), own, "sketches").toDF("row", "column", "higher")
+    pairs = (
+        lower.join(higher, ["row", "column"])
+        .select(F.inline("lower").alias("category_a", "sketch_a"), "higher")
+        .select("category_a", "sketch_a", F.inline("higher").alias("category_b", "sketch_b"))
+        .where(F.col("category_a") < F.col("category_b"))
     )
     size_a, size_b = F.hll_sketch_estimate("sketch_a"), F.hll_sketch_estimate("sketch_b")
     either = F.greatest(F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")), size_a, size_b)
     shared = F.greatest(size_a + size_b - either, F.lit(0))
-    pairs = higher.join(lower, "number")
     return pairs.select("category_a", "category_b", either.alias("either_visitors"), shared.alias("shared_visitors"))
 
 
@@ -76,30 +80,30 @@ class VisitorMemory:
     """Who has been seen before, as a sharded Bloom filter of a few bytes per user, stored after every day.
 
     It never takes a returning user for new. When the filter is full, a layer twice its size is added, so the error
-    stays small without knowing the number of users in advance.
+    stays small without knowing the number of users in advance. Days are numbered from 1 January 1970.
     """
 
     spark: SparkSession
     folder: str
 
-    def days(self) -> list[date]:
+    def days(self) -> list[int]:
         """The days remembered so far."""
         names = storage.list_names(self.spark, f"{self.folder}/summaries")
-        return [date.fromisoformat(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
-    def add_day(self, day: date, users: DataFrame) -> None:
+    def add_day(self, day: int, users: DataFrame) -> None:
         """Check a day's distinct ``users`` against the latest memory, and store the next one. Days come in order."""
         earlier = max(self.days(), default=None)
-        if earlier and earlier >= day:
-            raise ValueError(f"cannot add {day}: the memory in {self.folder} already reaches to {earlier}")
+        if earlier is not None and earlier >= day:
+            raise ValueError(f"cannot add day {day}: the memory in {self.folder} already reaches to day {earlier}")
         layers, shards, checked = [], None, users.withColumn("is_new", F.lit(True))
-        if earlier:
+        if earlier is not None:
             layers = [_Layer(**layer) for layer in storage.read_note(self.spark, self._summary(earlier))["layers"]]
             shards = self.spark.read.schema(_SHARDS_SCHEMA).parquet(self._shards(earlier))
             checked = _checked(users, shards, layers)
         checked = checked.persist()
         try:
-            visitors, new_visitors = checked.agg(F.count("*"), F.count_if("is_new")).first()
+            visitors, digest, new_visitors = checked.agg(F.count("*"), _users_digest(), F.count_if("is_new")).first()
             if not layers or layers[-1].room < new_visitors:
                 expected = 2 * (new_visitors + sum(layer.users for layer in layers))
                 layers.append(_Layer(max(1, math.ceil(expected / _USERS_PER_SHARD))))
@@ -107,32 +111,48 @@ class VisitorMemory:
             storage.write_once(_with_users(shards, checked.where("is_new"), layers), self._shards(day))
         finally:
             checked.unpersist()
-        summary = dict(local_day=str(day), visitors=visitors, new_visitors=new_visitors, layers=list(map(vars, layers)))
-        storage.write_note(self.spark, self._summary(day), summary)
+        summary = dict(day=day, visitors=visitors, new_visitors=new_visitors, digest=digest)
+        storage.write_note(self.spark, self._summary(day), summary | {"layers": list(map(vars, layers))})
+
+    def digest(self, day: int) -> int:
+        """A hash of the set of users with which a day was added."""
+        return storage.read_note(self.spark, self._summary(day))["digest"]
 
     def daily_counts(self) -> DataFrame:
         """``visitors`` and ``new_visitors`` of every remembered ``local_day``."""
-        schema = "local_day date, visitors bigint, new_visitors bigint"
-        if not self.days():
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).json(f"{self.folder}/summaries")
+        schema = "day bigint, visitors bigint, new_visitors bigint"
+        summaries = self.spark.read.schema(schema).json([f"{self.folder}/summaries"] if self.days() else [])
+        local_day = F.date_from_unix_date(F.col("day").try_cast("int")).alias("local_day")
+        return summaries.select(local_day, "visitors", "new_visitors")
 
-    def _shards(self, day: date) -> str:
+    def _shards(self, day: int) -> str:
         return f"{self.folder}/shards/{day}"
 
-    def _summary(self, day: date) -> str:
+    def _summary(self, day: int) -> str:
         return f"{self.folder}/summaries/{day}.json"
 
 
 def count_new_visitors(events: DataFrame, memory: VisitorMemory, utc_offset: int = SHOP_UTC_OFFSET) -> DataFrame:
-    """Add the complete days of ``events`` that ``memory`` lacks, in order, and return the counts of all its days."""
-    by_day = storage.materialize(visitor_days(events, utc_offset).sortWithinPartitions("local_day"))
-    days = by_day.agg(F.collect_set("local_day")).first()[0]
-    for day in sorted(set(days) - set(memory.days())):
-        memory.add_day(day, by_day.where(F.col("local_day") == day).select("user_id"))
+    """Add the days of ``events`` to ``memory``, in order, and return the counts of all its days.
+
+    A day must come whole. One that is remembered with the same users is passed over, so a load can be repeated. One
+    that comes with other users is refused before anything is stored, since a filter cannot correct its counts.
+    """
+    local_day = floor_div(F.col("epoch_s") + utc_offset, DAY).alias("day")
+    visits = visitor_views(events).select("user_id", local_day).distinct()
+    by_day = storage.materialize(visits.sortWithinPartitions("day"))
+    digests, known = dict(by_day.groupBy("day").agg(_users_digest()).collect()), memory.days()
+    if changed := [day for day in known if day in digests and digests[day] != memory.digest(day)]:
+        raise ValueError(f"{memory.folder} holds the days {changed} with other visitors; recount in a new folder")
+    for day in sorted(digests.keys() - known):
+        memory.add_day(day, by_day.where(F.col("day") == day).select("user_id"))
     return memory.daily_counts()
 
 
+def _users_digest() -> Column:
+    return F.bit_xor(F.xxhash64("user_id"))
+
+
 def _visitor_sketch() -> Column:
     return F.hll_sketch_agg("user_id", _SKETCH_LOG_SIZE).alias("sketch")
 

@@ -1,11 +1,13 @@
 """Estimates stay within their stated error of the exact answers."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 from itertools import combinations
 
 import pytest
 
 from shoplens.analytics.audience import VisitorMemory
+from shoplens.analytics.pages import heavy_pages
+from shoplens.analytics.traffic import page_view_partials, total_of_partials
 from shoplens.jobs import summaries
 from shoplens.plans import orders, orders_sql, pages, pages_sql, traffic, traffic_sql
 from shoplens.sources.feeds import BEHAVIOR
@@ -26,6 +28,12 @@ def test_partial_counts_add_up_and_are_even(spark, data_dir):
         assert cnt / 10 <= largest <= (cnt / 5 if cnt >= 200 else cnt)
 
 
+def test_busy_hours_have_no_partial_above_a_sixth(spark):
+    views = spark.range(200_000).selectExpr("3 * id AS seq", "'pv' AS behavior", "id DIV 1000 * 3600 AS epoch_s")
+    totals = values(total_of_partials(page_view_partials(views)), "cnt", "largest_partial")
+    assert len(totals) == 200 and all(cnt == 1000 and largest <= cnt / 6 for cnt, largest in totals)
+
+
 def test_sketched_visitors(spark, data_dir):
     exact = {row[:2]: row[2:4] for row in sql_rows(data_dir, traffic_sql.TRAFFIC_ROLLUP) if row[3]}
     estimated = {row[:2]: row[2:] for row in values(traffic.approx_visitor_rollup(spark, data_dir))}
@@ -51,12 +59,12 @@ def test_the_visitor_memory_grows_in_layers_and_stays_compact(spark, tmp_path):
     memory = VisitorMemory(spark, str(tmp_path))
     known_users = [100, 3_000, 60_000, 120_000]
     for number, users in enumerate(known_users):
-        memory.add_day(date(2025, 1, 1 + number), spark.range(users).toDF("user_id"))
+        memory.add_day(8 + number, spark.range(users).toDF("user_id"))
     for (_, visitors, new_visitors), earlier in zip(values(memory.daily_counts()), [0, *known_users]):
         assert 0.995 * (visitors - earlier) <= new_visitors <= visitors - earlier
-    assert sum(file.stat().st_size for file in (tmp_path / "shards" / "2025-01-04").iterdir()) < 4 * known_users[-1]
-    with pytest.raises(ValueError, match="already reaches to 2025-01-04"):
-        memory.add_day(date(2024, 12, 31), spark.range(1).toDF("user_id"))
+    assert sum(file.stat().st_size for file in (tmp_path / "shards" / "11").iterdir()) < 4 * known_users[-1]
+    with pytest.raises(ValueError, match="already reaches to day 11"):
+        memory.add_day(7, spark.range(1).toDF("user_id"))
 
 
 def test_summaries_carry_over_from_load_to_load(spark, tmp_path):
@@ -71,6 +79,19 @@ def test_summaries_carry_over_from_load_to_load(spark, tmp_path):
     assert values(newcomers, "visitors", "new_visitors") == [(2, 2), (3, 2)]
 
 
+def test_a_day_in_two_loads_is_refused_and_a_far_day_is_counted(spark, tmp_path):
+    def load(name, *visits):
+        inbox = Inbox(tmp_path / name, BEHAVIOR)
+        inbox.send(*((user, 1, 1, "pv", time) for user, time in visits))
+        counts = summaries.count_new_visitors(spark, inbox.source, str(tmp_path / "memory"))
+        return values(counts.selectExpr("unix_date(local_day)", "visitors", "new_visitors"))
+
+    assert load("morning", (1, 0)) == [(0, 1, 1)]
+    with pytest.raises(ValueError, match="with other visitors"):
+        load("evening and next day", (2, 10), (2, 86_400))
+    assert load("milliseconds", (1, 86_400 * 20_000_000)) == [(0, 1, 1), (20_000_000, 1, 0)]
+
+
 def test_audience_overlap(spark, data_dir):
     viewers = grouped((view.category_id, view.user_id) for view in views_in(data_dir, "user_id", "category_id"))
     audience = {category: set(users) for category, users in viewers.items()}
@@ -92,6 +113,15 @@ def test_heavy_pages(spark, data_dir):
         assert abs(est_cnt - exact[end, url]) <= total / 200 <= exact[end, url]
 
 
+def test_heavy_pages_among_far_more_urls_than_counters(spark):
+    # Of every thousand requests, five pages get ten each, five get four each, and all others are different.
+    url = "CASE WHEN id % 1000 < 50 THEN id % 5 WHEN id % 1000 < 70 THEN 5 + id % 5 ELSE id END"
+    requests = spark.range(200_000).selectExpr("0L AS epoch_ms", "'GET' AS http_method", f"'/' || {url} AS url")
+    reported = values(heavy_pages(requests), "url", "est_cnt")
+    assert [url for url, _ in reported] == [f"/{page}" for page in range(5)]
+    assert all(abs(est_cnt - 2000) <= 200_000 / 800 for _, est_cnt in reported)
+
+
 def test_pay_delay_percentiles(spark, data_dir):
     delays = grouped(sorted(sql_rows(data_dir, orders_sql.PAY_DELAYS)))
     days = values(orders.pay_delay_percentiles(spark, data_dir))
