@@ -1 +1,4 @@
-"""Models learned from the feeds. Each can be saved and applied without training again."""
+"""Models learned from the feeds.
+
+Each can be saved and applied without training again, except login anomalies, which are learned as the logins go by.
+"""

@@ -10,12 +10,13 @@ from shoplens.operators.timeline import EVENT_ORDER, Running, Timeline, before
 
 _DAY_PARTS = 6
 
-# An account's habits start out as this many logins of the average user.
+# An account's habits start out as this many logins, spread evenly over the day, of which this share fails.
 _PRIOR_LOGINS = 4
+_PRIOR_FAILURE_RATE = 0.15
 
 
 def anomaly_scores(logins: DataFrame, utc_offset: int = SHOP_UTC_OFFSET) -> DataFrame:
-    """Score every login by its surprise in bits, the sum of three parts.
+    """Score every login by its surprise in bits, the sum of three parts. Only the account's earlier logins count.
 
     ``hour_bits`` is how much rarer this part of the day is for the account than its usual one. ``address_bits`` applies
     to an address that the account has never succeeded from, and is high if it seldom uses new ones. ``failure_bits``
@@ -31,7 +32,6 @@ def anomaly_scores(logins: DataFrame, utc_offset: int = SHOP_UTC_OFFSET) -> Data
         **{f"part_{part}": succeeded & (day_part == part) for part in range(_DAY_PARTS)},
     }
     timed = logins.where(filled(*LOGIN_FIELDS))
-    everyone = timed.agg(*((F.count_if(condition) + 1).alias(name) for name, condition in habits.items())).first()
 
     by_address = Timeline.of(timed, ["user_id", "ip"]).running(successes_here=_earlier(succeeded)).rows
     is_new_address = has_address() & (_so_far("successes_here") == 0)
@@ -41,15 +41,15 @@ def anomaly_scores(logins: DataFrame, utc_offset: int = SHOP_UTC_OFFSET) -> Data
         previous=before(F.max, F.struct(*EVENT_ORDER, failed.alias("failed"))),
     )
 
-    def chance(part: str, whole: str) -> Column:
-        return (_so_far(part) + _PRIOR_LOGINS * everyone[part] / everyone[whole]) / (_so_far(whole) + _PRIOR_LOGINS)
+    def chance(part: str, whole: str, prior: float) -> Column:
+        return (_so_far(part) + _PRIOR_LOGINS * prior) / (_so_far(whole) + _PRIOR_LOGINS)
 
-    part_chances = F.array(*(chance(f"part_{part}", "successes") for part in range(_DAY_PARTS)))
+    part_chances = F.array(*(chance(f"part_{part}", "successes", 1 / _DAY_PARTS) for part in range(_DAY_PARTS)))
     new_address_odds = (_so_far("successes") + 1) / (_so_far("addresses") + 1)
     bits = {
         "hour_bits": F.log2(F.array_max(part_chances) / F.get(part_chances, day_part)),
         "address_bits": F.when(is_new_address, F.log2(new_address_odds)).otherwise(0.0),
-        "failure_bits": F.when(failed, F.log2(1 / chance("failures", "logins"))).otherwise(0.0),
+        "failure_bits": F.when(failed, -F.log2(chance("failures", "logins", _PRIOR_FAILURE_RATE))).otherwise(0.0),
     }
     rule_fired = failed & F.col("previous.failed") & (F.col("epoch_s") - F.col("previous.epoch_s") <= PAIR_SPAN)
     return history.rows.withColumns(bits).select(

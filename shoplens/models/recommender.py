@@ -1,8 +1,9 @@
-"""Personal item suggestions from each user's taste in categories.
+"""Personal item suggestions from the communities of items that a user has viewed.
 
-The model has *shelves*: one per category and one for the whole shop, each listing its items by distinct viewers.
-A user picks a shelf in proportion to the items they have viewed from it, or the whole shop with a fixed prior weight,
-and then an item by its share of the shelf. An item's score is the probability of that pick.
+The model has *shelves*, each listing its items by distinct viewers: one for the whole shop, and one for each community
+of items within a category that share their viewers. So a wide category falls into as many shelves as it has separate
+audiences. A user picks a shelf in proportion to the items they have viewed from it, or the whole shop with a fixed
+prior weight, and then an item by its share of the shelf. An item's score is the probability of that pick.
 """
 
 from dataclasses import dataclass, fields
@@ -14,14 +15,15 @@ from shoplens import storage
 from shoplens.functions.events import filled, is_view
 from shoplens.functions.times import DAY, floor_div
 from shoplens.operators.ranking import top_n
-from shoplens.operators.skew import lookup
+from shoplens.operators.skew import HotKeys, lookup
 from shoplens.operators.timeline import Timeline, position
 
 SUGGESTIONS = 10
 
-# Shelf numbers outside the range of category ids.
-_WHOLE_SHOP, _NO_CATEGORY = 2**32, 2**32 + 1
+# The shelves of communities have odd numbers.
+WHOLE_SHOP = 0
 
+_VOTING_PASSES = 4
 _WHOLE_SHOP_WEIGHT = 4.0
 _PLACES_PER_PAGE = 32
 
@@ -38,10 +40,9 @@ class TasteModel:
     def train(cls, views: DataFrame, folder: str) -> "TasteModel":
         """Learn from ``views`` and save the model in the new ``folder``."""
         seen = storage.store(views.select("user_id", "item_id").distinct(), f"{folder}/seen")
-        usual_category = F.coalesce(F.mode("category_id", deterministic=True).cast("long"), F.lit(_NO_CATEGORY))
-        categories = views.groupBy("item_id").agg(usual_category.alias("category"))
-        shelved = storage.materialize(lookup(seen, categories, ["item_id"])).withColumn(
-            "shelf", F.explode(F.array("category", F.lit(_WHOLE_SHOP)))
+        categories = views.groupBy("item_id").agg(F.mode("category_id", deterministic=True).alias("category"))
+        shelved = storage.materialize(lookup(seen, _communities(seen, categories), ["item_id"])).withColumn(
+            "shelf", F.explode(F.array("community", F.lit(WHOLE_SHOP)))
         )
         tastes = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("items_seen"))
 
@@ -63,7 +64,7 @@ class TasteModel:
         the whole shop's shelf covers all categories that the user has never visited. The item at that last place
         also sets a bar that the user's candidates from any other shelf must reach.
         """
-        is_whole_shop = F.col("shelf") == _WHOLE_SHOP
+        is_whole_shop = F.col("shelf") == WHOLE_SHOP
         shop_shares = self.shelves.where(is_whole_shop).select("item_id", F.col("share").alias("shop_share"))
         shelves = self.shelves.join(shop_shares, "item_id")
         taste = F.when(is_whole_shop, 0).otherwise(F.col("items_seen"))
@@ -93,6 +94,29 @@ class TasteModel:
         return with_totals.select("user_id", "rank_no", "item_id", score.alias("score"))
 
 
+def _communities(seen: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each item's ``community``, by label propagation between the items of a category and their viewers.
+
+    Every item starts with a label of its own. In each pass a viewer takes the label with the most votes among their
+    items, and an item that among its viewers. Ties go to the label of the more viewed item. A pass costs one row per
+    user and item, however many items one user has seen.
+    """
+    viewer = F.xxhash64("user_id", "category").alias("viewer")
+    links = storage.materialize(lookup(seen, categories, ["item_id"]).select(viewer, "item_id"))
+    total = links.count()
+    hubs = {end: HotKeys.find(links, [end], total=total) for end in links.columns}
+
+    def vote(labels: DataFrame, voters: str, electing: str) -> DataFrame:
+        votes = hubs[voters].join(links, labels).groupBy(electing, "label").count()
+        return votes.groupBy(electing).agg(F.max(F.struct("count", "label"))["label"].alias("label"))
+
+    labels = links.groupBy("item_id").agg(F.struct(F.count("*"), "item_id").alias("label"))
+    passes = storage.Iterations()
+    for _ in range(_VOTING_PASSES):
+        labels = passes.advance(vote(vote(labels, "item_id", "viewer"), "viewer", "item_id"))
+    return labels.select("item_id", F.xxhash64("label").bitwiseOR(1).alias("community"))
+
+
 def train(events: DataFrame, folder: str, n: int = SUGGESTIONS, held_back: int = DAY) -> DataFrame:
     """Learn from all views but those of the last ``held_back`` seconds, which are left to test the suggestions on.
 

@@ -1,8 +1,8 @@
 """Segments of users by how much they view, fill carts, mark favourites and buy."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens import storage
@@ -23,29 +23,33 @@ def train(events: DataFrame, folder: str, segments: int = SEGMENTS, starts: int
     """Find segments by k-means on the logarithms of the counts, save their centres and assign every user.
 
     Users with equal counts are clustered as one weighted point. The best of several random ``starts`` is kept.
-    If all users are alike there is nothing to learn or save, and they share segment 0.
+    With no more points than ``segments``, each is its own centre. ``folder`` must not hold centres yet.
     """
+    if storage.exists(events.sparkSession, f"{folder}/centres.json"):
+        raise ValueError(f"{folder} already holds a model")
     users = storage.materialize(activity(events))
-    points = _with_point(storage.materialize(users.groupBy(*_COUNTS).count()))
-    k = min(segments, points.count())
-    if k < 2:
-        return users.withColumn("segment_no", F.lit(0))
-    # Spark fails if it draws fewer than k starting centres, and each step of the draw adds at least one.
-    k_means = KMeans(k=k, initSteps=k, maxIter=50, tol=1e-3, weightCol="count", predictionCol="segment_no")
-    fits = (k_means.setSeed(seed).fit(points) for seed in range(starts))
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
-    model.save(f"{folder}/model")
-    return _assigned(model, users)
+    points = storage.materialize(users.groupBy(*_COUNTS).count().select(_point(), "count"))
+    centres = [row.point for row in points.orderBy("point").take(segments + 1)]
+    if len(centres) > segments:
+        # Spark fails if it draws fewer than k starting centres, and each step of the draw adds at least one.
+        k_means = KMeans(k=segments, initSteps=segments, maxIter=50, tol=1e-3, weightCol="count")
+        vectors = points.withColumn("features", array_to_vector("point"))
+        fits = (k_means.setSeed(seed).fit(vectors) for seed in range(starts))
+        centres = [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]
+    storage.write_note(events.sparkSession, f"{folder}/centres.json", {"centres": centres or [[0.0] * len(_COUNTS)]})
+    return _assigned(users, folder)
 
 
 def score(events: DataFrame, folder: str) -> DataFrame:
     """Assign the users of new events to the segments that :func:`train` saved."""
-    return _assigned(KMeansModel.load(f"{folder}/model"), activity(events))
+    return _assigned(activity(events), folder)
 
 
-def _with_point(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("features", array_to_vector(F.array(*map(F.log1p, _COUNTS))))
+def _point() -> Column:
+    return F.array(*map(F.log1p, _COUNTS)).alias("point")
 
 
-def _assigned(model: KMeansModel, users: DataFrame) -> DataFrame:
-    return model.transform(_with_point(users)).drop("features")
+def _assigned(users: DataFrame, folder: str) -> DataFrame:
+    centres = storage.read_note(users.sparkSession, f"{folder}/centres.json")["centres"]
+    distances = F.array(*(sum((F.log1p(name) - at) ** 2 for name, at in zip(_COUNTS, centre)) for centre in centres))
+    return users.withColumn("segment_no", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

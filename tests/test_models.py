@@ -1,6 +1,7 @@
 import json
 import random
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -61,35 +62,43 @@ def test_suggestions_equal_scoring_every_item(spark, request, split_hot_keys, tm
     data_dir = request.getfixturevalue(folder)
     history, _ = views_before_and_on_the_last_day(data_dir)
     seen = {user: set(items) for user, items in grouped(row[:2] for row in history).items()}
-    category = {
-        item: min(Counter(filter(None, categories)).items(), key=lambda pair: (-pair[1], pair[0]), default=[None])[0]
-        for item, categories in grouped(row[1:] for row in history).items()
-    }
     viewers = Counter(item for items in seen.values() for item in items)
-    shelf_viewers = Counter(category[item] for item in viewers.elements())
 
     recommender.train(BEHAVIOR.read(spark, data_dir), str(tmp_path), n=3)
+    shelves = recommender.TasteModel.load(spark, str(tmp_path / "model")).shelves
+    shelf_of = dict(values(shelves.where(F.col("shelf") != recommender.WHOLE_SHOP), "item_id", "shelf"))
+    shelf_viewers = Counter(shelf_of[item] for item in viewers.elements())
     suggested = grouped((row[0], row[2:]) for row in values(spark.read.parquet(str(tmp_path / "suggestions"))))
     for user, items in seen.items():
-        taste = Counter(category[item] for item in items)
+        taste = Counter(shelf_of[item] for item in items)
         pull = {shelf: taste[shelf] / total + 4 / viewers.total() for shelf, total in shelf_viewers.items()}
-        scores = {item: pull[category[item]] * viewers[item] / (len(items) + 4) for item in viewers.keys() - items}
+        scores = {item: pull[shelf_of[item]] * viewers[item] / (len(items) + 4) for item in viewers.keys() - items}
         assert [score for _, score in suggested[user]] == pytest.approx(sorted(scores.values(), reverse=True)[:3])
         assert dict(suggested[user]) == pytest.approx({item: scores[item] for item, _ in suggested[user]})
 
 
-def test_suggestions_beat_the_hot_items(spark, small_dir, tmp_path):
-    seen, later = ({view[:2] for view in views} for views in views_before_and_on_the_last_day(small_dir))
+@pytest.mark.parametrize("shops", [1, 12])
+def test_suggestions_beat_the_hot_items(spark, small_dir, tmp_path, shops):
+    # The made-up shops share their categories, but no users and no items.
+    apart = 2**50
+    copies = BEHAVIOR.read(spark, small_dir).withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(shops - 1))))
+    behavior = copies.withColumns({name: F.col(name) + F.col("shift") * apart for name in ("user_id", "item_id")})
+    seen, later = (
+        {(user + shop * apart, item + shop * apart) for user, item, _ in views for shop in range(shops)}
+        for views in views_before_and_on_the_last_day(small_dir)
+    )
     viewers = Counter(item for _, item in seen)
     hot = sorted(viewers, key=lambda item: (-viewers[item], item))
     baseline = {
-        (user, item) for user in {user for user, _ in seen} for item in [i for i in hot if (user, i) not in seen][:10]
+        (user, item)
+        for user in {user for user, _ in seen}
+        for item in islice((item for item in hot if (user, item) not in seen), 10)
     }
 
     def hits(suggestions):
         return len({user for user, _ in later.intersection(suggestions)})
 
-    suggestions = recommender.train(BEHAVIOR.read(spark, small_dir), str(tmp_path))
+    suggestions = recommender.train(behavior, str(tmp_path))
     assert suggestions.count() == len(baseline)
     assert hits(values(suggestions, "user_id", "item_id")) >= 2 * hits(baseline) >= 100
     assert values(recommender.TasteModel.load(spark, str(tmp_path / "model")).suggest()) == values(suggestions)
@@ -112,6 +121,7 @@ def test_segments_are_tight_and_can_be_assigned_again(spark, small_dir, tmp_path
 def test_few_kinds_of_users_get_few_segments(spark, tmp_path, second_behavior, segments_used):
     rows = events(spark, BEHAVIOR, [(1, 1, 1, "pv", 0), (2, 1, 1, second_behavior, 0)])
     assert len(set(values(segments.train(rows, str(tmp_path)), "segment_no"))) == segments_used
+    assert len(set(values(segments.score(rows, str(tmp_path)), "segment_no"))) == segments_used
 
 
 def test_a_forecast_continues_a_daily_rhythm(spark, tmp_path):
@@ -161,6 +171,17 @@ def test_planted_intruders_outscore_the_owners_of_accounts(spark, small_dir):
     assert area_under_curve(values(comparable.select(F.col("seq") < 0, "score"))) >= 0.8
 
 
+def test_reviewed_intruders_outscore_owners_and_later_logins_change_no_score(spark, small_dir):
+    history = spark.read.parquet(f"{small_dir}/login_history.parquet")
+    scored = login_anomaly.anomaly_scores(history)
+    reviewed = scored.join(spark.read.parquet(f"{small_dir}/login_reviews.parquet").dropna(), "seq")
+    assert area_under_curve(values(reviewed, "is_intruder", "score")) >= 0.8
+
+    is_early = F.col("epoch_s") < history.agg(F.median("epoch_s")).first()[0]
+    rescored = login_anomaly.anomaly_scores(history.where(is_early))
+    assert values(rescored, "seq", "score") == values(scored.where(is_early), "seq", "score")
+
+
 def test_models_score_odd_rows(spark, odd_dir, split_hot_keys, tmp_path):
     clicks, behavior = AD_CLICKS.read(spark, odd_dir), BEHAVIOR.read(spark, odd_dir)
     fraud = click_fraud.train(clicks, FRAUD_VERDICTS.read(spark, odd_dir), str(tmp_path / "fraud"))
