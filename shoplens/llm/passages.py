@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import flat_bytes, map_slices, run_starts, sliding_integers, stable_sort
+from shoplens.llm.batches import flat_bytes, map_slices, run_starts, sliding_integers, spread, stable_sort
 from shoplens.llm.bitmap import HashBitmap
 from shoplens.llm.columns import DOC_KEY, DOC_KEY_FIELD
 
@@ -30,6 +30,7 @@ _GROUP_TEXT_BYTES = 8 << 20
 _CHUNK_WINDOWS = 1 << 16
 _HOME_SPAN_BITS = 11
 _POPULAR_MARKS = 128
+_PERIODIC_WINDOWS = 128
 _SAMPLE_STEP = 32
 _POPULAR_SAMPLED_MARKS = 8
 
@@ -148,7 +149,14 @@ def _passages(texts: pa.Table, marks: np.ndarray, length: int) -> pa.Table:
 
     skipped = starts - (np.cumsum(windows) - windows)
     firsts = np.flatnonzero(run_starts(rows) | run_starts(homes) | run_starts(skipped))
-    rows, starts, sizes = rows[firsts], starts[firsts], np.add.reduceat(windows, firsts) + length - 1
+    totals = np.add.reduceat(windows, firsts)
+
+    # Only periodic text keeps one anchor for long. Cut into equal pieces, it turns into many copies of a few passages.
+    steps = np.where(np.maximum.reduceat(windows, firsts) > _PERIODIC_WINDOWS, _PERIODIC_WINDOWS, totals)
+    n_pieces = -(-totals // steps)
+    firsts, totals, steps = (np.repeat(values, n_pieces) for values in (firsts, totals, steps))
+    passed = spread(np.zeros_like(n_pieces), n_pieces) * steps
+    rows, starts, sizes = rows[firsts], starts[firsts] + passed, np.minimum(steps, totals - passed) + length - 1
     data, offsets = flat_bytes(texts["text"].combine_chunks())
     content = data.tobytes()
     passages = [content[first : first + size] for first, size in zip((offsets[rows] + starts).tolist(), sizes.tolist())]

@@ -75,6 +75,7 @@ def test_the_query_equals_brute_force_on_stored_and_odd_rows(spark, tiny_dir, tm
         (1007, "é" * 40 + "à"),
         (1008, "é" * 40 + "è"),
         (1009, prose("long", 40_000)[1000:200_000]),
+        *((1010 + at, f"{prose(at, at)} {'buy now! ' * 90 * at}{' ' * 177 * at}.") for at in range(1, 9)),
     ]
     expected = [
         (doc_id, len(data), sum(mask), len(re.findall(b"\1+", mask)), hashlib.sha256(kept).hexdigest())
