@@ -60,8 +60,8 @@ def replace_partitions(
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space, which outlives any executor."""
-    return store(rows, scratch_folder(rows.sparkSession, "table"))
+    """Compute ``rows`` once into shared scratch space, which outlives any executor but not the application."""
+    return _store_until_exit(rows, scratch_folder(rows.sparkSession, "table"))
 
 
 class WorkFolders:
@@ -121,7 +121,7 @@ class Iterations:
         """Store the next state. The one returned before can no longer be read."""
         spark = state.sparkSession
         with self._recent.adding(spark, scratch_folder(spark, "iteration")) as folder:
-            return store(state, folder)
+            return _store_until_exit(state, folder)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -162,6 +162,13 @@ def read_note(spark: SparkSession, path: str) -> dict:
         return json.loads(bytes(stream.readAllBytes()))
 
 
+def _store_until_exit(rows: DataFrame, fresh_folder: str) -> DataFrame:
+    stored = store(rows, fresh_folder)
+    files, location = _locate(rows.sparkSession, fresh_folder)
+    files.deleteOnExit(location)
+    return stored
+
+
 @contextmanager
 def _drafted(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a name that Spark's readers skip, and rename it to ``path`` once it is written."""
