@@ -15,10 +15,12 @@ from shoplens.llm.batches import map_slices
 from shoplens.llm.bitmap import HashBitmap
 from shoplens.llm.canonical import KIND_MASK, NAME, TemplateText
 from shoplens.llm.columns import DOC_KEY, DOC_KEY_FIELD, attach, doc_key, spare_name
-from shoplens.operators.skew import lookup
+from shoplens.operators.skew import HotKeys, lookup
 from shoplens.storage import materialize
 
 _WINDOW_FIELDS = "position long, size long, window_hash long, slots array<long>"
+_WINDOW_KEY = ["window_hash", "size"]
+_STOCK_PHRASE_USES = 8
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,9 @@ class LeakRule:
     shortest_item: int = 5
     min_consistency: float = 0.8
 
+    def is_met(self, matched_tokens: Column, n_tokens: Column) -> Column:
+        return (matched_tokens >= self.min_tokens) | (matched_tokens / n_tokens >= self.min_share)
+
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row for each document and each question of ``benchmark`` (``item_id``, ``text``) that it holds.
@@ -45,8 +50,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     empty texts match nothing on either side, repeated rows are reported once, and other columns are ignored.
     """
     items = materialize(_item_windows(benchmark, rule))
-    windows = materialize(_document_windows(docs, items))
-    matches = lookup(windows, items, ["window_hash", "size"])
+    matches = _matches(materialize(_document_windows(docs, items)), items, rule)
 
     bindings = F.zip_with("item_slots", "slots", lambda item, doc: F.struct(item.alias("item"), doc.alias("doc")))
     alignments = matches.groupBy(
@@ -54,17 +58,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
         "item",
         (F.col("position") - F.col("item_position")).alias("diagonal"),
         (F.size("slots") > 0).alias("is_template"),
-    ).agg(
-        _union(F.sequence("item_position", F.col("item_position") + F.col("size") - 1)).alias("covered"),
-        _union(bindings).alias("bindings"),
-    )
+    ).agg(_covered_tokens().alias("covered"), _union(bindings).alias("bindings"))
     changed = F.filter("bindings", lambda binding: binding["item"] != binding["doc"])
     return (
         alignments.where(_consistency(F.col("bindings")) >= rule.min_consistency)
         .groupBy(DOC_KEY, "item")
         .agg(F.size(_union(F.col("covered"))).alias("matched_tokens"), F.max(F.size(changed)).alias("changed_slots"))
+        .where(rule.is_met(F.col("matched_tokens"), F.col("item.n_tokens")))
         .withColumn("coverage", F.col("matched_tokens") / F.col("item.n_tokens"))
-        .where((F.col("matched_tokens") >= rule.min_tokens) | (F.col("coverage") >= rule.min_share))
         .select(f"{DOC_KEY}.doc_id", DOC_KEY, "item.item_id", "matched_tokens", "coverage", "changed_slots")
     )
 
@@ -106,6 +107,30 @@ def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     return map_slices(docs.select(doc_key(), "text"), cut, f"{DOC_KEY_FIELD}, {_WINDOW_FIELDS}", size=6 << 20)
 
 
+def _matches(windows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Every pair of equal windows between a document and a question that it may hold.
+
+    A stock phrase, which many questions use, would meet them all in each document that has it. But if a question's
+    stock phrases are too short for a leak by themselves, any leak of it has a match elsewhere too. So they are looked
+    for only in the documents with such a match, which loses nothing.
+    """
+    stock = items.groupBy(*_WINDOW_KEY).count().where(F.col("count") >= _STOCK_PHRASE_USES)
+    uses = lookup(items, stock, _WINDOW_KEY, "semi")
+    suffices = rule.is_met(F.size(_covered_tokens()), F.col("item.n_tokens"))
+    too_short = uses.groupBy("item").agg(suffices.alias("suffices")).where(~F.col("suffices"))
+    deferred = materialize(uses.join(too_short, "item", "semi"))
+    if deferred.isEmpty():
+        return lookup(windows, items, _WINDOW_KEY)
+
+    found = materialize(lookup(windows, items.join(deferred, ["item", *_WINDOW_KEY], "anti"), _WINDOW_KEY))
+    wanted = HotKeys.find(found, ["item"]).join(found.select(DOC_KEY, "item").distinct(), deferred)
+    return found.unionByName(wanted.join(windows, [DOC_KEY, *_WINDOW_KEY]))
+
+
+def _covered_tokens() -> Column:
+    return _union(F.sequence("item_position", F.col("item_position") + F.col("size") - 1))
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 

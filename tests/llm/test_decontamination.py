@@ -1,5 +1,6 @@
 import re
 
+from shoplens.llm import decontamination
 from shoplens.llm.decontamination import LeakRule, benchmark_leaks, drop_contaminated
 from shoplens.llm.queries import benchmark_contamination
 from tests.llm.corpus import assert_rows, documents, odd_rows, prose, stored_rows
@@ -66,5 +67,24 @@ def test_partial_short_and_odd_items(spark):
     assert_rows(kept, "doc_id text", clean)
 
 
+def test_a_phrase_of_many_questions_counts_without_pairing_them_with_every_document(spark, either_path, monkeypatch):
+    def counted_matches(*arguments):
+        found = matches(*arguments)
+        sizes.append(found.count())
+        return found
+
+    matches, sizes = decontamination._matches, []
+    monkeypatch.setattr(decontamination, "_matches", counted_matches)
+    opening, preamble = prose("opening", 10), prose("preamble", 13)
+    items = [(at, f"{opening if at < 200 else preamble} {prose(at, 30)}") for at in range(210)]
+    own_words = " ".join(prose(7, 30).split()[10:18])
+    rows = [(1, f"{opening} between {own_words}"), (2, own_words), (3, preamble), (4, items[9][1])]
+    rows += [(at, f"{opening} {prose(1000 + at, 5)}") for at in range(10, 510)]
+    expected = [(1, 7, 18), (4, 9, 40), *((3, at, 13) for at in range(200, 210))]
+    leaks = benchmark_leaks(documents(spark, rows), benchmark(spark, *items))
+    assert_rows(leaks, "doc_id item_id matched_tokens", expected)
+    assert sizes[0] < len(rows)
+
+
 def test_an_empty_benchmark_keeps_everything(spark):
     assert_rows(drop_contaminated(documents(spark, odd_rows()), benchmark(spark)), "doc_id text", odd_rows())
