@@ -4,6 +4,7 @@ Splitters are found on keys and sizes alone. Each pass counts the exact bytes be
 lays a finer grid over only those gaps that hold an unsettled splitter. The documents themselves move once.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -60,12 +61,12 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
 
     order, part = spare_name(docs, "order"), spare_name(docs, "key_range")
     ranged = docs.withColumns({order: F.struct(key.alias("key"), "doc_id", F.xxhash64("text")), "size": size})
-    ranged = ranged.withColumn(part, _range_number(F.col(order)["key"], starts, 0, len(starts)))
+    ranged = ranged.withColumn(part, _range_number(F.col(order)["key"], starts[1:]))
     first_slots = [start.rows_below - starts[at - at % per_shard].rows_below for at, start in enumerate(starts)]
     rank = F.row_number().over(Window.partitionBy(part).orderBy(order))
     places = {
         "shard": F.floor(F.col(part) / per_shard).cast("int"),
-        "slot": F.lit(first_slots).cast("array<long>")[F.col(part)] + rank - 1,
+        "slot": _constant(first_slots)[F.col(part)] + rank - 1,
     }
     return ranged.repartitionById(len(starts), part).withColumns(places).drop(order, part)
 
@@ -117,12 +118,17 @@ def _histogram(sizes: DataFrame, shift: int) -> tuple[np.ndarray, np.ndarray]:
     return prefixes, np.column_stack(weights)
 
 
-def _range_number(key: Column, starts: Sequence[Splitter], first: int, end: int) -> Column:
-    """A binary search for the last of ``starts[first:end]`` that is not above ``key``."""
-    if end - first == 1:
-        return F.lit(first)
-    middle = (first + end) // 2
-    lower = _range_number(key, starts, first, middle)
-    if starts[middle].key >= 1 << 63:
-        return lower
-    return F.when(key < starts[middle].key, lower).otherwise(_range_number(key, starts, middle, end))
+def _range_number(key: Column, splitters: Sequence[Splitter]) -> Column:
+    """How many of the sorted ``splitters`` lie below a row with ``key``, by binary search."""
+    bounds = _constant([splitter.key for splitter in splitters if splitter.key < 1 << 63])
+    strides = _constant([1 << power for power in reversed(range(len(splitters).bit_length()))]).cast("array<int>")
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(bounds, passed + stride - 1) <= key, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
+def _constant(values: list[int]) -> Column:
+    """An array that is one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), "array<long>")
