@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.batches import binary_array, offsets_of, share_package
 from shoplens.llm.columns import whole_text
-from shoplens.llm.tokens import load_encoder
+from shoplens.llm.tokens import Encoder, load_encoder, read_definition
 
 _ROW_OVERHEAD_BYTES = 64
 _PIECE_FIELDS = (
@@ -62,15 +62,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout
     A piece holds ``length`` of the document's ``doc_tokens`` ids from ``start`` on, as little-endian 32-bit ``ids``.
     It lies at ``offset`` in sequence ``sequence_id``, which has the size ``tier`` and is trained in step ``step_id``
     on device ``rank``. All sequences are full, but for one per pool. A null or empty text is the end id alone,
-    repeated rows are each packed, and other columns are ignored. Every executor must be able to read the tokenizer.
+    repeated rows are each packed, and other columns are ignored. The tokenizer file is read here and sent along.
     """
     share_package(docs.sparkSession)
+    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_OVERHEAD_BYTES)).first()[0] or 1
     pool = F.pmod(F.xxhash64("doc_id", "text"), math.ceil(total_bytes / layout.pool_bytes))
 
     def pack(rows: pa.Table) -> pa.Table:
-        return _pack_pool(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]), tokenizer_path, layout)
+        ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        return _pack_pool(ordered, load_encoder(definition.value), layout)
 
     return texts.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _PIECE_FIELDS)
 
@@ -83,8 +85,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return sequences.agg(joined.alias("ids"), ordered["length"].alias("lengths"))
 
 
-def _pack_pool(rows: pa.Table, tokenizer_path: str, layout: Layout) -> pa.Table:
-    ids, offsets = load_encoder(tokenizer_path)(rows["text"].combine_chunks())
+def _pack_pool(rows: pa.Table, encode: Encoder, layout: Layout) -> pa.Table:
+    ids, offsets = encode(rows["text"].combine_chunks())
     ids, offsets = np.insert(ids, offsets[1:], layout.end_id), offsets + np.arange(len(offsets))
     doc_tokens, first_number = np.diff(offsets), rows["pool"][0].as_py() << 32
 

@@ -3,6 +3,7 @@
 import functools
 from collections.abc import Callable
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +14,22 @@ from shoplens.llm.batches import offsets_of
 from shoplens.llm.word_cache import WordwiseEncoder
 
 ID_TYPE = "<u4"
+MAX_DEFINITION_BYTES = 64 << 20
+
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+
+def read_definition(path: str) -> bytes:
+    """The content of a tokenizer file, which must be small enough to be broadcast."""
+    if Path(path).stat().st_size > MAX_DEFINITION_BYTES:
+        raise ValueError(f"{path} is larger than {MAX_DEFINITION_BYTES} bytes")
+    return Path(path).read_bytes()
 
 
 @functools.cache
-def load_encoder(path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+def load_encoder(definition: bytes) -> Encoder:
     """A function from texts to their ids, end to end, and offsets. It adds no special tokens."""
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _splits_into_words(tokenizer):

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from shoplens.llm.packing import Layout, assemble_sequences, balance_steps, fill_windows, pack_documents
 from shoplens.llm.queries import default_tokenizer, packed_pieces
-from shoplens.llm.tokens import load_encoder
+from shoplens.llm.tokens import load_encoder, read_definition
 from shoplens.llm.word_cache import WordwiseEncoder
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows, write_tables
 
@@ -26,7 +26,7 @@ def tokenizer():
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=5))
 def test_wordwise_ids_equal_those_of_whole_texts(tokenizer, texts):
-    ids, offsets = load_encoder(default_tokenizer())(pa.array(texts))
+    ids, offsets = load_encoder(read_definition(default_tokenizer()))(pa.array(texts))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
 
