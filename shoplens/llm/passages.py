@@ -33,6 +33,7 @@ _POPULAR_MARKS = 128
 _PERIODIC_WINDOWS = 128
 _SAMPLE_STEP = 32
 _POPULAR_SAMPLED_MARKS = 8
+_GROUPS_PER_POPULAR_MARK = 1 << 12
 
 
 class PassageDealer:
@@ -82,8 +83,9 @@ class PassageDealer:
             yield pa.record_batch({"anchor": anchors[draw % _SAMPLE_STEP == 0]})
 
         anchors = map_slices(self._texts.sample(1 / _SAMPLE_STEP, seed=0), some_anchors, "anchor long")
-        counts = anchors.groupBy("anchor").count()
-        return HashBitmap(counts.where(F.col("count") >= _POPULAR_SAMPLED_MARKS).select("anchor"))
+        # The bar rises with the corpus, so that the popular anchors stay too few to fill the bitmap.
+        bar = max(_POPULAR_SAMPLED_MARKS, self._groups // _GROUPS_PER_POPULAR_MARK)
+        return HashBitmap(anchors.groupBy("anchor").count().where(F.col("count") >= bar).select("anchor"))
 
 
 def _window_anchors(data: np.ndarray, length: int) -> np.ndarray:
