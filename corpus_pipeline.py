@@ -2,6 +2,9 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the tables. Its result is
 written to shared storage before the next begins, so a lost executor never costs more than part of one stage.
+
+All stages read texts whole, however long, and turn an empty table into an empty one. All but the last return the
+columns that they were given; further columns pass through untouched, whatever their names and even if they are null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +22,40 @@ from shoplens.storage import Iterations
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
 
-    Null texts and texts without a letter go. If no document is labelled, none is kept.
+    Null texts, texts without a letter and texts on which two languages tie go. A document without ``lang`` teaches
+    nothing but is judged like any other, and repeated rows fare alike. If no document is labelled, none is kept.
     """
     return keep_identified(docs, learn_languages(docs))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten documents share out of all of them. A document that loses every line stays, empty."""
+    """Cut the lines that ten documents share out of all of them, and bring ``n_chars`` up to date.
+
+    Every row stays; a null text, or one that loses all its lines, becomes empty. Rows with the same ``doc_id``, or with
+    none, count as one document.
+    """
     cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("rest")))
     return cleaned.select("rest.*", "text").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints are linked."""
+    """Keep one document of each group whose fingerprints are linked: that with the least ``doc_id``, nulls last.
+
+    Equal ids are decided by a hash of the text, and of repeated rows one stays. All texts without a word form a group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark question."""
+    """Drop the documents that hold a benchmark question. Null and empty texts stay, and repeated rows fare alike."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise what is left and lay it out as pieces of training sequences."""
+    """Tokenise what is left and lay it out as pieces of training sequences.
+
+    A null or empty text is the end token alone, and every row is packed, even a repeated one or one without an id.
+    """
     return piece_digests(pack_documents(docs, default_tokenizer()))
 
 
