@@ -11,30 +11,44 @@ more where there already are some, so that no text can pose as a marker and noth
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shoplens.llm.columns import let, whole_text
+from shoplens.operators.timeline import Timeline
+from shoplens.storage import materialize
 
 START, BREAK, END = "<|im_start|>", "<|im_break|>", "<|im_end|>\n"
 _NEWLINE_IN_ROLE = "<|newline|>"
 
 
 def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_record: int = 256) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``part``, ``text``, ``loss_spans``.
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as records of ``text`` and ``loss_spans``.
 
-    A record holds ``turns_per_record`` consecutive turn numbers, so that an endless conversation is spread over tasks
-    as parts. ``loss_spans`` gives the ``start`` (from 0) and ``length``, in code points, of each text of the trained
-    role. A null role or text is empty, null turn numbers form a part that sorts first, and rows without a ``conv_id``
-    form one conversation. Turns that tie are ordered by role and text, repeated rows are each rendered, and other
-    columns are ignored.
+    A record holds ``turns_per_record`` consecutive turn numbers, so that an endless conversation is spread over tasks.
+    It has the ``conv_id``, its ``part`` number and whether it ``is_whole``. End to end, the parts give the same text
+    wherever they were cut. ``loss_spans`` has the ``start`` (from 0, in the record) and ``length``, in code points, of
+    each text of the trained role.
+
+    A null role or text is empty, null turn numbers form a part that sorts first, and rows without a ``conv_id`` form
+    one conversation. Turns that tie share a record and are ordered by role and text, repeated rows are each rendered,
+    and other columns are ignored.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
-    records = turns.groupBy("conv_id", F.floor(F.col("turn") / turns_per_record).alias("part")).agg(
-        _pieces(_messages(F.sort_array(F.collect_list(turn))), trained_role).alias("pieces")
+    record = F.struct("conv_id", F.floor(F.col("turn") / turns_per_record).alias("part")).alias("record")
+    turns = turns.select(record, "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
+    ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    return (
+        turns.groupBy("record")
+        .agg(_messages(ordered).alias("messages"))
+        .join(_seams(turns).hint("shuffle_hash"), "record", "left")
+        .withColumn("pieces", _pieces(F.col("messages"), F.col("seam"), trained_role))
+        .select(
+            "record.*",
+            F.col("seam").isNull().alias("is_whole"),
+            F.concat_ws("", "pieces.text").alias("text"),
+            _trained_spans(F.col("pieces")).alias("loss_spans"),
+        )
     )
-    text, spans = F.concat_ws("", "pieces.text"), _trained_spans(F.col("pieces"))
-    return records.select("conv_id", "part", text.alias("text"), spans.alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -63,6 +77,23 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
+def _seams(turns: DataFrame) -> DataFrame:
+    """For the records that have neighbours, whether a message runs on into them or out of them. No text is read."""
+
+    def seam(parts: WindowSpec) -> dict[str, Column]:
+        runs_in = F.col("first_role") == F.lag("last_role").over(parts)
+        runs_out = F.col("last_role") == F.lead("first_role").over(parts)
+        return {"seam": F.struct(runs_in.alias("runs_in"), runs_out.alias("runs_out"))}
+
+    speaker = F.struct("turn", "role")
+    edges = turns.groupBy("record").agg(
+        F.min(speaker)["role"].alias("first_role"), F.max(speaker)["role"].alias("last_role")
+    )
+    placed = edges.select("*", "record.conv_id", F.coalesce("record.part", F.lit(-(1 << 63))).alias("place"))
+    linked = Timeline.of(materialize(placed), ["conv_id"], ["place"]).nearby(seam, behind=1, ahead=1).rows
+    return linked.where(F.coalesce("seam.runs_in", "seam.runs_out").isNotNull()).select("record", "seam")
+
+
 def _messages(turns: Column) -> Column:
     """Fold ordered turns into messages of ``role`` and ``texts``."""
 
@@ -77,19 +108,21 @@ def _messages(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _pieces(messages: Column, trained_role: str) -> Column:
+def _pieces(messages: Column, seam: Column, trained_role: str) -> Column:
     """The markers and escaped texts in order, each with whether it is ``trained`` on."""
 
     def piece(text: Column, trained: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(trained).alias("trained"))
 
-    def render(message: Column) -> Column:
+    def render(message: Column, at: Column) -> Column:
+        runs_in, runs_out = seam["runs_in"] & (at == 0), seam["runs_out"] & (at + 1 == F.size(messages))
+
         def with_marker(text: Column, index: Column) -> Column:
-            marker = F.when(index + 1 < F.size(message["texts"]), BREAK).otherwise(END)
+            marker = F.when(runs_out | (index + 1 < F.size(message["texts"])), BREAK).otherwise(END)
             return F.array(piece(escape(text), message["role"] == trained_role), piece(marker))
 
         role = F.replace(escape(message["role"]), F.lit("\n"), F.lit(_NEWLINE_IN_ROLE))
-        header = piece(F.concat(F.lit(START), role, F.lit("\n")))
+        header = piece(F.when(runs_in, "").otherwise(F.concat(F.lit(START), role, F.lit("\n"))))
         return F.concat(F.array(header), F.flatten(F.transform(message["texts"], with_marker)))
 
     return F.flatten(F.transform(messages, render))

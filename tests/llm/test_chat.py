@@ -67,6 +67,24 @@ def test_a_long_conversation_is_rendered_in_parts(spark):
     turns = conversations(spark, [(1, turn, "user", "x") for turn in range(25)])
     parts = format_chats(turns, turns_per_record=10).orderBy("part").collect()
     assert [(part.part, part.text.count("x")) for part in parts] == [(0, 10), (1, 10), (2, 5)]
+    assert not any(part.is_whole for part in parts)
+    assert "".join(part.text for part in parts) == f"<|im_start|>user\n{'<|im_break|>'.join('x' * 25)}<|im_end|>\n"
+
+
+def test_the_text_does_not_depend_on_where_parts_are_cut(spark, either_path):
+    def texts(turns_per_record):
+        joined = defaultdict(str)
+        for part in format_chats(turns, turns_per_record=turns_per_record).orderBy("part").collect():
+            joined[part.conv_id] += part.text
+        return joined
+
+    draw = random.Random(1)
+    rows = [
+        (draw.choice([None, 1, 1, 1, 2]), draw.randrange(400), draw.choice(["user", "assistant", None]), str(at))
+        for at in range(300)
+    ]
+    turns = conversations(spark, rows)
+    assert texts(3) == texts(400)
 
 
 def test_no_turns(spark):
