@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.chat import format_chats, read_trained_text, read_turns
-from shoplens.llm.columns import DOC_KEY, doc_key, whole_text
+from shoplens.llm.columns import DOC_KEY, doc_key, let, whole_text
 from shoplens.llm.decontamination import benchmark_leaks
 from shoplens.llm.language import LanguageModel, count_grams, identify_language
 from shoplens.llm.license_templates import BASE_PHRASES
@@ -124,20 +124,37 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then read their turns and trained text back from the output and digest them."""
-    record = F.struct("part", "text", "loss_spans")
-    chats = format_chats(turns).groupBy("conv_id").agg(F.sort_array(F.collect_list(record)).alias("records"))
-    trained = F.transform("records", lambda own: read_trained_text(own["text"], own["loss_spans"]))
-    chats = chats.withColumns({"text": F.concat_ws("", "records.text"), "loss": F.concat_ws("", trained)})
-    listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return chats.withColumn("turns", read_turns(F.col("text"))).select(
+    """Format conversations, then read their turns and trained text back from the output and digest them.
+
+    A digest cannot be put together from those of parts, so a conversation of several records is gathered again.
+    """
+    record, is_whole = F.struct("part", "text", "loss_spans"), F.col("is_whole")
+    chats = format_chats(turns).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", listed), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
+        F.when(is_whole, _chat_digest(F.array(record))).alias("digest"),
+        F.when(~is_whole, record).alias("record"),
     )
+    digest = F.coalesce(F.first("digest"), _chat_digest(F.sort_array(F.collect_list("record"))))
+    return chats.groupBy("conv_id").agg(digest.alias("digest")).select("conv_id", "digest.*")
+
+
+def _chat_digest(records: Column) -> Column:
+    def read_back(parts: Column) -> Column:
+        text = F.concat_ws("", parts["text"])
+        loss = F.concat_ws("", F.transform(parts, lambda part: read_trained_text(part["text"], part["loss_spans"])))
+        return F.struct(read_turns(text).alias("turns"), loss.alias("loss"), F.length(text).alias("length"))
+
+    def digest(chat: Column) -> Column:
+        listed = F.transform(chat["turns"], lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+        return F.struct(
+            F.size(chat["turns"]).cast("long").alias("n_turns"),
+            F.sha2(F.concat_ws("", listed), 256).alias("turns_sha256"),
+            F.length(chat["loss"]).cast("long").alias("loss_chars"),
+            F.sha2(chat["loss"], 256).alias("loss_sha256"),
+            chat["length"].cast("long").alias("formatted_chars"),
+        )
+
+    return let(let(records, read_back), digest)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
