@@ -5,8 +5,10 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 
-# A word, once A-Z are lower-cased: ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is made of ASCII letters and digits, and everything beyond ASCII. Java matches a list of single characters
+# faster than several ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(0x80) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 
 @dataclass(frozen=True)

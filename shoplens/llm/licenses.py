@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import map_slices
-from shoplens.llm.columns import DOC_KEY, DOC_KEY_FIELD, ascii_lower, doc_key, shingles, whole_text
+from shoplens.llm.columns import DOC_KEY, DOC_KEY_FIELD, ascii_lower, doc_key, whole_text
 from shoplens.llm.license_templates import TEMPLATES, WORD, Template
 
 # The template positions are broadcast, at about 50 bytes a word.
@@ -26,7 +26,7 @@ _SPAN = pa.schema(
 
 def license_words(text: Column) -> Column:
     """The words in which spans are counted."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
 def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gram_words: int = 3) -> DataFrame:
@@ -41,9 +41,8 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     if sum(len(template.words) for template in templates) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"scan for at most {MAX_TEMPLATE_WORDS} template words at a time")
 
-    grams = docs.select(
-        doc_key(), F.posexplode(shingles(license_words(whole_text()), gram_words)).alias("position", "gram")
-    )
+    worded = docs.select(doc_key(), license_words(ascii_lower(whole_text())).alias("words"))
+    grams = worded.select(DOC_KEY, F.posexplode(_grams("words", gram_words)).alias("position", "gram"))
     positions = _template_positions(docs.sparkSession, templates, gram_words)
     diagonals = (
         grams.join(F.broadcast(positions), F.xxhash64("gram") == F.col("gram_hash"))
@@ -65,6 +64,12 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     return map_slices(_bands(diagonals), verify, schema, "diagonals").select(f"{DOC_KEY}.doc_id", "*")
 
 
+def _grams(words: str, size: int) -> Column:
+    """Every run of ``size`` words of a column, as a struct. Without a lambda, Spark compiles it with the join."""
+    n_grams = F.greatest(F.size(words) - (size - 1), F.lit(0))
+    return F.arrays_zip(*(F.slice(words, first + 1, n_grams) for first in range(size)))
+
+
 def _template_positions(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
     """A vote covers ``gram_words`` words, so no band with fewer than ``min_votes`` can be a match."""
     table = pa.table(
@@ -75,7 +80,7 @@ def _template_positions(spark: SparkSession, templates: Sequence[Template], gram
             "min_votes": [math.ceil(template.needed_words / gram_words) for template in templates],
         }
     )
-    hashes = F.transform(shingles(F.col("words"), gram_words), lambda gram: F.xxhash64(gram))
+    hashes = F.transform(_grams("words", gram_words), lambda gram: F.xxhash64(gram))
     return spark.createDataFrame(table).select(
         "template", "drift", "min_votes", F.posexplode(hashes).alias("template_position", "gram_hash")
     )
@@ -101,7 +106,7 @@ def _verified_spans(template: Template, band: list[dict]) -> Iterator[dict]:
         vote["position"] + step: word
         for diagonal in band
         for vote in diagonal["votes"]
-        for step, word in enumerate(vote["gram"].split(" "))
+        for step, word in enumerate(vote["gram"].values())
     }
     for _, diagonal in sorted((-len(entry["votes"]), entry["diagonal"]) for entry in band):
         places = range(diagonal - template.drift, diagonal + len(template.words) + template.drift)
