@@ -177,5 +177,5 @@ def deduplicate_behavior(
         firsts = first_sightings(timed.stream, keys)
     else:
         firsts = first_sightings(with_clock(timed.stream, job.delay(delay)), [*keys, "clock"])
-    job.each_step("deduplicate", [timed], delay, publish, totals=firsts, ends=False)
+    job.each_step("deduplicate", [timed], delay, publish, totals=firsts, totals_suffice=True, ends=False)
     return job.run()

@@ -88,7 +88,7 @@ def order_status(
 
     events = order_intake(job, source)
     times = running_totals(events.stream, ["order_id"], *orders.earliest_times(), F.max("epoch_s").alias("latest_s"))
-    job.each_step("outcomes", [events], job.delay(delay), publish, totals=times)
+    job.each_step("outcomes", [events], job.delay(delay), publish, totals=times, totals_suffice=True)
     return job.run()
 
 

@@ -107,8 +107,8 @@ def bitmap_visitors(
 
     views = _views(job, source, "user_id")
     hashed = with_clock(views.stream, delay).withColumn("bit", visitor_bit(bits, multiplier))
-    new_bits = first_sightings(hashed, [*period_keys(size), "bit"])
-    job.each_step("counts", [views], delay, upsert, totals=new_bits.select("window_end"), ends=False)
+    new_bits = first_sightings(hashed, [*period_keys(size), "bit"]).select("window_end")
+    job.each_step("counts", [views], delay, upsert, totals=new_bits, totals_suffice=True, ends=False)
     return job.run()
 
 
@@ -138,7 +138,7 @@ def user_sessions(
     activity = with_clock(job.until_end_of_input(events.stream), delay).select(*keys, "behavior", time, "clock")
     by_visit = activity.groupBy("user_id", "second", F.session_window("clock", f"{gap}.5 seconds"))
     visits = by_visit.agg(F.min(time).alias("start_s"), *session_measures()).drop("session_window")
-    job.each_step("sessions", [events], delay, publish, totals=visits, output_mode="append")
+    job.each_step("sessions", [events], delay, publish, totals=visits, output_mode="append", totals_suffice=True)
     return job.run()
 
 
@@ -159,8 +159,9 @@ def _count_per_period(
         step.report_late(step.rows.where(period_end(size) < step.since))
         counts.write(step.batch_id, as_metric(step.totals.groupBy("window_end").agg(measure.alias("cnt")), metric))
 
-    closed = with_clock(job.until_end_of_input(views.stream), delay).groupBy(*period_keys(size), *keys).count()
-    job.each_step("counts", [views], delay, publish, totals=closed.select("window_end", "count"), output_mode="append")
+    clocked = with_clock(job.until_end_of_input(views.stream), delay)
+    closed = clocked.groupBy(*period_keys(size), *keys).count().select("window_end", "count")
+    job.each_step("counts", [views], delay, publish, totals=closed, output_mode="append", totals_suffice=True)
     return job.run()
 
 

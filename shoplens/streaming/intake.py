@@ -32,6 +32,10 @@ class Intake:
     def where(self, condition: Column) -> "Intake":
         return self.then(lambda rows: rows.where(condition))
 
+    def without_events(self) -> "Intake":
+        """Only the rows for the quarantine."""
+        return replace(self, raw=self.raw.where(self.reason.isNotNull()))
+
     @property
     def stream(self) -> DataFrame:
         """The events as a stream, for Spark's stateful operators."""

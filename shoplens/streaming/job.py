@@ -71,6 +71,7 @@ class Job:
         self.progress: list[dict] = []
         self._is_paced = any(source.is_paced for source in sources)
         self._checkpoints = f"{output}/_checkpoints"
+        self._is_resumed = storage.exists(spark, self._checkpoints)
         self._fixed = fixed
         self._marker: DataFrame | None = None
         self._readers: dict[str, Callable[[], DataFrame]] = {}
@@ -142,14 +143,20 @@ class Job:
         *,
         totals: DataFrame | None = None,
         output_mode: str = "update",
+        totals_suffice: bool = False,
         late: str = "late",
         ends: bool = True,
     ) -> None:
         """Call ``handle`` with the events of every micro-batch, and a watermark ``delay`` behind the slowest intake.
 
         ``totals`` is a streaming aggregate of the same input: its changed rows, or in the ``append`` mode its closed
-        ones. A step that ``ends`` gets a last call when the input is complete, and refuses any input after that.
+        ones. Where the ``totals_suffice``, events serve only to move the watermark and to find the late ones. A job
+        that takes its whole input in one batch then gets none, which spares caching them.
+
+        A step that ``ends`` gets a last call when the input is complete, and refuses any input after that.
         """
+        if totals_suffice and delay is None and self.mode is Mode.FINISH and not (self._is_paced or self._is_resumed):
+            intakes = [intake.without_events() for intake in intakes]
         parts = [intake.raw.withColumn(_PART, F.lit(number)) for number, intake in enumerate(intakes)]
         if totals is not None:
             parts.insert(0, totals.toDF(*map(_total, totals.columns)).withColumn(_PART, F.lit(_TOTALS)))
@@ -159,7 +166,8 @@ class Job:
 
         def take_step(batch: MicroBatch) -> None:
             def part(number: int, columns: Sequence[str]) -> DataFrame:
-                return batch.rows.where(F.col(_PART) == number).select(*columns)
+                rows = batch.rows.where(F.col(_PART) == number).select(*columns)
+                return rows if number in present else rows.limit(0)
 
             # Filling the cache reads the source for all outputs at once. It also advances the aggregate's state, which
             # must happen even in a repeated batch whose outputs all exist.

@@ -11,6 +11,7 @@ from shoplens.plans import orders as order_plans
 from shoplens.plans import orders_sql
 from shoplens.sources.feeds import ACCESS_LINES, AD_CLICKS, BEHAVIOR, BEHAVIOR_TOPIC, LOGINS, ORDERS, RECEIPTS
 from shoplens.sources.streams import Source
+from shoplens.streaming.steps import MicroBatch
 from shoplens.streaming.tables import UpsertTable
 from tests import odd_feeds
 from tests.support import Inbox, assert_matches_sql, frame, values
@@ -69,6 +70,22 @@ def test_one_more_event_writes_only_a_few_rows_of_state(side_by_side, tmp_path,
     assert side_by_side(rows_written) <= 5
 
 
+def test_a_run_in_one_batch_caches_only_totals_and_rejects(spark, tmp_path, monkeypatch):
+    def counting_cache(batch, rows):
+        sizes.append(cache(batch, rows).count())
+        return rows
+
+    cache, sizes = MicroBatch.cache, []
+    monkeypatch.setattr(MicroBatch, "cache", counting_cache)
+    views = Deployment(spark, tmp_path, traffic.page_views, BEHAVIOR)
+    job = views.send(*map(view, range(1000)), view(None), mode="finish")
+    assert values(job.table("counts"), "cnt") == [1000]
+    assert values(job.table("quarantine"), "reason") == ["missing_epoch_s"]
+    assert sum(sizes) <= 3
+    with pytest.raises(ValueError, match="has finished"):
+        views.send(view(5), mode="finish")
+
+
 def test_topic_state_holds_no_payload_and_an_old_unseen_message_lands(spark, tmp_path):
     landing = Deployment(spark, tmp_path, ingest.land_topic, BEHAVIOR_TOPIC)
     now = odd_feeds.rows_of(BEHAVIOR_TOPIC)[0][2]
