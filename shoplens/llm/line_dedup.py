@@ -24,11 +24,14 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, b
     ``n_dropped``. A null or empty text is one empty line. Rows with the same ``doc_id``, or with none, count as one
     document. The corpus enters the index in ``batches`` parts, which does not affect the result.
     """
-    index = LineIndex(docs.sparkSession, scratch_folder(docs.sparkSession, "lines"), min_docs, min_chars)
+    work = WorkFolders(docs.sparkSession, scratch_folder(docs.sparkSession, "lines"))
+    index = LineIndex(docs.sparkSession, folder := work.fresh("index"), min_docs, min_chars)
     lines = index.hashed_lines(docs)
     for batch in range(batches):
         index.add(batch, lines.where(F.pmod(F.xxhash64(f"{DOC_KEY}.doc_id"), batches) == batch))
-    return index.clean(docs, lines)
+    cleaned = index.clean(docs, lines)
+    work.discard(folder)
+    return cleaned
 
 
 class LineIndex:
@@ -64,7 +67,8 @@ class LineIndex:
 
     def hashed_lines(self, docs: DataFrame) -> DataFrame:
         """``doc_key``, ``line_number`` and a 128-bit ``line_hash``, which is null where the key is too short."""
-        lines = docs.select(doc_key(), F.posexplode(_lines()).alias("line_number", "line"))
+        # In one projection with the explode, the key would hash the whole text again for every line.
+        lines = docs.select(doc_key(), "text").select(DOC_KEY, F.posexplode(_lines()).alias("line_number", "line"))
         lines = lines.withColumn("line", F.btrim("line", F.lit(BLANKS)))
         digest = F.substring(F.unhex(F.sha2(ascii_lower(F.col("line")), 256)), 1, 16)
         line_hash = F.when(F.length("line") >= self._min_chars, digest).alias("line_hash")
@@ -97,7 +101,10 @@ class LineIndex:
         self._run_folders.discard(*merged_away)
 
     def clean(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
-        """Rebuild ``docs`` from those of their ``hashed_lines`` that are not common. Hot lines are salted."""
+        """Rebuild ``docs`` from those of their ``hashed_lines`` that are not common. Hot lines are salted.
+
+        The result no longer reads the runs, so later batches may compact them away.
+        """
         if runs := self._live_runs():
             lines = lookup(lines, self._common(self._merged(runs)), ["line_hash"], "anti")
         kept = spare_name(docs, "kept_lines")

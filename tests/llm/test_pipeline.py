@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -48,6 +49,23 @@ def test_an_empty_corpus_gives_no_rows(side_by_side, tmp_path_factory, query):
     assert side_by_side(lambda spark, query: query(spark, folder).collect()) == []
 
 
+@pytest.fixture(scope="module")
+def long_dir(tmp_path_factory):
+    text = "\n".join(f"word{at} and more" for at in range(250_000))
+    rows = [(1, text, "xx"), (2, prose(2, 50), "xx"), (3, None, None)]
+    return write_tables(tmp_path_factory.mktemp("long"), rows, [prose("question", 30)])
+
+
+@pytest.mark.parametrize("query", DOCUMENT_QUERIES[:-1])
+def test_a_text_of_megabytes_costs_no_quadratic_work(side_by_side, long_dir, query):
+    def run(spark, query):
+        start = time.monotonic()
+        return {row.doc_id for row in query(spark, long_dir).collect()}, time.monotonic() - start
+
+    doc_ids, seconds = side_by_side(run)
+    assert doc_ids == {1, 2, 3} and seconds < 120
+
+
 def test_the_relational_operators_run_no_python(spark, tiny_dir):
     chats = queries.chat_digests(queries.read_table(spark, tiny_dir, "conversations"))
     for result in (queries.line_dedup(spark, tiny_dir), queries.document_shards(spark, tiny_dir), chats):
