@@ -6,30 +6,21 @@ less often by chance than the ``d + 1`` short segments that would have to be equ
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import map_slices
-from shoplens.llm.columns import (
-    DOC_KEY,
-    DOC_KEY_FIELD,
-    ascii_lower,
-    blank_separated,
-    doc_key,
-    let,
-    shingles,
-    spare_name,
-    whole_text,
-)
+from shoplens.llm.columns import DOC_KEY, DOC_KEY_FIELD, doc_key, spare_name, whole_text
 from shoplens.operators.graphs import component_roots
 from shoplens.operators.skew import lookup
 from shoplens.storage import materialize
 
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
+_SEED = 42
 _NO_WILDCARD = -1
 _PAIRS_CHECKED_IN_JOIN = 64
 
@@ -72,24 +63,21 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     A-Z are lower-cased and repeated shingles count each time. A text with too few words is one shingle.
     """
 
-    def hashes(words: Column) -> Column:
-        is_short = F.size(words).between(1, shingle_words - 1)
-        pieces = F.when(is_short, F.array(F.concat_ws(" ", words))).otherwise(shingles(words, shingle_words))
-        return F.transform(pieces, lambda shingle: F.xxhash64(shingle))
+    def hash_texts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        prints = b"".join(_fingerprint(text, shingle_words) for text in batch["text"].to_pylist())
+        yield pa.record_batch({DOC_KEY: batch[DOC_KEY], "fingerprint": np.frombuffer(prints, "<i8")})
 
-    hashed = docs.select(doc_key(), let(blank_separated(ascii_lower(whole_text())), hashes).alias("hashes"))
-    return map_slices(hashed, _majority_bits, f"{DOC_KEY_FIELD}, fingerprint long", "hashes")
+    texts = docs.select(doc_key(), whole_text().cast("binary").alias("text"))
+    return map_slices(texts, hash_texts, f"{DOC_KEY_FIELD}, fingerprint long")
 
 
-def _majority_bits(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    sizes = batch["hashes"].value_lengths().to_numpy()
-    first_bin = np.repeat(256 * np.arange(len(batch)), sizes)
-    votes = [
-        np.bincount(first_bin + byte, minlength=256 * len(batch)).reshape(-1, 256) @ _BITS_OF_BYTE
-        for byte in batch["hashes"].flatten().to_numpy().view(np.uint8).reshape(-1, 8).T
-    ]
-    bits = np.packbits(2 * np.hstack(votes) > sizes[:, None], axis=1, bitorder="little")
-    yield pa.record_batch({DOC_KEY: batch[DOC_KEY], "fingerprint": bits.view(np.int64).ravel()})
+def _fingerprint(text: bytes, shingle_words: int) -> bytes:
+    # On bytes, these two methods know only A-Z and ASCII white space.
+    words = text.lower().split()
+    shingles = map(b" ".join, zip(*(islice(words, first, None) for first in range(min(shingle_words, len(words))))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), "<u8")
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    return np.packbits(votes > len(hashes) // 2).tobytes()
 
 
 def _first_document(key: str) -> Column:
