@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.skew import SALT, HotKeys, lookup
-from shoplens.storage import Iterations, materialize
+from shoplens.storage import Iterations, cached, materialize
 
 _STEPS_PER_CHECKPOINT = 5
 _BASE_ID = -1
@@ -22,8 +22,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     iterations = Iterations()
     links = iterations.advance(links.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = iterations.advance(_large_star(links))
-        links = iterations.advance(_small_star(links))
+        with cached(_large_star(links)) as halfway:
+            links = iterations.advance(_small_star(halfway))
     return links
 
 

@@ -64,6 +64,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store_until_exit(rows, scratch_folder(rows.sparkSession, "table"))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class WorkFolders:
     """Names fresh folders under one parent, and removes none but those."""
 

@@ -32,7 +32,8 @@ def far_dir(tmp_path_factory):
         if feed in TYPED_FEEDS and [*feed.columns][-1].startswith("epoch"):
             # Clicks are reported with their date, which SQL cannot state for the last two.
             own_shifts = shifts[:4] if feed is AD_CLICKS else shifts
-            rows = numbered((*row[1:-1], row[-1] + shift) for shift in own_shifts for row in rows if row[-1] is not None)
+            timed = [row for row in rows if row[-1] is not None]
+            rows = numbered((*row[1:-1], row[-1] + shift) for shift in own_shifts for row in timed)
         elif feed is FEED_LINES:
             rows = [*rows, *numbered((("behavior", "far.csv", line) for line in lines), 10**6)]
         elif feed is BEHAVIOR_TOPIC:
