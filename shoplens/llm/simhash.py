@@ -18,7 +18,7 @@ from shoplens.llm.batches import map_slices
 from shoplens.llm.columns import DOC_KEY, DOC_KEY_FIELD, doc_key, spare_name, whole_text
 from shoplens.operators.graphs import component_roots
 from shoplens.operators.skew import lookup
-from shoplens.storage import materialize
+from shoplens.storage import cached, materialize
 
 _SEED = 42
 _NO_WILDCARD = -1
@@ -38,11 +38,11 @@ def near_duplicate_groups(
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
     prints = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(prints.groupBy("fingerprint").agg(_first_document(DOC_KEY).alias("first")))
-    roots = component_roots(_links(distinct, max_distance, block_size)).toDF("fingerprint", "root")
-    members = materialize(
-        distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    )
+    with cached(prints.groupBy("fingerprint").agg(_first_document(DOC_KEY).alias("first"))) as distinct:
+        with cached(_segment_blocks(distinct, max_distance // 2 + 1, block_size)) as blocks:
+            roots = component_roots(_links(blocks, max_distance)).toDF("fingerprint", "root")
+        rooted = distinct.join(roots, "fingerprint", "left")
+        members = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     leaders = lookup(members, members.groupBy("root").agg(_first_document("first").alias("leader")), ["root"])
     return lookup(prints, leaders.select("fingerprint", "leader"), ["fingerprint"]).select(
         f"{DOC_KEY}.doc_id", DOC_KEY, "fingerprint", "leader", F.col("leader.doc_id").alias("component_id")
@@ -84,18 +84,18 @@ def _first_document(key: str) -> Column:
     return F.min(F.struct(F.col(key)["doc_id"].isNull(), F.col(key).alias("key")))["key"]
 
 
-def _links(distinct: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+def _links(blocks: DataFrame, max_distance: int) -> DataFrame:
     """Pairs of fingerprints that connect exactly what all pairs within ``max_distance`` would."""
-    blocks = materialize(_segment_blocks(distinct, max_distance // 2 + 1, block_size))
     one, other = F.col("one.members"), F.col("other.members")
 
     def has_partner(member: Column) -> Column:
         return F.exists(other, lambda partner: F.bit_count(member.bitwiseXOR(partner)).between(1, max_distance))
 
     # Different segments agree on a variant only if one has a 0 and the other a 1 under the wildcard.
+    # Spark does not count the variants into its size estimate, and without the hint it might broadcast them.
     meetings = (
         _variants(blocks, 0, "one")
-        .join(_variants(blocks, 1, "other"), ["low", "wildcard", "variant"])
+        .join(_variants(blocks, 1, "other").hint("merge"), ["low", "wildcard", "variant"])
         .where((F.col("wildcard") != _NO_WILDCARD) | (F.col("one.block") <= F.col("other.block")))
         .where((F.size(one).cast("long") * F.size(other) > _PAIRS_CHECKED_IN_JOIN) | F.exists(one, has_partner))
         .select(one.alias("one"), other.alias("other"))
