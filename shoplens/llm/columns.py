@@ -6,7 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A computed key has exactly the type of a stored one. A cast in a join would hide its partitioning from later steps.
+_DOC_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 DOC_KEY = "doc_key"
+DOC_KEY_FIELD = f"{DOC_KEY} {_DOC_KEY_TYPE}"
+
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -16,10 +20,7 @@ def whole_text() -> Column:
 
 def doc_key() -> Column:
     """Names a document in joins, even if its id is null or shared with another text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias(DOC_KEY)
-
-
-DOC_KEY_FIELD = f"{DOC_KEY} struct<doc_id: long, text_hash: long>"
+    return F.struct("doc_id", F.xxhash64("text")).cast(_DOC_KEY_TYPE).alias(DOC_KEY)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
