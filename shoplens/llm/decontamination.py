@@ -74,7 +74,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
     """The rows of ``docs`` that hold no question of ``benchmark``, unchanged."""
     leaks = spare_name(docs, "leaks")
     counts = benchmark_leaks(docs, benchmark, rule).groupBy(DOC_KEY).agg(F.count("*").alias(leaks))
-    return attach(docs, counts).where(F.col(leaks).isNull()).drop(leaks)
+    # Once the counts are stored Spark knows their size, and leaves the texts where they are if it is small.
+    return attach(docs, materialize(counts)).where(F.col(leaks).isNull()).drop(leaks)
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
