@@ -90,8 +90,8 @@ def test_popular_anchors_and_crowded_homes_change_nothing(spark, split_hot_keys,
     monkeypatch.setattr(passages, "_POPULAR_SAMPLED_MARKS", 1)
     draw, common = random.Random(length), prose("common", 40)
     rows = [
-        (draw.randrange(10**6), f"{prose(number, 6, 'ab')} {common[: draw.choice([40, 300])]} {prose(-number, 6, 'ab')}")
-        for number in range(600)
+        (draw.randrange(10**6), f"{prose(at, 6, 'ab')} {common[: draw.choice([40, 300])]} {prose(-at, 6, 'ab')}")
+        for at in range(600)
     ]
     assert_as_brute_force(spark, rows, length, merge_bytes=4000)
 
