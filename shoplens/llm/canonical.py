@@ -76,9 +76,8 @@ class TemplateText:
     def windows(self, sizes: Sequence[int], wanted: HashBitmap | None = None) -> Iterator[dict]:
         """Columns for the windows of each size, first read literally and then with placeholders for their slots.
 
-        ``row`` and ``position`` say where a window starts, and ``slots`` lists the tokens that placeholders replaced.
-        A window that is mostly slots says too little and is only read literally. With ``wanted``, only the windows
-        whose hash it may hold are given.
+        ``row`` and ``position`` say where a window starts, ``slots`` lists the tokens that placeholders replaced, and
+        ``plain`` the positions of the others. With ``wanted``, only the windows whose hash it may hold are given.
         """
         kinds = self.tokens & np.uint64(KIND_MASK)
         readings = ((self.tokens ^ kinds, False), (np.where(kinds == PLAIN, self.tokens, kinds), True))
@@ -90,13 +89,16 @@ class TemplateText:
                 members = self.tokens[starts[:, None] + np.arange(size)].view(np.int64)
                 is_slot = (members & KIND_MASK != PLAIN) & has_slots
                 n_slots = is_slot.sum(axis=1)
-                kept = (starts + size <= self.offsets[rows + 1]) & (n_slots >= has_slots) & (2 * n_slots <= size)
+                kept = (starts + size <= self.offsets[rows + 1]) & (n_slots >= has_slots)
+                positions = (starts - self.offsets[rows])[kept]
+                plain = (positions[:, None] + np.arange(size))[~is_slot[kept]]
                 yield {
                     "row": rows[kept],
-                    "position": (starts - self.offsets[rows])[kept],
+                    "position": positions,
                     "size": np.full(kept.sum(), size),
                     "window_hash": hashes[starts[kept]],
                     "slots": pa.ListArray.from_arrays(offsets_of(n_slots[kept]), members[is_slot & kept[:, None]]),
+                    "plain": pa.ListArray.from_arrays(offsets_of(size - n_slots[kept]), plain),
                 }
 
 

@@ -1,7 +1,8 @@
 """Finding benchmark questions in documents, also where their numbers, names and units were exchanged.
 
 Both sides are cut into windows of tokens, which are hashed literally and as templates with typed placeholders, and
-joined on the hash. The template windows of one alignment count only if they fill the question's slots consistently.
+joined on the hash. The template windows of one alignment count only if together they match enough plain tokens and
+fill the question's slots consistently.
 """
 
 from collections.abc import Iterator
@@ -29,7 +30,8 @@ class LeakRule:
 
     Matching windows of ``window`` tokens must cover ``min_tokens`` of the question's tokens or ``min_share`` of them.
     A shorter question is one window, and one under ``shortest_item`` tokens is no evidence of anything.
-    ``min_consistency`` is the share of an alignment's slot bindings that must be free of conflict.
+    ``min_consistency`` is the share of an alignment's slot bindings that must be free of conflict, and one with
+    fewer than ``min_plain_tokens`` beside its slots says too little.
     """
 
     window: int = 8
@@ -37,6 +39,7 @@ class LeakRule:
     min_share: float = 0.5
     shortest_item: int = 5
     min_consistency: float = 0.8
+    min_plain_tokens: int = 3
 
     def is_met(self, matched_tokens: Column, n_tokens: Column) -> Column:
         return (matched_tokens >= self.min_tokens) | (matched_tokens / n_tokens >= self.min_share)
@@ -50,15 +53,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     empty texts match nothing on either side, repeated rows are reported once, and other columns are ignored.
     """
     items = materialize(_item_windows(benchmark, rule))
-    matches = _matches(materialize(_document_windows(docs, items)), items, rule)
+    windows = materialize(_document_windows(docs, items))
+    matches = _with_bare_windows(_matches(windows, items, rule), windows, items)
 
     bindings = F.zip_with("item_slots", "slots", lambda item, doc: F.struct(item.alias("item"), doc.alias("doc")))
-    alignments = matches.groupBy(
-        DOC_KEY,
-        "item",
-        (F.col("position") - F.col("item_position")).alias("diagonal"),
-        (F.size("slots") > 0).alias("is_template"),
-    ).agg(_covered_tokens().alias("covered"), _union(bindings).alias("bindings"))
+    alignments = (
+        matches.withColumn("reading", F.explode(_readings()))
+        .groupBy(DOC_KEY, "item", _diagonal(), "reading")
+        .agg(
+            _covered_tokens().alias("covered"),
+            _union(bindings).alias("bindings"),
+            F.size(_union(F.col("plain"))).alias("n_plain"),
+        )
+        .where((F.col("reading") == "literal") | (F.col("n_plain") >= rule.min_plain_tokens))
+    )
     changed = F.filter("bindings", lambda binding: binding["item"] != binding["doc"])
     return (
         alignments.where(_consistency(F.col("bindings")) >= rule.min_consistency)
@@ -86,7 +94,7 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
             yield pa.record_batch({"key": batch["key"].take(rows), "n_tokens": text.lengths[rows], **windows})
 
     items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text").distinct()
-    schema = f"key {items.schema['key'].dataType.simpleString()}, n_tokens long, {_WINDOW_FIELDS}"
+    schema = f"key {items.schema['key'].dataType.simpleString()}, n_tokens long, {_WINDOW_FIELDS}, plain array<long>"
     return (
         map_slices(items, cut, schema)
         .where(F.col("size") == F.least("n_tokens", F.lit(rule.window)))
@@ -103,22 +111,24 @@ def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for windows in TemplateText(batch["text"]).windows(sizes, wanted):
+            del windows["plain"]
             yield pa.record_batch({DOC_KEY: batch[DOC_KEY].take(windows.pop("row")), **windows})
 
     return map_slices(docs.select(doc_key(), "text"), cut, f"{DOC_KEY_FIELD}, {_WINDOW_FIELDS}", size=6 << 20)
 
 
 def _matches(windows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """Every pair of equal windows between a document and a question that it may hold.
+    """Every pair of equal windows, bare ones aside, between a document and a question that it may hold.
 
     A stock phrase, which many questions use, would meet them all in each document that has it. But if a question's
-    stock phrases are too short for a leak by themselves, any leak of it has a match elsewhere too. So they are looked
-    for only in the documents with such a match, which loses nothing.
+    stock phrases and bare windows are too short for a leak by themselves, any leak of it has a match elsewhere too. So
+    they are looked for only in the documents with such a match, which loses nothing.
     """
+    bare, items = items.where(_is_bare()), items.where(~_is_bare())
     stock = items.groupBy(*_WINDOW_KEY).count().where(F.col("count") >= _STOCK_PHRASE_USES)
     uses = lookup(items, stock, _WINDOW_KEY, "semi")
     suffices = rule.is_met(F.size(_covered_tokens()), F.col("item.n_tokens"))
-    too_short = uses.groupBy("item").agg(suffices.alias("suffices")).where(~F.col("suffices"))
+    too_short = uses.unionByName(bare).groupBy("item").agg(suffices.alias("suffices")).where(~F.col("suffices"))
     deferred = materialize(uses.join(too_short, "item", "semi"))
     if deferred.isEmpty():
         return lookup(windows, items, _WINDOW_KEY)
@@ -128,6 +138,44 @@ def _matches(windows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     return found.unionByName(wanted.join(windows, [DOC_KEY, *_WINDOW_KEY]))
 
 
+def _with_bare_windows(matches: DataFrame, windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the matches of windows that are nothing but slots.
+
+    They would fit any list of values at every offset. But an alignment needs plain tokens, so they are looked for only
+    on the diagonals where a template already matches.
+    """
+    bare = items.where(_is_bare())
+    if bare.isEmpty():
+        return matches
+    matches = materialize(matches)
+    diagonals = matches.where(F.size("slots") > 0).select(DOC_KEY, "item", _diagonal()).distinct()
+    wanted = HotKeys.find(matches, ["item"]).join(diagonals, bare)
+    wanted = wanted.withColumn("position", F.col("item_position") + F.col("diagonal")).drop("diagonal")
+    return matches.unionByName(wanted.join(windows, [DOC_KEY, "position", *_WINDOW_KEY]))
+
+
+def _readings() -> Column:
+    """The alignments of its diagonal that a match belongs to.
+
+    Beside the whole template, its wordy windows are judged by themselves, so that conflicts within a list of values
+    cannot hide the copied wording around it.
+    """
+    n_slots = F.size("slots")
+    return (
+        F.when(n_slots == 0, F.lit(["literal"]))
+        .when(2 * n_slots <= F.col("size"), F.lit(["template", "wording"]))
+        .otherwise(F.lit(["template"]))
+    )
+
+
+def _is_bare() -> Column:
+    return F.size("plain") == 0
+
+
+def _diagonal() -> Column:
+    return (F.col("position") - F.col("item_position")).alias("diagonal")
+
+
 def _covered_tokens() -> Column:
     return _union(F.sequence("item_position", F.col("item_position") + F.col("size") - 1))
 

@@ -44,6 +44,37 @@ def test_muddled_values_do_match_the_template(spark):
     assert_rows(benchmark_leaks(docs, benchmark(spark, (5, ORIGINAL)), unchecked), "doc_id", [(1,), (2,)])
 
 
+def test_a_question_dense_with_numbers_is_found_with_other_values(spark):
+    # The question and the documents are made up for this test.
+    race = "{} ran {} miles in {} minutes and {} ran {} miles in {} minutes. Who won?"
+    rows = [
+        (1, race.format("Tom", 6, 45, "Sara", 9, 80)),
+        (2, f"{prose(2, 20)} {race.format('Ravi', 3, 21, 'Ann', 4, 33)} {prose(-2, 20)}"),
+        (3, race.format("Ann", 3, 21, "Ann", 4, 33).replace("miles", "km", 1)),
+        (4, "Oslo 3 km 9 min and Bergen 4 km 12 min"),
+    ]
+    items = [(1, race.format("Tom", 5, 40, "Sara", 8, 70)), (2, "Tom 5 miles 40 minutes and Sara 8 miles 70 minutes")]
+    leaks = benchmark_leaks(documents(spark, rows), benchmark(spark, *items))
+    assert_rows(leaks, "doc_id item_id matched_tokens changed_slots", [(1, 1, 17, 4), (2, 1, 17, 6)])
+
+
+def test_a_list_of_values_counts_only_beside_the_words_of_its_question(spark, either_path):
+    def values(first):
+        return ", ".join(map(str, range(first, first + 30)))
+
+    # Made-up questions. The opening that nine of them share is a stock phrase.
+    items = [*((at, f"Find the mean of {values(at)}") for at in range(9)), (9, f"{values(0)} has which median?")]
+    rows = [(1, f"Find the mean of {values(100)}"), (None, f"{values(200)} has which median?"), (3, values(300))]
+    leaks = benchmark_leaks(documents(spark, rows), benchmark(spark, *items))
+    assert_rows(leaks, "doc_id item_id coverage", [*((1, at, 1.0) for at in range(9)), (None, 9, 1.0)])
+
+
+def test_conflicts_in_a_list_of_values_do_not_hide_copied_wording(spark):
+    docs = documents(spark, [(1, f"{VARIANT} {' '.join(map(str, range(10, 26)))}")])
+    leaks = benchmark_leaks(docs, benchmark(spark, (5, f"{ORIGINAL} {'4 5 6 7 ' * 4}")))
+    assert_rows(leaks, "doc_id item_id", [(1, 5)])
+
+
 def test_partial_short_and_odd_items(spark):
     long, short = prose("question", 40).split(), prose("short", 6)
     items = [(1, " ".join(long)), (1, " ".join(long)), (None, short), (2, None), (3, ""), (4, "Two words")]
