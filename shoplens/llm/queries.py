@@ -158,10 +158,10 @@ def _chat_digest(records: Column) -> Column:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 24 shards of about equal bytes."""
-    docs = read_table(spark, data_dir).select("doc_id", "text", F.crc32(whole_text()).alias("text_crc32"))
+    """Each document's place in 24 shards of about equal bytes, and a checksum of the text that arrived there."""
+    placed = assign_shards(read_table(spark, data_dir).select("doc_id", "text"), SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return assign_shards(docs, SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    return placed.select("doc_id", "size", F.crc32(whole_text()).alias("text_crc32"), law, "shard", "slot", grown_shard)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

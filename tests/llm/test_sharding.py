@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.llm import queries
 from shoplens.llm.queries import document_shards
 from shoplens.llm.sharding import assign_shards, find_splitters, write_shards
 from tests.llm.corpus import assert_rows, documents, odd_rows, prose, stored_rows, write_tables
@@ -36,6 +37,16 @@ def test_every_odd_row_gets_a_slot(spark, tmp_path):
     assert set(shard_bytes(result)) <= set(range(24))
 
 
+def test_the_checksum_is_of_the_text_that_arrives_in_the_shard(spark, tmp_path, monkeypatch):
+    # The damage to the text is made up for this test.
+    def damaging(docs, shards):
+        return assign_shards(docs, shards).withColumn("text", F.reverse("text"))
+
+    monkeypatch.setattr(queries, "assign_shards", damaging)
+    result = document_shards(spark, write_tables(tmp_path, [(1, "abc"), (2, "de")]))
+    assert_rows(result, "doc_id text_crc32", [(1, zlib.crc32(b"cba")), (2, zlib.crc32(b"ed"))])
+
+
 @pytest.mark.parametrize("shards", [1, 3, 10])
 def test_a_large_group_of_copies_is_parted(spark, shards):
     rows = [(at, prose(at if at % 2 else "copy", 10)) for at in range(6000)]
