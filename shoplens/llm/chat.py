@@ -63,6 +63,17 @@ def read_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(messages, lambda message: let(F.split(message, "\n", 2), turns_of)))
 
 
+def read_turns_of_part(formatted: Column) -> Column:
+    """``read_turns`` for one part by itself. The turns of a message that began in an earlier part have a null role."""
+    closed = F.regexp_replace(formatted, rf"{re.escape(BREAK)}\z", END)
+    lead = F.substring_index(closed, START, 1)
+    continued = read_turns(F.when(lead == "", "").otherwise(F.concat(F.lit(f"{START}\n"), lead)))
+    return F.concat(
+        F.transform(continued, lambda turn: turn.withField("role", F.lit(None).cast("string"))),
+        read_turns(F.substr(closed, F.length(lead) + 1)),
+    )
+
+
 def read_trained_text(formatted: Column, loss_spans: Column) -> Column:
     """All original text under the loss mask."""
     texts = F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"])))

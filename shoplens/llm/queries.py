@@ -1,11 +1,17 @@
 """Ready-made corpus queries. Each applies one operator to a whole stored table and reports a digest per row."""
 
+import hashlib
+import itertools
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from shoplens.llm.chat import format_chats, read_trained_text, read_turns
+from shoplens.llm.chat import END, START, format_chats, read_trained_text, read_turns, read_turns_of_part
 from shoplens.llm.columns import DOC_KEY, doc_key, let, whole_text
 from shoplens.llm.decontamination import benchmark_leaks
 from shoplens.llm.language import LanguageModel, count_grams, identify_language
@@ -17,6 +23,8 @@ from shoplens.llm.quality import judge_quality
 from shoplens.llm.sharding import assign_shards
 from shoplens.llm.simhash import near_duplicate_groups
 from shoplens.llm.substring_dedup import remove_repeats
+from shoplens.operators.skew import HotKeys
+from shoplens.storage import materialize
 
 SHARDS = 24
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -123,11 +131,56 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_chats(read_table(spark, data_dir, "conversations"))
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, gathered_bytes: int = 1 << 20) -> DataFrame:
     """Format conversations, then read their turns and trained text back from the output and digest them.
 
-    A digest cannot be put together from those of parts, so a conversation of several records is gathered again.
+    Spark's SHA-256 needs its input as one value, so a conversation of up to about ``gathered_bytes`` is gathered again.
+    A longer one is fed to the hash part by part and never held whole. The result is the same either way.
     """
+    turns = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("chat"))
+    size = F.octet_length(F.concat_ws("\n", "role", "text")) + len(START + END)
+    long = turns.groupBy("chat").agg(F.sum(size).alias("size")).where(F.col("size") > gathered_bytes)
+    long = materialize(long.select("chat"))
+    if long.isEmpty():
+        return _gathered_digests(turns)
+    hot = HotKeys.find(turns, ["chat"])
+    gathered = _gathered_digests(hot.join(turns, long, "anti"))
+    return gathered.unionByName(_streamed_digests(hot.join(turns, long, "semi"), gathered.schema))
+
+
+def _streamed_digests(turns: DataFrame, schema: StructType) -> DataFrame:
+    """Parts are formatted and read back in parallel. Only the hashing, which is sequential, takes them in order."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+        for conv_id, parts in itertools.groupby(records, lambda record: record["conv_id"]):
+            listed, loss, role = hashlib.sha256(), hashlib.sha256(), None
+            n_turns = loss_chars = length = 0
+            for part in parts:
+                for turn in part["turns"]:
+                    role = role if turn["role"] is None else turn["role"]
+                    listed.update(b"%b\n%b\n" % (role, turn["text"]))
+                loss.update(part["loss"])
+                n_turns += len(part["turns"])
+                loss_chars += part["loss_chars"]
+                length += part["length"]
+            values = conv_id, n_turns, listed.hexdigest(), loss_chars, loss.hexdigest(), length
+            yield pa.record_batch([[value] for value in values], schema=arrow_schema)
+
+    trained = read_trained_text(F.col("text"), F.col("loss_spans"))
+    read_back = format_chats(turns).select(
+        "conv_id",
+        "part",
+        read_turns_of_part(F.col("text")).cast("array<struct<role: binary, text: binary>>").alias("turns"),
+        trained.cast("binary").alias("loss"),
+        F.length(trained).alias("loss_chars"),
+        F.length("text").alias("length"),
+    )
+    return read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
+
+
+def _gathered_digests(turns: DataFrame) -> DataFrame:
     record, is_whole = F.struct("part", "text", "loss_spans"), F.col("is_whole")
     chats = format_chats(turns).select(
         "conv_id",

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from shoplens.llm import queries
 from shoplens.llm.chat import format_chats
 from shoplens.llm.queries import chat_digests
 from tests.llm.corpus import assert_rows, stored_rows
@@ -87,5 +88,35 @@ def test_the_text_does_not_depend_on_where_parts_are_cut(spark, either_path):
     assert texts(3) == texts(400)
 
 
+def test_a_long_conversation_is_digested_without_being_gathered(spark, monkeypatch):
+    def within_memory(records):
+        return digest(F.when(F.size(records) > 2, F.raise_error("too much was gathered")).otherwise(records))
+
+    digest = queries._chat_digest
+    monkeypatch.setattr(queries, "_chat_digest", within_memory)
+    # Made-up turns, two megabytes of them in the first conversation.
+    rows = [(1, turn, "assistant" if turn % 3 else "user", f"{turn} é " * 100) for turn in range(3000)]
+    rows += [(2, 0, "user", "hi"), (2, 300, "assistant", "hello")]
+    result = chat_digests(conversations(spark, rows))
+    assert_rows(result, "conv_id n_turns turns_sha256 loss_chars loss_sha256", digests(rows))
+
+
+def test_digests_are_the_same_gathered_and_part_by_part(spark, either_path):
+    draw = random.Random(2)
+    # Made-up turns. The last conversation is one message that runs through several parts.
+    rows = [
+        (
+            draw.choice([None, *range(20)]),
+            draw.choice([None, -1, 0, 1, 300, 600, 900, 1200]),
+            draw.choice(["user", "assistant", "assistant", None, "<|newline|>\n"]),
+            draw.choice([None, "".join(draw.choices(FRAGMENTS, k=draw.randrange(6)))]),
+        )
+        for _ in range(600)
+    ]
+    turns = conversations(spark, [*rows, *((99, 200 * at, "assistant", "") for at in range(6))])
+    gathered = chat_digests(turns)
+    assert_rows(chat_digests(turns, gathered_bytes=0), " ".join(gathered.columns), map(tuple, gathered.collect()))
+
+
 def test_no_turns(spark):
     assert chat_digests(conversations(spark, [])).collect() == []
