@@ -17,6 +17,9 @@ _QUERIES = (
     queries.formatted_chats,
     queries.document_shards,
     queries.repeated_substrings,
+    queries.repeated_windows,
+    queries.collocations,
+    queries.hard_negatives,
 )
 
 

@@ -12,17 +12,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoplens.llm.chat import END, START, format_chats, read_trained_text, read_turns, read_turns_of_part
-from shoplens.llm.columns import DOC_KEY, doc_key, let, whole_text
+from shoplens.llm.columns import DOC_KEY, blank_separated, doc_key, let, whole_text
 from shoplens.llm.decontamination import benchmark_leaks
+from shoplens.llm.hard_negatives import mine_hard_negatives
 from shoplens.llm.language import LanguageModel, count_grams, identify_language
 from shoplens.llm.license_templates import BASE_PHRASES
 from shoplens.llm.licenses import license_spans, license_words
 from shoplens.llm.line_dedup import drop_common_lines
 from shoplens.llm.packing import pack_documents
+from shoplens.llm.phrases import mine_collocations
 from shoplens.llm.quality import judge_quality
 from shoplens.llm.sharding import assign_shards
 from shoplens.llm.simhash import near_duplicate_groups
 from shoplens.llm.substring_dedup import remove_repeats
+from shoplens.llm.window_dedup import remove_repeated_windows
 from shoplens.operators.skew import HotKeys
 from shoplens.storage import materialize
 
@@ -227,3 +230,28 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of twenty words that also stand earlier in the corpus."""
+    n_removed = F.aggregate("repeats.n_words", F.lit(0).cast("long"), lambda total, n_words: total + n_words)
+    cleaned = remove_repeated_windows(read_table(spark, data_dir)).select(
+        "doc_id", n_removed.alias("n_removed"), blank_separated(F.col("kept_text")).alias("kept")
+    )
+    n_words, digest = F.size("kept") + F.col("n_removed"), F.sha2(F.concat_ws(" ", "kept"), 256)
+    return cleaned.select("doc_id", n_words.alias("n_words"), "n_removed", digest.alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases, with their count ``a`` and those of their parts."""
+    short_names = dict(count="a", left_count="l", right_count="r", total_words="n")
+    return mine_collocations(read_table(spark, data_dir)).withColumnsRenamed(short_names)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five hard negatives for each of the five best positives of every hundredth embedding."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_anchor())
+
+
+def is_anchor() -> Column:
+    return F.col("vec_id") % 100 == 0

@@ -113,3 +113,96 @@ SELECT doc_id, count(byte) AS n_bytes, count(*) FILTER (removed) AS n_removed,
 FROM texts LEFT JOIN marked USING (doc_row)
 GROUP BY doc_row, doc_id
 """
+
+WITHOUT_REPEATED_WINDOWS = rf"""
+WITH texts AS MATERIALIZED ({_TEXTS}), words AS MATERIALIZED (
+    SELECT doc_row, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words
+    FROM (SELECT doc_row, doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM texts)
+), windows AS (
+    SELECT doc_row, doc_id, place, string_agg(word, ' ') OVER ahead AS wording
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_row ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    QUALIFY place + 19 <= n_words
+), later AS (
+    SELECT doc_row, place, true AS is_later
+    FROM windows
+    QUALIFY rank() OVER (PARTITION BY wording ORDER BY doc_id NULLS LAST) > 1
+        OR rank() OVER (PARTITION BY wording, doc_row ORDER BY place) > 1
+), judged AS (
+    SELECT doc_row, place, word, count(is_later) OVER (PARTITION BY doc_row ORDER BY place ROWS 19 PRECEDING) > 0 AS goes
+    FROM words LEFT JOIN later USING (doc_row, place)
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM texts LEFT JOIN judged USING (doc_row)
+GROUP BY doc_row, doc_id
+"""
+
+COLLOCATIONS = rf"""
+WITH pieces AS MATERIALIZED (
+    SELECT row_number() OVER () AS piece_row, lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '[.,;:!?\x0A-\x0D]'
+        )) AS piece
+        FROM documents
+    )
+), words AS MATERIALIZED (
+    SELECT piece_row, lang, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM pieces
+), counts AS MATERIALIZED (
+    SELECT lang, array_to_string(ahead[1:size], ' ') AS phrase, ahead[1:size] AS words, count(*) AS f
+    FROM (
+        SELECT lang, [word, lead(word, 1) OVER piece, lead(word, 2) OVER piece, lead(word, 3) OVER piece] AS ahead
+        FROM words
+        WINDOW piece AS (PARTITION BY piece_row ORDER BY place)
+    ), range(1, 5) AS sizes(size)
+    WHERE ahead[size] IS NOT NULL
+    GROUP BY ALL
+    HAVING f >= 30
+), fragments AS (
+    SELECT lang, array_to_string(words[head:head + size - 1], ' ') AS phrase, max(f) AS surrounding
+    FROM counts, range(1, 4) AS heads(head), range(2, 4) AS sizes(size)
+    WHERE size < len(words) AND head + size - 1 <= len(words)
+    GROUP BY ALL
+), cuts AS (
+    SELECT lang, phrase, f AS a, cut,
+        array_to_string(words[:cut], ' ') AS left_part, array_to_string(words[cut + 1:], ' ') AS right_part
+    FROM counts LEFT JOIN fragments USING (lang, phrase), range(1, 4) AS places(cut)
+    WHERE cut < len(words) AND 100 * coalesce(surrounding, 0) < 80 * f
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, a, lefts.f AS l, rights.f AS r, (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM cuts
+    JOIN counts AS lefts ON lefts.lang = cuts.lang AND lefts.phrase = left_part
+    JOIN counts AS rights ON rights.lang = cuts.lang AND rights.phrase = right_part
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM words GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+# Continues a WITH clause that defines ``labelled`` with the columns of ``embeddings``.
+NEGATIVES_OF_LABELLED = """
+vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM labelled
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS MATERIALIZED (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS same_label,
+        list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM vectors AS anchor JOIN vectors AS other ON anchor.vec_id % 100 = 0 AND anchor.vec_id != other.vec_id
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score
+    FROM scores
+    WHERE same_label
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+    vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT same_label AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score
+QUALIFY rank <= 5
+"""
+
+HARD_NEGATIVES = f"WITH labelled AS (FROM embeddings), {NEGATIVES_OF_LABELLED}"
