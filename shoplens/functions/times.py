@@ -12,6 +12,9 @@ DAY = 24 * HOUR
 # The shop's days run from midnight to midnight at UTC+8.
 SHOP_UTC_OFFSET = 8 * HOUR
 
+# The first and the last second that 64 bits can hold.
+EARLIEST, LATEST = -(2**63), 2**63 - 1
+
 # Stand-ins for minus and plus infinity that leave room to add a duration.
 DISTANT_FUTURE = 2**63 - 2**32
 DISTANT_PAST = -DISTANT_FUTURE
@@ -22,13 +25,13 @@ _TIMESTAMP_REACH = 9 * 10**12
 
 
 def floor_to(value: Column, step: int) -> Column:
-    """The greatest multiple of ``step`` that does not exceed ``value``, also below zero."""
-    return value - F.pmod(value, F.lit(step))
+    """The greatest multiple of ``step`` that does not exceed ``value``, also below zero; null beyond 64 bits."""
+    return F.try_subtract(value, F.pmod(value, F.lit(step)))
 
 
 def floor_div(value: Column, step: int) -> Column:
     """Exact integer division towards minus infinity."""
-    return F.call_function("div", floor_to(value, step), F.lit(step))
+    return F.call_function("div", value, F.lit(step)) - (value % step < 0).cast("long")
 
 
 def whole_seconds(epoch_ms: str = "epoch_ms") -> Column:
@@ -36,15 +39,20 @@ def whole_seconds(epoch_ms: str = "epoch_ms") -> Column:
     return floor_div(F.col(epoch_ms), 1000)
 
 
+def next_second() -> Column:
+    """The second after ``epoch_s``, or else the last of all."""
+    return F.least("epoch_s", F.lit(LATEST - 1)) + 1
+
+
 def period_end(size: int, time: str = "epoch_s", utc_offset: int = 0) -> Column:
-    """The exclusive end of the ``size``-second period that holds ``time``."""
-    return floor_to(F.col(time) + utc_offset, size) + (size - utc_offset)
+    """The exclusive end of the ``size``-second period that holds ``time``; null beyond 64 bits."""
+    return F.try_add(time, size - F.pmod(F.col(time) % size + utc_offset, size))
 
 
 def local_day(time: Column | str = "epoch_s", utc_offset: int = SHOP_UTC_OFFSET) -> Column:
     """The date of an epoch second in a zone that is ``utc_offset`` seconds ahead of UTC; null beyond all dates."""
     seconds = F.col(time) if isinstance(time, str) else time
-    return F.date_from_unix_date(floor_div(seconds + utc_offset, DAY).try_cast("int"))
+    return F.date_from_unix_date(floor_div(F.try_add(seconds, F.lit(utc_offset)), DAY).try_cast("int"))
 
 
 def local_midnight(day: date, utc_offset: int = SHOP_UTC_OFFSET) -> int:

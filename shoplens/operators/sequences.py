@@ -13,7 +13,7 @@ def streak_start(in_order: WindowSpec, condition: Column, times: int, max_span:
     """Where a row ends ``times`` adjacent matching rows within ``max_span`` seconds, the time of the first of them."""
     start = F.lag("epoch_s", times - 1).over(in_order)
     unbroken = condition & all_of(F.lag(condition, back).over(in_order) for back in range(1, times))
-    return F.when(unbroken & (F.col("epoch_s") - start <= max_span), start)
+    return F.when(unbroken & (F.try_subtract("epoch_s", start) <= max_span), start)
 
 
 def streaks(events: DataFrame, keys: Sequence[str], condition: Column, times: int, max_span: int) -> DataFrame:
@@ -81,7 +81,7 @@ def funnel_depth(
 def with_session_start(events: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """Add ``start_s``, the first second of each event's session; more than ``gap`` idle seconds end a session."""
     timeline = Timeline.of(events, keys).nearby(
-        lambda in_order: {"_idle": F.col("epoch_s") - F.lag("epoch_s").over(in_order)}, behind=1
+        lambda in_order: {"_idle": F.try_subtract("epoch_s", F.lag("epoch_s").over(in_order))}, behind=1
     )
     opens = F.col("_idle").isNull() | (F.col("_idle") > gap)
     started = timeline.running(start_s=before(F.max, F.when(opens, F.col("epoch_s")))).rows

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.events import any_of
-from shoplens.functions.times import floor_to
+from shoplens.functions.times import EARLIEST, LATEST, floor_div, floor_to
 
 SPAN = ("first_end", "last_end")
 
@@ -31,18 +31,26 @@ class Windows:
             raise ValueError("the window size must be a positive multiple of the slide")
 
     def end_after(self, time: Column) -> Column:
-        """The first window end later than ``time``."""
-        return floor_to(time, self.slide) + self.slide
+        """The first window end later than ``time``; null beyond 64 bits."""
+        return F.try_add(time, self.slide - F.pmod(time, self.slide))
 
     def end_by(self, time: Column) -> Column:
         """The last window end no later than ``time``."""
         return floor_to(time, self.slide)
 
+    def span(self, time: Column) -> dict[str, Column]:
+        """The ends of the first and the last window that hold ``time``."""
+        return {"first_end": self.end_after(time), "last_end": F.try_add(time, self.size - F.pmod(time, self.slide))}
+
+    def overflow(self, time: Column) -> Column:
+        """Whether the last window that holds ``time`` would end beyond 64 bits."""
+        return time >= (LATEST - self.size) // self.slide * self.slide + self.slide
+
 
 def with_span(events: DataFrame, windows: Windows) -> DataFrame:
-    """Give each event the span of the windows that hold its ``epoch_s``."""
+    """Give each event the span of the windows that hold its ``epoch_s``, unless that would end beyond 64 bits."""
     time = F.col("epoch_s")
-    return events.withColumns({"first_end": windows.end_after(time), "last_end": windows.end_by(time + windows.size)})
+    return events.where(~windows.overflow(time)).withColumns(windows.span(time))
 
 
 def clip_spans(spans: DataFrame, windows: Windows, after: Column | None = None, by: Column | None = None) -> DataFrame:
@@ -56,12 +64,13 @@ def clip_spans(spans: DataFrame, windows: Windows, after: Column | None = None,
 
 def cut_spans(spans: DataFrame, windows: Windows, length: int) -> DataFrame:
     """Cut spans at every multiple of ``length`` seconds, itself a multiple of the slide."""
-    starts = F.sequence(floor_to(F.col("first_end"), length), F.col("last_end"), F.lit(length).cast("long"))
+    first, extent = F.col("first_end"), F.col("last_end") - F.col("first_end")
+    offsets = F.sequence(-F.pmod(first, length), extent, F.lit(length).cast("long"))
     piece = {
-        "first_end": F.greatest("first_end", "_start"),
-        "last_end": F.least("last_end", F.col("_start") + (length - windows.slide)),
+        "first_end": first + F.greatest("_offset", F.lit(0)),
+        "last_end": first + F.least(extent, F.col("_offset") + (length - windows.slide)),
     }
-    return spans.withColumn("_start", F.explode(starts)).withColumns(piece).drop("_start")
+    return spans.withColumn("_offset", F.explode(offsets)).withColumns(piece).drop("_offset")
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
@@ -79,18 +88,21 @@ def window_totals(spans: DataFrame, windows: Windows, keys: Sequence[str], **mea
     block = _WINDOW_SIZES_PER_BLOCK * windows.size
     pieces = cut_spans(merge_spans(spans, keys, **measures), windows, block)
     rising = F.col("_sign") > 0
+    # A step lies after a window end. That before the very first window of 64-bit time is null, and sorts first.
+    after = F.when(rising, F.try_subtract("first_end", F.lit(windows.slide))).otherwise(F.col("last_end"))
     steps = pieces.withColumn("_sign", F.explode(F.lit([1, -1]))).select(
         *keys,
-        floor_to(F.col("first_end"), block).alias("_block"),
-        F.when(rising, F.col("first_end")).otherwise(F.col("last_end") + windows.slide).alias("_at"),
+        floor_div(F.col("first_end"), block).alias("_block"),
+        after.alias("_after"),
         *((F.col(name) * F.col("_sign")).alias(name) for name in measures),
     )
-    in_order = Window.partitionBy(*keys, "_block").orderBy("_at")
+    in_order = Window.partitionBy(*keys, "_block").orderBy("_after")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    very_first = F.lit(EARLIEST + -EARLIEST % windows.slide)
     totals = steps.select(
         *keys,
-        F.col("_at").alias("first_end"),
-        (F.lead("_at").over(in_order) - windows.slide).alias("last_end"),
+        F.nvl2("_after", F.try_add("_after", F.lit(windows.slide)), very_first).alias("first_end"),
+        F.lead("_after").over(in_order).alias("last_end"),
         *(F.sum(name).over(so_far).alias(name) for name in measures),
     )
     return totals.where((F.col("first_end") <= F.col("last_end")) & any_of(F.col(name) != 0 for name in measures))
