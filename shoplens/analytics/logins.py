@@ -18,6 +18,8 @@ PAIR_SPAN = BURST_SPAN = 2
 TRIPLE_WITHIN = 5
 STRICT_PAIR_WITHIN = 3
 
+PAIR_MESSAGE, RUN_MESSAGE = "login fail 2 times in {span}s", "login fail {times} times"
+
 # Seconds that a live detector waits for late logins.
 LOGIN_DELAY = 3
 
@@ -34,12 +36,12 @@ def timed_logins(logins: DataFrame) -> DataFrame:
 
 def fail_pairs(logins: DataFrame, span: int = PAIR_SPAN) -> DataFrame:
     """Warn about each failure that directly follows another by at most ``span`` seconds."""
-    return _streak_warnings(logins, 2, span, f"login fail 2 times in {span}s")
+    return streak_warnings(_failure_streaks(logins, 2, span), PAIR_MESSAGE.format(span=span))
 
 
 def fail_runs(logins: DataFrame, times: int = 3, within: int = TRIPLE_WITHIN) -> DataFrame:
     """Warn about every ``times`` failures in a row that take less than ``within`` seconds."""
-    return _streak_warnings(logins, times, within - 1, f"login fail {times} times")
+    return streak_warnings(_failure_streaks(logins, times, within - 1), RUN_MESSAGE.format(times=times))
 
 
 def strict_fail_pairs(logins: DataFrame, within: int = STRICT_PAIR_WITHIN, delay: int = LOGIN_DELAY) -> DataFrame:
@@ -54,7 +56,8 @@ def fail_bursts(logins: DataFrame, span: int = BURST_SPAN, min_fails: int = 2) -
 
     A failure outside a burst opens one, which takes the failures of the next ``span`` seconds.
     """
-    return burst_warnings(all_bursts(logins, span), span, min_fails)
+    ran_its_course = F.col("interrupted_s") > F.col("first_fail_s") + span
+    return burst_warnings(all_bursts(logins, span).where(ran_its_course & (F.col("fails") >= min_fails)), span)
 
 
 def all_bursts(logins: DataFrame, span: int = BURST_SPAN) -> DataFrame:
@@ -77,13 +80,9 @@ def all_bursts(logins: DataFrame, span: int = BURST_SPAN) -> DataFrame:
     )
 
 
-def burst_warnings(bursts: DataFrame, span: int, min_fails: int) -> DataFrame:
-    """The warnings for those of :func:`all_bursts` that are large enough and were not cut short."""
-    ran_its_course = F.col("interrupted_s") > F.col("first_fail_s") + span
+def burst_warnings(bursts: DataFrame, span: int) -> DataFrame:
     message = F.format_string(f"login fail in {span}s for %s times", "fails")
-    return bursts.where(ran_its_course & (F.col("fails") >= min_fails)).select(
-        "user_id", "first_seq", "first_fail_s", "last_fail_s", "fails", message.alias("message")
-    )
+    return bursts.select("user_id", "first_seq", "first_fail_s", "last_fail_s", "fails", message.alias("message"))
 
 
 def takeover_suspects(
@@ -121,25 +120,19 @@ def spraying_alerts(
     logins: DataFrame, windows: Windows = SPRAYING_WINDOWS, min_users: int = SPRAYED_USERS
 ) -> DataFrame:
     """The addresses that fail to log in to at least ``min_users`` accounts within a window."""
-    return spraying_alerts_of_spans(with_span(address_attempts(logins), windows), windows, min_users)
-
-
-def address_attempts(logins: DataFrame) -> DataFrame:
-    """Logins with a known user, time and address, as countable ``attempts`` and ``fails``."""
-    return logins.where(filled(*LOGIN_FIELDS) & has_address()).select(
-        "ip", "user_id", "epoch_s", F.lit(1).alias("attempts"), is_failure().cast("int").alias("fails")
-    )
+    spans = with_span(logins.where(filled(*LOGIN_FIELDS) & has_address()), windows)
+    per_account = window_totals(spans, windows, ["ip", "user_id"], **account_measures())
+    totals = window_totals(per_account, windows, ["ip"], **address_measures())
+    return per_window(totals.where(F.col("failed_users") >= min_users), windows)
 
 
-def attempt_sums() -> dict[str, Column]:
-    return {"fails": F.sum("fails"), "attempts": F.sum("attempts")}
+def account_measures() -> dict[str, Column]:
+    return {"fails": F.count_if(is_failure()), "attempts": F.count("*")}
 
 
-def spraying_alerts_of_spans(spans: DataFrame, windows: Windows, min_users: int) -> DataFrame:
-    """An account's totals never overlap, so counting those with failures counts each account once per window."""
-    per_account = window_totals(spans, windows, ["ip", "user_id"], **attempt_sums())
-    totals = window_totals(per_account, windows, ["ip"], failed_users=F.count_if(F.col("fails") > 0), **attempt_sums())
-    return per_window(totals.where(F.col("failed_users") >= min_users), windows)
+def address_measures() -> dict[str, Column]:
+    """Aggregates of :func:`account_measures`, which have each account once per window."""
+    return {"failed_users": F.count_if(F.col("fails") > 0), "fails": F.sum("fails"), "attempts": F.sum("attempts")}
 
 
 def attack_clusters(logins: DataFrame) -> DataFrame:
@@ -165,11 +158,16 @@ def attack_clusters(logins: DataFrame) -> DataFrame:
     return lookup(members, sizes, ["cluster_id"]).select("user_id", "cluster_id", "cluster_users", "cluster_ips")
 
 
-def _streak_warnings(logins: DataFrame, times: int, max_span: int, message: str) -> DataFrame:
-    return streaks(timed_logins(logins), ["user_id"], is_failure(), times, max_span).select(
+def streak_warnings(last_failures: DataFrame, message: str) -> DataFrame:
+    """The warnings for failures that end a streak, which began at their ``first_s``."""
+    return last_failures.select(
         "user_id",
         F.col("first_s").alias("first_fail_s"),
         F.col("epoch_s").alias("last_fail_s"),
         F.col("seq").alias("last_seq"),
         F.lit(message).alias("message"),
     )
+
+
+def _failure_streaks(logins: DataFrame, times: int, max_span: int) -> DataFrame:
+    return streaks(timed_logins(logins), ["user_id"], is_failure(), times, max_span)

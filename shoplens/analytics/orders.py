@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.events import filled, is_create, is_pay
-from shoplens.functions.times import MINUTE, SHOP_UTC_OFFSET, local_day
+from shoplens.functions.times import LATEST, MINUTE, SHOP_UTC_OFFSET, local_day
 from shoplens.operators.episodes import with_episode_start
 from shoplens.operators.sequences import followed_by
 from shoplens.operators.windows import Windows, clip_spans, per_window, window_totals
@@ -26,10 +26,14 @@ def creates_and_pays(orders: DataFrame) -> DataFrame:
     return orders.where(filled(*ORDER_FIELDS) & (is_create() | is_pay()))
 
 
+def event_times() -> dict[str, Column]:
+    """An event's time as ``create_s`` or as ``pay_s``."""
+    return {"create_s": F.when(is_create(), F.col("epoch_s")), "pay_s": F.when(is_pay(), F.col("epoch_s"))}
+
+
 def earliest_times() -> list[Column]:
     """Aggregates for the earliest create and the earliest pay."""
-    time = F.col("epoch_s")
-    return [F.min(F.when(is_create(), time)).alias("create_s"), F.min(F.when(is_pay(), time)).alias("pay_s")]
+    return [F.min(time).alias(name) for name, time in event_times().items()]
 
 
 def order_times(orders: DataFrame) -> DataFrame:
@@ -42,8 +46,8 @@ def outcome(timeout: int) -> Column:
     return (
         F.when(F.col("pay_s").isNull(), TIMEOUT)
         .when(F.col("create_s").isNull(), PAID_WITHOUT_CREATE)
-        .when(F.col("pay_s") < F.col("create_s") + timeout, PAID)
-        .otherwise(PAID_LATE)
+        .when(F.col("pay_s") >= F.try_add("create_s", F.lit(timeout)), PAID_LATE)
+        .otherwise(PAID)
     ).alias("status")
 
 
@@ -54,7 +58,16 @@ def order_status(orders: DataFrame, timeout: int = PAY_TIMEOUT) -> DataFrame:
 
 def pay_timeouts(orders: DataFrame, timeout: int = PAY_TIMEOUT) -> DataFrame:
     """For each create event, ``paid`` if the order's next pay comes before the deadline, else ``timeout``."""
-    creates = followed_by(creates_and_pays(orders), ["order_id"], is_create(), is_pay())
+    events = creates_and_pays(orders).where(~deadline_overflows(timeout))
+    return followed_creates(followed_by(events, ["order_id"], is_create(), is_pay()), timeout)
+
+
+def deadline_overflows(timeout: int) -> Column:
+    return is_create() & (F.col("epoch_s") > LATEST - timeout)
+
+
+def followed_creates(creates: DataFrame, timeout: int) -> DataFrame:
+    """The outcomes of create events that have the time of their order's next pay as ``next_s``."""
     deadline = F.col("epoch_s") + timeout
     in_time = F.col("next_s") < deadline
     return creates.select(

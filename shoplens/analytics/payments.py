@@ -21,8 +21,8 @@ RECEIPT_AFTER = 5
 # The outcomes of reconciliation.
 MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT = "matched", "unmatched_pay", "unmatched_receipt"
 
-_PAY_SIDE = {"order_id": "order_id", "seq": "pay_seq", "epoch_s": "pay_s"}
-_RECEIPT_SIDE = {"channel": "channel", "seq": "receipt_seq", "epoch_s": "receipt_s"}
+PAY_SIDE = {"order_id": "order_id", "seq": "pay_seq", "epoch_s": "pay_s"}
+RECEIPT_SIDE = {"channel": "channel", "seq": "receipt_seq", "epoch_s": "receipt_s"}
 
 
 def payments_of(orders: DataFrame) -> DataFrame:
@@ -42,23 +42,17 @@ def match_payments(
     holds many rows of one transaction is salted.
     """
     seconds = F.explode(F.sequence(F.col("pay_s") - before, F.col("pay_s") + after))
-    awaited = payments_of(orders).withColumnsRenamed(_PAY_SIDE).withColumn("receipt_s", seconds)
-    received = usable_receipts(receipts).withColumnsRenamed(_RECEIPT_SIDE)
+    awaited = payments_of(orders).withColumnsRenamed(PAY_SIDE).withColumn("receipt_s", seconds)
+    received = usable_receipts(receipts).withColumnsRenamed(RECEIPT_SIDE)
     pairs = join_many_to_many(awaited, received, ["tx_id", "receipt_s"])
-    return pairs.select("tx_id", *_PAY_SIDE.values(), *_RECEIPT_SIDE.values())
-
-
-def payment_entries(orders: DataFrame) -> DataFrame:
-    return payments_of(orders).withColumn("is_receipt", F.lit(False))
-
-
-def receipt_entries(receipts: DataFrame) -> DataFrame:
-    return usable_receipts(receipts).withColumn("is_receipt", F.lit(True))
+    return pairs.select("tx_id", *PAY_SIDE.values(), *RECEIPT_SIDE.values())
 
 
 def ledger(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     """Payments and receipts as one table of entries, told apart by ``is_receipt``."""
-    return payment_entries(orders).unionByName(receipt_entries(receipts), allowMissingColumns=True)
+    payments = payments_of(orders).withColumn("is_receipt", F.lit(False))
+    notices = usable_receipts(receipts).withColumn("is_receipt", F.lit(True))
+    return payments.unionByName(notices, allowMissingColumns=True)
 
 
 def pair_entries(entries: DataFrame, before: int, after: int) -> Timeline:
@@ -111,7 +105,7 @@ def reconciliation_rows(paired: DataFrame) -> DataFrame:
 
     status = F.when(matched, MATCHED).when(is_receipt, UNMATCHED_RECEIPT).otherwise(UNMATCHED_PAY)
     return paired.where(~closes_pair()).select(
-        "tx_id", status.alias("status"), *side(~is_receipt, _PAY_SIDE), *side(is_receipt, _RECEIPT_SIDE)
+        "tx_id", status.alias("status"), *side(~is_receipt, PAY_SIDE), *side(is_receipt, RECEIPT_SIDE)
     )
 
 

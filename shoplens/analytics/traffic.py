@@ -91,13 +91,8 @@ def bitmap_size_audit(
 
 
 def sliding_visitors(events: DataFrame, windows: Windows = VISITOR_WINDOWS) -> DataFrame:
-    """The exact number of distinct viewers of each sliding window."""
-    return visitors_of_spans(with_span(visitor_views(events), windows), windows)
-
-
-def visitors_of_spans(spans: DataFrame, windows: Windows) -> DataFrame:
-    """Distinct users per window. A user's totals never overlap, so counting them counts each user once."""
-    presence = window_totals(spans, windows, ["user_id"], stays=F.count("*"))
+    """The exact number of distinct viewers of each sliding window. A user's totals never overlap, so count once."""
+    presence = window_totals(with_span(visitor_views(events), windows), windows, ["user_id"], stays=F.count("*"))
     return per_window(window_totals(presence, windows, [], visitors=F.count("*")), windows)
 
 
@@ -168,12 +163,16 @@ def session_measures() -> list[Column]:
 
 
 def _timed_views(events: DataFrame, size: int) -> DataFrame:
-    return events.where(is_view() & filled("epoch_s")).withColumn("window_end", period_end(size))
+    return _with_period(events.where(is_view()), size)
 
 
 def _visitors(events: DataFrame, size: int) -> DataFrame:
-    return visitor_views(events).select(period_end(size).alias("window_end"), "user_id").distinct()
+    return _with_period(visitor_views(events), size).select("window_end", "user_id").distinct()
 
 
 def _count_per_window(rows: DataFrame, metric: str) -> DataFrame:
     return as_metric(rows.groupBy("window_end").agg(F.count("*").alias("cnt")), metric)
+
+
+def _with_period(events: DataFrame, size: int) -> DataFrame:
+    return events.where(~Windows(size, size).overflow(F.col("epoch_s"))).withColumn("window_end", period_end(size))

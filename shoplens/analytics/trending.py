@@ -20,6 +20,40 @@ _RANKING_SQL = """
     WHERE rank_no <= :n
 """
 
+# The whole ranking in one statement over the view ``behavior``. Events are counted per slide, and only those counts hop
+# into their windows. Times stay integers, so the statement holds for any time whose windows end within 64 bits.
+HOT_ITEMS_SQL = """
+    WITH slides AS (
+        SELECT item_id, try_add(epoch_s, :size - pmod(epoch_s, :slide)) AS last_end, count(*) AS views
+        FROM behavior
+        WHERE behavior = 'pv' AND item_id IS NOT NULL AND epoch_s IS NOT NULL
+        GROUP BY item_id, last_end
+    ), counts AS (
+        SELECT window_end, item_id, sum(views) AS cnt
+        FROM slides LATERAL VIEW explode(sequence(last_end - (:size - :slide), last_end, :slide)) AS window_end
+        GROUP BY window_end, item_id
+    ), ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rank_no FROM counts
+    )
+    SELECT window_end, rank_no, item_id, cnt FROM ranked WHERE rank_no <= :n
+"""
+
+# Carts, purchases and distinct shoppers per category and sliding window, over the view ``behavior``.
+CATEGORY_SALES_SQL = """
+    WITH slides AS (
+        SELECT category_id, user_id, try_add(epoch_s, :size - pmod(epoch_s, :slide)) AS last_end,
+            count_if(behavior = 'cart') AS carts, count_if(behavior = 'buy') AS buys
+        FROM behavior
+        WHERE behavior IN ('cart', 'buy') AND epoch_s IS NOT NULL
+        GROUP BY category_id, user_id, last_end
+    ), categories AS (
+        SELECT window_end, category_id, sum(carts) AS carts, sum(buys) AS buys, count(DISTINCT user_id) AS shoppers
+        FROM slides LATERAL VIEW explode(sequence(last_end - (:size - :slide), last_end, :slide)) AS window_end
+        GROUP BY window_end, category_id
+    )
+    SELECT *, try_divide(buys, sum(buys) OVER (PARTITION BY window_end)) AS buy_share FROM categories
+"""
+
 # How concentrated attention is: the fewest items that hold half, and nine tenths, of each window's views. Items with
 # equal counts are taken together first, so a window is sorted as a few rows however many items it has.
 CONCENTRATION_SQL = """
@@ -55,15 +89,20 @@ def hot_items(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = TOP_I
 
 
 def hot_items_in_sql(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:
+    """The ranking of :func:`hot_items`, filtered, counted and ranked by the one statement ``HOT_ITEMS_SQL``."""
+    statement = f"WITH behavior AS (SELECT * FROM {{events}}) SELECT * FROM ({HOT_ITEMS_SQL})"
+    return events.sparkSession.sql(statement, args=dict(size=windows.size, slide=windows.slide, n=n), events=events)
+
+
+def hot_items_ranked_in_sql(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:
     """The ranking of :func:`hot_items`, counted with the DataFrame API and ranked by a SQL statement."""
     totals = window_totals(with_span(item_views(events), windows), windows, ["item_id"], cnt=F.count("*"))
-    return rank_in_sql(totals, windows, n)
+    return rank_in_sql(contenders(totals, windows, [F.desc("cnt"), "item_id"], n), n)
 
 
-def rank_in_sql(totals: DataFrame, windows: Windows, n: int) -> DataFrame:
-    """Hand the items' window ``totals`` to SQL, as a view of their own, and rank them there."""
-    counts = contenders(totals, windows, [F.desc("cnt"), "item_id"], n)
-    return totals.sparkSession.sql(_RANKING_SQL, args={"n": n}, counts=counts)
+def rank_in_sql(counts: DataFrame, n: int) -> DataFrame:
+    """Hand the items' window ``counts`` to SQL, as a view of their own, and rank them there."""
+    return counts.sparkSession.sql(_RANKING_SQL, args={"n": n}, counts=counts)
 
 
 def hot_item_rank_changes(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:

@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,13 @@ from shoplens.jobs import (
     models,
     orders,
     pages,
+    patterns,
     payments,
     summaries,
     traffic,
     trending,
 )
+from shoplens.operators.patterns import Step
 from shoplens.plans.catalog import all_queries
 from shoplens.session import job_session
 from shoplens.sources.streams import Source
@@ -51,6 +53,7 @@ COMMANDS = (
     trending.hot_items_from_topic,
     trending.hot_items_sql,
     trending.behavior_stream_sql,
+    trending.raw_event_sql,
     trending.hot_items_live_board,
     trending.hot_items_backfill,
     pages.hot_pages,
@@ -76,6 +79,8 @@ COMMANDS = (
     logins.login_fail_runs,
     logins.login_fail_bursts,
     logins.ip_spraying_alerts,
+    logins.new_address_logins,
+    patterns.event_pattern_matches,
     orders.order_pay_timeouts,
     orders.order_status,
     orders.order_status_with_grace,
@@ -90,7 +95,7 @@ COMMANDS = (
     models.apply_model,
 )
 
-_CONVERTERS = {Source: Source.parse, date: date.fromisoformat}
+_CONVERTERS = {Source: Source.parse, Step: Step.parse, date: date.fromisoformat}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -129,13 +134,14 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
         convert = _CONVERTERS.get(kind, kind)
         option = "--" + parameter.name.replace("_", "-")
+        many = "+" if get_origin(parameter.annotation) is Sequence else None
         if parameter.default is parameter.empty:
             usage = "[FORMAT:]PATH[?OPTION=VALUE&...]" if kind is Source else None
-            parser.add_argument(parameter.name, type=convert, help=usage)
+            parser.add_argument(parameter.name, type=convert, nargs=many, help=usage)
         elif kind is bool:
             parser.add_argument(option, action="store_true")
         else:
             choices = list(Mode) if kind is Mode else None
             parser.add_argument(
-                option, type=convert, choices=choices, default=parameter.default, help="default: %(default)s"
+                option, type=convert, nargs=many, choices=choices, default=parameter.default, help="default: %(default)s"
             )

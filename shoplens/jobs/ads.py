@@ -9,23 +9,21 @@ from shoplens.analytics.ads import (
     CLICK_WINDOWS,
     DAILY_CLICK_LIMIT,
     blacklist_warnings,
-    cap_clicks,
     listed_users,
     screen_clicks,
 )
 from shoplens.functions.events import filled
-from shoplens.functions.times import DAY, SHOP_UTC_OFFSET, local_day, period_end
+from shoplens.functions.times import SHOP_UTC_OFFSET, local_day
+from shoplens.jobs.counting import append_counts, countable
 from shoplens.jobs.ingest import typed_stream
-from shoplens.operators.windows import Windows, per_window, window_totals
+from shoplens.operators.windows import Windows
 from shoplens.sources.feeds import AD_CLICKS
 from shoplens.sources.streams import Source
-from shoplens.streaming.intake import Intake, admit
-from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.state import period_keys, with_clock
-from shoplens.streaming.steps import MicroBatch, Step, closing_spans
+from shoplens.stateful.clicks import numbered_clicks
+from shoplens.streaming.intake import admit
+from shoplens.streaming.job import Job, MicroBatch, Mode
 
 _BLACKLIST_SCHEMA = "user_id bigint, listed_ads bigint, local_day date"
-_TALLY_KEY = ["user_id", "ad_id", "window_end"]
 
 
 def ad_clicks_by_province(
@@ -46,16 +44,9 @@ def ad_clicks_by_province(
     """
     job = Job(spark, [source], output, mode, size=size, slide=slide, limit=limit, utc_offset=utc_offset)
     clicks = admit(typed_stream(job, source, AD_CLICKS), ["epoch_s"])
-    counts, blacklist = job.append_table("counts"), job.append_table("blacklist")
     windows, delay = Windows(size, slide), job.delay(delay)
-
-    def publish(step: Step) -> None:
-        blacklist.write(step.batch_id, blacklist_warnings(first_clicks(step, limit + 1, utc_offset), limit))
-        events = step.rows.select("province", "epoch_s", F.lit(1).alias("cnt"))
-        spans = closing_spans(step, events, windows, ["province"])
-        counts.write(step.batch_id, per_window(window_totals(spans, windows, ["province"], cnt=F.sum("cnt")), windows))
-
-    job.each_step("clicks", [clicks], delay, publish, totals=daily_tallies(clicks, delay, utc_offset))
+    append_counts(job, countable(clicks, windows, ["province"]), windows, ["province"], delay)
+    _warn(job, clicks.where(filled(*CAP_FIELDS)).events, limit, utc_offset, delay, late="late_for_blacklist")
     return job.run()
 
 
@@ -71,13 +62,8 @@ def click_blacklist(
 ) -> Job:
     """Write a warning to ``blacklist`` whenever a user's clicks on one ad exceed the ``limit`` of a local day."""
     job = Job(spark, [source], output, mode, limit=limit, utc_offset=utc_offset)
-    clicks = admit(typed_stream(job, source, AD_CLICKS), CAP_FIELDS).select("seq", *CAP_FIELDS)
-    blacklist, delay = job.append_table("blacklist"), job.delay(delay)
-
-    def warn(step: Step) -> None:
-        blacklist.write(step.batch_id, blacklist_warnings(first_clicks(step, limit + 1, utc_offset), limit))
-
-    job.each_step("blacklist", [clicks], delay, warn, totals=daily_tallies(clicks, delay, utc_offset))
+    clicks = admit(typed_stream(job, source, AD_CLICKS), CAP_FIELDS)
+    _warn(job, clicks.events_and_rejects, limit, utc_offset, job.delay(delay))
     return job.run()
 
 
@@ -93,47 +79,12 @@ def capped_ad_clicks(
 ) -> Job:
     """Write the first ``limit`` clicks of each user on each ad per local day to ``passed``."""
     job = Job(spark, [source], output, mode, limit=limit, utc_offset=utc_offset)
-    clicks = admit(typed_stream(job, source, AD_CLICKS), CAP_FIELDS)
-    passed, delay = job.append_table("passed"), job.delay(delay)
-
-    def publish(step: Step) -> None:
-        passed.write(step.batch_id, first_clicks(step, limit, utc_offset))
-
-    job.each_step("passed", [clicks], delay, publish, totals=daily_tallies(clicks, delay, utc_offset))
+    clicks = admit(typed_stream(job, source, AD_CLICKS), CAP_FIELDS).events_and_rejects
+    passed = numbered_clicks(job.watermarked(clicks, job.delay(delay)), 1, limit, utc_offset, job.buckets)
+    job.append_results("passed", passed)
     return job.run()
 
 
-def daily_tallies(clicks: Intake, delay: int | None, utc_offset: int) -> DataFrame:
-    """The clicks so far of each user on each ad, which Spark keeps until their day is over."""
-    user, ad = (F.when(filled(*CAP_FIELDS), F.col(name)).alias(name) for name in ("user_id", "ad_id"))
-    by_day = with_clock(clicks.stream, delay).groupBy(*period_keys(DAY, utc_offset), user, ad)
-    return by_day.agg(F.count("*").alias("arrived"), F.max("epoch_s").alias("latest_s")).drop("window")
-
-
-def first_clicks(step: Step, limit: int, utc_offset: int) -> DataFrame:
-    """Of the clicks that this step's watermark passes, those among the first ``limit`` of their user, ad and day.
-
-    The step's totals must be :func:`daily_tallies`: the clicks numbered earlier are those that have arrived, less those
-    that still wait. A late click is reported, and if its day is not over it is numbered after the others.
-    """
-    time, day_end = F.col("epoch_s"), period_end(DAY, utc_offset=utc_offset)
-    step.report_late(step.rows.where(time < step.since))
-    arrivals = step.rows.where(filled(*CAP_FIELDS) & (day_end >= step.since))
-    waiting, tallies = step.carry("clicks", arrivals, time), step.carry("tallies", step.totals, F.col("latest_s"))
-    numbered = cap_clicks(waiting.where(time < step.until), limit, utc_offset)
-    if step.batch_id == 0:
-        return numbered
-
-    earlier = (
-        tallies.unionByName(waiting.withColumn("window_end", day_end), allowMissingColumns=True)
-        .groupBy(*_TALLY_KEY)
-        .agg((F.max("arrived") - F.count("epoch_s")).alias("earlier"))
-    )
-    click_no = F.col("click_no") + F.col("earlier")
-    within_limit = numbered.withColumn("window_end", day_end).join(earlier, _TALLY_KEY).where(click_no <= limit)
-    return within_limit.withColumn("click_no", click_no.cast("int")).select(*numbered.columns)
-
-
 def store_blacklist(
     spark: SparkSession,
     source: Source,
@@ -179,4 +130,10 @@ def blocked_user_clicks(
         passed.write(batch.batch_id, screened.where(~filled("listed_ads")).drop("listed_ads"))
 
     job.each_batch("screen", typed_stream(job, source, AD_CLICKS), screen)
-    return job.run()
+    return job.run(ends=False)
+
+
+def _warn(job: Job, clicks: DataFrame, limit: int, utc_offset: int, delay: int | None, late: str = "late") -> None:
+    timed = job.watermarked(clicks.drop("province", "city"), delay)
+    over_limit = numbered_clicks(timed, limit + 1, limit + 1, utc_offset, job.buckets)
+    job.append_results("blacklist", over_limit, lambda found: blacklist_warnings(found, limit), late=late)

@@ -3,21 +3,22 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.analytics import risk
-from shoplens.analytics.ads import CAP_FIELDS, DAILY_CLICK_LIMIT, blacklist_warnings
-from shoplens.analytics.logins import LOGIN_DELAY, LOGIN_FIELDS, TRIPLE_WITHIN, fail_runs, timed_logins
-from shoplens.analytics.orders import PAY_TIMEOUT, pay_timeouts
+from shoplens.analytics.ads import CAP_FIELDS, DAILY_CLICK_LIMIT
+from shoplens.analytics.logins import LOGIN_DELAY, TRIPLE_WITHIN
+from shoplens.analytics.orders import PAY_TIMEOUT
 from shoplens.functions.times import SHOP_UTC_OFFSET
-from shoplens.jobs.ads import daily_tallies, first_clicks
 from shoplens.jobs.ingest import typed_stream
-from shoplens.jobs.orders import order_intake
-from shoplens.sources.feeds import AD_CLICKS, LOGINS
+from shoplens.jobs.logins import timed_logins
+from shoplens.jobs.orders import follow_creates
+from shoplens.sources.feeds import AD_CLICKS
 from shoplens.sources.streams import Source
-from shoplens.streaming.intake import Intake, admit
+from shoplens.stateful.clicks import numbered_clicks
+from shoplens.stateful.logins import failure_runs, run_warnings
+from shoplens.stateful.orders import pay_outcomes
+from shoplens.streaming.intake import admit
 from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.steps import Step
 
 
 def alert_feed(
@@ -43,30 +44,18 @@ def alert_feed(
     job = Job(spark, [clicks, logins, orders], output, mode, **rules)
     alerts = job.append_table("alerts")
     job.add_view("alerts", lambda: alerts.read().select("kind", "source_seq", "subject_id", "alert_s"))
-    alert_s, delay = F.col("alert_s"), job.delay(delay, LOGIN_DELAY)
+    delay = job.delay(delay, LOGIN_DELAY)
 
-    def click_fraud(step: Step) -> DataFrame:
-        return risk.click_fraud_alerts(blacklist_warnings(first_clicks(step, limit + 1, utc_offset), limit))
-
-    def login_fail(step: Step) -> DataFrame:
-        warnings = fail_runs(step.due_events(within), times, within)
-        return risk.login_fail_alerts(warnings).where(step.settles(alert_s))
-
-    def order_timeout(step: Step) -> DataFrame:
-        creates = pay_timeouts(step.due_events(timeout), timeout)
-        return risk.order_timeout_alerts(creates).where(step.settles(alert_s - 1))
-
-    def watch(kind: str, events: Intake, detect: Callable[[Step], DataFrame], totals: DataFrame | None = None) -> None:
-        own_alerts = job.append_table(f"alerts/kind={kind}")
-
-        def publish(step: Step) -> None:
-            own_alerts.write(step.batch_id, detect(step).drop("kind"))
-
-        job.each_step(kind, [events], delay, publish, totals=totals, late=f"late_for_{kind}")
+    def watch(kind: str, findings: DataFrame, as_alerts: Callable[[DataFrame], DataFrame]) -> None:
+        table, late = f"alerts/kind={kind}", f"late_for_{kind}"
+        job.append_results(table, findings, lambda found: as_alerts(found).drop("kind"), late=late)
 
     ad_clicks = admit(typed_stream(job, clicks, AD_CLICKS), CAP_FIELDS, "click_quarantine").select("seq", *CAP_FIELDS)
-    attempts = admit(typed_stream(job, logins, LOGINS), LOGIN_FIELDS, "login_quarantine").then(timed_logins)
-    watch(risk.CLICK_FRAUD, ad_clicks, click_fraud, daily_tallies(ad_clicks, delay, utc_offset))
-    watch(risk.LOGIN_FAIL, attempts, login_fail)
-    watch(risk.ORDER_TIMEOUT, order_intake(job, orders, "order_quarantine"), order_timeout)
+    timed_clicks = job.watermarked(ad_clicks.events_and_rejects, delay)
+    over_limit = numbered_clicks(timed_clicks, limit + 1, limit + 1, utc_offset, job.buckets)
+    runs = failure_runs(timed_logins(job, logins, delay, "login_quarantine"), times, within, job.buckets)
+    creates = follow_creates(job, orders, timeout, delay, "order_quarantine")
+    watch(risk.CLICK_FRAUD, over_limit, risk.click_fraud_alerts)
+    watch(risk.LOGIN_FAIL, runs, lambda found: risk.login_fail_alerts(run_warnings(found, times, "")))
+    watch(risk.ORDER_TIMEOUT, creates, lambda decided: risk.order_timeout_alerts(pay_outcomes(decided, timeout)))
     return job.run()

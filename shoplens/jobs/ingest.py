@@ -1,23 +1,33 @@
 """Jobs that bring events in: loading text, landing and publishing topic messages, and removing resent events."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.events import filled
+from shoplens.functions.times import next_second
 from shoplens.sources.feeds import BEHAVIOR, DELIMITED_FEEDS, FEED_LINES, WEB_REQUESTS, Feed
-from shoplens.sources.lines import malformed, parse_access_log, parse_delimited, rejected_lines, well_formed
+from shoplens.sources.lines import (
+    malformed,
+    number_lines,
+    parse_access_log,
+    parse_delimited,
+    rejected_lines,
+    well_formed,
+)
 from shoplens.sources.streams import Source, stream_feed, stream_lines, stream_messages, to_kafka_records
-from shoplens.storage import store
-from shoplens.streaming.intake import Intake, admit
-from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.state import first_sightings, with_clock
-from shoplens.streaming.steps import MicroBatch, Step
+from shoplens.storage import RecentFolders, read_note, store, write_note
+from shoplens.streaming.aggregates import first_sightings
+from shoplens.streaming.clock import DUE, due_at
+from shoplens.streaming.intake import admit
+from shoplens.streaming.job import Job, MicroBatch, Mode, stacked
 
 # The topic that carries behaviour lines to the item ranking.
 BEHAVIOR_TOPIC_NAME = "hotitems"
 
 ACCESS_LOG = "access_log"
-_MESSAGE_KEY = ["topic_partition", "msg_offset"]
+MESSAGE_KEY = ["topic_partition", "msg_offset"]
 
 
 class MalformedLineError(ValueError):
@@ -42,10 +52,11 @@ def load_lines(
 
     job = Job(spark, [source], output, mode, layout=layout)
     events, quarantine = job.append_table("events"), job.append_table("quarantine")
+    numbered = line_numbering(job)
 
     def load(batch: MicroBatch) -> None:
         batch.cache(batch.rows)
-        lines = batch.numbered_lines()
+        lines = numbered(batch)
         rejects = rejects_of(lines)
         if strict and (reject := rejects.orderBy("seq").first()):
             raise MalformedLineError(f"{reject.reason} in {reject.file_name}: {reject.line!r}")
@@ -53,7 +64,7 @@ def load_lines(
         quarantine.write(batch.batch_id, rejects)
 
     job.each_batch("load", without_good_lines(parsed), load)
-    return job.run()
+    return job.run(ends=False)
 
 
 def validate_lines(spark: SparkSession, source: Source, output: str) -> DataFrame:
@@ -74,6 +85,22 @@ def typed_stream(job: Job, source: Source, feed: Feed) -> DataFrame:
     return stream_feed(job.spark, typed_source(job, source, feed), feed)
 
 
+def line_numbering(job: Job) -> Callable[[MicroBatch], DataFrame]:
+    """Gives each batch of a line stream its ``seq``. Plain text brings none, so its lines are counted from 0."""
+    recent = RecentFolders(kept=2)
+
+    def numbered(batch: MicroBatch) -> DataFrame:
+        if "seq" in batch.rows.columns:
+            return batch.rows
+        previous, own = (f"{job.checkpoints}/lines_read/{batch.batch_id - back}.json" for back in (1, 0))
+        lines_read = read_note(job.spark, previous)["lines"] if batch.batch_id else 0
+        with recent.adding(job.spark, own):
+            write_note(job.spark, own, {"lines": lines_read + batch.rows.count()})
+        return batch.cache(number_lines(batch.rows, lines_read))
+
+    return numbered
+
+
 def without_good_lines(parsed: DataFrame) -> DataFrame:
     """Keep the raw text only where the quarantine will need it."""
     return parsed.withColumn("line", F.when(filled("reason"), F.col("line")))
@@ -97,10 +124,10 @@ def publish_behavior_lines(
     Messages go to the Kafka ``brokers`` (at least once) or, without any, to the table ``messages`` (exactly once).
     """
     job = Job(spark, [source], output, mode)
-    stand_in = job.append_table("messages")
+    stand_in, numbered = job.append_table("messages"), line_numbering(job)
 
     def publish(batch: MicroBatch) -> None:
-        messages = batch.numbered_lines().select(
+        messages = numbered(batch).select(
             "seq",
             F.lit(topic).alias("topic"),
             F.lit(None).cast("string").alias("msg_key"),
@@ -112,36 +139,26 @@ def publish_behavior_lines(
             stand_in.write(batch.batch_id, messages)
 
     job.each_batch("publish", stream_lines(spark, source, BEHAVIOR.layout), publish)
-    return job.run()
+    return job.run(ends=False)
 
 
 def land_topic(spark: SparkSession, source: Source, output: str, *, mode: Mode = Mode.FINISH) -> Job:
     """Write each topic message once to ``messages``, however often it is delivered; ``offsets`` accounts for them."""
     job = Job(spark, [source], output, mode)
-    messages = job.append_table("messages")
-    job.add_view("offsets", lambda: offset_accounts(messages.read()))
-
-    def land(step: Step) -> None:
-        messages.write(step.batch_id, first_deliveries(step))
-
+    job.add_view("offsets", lambda: offset_accounts(job.table("messages")))
     deliveries = stream_messages(spark, source)
-    job.each_step("land", [Intake(deliveries)], None, land, totals=unseen_offsets(source, deliveries), ends=False)
-    return job.run()
 
+    def first_deliveries(rows: DataFrame) -> DataFrame:
+        unseen, delivered = rows.where("_is_unseen"), rows.where(~filled("_is_unseen"))
+        return delivered.distinct().join(unseen, MESSAGE_KEY, "semi").select(*deliveries.columns)
 
-def unseen_offsets(source: Source, deliveries: DataFrame) -> DataFrame | None:
-    """The partition and offset of each message when it first comes. The state holds nothing else.
-
-    Spark's Kafka source delivers each offset once, so it needs none.
-    """
-    return None if source.format == "kafka" else first_sightings(deliveries, _MESSAGE_KEY)
-
-
-def first_deliveries(step: Step) -> DataFrame:
-    """The new messages, once each, of a step whose totals are :func:`unseen_offsets`."""
-    if step.totals is None:
-        return step.rows
-    return step.rows.distinct().join(step.totals, _MESSAGE_KEY, "semi").select(*step.rows.columns)
+    # Spark's Kafka source delivers each offset once. For any other the state holds partition and offset, nothing else.
+    if source.format == "kafka":
+        job.append_results("messages", deliveries)
+    else:
+        offsets = first_sightings(deliveries, MESSAGE_KEY).withColumn("_is_unseen", F.lit(True))
+        job.append_results("messages", stacked(offsets, deliveries), first_deliveries, output_mode="update")
+    return job.run(ends=False)
 
 
 def offset_accounts(messages: DataFrame) -> DataFrame:
@@ -166,16 +183,10 @@ def deduplicate_behavior(
     """
     job = Job(spark, [source], output, mode, forgets=delay is not None)
     timed, keys = admit(typed_stream(job, source, BEHAVIOR), ["epoch_s"]), [*BEHAVIOR.fields]
-    events = job.append_table("events")
-
-    def publish(step: Step) -> None:
-        is_late = F.col("epoch_s") < step.since
-        step.report_late(step.rows.where(is_late))
-        events.write(step.batch_id, step.totals.where(~is_late))
-
     if delay is None:
-        firsts = first_sightings(timed.stream, keys)
+        firsts, aside = first_sightings(timed.events, keys), timed.rejects
     else:
-        firsts = first_sightings(with_clock(timed.stream, job.delay(delay)), [*keys, "clock"])
-    job.each_step("deduplicate", [timed], delay, publish, totals=firsts, totals_suffice=True, ends=False)
-    return job.run()
+        firsts = first_sightings(due_at(job.watermarked(timed.events, job.delay(delay)), next_second()), [*keys, DUE])
+        aside = job.set_aside(timed, delay, next_second())
+    job.append_results("events", stacked(firsts, aside), output_mode="update")
+    return job.run(ends=False)

@@ -1,7 +1,5 @@
 """Jobs that warn about failed logins."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +8,23 @@ from shoplens.analytics.logins import (
     BURST_SPAN,
     LOGIN_DELAY,
     LOGIN_FIELDS,
+    PAIR_MESSAGE,
     PAIR_SPAN,
+    RUN_MESSAGE,
     SPRAYED_USERS,
     SPRAYING_WINDOWS,
     TRIPLE_WITHIN,
 )
-from shoplens.functions.events import has_address
+from shoplens.functions.events import SUCCESS, has_address
 from shoplens.jobs.ingest import typed_stream
-from shoplens.operators.skew import lookup
 from shoplens.operators.windows import Windows
-from shoplens.sources.feeds import LOGINS
+from shoplens.sources.feeds import LOGIN_HISTORY, LOGINS, Feed
 from shoplens.sources.streams import Source
-from shoplens.streaming.intake import admit
-from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.steps import Step, closing_spans
+from shoplens.stateful.logins import closed_bursts, failure_runs, first_uses, run_warnings
+from shoplens.stateful.patterns import SLICE_SECONDS
+from shoplens.streaming.aggregates import per_closed_window, sliding_sums
+from shoplens.streaming.intake import Intake, admit
+from shoplens.streaming.job import Job, Mode, stacked
 
 
 def login_fail_pairs(
@@ -32,16 +33,15 @@ def login_fail_pairs(
     output: str,
     *,
     span: int = PAIR_SPAN,
+    slice_seconds: int = SLICE_SECONDS,
     delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write to ``warnings`` each failed login that directly follows another by at most ``span`` seconds."""
-
-    def detect(step: Step) -> DataFrame:
-        return logins.fail_pairs(step.due_events(span), span).where(step.settles(F.col("last_fail_s")))
-
-    job = Job(spark, [source], output, mode, span=span)
-    return _warn(job, source, delay, detect)
+    job = Job(spark, [source], output, mode, span=span, slice_seconds=slice_seconds)
+    pairs = failure_runs(timed_logins(job, source, delay), 2, span + 1, job.buckets, slice_seconds)
+    job.append_results("warnings", pairs, lambda found: run_warnings(found, 2, PAIR_MESSAGE.format(span=span)))
+    return job.run()
 
 
 def login_fail_runs(
@@ -51,16 +51,15 @@ def login_fail_runs(
     *,
     times: int = 3,
     within: int = TRIPLE_WITHIN,
+    slice_seconds: int = SLICE_SECONDS,
     delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write to ``warnings`` every ``times`` failed logins in a row that take less than ``within`` seconds."""
-
-    def detect(step: Step) -> DataFrame:
-        return logins.fail_runs(step.due_events(within), times, within).where(step.settles(F.col("last_fail_s")))
-
-    job = Job(spark, [source], output, mode, times=times, within=within)
-    return _warn(job, source, delay, detect)
+    job = Job(spark, [source], output, mode, times=times, within=within, slice_seconds=slice_seconds)
+    runs = failure_runs(timed_logins(job, source, delay), times, within, job.buckets, slice_seconds)
+    job.append_results("warnings", runs, lambda found: run_warnings(found, times, RUN_MESSAGE.format(times=times)))
+    return job.run()
 
 
 def login_fail_bursts(
@@ -75,19 +74,14 @@ def login_fail_bursts(
 ) -> Job:
     """Write to ``warnings`` each uninterrupted burst of failed logins as its deadline passes.
 
-    A user's logins are held from the start of their first burst that is still open, so that bursts are always cut
+    A user's logins are kept from the start of their first burst that is still open, so that bursts are always cut
     at the same places.
     """
-
-    def detect(step: Step) -> DataFrame:
-        events = step.with_held("open_bursts", step.due_events())
-        bursts = step.shared(logins.all_bursts(events, span))
-        if not step.is_last:
-            step.hold("open_bursts", _in_open_bursts(events, bursts, step.until, span))
-        return logins.burst_warnings(bursts.where(step.settles(F.col("first_fail_s") + span)), span, min_fails)
-
     job = Job(spark, [source], output, mode, span=span, min_fails=min_fails)
-    return _warn(job, source, delay, detect)
+    bursts = closed_bursts(timed_logins(job, source, delay), span, min_fails, job.buckets)
+    named = bursts.withColumnsRenamed({"seq": "first_seq", "epoch_s": "first_fail_s"})
+    job.append_results("warnings", named, lambda closed: logins.burst_warnings(closed, span))
+    return job.run()
 
 
 def ip_spraying_alerts(
@@ -103,28 +97,46 @@ def ip_spraying_alerts(
 ) -> Job:
     """Write to ``alerts`` the addresses that fail to log in to ``min_users`` or more accounts within a window."""
     job = Job(spark, [source], output, mode, size=size, slide=slide, min_users=min_users)
-    windows = Windows(size, slide)
-    events = admit(typed_stream(job, source, LOGINS), [*LOGIN_FIELDS, "ip"], empty_ip=has_address())
-    alerts = job.append_table("alerts")
+    windows, delay, time = Windows(size, slide), job.delay(delay, LOGIN_DELAY), F.col("epoch_s")
+    attempts = admit(typed_stream(job, source, LOGINS), [*LOGIN_FIELDS, "ip"], empty_ip=has_address())
+    attempts = attempts.without_overflow(windows.overflow(time))
+    events = job.watermarked(attempts.events, delay)
+    per_account = sliding_sums(events, windows, ["ip", "user_id"], **logins.account_measures())
+    per_address = per_closed_window(per_account, ["ip"], **logins.address_measures())
+    alerts = per_address.where(F.col("failed_users") >= min_users)
+    job.append_results("alerts", stacked(alerts, job.set_aside(attempts, delay, windows.end_after(time))))
+    return job.run()
 
-    def publish(step: Step) -> None:
-        spans = closing_spans(step, step.rows, windows, ["ip", "user_id"])
-        alerts.write(step.batch_id, logins.spraying_alerts_of_spans(spans, windows, min_users))
 
-    job.each_step("alerts", [events.then(logins.address_attempts)], job.delay(delay, LOGIN_DELAY), publish)
-    return job.run()
+def new_address_logins(
+    spark: SparkSession,
+    history: Source,
+    source: Source,
+    output: str,
+    *,
+    delay: int | None = None,
+    mode: Mode = Mode.FINISH,
+) -> Job:
+    """Write to ``warnings`` each successful login from an address that its account has never been entered from.
+
+    The stored ``history`` is learned whole in the first batch and raises no warning, nor does an account's very first
+    sign-in. A sign-in that comes later than the delay is still judged, by what is known then.
+    """
 
+    def sign_ins(origin: Source, feed: Feed) -> Intake:
+        attempts = admit(typed_stream(job, origin, feed), [*LOGIN_FIELDS, "ip"], empty_ip=has_address())
+        successes = attempts.where(F.col("login_state") == SUCCESS)
+        return successes.select("seq", "user_id", "ip", "epoch_s", _is_news=F.lit(feed is LOGINS))
 
-def _warn(job: Job, source: Source, delay: int | None, detect: Callable[[Step], DataFrame]) -> Job:
-    events = admit(typed_stream(job, source, LOGINS), LOGIN_FIELDS).then(logins.timed_logins)
-    warnings, delay = job.append_table("warnings"), job.delay(delay, LOGIN_DELAY)
-    job.each_step("warnings", [events], delay, lambda step: warnings.write(step.batch_id, detect(step)))
+    job = Job(spark, [source], output, mode)
+    news = job.watermarked(sign_ins(source, LOGINS).events_and_rejects, job.delay(delay, LOGIN_DELAY))
+    both = stacked(news, sign_ins(history.unpaced(), LOGIN_HISTORY).events)
+    job.append_results("warnings", first_uses(both, job.buckets))
     return job.run()
 
 
-def _in_open_bursts(events: DataFrame, bursts: DataFrame, watermark: int, span: int) -> DataFrame:
-    time = F.col("epoch_s")
-    open_bursts = bursts.where(F.col("first_fail_s").between(watermark - span, watermark - 1))
-    starts = open_bursts.groupBy("user_id").agg(F.min("first_fail_s").alias("opened_s"))
-    last_seconds = events.where(time.between(watermark - span, watermark - 1))
-    return lookup(last_seconds, starts, ["user_id"]).where(time >= F.col("opened_s")).drop("opened_s")
+def timed_logins(job: Job, source: Source, delay: int | None, quarantine: str = "quarantine") -> DataFrame:
+    """The watermarked logins of a source, after setting aside those without a user or a time."""
+    attempts = admit(typed_stream(job, source, LOGINS), LOGIN_FIELDS, quarantine)
+    narrow = attempts.select("seq", "user_id", "login_state", "epoch_s").events_and_rejects
+    return job.watermarked(narrow, job.delay(delay, LOGIN_DELAY))

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.analytics.marketing import CHANNEL_AND_BEHAVIOR, MARKETING_WINDOWS, label_as_total, promotions
-from shoplens.operators.windows import Windows, per_window, window_totals
+from shoplens.analytics.marketing import CHANNEL_AND_BEHAVIOR, MARKETING_WINDOWS, label_as_total
+from shoplens.functions.events import is_promotion
+from shoplens.functions.times import whole_seconds
+from shoplens.jobs.counting import append_counts, countable
+from shoplens.operators.windows import Windows
 from shoplens.sources.feeds import MARKETING
 from shoplens.sources.streams import Source, stream_feed
 from shoplens.streaming.intake import admit
 from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.steps import Step, closing_spans
 
 
 def marketing_by_channel(
@@ -26,7 +27,9 @@ def marketing_by_channel(
 ) -> Job:
     """Write one final count per window, channel and behaviour to ``counts``, leaving out uninstalls."""
     job = Job(spark, [source], output, mode, size=size, slide=slide)
-    return _count(job, source, Windows(size, slide), CHANNEL_AND_BEHAVIOR, delay)
+    windows, keys = Windows(size, slide), CHANNEL_AND_BEHAVIOR
+    append_counts(job, _promotions(spark, source, windows, keys), windows, keys, job.delay(delay))
+    return job.run()
 
 
 def marketing_totals(
@@ -41,17 +44,11 @@ def marketing_totals(
 ) -> Job:
     """Write one final count per window over all channels to ``counts``, leaving out uninstalls."""
     job = Job(spark, [source], output, mode, size=size, slide=slide)
-    return _count(job, source, Windows(size, slide), (), delay)
-
-
-def _count(job: Job, source: Source, windows: Windows, keys: Sequence[str], delay: int | None) -> Job:
-    events = admit(stream_feed(job.spark, source, MARKETING), ["epoch_ms"]).then(promotions)
-    counts = job.append_table("counts")
+    windows = Windows(size, slide)
+    append_counts(job, _promotions(spark, source, windows, ()), windows, (), job.delay(delay), label_as_total)
+    return job.run()
 
-    def publish(step: Step) -> None:
-        spans = closing_spans(step, step.rows.withColumn("cnt", F.lit(1)), windows, keys)
-        closed = per_window(window_totals(spans, windows, keys, cnt=F.sum("cnt")), windows)
-        counts.write(step.batch_id, closed if keys else label_as_total(closed))
 
-    job.each_step("counts", [events.select(*keys, "epoch_s")], job.delay(delay), publish)
-    return job.run()
+def _promotions(spark: SparkSession, source: Source, windows: Windows, keys: Sequence[str]) -> DataFrame:
+    events = admit(stream_feed(spark, source, MARKETING), ["epoch_ms"]).where(is_promotion())
+    return countable(events, windows, keys, whole_seconds())

@@ -1,19 +1,16 @@
 """Jobs that follow orders to their payment."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.analytics import orders
-from shoplens.analytics.orders import GRACE, ORDER_FIELDS, PAID, PAY_TIMEOUT
-from shoplens.functions.times import DISTANT_PAST
+from shoplens.analytics.orders import GRACE, ORDER_FIELDS, PAID, PAY_TIMEOUT, deadline_overflows, event_times, outcome
+from shoplens.functions.events import is_create, is_pay
 from shoplens.jobs.ingest import typed_stream
-from shoplens.operators.episodes import with_episode_start
 from shoplens.sources.feeds import ORDERS
 from shoplens.sources.streams import Source
+from shoplens.stateful.orders import closed_episodes, decided_creates, order_versions, pay_outcomes
 from shoplens.streaming.intake import Intake, admit
-from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.state import running_totals
-from shoplens.streaming.steps import Step
+from shoplens.streaming.job import Job, MicroBatch, Mode
 
 
 def order_pay_timeouts(
@@ -29,13 +26,12 @@ def order_pay_timeouts(
     job = Job(spark, [source], output, mode, timeout=timeout)
     paid, timeouts = job.append_table("paid"), job.append_table("timeouts")
 
-    def publish(step: Step) -> None:
-        decided_s = F.coalesce("pay_s", F.col("deadline_s") - 1)
-        decided = step.cache(orders.pay_timeouts(step.due_events(timeout), timeout).where(step.settles(decided_s)))
-        paid.write(step.batch_id, decided.where(F.col("status") == PAID))
-        timeouts.write(step.batch_id, decided.where(F.col("status") != PAID))
+    def publish(batch: MicroBatch) -> None:
+        decided = pay_outcomes(batch.rows, timeout)
+        paid.write(batch.batch_id, decided.where(F.col("status") == PAID))
+        timeouts.write(batch.batch_id, decided.where(F.col("status") != PAID))
 
-    job.each_step("outcomes", [order_intake(job, source)], job.delay(delay), publish)
+    job.each_result("outcomes", follow_creates(job, source, timeout, job.delay(delay)), publish)
     return job.run()
 
 
@@ -61,34 +57,13 @@ def order_status(
         job.add_view(route, lambda table=table: table.read().where(~F.col("retracted")).drop("retracted"))
     job.add_view("outcomes", lambda: job.table("paid").unionByName(job.table("exceptions")))
 
-    waits_through = (
-        F.when(F.col("pay_s").isNull(), F.col("create_s") + (timeout - 1))
-        .when(F.col("create_s").isNull(), F.col("pay_s"))
-        .otherwise(DISTANT_PAST - 1)
-    )
-
-    def publish(step: Step) -> None:
-        # A version of an order is held while it waits, or while an earlier one that it replaces might.
-        may_wait = (waits_through >= step.until) | ~F.col("is_new")
-        step.hold("versions", step.totals.where(may_wait), F.col("latest_s") + timeout)
-        earlier = step.held("versions", step.totals).withColumn("waited_through", waits_through).drop("is_new")
-        current = (
-            step.totals.unionByName(earlier, allowMissingColumns=True)
-            .groupBy("order_id")
-            .agg(*(F.min(name).alias(name) for name in ("create_s", "pay_s", "is_new", "waited_through")))
-        )
-        has_changed = F.col("is_new").isNotNull()
-        was_waiting = F.coalesce(F.col("waited_through") >= step.since, F.lit(False))
-        is_revision = (has_changed & ~F.col("is_new") & ~was_waiting).alias("is_revision")
-        decided = current.where((has_changed | was_waiting) & (waits_through < step.until))
-        decided = step.cache(decided.select("order_id", "create_s", "pay_s", orders.outcome(timeout), is_revision))
+    def publish(batch: MicroBatch) -> None:
+        decided = batch.rows.select("order_id", "create_s", "pay_s", outcome(timeout), "is_revision")
         for route, belongs in routes.items():
             delivered = decided.where(belongs | F.col("is_revision")).drop("is_revision")
-            tables[route].write(step.batch_id, delivered.withColumn("retracted", ~belongs))
+            tables[route].write(batch.batch_id, delivered.withColumn("retracted", ~belongs))
 
-    events = order_intake(job, source)
-    times = running_totals(events.stream, ["order_id"], *orders.earliest_times(), F.max("epoch_s").alias("latest_s"))
-    job.each_step("outcomes", [events], job.delay(delay), publish, totals=times, totals_suffice=True)
+    job.each_result("outcomes", order_versions(_order_times(job, source, delay), timeout, job.buckets), publish)
     return job.run()
 
 
@@ -104,21 +79,26 @@ def order_status_with_grace(
 ) -> Job:
     """Write each order's outcome to ``outcomes`` for good, ``grace`` seconds after its deadline, and forget it."""
     job = Job(spark, [source], output, mode, timeout=timeout, grace=grace)
-    outcomes = job.append_table("outcomes")
-    length = timeout + grace
+    episodes = closed_episodes(_order_times(job, source, delay), timeout + grace, job.buckets)
+    columns = "order_id", F.col("epoch_s").alias("opened_s"), "create_s", "pay_s", outcome(timeout)
+    job.append_results("outcomes", episodes, lambda closed: closed.select(*columns))
+    return job.run()
 
-    def publish(step: Step) -> None:
-        seconds = step.with_held("episodes", orders.order_seconds(step.due_events()))
-        episodes = step.shared(with_episode_start(seconds, ["order_id"], length))
-        last_second = F.col("opened_s") + (length - 1)
-        step.hold("episodes", episodes.where(F.col("epoch_s") >= step.since), last_second)
-        outcomes.write(step.batch_id, orders.episode_outcomes(episodes.where(step.settles(last_second)), timeout))
 
-    job.each_step("outcomes", [order_intake(job, source)], job.delay(delay), publish)
-    return job.run()
+def follow_creates(
+    job: Job, source: Source, timeout: int, delay: int | None, quarantine: str = "quarantine"
+) -> DataFrame:
+    """The creates of a source as they are decided, after setting aside incomplete events."""
+    events = _creates_and_pays(job, source, quarantine).without_overflow(deadline_overflows(timeout))
+    narrow = events.select("seq", "order_id", "event_type", "epoch_s").events_and_rejects
+    return decided_creates(job.watermarked(narrow, delay), timeout, job.buckets)
+
+
+def _order_times(job: Job, source: Source, delay: int | None) -> DataFrame:
+    times = _creates_and_pays(job, source).select(*ORDER_FIELDS, **event_times())
+    return job.watermarked(times.events_and_rejects, job.delay(delay))
 
 
-def order_intake(job: Job, source: Source, quarantine: str = "quarantine") -> Intake:
-    """The creates and pays of a source, after setting aside incomplete events."""
+def _creates_and_pays(job: Job, source: Source, quarantine: str = "quarantine") -> Intake:
     events = admit(typed_stream(job, source, ORDERS), [*ORDER_FIELDS, "event_type"], quarantine)
-    return events.then(orders.creates_and_pays).select("seq", "order_id", "event_type", "epoch_s")
+    return events.where(is_create() | is_pay())

@@ -1,7 +1,5 @@
 """Jobs that rank the most requested pages."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +7,23 @@ from shoplens.analytics import pages
 from shoplens.analytics.lateness import ALLOWED_LATENESS, REQUEST_DELAY
 from shoplens.analytics.pages import PAGE_WINDOWS, TOP_PAGES, page_reports
 from shoplens.functions.events import filled, is_page_request
-from shoplens.functions.times import whole_seconds
-from shoplens.jobs.ingest import rejects_of, without_good_lines
-from shoplens.operators.ranking import report_text, top_per_window
+from shoplens.functions.times import EARLIEST, whole_seconds
+from shoplens.jobs.counting import leading_counts, with_standing
+from shoplens.jobs.ingest import line_numbering, rejects_of, without_good_lines
+from shoplens.operators.ranking import report_text, top_n
 from shoplens.operators.timeline import with_latest_seen
-from shoplens.operators.windows import SPAN, Windows, clip_spans, window_totals, with_span
+from shoplens.operators.windows import SPAN, Windows, clip_spans, merge_spans, with_span
 from shoplens.sources.feeds import WEB_REQUESTS
 from shoplens.sources.lines import parse_access_log, well_formed
 from shoplens.sources.streams import Source, stream_lines
+from shoplens.stateful.panes import changed_panes, shut_through
 from shoplens.storage import store
-from shoplens.streaming.intake import Intake
-from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.steps import Step, carry_spans
+from shoplens.streaming.clock import believed_time
+from shoplens.streaming.job import Job, MicroBatch, Mode, stacked
+from shoplens.streaming.tables import AppendTable
+
+_COUNTED_SCHEMA = "url string, first_end long, last_end long, cnt long, epoch_s long, latest_s long"
+_RANKING_SCHEMA = "window_end long, rank_no int, url string, cnt long"
 
 
 def hot_pages(
@@ -33,6 +36,7 @@ def hot_pages(
     n: int = TOP_PAGES,
     delay: int = REQUEST_DELAY,
     lateness: int = ALLOWED_LATENESS,
+    trust_future_times: bool = False,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Rank pages from raw access-log lines.
@@ -40,30 +44,30 @@ def hot_pages(
     A window enters ``rankings`` when the watermark reaches its end. For ``lateness`` more seconds late requests
     revise it; then its final text goes to ``reports``. Requests too late for all their windows go to ``too_late`` and
     malformed lines to ``quarantine``. Each line is judged by the watermark of the lines before it, so the result does
-    not depend on where micro-batches happen to end.
+    not depend on where micro-batches happen to end. A line dated in the future moves that watermark no further than
+    the present, unless the job is to ``trust_future_times``. ``board`` holds the rankings that may still change.
     """
     job = Job(spark, [source], output, mode, size=size, slide=slide, n=n, lateness=lateness)
-    windows = Windows(size, slide)
-    rankings = job.upsert_table("rankings", ["window_end", "rank_no"])
+    windows, delay, counted = Windows(size, slide), job.delay(delay), job.append_table("counted")
+    rankings, board = job.upsert_table("rankings", ["window_end", "rank_no"]), job.snapshot_table("board")
     reports = job.append_table("reports", "text")
 
-    def rank(step: Step, counted: DataFrame) -> None:
-        unchanged_through = step.since
-        if step.batch_id:
-            unchanged_through = counted.agg(F.least(F.min("first_end") - 1, F.lit(step.since))).first()[0]
-        spans = carry_spans(step, counted, ["url"], lateness)
-        touched = clip_spans(spans, windows, after=F.lit(unchanged_through), by=F.lit(step.until))
-        totals = window_totals(touched, windows, ["url"], cnt=F.sum("cnt"))
-        ranked = step.cache(top_per_window(totals, windows, "url", "cnt", n))
-
-        published = step.held("published", ranked)
-        rankings.write(step.batch_id, ranked.join(published, ranked.columns, "anti"))
-        standing = ranked.unionByName(published.where(F.col("window_end") <= unchanged_through))
-        is_final = F.col("window_end") <= step.until - lateness
-        reports.write(step.batch_id, report_text(page_reports(standing.where(is_final))))
-        step.hold("published", standing.where(~is_final))
-
-    return _screen_requests(job, source, windows, delay, lateness, rank)
+    def rank(batch: MicroBatch) -> None:
+        standing, end = board.before(batch.batch_id, _RANKING_SCHEMA), F.col("window_end")
+        counts = with_standing(leading_counts(batch.rows, windows, "url", n), standing)
+        ranked = batch.cache(top_n(counts, [end], [F.desc("cnt"), "url"], n).select(*standing.columns))
+        published = standing.where(end <= batch.previous_watermark)
+        rankings.write(batch.batch_id, ranked.where(end <= batch.watermark).join(published, ranked.columns, "anti"))
+        is_final = end <= shut_through(batch.watermark, lateness)
+        reports.write(batch.batch_id, report_text(page_reports(ranked.where(is_final))))
+        board.write(batch.batch_id, ranked.where(~is_final))
+
+    _screen_requests(job, source, windows, delay, lateness, trust_future_times, counted)
+    job.then()
+    panes = Source(f"{counted.path}/batch_id=*").open(spark, _COUNTED_SCHEMA)
+    panes = job.watermarked(panes, delay, F.col("latest_s"), is_kept=filled("url")).drop("latest_s")
+    job.each_result("rankings", changed_panes(panes, "url", slide, job.buckets, lateness), rank, "update")
+    return job.run()
 
 
 def too_late_requests(
@@ -75,11 +79,13 @@ def too_late_requests(
     slide: int = PAGE_WINDOWS.slide,
     delay: int = REQUEST_DELAY,
     lateness: int = ALLOWED_LATENESS,
+    trust_future_times: bool = False,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write to ``too_late`` the requests that :func:`hot_pages` would set aside, without ranking anything."""
     job = Job(spark, [source], output, mode, size=size, slide=slide, lateness=lateness)
-    return _screen_requests(job, source, Windows(size, slide), delay, lateness)
+    _screen_requests(job, source, Windows(size, slide), job.delay(delay), lateness, trust_future_times)
+    return job.run()
 
 
 def hot_pages_report(
@@ -104,27 +110,36 @@ def _screen_requests(
     windows: Windows,
     delay: int,
     lateness: int,
-    count: Callable[[Step, DataFrame], None] | None = None,
-) -> Job:
-    """Set aside what is malformed or too late, and pass the other page requests to ``count`` as spans."""
-    too_late, quarantine = job.append_table("too_late"), job.append_table("quarantine")
-
-    def screen(step: Step) -> None:
-        lines = step.numbered_lines()
-        quarantine.write(step.batch_id, rejects_of(lines))
+    trust_future_times: bool,
+    counted: AppendTable | None = None,
+) -> None:
+    """Set aside what is malformed or too late, and write the other page requests to ``counted``, summed by span.
 
-        arrivals = well_formed(lines).select("seq", "epoch_s", "ip", "page")
-        watermark = F.greatest(F.col("latest_s") - delay, F.lit(step.since))
-        requests = step.cache(
-            with_span(with_latest_seen(arrivals, "epoch_s", "latest_s").where(filled("page")), windows).select(
+    A running maximum in order of arrival is not possible ahead of a stateful operator, so this is a query of its own.
+    One more row of ``counted`` passes the batch's latest time on.
+    """
+    too_late, quarantine, numbered = job.append_table("too_late"), job.append_table("quarantine"), line_numbering(job)
+
+    def screen(batch: MicroBatch) -> None:
+        job.refuse_after_end(batch.watermark)
+        batch.cache(batch.rows)
+        lines = numbered(batch)
+        quarantine.write(batch.batch_id, rejects_of(lines))
+
+        arrivals = well_formed(lines).select("seq", "epoch_s", "clock_s", "ip", "page")
+        so_far = F.lit(None if batch.watermark == EARLIEST else batch.watermark)
+        watermark = F.greatest(F.col("latest_s") - delay, so_far)
+        requests = batch.cache(
+            with_span(with_latest_seen(arrivals, "clock_s", "latest_s").where(filled("page")), windows).select(
                 "seq", "epoch_s", "ip", F.col("page").alias("url"), watermark.alias("watermark_s"), *SPAN
             )
         )
         shut_until = F.col("watermark_s") - lateness
-        too_late.write(step.batch_id, requests.where(F.col("last_end") <= shut_until).drop(*SPAN))
-        if count:
-            counted = clip_spans(requests, windows, after=shut_until)
-            count(step, counted.select("url", *SPAN, F.lit(1).cast("long").alias("cnt")))
+        too_late.write(batch.batch_id, requests.where(F.col("last_end") <= shut_until).drop(*SPAN))
+        if counted:
+            sums = dict(cnt=F.count("*"), epoch_s=F.max("epoch_s"))
+            panes = merge_spans(clip_spans(requests, windows, after=shut_until), ["url"], **sums)
+            counted.write(batch.batch_id, stacked(panes, arrivals.agg(F.max("clock_s").alias("latest_s"))))
 
     lines = stream_lines(job.spark, source)
     parsed = without_good_lines(parse_access_log(lines)).select(
@@ -134,5 +149,5 @@ def _screen_requests(
         F.when(is_page_request(), F.col("url")).alias("page"),
         F.when(~filled("reason"), whole_seconds()).alias("epoch_s"),
     )
-    job.each_step("requests", [Intake(parsed)], job.delay(delay), screen)
-    return job.run()
+    clocked = parsed.withColumn("clock_s", F.col("epoch_s") if trust_future_times else believed_time())
+    job.each_batch("requests", job.watermarked(clocked, delay, F.col("clock_s")), screen)

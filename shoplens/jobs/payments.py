@@ -3,15 +3,16 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.analytics import payments
 from shoplens.analytics.payments import MATCHED, RECEIPT_AFTER, RECEIPT_BEFORE, UNMATCHED_PAY, UNMATCHED_RECEIPT
 from shoplens.functions.events import has_transaction
+from shoplens.functions.times import next_second
 from shoplens.jobs.ingest import typed_stream
+from shoplens.operators.timeline import EVENT_ORDER
 from shoplens.sources.feeds import ORDERS, RECEIPTS
 from shoplens.sources.streams import Source
+from shoplens.stateful.payments import interval_pairs, reconciled_entries, reconciliation_rows
 from shoplens.streaming.intake import Intake, admit
-from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.steps import Step
+from shoplens.streaming.job import Job, MicroBatch, Mode, stacked
 
 RECONCILIATION_TABLES = {
     MATCHED: "matched",
@@ -39,18 +40,14 @@ def payment_reconciliation(
     job = Job(spark, [orders, receipts], output, mode, before=before, after=after)
     tables = {status: job.append_table(name) for status, name in RECONCILIATION_TABLES.items()}
 
-    def publish(step: Step) -> None:
-        entries = step.with_held("undecided", step.due_events())
-        time = F.col("epoch_s")
-        gives_up = F.least("next_entry.epoch_s", payments.waits_until(F.col("is_receipt"), time, before, after))
-        is_decided = F.when(payments.closes_pair(), time).otherwise(gives_up) < step.until
-        paired = step.shared(payments.pair_entries(entries, before, after).rows)
-        step.hold("undecided", paired.where(~is_decided).select(*entries.columns))
-        decided = step.cache(payments.reconciliation_rows(paired.where(is_decided)))
+    def publish(batch: MicroBatch) -> None:
+        decided = reconciliation_rows(batch.rows)
         for status, table in tables.items():
-            table.write(step.batch_id, decided.where(F.col("status") == status))
+            table.write(batch.batch_id, decided.where(F.col("status") == status))
 
-    job.each_step("reconciliation", _ledger(job, orders, receipts), job.delay(delay), publish)
+    sides = _ledger(job, orders, receipts).items()
+    ledger = stacked(*(job.watermarked(side.events_and_rejects, job.delay(delay), feed=feed) for feed, side in sides))
+    job.each_result("reconciliation", reconciled_entries(ledger, before, after, job.buckets), publish)
     return job.run()
 
 
@@ -67,19 +64,18 @@ def payment_receipt_join(
 ) -> Job:
     """Write to ``pairs`` each payment with every receipt from ``before`` seconds ahead to ``after`` seconds behind."""
     job = Job(spark, [orders, receipts], output, mode, before=before, after=after)
-    pairs = job.append_table("pairs")
-
-    def publish(step: Step) -> None:
-        entries, is_receipt = step.due_events(max(before, after)), F.col("is_receipt")
-        found = payments.match_payments(entries.where(~is_receipt), entries.where(is_receipt), before, after)
-        pairs.write(step.batch_id, found.where(step.settles(F.greatest("pay_s", "receipt_s"))))
-
-    job.each_step("pairs", _ledger(job, orders, receipts), job.delay(delay), publish)
+    sides, delay = _ledger(job, orders, receipts), job.delay(delay)
+    payments, notices = (job.watermarked(side.events, delay, feed=feed) for feed, side in sides.items())
+    aside = (job.set_aside(side, delay, next_second()) for side in sides.values())
+    job.append_results("pairs", stacked(interval_pairs(payments, notices, before, after), *aside))
     return job.run()
 
 
-def _ledger(job: Job, orders: Source, receipts: Source) -> list[Intake]:
+def _ledger(job: Job, orders: Source, receipts: Source) -> dict[str, Intake]:
     order_events, receipt_events = typed_stream(job, orders, ORDERS), typed_stream(job, receipts, RECEIPTS)
-    timed_orders = admit(order_events, ["epoch_s"], "order_quarantine")
+    payments = admit(order_events, ["epoch_s"], "order_quarantine").where(has_transaction())
     usable = admit(receipt_events, ["epoch_s", "tx_id"], "receipt_quarantine", empty_tx_id=has_transaction())
-    return [timed_orders.then(payments.payment_entries), usable.then(payments.receipt_entries)]
+    return {
+        "payments": payments.select("tx_id", "order_id", *EVENT_ORDER, is_receipt=F.lit(False)),
+        "receipts": usable.select("tx_id", "channel", *EVENT_ORDER, is_receipt=F.lit(True)),
+    }

@@ -1,6 +1,8 @@
 """Streaming jobs that count views, visitors and visits."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.analytics.traffic import (
@@ -10,20 +12,21 @@ from shoplens.analytics.traffic import (
     VISITOR_WINDOWS,
     as_metric,
     session_measures,
-    visitors_of_spans,
 )
 from shoplens.functions.events import is_view
 from shoplens.functions.hashing import BITMAP_BITS, HASH_MULTIPLIER, visitor_bit
-from shoplens.functions.times import HOUR, period_end
+from shoplens.functions.times import HOUR, next_second, period_end
+from shoplens.jobs.counting import append_counts, countable
 from shoplens.jobs.ingest import typed_stream
 from shoplens.operators.sequences import with_session_start
 from shoplens.operators.windows import Windows
 from shoplens.sources.feeds import BEHAVIOR
 from shoplens.sources.streams import Source
+from shoplens.stateful.bitmaps import newly_set_bits
+from shoplens.streaming.aggregates import per_closed_window, sliding_sums
+from shoplens.streaming.clock import DUE, due_at, is_on_the_clock
 from shoplens.streaming.intake import Intake, admit
-from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.state import first_sightings, is_on_the_clock, period_keys, with_clock
-from shoplens.streaming.steps import Step, closing_spans
+from shoplens.streaming.job import Job, MicroBatch, Mode, stacked
 
 
 def page_views(
@@ -37,7 +40,9 @@ def page_views(
 ) -> Job:
     """Write one final count of views per window to ``counts``."""
     job = Job(spark, [source], output, mode, size=size)
-    return _count_per_period(job, source, size, job.delay(delay), PAGE_VIEWS, F.sum("count"))
+    periods, label = Windows(size, size), partial(as_metric, metric=PAGE_VIEWS)
+    append_counts(job, countable(_views(job, source), periods, ()), periods, (), job.delay(delay), label)
+    return job.run()
 
 
 def unique_visitors(
@@ -54,7 +59,9 @@ def unique_visitors(
     State is one row per window and user, so no task ever holds a window's whole set of users.
     """
     job = Job(spark, [source], output, mode, size=size)
-    return _count_per_period(job, source, size, job.delay(delay), UNIQUE_VISITORS, F.count("*"), "user_id")
+    counts = _visitors(job, source, Windows(size, size), job.delay(delay)).withColumnRenamed("visitors", "cnt")
+    job.append_results("counts", counts, partial(as_metric, metric=UNIQUE_VISITORS))
+    return job.run()
 
 
 def sliding_visitors(
@@ -69,14 +76,7 @@ def sliding_visitors(
 ) -> Job:
     """Write the exact number of distinct viewers of each sliding window to ``counts``."""
     job = Job(spark, [source], output, mode, size=size, slide=slide)
-    windows = Windows(size, slide)
-    counts = job.append_table("counts")
-
-    def publish(step: Step) -> None:
-        views = step.rows.select("user_id", "epoch_s", F.lit(1).alias("views"))
-        counts.write(step.batch_id, visitors_of_spans(closing_spans(step, views, windows, ["user_id"]), windows))
-
-    job.each_step("counts", [_views(job, source, "user_id")], job.delay(delay), publish)
+    job.append_results("counts", _visitors(job, source, Windows(size, slide), job.delay(delay)))
     return job.run()
 
 
@@ -93,23 +93,23 @@ def bitmap_visitors(
 ) -> Job:
     """Keep a live count of each window's visitors in ``counts``, from a bitmap with one hashed bit per user.
 
-    Spark's state holds the set bits until the watermark has passed their window, and a batch touches only its own.
-    A count is written only when it has grown, so replayed input changes nothing.
+    Spark's state holds the bitmap in buckets until its window closes, and ``open_counts`` shows the windows that are
+    still open. A count is written only when it has grown, so replayed input changes nothing.
     """
     job = Job(spark, [source], output, mode, size=size, bits=bits, multiplier=multiplier)
-    counts, delay = job.upsert_table("counts", ["window_end"]), job.delay(delay)
-
-    def upsert(step: Step) -> None:
-        step.report_late(step.rows.where(period_end(size) < step.since))
-        gains = step.cache(step.totals.where(F.col("window_end") >= step.since).groupBy("window_end").count())
-        so_far = step.carry("gains", gains, F.col("window_end")).groupBy("window_end").agg(F.sum("count").alias("cnt"))
-        counts.write(step.batch_id, as_metric(so_far.join(gains, "window_end", "semi"), UNIQUE_VISITORS))
-
-    views = _views(job, source, "user_id")
-    hashed = with_clock(views.stream, delay).withColumn("bit", visitor_bit(bits, multiplier))
-    new_bits = first_sightings(hashed, [*period_keys(size), "bit"]).select("window_end")
-    job.each_step("counts", [views], delay, upsert, totals=new_bits, totals_suffice=True, ends=False)
-    return job.run()
+    counts, open_counts = job.upsert_table("counts", ["window_end"]), job.snapshot_table("open_counts")
+
+    def upsert(batch: MicroBatch) -> None:
+        both = stacked(batch.rows, open_counts.before(batch.batch_id, "window_end long, cnt long"))
+        totals = both.groupBy("window_end").agg(F.sum(F.coalesce("gain", "cnt")).alias("cnt"), F.sum("gain").alias("gain"))
+        counts.write(batch.batch_id, as_metric(totals.where("gain > 0").drop("gain"), UNIQUE_VISITORS))
+        open_counts.write(batch.batch_id, totals.where(F.col("window_end") > batch.watermark).drop("gain"))
+
+    views = _views(job, source, "user_id").without_overflow(Windows(size, size).overflow(F.col("epoch_s")))
+    hashed = views.select("user_id", "epoch_s", window_end=period_end(size), bit=visitor_bit(bits, multiplier))
+    gains = newly_set_bits(job.watermarked(hashed.events_and_rejects, job.delay(delay)), job.buckets)
+    job.each_result("counts", gains, upsert, "update")
+    return job.run(ends=False)
 
 
 def user_sessions(
@@ -124,21 +124,19 @@ def user_sessions(
     """Write each user's visits to ``sessions``, once they have ended after more than ``gap`` idle seconds."""
     job = Job(spark, [source], output, mode, gap=gap)
     events = admit(typed_stream(job, source, BEHAVIOR), ["user_id", "epoch_s"])
-    sessions, delay, time = job.append_table("sessions"), job.delay(delay), F.col("epoch_s")
+    delay, time = job.delay(delay), F.col("epoch_s")
 
-    def publish(step: Step) -> None:
-        step.report_late(step.rows.where(time < step.since))
+    def whole_visits(closed: DataFrame) -> DataFrame:
         is_whole = F.col("second").isNull()
-        joined = _joined_seconds(step.totals.where(~is_whole), gap)
-        sessions.write(step.batch_id, step.totals.where(is_whole).drop("second").unionByName(joined))
+        return closed.where(is_whole).drop("second").unionByName(_joined_seconds(closed.where(~is_whole), gap))
 
     # The half second lets an event exactly one gap after the last still continue the visit. Where the clock stands
     # still it cannot part visits, so each second comes out by itself, to be joined up on its integer time.
     keys = "user_id", F.when(~is_on_the_clock(time), time).alias("second")
-    activity = with_clock(job.until_end_of_input(events.stream), delay).select(*keys, "behavior", time, "clock")
-    by_visit = activity.groupBy("user_id", "second", F.session_window("clock", f"{gap}.5 seconds"))
+    activity = due_at(job.watermarked(events.events, delay), time).select(*keys, "behavior", time, DUE)
+    by_visit = activity.groupBy("user_id", "second", F.session_window(DUE, f"{gap}.5 seconds"))
     visits = by_visit.agg(F.min(time).alias("start_s"), *session_measures()).drop("session_window")
-    job.each_step("sessions", [events], delay, publish, totals=visits, output_mode="append", totals_suffice=True)
+    job.append_results("sessions", stacked(visits, job.set_aside(events, delay, next_second())), whole_visits)
     return job.run()
 
 
@@ -149,20 +147,13 @@ def _joined_seconds(seconds: DataFrame, gap: int) -> DataFrame:
     return visits.agg(F.max("end_s").alias("end_s"), *sums)
 
 
-def _count_per_period(
-    job: Job, source: Source, size: int, delay: int | None, metric: str, measure: Column, *keys: str
-) -> Job:
-    """Let Spark ``count`` views per period and key, and publish a ``measure`` of those counts as each period closes."""
-    views, counts = _views(job, source, *keys), job.append_table("counts")
-
-    def publish(step: Step) -> None:
-        step.report_late(step.rows.where(period_end(size) < step.since))
-        counts.write(step.batch_id, as_metric(step.totals.groupBy("window_end").agg(measure.alias("cnt")), metric))
-
-    clocked = with_clock(job.until_end_of_input(views.stream), delay)
-    closed = clocked.groupBy(*period_keys(size), *keys).count().select("window_end", "count")
-    job.each_step("counts", [views], delay, publish, totals=closed, output_mode="append", totals_suffice=True)
-    return job.run()
+def _visitors(job: Job, source: Source, windows: Windows, delay: int | None) -> DataFrame:
+    """One aggregate has a row per window and user, and the next counts those rows as their window closes."""
+    time = F.col("epoch_s")
+    views = _views(job, source, "user_id").without_overflow(windows.overflow(time))
+    per_user = sliding_sums(job.watermarked(views.events, delay), windows, ["user_id"], views=F.count("*"))
+    counts = per_closed_window(per_user, [], visitors=F.count("*"))
+    return stacked(counts, job.set_aside(views, delay, windows.end_after(time)))
 
 
 def _views(job: Job, source: Source, *keys: str) -> Intake:

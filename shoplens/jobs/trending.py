@@ -6,31 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import storage
-from shoplens.analytics.trending import ITEM_WINDOWS, TOP_ITEMS, hot_items, item_views, rank_in_sql
+from shoplens.analytics.trending import ITEM_WINDOWS, TOP_ITEMS, hot_items, rank_in_sql
 from shoplens.functions.events import filled, is_view
-from shoplens.functions.times import (
-    DAY,
-    DISTANT_FUTURE,
-    DISTANT_PAST,
-    SHOP_UTC_OFFSET,
-    day_number,
-    local_day,
-    local_midnight,
-)
-from shoplens.jobs.ingest import first_deliveries, typed_source, typed_stream, unseen_offsets, without_good_lines
-from shoplens.operators.ranking import changes_between, ranking_reports, report_text, top_per_window
-from shoplens.operators.windows import SPAN, Windows, clip_spans, per_window, window_totals, with_span
+from shoplens.functions.times import DAY, EARLIEST, LATEST, SHOP_UTC_OFFSET, day_number, local_day, local_midnight
+from shoplens.jobs.counting import countable, leading_counts, with_standing
+from shoplens.jobs.ingest import MESSAGE_KEY, typed_source, typed_stream
+from shoplens.operators.ranking import changes_between, ranking_reports, report_text
+from shoplens.operators.windows import Windows, clip_spans
 from shoplens.sources.feeds import BEHAVIOR
-from shoplens.sources.lines import malformed, parse_delimited, well_formed
+from shoplens.sources.lines import parse_delimited
 from shoplens.sources.streams import Source, stream_feed, stream_lines, stream_messages
-from shoplens.streaming.intake import Intake, admit, time_overflow
-from shoplens.streaming.job import Job, Mode
-from shoplens.streaming.state import with_clock
-from shoplens.streaming.steps import Step, carry_spans, closing_spans, open_spans
+from shoplens.stateful.panes import changed_panes, closing_events
+from shoplens.streaming.aggregates import closed_rankings, per_closed_window, sliding_sums, with_first_window
+from shoplens.streaming.clock import DUE
+from shoplens.streaming.intake import Intake, admit
+from shoplens.streaming.job import Job, MicroBatch, Mode, stacked
 
 EVENTS_VIEW, COUNTS_VIEW = "behavior", "item_window_counts"
 
-_VIEW_FIELDS = ("behavior", "item_id", "epoch_s")
+_RANKING_SCHEMA = "window_end long, rank_no int, item_id long, cnt long"
 
 
 def hot_items_from_files(
@@ -68,9 +62,8 @@ def hot_items_from_topic(
     Writes the tables of :func:`hot_items_from_files`; the quarantine names partition and offset.
     """
     job = Job(spark, [source], output, mode, size=size, slide=slide, n=n)
-    messages = stream_messages(spark, source)
-    lines = messages.select("topic_partition", "msg_offset", F.col("payload").alias("line"))
-    return _rank_lines(job, lines, Windows(size, slide), n, delay, unseen_offsets(source, messages))
+    lines = stream_messages(spark, source).select(*MESSAGE_KEY, F.col("payload").alias("line"))
+    return _rank_lines(job, lines, Windows(size, slide), n, delay, redelivers=source.format != "kafka")
 
 
 def hot_items_sql(
@@ -89,27 +82,29 @@ def hot_items_sql(
     """Offer the events and their window counts as streaming SQL views, and log how a SQL ranking of them changes.
 
     The ``changelog`` follows the provisional rankings of open windows too. It applies in order of ``batch_id``,
-    retractions before additions (``is_add``). ``rankings`` gets what it leaves standing of each window that closes.
+    retractions before additions (``is_add``). ``rankings`` gets what it leaves standing of each window that closes,
+    and ``board`` of those that are open.
     """
     job = Job(spark, [source], output, mode, size=size, slide=slide, n=n)
     windows, delay, source = Windows(size, slide), job.delay(delay), typed_source(job, source, BEHAVIOR)
     events = stream_feed(spark, source.unpaced(), BEHAVIOR)
     events.createOrReplaceTempView(events_view)
-    _streamed_counts(job, events, windows, delay).createOrReplaceTempView(counts_view)
+    timed_views = job.watermarked(_views(events, windows).events, delay)
+    _view_counts(timed_views, windows).drop(DUE).createOrReplaceTempView(counts_view)
 
-    changelog, rankings = job.append_table("changelog"), job.append_table("rankings")
+    changelog, rankings, board = job.append_table("changelog"), job.append_table("rankings"), job.snapshot_table("board")
     job.add_view("changelog", changelog.history)
 
-    def log_changes(step: Step) -> None:
-        spans = open_spans(step, step.rows, windows, ["item_id"])
-        ranked = step.cache(rank_in_sql(_totals(spans, windows), windows, n))
-        changes = changes_between(step.held("provisional", ranked), ranked)
-        changelog.write(step.batch_id, changes.repartition("window_end").sortWithinPartitions(*changes.columns))
-        is_closed = F.col("window_end") <= step.until
-        rankings.write(step.batch_id, ranked.where(is_closed))
-        step.hold("provisional", ranked.where(~is_closed))
+    def log_changes(batch: MicroBatch) -> None:
+        standing = board.before(batch.batch_id, _RANKING_SCHEMA)
+        ranked = batch.cache(rank_in_sql(with_standing(leading_counts(batch.rows, windows, "item_id", n), standing), n))
+        changes = changes_between(standing, ranked)
+        changelog.write(batch.batch_id, changes.repartition("window_end").sortWithinPartitions(*changes.columns))
+        is_closed = F.col("window_end") <= batch.watermark
+        rankings.write(batch.batch_id, ranked.where(is_closed))
+        board.write(batch.batch_id, ranked.where(~is_closed))
 
-    job.each_step("changelog", [_counted_views(job, source)], delay, log_changes)
+    job.each_result("changelog", _changed_views(job, source, windows, delay), log_changes, "update")
     return job.run()
 
 
@@ -131,15 +126,53 @@ def behavior_stream_sql(
     statement that treats windows separately, be it a ranking or a self-join, gives its result on the whole input.
     """
     job = Job(spark, [source], output, mode, size=size, slide=slide, statement=statement)
-    windows, results = Windows(size, slide), job.append_table("results")
+    windows, delay = Windows(size, slide), job.delay(delay)
+    views = _views(typed_stream(job, source, BEHAVIOR), windows)
 
-    def evaluate(step: Step) -> None:
-        counts = per_window(_totals(closing_spans(step, step.rows, windows, ["item_id"]), windows), windows)
+    def evaluate(counts: DataFrame) -> DataFrame:
         # A streaming query has a session of its own, so this view is in no other job's way.
         counts.createOrReplaceTempView(counts_view)
-        results.write(step.batch_id, counts.sparkSession.sql(statement))
+        return counts.sparkSession.sql(statement)
 
-    job.each_step("results", [_counted_views(job, source)], job.delay(delay), evaluate)
+    aside = job.set_aside(views, delay, windows.end_after(F.col("epoch_s")))
+    job.append_results("results", stacked(_view_counts(job.watermarked(views.events, delay), windows), aside), evaluate)
+    return job.run()
+
+
+def raw_event_sql(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    statement: str,
+    *,
+    size: int = ITEM_WINDOWS.size,
+    slide: int = ITEM_WINDOWS.slide,
+    events_view: str = EVENTS_VIEW,
+    delay: int | None = None,
+    mode: Mode = Mode.FINISH,
+) -> Job:
+    """Run a SQL ``statement`` on the raw events of sliding windows as they close, and add its rows to ``results``.
+
+    The view has every column of the feed, and each event of the closing windows once. The statement filters, keys and
+    windows them itself, for which it may use ``:size`` and ``:slide``, and names each row's window as ``window_end``,
+    in epoch seconds or as a timestamp. Only its rows for the closing windows are kept, so any statement that treats
+    windows separately gives its result on the whole input.
+    """
+    job = Job(spark, [source], output, mode, size=size, slide=slide, statement=statement)
+    windows, results, time = Windows(size, slide), job.append_table("results"), F.col("epoch_s")
+
+    def evaluate(events: DataFrame) -> DataFrame:
+        events.select(*BEHAVIOR.columns).createOrReplaceTempView(events_view)
+        return events.sparkSession.sql(statement, args=dict(size=size, slide=slide))
+
+    def publish(batch: MicroBatch) -> None:
+        end = F.col("window_end").cast("long")
+        closed = evaluate(batch.rows).where((end > batch.previous_watermark) & (end <= batch.watermark))
+        results.write(batch.batch_id, closed)
+
+    timed = admit(typed_stream(job, source, BEHAVIOR), ["epoch_s"]).without_overflow(windows.overflow(time))
+    events = job.watermarked(timed.select(*BEHAVIOR.columns, **windows.span(time)).events_and_rejects, job.delay(delay))
+    job.each_result("results", closing_events(events, slide, job.buckets), publish)
     return job.run()
 
 
@@ -155,17 +188,18 @@ def hot_items_live_board(
 ) -> Job:
     """Keep a ``board`` of provisional rankings for the windows that hold ``as_of_s``, the latest view so far."""
     job = Job(spark, [source], output, mode, size=size, slide=slide, n=n)
-    windows = Windows(size, slide)
-    board = job.snapshot_table("board")
+    windows, board = Windows(size, slide), job.snapshot_table("board")
 
-    def refresh(step: Step) -> None:
-        as_of = F.lit(step.until).cast("long")
-        spans = carry_spans(step, with_span(step.rows, windows).select("item_id", *SPAN, "cnt"), ["item_id"])
-        current = clip_spans(spans, windows, after=as_of)
-        board.write(step.batch_id, _rank(current, windows, n).withColumn("as_of_s", as_of))
+    def refresh(batch: MicroBatch) -> None:
+        standing = board.before(batch.batch_id, f"{_RANKING_SCHEMA}, as_of_s long")
+        latest = batch.rows.select("epoch_s").union(standing.select("as_of_s")).agg(F.max("epoch_s"))
+        as_of = F.lit(latest.first()[0]).cast("long")
+        counts = leading_counts(clip_spans(batch.rows, windows, after=as_of), windows, "item_id", n)
+        ranked = rank_in_sql(with_standing(counts, standing.where(F.col("window_end") > as_of)), n)
+        board.write(batch.batch_id, ranked.withColumn("as_of_s", as_of))
 
-    job.each_step("board", [_counted_views(job, source)], 0, refresh, ends=False)
-    return job.run()
+    job.each_result("board", _changed_views(job, source, windows, 0), refresh, "update")
+    return job.run(ends=False)
 
 
 def hot_items_backfill(
@@ -185,9 +219,9 @@ def hot_items_backfill(
     The table is partitioned by ``local_day``, the day of a window's last second. Only the events that the chosen days'
     windows hold are read, and other days stay as they are. Returns the whole table.
     """
-    start = local_midnight(first_day, utc_offset) if first_day else DISTANT_PAST
-    end = local_midnight(last_day, utc_offset) + DAY if last_day else DISTANT_FUTURE
-    events = source.read(spark, BEHAVIOR).where(F.col("epoch_s").between(start - size, end - 1))
+    start = local_midnight(first_day, utc_offset) if first_day else EARLIEST
+    end = local_midnight(last_day, utc_offset) + DAY if last_day else LATEST
+    events = source.read(spark, BEHAVIOR).where(F.col("epoch_s").between(max(start - size, EARLIEST), end - 1))
     ranked = hot_items(events, Windows(size, slide), n).where(F.col("window_end").between(start + 1, end))
     dated = storage.materialize(ranked.select(local_day(F.col("window_end") - 1, utc_offset).alias("local_day"), "*"))
 
@@ -198,45 +232,35 @@ def hot_items_backfill(
     return spark.read.schema(dated.schema).parquet(output).select(*dated.columns)
 
 
-def _counted_views(job: Job, source: Source) -> Intake:
-    views = admit(typed_stream(job, source, BEHAVIOR), _VIEW_FIELDS).then(item_views)
-    return views.select("item_id", "epoch_s", F.lit(1).cast("long").alias("cnt"))
+def _views(events: DataFrame, windows: Windows) -> Intake:
+    views = admit(events, ["behavior", "item_id", "epoch_s"]).where(is_view())
+    return views.without_overflow(windows.overflow(F.col("epoch_s")))
 
 
-def _streamed_counts(job: Job, events: DataFrame, windows: Windows, delay: int | None) -> DataFrame:
-    """Every item's count per window, as a stream for other readers. The end of the job's input closes it too."""
-    spans = with_span(admit(events, _VIEW_FIELDS).then(item_views).stream, windows).select("item_id", *SPAN)
-    # The clock follows the window ends, which run up to one window size ahead of the events.
-    trailing = None if delay is None else delay + windows.size
-    ends = with_clock(job.until_end_of_input(per_window(spans, windows)), trailing, "window_end")
-    return ends.groupBy("clock", "window_end", "item_id").agg(F.count("*").alias("cnt")).drop("clock")
+def _view_counts(views: DataFrame, windows: Windows) -> DataFrame:
+    return sliding_sums(views, windows, ["item_id"], cnt=F.count("*"))
 
 
-def _rank_lines(
-    job: Job, lines: DataFrame, windows: Windows, n: int, delay: int | None, unseen: DataFrame | None = None
-) -> Job:
-    rankings, reports = job.append_table("rankings"), job.append_table("reports", "text")
-    quarantine = job.append_table("quarantine")
-    origin = lines.drop("split_start").columns
-
-    def publish(step: Step) -> None:
-        new_lines = step.rows if unseen is None else step.cache(first_deliveries(step))
-        quarantine.write(step.batch_id, malformed(new_lines).select(*origin, "reason"))
-        views = well_formed(new_lines).where(is_view()).select("item_id", "epoch_s", F.lit(1).alias("cnt"))
-        ranked = step.cache(_rank(closing_spans(step, views, windows, ["item_id"]), windows, n))
-        rankings.write(step.batch_id, ranked)
-        reports.write(step.batch_id, report_text(ranking_reports(ranked, "item_id", "Item")))
-
-    parsed = parse_delimited(lines, BEHAVIOR).withColumn("reason", F.coalesce("reason", time_overflow()))
-    trusted_time = F.when(~filled("reason"), F.col("epoch_s")).alias("epoch_s")
-    rows = without_good_lines(parsed).select(*origin, "reason", "behavior", "item_id", trusted_time)
-    job.each_step("rankings", [Intake(rows)], job.delay(delay), publish, totals=unseen)
-    return job.run()
-
+def _changed_views(job: Job, source: Source, windows: Windows, delay: int | None) -> DataFrame:
+    views = countable(_views(typed_stream(job, source, BEHAVIOR), windows), windows, ["item_id"])
+    return changed_panes(job.watermarked(views, delay), "item_id", windows.slide, job.buckets)
 
-def _totals(spans: DataFrame, windows: Windows) -> DataFrame:
-    return window_totals(spans, windows, ["item_id"], cnt=F.sum("cnt"))
 
-
-def _rank(spans: DataFrame, windows: Windows, n: int) -> DataFrame:
-    return top_per_window(_totals(spans, windows), windows, "item_id", "cnt", n)
+def _rank_lines(job: Job, lines: DataFrame, windows: Windows, n: int, delay: int | None, redelivers: bool = False) -> Job:
+    rankings, reports = job.append_table("rankings"), job.append_table("reports", "text")
+    delay, time, key = job.delay(delay), F.col("epoch_s"), MESSAGE_KEY if redelivers else []
+
+    def publish(batch: MicroBatch) -> None:
+        rankings.write(batch.batch_id, batch.rows)
+        reports.write(batch.batch_id, report_text(ranking_reports(batch.rows, "item_id", "Item")))
+
+    parsed = Intake(parse_delimited(lines, BEHAVIOR), filled("reason"), F.col("reason"), lines.drop("split_start").columns)
+    views = parsed.where(is_view()).without_overflow(windows.overflow(time)).select(*key, "item_id", "epoch_s")
+    events = job.watermarked(views.events, delay)
+    if redelivers:
+        # All deliveries of a message have the same time, so it can be forgotten when its slide closes.
+        events = per_closed_window(with_first_window(events, windows), [*key, "item_id"], epoch_s=F.min(time))
+    ranked = closed_rankings(_view_counts(events, windows), "item_id", n)
+    aside = job.set_aside(views, delay, windows.end_after(time), once=redelivers)
+    job.each_result("rankings", stacked(ranked, aside), publish)
+    return job.run()

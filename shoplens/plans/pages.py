@@ -10,12 +10,12 @@ from shoplens.sources.feeds import ACCESS_LINES, WEB_REQUESTS
 
 def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most requested pages of the last ten minutes, every five seconds, with a minute of lateness."""
-    return run_job(jobs.hot_pages, spark, data_dir, ACCESS_LINES).table("rankings")
+    return run_job(jobs.hot_pages, spark, data_dir, ACCESS_LINES, trust_future_times=True).table("rankings")
 
 
 def too_late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page requests that the ranking job sets aside because all their windows have shut."""
-    return run_job(jobs.too_late_requests, spark, data_dir, ACCESS_LINES).table("too_late")
+    return run_job(jobs.too_late_requests, spark, data_dir, ACCESS_LINES, trust_future_times=True).table("too_late")
 
 
 def url_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:

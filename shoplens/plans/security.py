@@ -7,7 +7,7 @@ from shoplens.jobs import alerts
 from shoplens.jobs import logins as jobs
 from shoplens.models import login_anomaly
 from shoplens.plans.replay import run_job
-from shoplens.sources.feeds import AD_CLICKS, LOGINS, ORDERS
+from shoplens.sources.feeds import AD_CLICKS, LOGIN_HISTORY, LOGINS, ORDERS
 
 
 def login_fail_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,11 @@ def ip_spraying_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(jobs.ip_spraying_alerts, spark, data_dir, LOGINS).table("alerts")
 
 
+def new_address_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful logins from an address that the account has never been entered from, its stored history included."""
+    return run_job(jobs.new_address_logins, spark, data_dir, LOGIN_HISTORY, LOGINS).table("warnings")
+
+
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of the click, login and order detectors in one table."""
     return run_job(alerts.alert_feed, spark, data_dir, AD_CLICKS, LOGINS, ORDERS).table("alerts")

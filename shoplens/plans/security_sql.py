@@ -91,3 +91,14 @@ ALERTS = f"""
     UNION ALL SELECT 'login_fail', last_seq, user_id, last_fail_s FROM ({FAIL_TRIPLES})
     UNION ALL SELECT 'order_timeout', create_seq, order_id, deadline_s FROM ({PAY_TIMEOUTS}) WHERE status = 'timeout'
 """
+
+NEW_ADDRESSES = """
+    SELECT seq, user_id, ip, epoch_s,
+           row_number() OVER (PARTITION BY user_id ORDER BY is_news, epoch_s, seq) - 1 AS known_ips
+    FROM (
+        FROM (SELECT *, false AS is_news FROM login_history UNION ALL SELECT *, true FROM login_events)
+        WHERE login_state = 'success' AND user_id IS NOT NULL AND epoch_s IS NOT NULL AND ip != ''
+        QUALIFY row_number() OVER (PARTITION BY user_id, ip ORDER BY is_news, epoch_s, seq) = 1
+    )
+    QUALIFY is_news AND known_ips > 0
+"""

@@ -70,3 +70,16 @@ VIEWED_TOGETHER = """
            related_item_id, shared_users, similarity
     FROM scored QUALIFY rank_no <= 10
 """
+
+QUICK_PURCHASES = """
+    SELECT user_id, item_id, seq AS view_seq, save_seq, buy_seq, epoch_s AS view_s, buy_s
+    FROM (
+        SELECT *, lag(behavior) OVER backwards AS next_behavior, lag(seq) OVER backwards AS save_seq,
+               last_value(CASE WHEN behavior = 'buy' THEN seq END IGNORE NULLS) OVER backwards AS buy_seq,
+               min(epoch_s) FILTER (behavior = 'buy') OVER backwards AS buy_s
+        FROM behavior_events
+        WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND epoch_s IS NOT NULL
+        WINDOW backwards AS (PARTITION BY user_id, item_id ORDER BY epoch_s DESC, seq DESC)
+    )
+    WHERE behavior = 'pv' AND next_behavior IN ('cart', 'fav') AND buy_s::HUGEINT - epoch_s < 900
+"""

@@ -15,7 +15,7 @@ def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_items_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding top five items, counted and ranked by SQL statements over the stored table."""
+    """The sliding top five items, filtered, counted and ranked by one SQL statement over the stored table."""
     return trending.hot_items_in_sql(BEHAVIOR.read(spark, data_dir))
 
 
@@ -40,6 +40,12 @@ def behavior_stream_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table("results")
 
 
+def raw_event_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carts, purchases and shoppers per category and sliding window, by a SQL statement on the stream's raw events."""
+    job = run_job(jobs.raw_event_sql, spark, data_dir, BEHAVIOR, statement=trending.CATEGORY_SALES_SQL)
+    return job.table("results")
+
+
 def hot_items_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provisional top five items of the windows that are still open."""
     return run_job(jobs.hot_items_live_board, spark, data_dir, BEHAVIOR).table("board")

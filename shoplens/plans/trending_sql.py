@@ -80,3 +80,12 @@ ATTENTION_CONCENTRATION = f"""
     )
     GROUP BY window_end, total
 """
+
+CATEGORY_SALES = f"""
+    SELECT window_end, category_id,
+           count(*) FILTER (behavior = 'cart') AS carts, count(*) FILTER (behavior = 'buy') AS buys,
+           count(DISTINCT user_id) AS shoppers, buys / nullif(sum(buys) OVER (PARTITION BY window_end), 0) AS buy_share
+    FROM (SELECT *, {window_ends("epoch_s", 3600, 300)} AS window_end FROM behavior_events)
+    WHERE behavior IN ('cart', 'buy')
+    GROUP BY window_end, category_id
+"""

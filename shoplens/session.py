@@ -1,7 +1,9 @@
 """Spark sessions for the command line and for single-machine runs. The library itself works in any session."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let the workers of a local session import this package from where it lies. A cluster needs it installed."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if is_local(spark) and root not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a session for the length of a block."""

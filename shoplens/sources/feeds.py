@@ -74,6 +74,7 @@ BEHAVIOR_TOPIC = Feed(
     "behavior_topic",
     dict(msg_offset="bigint", topic_partition="int", appended_at="timestamp", payload="string"),
 )
+LOGIN_HISTORY = Feed("login_history", LOGINS.columns, LOGINS.layout)
 FRAUD_VERDICTS = Feed("click_reviews", dict(user_id="bigint", is_fraud="boolean"))
 
 TYPED_FEEDS = (BEHAVIOR, WEB_REQUESTS, AD_CLICKS, MARKETING, LOGINS, ORDERS, RECEIPTS)

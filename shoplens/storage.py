@@ -166,9 +166,14 @@ def write_note(spark: SparkSession, path: str, content: dict) -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> dict:
+    return json.loads(*read_lines(spark, path))
+
+
+def read_lines(spark: SparkSession, path: str) -> list[bytes]:
+    """The lines of a small file."""
     files, location = _locate(spark, path)
     with closing(files.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes()).splitlines()
 
 
 def _store_until_exit(rows: DataFrame, fresh_folder: str) -> DataFrame:

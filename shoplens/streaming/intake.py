@@ -1,55 +1,63 @@
 """What a job takes from a stream, and what it sets aside."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.events import filled
-from shoplens.functions.times import DISTANT_FUTURE, DISTANT_PAST
+from shoplens.functions.events import any_of
+
+# A row for a side table travels with a job's results, as a struct in a column named with this prefix and the table.
+ASIDE = "_to_"
+LATE = f"{ASIDE}late"
 
 
 @dataclass(frozen=True)
 class Intake:
     """A ``raw`` stream and the way from its rows to events.
 
-    A row with a ``reason`` goes to the table ``quarantine``, and the others pass through the ``stages``. Both happen
-    inside a micro-batch, so that one read of the source serves all outputs.
+    A row that ``is_faulty`` goes to the table ``quarantine`` with its ``shown`` columns and a ``reason``. Of the
+    others, the ``wanted`` ones become events with the given ``columns``. All of these are expressions on raw rows.
     """
 
     raw: DataFrame
-    reason: Column | None = None
+    is_faulty: Column
+    reason: Column
+    shown: Sequence[str]
     quarantine: str = "quarantine"
-    stages: Sequence[Callable[[DataFrame], DataFrame]] = ()
+    wanted: Column = field(default_factory=lambda: F.lit(True))
+    columns: Mapping[str, Column] = field(default_factory=dict)
 
-    def then(self, stage: Callable[[DataFrame], DataFrame]) -> "Intake":
-        return replace(self, stages=(*self.stages, stage))
+    def where(self, condition: Column) -> "Intake":
+        return replace(self, wanted=self.wanted & condition)
 
-    def select(self, *columns: Column | str) -> "Intake":
-        return self.then(lambda rows: rows.select(*columns))
+    def select(self, *names: str, **computed: Column) -> "Intake":
+        return replace(self, columns={name: F.col(name) for name in names} | computed)
 
-    def where(self, condition: Column) -> "Intake":
-        return self.then(lambda rows: rows.where(condition))
+    def without_overflow(self, overflows: Column) -> "Intake":
+        """Also set aside the wanted rows whose own window end or deadline would not fit into 64 bits."""
+        is_faulty = self.is_faulty | (self.wanted & overflows)
+        return replace(self, is_faulty=is_faulty, reason=F.coalesce(self.reason, F.lit("time_overflow")))
 
-    def without_events(self) -> "Intake":
-        """Only the rows for the quarantine."""
-        return replace(self, raw=self.raw.where(self.reason.isNotNull()))
+    @property
+    def events(self) -> DataFrame:
+        named = (column.alias(name) for name, column in self.columns.items())
+        return self.raw.where(~self.is_faulty & self.wanted).select(*named)
 
     @property
-    def stream(self) -> DataFrame:
-        """The events as a stream, for Spark's stateful operators."""
-        return self.events(self.raw)
+    def rejects(self) -> DataFrame:
+        return self.raw.where(self.is_faulty).select(self._rejected)
 
-    def events(self, rows: DataFrame) -> DataFrame:
-        if self.reason is not None:
-            rows = rows.where(self.reason.isNull())
-        for stage in self.stages:
-            rows = stage(rows)
-        return rows
+    @property
+    def events_and_rejects(self) -> DataFrame:
+        """Both from one read of the source. A reject has only nulls in the events' columns."""
+        named = (F.when(~self.is_faulty, column).alias(name) for name, column in self.columns.items())
+        return self.raw.where(self.is_faulty | self.wanted).select(*named, self._rejected)
 
-    def rejects(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("reason", self.reason).where(filled("reason"))
+    @property
+    def _rejected(self) -> Column:
+        return F.when(self.is_faulty, F.struct(*self.shown, self.reason.alias("reason"))).alias(ASIDE + self.quarantine)
 
 
 def admit(rows: DataFrame, needs: Sequence[str], quarantine: str = "quarantine", **rules: Column) -> Intake:
@@ -57,13 +65,10 @@ def admit(rows: DataFrame, needs: Sequence[str], quarantine: str = "quarantine",
 
     The reason for any other is ``missing_user_id`` or the like, or the broken rule's name.
     """
-    checks = {f"missing_{column}": filled(column) for column in needs} | rules
-    reasons = [F.when(~check, reason) for reason, check in checks.items()]
-    if "epoch_s" in rows.columns:
-        reasons.append(time_overflow())
-    return Intake(rows, F.coalesce(*reasons), quarantine)
+    faults = {f"missing_{name}": F.col(name).isNull() for name in needs} | {name: ~rule for name, rule in rules.items()}
+    reason = F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
+    return Intake(rows, any_of(faults.values()), reason, rows.columns, quarantine).select(*rows.columns)
 
 
-def time_overflow() -> Column:
-    """The reason for a time at the very edge of 64 bits, where the end of its window or wait could not be stored."""
-    return F.when((F.col("epoch_s") <= DISTANT_PAST) | (F.col("epoch_s") >= DISTANT_FUTURE), "time_overflow")
+def side_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.startswith(ASIDE)]

@@ -1,28 +1,32 @@
 """A job: a few streaming queries that share an output folder and start, finish and resume together."""
 
+import json
 import threading
+import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplens import storage
-from shoplens.functions.times import DISTANT_FUTURE, DISTANT_PAST
+from shoplens.functions.events import all_of
+from shoplens.functions.times import EARLIEST, LATEST
+from shoplens.operators.skew import shuffle_partitions
 from shoplens.session import session_settings
 from shoplens.sources.streams import Source
-from shoplens.streaming.intake import Intake
-from shoplens.streaming.state import END_OF_INPUT
-from shoplens.streaming.steps import MicroBatch, Step
+from shoplens.streaming.clock import DUE, believed_time, watermark_second, with_watermark
+from shoplens.streaming.intake import ASIDE, LATE, Intake, side_columns
 from shoplens.streaming.tables import AppendTable, SnapshotTable, UpsertTable
 
-# Session setting: the pause between micro-batches of a job that keeps running.
-TRIGGER_INTERVAL = "spark.shoplens.triggerInterval"
+# Session settings: the pause between micro-batches of a job that keeps running, and into how many hash buckets a new
+# job deals the keys of its state functions. The latter defaults to the number of shuffle partitions.
+TRIGGER_INTERVAL, STATE_BUCKETS = "spark.shoplens.triggerInterval", "spark.shoplens.stateBuckets"
 
 # Unless the session says otherwise, small cached results are not written as many tiny files, state lives on disk,
 # and a hot user's sessions merge before the shuffle.
@@ -35,12 +39,9 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# With one stateful operator per query, Spark judges lateness by the same watermark as the step that reports late rows.
-_STREAM_SETTINGS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 _SETTINGS_LOCK = threading.Lock()
 
-# A step's inputs travel in one stream, and this column tells them apart: the intakes by number, and these two.
-_PART, _MARKER, _TOTALS = "_part", -1, -2
+_LATE_FROM = "_late_from"
 
 
 class Mode(StrEnum):
@@ -55,6 +56,25 @@ class Mode(StrEnum):
     FOLLOW = "follow"
 
 
+@dataclass
+class MicroBatch:
+    """The new ``rows`` of a query, and Spark's ``watermark`` in this batch and in the one before.
+
+    After a failure the same ``batch_id`` comes again with the same rows and watermarks.
+    """
+
+    batch_id: int
+    rows: DataFrame
+    watermark: int
+    previous_watermark: int
+    cached: list[DataFrame] = field(default_factory=list)
+
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Keep ``rows`` at hand until this batch is done."""
+        self.cached.append(rows.persist())
+        return rows
+
+
 class Job:
     """Collects a job's queries and tables, and runs them. Progress is kept in ``<output>/_checkpoints``.
 
@@ -68,14 +88,18 @@ class Job:
         self.mode = Mode(mode)
         if self.mode is not Mode.FOLLOW and any(source.format == "socket" for source in sources):
             raise ValueError("a socket has no stored lines to catch up on or finish; use the mode 'follow'")
+        self.checkpoints = f"{output}/_checkpoints"
+        self._settings = dict(fixed=fixed, buckets=int(spark.conf.get(STATE_BUCKETS, str(shuffle_partitions(spark)))))
+        self._is_resumed = storage.exists(spark, f"{self.checkpoints}/settings.json")
+        if self._is_resumed:
+            self._settings = storage.read_note(spark, f"{self.checkpoints}/settings.json")
+            if self._settings.get("fixed") != fixed:
+                raise ValueError(f"{output} began with {self._settings}; other settings need a new output folder")
+        self.buckets: int = self._settings["buckets"]
         self.progress: list[dict] = []
         self._is_paced = any(source.is_paced for source in sources)
-        self._checkpoints = f"{output}/_checkpoints"
-        self._is_resumed = storage.exists(spark, self._checkpoints)
-        self._fixed = fixed
-        self._marker: DataFrame | None = None
         self._readers: dict[str, Callable[[], DataFrame]] = {}
-        self._writers: dict[str, DataStreamWriter] = {}
+        self._stages: list[dict[str, DataStreamWriter]] = [{}]
         self._queries: list[StreamingQuery] = []
         self._error: Exception | None = None
 
@@ -90,10 +114,10 @@ class Job:
     def append_table(self, name: str, file_format: str = "parquet") -> AppendTable:
         return self._register(name, AppendTable(self.spark, f"{self.output}/{name}", file_format))
 
-    def upsert_table(self, name: str, keys: Sequence[str]) -> AppendTable:
+    def upsert_table(self, name: str, keys: Sequence[str]) -> UpsertTable:
         return self._register(name, UpsertTable(self.spark, f"{self.output}/{name}", keys))
 
-    def snapshot_table(self, name: str) -> AppendTable:
+    def snapshot_table(self, name: str) -> SnapshotTable:
         return self._register(name, SnapshotTable(self.spark, f"{self.output}/{name}"))
 
     def delay(self, given: int | None, usual: int = 0) -> int | None:
@@ -104,12 +128,33 @@ class Job:
             raise ValueError("a delay cannot be negative")
         return given
 
-    def until_end_of_input(self, rows: DataFrame) -> DataFrame:
-        """Follow ``rows``, once the input is complete, with one row in which only ``end_of_input`` is set."""
-        if self._marker is None:
-            notes = self.spark.readStream.text(f"{self._checkpoints}/end_of_input/*.json")
-            self._marker = notes.select(F.lit(True).alias(END_OF_INPUT))
-        return _stacked([rows.withColumn(END_OF_INPUT, F.lit(False)), self._marker])
+    def watermarked(
+        self, rows: DataFrame, delay: int | None, time: Column | None = None, is_kept: Column | bool = True, feed: str = ""
+    ) -> DataFrame:
+        """Give ``rows`` a watermark ``delay`` behind their ``time``, which also passes the end of the input.
+
+        Of several watermarks Spark follows the slowest, but restores only that one after a stop. So a named ``feed``
+        is reminded at the next start of how far it had come.
+        """
+        ticks = self._ticks.where(F.col("feed").isNull() | (F.col("feed") == feed))
+        timed = rows.withColumns({"_time": believed_time() if time is None else time, "_is_tick": F.lit(False)})
+        both = stacked(timed, ticks.select(F.col("latest_s").alias("_time"), F.lit(True).alias("_is_tick")))
+        if feed:
+            both = both.observe(feed, F.max("_time").alias("latest_s"))
+        is_tick, time = F.col("_is_tick"), F.col("_time")
+        return with_watermark(both, time, is_tick & time.isNull(), ~is_tick & is_kept, delay).drop("_time", "_is_tick")
+
+    def set_aside(self, intake: Intake, delay: int | None, late_from: Column, once: bool = False) -> DataFrame:
+        """The rows that Spark's aggregates and joins would drop unseen, to be stacked with their results.
+
+        These are the rejects, each only ``once`` if they may repeat, and the events that come after the watermark has
+        reached their ``late_from``.
+        """
+        rejects = intake.rejects.dropDuplicates() if once else intake.rejects
+        if delay is None and not self._is_resumed:
+            return rejects
+        timed = intake.select(**{LATE: F.struct(*intake.shown), _LATE_FROM: late_from})
+        return stacked(timed.events, rejects) if once else timed.events_and_rejects
 
     def each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[MicroBatch], None], output_mode: str = "append"
@@ -117,13 +162,12 @@ class Job:
         """Call ``handle`` with every micro-batch of ``rows``."""
         # Spark turns adaptive execution off for stateful streams, but what follows here is ordinary batch work.
         adaptive = {"spark.sql.adaptive.enabled": self.spark.conf.get("spark.sql.adaptive.enabled")}
-        recent = storage.RecentFolders(kept=2)
 
         def call(batch_rows: DataFrame, batch_id: int) -> None:
-            previous, folder = (f"{self._checkpoints}/{name}_steps/{number}" for number in (batch_id - 1, batch_id))
-            batch = MicroBatch(batch_id=batch_id, rows=batch_rows, folder=folder, previous_folder=previous)
+            batch = MicroBatch(batch_id, batch_rows, *(self._watermark(name, batch_id - back) for back in (0, 1)))
             try:
-                with session_settings(batch_rows.sparkSession, adaptive), recent.adding(self.spark, folder):
+                self.refuse_after_end(batch.previous_watermark)
+                with session_settings(batch_rows.sparkSession, adaptive):
                     handle(batch)
             except Exception as error:
                 self._error = self._error or error
@@ -132,89 +176,74 @@ class Job:
                 for cached in reversed(batch.cached):
                     cached.unpersist()
 
-        self._writers[name] = rows.writeStream.outputMode(output_mode).foreachBatch(call)
+        self._stages[-1][name] = rows.drop(DUE).writeStream.outputMode(output_mode).foreachBatch(call)
 
-    def each_step(
+    def each_result(
         self,
         name: str,
-        intakes: Sequence[Intake],
-        delay: int | None,
-        handle: Callable[[Step], None],
-        *,
-        totals: DataFrame | None = None,
-        output_mode: str = "update",
-        totals_suffice: bool = False,
+        rows: DataFrame,
+        handle: Callable[[MicroBatch], None],
+        output_mode: str = "append",
         late: str = "late",
-        ends: bool = True,
     ) -> None:
-        """Call ``handle`` with the events of every micro-batch, and a watermark ``delay`` behind the slowest intake.
+        """Write the rows that are set aside to their tables, and call ``handle`` with the others.
 
-        ``totals`` is a streaming aggregate of the same input: its changed rows, or in the ``append`` mode its closed
-        ones. Where the ``totals_suffice``, events serve only to move the watermark and to find the late ones. A job
-        that takes its whole input in one batch then gets none, which spares caching them.
-
-        A step that ``ends`` gets a last call when the input is complete, and refuses any input after that.
+        A batch that has nothing to append is skipped, unless it is the one that must create the tables.
         """
-        if totals_suffice and delay is None and self.mode is Mode.FINISH and not (self._is_paced or self._is_resumed):
-            intakes = [intake.without_events() for intake in intakes]
-        parts = [intake.raw.withColumn(_PART, F.lit(number)) for number, intake in enumerate(intakes)]
-        if totals is not None:
-            parts.insert(0, totals.toDF(*map(_total, totals.columns)).withColumn(_PART, F.lit(_TOTALS)))
-        stream = self.until_end_of_input(_stacked(parts)).fillna(_MARKER, _PART) if ends else _stacked(parts)
-        quarantines = {own.quarantine: self.append_table(own.quarantine) for own in intakes if own.reason is not None}
-        late_rows, work = self.append_table(late), storage.WorkFolders(self.spark, f"{self._checkpoints}/{name}_held")
-
-        def take_step(batch: MicroBatch) -> None:
-            def part(number: int, columns: Sequence[str]) -> DataFrame:
-                rows = batch.rows.where(F.col(_PART) == number).select(*columns)
-                return rows if number in present else rows.limit(0)
-
-            # Filling the cache reads the source for all outputs at once. It also advances the aggregate's state, which
-            # must happen even in a repeated batch whose outputs all exist.
-            present = set(batch.cache(batch.rows).agg(F.collect_set(_PART)).first()[0])
-            raw = [part(number, intake.raw.columns) for number, intake in enumerate(intakes)]
-            events = [intake.events(rows) for intake, rows in zip(intakes, raw)]
-
-            before = batch.recall("progress", dict(watermark=DISTANT_PAST, latest=[DISTANT_PAST] * len(raw), held={}))
-            since, latest = before["watermark"], before["latest"]
-            if since == DISTANT_FUTURE and present - {_MARKER, _TOTALS}:
-                raise ValueError(f"the job in {self.output} has finished; further input needs a new output folder")
-            if since == DISTANT_FUTURE or _MARKER in present:
-                until = DISTANT_FUTURE
-            else:
-                latest = list(map(_latest_time, events, latest))
-                until = since if delay is None else max(since, min(latest) - delay)
-
-            work.keep_only(table["name"] for tables in before["held"].values() for table in tables)
-            for number, intake in enumerate(intakes):
-                if intake.reason is not None:
-                    rejects = intake.rejects(raw[number])
-                    if batch.batch_id == 0 or number in present and not rejects.isEmpty():
-                        quarantines[intake.quarantine].write(batch.batch_id, rejects)
-            changes = None if totals is None else part(_TOTALS, [*map(_total, totals.columns)]).toDF(*totals.columns)
-            own = dict(since=since, until=until, totals=changes, late=late_rows, work=work, held_before=before["held"])
-            handle(step := Step(**vars(replace(batch, rows=_stacked(events))), **own))
-            batch.note("progress", dict(watermark=until, latest=latest, held=step.held_after))
-
-        self.each_batch(name, stream, take_step, output_mode)
+        sides = side_columns(rows)
+        tables = [self.append_table(late if side == LATE else side.removeprefix(ASIDE)) for side in sides]
+        is_result = all_of(F.col(side).isNull() for side in sides)
+
+        def route(batch: MicroBatch) -> None:
+            rows = batch.rows
+            if _LATE_FROM in rows.columns:
+                rows = rows.where(F.col(LATE).isNull() | (F.col(_LATE_FROM) <= batch.previous_watermark))
+            # Filling the cache advances Spark's state, which must happen even in a repeated batch whose outputs exist.
+            n_results, *n_aside = batch.cache(rows).agg(F.count_if(is_result), *map(F.count, sides)).first()
+            for side, table, count in zip(sides, tables, n_aside):
+                if count or (batch.batch_id == 0 and side != LATE):
+                    table.write(batch.batch_id, rows.where(F.col(side).isNotNull()).select(f"{side}.*").hint("rebalance"))
+            creates_tables = batch.watermark == LATEST if self.mode is Mode.FINISH else batch.batch_id == 0
+            if n_results or creates_tables or output_mode == "update":
+                handle(replace(batch, rows=rows.where(is_result).drop(_LATE_FROM, *sides)))
+
+        self.each_batch(name, rows, route, output_mode)
+
+    def append_results(
+        self, name: str, rows: DataFrame, lay_out: Callable[[DataFrame], DataFrame] = lambda rows: rows, **options: str
+    ) -> None:
+        """Like :meth:`each_result`, for results that all go to the table ``name``."""
+        table = self.append_table(name)
+        self.each_result(name, rows, lambda batch: table.write(batch.batch_id, lay_out(batch.rows)), **options)
+
+    def then(self) -> None:
+        """Let the queries added from here on read what those before them write."""
+        self._stages.append({})
+
+    def refuse_after_end(self, watermark: int) -> None:
+        if watermark == LATEST:
+            raise ValueError(f"the job in {self.output} has finished; further input needs a new output folder")
 
     def adopt(self, upstream: "Job") -> None:
         """Wait for and stop the running queries of another job together with this job's own."""
         self._queries += upstream._queries
 
-    def run(self) -> "Job":
-        """Start the queries and, unless they are to keep running, wait for them."""
-        self._check_settings()
+    def run(self, ends: bool = True) -> "Job":
+        """Start the queries and, unless they are to keep running, wait for them.
+
+        A job that has nothing to close never ``ends``, and takes further input even after a run that finished.
+        """
+        storage.write_note(self.spark, f"{self.checkpoints}/settings.json", self._settings)
         if self.mode is Mode.FOLLOW:
-            self._start(processingTime=self.spark.conf.get(TRIGGER_INTERVAL, "5 seconds"))
-        elif self.mode is Mode.CATCH_UP or self._marker is None:
-            self._catch_up()
-        else:
+            for stage in self._stages:
+                self._start(stage, processingTime=self.spark.conf.get(TRIGGER_INTERVAL, "5 seconds"))
+            return self
+        if self.mode is Mode.FINISH and ends:
             if self._is_paced:
                 # The end of input must not overtake rows that a rate limit leaves for later batches.
                 self._catch_up()
-            storage.write_note(self.spark, f"{self._checkpoints}/end_of_input/marker.json", {})
-            self._catch_up()
+            storage.write_note(self.spark, f"{self.checkpoints}/ticks/end.json", {})
+        self._catch_up()
         return self
 
     def wait(self) -> None:
@@ -228,48 +257,51 @@ class Job:
             self.stop()
 
     def stop(self) -> None:
+        latest: dict[str, int] = {}
         for query in self._queries:
             query.stop()
-            self.progress += query.recentProgress
+            for report in query.recentProgress:
+                self.progress.append(report)
+                for feed, seen in report.observedMetrics.items():
+                    if seen.latest_s is not None and self.mode is not Mode.FINISH:
+                        latest[feed] = max(seen.latest_s, latest.get(feed, EARLIEST))
         self._queries = []
-
-    def _check_settings(self) -> None:
-        path = f"{self._checkpoints}/settings.json"
-        if not storage.exists(self.spark, path):
-            storage.write_note(self.spark, path, self._fixed)
-        elif (earlier := storage.read_note(self.spark, path)) != self._fixed:
-            self.stop()
-            raise ValueError(f"the job in {self.output} began with {earlier}; other settings need a new output folder")
-
-    def _register(self, name: str, table: AppendTable) -> AppendTable:
+        for feed, latest_s in latest.items():
+            tick = dict(feed=feed, latest_s=latest_s)
+            storage.write_note(self.spark, f"{self.checkpoints}/ticks/{uuid.uuid4().hex}.json", tick)
+
+    @cached_property
+    def _ticks(self) -> DataFrame:
+        """Rows that only move watermarks: that of one feed to a time or, if they are empty, all of them to the end."""
+        return Source(f"{self.checkpoints}/ticks/*.json", "json").open(self.spark, "feed string, latest_s long")
+
+    def _watermark(self, name: str, batch_id: int) -> int:
+        """Spark notes a batch's watermark in the second line of its offset log before it runs the batch."""
+        if batch_id < 0:
+            return EARLIEST
+        _version, metadata, *_ = storage.read_lines(self.spark, f"{self.checkpoints}/{name}/offsets/{batch_id}")
+        return watermark_second(json.loads(metadata)["batchWatermarkMs"])
+
+    def _register[Table: AppendTable](self, name: str, table: Table) -> Table:
         self.add_view(name, table.read)
         return table
 
     def _catch_up(self) -> None:
-        self._start(availableNow=True)
-        self.wait()
+        for stage in self._stages:
+            self._start(stage, availableNow=True)
+            self.wait()
 
-    def _start(self, **trigger: str | bool) -> None:
+    def _start(self, writers: dict[str, DataStreamWriter], **trigger: str | bool) -> None:
         """A query copies the session's settings when it starts, so they need changing only for that moment."""
         with _SETTINGS_LOCK:
             unset = {name: value for name, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
-            with session_settings(self.spark, unset | _STREAM_SETTINGS), ExitStack() as on_failure:
+            with session_settings(self.spark, unset), ExitStack() as on_failure:
                 on_failure.callback(self.stop)
-                for name, writer in self._writers.items():
-                    writer = writer.option("checkpointLocation", f"{self._checkpoints}/{name}").trigger(**trigger)
+                for name, writer in writers.items():
+                    writer = writer.option("checkpointLocation", f"{self.checkpoints}/{name}").trigger(**trigger)
                     self._queries.append(writer.start())
                 on_failure.pop_all()
 
 
-def _stacked(parts: Sequence[DataFrame]) -> DataFrame:
+def stacked(*parts: DataFrame) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-
-
-def _total(column: str) -> str:
-    return f"_total_{column}"
-
-
-def _latest_time(events: DataFrame, so_far: int) -> int:
-    if "epoch_s" not in events.columns:
-        return so_far
-    return events.agg(F.greatest(F.max("epoch_s"), F.lit(so_far))).first()[0]

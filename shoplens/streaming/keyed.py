@@ -1,0 +1,139 @@
+"""``applyInPandasWithState`` with event-time timeouts, for functions on Arrow tables.
+
+Calling Python costs about a millisecond per state row, so a state row holds a hash bucket of keys and the function
+treats them all at once. Spark keeps the state, fires the timers and restores both after a failure.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+from shoplens.session import share_package
+from shoplens.streaming.clock import DUE, never_late, timer_ms, watermark_second
+from shoplens.streaming.intake import LATE, side_columns
+
+_ROWS_PER_FRAME = 10_000
+
+
+class Outcome(NamedTuple):
+    """Rows to publish, rows to remember, the seconds at which to look at those again, and new rows that came late."""
+
+    results: pa.Table
+    kept: pa.Table
+    wake_at: np.ndarray
+    late: pa.Table | None = None
+
+
+def with_keyed_state(
+    events: DataFrame,
+    keys: Sequence[Column | str],
+    buckets: int,
+    settle: Callable[[pa.Table, pa.Table, int], Outcome],
+    *,
+    adds: Mapping[str, str] | None = None,
+    period: Column | None = None,
+    combine: Callable[[pa.Table], pa.Table] | None = None,
+    output_mode: str = "append",
+) -> DataFrame:
+    """Call ``settle(kept, new, watermark)`` whenever a bucket of a watermarked stream gets rows or its timer fires.
+
+    All tables have the columns of ``events`` and those that the function ``adds``, with text as bytes. A bucket that
+    keeps no rows is removed. Each ``period`` has buckets of its own, and ``combine`` merges rows before the shuffle.
+    Rejects pass through, so that one read of the source serves all outputs, and late rows are set aside likewise.
+    Columns whose names start with an underscore do not come out.
+    """
+    share_package(events.sparkSession)
+    quarantines = side_columns(events)
+    given = dict(events.drop(DUE, *quarantines).dtypes)
+    sent = events.select(
+        *(F.col(name).cast("binary" if kind == "string" else kind) for name, kind in given.items()),
+        F.coalesce(*map(F.to_json, quarantines), F.lit("")).alias("_reject"),
+    )
+    fields = StructType(sent.schema.fields[:-1])
+    for name, kind in (adds or {}).items():
+        fields.add(name, kind)
+    schema = pa.schema(field.with_nullable(True) for field in to_arrow_schema(fields))
+    returned = StructType(list(fields)).add("_is_late", "boolean").add("_reject", "string").toNullable()
+    returned_names = pd.Index(returned.names)
+
+    def combine_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_event = pc.equal(batch["_reject"], "")
+            merged = combine(pa.table(batch.filter(is_event).drop_columns("_reject"))).select(list(given))
+            yield from merged.append_column("_reject", pa.repeat("", len(merged))).cast(batch.schema).to_batches()
+            yield batch.filter(pc.invert(is_event))
+
+    def update(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new, outputs = [schema.empty_table()], []
+        for frame in () if state.hasTimedOut else frames:
+            rejects = frame["_reject"].to_numpy()
+            new.append(_from_frame(frame, schema).filter(rejects == ""))
+            outputs.append(pa.table({"_reject": pa.array(rejects[rejects != ""], pa.string())}))
+        kept = unpack_state(state.get[0]) if state.exists else new[0]
+        outcome = settle(kept, pa.concat_tables(new), watermark_second(state.getCurrentWatermarkMs()))
+
+        if len(outcome.kept):
+            state.update((_pack_state(outcome.kept),))
+            if len(outcome.wake_at):
+                state.setTimeoutTimestamp(timer_ms(int(outcome.wake_at.min())))
+        else:
+            state.remove()
+        if outcome.late is not None:
+            outputs.append(outcome.late.append_column("_is_late", pa.repeat(True, len(outcome.late))))
+        for rows in (outcome.results, *outputs):
+            yield from (_to_frame(part, returned_names) for part in rows.to_batches(_ROWS_PER_FRAME) if len(part))
+
+    if combine:
+        sent = sent.mapInArrow(combine_events, sent.schema.toNullable())
+    # pandas would turn integers with a null among them into floats, so their nulls travel as bits of one more column.
+    integers = [name for name, kind in given.items() if kind.endswith("int")]
+    nulls = (F.when(F.col(name).isNull(), 1 << list(given).index(name)).otherwise(0) for name in integers)
+    grouped = sent.select(
+        F.pmod(F.xxhash64(*keys, "_reject"), buckets).alias("_bucket"),
+        F.coalesce(*([] if period is None else [period]), F.lit(0)).cast("long").alias("_period"),
+        *(F.zeroifnull(name).alias(name) if name in integers else name for name in sent.columns),
+        sum(nulls, F.lit(0).cast("long")).alias("_nulls"),
+        never_late(events),
+    ).groupBy("_bucket", "_period")
+    rows = grouped.applyInPandasWithState(update, returned, "kept binary", output_mode, GroupStateTimeout.EventTimeTimeout)
+
+    restored = [F.col(name).cast(kind).alias(name) for name, kind in given.items() if not name.startswith("_")]
+    rejected = (F.from_json("_reject", events.schema[name].dataType).alias(name) for name in quarantines)
+    return rows.select(*restored, *(adds or ()), F.when(F.col("_is_late"), F.struct(*restored)).alias(LATE), *rejected)
+
+
+def unpack_state(kept: bytes) -> pa.Table:
+    """The rows in one value of the state, as Spark's ``statestore`` source shows it."""
+    return pa.ipc.open_stream(kept).read_all()
+
+
+def _pack_state(kept: pa.Table) -> bytes:
+    packed = pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, kept.schema) as writer:
+        writer.write_table(kept.combine_chunks())
+    return packed.getvalue().to_pybytes()
+
+
+def _from_frame(frame: pd.DataFrame, schema: pa.Schema) -> pa.Table:
+    nulls = frame["_nulls"].to_numpy()
+    columns = [
+        pa.array(frame[name].to_numpy(), kind, nulls >> place & 1 == 1) if name in frame else pa.nulls(len(nulls), kind)
+        for place, (name, kind) in enumerate(zip(schema.names, schema.types))
+    ]
+    return pa.table(columns, schema=schema)
+
+
+def _to_frame(rows: pa.RecordBatch, names: pd.Index) -> pd.DataFrame:
+    cells = np.full((len(names), len(rows)), None)
+    for name, column in zip(rows.column_names, rows.columns):
+        cells[names.get_loc(name)][np.asarray(column.is_valid())] = np.asarray(column.drop_null())
+    return pd.DataFrame(cells.T, columns=names, dtype=object, copy=False)

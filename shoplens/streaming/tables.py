@@ -1,6 +1,5 @@
-"""Output tables that are written one folder per micro-batch, so that a repeated batch changes nothing."""
+"""Output tables that are written one partition per micro-batch, so that a repeated batch changes nothing."""
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,6 @@ from shoplens.operators.ranking import top_n
 CONSOLE = "spark.shoplens.console"
 
 _SNAPSHOTS_KEPT = 3
-_FEWEST_REVISIONS_COMPACTED = 8
 
 
 class AppendTable:
@@ -41,54 +39,22 @@ class AppendTable:
         return self.spark.read.load(self.path, self.file_format, self._schema)
 
     def folder(self, batch_id: int) -> str:
-        return f"{self.path}/{_name(batch_id)}"
+        return f"{self.path}/batch_id={batch_id}"
 
-    def _batch_ids(self, folder: str = "") -> list[int]:
-        names = storage.list_names(self.spark, f"{self.path}/{folder}")
+    def _batch_ids(self) -> list[int]:
+        names = storage.list_names(self.spark, self.path)
         return sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
 
 
 class UpsertTable(AppendTable):
-    """Every batch adds at most one revision per key, and reading gives the newest row of each key.
-
-    Once the revisions outweigh the last *base*, a batch writes the whole content as a new one, and reading starts
-    there. Of the folders that this object wrote, those before the previous base are then removed.
-    """
+    """Every batch adds at most one revision per key, and reading gives the newest row of each key."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         super().__init__(spark, path)
         self.keys = keys
-        self._own = storage.WorkFolders(spark, path)
-        self._size = functools.cache(lambda batch_id: storage.size_in_bytes(spark, self.folder(batch_id)))
-
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        self._schema, live = rows.schema, self._live_batches()
-        if batch_id in live:
-            return
-        compacts = len(live) > _FEWEST_REVISIONS_COMPACTED and sum(map(self._size, live[1:])) > self._size(live[0])
-        if compacts:
-            stored = self._revisions(rows.sparkSession, live)
-            rows = self._newest(stored.unionByName(rows.withColumn("batch_id", F.lit(batch_id))))
-        self._own.named(_name(batch_id))
-        super().write(batch_id, rows)
-        if compacts:
-            storage.write_note(self.spark, f"{self.path}/_bases/{_name(batch_id)}", {})
-            self._own.keep_only(map(_name, [*live, batch_id]))
-            self._size.cache_clear()
 
     def read(self) -> DataFrame:
-        live = self._live_batches()
-        revisions = self._revisions(self.spark, live)
-        return self._newest(revisions) if len(live) > 1 else revisions.drop("batch_id")
-
-    def _live_batches(self) -> list[int]:
-        base = max(self._batch_ids("_bases"), default=0)
-        return [batch_id for batch_id in self._batch_ids() if batch_id >= base]
-
-    def _revisions(self, spark: SparkSession, batch_ids: list[int]) -> DataFrame:
-        return spark.read.load([*map(self.folder, batch_ids)], self.file_format, self._schema, basePath=self.path)
-
-    def _newest(self, revisions: DataFrame) -> DataFrame:
+        revisions = self.history()
         packed = revisions.select("batch_id", F.struct(*revisions.drop("batch_id").columns).alias("row"))
         return top_n(packed, [f"row.{key}" for key in self.keys], [F.desc("batch_id")], 1).select("row.*")
 
@@ -109,6 +75,8 @@ class SnapshotTable(AppendTable):
             raise FileNotFoundError(f"{self.path} holds no snapshot yet")
         return self.spark.read.parquet(self.folder(batch_ids[-1]))
 
-
-def _name(batch_id: int) -> str:
-    return f"batch_id={batch_id}"
+    def before(self, batch_id: int, schema: str) -> DataFrame:
+        """What a batch finds in the table, also when it is repeated."""
+        earlier = [self.folder(number) for number in self._batch_ids() if number < batch_id]
+        snapshot = self.spark.read.schema(schema).parquet(*earlier[-1:])
+        return snapshot if earlier else snapshot.limit(0)

@@ -43,6 +43,7 @@ def all_feeds():
         (feeds.ACCESS_LINES, [(seq, _access_line(rng, *request)) for seq, *request in requests]),
         (feeds.BEHAVIOR_TOPIC, _deliveries(rng, typed[0][1])),
         (feeds.FRAUD_VERDICTS, [(7, True), (12, False), (13, None), (26, False), (99, True)]),
+        (feeds.LOGIN_HISTORY, _arrivals(rng, _logins(rng)[:60])),
     ]
 
 
@@ -65,7 +66,9 @@ def _behavior(rng):
     kinds = ["pv"] * 8 + ["cart", "cart", "fav", "buy", "buy", "PV", "pv ", ""]
     times = [_time(rng, 5000) // 60 * 60 for _ in range(600)]
     rows = [(rng.choice(USERS), rng.randint(-1, 8), rng.choice([1, 2, -3]), rng.choice(kinds), time) for time in times]
-    return rows + [(7, 3, 1, "pv", 0)] * 200
+    journey = list(enumerate(["pv", "cart", "pv", "fav", "buy"]))
+    purchases = [(13, 9, 1, kind, moment + 220 * step) for moment in MOMENTS for step, kind in journey]
+    return rows + purchases + [(7, 3, 1, "pv", 0)] * 200
 
 
 def _requests(rng):

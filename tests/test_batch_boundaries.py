@@ -29,6 +29,8 @@ SHAPES = {
 # A job, its feeds, the seconds per tick, its tables and their content.
 CASES = [
     (trending.hot_items_sql, [BEHAVIOR], 300, "rankings", trending_sql.HOT_ITEMS),
+    (traffic.sliding_visitors, [BEHAVIOR], 300, "counts", traffic_sql.SLIDING_VISITORS),
+    (ads.ad_clicks_by_province, [AD_CLICKS], 150, "counts", ads_sql.CLICKS_BY_PROVINCE),
     (traffic.bitmap_visitors, [BEHAVIOR], 1800, "counts", traffic_sql.BITMAP_VISITORS),
     (traffic.user_sessions, [BEHAVIOR], 900, "sessions", traffic_sql.USER_SESSIONS),
     (ads.capped_ad_clicks, [AD_CLICKS], 1, "passed", ads_sql.CAPPED_CLICKS),

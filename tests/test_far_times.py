@@ -2,15 +2,26 @@
 
 import pytest
 
-from shoplens.jobs import ads, ingest, payments, traffic
+from shoplens.functions.times import EARLIEST, HOUR, LATEST
+from shoplens.jobs import ads, ingest, logins, pages, payments, traffic
 from shoplens.plans.catalog import all_queries
-from shoplens.sources.feeds import AD_CLICKS, BEHAVIOR, BEHAVIOR_TOPIC, FEED_LINES, ORDERS, RECEIPTS, TYPED_FEEDS
+from shoplens.sources.feeds import (
+    ACCESS_LINES,
+    AD_CLICKS,
+    BEHAVIOR,
+    BEHAVIOR_TOPIC,
+    FEED_LINES,
+    LOGINS,
+    ORDERS,
+    RECEIPTS,
+    TYPED_FEEDS,
+)
 from tests import odd_feeds
 from tests.support import assert_matches_sql, numbered, values, write_rows
-from tests.test_jobs import Deployment, view
+from tests.test_jobs import Deployment, failure, request, view
 from tests.test_queries import STATEMENTS
 
-MILLISECONDS, MICROSECONDS, NANOSECONDS = (1_741_000_000 * 1000**power for power in (1, 2, 3))
+SECONDS, MILLISECONDS, MICROSECONDS, NANOSECONDS = (1_741_000_000 * 1000**power for power in range(4))
 
 QUERIES = """
     behavior_dedup hot_items hot_items_in_sql hot_items_from_files hot_items_from_topic hot_items_sql
@@ -18,7 +29,7 @@ QUERIES = """
     sliding_unique_visitors user_sessions marketing_by_channel marketing_totals ad_clicks_by_province
     click_blacklist_live capped_ad_clicks login_fail_pairs login_fail_triples login_fail_bursts_live
     ip_spraying_alerts alert_feed order_pay_timeouts order_status order_status_with_grace payment_reconciliation
-    payment_receipt_join
+    payment_receipt_join raw_event_sql event_pattern_matches new_address_logins
 """.split()
 
 
@@ -64,12 +75,88 @@ def test_far_times_reach_the_result(side_by_side, far_dir, name):
         (payments.payment_receipt_join, [ORDERS, RECEIPTS], lambda time: (1, "pay", "tx", time)),
     ],
 )
-def test_every_event_behind_a_runaway_watermark_is_listed_as_late(side_by_side, tmp_path, start, feeds, event):
+def test_every_event_far_behind_the_watermark_is_listed_as_late(side_by_side, tmp_path, start, feeds, event):
     def late_times(spark, start, feeds, event):
         deployment = Deployment(spark, tmp_path / start.__name__, start, *feeds, delay=0)
         for receipts in deployment.inboxes[1:]:
-            receipts.send(("tx", "card", MILLISECONDS))
-        deployment.send(event(MILLISECONDS))
+            receipts.send(("tx", "card", SECONDS))
+        deployment.send(event(SECONDS))
         return values(deployment.send(*map(event, range(100))).table("late"), "epoch_s")
 
     assert side_by_side(late_times) == list(range(100))
+
+
+@pytest.mark.parametrize(
+    ("start", "feeds", "event", "table", "query"),
+    [
+        (traffic.page_views, [BEHAVIOR], view, "counts", "page_views_hourly"),
+        (traffic.unique_visitors, [BEHAVIOR], view, "counts", "unique_visitors_hourly"),
+        (traffic.bitmap_visitors, [BEHAVIOR], view, "counts", "bitmap_visitors_hourly"),
+        (traffic.user_sessions, [BEHAVIOR], view, "sessions", "user_sessions"),
+        (ingest.deduplicate_behavior, [BEHAVIOR], view, "events", "behavior_dedup"),
+        (logins.login_fail_pairs, [LOGINS], failure, "warnings", "login_fail_pairs"),
+        (ads.ad_clicks_by_province, [AD_CLICKS], lambda time: (1, 1, "n", "", time), "counts", "ad_clicks_by_province"),
+        (payments.payment_receipt_join, [ORDERS, RECEIPTS], lambda t: (1, "", "tx", t), "pairs", "payment_receipt_join"),
+    ],
+)
+def test_a_stray_future_time_makes_no_event_late(side_by_side, tmp_path, start, feeds, event, table, query):
+    def check(spark, start, feeds, event, table, query):
+        deployment = Deployment(spark, tmp_path / query, start, *feeds, delay=0)
+        for times in ([MILLISECONDS], [*range(100), 3 * HOUR]):
+            for receipts in deployment.inboxes[1:]:
+                receipts.send(*(("tx", "card", time) for time in times))
+            job = deployment.send(*map(event, times))
+        assert not job.table(table).isEmpty()
+        assert_matches_sql(deployment.run("finish").table(table), tmp_path / query, STATEMENTS[all_queries()[query]])
+        assert not list(deployment.output.glob("late*"))
+
+    side_by_side(check)
+
+
+def test_a_stray_future_line_makes_no_request_too_late(spark, tmp_path):
+    ranking = Deployment(spark, tmp_path, pages.hot_pages, ACCESS_LINES, size=10, slide=10)
+    ranking.send((request(1, "/stray")[0].replace("1970", "9970"),), request(2, "/a"))
+    job = ranking.send(request(3, "/a"), mode="finish")
+    assert values(job.table("rankings"), "url", "cnt") == [("/a", 2), ("/stray", 1)]
+    assert job.table("too_late").isEmpty()
+
+
+LAST_HOUR = LATEST // HOUR * HOUR - HOUR
+EDGES = [EARLIEST, EARLIEST + 1, LAST_HOUR, LATEST - 1, LATEST]
+FIRST_END = EARLIEST - EARLIEST % 300 + 300
+SLIDING = [(end + 300 * k, cnt) for end, cnt in ((FIRST_END, 2), (LAST_HOUR + 300, 1)) for k in range(12)]
+
+
+@pytest.fixture(scope="module")
+def edge_dir(tmp_path_factory):
+    """Made-up events at both ends of 64-bit time, and one whose last window just fits."""
+    folder = tmp_path_factory.mktemp("edge")
+    fields = view(0)[:-1], failure(0)[:-1], (1, "pay", "tx"), ("tx", "card"), (1, 1, "north", "town")
+    for feed, own in zip((BEHAVIOR, LOGINS, ORDERS, RECEIPTS, AD_CLICKS), fields):
+        write_rows(feed.path(str(folder)), feed, numbered((*own, time) for time in EDGES))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "expected"),
+    [
+        ("behavior_dedup", "epoch_s", EDGES),
+        ("capped_ad_clicks", "epoch_s", EDGES),
+        ("user_sessions", "start_s", [EARLIEST, LAST_HOUR, LATEST - 1]),
+        ("login_fail_pairs", "last_fail_s", [EARLIEST + 1, LATEST]),
+        ("login_fail_bursts_live", "last_fail_s", [EARLIEST + 1, LATEST]),
+        ("order_status_with_grace", "opened_s", [EARLIEST, LAST_HOUR, LATEST - 1]),
+        ("payment_reconciliation", "pay_s receipt_s", list(zip(EDGES, EDGES))),
+        ("payment_receipt_join", "pay_seq", [1, 1, 2, 2, 3, 4, 4, 5, 5]),
+        ("page_views_hourly", "cnt", [1, 2]),
+        ("sliding_unique_visitors", "window_end", [end for end, _ in SLIDING]),
+        *((name, "window_end cnt", SLIDING) for name in ("hot_items", "hot_items_in_sql", "hot_items_sql")),
+        ("ad_clicks_by_province", "window_end cnt", SLIDING),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_only_an_event_whose_own_window_overflows_is_left_out(side_by_side, edge_dir, name, columns, expected):
+    def result(spark, name, columns, expected):
+        return values(all_queries()[name](spark, edge_dir), *columns.split())
+
+    assert side_by_side(result) == expected

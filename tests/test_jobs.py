@@ -1,6 +1,5 @@
 """When streaming jobs publish, what they set aside and how they recover."""
 
-import json
 import time
 from datetime import date
 from unittest.mock import Mock
@@ -15,6 +14,7 @@ from shoplens.session import session_settings
 from shoplens.sources.feeds import ACCESS_LINES, AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS
 from shoplens.sources.streams import Source
 from shoplens.streaming.job import TRIGGER_INTERVAL, Mode
+from shoplens.streaming.keyed import unpack_state
 from shoplens.streaming.tables import AppendTable
 from tests import odd_feeds
 from tests.support import Inbox, assert_matches_sql, values
@@ -33,13 +33,14 @@ class Deployment:
         self.inboxes[0].send(*rows)
         return self.run(mode)
 
-    def held_rows(self, spark, name):
-        """What the latest batch left for the next under ``name``."""
-        newest = max(self.output.glob("_checkpoints/*_steps/*"), key=lambda step: int(step.name))
-        progress = json.loads((newest / "progress.json").read_text())
-        (parent,) = self.output.glob("_checkpoints/*_held")
-        rows = spark.read.parquet(*(str(parent / table["name"]) for table in progress["held"][name]))
-        return rows.where(f"_through >= {progress['watermark']}")
+    def state(self, spark, name, **options):
+        """The rows that Spark's state store has for the query ``name``."""
+        return spark.read.load(str(self.output / "_checkpoints" / name), "statestore", **options)
+
+    def kept(self, spark, name, column):
+        """One column of what the state function of the query ``name`` remembers."""
+        packed = values(self.state(spark, name), "value.groupState.kept")
+        return sorted(value for bucket in packed for value in unpack_state(bucket)[column].to_pylist())
 
 
 def view(time, user=1, item=1):
@@ -84,7 +85,7 @@ def test_a_late_success_within_the_delay_interrupts_a_pair(spark, tmp_path):
     job = pairs.send((1, "10.0.0.1", "success", 11), failure(8), failure(13, user=2), failure(100, user=3))
     assert values(job.table("warnings"), "user_id", "first_fail_s", "last_fail_s") == [(2, 12, 13)]
     assert values(job.table("late"), "epoch_s") == [8]
-    assert values(pairs.held_rows(spark, "events"), "epoch_s") == [100]
+    assert pairs.kept(spark, "warnings", "epoch_s") == [100]
 
 
 def test_a_burst_closes_without_another_event_of_its_user(spark, tmp_path):
@@ -117,7 +118,7 @@ def test_settled_orders_are_forgotten(spark, tmp_path):
     assert status.send((1, "create", "", 0), (2, "create", "", 969)).table("outcomes").isEmpty()
     job = status.send((1, "pay", "tx", 959), (2, "create", "", 970))
     assert values(job.table("outcomes"), "order_id", "status") == [(1, "paid_late")]
-    assert values(status.held_rows(spark, "events"), "order_id") == [2, 2]
+    assert status.kept(spark, "outcomes", "order_id") == [2, 2]
 
 
 def test_an_event_that_ties_with_the_watermark_is_not_late(spark, tmp_path):
@@ -242,7 +243,7 @@ def test_a_rate_limited_run_reads_everything_before_it_finishes(spark, tmp_path)
     source = Source(inbox.source.path, options={"maxFilesPerTrigger": "1"})
     job = logins.login_fail_bursts(spark, source, str(tmp_path / "out"), delay=0)
     assert assert_matches_sql(job.table("warnings"), tmp_path, security_sql.FAIL_BURSTS) == 7
-    assert sorted(step.name for step in tmp_path.glob("out/_checkpoints/*_steps/*")) == ["4", "5"]
+    assert [batch["numInputRows"] for batch in job.progress][:5] == [4] * 5
 
 
 def test_a_following_job_publishes_while_it_runs(spark, tmp_path):

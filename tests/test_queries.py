@@ -46,6 +46,7 @@ STATEMENTS = {
     trending.hot_items_from_topic: trending_sql.HOT_ITEMS_FROM_TOPIC,
     trending.hot_items_sql: trending_sql.HOT_ITEMS,
     trending.behavior_stream_sql: trending_sql.ATTENTION_CONCENTRATION,
+    trending.raw_event_sql: trending_sql.CATEGORY_SALES,
     trending.hot_items_live_board: trending_sql.LIVE_BOARD,
     trending.hot_items_backfill: trending_sql.HOT_ITEMS_HISTORY,
     trending.item_view_counts: trending_sql.ITEM_VIEW_COUNTS,
@@ -73,6 +74,7 @@ STATEMENTS = {
     traffic.visitor_retention: traffic_sql.VISITOR_RETENTION,
     traffic.traffic_table_merge: traffic_sql.VIEWS_AND_VISITORS,
     shoppers.purchase_funnel: shoppers_sql.PURCHASE_FUNNEL,
+    shoppers.event_pattern_matches: shoppers_sql.QUICK_PURCHASES,
     shoppers.abandoned_carts: shoppers_sql.ABANDONED_CARTS,
     shoppers.items_viewed_together: shoppers_sql.VIEWED_TOGETHER,
     shoppers.category_view_forecast: shoppers_sql.CATEGORY_FORECAST,
@@ -92,6 +94,7 @@ STATEMENTS = {
     security.login_fail_triples: security_sql.FAIL_TRIPLES,
     security.login_fail_bursts_live: security_sql.FAIL_BURSTS,
     security.ip_spraying_alerts: security_sql.SPRAYING_ALERTS,
+    security.new_address_logins: security_sql.NEW_ADDRESSES,
     security.alert_feed: security_sql.ALERTS,
     security.login_fail_bursts: security_sql.FAIL_BURSTS,
     security.login_fail_strict_pairs: security_sql.STRICT_FAIL_PAIRS,

@@ -11,7 +11,7 @@ from shoplens.plans import orders as order_plans
 from shoplens.plans import orders_sql
 from shoplens.sources.feeds import ACCESS_LINES, AD_CLICKS, BEHAVIOR, BEHAVIOR_TOPIC, LOGINS, ORDERS, RECEIPTS
 from shoplens.sources.streams import Source
-from shoplens.streaming.steps import MicroBatch
+from shoplens.streaming.job import MicroBatch
 from shoplens.streaming.tables import UpsertTable
 from tests import odd_feeds
 from tests.support import Inbox, assert_matches_sql, frame, values
@@ -33,6 +33,8 @@ def paced(folder, feed, files):
         (logins.login_fail_pairs, LOGINS, 1),
         (orders.order_pay_timeouts, ORDERS, 1),
         (trending.hot_items_sql, BEHAVIOR, 1),
+        (traffic.page_views, BEHAVIOR, 1),
+        (traffic.bitmap_visitors, BEHAVIOR, 1),
         (ads.ad_clicks_by_province, AD_CLICKS, 2),
         (traffic.unique_visitors, BEHAVIOR, 2),
     ],
@@ -97,21 +99,19 @@ def test_topic_state_holds_no_payload_and_an_old_unseen_message_lands(spark, tmp
     assert b"msg_offset" in stored and b"payload" not in stored
 
 
-def test_a_paced_finish_equals_an_unpaced_one_and_merges_what_it_holds(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("shoplens.streaming.steps._TABLES_PER_MERGE", 2)
+def test_a_paced_finish_equals_an_unpaced_one_and_keeps_no_tables_of_its_own(spark, tmp_path):
     job = orders.order_pay_timeouts(spark, paced(tmp_path, ORDERS, 5), str(tmp_path / "out"))
     assert_matches_sql(job.table("paid").unionByName(job.table("timeouts")), tmp_path, orders_sql.PAY_TIMEOUTS)
-    assert len(list(tmp_path.glob("out/_checkpoints/*_held/*"))) == 2
+    assert not list(tmp_path.glob("out/_checkpoints/**/*.parquet"))
 
 
-def test_an_upsert_table_is_compacted_and_can_be_replayed(spark, tmp_path):
+def test_an_upsert_table_shows_the_newest_rows_and_can_be_replayed(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"])
     for batch_id in range(21):
         for _ in range(2):
             table.write(batch_id, frame(spark, [(min(batch_id, 3), batch_id)], key="int", value="int"))
     assert values(UpsertTable(spark, str(tmp_path), ["key"]).read()) == [(0, 0), (1, 1), (2, 2), (3, 20)]
-    assert len(table.read().inputFiles()) <= 4
-    assert not (tmp_path / "batch_id=0").exists()
+    assert table.history().count() == 21
 
 
 def test_a_hot_transaction_without_pairs_costs_no_comparisons(spark, tmp_path):
