@@ -11,12 +11,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import offsets_of, run_starts, spread, stable_sort
 from shoplens.llm.language import UNDETERMINED
-from shoplens.llm.text_blocks import BLOCK_BYTES, TextBlocks, Words, hash_each, is_one_of, scramble
+from shoplens.llm.text_blocks import BLOCK_BYTES, TextBlocks, Words, is_one_of, scramble, sort_hashes
 from shoplens.operators.ranking import top_n
 from shoplens.operators.skew import lookup
 from shoplens.storage import materialize
@@ -99,36 +100,38 @@ class PrefixPolynomial:
 
 
 class _Ngrams:
-    """All n-grams of a block in the order of their fingerprints, each as its first word and its size."""
+    """All n-grams of a block, each as its first word and its size, and their ``order`` by fingerprint."""
 
     def __init__(self, block: pa.RecordBatch, longest: int, min_count: int, tally: np.dtype, bits: int) -> None:
         self.words = words = Words(pc.ascii_lower(block["text"]), BREAKS + WORD_BLANKS)
         languages = block["lang"].dictionary_encode()
         self.languages, self.language_of = languages.dictionary, languages.indices.to_numpy()[words.rows]
-        polynomial = PrefixPolynomial(scramble(words.hashes() + hash_each(self.languages, 1)[self.language_of]))
+        salts = np.fromiter(map(xxhash.xxh3_64_intdigest, self.languages.cast(pa.binary()).to_pylist()), np.uint64)
+        polynomial = PrefixPolynomial(scramble(words.hashes() + salts[self.language_of]))
 
-        pieces = np.searchsorted(np.flatnonzero(is_one_of(words.data, BREAKS)), words.starts)
+        words_before = np.searchsorted(words.starts, np.flatnonzero(is_one_of(words.data, BREAKS)))
+        pieces = np.repeat(np.arange(len(words_before), dtype=np.int32), np.diff(words_before, prepend=0))
         sizes = np.arange(1, longest + 1, dtype=np.min_scalar_type(longest))
         starts = [_starts_within(pieces, size) for size in sizes.tolist()]
-        kept_bits = np.uint64(2**bits - 1)
-        hashes = np.concatenate([scramble(polynomial.fingerprints(*own) & kept_bits) for own in zip(starts, sizes)])
-        order = hashes.argsort()
-        hashes = hashes[order]
-        self.starts, self.sizes = np.concatenate(starts)[order], np.repeat(sizes, [*map(len, starts)])[order]
+        hashes = np.concatenate([*map(polynomial.fingerprints, starts, sizes)])
+        hashes &= np.uint64(2**bits - 1)
+        hashes, self.order = sort_hashes(hashes)
+        self.starts, self.sizes = np.concatenate(starts), np.repeat(sizes, [*map(len, starts)])
 
         firsts = np.flatnonzero(run_starts(hashes))
         self.fingerprints, self.counts = hashes[firsts], np.diff(firsts, append=len(hashes))
         self.records = np.rec.fromarrays([self.fingerprints.astype(np.uint32), self.counts.clip(max=min_count)], tally)
 
     def conclude(self, is_frequent: np.ndarray) -> pa.RecordBatch:
-        wanted, counts = np.repeat(is_frequent, self.counts), self.counts[is_frequent]
+        wanted, counts = self.order[np.repeat(is_frequent, self.counts)], self.counts[is_frequent]
         starts, sizes, firsts = self.starts[wanted], self.sizes[wanted], offsets_of(counts)[:-1]
-        collided = self._mismatches(starts, sizes, np.repeat(starts[firsts], counts), np.repeat(sizes[firsts], counts))
+        spellings = self.words.spellings()
+        collided = self._mismatches(starts, sizes, counts, spellings.indices.to_numpy())
         np.subtract.at(counts, np.searchsorted(firsts, collided, "right") - 1, 1)
 
         shown = np.concatenate([firsts, collided])
         starts, sizes = starts[shown], sizes[shown].astype(np.int64)
-        spelling = self.words.vocabulary.take(self.words.ids[spread(starts, sizes)])
+        spelling = spellings.take(spread(starts, sizes)).dictionary_decode()
         n_languages = len(self.languages)
         phrases = pa.ListArray.from_arrays(offsets_of(np.pad(sizes, (0, n_languages))), spelling)
         totals = np.bincount(self.language_of, minlength=n_languages)
@@ -140,15 +143,16 @@ class _Ngrams:
             }
         )
 
-    def _mismatches(
-        self, starts: np.ndarray, sizes: np.ndarray, other_starts: np.ndarray, other_sizes: np.ndarray
-    ) -> np.ndarray:
-        """Which n-grams differ from the other of their pair, in size, in language or in a word."""
-        differs = (sizes != other_sizes) | (self.language_of[starts] != self.language_of[other_starts])
+    def _mismatches(self, starts: np.ndarray, sizes: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Which n-grams differ from the first of their group, in size, in language or in a word."""
+
+        def differs(values: np.ndarray) -> np.ndarray:
+            return values != np.repeat(values[offsets_of(counts)[:-1]], counts)
+
+        is_unlike = differs(sizes) | differs(self.language_of[starts])
         for place in range(sizes.max(initial=0)):
-            words, other_words = (self.words.ids.take(first + place, mode="clip") for first in (starts, other_starts))
-            differs |= (words != other_words) & (sizes > place)
-        return np.flatnonzero(differs)
+            is_unlike |= differs(ids[place:].take(starts, mode="clip")) & (sizes > place)
+        return np.flatnonzero(is_unlike)
 
 
 def _starts_within(pieces: np.ndarray, size: int) -> np.ndarray:

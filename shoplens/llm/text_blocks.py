@@ -17,50 +17,72 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import binary_array, flat_bytes, map_slices, offsets_of, spread
+from shoplens.llm.batches import binary_array, flat_bytes, map_slices, offsets_of, sliding_integers, spread, stable_sort
 from shoplens.storage import materialize
 
 BLOCK_BYTES = 4 << 20
 BLOCK_FIELDS = "size long, content binary"
 
+_ANSWER_FIELDS = "block long, bucket long, count long, verdicts binary"
 _BLOCKS_PER_BUCKET = 2
 
 
 class Words:
-    """The words of some texts, end to end: their byte ranges, and their ``ids`` in the texts' own ``vocabulary``.
+    """The words of some texts, end to end, as ranges of their bytes.
 
-    Every text is followed by a line feed, which must be one of the ``separators``.
+    Every text is followed by line feeds, which must be among the ``separators``.
     """
 
     def __init__(self, texts: pa.Array, separators: bytes) -> None:
-        ended = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n")
+        ended = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n" * 8)
         self.data, self.text_starts = flat_bytes(ended)
-        in_word = ~is_one_of(self.data, separators)
-        edges = np.flatnonzero(np.diff(in_word, prepend=False))
-        self.starts, self.ends = edges[::2], edges[1::2]
+        edges = np.flatnonzero(np.diff(is_one_of(self.data, separators), prepend=True))
+        self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
         self.first_words = np.searchsorted(self.starts, self.text_starts)
         self.rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(self.first_words))
-        encoded = binary_array(self.data[in_word], offsets_of(self.ends - self.starts)).dictionary_encode()
-        self.ids, self.vocabulary = encoded.indices.to_numpy(), encoded.dictionary
 
     def hashes(self, seed: int = 0) -> np.ndarray:
-        return hash_each(self.vocabulary, seed)[self.ids]
+        """Each word's hash: the sum over its eight-byte chunks, each scrambled with how many bytes are left."""
+        chunks, salt = sliding_integers(self.data, "<u8"), xxhash.xxh3_64_intdigest(b"", seed) | 1
+
+        def terms(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            left = (ends - starts).view(np.uint64)
+            return scramble((chunks[starts] << 64 - 8 * np.minimum(left, 8)) + left * np.uint64(salt))
+
+        hashes, long = terms(self.starts, self.ends), np.flatnonzero(self.ends - self.starts > 8)
+        more = (self.ends[long] - self.starts[long] - 1) // 8
+        starts = np.repeat(self.starts[long], more) + 8 * spread(np.ones_like(more), more)
+        hashes[long] += np.add.reduceat(terms(starts, np.repeat(self.ends[long], more)), offsets_of(more)[:-1])
+        return hashes
+
+    def spellings(self) -> pa.DictionaryArray:
+        """The words themselves, numbered in a vocabulary of their own."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        return binary_array(self.data, edges).take(np.arange(0, len(edges) - 1, 2)).dictionary_encode()
 
 
 def is_one_of(data: np.ndarray, wanted: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(bytes(value in wanted for value in range(256))), bool)
 
 
-def hash_each(values: pa.Array, seed: int = 0) -> np.ndarray:
-    digests = (xxhash.xxh3_64_intdigest(value, seed) for value in values.cast(pa.binary()).to_pylist())
-    return np.fromiter(digests, np.uint64, len(values))
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable sort, and where each hash came from. Their leading bits alone put nearly all of them in place."""
+    _, order = stable_sort((hashes >> len(hashes).bit_length() + 1).view(np.int64))
+    hashes = hashes[order]
+    if (hashes[1:] < hashes[:-1]).any():
+        moves = hashes.argsort(kind="stable")
+        return hashes[moves], order[moves]
+    return hashes, order
 
 
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64: a one-to-one map in which every input bit reaches every output bit."""
-    hashes = (hashes ^ hashes >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    hashes = (hashes ^ hashes >> 27) * np.uint64(0x94D049BB133111EB)
-    return hashes ^ hashes >> 31
+    hashes = hashes ^ hashes >> 30
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    hashes ^= hashes >> 27
+    hashes *= np.uint64(0x94D049BB133111EB)
+    hashes ^= hashes >> 31
+    return hashes
 
 
 class Inquiry(Protocol):
@@ -134,7 +156,7 @@ class TextBlocks:
 
         blocks = self.stored.select("block", "content")
         messages = blocks.mapInArrow(ask, "block long, bucket long, records binary")
-        answers = messages.groupBy("bucket").applyInArrow(answer, "block long, bucket long, count long, verdicts binary")
+        answers = messages.groupBy("bucket").applyInArrow(answer, _ANSWER_FIELDS)
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
 
 

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.batches import binary_array, offsets_of, run_starts, spread, stable_sort
 from shoplens.llm.columns import BLANKS, DOC_KEY, DOC_KEY_FIELD, attach, doc_key, let, whole_text
-from shoplens.llm.text_blocks import BLOCK_BYTES, BLOCK_FIELDS, TextBlocks, Words, pack_block, scramble
+from shoplens.llm.text_blocks import BLOCK_BYTES, BLOCK_FIELDS, TextBlocks, Words, pack_block, sort_hashes
 from shoplens.storage import materialize
 
 _SPAN_FIELDS = ("first_word", "n_words", "first_byte", "end_byte")
 _SPANS_TYPE = f"array<struct<{', '.join(f'{name}: long' for name in _SPAN_FIELDS)}>>"
 
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SIGHTING = np.dtype([("residue", "<u4"), ("twice", "?")])
 _CLAIM = np.dtype([("high", "<u8"), ("low", "<u8"), ("lacks_id", "?"), ("doc_id", "<i8")])
 
@@ -79,7 +80,8 @@ class _Windows:
         hashes, covered = self.words.hashes(seed), 1
         while covered < self.length:
             shift = min(covered, self.length - covered)
-            hashes, covered = scramble(scramble(hashes[:-shift]) + hashes[shift:]), covered + shift
+            left, right, covered = hashes[:-shift], hashes[shift:], covered + shift
+            hashes = (left ^ left >> 32) * _MULTIPLIER + right
         return hashes[self.starts]
 
     def places(self, firsts: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
@@ -102,11 +104,13 @@ class _Sightings(_Windows):
     def __init__(self, stretches: pa.RecordBatch, length: int, shortest: int) -> None:
         super().__init__(stretches, length)
         self.shortest = shortest
-        self.fingerprints, self.record_of, counts = np.unique(self.hashes(), return_inverse=True, return_counts=True)
-        self.records = np.rec.fromarrays([self.fingerprints.astype(np.uint32), counts > 1], _SIGHTING)
+        hashes, self.order = sort_hashes(self.hashes())
+        firsts = np.flatnonzero(run_starts(hashes))
+        self.fingerprints, self.counts = hashes[firsts], np.diff(firsts, append=len(hashes))
+        self.records = np.rec.fromarrays([self.fingerprints.astype(np.uint32), self.counts > 1], _SIGHTING)
 
     def conclude(self, is_repeated: np.ndarray) -> pa.RecordBatch:
-        repeated = self.starts[is_repeated[self.record_of]]
+        repeated = self.starts[np.sort(self.order[np.repeat(is_repeated, self.counts)])]
         opens = run_starts(repeated - np.arange(len(repeated))) | run_starts(self.words.rows[repeated])
         firsts, lasts = repeated[opens], repeated[np.roll(opens, -1)] + (self.length - 1)
         is_long = lasts - firsts + 1 >= self.shortest
@@ -122,17 +126,15 @@ class _Claims(_Windows):
     def __init__(self, stretches: pa.RecordBatch, length: int) -> None:
         super().__init__(stretches, length)
         high, low = self.hashes(0), self.hashes(1)
-        order = np.lexsort((low, high))
-        high, low, self.starts = high[order], low[order], self.starts[order]
-        is_first = run_starts(high) | run_starts(low)
-        self.record_of = np.cumsum(is_first) - 1
+        order, is_first = _group(high, low)
+        self.starts, self.record_of = self.starts[order], np.cumsum(is_first) - 1
 
         rows, ids = self.words.rows[self.starts], stretches[DOC_KEY].field("doc_id")
         lacks_id, doc_id = ids.is_null().to_numpy(zero_copy_only=False)[rows], ids.fill_null(0).to_numpy()[rows]
-        self.fingerprints = high[is_first]
-        self.records = np.rec.fromarrays([field[is_first] for field in (high, low, lacks_id, doc_id)], _CLAIM)
+        self.fingerprints, low = high[order[is_first]], low[order[is_first]]
+        self.records = np.rec.fromarrays([self.fingerprints, low, lacks_id[is_first], doc_id[is_first]], _CLAIM)
         repeats_own_text = ~is_first & ~run_starts(stretches["document"].to_numpy()[rows])
-        self.is_later = repeats_own_text | _differs_from_first(is_first, lacks_id, doc_id)
+        self.is_later = repeats_own_text | _has_a_lesser_id(is_first, lacks_id, doc_id)
 
     def conclude(self, is_preceded: np.ndarray) -> pa.RecordBatch:
         later = np.sort(self.starts[self.is_later | is_preceded[self.record_of]])
@@ -157,16 +159,28 @@ def _is_repeated(sightings: np.ndarray) -> np.ndarray:
 
 
 def _is_preceded(claims: np.ndarray) -> np.ndarray:
-    order = np.lexsort([claims[name] for name in reversed(_CLAIM.names)])
-    high, low, lacks_id, doc_id = (claims[name][order] for name in _CLAIM.names)
+    order, is_first = _group(claims["high"].copy(), claims["low"].copy())
     verdicts = np.empty(len(claims), bool)
-    verdicts[order] = _differs_from_first(run_starts(high) | run_starts(low), lacks_id, doc_id)
+    verdicts[order] = _has_a_lesser_id(is_first, claims["lacks_id"].copy()[order], claims["doc_id"].copy()[order])
     return verdicts
 
 
-def _differs_from_first(is_first: np.ndarray, *fields: np.ndarray) -> np.ndarray:
-    firsts = np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
-    return np.logical_or.reduce([field != field[firsts] for field in fields])
+def _group(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order of 128-bit fingerprints, and which in that order differ from the one before."""
+    sorted_high, order = sort_hashes(high)
+    is_first = run_starts(sorted_high)
+    if (run_starts(low[order]) & ~is_first).any():
+        order = np.lexsort((low, high))
+        is_first |= run_starts(low[order])
+    return order, is_first
+
+
+def _has_a_lesser_id(is_first: np.ndarray, lacks_id: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """Whether another in the same group comes before each id."""
+    firsts, ids = np.flatnonzero(is_first), np.where(lacks_id, np.iinfo(np.int64).max, doc_id)
+    sizes = np.diff(firsts, append=len(ids))
+    least, all_lack = (np.repeat(np.minimum.reduceat(field, firsts), sizes) for field in (ids, lacks_id))
+    return (ids > least) | (lacks_id & ~all_lack)
 
 
 def _outside(spans: Column) -> Column:
