@@ -62,7 +62,8 @@ class Search:
         """Score ``points`` exactly, and let them into the results of those ``windows`` that they belong in."""
         distinct, row_of = np.unique(self.anchor_of[windows], return_inverse=True)
         anchors = self.anchors[distinct]
-        eligible = ((anchors.labels[:, None] == points.labels) == self.same_label) & (anchors.ids[:, None] != points.ids)
+        shares_label = anchors.labels[:, None] == points.labels
+        eligible = (shares_label == self.same_label) & (anchors.ids[:, None] != points.ids)
         scores = np.where(eligible, exact_products(anchors.vectors, points.vectors), NO_SCORE)[row_of]
         rows, columns = np.nonzero((scores >= self.floor(windows)[:, None]) & (scores <= self.high[windows, None]))
         self.verified += scores.size

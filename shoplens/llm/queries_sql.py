@@ -129,7 +129,8 @@ WITH texts AS MATERIALIZED ({_TEXTS}), words AS MATERIALIZED (
     QUALIFY rank() OVER (PARTITION BY wording ORDER BY doc_id NULLS LAST) > 1
         OR rank() OVER (PARTITION BY wording, doc_row ORDER BY place) > 1
 ), judged AS (
-    SELECT doc_row, place, word, count(is_later) OVER (PARTITION BY doc_row ORDER BY place ROWS 19 PRECEDING) > 0 AS goes
+    SELECT doc_row, place, word,
+        count(is_later) OVER (PARTITION BY doc_row ORDER BY place ROWS 19 PRECEDING) > 0 AS goes
     FROM words LEFT JOIN later USING (doc_row, place)
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
@@ -176,7 +177,8 @@ WITH pieces AS MATERIALIZED (
     JOIN counts AS rights ON rights.lang = cuts.lang AND rights.phrase = right_part
     QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, cut) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM scored JOIN (SELECT lang, count(*) AS n FROM words GROUP BY lang) USING (lang)
 QUALIFY rank <= 2000
 """
