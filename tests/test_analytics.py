@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from shoplens.analytics import ads, lateness, logins, marketing, orders, pages, payments, traffic, trending
+from shoplens.analytics import ads, lateness, logins, marketing, orders, pages, payments, shopping, traffic, trending
 from shoplens.operators.skew import MIN_HOT_ROWS
 from shoplens.plans import ads_sql, marketing_sql, orders_sql, security_sql, traffic_sql, trending_sql
 from shoplens.sources.feeds import AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS, WEB_REQUESTS
@@ -203,3 +203,14 @@ def test_the_ring_core_equals_repeated_pruning(spark, request, split_hot_keys, f
     expected = sorted((user, len(clicks), sum(clicks)) for user, clicks in by_user.items())
     assert expected
     assert values(ads.click_ring_core(AD_CLICKS.read(spark, data_dir))) == expected
+
+
+def test_views_are_together_up_to_exactly_half_an_hour(spark):
+    views = [(user, item, 1, "pv", time) for user in (1, 2) for item, time in ((7, 100), (8, 1900), (9, 3701))]
+    related = shopping.viewed_together(events(spark, BEHAVIOR, views))
+    assert values(related, "item_id", "related_item_id", "shared_users") == [(7, 8, 2), (8, 7, 2)]
+
+
+def test_crawlers_with_unshared_items_are_not_paired(spark):
+    crawls = spark.range(150_000).selectExpr("id % 3 AS user_id", "id AS item_id", "'pv' AS behavior", "0L AS epoch_s")
+    assert shopping.viewed_together(crawls).isEmpty()
