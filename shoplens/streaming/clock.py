@@ -35,8 +35,9 @@ def with_watermark(rows: DataFrame, time: Column, is_end: Column, is_kept: Colum
     second = F.least(F.greatest(time, F.lit(_FIRST_TICK - 1)), F.lit(_LAST_TICK - 1))
     clock = F.timestamp_seconds(F.when(is_end, _AFTER_ALL_WAITS).otherwise(second) + _CLOCK_AHEAD)
     wait = _LONGEST_WAIT if delay is None else min(delay, _LONGEST_WAIT)
-    # The clock is never negative. Naming it keeps Spark from dropping rows before they have moved the watermark.
-    return rows.withColumn(DUE, clock).withWatermark(DUE, f"{wait} seconds").where(is_kept | (F.unix_seconds(DUE) < 0))
+    watermarked = rows.withColumn(DUE, clock).withWatermark(DUE, f"{wait} seconds")
+    # No partition is negative. Asking keeps Spark from moving this filter, or a later one, ahead of the watermark.
+    return watermarked.where(is_kept | (F.spark_partition_id() < 0))
 
 
 def due_at(rows: DataFrame, time: Column) -> DataFrame:
