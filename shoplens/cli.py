@@ -141,7 +141,5 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
         elif kind is bool:
             parser.add_argument(option, action="store_true")
         else:
-            choices = list(Mode) if kind is Mode else None
-            parser.add_argument(
-                option, type=convert, nargs=many, choices=choices, default=parameter.default, help="default: %(default)s"
-            )
+            values = dict(type=convert, nargs=many, choices=list(Mode) if kind is Mode else None)
+            parser.add_argument(option, default=parameter.default, help="default: %(default)s", **values)

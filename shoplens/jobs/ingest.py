@@ -72,12 +72,12 @@ def validate_lines(spark: SparkSession, source: Source, output: str) -> DataFram
     return store(rejected_lines(source.read(spark, FEED_LINES)), output)
 
 
-def typed_source(job: Job, source: Source, feed: Feed) -> Source:
+def typed_source(job: Job, source: Source, feed: Feed, mode: Mode | None = None) -> Source:
     """Where ``job`` finds the typed rows of a feed. Raw text is loaded into a table under the job's folder first."""
     if not source.is_text:
         return source
     folder = f"{job.output}/loaded_{feed.table}"
-    job.adopt(load_lines(job.spark, source, folder, feed.layout, mode=job.mode))
+    job.adopt(load_lines(job.spark, source, folder, feed.layout, mode=mode or job.mode))
     return Source(f"{folder}/events/batch_id=*")
 
 

@@ -16,7 +16,7 @@ from shoplens.analytics.logins import (
     TRIPLE_WITHIN,
 )
 from shoplens.functions.events import SUCCESS, has_address
-from shoplens.jobs.ingest import typed_stream
+from shoplens.jobs.ingest import typed_source, typed_stream
 from shoplens.operators.windows import Windows
 from shoplens.sources.feeds import LOGIN_HISTORY, LOGINS, Feed
 from shoplens.sources.streams import Source
@@ -26,6 +26,9 @@ from shoplens.streaming.aggregates import per_closed_window, sliding_sums
 from shoplens.streaming.intake import Intake, admit
 from shoplens.streaming.job import Job, Mode, stacked
 
+# A sign-in rewrites its bucket of the state, so a long history is dealt into as many as keeps them small.
+_PAST_LOGINS_PER_BUCKET = 2048
+
 
 def login_fail_pairs(
     spark: SparkSession,
@@ -129,8 +132,11 @@ def new_address_logins(
         return successes.select("seq", "user_id", "ip", "epoch_s", _is_news=F.lit(feed is LOGINS))
 
     job = Job(spark, [source], output, mode)
+    history = typed_source(job, history.unpaced(), LOGIN_HISTORY, Mode.CATCH_UP)
+    if not job.is_resumed:
+        job.buckets = max(job.buckets, history.read(spark, LOGIN_HISTORY).count() // _PAST_LOGINS_PER_BUCKET)
     news = job.watermarked(sign_ins(source, LOGINS).events_and_rejects, job.delay(delay, LOGIN_DELAY))
-    both = stacked(news, sign_ins(history.unpaced(), LOGIN_HISTORY).events)
+    both = stacked(news, sign_ins(history, LOGIN_HISTORY).events)
     job.append_results("warnings", first_uses(both, job.buckets))
     return job.run()
 

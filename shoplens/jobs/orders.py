@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.analytics.orders import GRACE, ORDER_FIELDS, PAID, PAY_TIMEOUT, deadline_overflows, event_times, outcome
+from shoplens.analytics.orders import (
+    GRACE,
+    ORDER_FIELDS,
+    PAID,
+    PAY_TIMEOUT,
+    deadline_overflows,
+    earliest_times,
+    event_times,
+    outcome,
+)
 from shoplens.functions.events import is_create, is_pay
 from shoplens.jobs.ingest import typed_stream
 from shoplens.sources.feeds import ORDERS
 from shoplens.sources.streams import Source
-from shoplens.stateful.orders import closed_episodes, decided_creates, order_versions, pay_outcomes
+from shoplens.stateful.orders import closed_episodes, decided_creates, decided_versions, pay_outcomes
+from shoplens.streaming.aggregates import running_totals
 from shoplens.streaming.intake import Intake, admit
-from shoplens.streaming.job import Job, MicroBatch, Mode
+from shoplens.streaming.job import Job, MicroBatch, Mode, stacked
 
 
 def order_pay_timeouts(
@@ -58,12 +68,17 @@ def order_status(
     job.add_view("outcomes", lambda: job.table("paid").unionByName(job.table("exceptions")))
 
     def publish(batch: MicroBatch) -> None:
-        decided = batch.rows.select("order_id", "create_s", "pay_s", outcome(timeout), "is_revision")
+        decided = batch.rows.select("order_id", "create_s", "pay_s", outcome(timeout), "is_new")
         for route, belongs in routes.items():
-            delivered = decided.where(belongs | F.col("is_revision")).drop("is_revision")
+            delivered = decided.where(belongs | ~F.col("is_new")).drop("is_new")
             tables[route].write(batch.batch_id, delivered.withColumn("retracted", ~belongs))
 
-    job.each_result("outcomes", order_versions(_order_times(job, source, delay), timeout, job.buckets), publish)
+    # An aggregate remembers every order for good, in a state row of its own. It has no timers, so a second query waits.
+    events = _creates_and_pays(job, source)
+    changed = running_totals(events.events, ["order_id"], *earliest_times(), F.max("epoch_s").alias("epoch_s"))
+    job.append_results("versions", stacked(changed, events.rejects), output_mode="update")
+    versions = job.watermarked(job.follow("versions", changed.schema), job.delay(delay))
+    job.each_result("outcomes", decided_versions(versions, timeout, job.buckets), publish)
     return job.run()
 
 
@@ -79,7 +94,8 @@ def order_status_with_grace(
 ) -> Job:
     """Write each order's outcome to ``outcomes`` for good, ``grace`` seconds after its deadline, and forget it."""
     job = Job(spark, [source], output, mode, timeout=timeout, grace=grace)
-    episodes = closed_episodes(_order_times(job, source, delay), timeout + grace, job.buckets)
+    times = _creates_and_pays(job, source).select(*ORDER_FIELDS, **event_times()).events_and_rejects
+    episodes = closed_episodes(job.watermarked(times, job.delay(delay)), timeout + grace, job.buckets)
     columns = "order_id", F.col("epoch_s").alias("opened_s"), "create_s", "pay_s", outcome(timeout)
     job.append_results("outcomes", episodes, lambda closed: closed.select(*columns))
     return job.run()
@@ -94,11 +110,6 @@ def follow_creates(
     return decided_creates(job.watermarked(narrow, delay), timeout, job.buckets)
 
 
-def _order_times(job: Job, source: Source, delay: int | None) -> DataFrame:
-    times = _creates_and_pays(job, source).select(*ORDER_FIELDS, **event_times())
-    return job.watermarked(times.events_and_rejects, job.delay(delay))
-
-
 def _creates_and_pays(job: Job, source: Source, quarantine: str = "quarantine") -> Intake:
     events = admit(typed_stream(job, source, ORDERS), [*ORDER_FIELDS, "event_type"], quarantine)
     return events.where(is_create() | is_pay())

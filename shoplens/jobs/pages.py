@@ -63,8 +63,7 @@ def hot_pages(
         board.write(batch.batch_id, ranked.where(~is_final))
 
     _screen_requests(job, source, windows, delay, lateness, trust_future_times, counted)
-    job.then()
-    panes = Source(f"{counted.path}/batch_id=*").open(spark, _COUNTED_SCHEMA)
+    panes = job.follow("counted", _COUNTED_SCHEMA)
     panes = job.watermarked(panes, delay, F.col("latest_s"), is_kept=filled("url")).drop("latest_s")
     job.each_result("rankings", changed_panes(panes, "url", slide, job.buckets, lateness), rank, "update")
     return job.run()

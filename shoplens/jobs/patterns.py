@@ -51,7 +51,8 @@ def event_pattern_matches(
             given_up.write(batch.batch_id, batch.rows.where(~is_match).drop(*pattern.columns))
 
     rows = typed_stream(job, source, _FEEDS[feed])
-    timed = admit(rows if "epoch_s" in rows.columns else rows.withColumn("epoch_s", whole_seconds()), [*keys, "epoch_s"])
+    rows = rows if "epoch_s" in rows.columns else rows.withColumn("epoch_s", whole_seconds())
+    timed = admit(rows, [*keys, "epoch_s"])
     # Conditions are evaluated ahead of the shuffle, so the state holds none of the columns that they read.
     fits = {f"_fits_{step.name}": step.fits for step in steps}
     events = job.watermarked(timed.select(*keys, "seq", "epoch_s", **fits).events_and_rejects, job.delay(delay))

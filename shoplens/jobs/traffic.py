@@ -101,7 +101,8 @@ def bitmap_visitors(
 
     def upsert(batch: MicroBatch) -> None:
         both = stacked(batch.rows, open_counts.before(batch.batch_id, "window_end long, cnt long"))
-        totals = both.groupBy("window_end").agg(F.sum(F.coalesce("gain", "cnt")).alias("cnt"), F.sum("gain").alias("gain"))
+        sums = F.sum(F.coalesce("gain", "cnt")).alias("cnt"), F.sum("gain").alias("gain")
+        totals = both.groupBy("window_end").agg(*sums)
         counts.write(batch.batch_id, as_metric(totals.where("gain > 0").drop("gain"), UNIQUE_VISITORS))
         open_counts.write(batch.batch_id, totals.where(F.col("window_end") > batch.watermark).drop("gain"))
 

@@ -92,7 +92,8 @@ def hot_items_sql(
     timed_views = job.watermarked(_views(events, windows).events, delay)
     _view_counts(timed_views, windows).drop(DUE).createOrReplaceTempView(counts_view)
 
-    changelog, rankings, board = job.append_table("changelog"), job.append_table("rankings"), job.snapshot_table("board")
+    changelog, rankings = job.append_table("changelog"), job.append_table("rankings")
+    board = job.snapshot_table("board")
     job.add_view("changelog", changelog.history)
 
     def log_changes(batch: MicroBatch) -> None:
@@ -246,7 +247,9 @@ def _changed_views(job: Job, source: Source, windows: Windows, delay: int | None
     return changed_panes(job.watermarked(views, delay), "item_id", windows.slide, job.buckets)
 
 
-def _rank_lines(job: Job, lines: DataFrame, windows: Windows, n: int, delay: int | None, redelivers: bool = False) -> Job:
+def _rank_lines(
+    job: Job, lines: DataFrame, windows: Windows, n: int, delay: int | None, redelivers: bool = False
+) -> Job:
     rankings, reports = job.append_table("rankings"), job.append_table("reports", "text")
     delay, time, key = job.delay(delay), F.col("epoch_s"), MESSAGE_KEY if redelivers else []
 
@@ -254,7 +257,8 @@ def _rank_lines(job: Job, lines: DataFrame, windows: Windows, n: int, delay: int
         rankings.write(batch.batch_id, batch.rows)
         reports.write(batch.batch_id, report_text(ranking_reports(batch.rows, "item_id", "Item")))
 
-    parsed = Intake(parse_delimited(lines, BEHAVIOR), filled("reason"), F.col("reason"), lines.drop("split_start").columns)
+    origin = lines.drop("split_start").columns
+    parsed = Intake(parse_delimited(lines, BEHAVIOR), filled("reason"), F.col("reason"), origin)
     views = parsed.where(is_view()).without_overflow(windows.overflow(time)).select(*key, "item_id", "epoch_s")
     events = job.watermarked(views.events, delay)
     if redelivers:

@@ -37,7 +37,9 @@ def job_session(name: str) -> SparkSession:
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for one machine."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName("shoplens")
-    return builder.config(map={**_JOB_SETTINGS, **_LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_JOB_SETTINGS, **_LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
+    spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

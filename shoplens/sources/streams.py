@@ -6,6 +6,7 @@ from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplens import storage
 from shoplens.sources.feeds import BEHAVIOR_TOPIC, FEED_LINES, Feed
@@ -53,7 +54,7 @@ class Source:
         """Read all of a typed table at once."""
         return spark.read.load(self.path, self.format, feed.schema, **self.options).select(*feed.columns)
 
-    def open(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+    def open(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """Read the source as a stream."""
         path = self.path
         if path and storage.is_file(spark, path):

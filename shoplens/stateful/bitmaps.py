@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.stateful.keyed import Outcome, with_keyed_state
 from shoplens.stateful.rows import in_order, key_starts, merged, with_values
-from shoplens.streaming.keyed import Outcome, with_keyed_state
 
 _WORD = ["window_end", "_word", "_bits"]
 
@@ -29,7 +29,8 @@ def _settle(kept: pa.Table, new: pa.Table, watermark: int) -> Outcome:
     words = with_values(rows.take(firsts), _bits=np.bitwise_or.reduceat(rows["_bits"].to_numpy(), firsts))
     gain = _count_bits(words) - _count_bits(kept)
     results = words[:1].append_column("gain", [[gain]]) if gain else words[:0]
-    return Outcome(results, words, words["window_end"].to_numpy(), new.filter(new["window_end"].to_numpy() <= watermark))
+    late = new.filter(new["window_end"].to_numpy() <= watermark)
+    return Outcome(results, words, words["window_end"].to_numpy(), late)
 
 
 def _count_bits(words: pa.Table) -> int:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.times import DAY, LATEST, local_day, period_end
 from shoplens.operators.timeline import EVENT_ORDER
+from shoplens.stateful.keyed import Outcome, with_keyed_state
 from shoplens.stateful.rows import has_passed, in_order, key_starts, later, run_firsts, with_values
-from shoplens.streaming.keyed import Outcome, with_keyed_state
 
 _TALLY_KEY = ("user_id", "ad_id", "_day_end")
 

@@ -55,7 +55,7 @@ def with_keyed_state(
     quarantines = side_columns(events)
     given = dict(events.drop(DUE, *quarantines).dtypes)
     sent = events.select(
-        *(F.col(name).cast("binary" if kind == "string" else kind) for name, kind in given.items()),
+        *(F.col(name).cast("binary") if kind == "string" else name for name, kind in given.items()),
         F.coalesce(*map(F.to_json, quarantines), F.lit("")).alias("_reject"),
     )
     fields = StructType(sent.schema.fields[:-1])
@@ -96,17 +96,18 @@ def with_keyed_state(
         sent = sent.mapInArrow(combine_events, sent.schema.toNullable())
     # pandas would turn integers with a null among them into floats, so their nulls travel as bits of one more column.
     integers = [name for name, kind in given.items() if kind.endswith("int")]
-    nulls = (F.when(F.col(name).isNull(), 1 << list(given).index(name)).otherwise(0) for name in integers)
+    nulls = " + ".join(f"nvl2({name}, 0L, {1 << list(given).index(name)}L)" for name in integers)
     grouped = sent.select(
         F.pmod(F.xxhash64(*keys, "_reject"), buckets).alias("_bucket"),
         F.coalesce(*([] if period is None else [period]), F.lit(0)).cast("long").alias("_period"),
         *(F.zeroifnull(name).alias(name) if name in integers else name for name in sent.columns),
-        sum(nulls, F.lit(0).cast("long")).alias("_nulls"),
+        F.expr(nulls).alias("_nulls"),
         never_late(events),
     ).groupBy("_bucket", "_period")
-    rows = grouped.applyInPandasWithState(update, returned, "kept binary", output_mode, GroupStateTimeout.EventTimeTimeout)
+    timeouts = GroupStateTimeout.EventTimeTimeout
+    rows = grouped.applyInPandasWithState(update, returned, "kept binary", output_mode, timeouts)
 
-    restored = [F.col(name).cast(kind).alias(name) for name, kind in given.items() if not name.startswith("_")]
+    restored = [F.expr(f"{name}::{kind} AS {name}") for name, kind in given.items() if not name.startswith("_")]
     rejected = (F.from_json("_reject", events.schema[name].dataType).alias(name) for name in quarantines)
     return rows.select(*restored, *(adds or ()), F.when(F.col("_is_late"), F.struct(*restored)).alias(LATE), *rejected)
 

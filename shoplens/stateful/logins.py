@@ -11,9 +11,9 @@ from shoplens.analytics.logins import streak_warnings
 from shoplens.functions.events import is_failure
 from shoplens.operators.patterns import Pattern, Step
 from shoplens.operators.timeline import EVENT_ORDER
+from shoplens.stateful.keyed import Outcome, with_keyed_state
 from shoplens.stateful.patterns import SLICE_SECONDS, pattern_attempts
 from shoplens.stateful.rows import episode_starts, has_passed, in_order, key_starts, later, run_firsts, with_values
-from shoplens.streaming.keyed import Outcome, with_keyed_state
 
 
 def failure_runs(

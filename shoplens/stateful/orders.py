@@ -11,9 +11,18 @@ from pyspark.sql import functions as F
 from shoplens.analytics.orders import followed_creates
 from shoplens.functions.events import is_create, is_pay
 from shoplens.operators.patterns import Pattern, Step
+from shoplens.stateful.keyed import Outcome, with_keyed_state
 from shoplens.stateful.patterns import pattern_attempts
-from shoplens.stateful.rows import episode_starts, has_passed, in_order, key_starts, later, merged, run_firsts, with_values
-from shoplens.streaming.keyed import Outcome, with_keyed_state
+from shoplens.stateful.rows import (
+    episode_starts,
+    has_passed,
+    in_order,
+    key_starts,
+    later,
+    merged,
+    run_firsts,
+    with_values,
+)
 
 
 def decided_creates(events: DataFrame, timeout: int, buckets: int) -> DataFrame:
@@ -27,15 +36,12 @@ def pay_outcomes(creates: DataFrame, timeout: int) -> DataFrame:
     return followed_creates(creates.withColumn("next_s", F.col("pay_s")), timeout)
 
 
-def order_versions(times: DataFrame, timeout: int, buckets: int) -> DataFrame:
-    """Each order's least ``create_s`` and ``pay_s``, whenever they have changed and give it an outcome.
+def decided_versions(versions: DataFrame, timeout: int, buckets: int) -> DataFrame:
+    """Hold back each order's newest version until the watermark has passed its two times, or its deadline if unpaid.
 
-    That is when the watermark has passed both, or the deadline of an unpaid order. ``is_revision`` tells whether the
-    order had an outcome before. Orders are remembered for good, so no event is ever late.
+    Only waiting orders are in the state. What comes out ``is_new`` unless the order has had an outcome before.
     """
-    adds = dict(is_revision="boolean", shown_create_s="long", shown_pay_s="long")
-    earliest = partial(merged, epoch_s="max", create_s="min", pay_s="min")
-    return with_keyed_state(times, ["order_id"], buckets, partial(_revise, timeout=timeout), adds=adds, combine=earliest)
+    return with_keyed_state(versions, ["order_id"], buckets, partial(_decide, timeout=timeout))
 
 
 def closed_episodes(times: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -43,20 +49,12 @@ def closed_episodes(times: DataFrame, length: int, buckets: int) -> DataFrame:
     return with_keyed_state(times, ["order_id"], buckets, partial(_close, length=length), combine=merged)
 
 
-def _revise(kept: pa.Table, new: pa.Table, watermark: int, timeout: int) -> Outcome:
-    measures = {name: "min" for name in kept.column_names if name != "order_id"}
-    orders = merged(pa.concat_tables([kept, new]), **measures)
-    has_changed = np.zeros(len(orders), bool)
-    for name in ("create_s", "pay_s"):
-        has_changed |= pc.coalesce(pc.less(orders[name], orders[f"shown_{name}"]), orders[name].is_valid()).to_numpy()
+def _decide(kept: pa.Table, new: pa.Table, watermark: int, timeout: int) -> Outcome:
+    orders = merged(pa.concat_tables([kept, new]), create_s="min", pay_s="min", epoch_s="max", is_new="max")
     latest = pc.max_element_wise(orders["create_s"], orders["pay_s"])
     decided_at = later(latest, np.where(orders["pay_s"].is_null().to_numpy(), timeout, 1))
-    is_ready = has_changed & (decided_at <= watermark)
-
-    was_shown = pc.or_(orders["shown_create_s"].is_valid(), orders["shown_pay_s"].is_valid())
-    shown = {f"shown_{name}": pc.if_else(is_ready, orders[name], orders[f"shown_{name}"]) for name in ("create_s", "pay_s")}
-    results = with_values(orders, is_revision=was_shown).filter(is_ready)
-    return Outcome(results, with_values(orders, **shown), decided_at[has_changed & ~is_ready])
+    waits = decided_at > watermark
+    return Outcome(orders.filter(~waits), orders.filter(waits), decided_at[waits])
 
 
 def _close(kept: pa.Table, new: pa.Table, watermark: int, length: int) -> Outcome:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from shoplens.functions.times import EARLIEST, LATEST
 from shoplens.operators.windows import SPAN
+from shoplens.stateful.keyed import Outcome, with_keyed_state
 from shoplens.stateful.rows import later, merged, with_values
-from shoplens.streaming.keyed import Outcome, with_keyed_state
 
 _per_second = partial(merged, cnt="sum")
 _per_pane = partial(merged, cnt="sum", epoch_s="max")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from shoplens.functions.times import HOUR, floor_div
 from shoplens.operators.patterns import Pattern
 from shoplens.operators.timeline import EVENT_ORDER
+from shoplens.stateful.keyed import Outcome, with_keyed_state
 from shoplens.stateful.rows import has_passed, in_order, key_starts, later, with_values
-from shoplens.streaming.keyed import Outcome, with_keyed_state
 
 SLICE_SECONDS = 6 * HOUR
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from shoplens.analytics.payments import MATCHED, PAY_SIDE, RECEIPT_SIDE, UNMATCHED_PAY, UNMATCHED_RECEIPT
 from shoplens.operators.timeline import EVENT_ORDER
+from shoplens.stateful.keyed import Outcome, with_keyed_state
 from shoplens.stateful.rows import has_passed, in_order, key_starts, later, run_firsts, with_values
 from shoplens.streaming.clock import DUE, due_at
-from shoplens.streaming.keyed import Outcome, with_keyed_state
 
 
 def interval_pairs(payments: DataFrame, receipts: DataFrame, before: int, after: int) -> DataFrame:
@@ -59,7 +59,7 @@ def reconciliation_rows(entries: DataFrame) -> DataFrame:
             for own, suffix in (("seq", "seq"), ("epoch_s", "s"))
         ]
 
-    status = F.when(F.col("partner_s").isNotNull(), MATCHED).when(is_receipt, UNMATCHED_RECEIPT).otherwise(UNMATCHED_PAY)
+    status = F.when(F.isnotnull("partner_s"), MATCHED).when(is_receipt, UNMATCHED_RECEIPT).otherwise(UNMATCHED_PAY)
     return entries.select(
         "tx_id", status.alias("status"), "order_id", *side("pay", ~is_receipt), "channel", *side("receipt", is_receipt)
     )
@@ -69,7 +69,8 @@ def _settle(kept: pa.Table, new: pa.Table, watermark: int, before: int, after: i
     is_late = has_passed(new["epoch_s"], watermark)
     rows = pa.concat_tables([kept, new.filter(~is_late)])
     is_in_order = has_passed(rows["epoch_s"], watermark)
-    entries, queued = in_order([rows.filter(is_in_order)], "tx_id", *EVENT_ORDER, "is_receipt"), rows.filter(~is_in_order)
+    entries = in_order([rows.filter(is_in_order)], "tx_id", *EVENT_ORDER, "is_receipt")
+    queued = rows.filter(~is_in_order)
 
     # Entries that could each take the one before them form a chain, which pairs up from its start.
     times, is_receipt = entries["epoch_s"].to_numpy(), entries["is_receipt"].to_numpy()

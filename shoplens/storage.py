@@ -4,7 +4,7 @@ import json
 import tempfile
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,8 @@ def write_once(rows: DataFrame, path: str, file_format: str = "parquet") -> None
     """Write one numbered part of a table, unless it exists. Readers see all of it or nothing."""
     if not exists(rows.sparkSession, path):
         with _drafted(rows.sparkSession, path) as draft:
-            rows.write.format(file_format).save(draft)
+            # The rename marks the part as complete, so it needs no marker file.
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(draft, file_format)
 
 
 def replace_partitions(
@@ -82,13 +83,8 @@ class WorkFolders:
         self._made: set[str] = set()
 
     def fresh(self, label: str) -> str:
-        return self.named(f"{label}-{uuid.uuid4().hex}")
-
-    def named(self, name: str) -> str:
-        """A folder that is about to be written. It counts as made here only if it does not exist yet."""
-        folder = f"{self.parent}/{name}"
-        if not exists(self._spark, folder):
-            self._made.add(folder)
+        folder = f"{self.parent}/{label}-{uuid.uuid4().hex}"
+        self._made.add(folder)
         return folder
 
     def discard(self, *folders: str) -> None:
@@ -97,9 +93,6 @@ class WorkFolders:
             files.delete(location, True)
             self._made.remove(folder)
 
-    def keep_only(self, names: Iterable[str]) -> None:
-        self.discard(*self._made.difference(f"{self.parent}/{name}" for name in names))
-
 
 class RecentFolders:
     """Keeps the newest few of a series of working folders. It only ever removes folders that it saw being made."""
@@ -143,11 +136,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     files, location = _locate(spark, folder)

@@ -34,7 +34,7 @@ def sliding_sums(events: DataFrame, windows: Windows, keys: Sequence[str], **mea
 
 
 def closed_rankings(counts: DataFrame, key: str, n: int) -> DataFrame:
-    """The top ``n`` of each closed window by ``cnt``, then ``key``: first of each hash bucket, then of their leaders."""
+    """The top ``n`` of each closed window by ``cnt``, then ``key``: first per hash bucket, then among those."""
 
     def first(entries: Column) -> Column:
         return F.slice(F.sort_array(entries), 1, n)
@@ -48,12 +48,17 @@ def closed_rankings(counts: DataFrame, key: str, n: int) -> DataFrame:
     return ranked.select("window_end", rank_no, f"entry.{key}", cnt)
 
 
+def running_totals(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """Aggregate by ``keys`` for the ``update`` output mode; ``is_new`` tells the keys that no earlier batch had."""
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
+    return stamped.groupBy(*keys).agg(*measures, is_new).drop(DUE)
+
+
 def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct key once, in the micro-batch that first brings it. For the ``update`` output mode.
 
     Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a flood of one row does not fall on
     one task.
     """
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
-    return stamped.groupBy(*keys).agg(is_new).where("is_new").drop("is_new", DUE)
+    return running_totals(rows, keys).where("is_new").drop("is_new")

@@ -10,9 +10,10 @@ from enum import StrEnum
 from functools import cached_property, reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from shoplens import storage
 from shoplens.functions.events import all_of
@@ -37,11 +38,13 @@ _STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _SETTINGS_LOCK = threading.Lock()
 
 _LATE_FROM = "_late_from"
+_ROWS_PER_TASK = 50_000
 
 
 class Mode(StrEnum):
@@ -89,13 +92,13 @@ class Job:
         if self.mode is not Mode.FOLLOW and any(source.format == "socket" for source in sources):
             raise ValueError("a socket has no stored lines to catch up on or finish; use the mode 'follow'")
         self.checkpoints = f"{output}/_checkpoints"
-        self._settings = dict(fixed=fixed, buckets=int(spark.conf.get(STATE_BUCKETS, str(shuffle_partitions(spark)))))
-        self._is_resumed = storage.exists(spark, f"{self.checkpoints}/settings.json")
-        if self._is_resumed:
-            self._settings = storage.read_note(spark, f"{self.checkpoints}/settings.json")
-            if self._settings.get("fixed") != fixed:
-                raise ValueError(f"{output} began with {self._settings}; other settings need a new output folder")
-        self.buckets: int = self._settings["buckets"]
+        self._fixed, self.buckets = fixed, int(spark.conf.get(STATE_BUCKETS, str(shuffle_partitions(spark))))
+        self.is_resumed = storage.exists(spark, f"{self.checkpoints}/settings.json")
+        if self.is_resumed:
+            earlier = storage.read_note(spark, f"{self.checkpoints}/settings.json")
+            if earlier.get("fixed") != fixed:
+                raise ValueError(f"the job in {output} began with {earlier}; other settings need a new output folder")
+            self.buckets = earlier["buckets"]
         self.progress: list[dict] = []
         self._is_paced = any(source.is_paced for source in sources)
         self._readers: dict[str, Callable[[], DataFrame]] = {}
@@ -129,7 +132,12 @@ class Job:
         return given
 
     def watermarked(
-        self, rows: DataFrame, delay: int | None, time: Column | None = None, is_kept: Column | bool = True, feed: str = ""
+        self,
+        rows: DataFrame,
+        delay: int | None,
+        time: Column | None = None,
+        is_kept: Column | bool = True,
+        feed: str = "",
     ) -> DataFrame:
         """Give ``rows`` a watermark ``delay`` behind their ``time``, which also passes the end of the input.
 
@@ -151,7 +159,7 @@ class Job:
         reached their ``late_from``.
         """
         rejects = intake.rejects.dropDuplicates() if once else intake.rejects
-        if delay is None and not self._is_resumed:
+        if delay is None and not self.is_resumed:
             return rejects
         timed = intake.select(**{LATE: F.struct(*intake.shown), _LATE_FROM: late_from})
         return stacked(timed.events, rejects) if once else timed.events_and_rejects
@@ -192,20 +200,23 @@ class Job:
         """
         sides = side_columns(rows)
         tables = [self.append_table(late if side == LATE else side.removeprefix(ASIDE)) for side in sides]
-        is_result = all_of(F.col(side).isNull() for side in sides)
+        routes = [*map(F.isnotnull, sides), all_of(map(F.isnull, sides))]
+        sizes = [F.count_if(own).alias(column) for own, column in zip(routes, [*sides, "results"])]
 
         def route(batch: MicroBatch) -> None:
-            rows = batch.rows
+            rows, seen = batch.rows, Observation()
             if _LATE_FROM in rows.columns:
                 rows = rows.where(F.col(LATE).isNull() | (F.col(_LATE_FROM) <= batch.previous_watermark))
             # Filling the cache advances Spark's state, which must happen even in a repeated batch whose outputs exist.
-            n_results, *n_aside = batch.cache(rows).agg(F.count_if(is_result), *map(F.count, sides)).first()
-            for side, table, count in zip(sides, tables, n_aside):
+            batch.cache(rows).observe(seen, *sizes).write.format("noop").mode("append").save()
+            counts = [*map(seen.get.get, [*sides, "results"])]
+            *aside, results = (rows.where(own).coalesce(1 + n // _ROWS_PER_TASK) for own, n in zip(routes, counts))
+            for side, table, count, own in zip(sides, tables, counts, aside):
                 if count or (batch.batch_id == 0 and side != LATE):
-                    table.write(batch.batch_id, rows.where(F.col(side).isNotNull()).select(f"{side}.*").hint("rebalance"))
+                    table.write(batch.batch_id, own.select(f"{side}.*"))
             creates_tables = batch.watermark == LATEST if self.mode is Mode.FINISH else batch.batch_id == 0
-            if n_results or creates_tables or output_mode == "update":
-                handle(replace(batch, rows=rows.where(is_result).drop(_LATE_FROM, *sides)))
+            if counts[-1] or creates_tables or output_mode == "update":
+                handle(replace(batch, rows=results.drop(_LATE_FROM, *sides)))
 
         self.each_batch(name, rows, route, output_mode)
 
@@ -216,9 +227,10 @@ class Job:
         table = self.append_table(name)
         self.each_result(name, rows, lambda batch: table.write(batch.batch_id, lay_out(batch.rows)), **options)
 
-    def then(self) -> None:
-        """Let the queries added from here on read what those before them write."""
+    def follow(self, table: str, schema: StructType | str) -> DataFrame:
+        """Stream one of the job's own tables. The queries added from here on run after those before them."""
         self._stages.append({})
+        return Source(f"{self.output}/{table}/batch_id=*").open(self.spark, schema)
 
     def refuse_after_end(self, watermark: int) -> None:
         if watermark == LATEST:
@@ -233,7 +245,8 @@ class Job:
 
         A job that has nothing to close never ``ends``, and takes further input even after a run that finished.
         """
-        storage.write_note(self.spark, f"{self.checkpoints}/settings.json", self._settings)
+        settings = dict(fixed=self._fixed, buckets=self.buckets)
+        storage.write_note(self.spark, f"{self.checkpoints}/settings.json", settings)
         if self.mode is Mode.FOLLOW:
             for stage in self._stages:
                 self._start(stage, processingTime=self.spark.conf.get(TRIGGER_INTERVAL, "5 seconds"))

@@ -33,6 +33,10 @@ QUERIES = """
 """.split()
 
 
+def payment(time):
+    return 1, "pay", "tx", time
+
+
 @pytest.fixture(scope="module")
 def far_dir(tmp_path_factory):
     """The awkward feeds, with made-up copies of their events far in the future and the past."""
@@ -72,7 +76,7 @@ def test_far_times_reach_the_result(side_by_side, far_dir, name):
         (traffic.user_sessions, [BEHAVIOR], view),
         (ingest.deduplicate_behavior, [BEHAVIOR], view),
         (ads.ad_clicks_by_province, [AD_CLICKS], lambda time: (1, 1, "north", "town", time)),
-        (payments.payment_receipt_join, [ORDERS, RECEIPTS], lambda time: (1, "pay", "tx", time)),
+        (payments.payment_receipt_join, [ORDERS, RECEIPTS], payment),
     ],
 )
 def test_every_event_far_behind_the_watermark_is_listed_as_late(side_by_side, tmp_path, start, feeds, event):
@@ -96,7 +100,7 @@ def test_every_event_far_behind_the_watermark_is_listed_as_late(side_by_side, tm
         (ingest.deduplicate_behavior, [BEHAVIOR], view, "events", "behavior_dedup"),
         (logins.login_fail_pairs, [LOGINS], failure, "warnings", "login_fail_pairs"),
         (ads.ad_clicks_by_province, [AD_CLICKS], lambda time: (1, 1, "n", "", time), "counts", "ad_clicks_by_province"),
-        (payments.payment_receipt_join, [ORDERS, RECEIPTS], lambda t: (1, "", "tx", t), "pairs", "payment_receipt_join"),
+        (payments.payment_receipt_join, [ORDERS, RECEIPTS], payment, "pairs", "payment_receipt_join"),
     ],
 )
 def test_a_stray_future_time_makes_no_event_late(side_by_side, tmp_path, start, feeds, event, table, query):

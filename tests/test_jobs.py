@@ -13,8 +13,8 @@ from shoplens.plans import ingest_sql, orders_sql, security_sql, traffic_sql, tr
 from shoplens.session import session_settings
 from shoplens.sources.feeds import ACCESS_LINES, AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS
 from shoplens.sources.streams import Source
+from shoplens.stateful.keyed import unpack_state
 from shoplens.streaming.job import TRIGGER_INTERVAL, Mode
-from shoplens.streaming.keyed import unpack_state
 from shoplens.streaming.tables import AppendTable
 from tests import odd_feeds
 from tests.support import Inbox, assert_matches_sql, values

@@ -63,7 +63,8 @@ def plain_walk(rows, within, shape):
 @pytest.mark.parametrize("name", PATTERNS)
 def test_stored_events(spark, either_path, name):
     within, shape = PATTERNS[name]
-    found = pattern_matches(events(spark, BEHAVIOR, arrivals()), ["user_id", "item_id"], Pattern(steps_of(shape), within))
+    pattern = Pattern(steps_of(shape), within)
+    found = pattern_matches(events(spark, BEHAVIOR, arrivals()), ["user_id", "item_id"], pattern)
     assert values(found) == plain_walk(arrivals(), within, shape)[0] != []
 
 

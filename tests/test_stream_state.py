@@ -24,8 +24,8 @@ from shoplens.sources.feeds import (
     RECEIPTS,
 )
 from shoplens.sources.streams import Source
+from shoplens.stateful.keyed import unpack_state
 from shoplens.streaming.job import STATE_BUCKETS, TRIGGER_INTERVAL, MicroBatch, Mode
-from shoplens.streaming.keyed import unpack_state
 from tests import odd_feeds
 from tests.support import assert_matches_sql, physical_plan, values
 from tests.test_jobs import Deployment, failure, request, view
@@ -160,7 +160,8 @@ def test_repeated_transactions_match_one_to_one_and_leave_on_the_watermark(spark
     assert values(job.table("unmatched_payments"), "pay_s") == [0]
     assert matching.kept(spark, "reconciliation", "tx_id").count(b"tx") == 1
     job = advance(12, receipts=[8, 9])
-    assert values(job.table("matched"), "pay_s", "receipt_s", "order_id") == [(1, 2, None), (3, 8, None), (5, 5, 2**63 - 1)]
+    pairs = values(job.table("matched"), "pay_s", "receipt_s", "order_id")
+    assert pairs == [(1, 2, None), (3, 8, None), (5, 5, 2**63 - 1)]
     assert job.table("unmatched_receipts").isEmpty()
     assert values(advance(13).table("unmatched_receipts"), "receipt_s") == [9]
     assert b"tx" not in matching.kept(spark, "reconciliation", "tx_id")
@@ -197,12 +198,12 @@ def test_a_redelivered_message_counts_once_and_is_quarantined_once(spark, tmp_pa
 def test_one_late_request_re_ranks_only_its_own_windows(spark, tmp_path, sink_rows):
     ranking = Deployment(spark, tmp_path, pages.hot_pages, ACCESS_LINES, size=10, slide=5, n=1)
     ranking.send(*(request(second, url) for second in range(50) for url in ("/a", "/b")))
-    published = set(ranking.output.glob("rankings/*"))
+    published = set(ranking.output.glob("rankings/*/part*"))
     sink_rows.clear()
     ranking.send(request(21, "/b"))
     changed = [row for row in sink_rows if "first_end" in row]
     assert {(row.url, end) for row in changed for end in (row.first_end, row.last_end)} == {("/b", 25), ("/b", 30)}
-    revised = [str(file) for folder in set(ranking.output.glob("rankings/*")) - published for file in folder.glob("part*")]
+    revised = map(str, set(ranking.output.glob("rankings/*/part*")) - published)
     assert values(spark.read.parquet(*revised)) == [(25, 1, "/b", 11), (30, 1, "/b", 11)]
 
 
@@ -248,7 +249,8 @@ def test_addresses_are_learned_from_history_and_across_restarts(spark, tmp_path)
 
 
 def test_text_that_is_not_utf8_passes_through_the_state_unchanged(spark, tmp_path):
-    # The two lines are deliberately corrupted.
-    (tmp_path / "clicks.csv").write_bytes(b"1,1,n\xffrth,town,5\n1,1,\xc3,town,6\n")
-    job = ads.capped_ad_clicks(spark, Source(str(tmp_path / "clicks.csv"), "text"), str(tmp_path / "out"))
-    assert values(job.table("passed"), F.col("province").cast("binary")) == [b"n\xffrth", b"\xc3"]
+    # The province is deliberately corrupted.
+    click = spark.sql("SELECT 1L, 1L, 1L, string(X'6EFF'), 'town', 5L").toDF(*AD_CLICKS.columns)
+    click.write.parquet(f"{tmp_path}/clicks")
+    job = ads.capped_ad_clicks(spark, Source(f"{tmp_path}/clicks"), f"{tmp_path}/out")
+    assert values(job.table("passed"), F.hex("province")) == ["6EFF"]
