@@ -9,9 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import flat_bytes, map_slices, share_package
+from shoplens.llm.batches import flat_bytes, map_slices
 from shoplens.llm.columns import spare_name
 from shoplens.llm.context_tree import MAX_ORDER, ContextTree, gram_chunks
+from shoplens.session import share_package
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -21,14 +22,11 @@ _UNITS_PER_BIT = 1 << 24
 _PRECOMPUTED_CELLS = 1 << 21
 
 
-def count_grams(
-    labelled: DataFrame, order: int = 4, sample_bytes: int = 4 << 20, max_grams: int = 1_000_000
-) -> DataFrame:
+def count_grams(labelled: DataFrame, order: int = 4, sample_bytes: int = 4 << 20) -> DataFrame:
     """Learn ``lang``, ``order``, ``gram`` and ``count`` from ``text`` and ``lang``. Store the result to keep a model.
 
     Each language is learned from a sample of about ``sample_bytes`` of whole, distinct texts, drawn by their hash.
-    Rows without a language or a text teach nothing. The model keeps at most ``max_grams`` grams, those that are
-    commonest within their language, which bounds what is collected and broadcast.
+    Rows without a language or a text teach nothing. Every gram of the sample is kept.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
@@ -49,21 +47,23 @@ def count_grams(
                 yield pa.record_batch({"lang": pa.repeat(language, len(distinct)), "gram": distinct, "count": counts})
 
     sample = texts.where(draw <= by_language([max(sample_bytes / size, least) for _, size, least in totals]))
-    share = F.col("count") / by_language([float(min(size, sample_bytes)) for _, size, _ in totals])
     return (
         map_slices(sample.distinct(), count, "lang string, gram long, count long")
         .groupBy("lang", F.lit(order).alias("order"), "gram")
         .agg(F.sum("count").alias("count"))
-        .orderBy(share.desc(), "lang", "gram")
-        .limit(max_grams)
     )
 
 
 class LanguageModel:
-    """One context tree per language, from the result of ``count_grams``."""
+    """One context tree per language, from the result of ``count_grams``.
+
+    Every task gets the whole model, so one of more than ``max_grams`` grams is refused. None is ever cut down.
+    """
 
-    def __init__(self, gram_counts: DataFrame) -> None:
-        counts = gram_counts.toArrow().to_pandas()
+    def __init__(self, gram_counts: DataFrame, max_grams: int = 8_000_000) -> None:
+        counts = gram_counts.limit(max_grams + 1).toArrow().to_pandas()
+        if len(counts) > max_grams:
+            raise ValueError(f"the model has more than {max_grams} grams; learn from a smaller sample or allow more")
         self.order = int(counts["order"].max()) if len(counts) else 0
         self.trees = {
             language: ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), self.order)
@@ -126,7 +126,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, column: str = "lang
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.65, max_bits_per_byte: float = 8.0
 ) -> DataFrame:
-    """The rows that are clearly in one learned language. Text that no tree compresses at all is in none of them."""
+    """The rows that are clearly in one learned language. Text that no tree compresses at all is in none of them.
+
+    A model that has learned nothing would reject every text, so it is refused unless there is none.
+    """
+    if not model.trees and not docs.where(F.col("text").rlike(r"\pL")).isEmpty():
+        raise ValueError("no language has been learned; label some documents or use a stored model")
     name = spare_name(docs, "language")
     is_clear = (F.col(name)["score"] >= min_score) & (F.col(name)["bits_per_byte"] <= max_bits_per_byte)
     return identify_language(docs, model, name).where(is_clear).drop(name)

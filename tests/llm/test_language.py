@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,6 +13,7 @@ from shoplens.llm.batches import flat_bytes
 from shoplens.llm.context_tree import ContextTree, gram_chunks
 from shoplens.llm.language import LanguageModel, count_grams, identify_language, keep_identified
 from shoplens.llm.queries import language_predictions
+from shoplens.storage import materialize
 from tests.llm.corpus import assert_rows, documents, odd_rows, prose, stored_rows, write_tables
 
 
@@ -88,7 +90,16 @@ def test_sample_and_model_are_bounded_but_no_language_is_lost(spark):
     docs = documents(spark, [*((at, prose(at, 20), "many") for at in range(400)), (400, prose(0, 2000, "xy"), "one")])
     totals = dict(count_grams(docs, sample_bytes=5000).groupBy("lang").sum("count").collect())
     assert 2000 < totals["many"] < 10_000 and totals["one"] > 0
-    assert count_grams(docs, max_grams=100).count() == 100
+    with pytest.raises(ValueError, match="more than 100 grams"):
+        LanguageModel(count_grams(docs), max_grams=100)
+
+
+def test_a_model_of_over_a_million_grams_keeps_them_all(spark):
+    text = "".join(random.Random(1).choices([chr(code) for code in range(1, 128)], k=1_600_000))
+    counts = materialize(count_grams(documents(spark, [(1, text, "xx")]), order=2))
+    assert counts.count() > 1_000_000
+    expected = escape_walk([text], text[:5000:2], 2)
+    assert LanguageModel(counts).code_lengths(pa.array([text[:5000:2]]))[0, 0] == pytest.approx(expected)
 
 
 def test_without_labels_nothing_is_identified(spark):
