@@ -1,4 +1,4 @@
-"""Reading texts as templates, in which numbers, names and units are typed slots.
+"""Reading texts as templates, in which numbers, names and units are typed slots. A lone capital is a name too.
 
 A token is a 64-bit hash of its case-folded spelling, with its kind in the two lowest bits.
 """
@@ -47,6 +47,8 @@ def _token(spelling: str) -> int:
     folded = spelling.casefold()
     if spelling[0].isnumeric() or folded in _NUMERALS:
         kind = NUMBER
+    elif len(spelling) == 1 and spelling.isupper():
+        kind = NAME
     elif folded in _UNITS:
         kind = UNIT
     elif spelling[0].isupper() and not spelling.isupper() and folded not in _SENTENCE_OPENERS:
@@ -56,6 +58,11 @@ def _token(spelling: str) -> int:
     return xxhash.xxh3_64_intdigest(folded.encode()) & ~KIND_MASK | kind
 
 
+def word_like_labels() -> list[int]:
+    """The tokens "A" and "I", which one text may use both as a label and as a word."""
+    return np.array([_token("A"), _token("I")], np.uint64).view(np.int64).tolist()
+
+
 def _encode(words: list[str]) -> list[bytes]:
     spellings = (_TOKEN.findall(unicodedata.normalize("NFKC", word)) for word in words)
     return [struct.pack(f"<{len(found)}Q", *map(_token, found)) for found in spellings]

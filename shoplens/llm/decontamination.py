@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.batches import map_slices
 from shoplens.llm.bitmap import HashBitmap
-from shoplens.llm.canonical import KIND_MASK, NAME, TemplateText
+from shoplens.llm.canonical import KIND_MASK, NAME, NUMBER, TemplateText, word_like_labels
 from shoplens.llm.columns import DOC_KEY, DOC_KEY_FIELD, attach, doc_key, spare_name
 from shoplens.operators.skew import HotKeys, lookup
 from shoplens.storage import materialize
@@ -29,15 +29,15 @@ class LeakRule:
     """When a document holds a question.
 
     Matching windows of ``window`` tokens must cover ``min_tokens`` of the question's tokens or ``min_share`` of them.
-    A shorter question is one window, and one under ``shortest_item`` tokens is no evidence of anything.
-    ``min_consistency`` is the share of an alignment's slot bindings that must be free of conflict, and one with
+    A shorter question is one window, and one under ``shortest_template`` tokens must stand there word for word.
+    ``min_consistency`` is the share of an alignment's names and units that must be free of conflict, and one with
     fewer than ``min_plain_tokens`` beside its slots says too little.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.5
-    shortest_item: int = 5
+    shortest_template: int = 5
     min_consistency: float = 0.8
     min_plain_tokens: int = 3
 
@@ -89,7 +89,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         text = TemplateText(batch["text"])
-        for windows in text.windows(range(min(rule.shortest_item, rule.window), rule.window + 1)):
+        for windows in text.windows(range(1, rule.window + 1)):
             rows = windows.pop("row")
             yield pa.record_batch({"key": batch["key"].take(rows), "n_tokens": text.lengths[rows], **windows})
 
@@ -98,6 +98,7 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     return (
         map_slices(items, cut, schema)
         .where(F.col("size") == F.least("n_tokens", F.lit(rule.window)))
+        .where((F.col("n_tokens") >= rule.shortest_template) | (F.size("slots") == 0))
         .withColumn("item", F.struct("key.item_id", "key.text_hash", "n_tokens"))
         .withColumnsRenamed({"position": "item_position", "slots": "item_slots"})
         .drop("key", "n_tokens")
@@ -185,7 +186,16 @@ def _union(arrays: Column) -> Column:
 
 
 def _consistency(bindings: Column) -> Column:
-    """A value of the question should become one value throughout, and different names should stay different."""
+    """A name or unit of the question should become one value throughout, and different names should stay different.
+
+    Numbers that are equal in the question may be so by chance, and so are free to part.
+    """
+
+    def is_binding(binding: Column) -> Column:
+        may_be_a_word = binding["item"].isin(word_like_labels()) & (binding["item"] == binding["doc"])
+        return (binding["item"].bitwiseAND(KIND_MASK) != NUMBER) & ~may_be_a_word
+
+    bindings = F.filter(bindings, is_binding)
     names = F.filter(bindings, lambda binding: binding["item"].bitwiseAND(KIND_MASK) == NAME)
     split_values = F.size(bindings) - F.size(F.array_distinct(bindings["item"]))
     merged_names = F.size(names) - F.size(F.array_distinct(names["doc"]))

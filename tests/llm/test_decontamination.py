@@ -1,3 +1,4 @@
+import random
 import re
 
 from shoplens.llm import decontamination
@@ -77,18 +78,20 @@ def test_conflicts_in_a_list_of_values_do_not_hide_copied_wording(spark):
 
 def test_partial_short_and_odd_items(spark):
     long, short = prose("question", 40).split(), prose("short", 6)
-    items = [(1, " ".join(long)), (1, " ".join(long)), (None, short), (2, None), (3, ""), (4, "Two words")]
+    items = [(1, " ".join(long)), (1, " ".join(long)), (None, short), (2, None), (3, ""), (4, "Who wrote Hamlet?")]
     items.append((5, " ".join(map(str, range(20)))))
     leaking = [
         (1, " ".join(long[5:18])),
         (2, " ".join([*long[:9], "inserted", *long[9:18]])),
         (None, f"so {short}!"),
+        (7, "Quiz: who wrote HAMLET"),
         *[(3, f"{prose(3, 30_000)} {' '.join(long)}")] * 2,
     ]
     clean = [
         *odd_rows(),
         (3, "the same id with another text"),
         (4, " ".join(long[:12])),
+        (8, "Who wrote Macbeth? Who wrote"),
         (5, " ".join(long[12:19])),
         (6, " ".join(map(str, range(50, 90)))),
     ]
@@ -119,3 +122,23 @@ def test_a_phrase_of_many_questions_counts_without_pairing_them_with_every_docum
 
 def test_an_empty_benchmark_keeps_everything(spark):
     assert_rows(drop_contaminated(documents(spark, odd_rows()), benchmark(spark)), "doc_id text", odd_rows())
+
+
+def test_generated_variants_are_found_and_other_questions_are_not(spark):
+    # Made-up questions, whose originals repeat a number by chance and use the labels A and B.
+    templates = [
+        "{p} has {m} apples and buys {n} more from {q} at the market. How many apples does {p} have now?",
+        "Train {a} leaves {p} at {m} mph and train {b} leaves {q} at {n} mph. When does {a} meet {b}?",
+        "A tank {a} holds {m} {u} of water and a second tank {b} holds {n} {u}. How much more does {a} hold?",
+        "{p} is {m} years older than {q}. In {n} years {p} will be twice as old. How old is {q} today?",
+    ]
+    draw, names = random.Random(3), ["Ann", "Bob", "Ravi", "Amélie", "Chen", "Oslo"]
+
+    def variant(template):
+        (p, q), (a, b), (m, n) = draw.sample(names, 2), draw.sample("ACGLMXYZ", 2), draw.choices(range(9), k=2)
+        return template.format(p=p, q=q, a=a, b=b, m=m, n=n, u=draw.choice(["ml", "kg"]))
+
+    originals = [template.format(p="Tom", q="Sara", a="A", b="B", m=5, n=5, u="liters") for template in templates]
+    rows = [(at, f"{prose(at, 10)}. {variant(templates[at % 4])} {prose(-at, 10)}") for at in range(800)]
+    leaks = benchmark_leaks(documents(spark, rows), benchmark(spark, *enumerate(originals[:3])))
+    assert_rows(leaks, "doc_id item_id coverage", [(at, at % 4, 1.0) for at in range(800) if at % 4 < 3])
