@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.storage import materialize
+
 # A computed key has exactly the type of a stored one. A cast in a join would hide its partitioning from later steps.
 _DOC_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 DOC_KEY = "doc_key"
@@ -13,6 +15,8 @@ DOC_KEY_FIELD = f"{DOC_KEY} {_DOC_KEY_TYPE}"
 
 BLANKS = " \t\n\x0b\x0c\r"
 
+_FEW_COPIES = 16
+
 
 def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
@@ -31,6 +35,18 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def quoted_names(rows: DataFrame) -> list[str]:
+    """The names of all columns, written so that dots and backticks in them mean nothing."""
+    return [f"`{name.replace('`', '``')}`" for name in rows.columns]
+
+
+def with_copy_numbers(docs: DataFrame, name: str) -> DataFrame:
+    """Add a column by which a hash can part repeated rows. It is null unless some id is too common to stay together."""
+    if docs.groupBy("doc_id").count().where(F.col("count") > _FEW_COPIES).isEmpty():
+        return docs.withColumn(name, F.lit(None).cast("long"))
+    return materialize(docs.withColumn(name, F.monotonically_increasing_id()))
+
+
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per ``doc_key``, to every row of ``docs``."""
     key = spare_name(docs, DOC_KEY)

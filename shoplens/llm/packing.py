@@ -1,7 +1,8 @@
 """Packing tokenised documents into training sequences of several context sizes.
 
 Documents are dealt by hash into pools of bounded size, which also mixes them, and each pool is packed on its own. So
-texts are shuffled once and tokenised once, and the result does not depend on how the input was partitioned.
+texts are shuffled once and tokenised once, and the result does not depend on how the input was partitioned. Only
+where many rows share an id does their place in the input count too, so that a flood of one row fills many pools.
 """
 
 import bisect
@@ -16,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import binary_array, offsets_of, share_package
-from shoplens.llm.columns import whole_text
+from shoplens.llm.batches import binary_array, offsets_of
+from shoplens.llm.columns import whole_text, with_copy_numbers
 from shoplens.llm.tokens import Encoder, load_encoder, read_definition
+from shoplens.session import share_package
 
 _ROW_OVERHEAD_BYTES = 64
 _PIECE_FIELDS = (
@@ -66,9 +68,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout
     """
     share_package(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = with_copy_numbers(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), "copy")
     total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_OVERHEAD_BYTES)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id", "text"), math.ceil(total_bytes / layout.pool_bytes))
+    pool = F.pmod(F.xxhash64("doc_id", "text", "copy"), math.ceil(total_bytes / layout.pool_bytes))
 
     def pack(rows: pa.Table) -> pa.Table:
         ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.columns import spare_name, whole_text
+from shoplens.llm.columns import spare_name, whole_text, with_copy_numbers
 from shoplens.operators.skew import shuffle_partitions
 from shoplens.storage import WorkFolders, scratch_folder, store
 
@@ -33,9 +33,9 @@ class Splitter(NamedTuple):
 _LOWEST = Splitter(-(1 << 63), 0, 0)
 
 
-def content_key() -> Column:
+def content_key(copy_number: str) -> Column:
     """A pseudo-random order in which equal texts are neighbours, yet can be parted if they would overfill a shard."""
-    copy = F.xxhash64("doc_id").bitwiseAND((1 << _COPY_BITS) - 1)
+    copy = F.xxhash64("doc_id", copy_number).bitwiseAND((1 << _COPY_BITS) - 1)
     return F.shiftleft(F.xxhash64(whole_text()), _COPY_BITS).bitwiseOR(copy)
 
 
@@ -49,8 +49,10 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
     """
     if shards < 1:
         raise ValueError("there must be a shard")
-    spark = docs.sparkSession
-    key = content_key() if key is None else F.coalesce(key.cast("long"), F.lit(0))
+    spark, copy = docs.sparkSession, spare_name(docs, "copy")
+    if key is None:
+        docs, key = with_copy_numbers(docs, copy), content_key(copy)
+    key = F.coalesce(key.cast("long"), F.lit(0))
     size = F.octet_length(whole_text()).cast("long") + RECORD_HEADER_BYTES
     per_shard = math.ceil(shuffle_partitions(spark) / shards)
 
@@ -68,7 +70,7 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
         "shard": F.floor(F.col(part) / per_shard).cast("int"),
         "slot": _constant(first_slots)[F.col(part)] + rank - 1,
     }
-    return ranged.repartitionById(len(starts), part).withColumns(places).drop(order, part)
+    return ranged.repartitionById(len(starts), part).withColumns(places).drop(order, part, copy)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, key: Column | None = None) -> None:

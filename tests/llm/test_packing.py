@@ -99,3 +99,19 @@ def test_odd_rows_in_many_pools_under_any_partitioning(spark, name):
     assert sum(len(sequence.ids) for sequence in sequences) == 4 * found.total()
     repacked = pack_documents(documents(spark, rows[::-1]).repartition(3), path, layout)
     assert sorted(assemble_sequences(repacked).collect()) == sequences
+
+
+def test_a_flood_of_one_row_fills_many_pools(spark):
+    docs = documents(spark, [(None, prose("flood", 20))] * 3000)
+    firsts = pack_documents(docs, default_tokenizer(), Layout(pool_bytes=1 << 16)).where("start = 0")
+    pools = Counter(row.sequence_id >> 32 for row in firsts.select("sequence_id").collect())
+    assert pools.total() == 3000 and len(pools) >= 9 and max(pools.values()) < 400
+
+
+def test_the_ranks_of_a_step_have_nearly_equal_attention_costs():
+    layout, loads = Layout(), defaultdict(Counter)
+    lengths = np.random.default_rng(0).lognormal(5.5, 1, 5000).astype(int) + 1
+    for step, rank, window in balance_steps(fill_windows(lengths.tolist(), layout.tiers), layout):
+        loads[step][rank] += window.attention_cost
+    waited_for = sum(layout.ranks * max(own.values()) for own in loads.values())
+    assert waited_for < 1.01 * sum(own.total() for own in loads.values())

@@ -80,3 +80,18 @@ def test_splitters_report_exact_counts(spark):
         below = [size for key, size in rows if key < splitter.key]
         assert (splitter.bytes_below, splitter.rows_below) == (sum(below), len(below))
         assert abs(splitter.bytes_below - total * part / 7) <= 0.001 * total + 1
+
+
+def test_a_flood_of_one_row_is_parted(spark):
+    rows = [(at, f"{at:06}") if at % 2 else (None, "copied") for at in range(24_000)]
+    sizes = shard_bytes(assign_shards(documents(spark, rows), 24))
+    assert [sizes[shard] for shard in range(24)] == pytest.approx([14_000] * 24, rel=0.01)
+
+
+def test_shards_equal_a_plain_sort_and_cut(spark):
+    rows = [(at * 7919 % 1000, "x" * (at % 37)) for at in range(1000)]
+    sizes = [len(text) + 8 for _, text in sorted(rows)]
+    below = [sum(sizes[:at]) for at in range(1001)]
+    cuts = [min(range(1001), key=lambda at: abs(below[at] - below[-1] * shard // 24)) for shard in range(25)]
+    expected = [(at, shard, at - cuts[shard]) for shard in range(24) for at in range(cuts[shard], cuts[shard + 1])]
+    assert_rows(assign_shards(documents(spark, rows), 24, F.col("doc_id"), tolerance=0), "doc_id shard slot", expected)
