@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shoplens.llm.columns import let, whole_text
-from shoplens.operators.timeline import Timeline
+from shoplens.operators.skew import HotKeys
+from shoplens.operators.timeline import Timeline, position
 from shoplens.storage import materialize
 
 START, BREAK, END = "<|im_start|>", "<|im_break|>", "<|im_end|>\n"
 _NEWLINE_IN_ROLE = "<|newline|>"
+_TIES_PER_RECORD = 256
 
 
 def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_record: int = 256) -> DataFrame:
@@ -31,11 +33,12 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_re
     each text of the trained role.
 
     A null role or text is empty, null turn numbers form a part that sorts first, and rows without a ``conv_id`` form
-    one conversation. Turns that tie share a record and are ordered by role and text, repeated rows are each rendered,
-    and other columns are ignored.
+    one conversation. Turns that tie are ordered by role and text; where ties would overfill a record, the conversation
+    is cut by position instead. Repeated rows are each rendered, other columns are ignored, and no turns give no rows.
     """
     record = F.struct("conv_id", F.floor(F.col("turn") / turns_per_record).alias("part")).alias("record")
-    turns = turns.select(record, "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
+    turns = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
+    turns = _without_crowded_records(turns, record, turns_per_record).select(record, "turn", "role", "text")
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     return (
         turns.groupBy("record")
@@ -88,6 +91,21 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
+def _without_crowded_records(turns: DataFrame, record: Column, turns_per_record: int) -> DataFrame:
+    """Renumber from 0, in their order, the turns of the conversations in which too many tie."""
+    chat, columns = F.struct("conv_id").alias("chat"), turns.columns
+    sizes = turns.groupBy(chat, record).count()
+    crowded = materialize(sizes.where(F.col("count") > turns_per_record + _TIES_PER_RECORD).select("chat").distinct())
+    if crowded.isEmpty():
+        return turns
+    turns = turns.withColumns({"chat": chat, "is_numbered": F.isnotnull("turn"), "number": F.zeroifnull("turn")})
+    hot = HotKeys.find(turns, ["chat"])
+    tied = materialize(hot.join(turns, crowded, "semi").withColumn("copy", F.monotonically_increasing_id()))
+    ordered = Timeline.of(tied, ["chat"], ["is_numbered", "number", "role", "text", "copy"]).running(place=position())
+    renumbered = materialize(ordered.rows.withColumn("turn", F.col("place") - 1).select(columns))
+    return hot.join(turns, crowded, "anti").select(columns).union(renumbered)
+
+
 def _seams(turns: DataFrame) -> DataFrame:
     """For the records that have neighbours, whether a message runs on into them or out of them. No text is read."""
 

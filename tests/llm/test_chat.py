@@ -120,3 +120,11 @@ def test_digests_are_the_same_gathered_and_part_by_part(spark, either_path):
 
 def test_no_turns(spark):
     assert chat_digests(conversations(spark, [])).collect() == []
+
+
+def test_a_flood_of_tied_turns_is_cut_into_small_records(spark):
+    rows = [(None, [None, 7][at % 2], ["user", "assistant"][at % 3 % 2], f"<|{at % 5000}") for at in range(100_000)]
+    rows += [(1, 0, "user", "hi"), (1, 0, "assistant", "hello")]
+    turns = conversations(spark, rows)
+    assert format_chats(turns).agg(F.max(F.length("text"))).first()[0] < 256 * 30
+    assert_rows(chat_digests(turns), "conv_id n_turns turns_sha256 loss_chars loss_sha256", digests(rows))
