@@ -10,21 +10,25 @@ columns that they were given; further columns pass through untouched, whatever t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import quoted_names
 from shoplens.llm.decontamination import drop_contaminated
-from shoplens.llm.language import keep_identified
+from shoplens.llm.language import LanguageModel, keep_identified
 from shoplens.llm.line_dedup import drop_common_lines
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.queries import default_tokenizer, learn_languages, piece_digests, read_table
 from shoplens.llm.simhash import drop_near_duplicates
-from shoplens.storage import Iterations
+from shoplens.storage import Iterations, exists
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
 
     Null texts, texts without a letter and texts on which two languages tie go. A document without ``lang`` teaches
-    nothing but is judged like any other, and repeated rows fare alike. If no document is labelled, none is kept.
+    nothing but is judged like any other, and repeated rows fare alike. If the folder has a table ``language_model``,
+    as ``count_grams`` gives it, that is used instead of the labels. Texts with neither are refused with an error.
     """
+    if exists(spark, f"{sf_dir}/language_model.parquet"):
+        return keep_identified(docs, LanguageModel(read_table(spark, sf_dir, "language_model")))
     return keep_identified(docs, learn_languages(docs))
 
 
@@ -34,8 +38,9 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Every row stays; a null text, or one that loses all its lines, becomes empty. Rows with the same ``doc_id``, or with
     none, count as one document.
     """
-    cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("rest")))
-    return cleaned.select("rest.*", "text").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct(*quoted_names(docs.drop("text"))).alias("rest")))
+    measured = cleaned.select("rest.*", "text").withColumn("n_chars", F.length("text").cast("long"))
+    return measured.select(quoted_names(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
