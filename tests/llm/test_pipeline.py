@@ -5,8 +5,9 @@ import pytest
 
 import corpus_pipeline
 from shoplens.llm import queries
+from shoplens.llm.language import count_grams
 from shoplens.storage import materialize
-from tests.llm.corpus import odd_rows, prose, write_tables
+from tests.llm.corpus import documents, odd_rows, prose, write_tables
 
 DOCUMENT_QUERIES = [
     queries.license_scan,
@@ -18,6 +19,7 @@ DOCUMENT_QUERIES = [
     queries.simhash_components,
     queries.document_shards,
     queries.repeated_substrings,
+    queries.repeated_windows,
     corpus_pipeline.run,
 ]
 
@@ -70,3 +72,19 @@ def test_the_relational_operators_run_no_python(spark, tiny_dir):
     chats = queries.chat_digests(queries.read_table(spark, tiny_dir, "conversations"))
     for result in (queries.line_dedup(spark, tiny_dir), queries.document_shards(spark, tiny_dir), chats):
         assert not re.search("Python|Pandas|Arrow|RDD", result._jdf.queryExecution().executedPlan().toString())
+
+
+def test_an_unlabelled_corpus_is_refused_unless_a_model_is_stored(spark, tmp_path):
+    docs = documents(spark, [(at, prose(at, 50)) for at in range(10)])
+    with pytest.raises(ValueError, match="no language has been learned"):
+        corpus_pipeline.filter_by_language(spark, docs, str(tmp_path))
+    count_grams(documents(spark, [(1, prose("model", 2000), "xx")])).write.parquet(f"{tmp_path}/language_model.parquet")
+    assert corpus_pipeline.filter_by_language(spark, docs, str(tmp_path)).count() == 10
+
+
+def test_columns_with_dots_in_their_names_pass_through(spark, tmp_path):
+    folder = write_tables(tmp_path, [(at, prose(at, 50), "xx") for at in range(5)], [prose("question", 30)])
+    docs = given = queries.read_table(spark, folder).selectExpr("*", "1 AS `meta.url`", "2 AS `back``tick`")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, folder))
+    assert docs.columns == given.columns and sorted(docs.collect()) == sorted(given.collect())
