@@ -51,6 +51,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     Returns ``doc_id``, ``doc_key``, ``item_id``, ``matched_tokens``, ``coverage`` (their share of the question) and
     ``changed_slots`` (how many of the question's values were exchanged). Case and punctuation never matter. Null and
     empty texts match nothing on either side, repeated rows are reported once, and other columns are ignored.
+    A very long text is read whole by one task, and an empty table gives no rows.
     """
     items = materialize(_item_windows(benchmark, rule))
     windows = materialize(_document_windows(docs, items))

@@ -111,6 +111,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, column: str = "lang
 
     Only ``text`` is read, all of it. A text that is null or has no letter is ``und`` with score 0, as is every text
     under a model that has learned nothing. Ties go to the language that sorts first.
+    A very long text is read whole by one task, and an empty table gives no rows. A column that is named like an added
+    one is replaced by it.
     """
     share_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

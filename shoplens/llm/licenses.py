@@ -35,6 +35,7 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, gr
     Returns ``doc_id``, ``doc_key``, ``template``, ``label``, the words ``start_word`` up to ``end_word``, and
     ``coverage``: the share of the template's words found there in order, in runs of ``gram_words`` or more.
     Null and empty texts have no spans, repeated rows are reported once, and other columns are ignored.
+    A very long text is read whole by one task, and an empty table gives no rows.
     """
     if not templates or min(len(template.words) for template in templates) < gram_words:
         raise ValueError(f"templates of at least {gram_words} words are needed")

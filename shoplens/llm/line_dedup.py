@@ -23,6 +23,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, b
     Returns every row of ``docs`` with its remaining lines as ``text``, and with ``n_lines`` (before) and
     ``n_dropped``. A null or empty text is one empty line. Rows with the same ``doc_id``, or with none, count as one
     document. The corpus enters the index in ``batches`` parts, which does not affect the result.
+    A very long text is read whole by one task, and an empty table gives no rows. A column that is named like an added
+    one is replaced by it.
     """
     work = WorkFolders(docs.sparkSession, scratch_folder(docs.sparkSession, "lines"))
     index = LineIndex(docs.sparkSession, folder := work.fresh("index"), min_docs, min_chars)

@@ -65,6 +65,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout
     It lies at ``offset`` in sequence ``sequence_id``, which has the size ``tier`` and is trained in step ``step_id``
     on device ``rank``. All sequences are full, but for one per pool. A null or empty text is the end id alone,
     repeated rows are each packed, and other columns are ignored. The tokenizer file is read here and sent along.
+    A very long text is read whole by one task, and an empty table gives no rows.
     """
     share_package(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))

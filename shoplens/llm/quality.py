@@ -64,6 +64,8 @@ def judge_quality(
 
     This is one projection, without a shuffle or a user function. A null text has no words, a ratio over nothing is 0,
     and a value on a bound passes. Rows are judged each on its own, and a column named ``quality`` is replaced.
+    A very long text is read whole by one task, and an empty table gives no rows. A column that is named like an added
+    one is replaced by it.
     """
 
     def verdict(counts: Column) -> Column:

@@ -46,6 +46,8 @@ def assign_shards(docs: DataFrame, shards: int, key: Column | None = None, toler
     ``tolerance`` of a shard, or else by half the bytes of the one key that lies there; rows with equal keys stay
     together and are ordered by id and text. A null key is 0 and a null text is empty. Repeated rows each get a slot,
     and with few rows some shards are empty. A shard is sorted as several key ranges, so it need not fit one task.
+    A very long text is read whole by one task, and an empty table gives no rows. A column that is named like an added
+    one is replaced by it.
     """
     if shards < 1:
         raise ValueError("there must be a shard")

@@ -34,6 +34,7 @@ def near_duplicate_groups(
     reaches over links, null only if all are null, and ``leader`` is that document's key. Texts without a word have the
     fingerprint 0 and are linked like any other. Copies enter the search once, and ``block_size`` only bounds how many
     fingerprints one row of the search holds.
+    A very long text is read whole by one task, and an empty table gives no rows.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")

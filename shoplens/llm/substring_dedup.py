@@ -40,6 +40,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, merge_bytes: int = 1 << 19
     ``kept_bytes``, which is binary because a cut may fall inside a character. Matches never cross documents, may
     overlap, and are judged on the input. A null text is empty. Rows with equal ids take nothing from each other, and
     a row without an id neither loses nor takes anything. ``merge_bytes`` is the usual size of one merge.
+    A very long text is read whole by one task, and an empty table gives no rows. A column that is named like an added
+    one is replaced by it.
     """
     if length < 1:
         raise ValueError("length must be positive")

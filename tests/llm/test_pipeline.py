@@ -5,9 +5,13 @@ import pytest
 
 import corpus_pipeline
 from shoplens.llm import queries
-from shoplens.llm.language import count_grams
+from shoplens.llm.language import count_grams, identify_language
+from shoplens.llm.line_dedup import drop_common_lines
+from shoplens.llm.quality import judge_quality
+from shoplens.llm.sharding import assign_shards
+from shoplens.llm.substring_dedup import remove_repeats
 from shoplens.storage import materialize
-from tests.llm.corpus import documents, odd_rows, prose, write_tables
+from tests.llm.corpus import CLASHING, documents, odd_rows, prose, write_tables
 
 DOCUMENT_QUERIES = [
     queries.license_scan,
@@ -88,3 +92,22 @@ def test_columns_with_dots_in_their_names_pass_through(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, folder))
     assert docs.columns == given.columns and sorted(docs.collect()) == sorted(given.collect())
+
+
+@pytest.mark.parametrize(
+    ("operator", "added"),
+    [
+        (drop_common_lines, "n_lines n_dropped"),
+        (judge_quality, "quality"),
+        (lambda docs: identify_language(docs, queries.learn_languages(docs)), "language"),
+        (lambda docs: assign_shards(docs, 2), "size shard slot"),
+        (remove_repeats, "removed_spans kept_bytes"),
+    ],
+)
+def test_an_operator_replaces_only_the_columns_that_it_adds(side_by_side, operator, added):
+    def replaced(spark, operator, added):
+        result = operator(documents(spark, [(1, "some text", "xx")]))
+        assert len(set(result.columns)) == len(result.columns)
+        return {name for name, value in result.select(CLASHING).first().asDict().items() if value != "extra"}
+
+    assert side_by_side(replaced) == set(added.split())

@@ -4,10 +4,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplens.llm import queries
-from shoplens.llm.text_blocks import TextBlocks
+from shoplens.llm.text_blocks import TextBlocks, Words, sort_hashes
 from shoplens.llm.window_dedup import remove_repeated_windows
 from tests.llm.corpus import CLASHING, assert_rows, documents, odd_rows, prose, stored_rows, write_tables
 
@@ -106,3 +108,14 @@ def test_only_repeated_stretches_reach_the_next_level(spark, monkeypatch, copies
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_windows(documents(spark, [])).collect() == []
+
+
+def test_words_that_differ_in_any_byte_or_in_length_hash_apart():
+    words = {"a" * at + odd + "a" * rest for at in range(20) for rest in range(20) for odd in ("\0", "a", "b", "é")}
+    hashes = Words(pa.array([" ".join(words), None, "\t".join(words)]), b" \t\n").hashes().tolist()
+    assert hashes[: len(words)] == hashes[len(words) :] and len(set(hashes)) == len(words)
+
+
+def test_hashes_that_agree_in_their_leading_bits_are_still_sorted():
+    hashes = np.random.default_rng(0).integers(0, 50, 1000).astype(np.uint64) + np.uint64(2**63)
+    assert sort_hashes(hashes)[1].tolist() == hashes.argsort(kind="stable").tolist()
