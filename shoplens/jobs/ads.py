@@ -19,9 +19,10 @@ from shoplens.jobs.ingest import typed_stream
 from shoplens.operators.windows import Windows
 from shoplens.sources.feeds import AD_CLICKS
 from shoplens.sources.streams import Source
-from shoplens.stateful.clicks import numbered_clicks
+from shoplens.stateful.clicks import daily_tallies, first_arrivals, numbered_clicks
+from shoplens.streaming.clock import believed_time
 from shoplens.streaming.intake import admit
-from shoplens.streaming.job import Job, MicroBatch, Mode
+from shoplens.streaming.job import Job, MicroBatch, Mode, stacked
 
 _BLACKLIST_SCHEMA = "user_id bigint, listed_ads bigint, local_day date"
 
@@ -46,7 +47,8 @@ def ad_clicks_by_province(
     clicks = admit(typed_stream(job, source, AD_CLICKS), ["epoch_s"])
     windows, delay = Windows(size, slide), job.delay(delay)
     append_counts(job, countable(clicks, windows, ["province"]), windows, ["province"], delay)
-    _warn(job, clicks.where(filled(*CAP_FIELDS)).events, limit, utc_offset, delay, late="late_for_blacklist")
+    cappable = job.watermarked(clicks.where(filled(*CAP_FIELDS)).events, delay)
+    _warn(job, cappable, limit, utc_offset, late="late_for_blacklist")
     return job.run()
 
 
@@ -62,8 +64,7 @@ def click_blacklist(
 ) -> Job:
     """Write a warning to ``blacklist`` whenever a user's clicks on one ad exceed the ``limit`` of a local day."""
     job = Job(spark, [source], output, mode, limit=limit, utc_offset=utc_offset)
-    clicks = admit(typed_stream(job, source, AD_CLICKS), CAP_FIELDS)
-    _warn(job, clicks.events_and_rejects, limit, utc_offset, job.delay(delay))
+    _warn(job, _counted_arrivals(job, source, limit + 1, utc_offset, job.delay(delay)), limit, utc_offset)
     return job.run()
 
 
@@ -77,11 +78,14 @@ def capped_ad_clicks(
     delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
-    """Write the first ``limit`` clicks of each user on each ad per local day to ``passed``."""
+    """Write the first ``limit`` clicks of each user on each ad per local day to ``passed``.
+
+    One query counts the day's clicks, in a state row per user and ad. A second holds only those that wait for the
+    watermark, so a batch writes state for its own clicks alone.
+    """
     job = Job(spark, [source], output, mode, limit=limit, utc_offset=utc_offset)
-    clicks = admit(typed_stream(job, source, AD_CLICKS), CAP_FIELDS).events_and_rejects
-    passed = numbered_clicks(job.watermarked(clicks, job.delay(delay)), 1, limit, utc_offset, job.buckets)
-    job.append_results("passed", passed)
+    arrivals = _counted_arrivals(job, source, limit, utc_offset, job.delay(delay))
+    job.append_results("passed", numbered_clicks(arrivals, 1, limit, utc_offset, job.buckets))
     return job.run()
 
 
@@ -133,7 +137,14 @@ def blocked_user_clicks(
     return job.run(ends=False)
 
 
-def _warn(job: Job, clicks: DataFrame, limit: int, utc_offset: int, delay: int | None, late: str = "late") -> None:
-    timed = job.watermarked(clicks.drop("province", "city"), delay)
-    over_limit = numbered_clicks(timed, limit + 1, limit + 1, utc_offset, job.buckets)
+def _counted_arrivals(job: Job, source: Source, count: int, utc_offset: int, delay: int | None) -> DataFrame:
+    clicks = admit(typed_stream(job, source, AD_CLICKS), CAP_FIELDS)
+    both = stacked(daily_tallies(job.watermarked(clicks.events, delay), utc_offset), clicks.events_and_rejects)
+    job.append_results("arrivals", both, lambda batch: first_arrivals(batch, count, utc_offset), output_mode="update")
+    arrivals = job.follow("arrivals", f"{AD_CLICKS.schema}, _earlier long, latest_s long")
+    return job.watermarked(arrivals, delay, believed_time("latest_s")).drop("latest_s")
+
+
+def _warn(job: Job, clicks: DataFrame, limit: int, utc_offset: int, late: str = "late") -> None:
+    over_limit = numbered_clicks(clicks.drop("province", "city"), limit + 1, limit + 1, utc_offset, job.buckets)
     job.append_results("blacklist", over_limit, lambda found: blacklist_warnings(found, limit), late=late)

@@ -145,19 +145,19 @@ def publish_behavior_lines(
 def land_topic(spark: SparkSession, source: Source, output: str, *, mode: Mode = Mode.FINISH) -> Job:
     """Write each topic message once to ``messages``, however often it is delivered; ``offsets`` accounts for them."""
     job = Job(spark, [source], output, mode)
-    job.add_view("offsets", lambda: offset_accounts(job.table("messages")))
-    deliveries = stream_messages(spark, source)
+    messages, deliveries = job.append_table("messages"), stream_messages(spark, source)
+    job.add_view("offsets", lambda: offset_accounts(messages.read()))
 
-    def first_deliveries(rows: DataFrame) -> DataFrame:
-        unseen, delivered = rows.where("_is_unseen"), rows.where(~filled("_is_unseen"))
-        return delivered.distinct().join(unseen, MESSAGE_KEY, "semi").select(*deliveries.columns)
+    def land_unseen(batch: MicroBatch) -> None:
+        unseen, delivered = batch.rows.where("_is_unseen"), batch.rows.where(~filled("_is_unseen")).distinct()
+        messages.write(batch.batch_id, delivered.join(unseen, MESSAGE_KEY, "semi").select(*deliveries.columns))
 
     # Spark's Kafka source delivers each offset once. For any other the state holds partition and offset, nothing else.
     if source.format == "kafka":
-        job.append_results("messages", deliveries)
+        job.each_batch("land", deliveries, lambda batch: messages.write(batch.batch_id, batch.rows))
     else:
         offsets = first_sightings(deliveries, MESSAGE_KEY).withColumn("_is_unseen", F.lit(True))
-        job.append_results("messages", stacked(offsets, deliveries), first_deliveries, output_mode="update")
+        job.each_result("land", stacked(offsets, deliveries), land_unseen, "update")
     return job.run(ends=False)
 
 

@@ -54,7 +54,7 @@ class Source:
         """Read all of a typed table at once."""
         return spark.read.load(self.path, self.format, feed.schema, **self.options).select(*feed.columns)
 
-    def open(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
+    def open(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """Read the source as a stream."""
         path = self.path
         if path and storage.is_file(spark, path):
@@ -65,6 +65,11 @@ class Source:
         return spark.readStream.load(path, self.format, schema, **options)
 
 
+def stream_files(spark: SparkSession, pattern: str, file_format: str, schema: StructType | str) -> DataFrame:
+    """Stream the files that match ``pattern``, of which there need not be any yet."""
+    return spark.readStream.load(pattern, file_format, schema, **_FILE_OPTIONS)
+
+
 def stream_feed(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     """Stream a typed table with its declared schema."""
     return source.open(spark, feed.schema).select(*feed.columns)

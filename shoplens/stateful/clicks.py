@@ -4,30 +4,52 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.times import DAY, LATEST, local_day, period_end
+from shoplens.operators.ranking import top_n
 from shoplens.operators.timeline import EVENT_ORDER
 from shoplens.stateful.keyed import Outcome, with_keyed_state
 from shoplens.stateful.rows import has_passed, in_order, key_starts, later, run_firsts, with_values
+from shoplens.streaming.clock import DUE, due_at
 
-_TALLY_KEY = ("user_id", "ad_id", "_day_end")
+_TALLY_KEY = ["user_id", "ad_id", "_day_end"]
+
+
+def daily_tallies(clicks: DataFrame, utc_offset: int) -> DataFrame:
+    """How many clicks of each user on each ad have ``arrived``, in a state row of its own until their day is over."""
+    by_day = due_at(clicks.withColumn("_day_end", _day_end(utc_offset)), F.col("_day_end")).groupBy(DUE, *_TALLY_KEY)
+    return by_day.agg(F.count("*").alias("arrived"), F.max("epoch_s").alias("latest_s"))
+
+
+def first_arrivals(batch: DataFrame, count: int, utc_offset: int) -> DataFrame:
+    """Of a batch's clicks, stacked with its :func:`daily_tallies`, each key's first ``count``.
+
+    They get the number of their key's clicks in ``_earlier`` batches, which is null if the day is over.
+    """
+    clicks = batch.where(F.isnull("arrived")).withColumn("_day_end", _day_end(utc_offset))
+    both = clicks.unionByName(batch.where(F.isnotnull("arrived"))).groupBy(_TALLY_KEY)
+    tallies = both.agg((F.max("arrived") - F.count("seq")).alias("_earlier"), F.max("latest_s").alias("latest_s"))
+    firsts = top_n(clicks.drop("arrived", "latest_s"), _TALLY_KEY, EVENT_ORDER, count)
+    return firsts.join(tallies, _TALLY_KEY).drop("rank_no", "_day_end")
 
 
 def numbered_clicks(clicks: DataFrame, first: int, last: int, utc_offset: int, buckets: int) -> DataFrame:
     """The clicks numbered ``first`` to ``last`` within their user, ad and ``local_day``, as the watermark passes them.
 
-    A key keeps its latest numbered click until the day is over, and at most ``last`` that wait. No more than those
-    cross the shuffle at once, so a flood costs little. A late click is numbered after the others if its day is not
-    over, and is reported unless ``last`` others of its key came with it.
+    At most ``last`` clicks of a key wait, or cross the shuffle at once, so a flood costs little. A key also keeps its
+    latest numbered click until the day is over, unless the clicks are :func:`first_arrivals` and bring their count.
+    A late click is numbered after the others if its day is not over, and is reported unless ``last`` earlier ones of
+    its key came with it.
     """
-    day_end = F.coalesce(period_end(DAY, utc_offset=utc_offset), F.lit(LATEST))
+    keeps_tallies = "_earlier" not in clicks.columns
+    counted = clicks.withColumn("_earlier", F.lit(0)) if keeps_tallies else clicks
     numbered = with_keyed_state(
-        clicks.withColumn("_day_end", day_end),
+        counted.withColumn("_day_end", _day_end(utc_offset)),
         _TALLY_KEY,
         buckets,
-        partial(_settle, first=first, last=last),
+        partial(_settle, first=first, last=last, keeps_tallies=keeps_tallies),
         adds={"click_no": "integer"},
         period=F.col("_day_end"),
         combine=partial(_earliest, count=last),
@@ -36,25 +58,32 @@ def numbered_clicks(clicks: DataFrame, first: int, last: int, utc_offset: int, b
     return dated.select(*dated.drop("click_no").columns, "click_no")
 
 
+def _day_end(utc_offset: int) -> Column:
+    return F.coalesce(period_end(DAY, utc_offset=utc_offset), F.lit(LATEST))
+
+
 def _earliest(clicks: pa.Table, count: int) -> pa.Table:
     rows = in_order([clicks], *_TALLY_KEY, *EVENT_ORDER)
     return rows.filter(np.arange(len(rows)) - run_firsts(key_starts(rows, _TALLY_KEY)) < count)
 
 
-def _settle(kept: pa.Table, new: pa.Table, watermark: int, first: int, last: int) -> Outcome:
-    rows = in_order([kept, new.filter(new["_day_end"].to_numpy() > watermark)], *_TALLY_KEY, "click_no", *EVENT_ORDER)
-    is_first = key_starts(rows, _TALLY_KEY)
-    firsts, earlier_no = run_firsts(is_first), rows["click_no"].fill_null(0).to_numpy()
-    click_no = np.maximum(earlier_no[firsts], 1) + np.arange(len(rows)) - firsts
+def _settle(kept: pa.Table, new: pa.Table, watermark: int, first: int, last: int, keeps_tallies: bool) -> Outcome:
+    day_is_open = (new["_day_end"].to_numpy() > watermark) & new["_earlier"].is_valid().to_numpy()
+    rows = in_order([kept, new.filter(day_is_open)], *_TALLY_KEY, "click_no", *EVENT_ORDER)
+    is_first, given_no = key_starts(rows, _TALLY_KEY), rows["click_no"].fill_null(0).to_numpy()
+    earlier = np.minimum.reduceat(rows["_earlier"].to_numpy(), np.flatnonzero(is_first))
+    first_no = np.where(given_no[is_first] > 0, given_no[is_first], earlier + 1)
+    click_no = np.minimum(first_no[np.cumsum(is_first) - 1] + np.arange(len(rows)) - run_firsts(is_first), last + 1)
     has_number = (click_no <= last) & has_passed(rows["epoch_s"], watermark)
     waits = (click_no <= last) & ~has_number
 
     day_ends = rows["_day_end"].to_numpy()
-    is_tally = has_number & np.roll(is_first | ~has_number, -1) & (day_ends > watermark)
+    follows_tally = is_first | ~has_number if keeps_tallies else waits & ~is_first
+    is_tally = has_number & np.roll(follows_tally, -1) & (day_ends > watermark)
     rows = with_values(rows, click_no=pa.array(click_no, pa.int32(), mask=~has_number))
     return Outcome(
-        results=rows.filter(has_number & (earlier_no == 0) & (click_no >= first)),
+        results=rows.filter(has_number & (given_no == 0) & (click_no >= first)),
         kept=rows.filter(is_tally | waits),
         wake_at=np.append(later(rows["epoch_s"], 1)[waits], day_ends[is_tally]),
-        late=new.filter(has_passed(new["epoch_s"], watermark)),
+        late=new.filter(has_passed(new["epoch_s"], watermark) | ~day_is_open),
     )

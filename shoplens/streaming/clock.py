@@ -20,13 +20,13 @@ _FIRST_TICK, _LAST_TICK = 1 - _CLOCK_AHEAD, 2**41
 _LONGEST_WAIT, _AFTER_ALL_WAITS = 2**42, 2**43
 
 
-def believed_time() -> Column:
-    """How far an event may move the watermark: to its ``epoch_s``, but never beyond the present.
+def believed_time(column: str = "epoch_s") -> Column:
+    """How far an event may move the watermark: to its time, but never beyond the present.
 
     An event dated more than a day ahead does not move it at all. It stays in the state like any other until its time
     comes or the input ends, so one stray time cannot make everything after it late.
     """
-    time, now = F.col("epoch_s"), F.unix_seconds(F.current_timestamp())
+    time, now = F.col(column), F.unix_seconds(F.current_timestamp())
     return F.when(time <= now + DAY, F.least(time, now))
 
 

@@ -20,7 +20,7 @@ from shoplens.functions.events import all_of
 from shoplens.functions.times import EARLIEST, LATEST
 from shoplens.operators.skew import shuffle_partitions
 from shoplens.session import session_settings
-from shoplens.sources.streams import Source
+from shoplens.sources.streams import Source, stream_files
 from shoplens.streaming.clock import DUE, believed_time, watermark_second, with_watermark
 from shoplens.streaming.intake import ASIDE, LATE, Intake, side_columns
 from shoplens.streaming.tables import AppendTable, SnapshotTable, UpsertTable
@@ -230,7 +230,7 @@ class Job:
     def follow(self, table: str, schema: StructType | str) -> DataFrame:
         """Stream one of the job's own tables. The queries added from here on run after those before them."""
         self._stages.append({})
-        return Source(f"{self.output}/{table}/batch_id=*").open(self.spark, schema)
+        return stream_files(self.spark, f"{self.output}/{table}/batch_id=*", "parquet", schema)
 
     def refuse_after_end(self, watermark: int) -> None:
         if watermark == LATEST:
@@ -259,6 +259,11 @@ class Job:
         self._catch_up()
         return self
 
+    def process_available(self) -> None:
+        """Block until a job that keeps running has published all that its sources hold now."""
+        for query in self._queries:
+            query.processAllAvailable()
+
     def wait(self) -> None:
         """Block until all queries have ended. The first failure stops the others and is raised."""
         try:
@@ -286,7 +291,7 @@ class Job:
     @cached_property
     def _ticks(self) -> DataFrame:
         """Rows that only move watermarks: that of one feed to a time or, if they are empty, all of them to the end."""
-        return Source(f"{self.checkpoints}/ticks/*.json", "json").open(self.spark, "feed string, latest_s long")
+        return stream_files(self.spark, f"{self.checkpoints}/ticks/*.json", "json", "feed string, latest_s long")
 
     def _watermark(self, name: str, batch_id: int) -> int:
         """Spark notes a batch's watermark in the second line of its offset log before it runs the batch."""

@@ -178,7 +178,7 @@ def test_a_socket_must_be_followed_and_its_lines_are_ranked_in_order(spark, tmp_
     (text_folder / "sent").write_text("".join(f"ip - - 01/01/1970:{time} +0000 GET {url}\n" for time, url in log))
     job = pages.hot_pages(spark, socket, str(tmp_path / "out"), size=10, slide=10, mode="follow")
     try:
-        spark.streams.active[0].processAllAvailable()
+        job.process_available()
     finally:
         job.stop()
     assert values(job.table("rankings")) == [(10, 1, "/first", 1)]

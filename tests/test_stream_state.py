@@ -220,9 +220,22 @@ def test_the_bitmap_has_one_state_row_per_bucket_until_its_window_closes(spark,
 def test_a_flood_of_clicks_leaves_one_row_of_state_until_its_day_is_over(spark, tmp_path):
     capping = Deployment(spark, tmp_path, ads.capped_ad_clicks, AD_CLICKS)
     capping.send(*((1, 1, "north", None, time // 100) for time in range(30_000)))
-    assert capping.kept(spark, "passed", "click_no") == [100]
-    assert capping.send((2, 1, None, "town", DAY)).table("passed").count() == 100
-    assert capping.kept(spark, "passed", "user_id") == [2]
+    assert values(capping.state(spark, "arrivals"), "key.user_id") == [1]
+    assert capping.state(spark, "passed").isEmpty()
+    job = capping.send((2, 1, None, "town", DAY), (1, 1, "north", None, 300))
+    assert values(job.table("passed"), "seq") == list(range(1, 101))
+    assert values(capping.state(spark, "arrivals"), "key.user_id") == capping.kept(spark, "passed", "user_id") == [2]
+
+
+@pytest.mark.parametrize("start", [ads.click_blacklist, ads.ad_clicks_by_province])
+def test_clicks_are_numbered_in_order_while_some_wait_and_some_have_passed(side_by_side, tmp_path, start):
+    def warned(spark, start):
+        watching = Deployment(spark, tmp_path / start.__name__, start, AD_CLICKS, limit=3, delay=10)
+        watching.send(*((1, 1, "", "", at) for at in (0, 1, 20, 21, 22)), (2, 1, "", "", 2), (2, 1, "", "", 3))
+        job = watching.send(*((user, 1, "", "", at) for user, at in ((1, 15), (2, 31), (2, 30))), mode=Mode.FINISH)
+        return values(job.table("blacklist"), "user_id", "epoch_s")
+
+    assert side_by_side(warned) == [(1, 20), (2, 31)]
 
 
 def test_a_resumed_job_keeps_the_buckets_that_it_began_with(spark, tmp_path):
