@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.times import DAY, floor_div
 from shoplens.stateful.keyed import Outcome, with_keyed_state
 from shoplens.stateful.rows import in_order, key_starts, merged, with_values
 
@@ -14,24 +15,26 @@ _WORD = ["window_end", "_word", "_bits"]
 def newly_set_bits(views: DataFrame, buckets: int) -> DataFrame:
     """Set each view's ``bit`` in the bitmap of its ``window_end``, and give every bucket's ``gain`` of set bits.
 
-    The bitmap's 64-bit words are dealt over the buckets, and only those with a bit set are stored. So an open window
-    has at most ``buckets`` state rows, whose size is bounded by that of the bitmap. For the ``update`` output mode.
+    The bitmap's 64-bit words are dealt over the buckets, and only those with a bit set are stored. So the open
+    windows of a day have at most ``buckets`` state rows, whose size their bitmaps bound. For the ``update`` mode.
     """
     word = {"_word": F.shiftright("bit", 6), "_bits": F.expr("shiftleft(1L, int(bit & 63))")}
-    options = dict(adds={"gain": "long"}, period=F.col("window_end"), combine=merged, output_mode="update")
+    day = floor_div(F.col("window_end"), DAY)
+    options = dict(adds={"gain": "long"}, period=day, combine=merged, output_mode="update")
     return with_keyed_state(views.withColumns(word).drop("bit"), ["_word"], buckets, _settle, **options)
 
 
 def _settle(kept: pa.Table, new: pa.Table, watermark: int) -> Outcome:
     kept, arrived = (rows.select(_WORD).filter(rows["window_end"].to_numpy() > watermark) for rows in (kept, new))
-    rows = in_order([kept, arrived], "_word")
-    firsts = np.flatnonzero(key_starts(rows, ["_word"]))
+    rows = in_order([kept, arrived], "window_end", "_word")
+    firsts = np.flatnonzero(key_starts(rows, ["window_end", "_word"]))
     words = with_values(rows.take(firsts), _bits=np.bitwise_or.reduceat(rows["_bits"].to_numpy(), firsts))
-    gain = _count_bits(words) - _count_bits(kept)
-    results = words[:1].append_column("gain", [[gain]]) if gain else words[:0]
+    gains = merged(pa.concat_tables([_bit_counts(words, 1), _bit_counts(kept, -1)]), gain="sum")
+    results = gains.filter(gains["gain"].to_numpy() > 0)
     late = new.filter(new["window_end"].to_numpy() <= watermark)
     return Outcome(results, words, words["window_end"].to_numpy(), late)
 
 
-def _count_bits(words: pa.Table) -> int:
-    return int(np.bitwise_count(words["_bits"].to_numpy().view(np.uint64)).sum())
+def _bit_counts(words: pa.Table, sign: int) -> pa.Table:
+    counts = np.bitwise_count(words["_bits"].to_numpy().view(np.uint64)).astype(np.int64)
+    return pa.table({"window_end": words["window_end"], "gain": sign * counts})

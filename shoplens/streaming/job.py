@@ -216,7 +216,7 @@ class Job:
                     table.write(batch.batch_id, own.select(f"{side}.*"))
             creates_tables = batch.watermark == LATEST if self.mode is Mode.FINISH else batch.batch_id == 0
             if counts[-1] or creates_tables or output_mode == "update":
-                handle(replace(batch, rows=results.drop(_LATE_FROM, *sides)))
+                handle(replace(batch, rows=(results if counts[-1] else results.limit(0)).drop(_LATE_FROM, *sides)))
 
         self.each_batch(name, rows, route, output_mode)
 
