@@ -3,6 +3,9 @@
 One merge of the whole corpus would shuffle all of it in every pass of the refinement. So passages are first dealt into
 merge groups of bounded size, such that equal windows always share a group (see ``passages``). Each shard of a group is
 transformed in a task of its own, only the transforms are exchanged, and their merge yields the repeated intervals.
+
+Of a passage that many documents hold, the earliest and the latest copy enter different shards. What the merge finds for
+the latest holds for all copies, so a passage costs the same however often it occurs.
 """
 
 import math
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.batches import flat_bytes, offsets_of, run_starts, spread
-from shoplens.llm.bwt import ShardTransform, merge_repeats
+from shoplens.llm.bwt import Repeats, ShardTransform, merge_repeats
 from shoplens.llm.columns import DOC_KEY, attach, doc_key, let, whole_text
 from shoplens.llm.passages import PassageDealer
 from shoplens.operators.skew import lookup
@@ -24,7 +27,7 @@ _SHARDS_PER_MERGE = 4
 _CROWDED_MERGES = 2
 _NO_DOCUMENT = np.iinfo(np.int64).max
 _NAME = "struct<high: long, low: long>"
-_MEMBER = f"struct<name: {_NAME}, size: int, first_doc: long, last_doc: long>"
+_MEMBER = f"struct<name: {_NAME}, size: int, doc_id: long, is_latest: boolean>"
 
 # Once a phase's table is stored, its shuffle files are of no more use, even after the loss of an executor.
 _PHASE_SETTINGS = {
@@ -65,7 +68,6 @@ def _repeated_spans(docs: DataFrame, length: int, merge_bytes: int) -> DataFrame
     work.discard(folders[0])
     passages = _split_up(passages, phase(_crowded_homes(passages, _CROWDED_MERGES * merge_bytes)), length)
 
-    # Copies of a passage enter a transform once, on behalf of all their documents.
     doc_id = F.col(f"{DOC_KEY}.doc_id")
     holders = F.min(doc_id).alias("first_doc"), F.max(doc_id).alias("last_doc")
     distinct = phase(passages.groupBy("home", "passage").agg(*holders))
@@ -109,11 +111,12 @@ def _split_up(passages: DataFrame, crowded: DataFrame, length: int) -> DataFrame
 
 def _first_sightings(distinct: DataFrame, length: int, merge_bytes: int) -> DataFrame:
     """Runs of ``windows`` from ``offset`` of the passage ``name`` that were first seen in ``first_doc``."""
-    merges = math.ceil((distinct.agg(F.sum(F.octet_length("passage"))).first()[0] or 1) / merge_bytes)
-    member = F.struct(_passage_name(), F.octet_length("passage").alias("size"), "first_doc", "last_doc")
-    dealt = distinct.select(
+    copies = distinct.select("*", F.posexplode(F.array_distinct(F.array("last_doc", "first_doc"))).alias("copy", "doc"))
+    merges = math.ceil((copies.agg(F.sum(F.octet_length("passage"))).first()[0] or 1) / merge_bytes)
+    member = F.struct(_passage_name(), F.octet_length("passage"), "doc", F.col("copy") == 0)
+    dealt = copies.select(
         F.pmod("home", merges).alias("merge"),
-        F.pmod(F.hash("passage"), _SHARDS_PER_MERGE).alias("shard"),
+        F.pmod(F.hash("passage").cast("long") + F.col("copy"), _SHARDS_PER_MERGE).alias("shard"),
         member.cast(_MEMBER).alias("member"),
         "passage",
     )
@@ -122,7 +125,7 @@ def _first_sightings(distinct: DataFrame, length: int, merge_bytes: int) -> Data
     )
 
     def merge(shards: pa.Table) -> pa.Table:
-        return _merge_shards(shards, length)
+        return _sightings(shards, merge_repeats(_transforms(shards), length), length)
 
     return transforms.groupBy("merge").applyInArrow(merge, f"name {_NAME}, offset long, windows long, first_doc long")
 
@@ -140,23 +143,25 @@ def _transform_shard(passages: pa.Table) -> pa.Table:
     )
 
 
-def _merge_shards(shards: pa.Table, length: int) -> pa.Table:
-    transforms = [
+def _transforms(shards: pa.Table) -> list[ShardTransform]:
+    return [
         ShardTransform(np.frombuffer(symbols, np.uint8), np.frombuffer(rows, np.int32))
         for symbols, rows in zip(shards["symbols"].to_pylist(), shards["sampled_rows"].to_pylist())
     ]
-    repeats = merge_repeats(transforms, length)
 
+
+def _sightings(shards: pa.Table, repeats: Repeats, length: int) -> pa.Table:
+    """The windows of each passage's latest copy that share one of the ``repeats`` with an earlier document."""
     # Passages lie end to end, and each shard has one closing byte.
     by_shard = shards["members"].combine_chunks()
     names, *numbers = by_shard.flatten().flatten()
-    sizes, first_docs, last_docs = (column.to_numpy() for column in numbers)
+    sizes, doc_ids, is_latest = (column.to_numpy(zero_copy_only=False) for column in numbers)
     starts = offsets_of(sizes)[:-1] + by_shard.value_parent_indices().to_numpy()
     windows = spread(starts, sizes - length + 1)
     passage_of = np.repeat(np.arange(len(sizes)), sizes - length + 1)
 
-    first_seen = np.full(sum(len(transform.symbols) for transform in transforms), _NO_DOCUMENT)
-    first_seen[windows] = first_docs[passage_of]
+    first_seen = np.full(sizes.sum() + len(shards), _NO_DOCUMENT)
+    first_seen[windows] = doc_ids[passage_of]
     earliest = np.minimum.reduceat(first_seen[repeats.positions], repeats.starts)
     first_seen[repeats.positions] = np.repeat(earliest, np.diff(repeats.starts, append=len(repeats.positions)))
 
@@ -168,7 +173,7 @@ def _merge_shards(shards: pa.Table, length: int) -> pa.Table:
         "windows": np.diff(runs, append=len(windows)),
         "first_doc": first_seen[position],
     }
-    return pa.table(columns).filter(first_seen[position] < last_docs[passage])
+    return pa.table(columns).filter(is_latest[passage] & (first_seen[position] < doc_ids[passage]))
 
 
 def _maximal_runs(repeats: DataFrame) -> DataFrame:

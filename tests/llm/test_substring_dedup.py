@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoplens.llm import passages
-from shoplens.llm.bwt import ShardTransform, merge_repeats, sort_suffixes
+from shoplens.llm import passages, substring_dedup
+from shoplens.llm.bwt import Repeats, ShardTransform, merge_repeats, sort_suffixes
 from shoplens.llm.queries import repeated_substrings
 from shoplens.llm.substring_dedup import remove_repeats
 from tests.llm.corpus import assert_rows, documents, odd_rows, prose, stored_rows, write_tables
@@ -96,6 +96,15 @@ def test_popular_anchors_and_crowded_homes_change_nothing(spark, split_hot_keys,
     assert_as_brute_force(spark, rows, length, merge_bytes=4000)
 
 
+def test_even_whole_copies_are_found_by_the_merge_alone(spark, monkeypatch):
+    rows = [*((at, prose("copied", 60)) for at in range(5)), (5, f"{prose(5, 9)} {prose('copied', 60)[20:200]}")]
+    assert_as_brute_force(spark, rows, 50)
+    nothing = Repeats(np.empty(0, np.int64), np.empty(0, np.int64))
+    monkeypatch.setattr(substring_dedup, "merge_repeats", lambda shards, length: nothing)
+    untouched = [(doc_id, text.encode()) for doc_id, text in rows]
+    assert_rows(remove_repeats(documents(spark, rows)), "doc_id kept_bytes", untouched)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 50)), (2, prose(2, 50))]], ids=["no rows", "no repeats"])
 def test_nothing_to_remove(spark, rows):
     assert_as_brute_force(spark, rows, 50)
