@@ -3,10 +3,13 @@
 Documents are dealt by hash into pools of bounded size, which also mixes them, and each pool is packed on its own. So
 texts are shuffled once and tokenised once, and the result does not depend on how the input was partitioned. Only
 where many rows share an id does their place in the input count too, so that a flood of one row fills many pools.
+
+The sequences that are too few for one more step of their pool form steps with those of the other pools of a district.
 """
 
 import bisect
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
@@ -21,8 +24,10 @@ from shoplens.llm.batches import binary_array, offsets_of
 from shoplens.llm.columns import whole_text, with_copy_numbers
 from shoplens.llm.tokens import Encoder, load_encoder, read_definition
 from shoplens.session import share_package
+from shoplens.storage import materialize
 
 _ROW_OVERHEAD_BYTES = 64
+_NO_STEP = -1
 _PIECE_FIELDS = (
     "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, tier long, step_id long, "
     "rank long, ids binary"
@@ -37,11 +42,15 @@ class Layout:
     ranks: int = 8
     end_id: int = 0
     pool_bytes: int = 8 << 20
+    district_pools: int = 1024
 
     def __post_init__(self) -> None:
         if not self.tiers or list(self.tiers) != sorted(set(self.tiers)) or min(self.tiers[0], self.ranks) < 1:
             raise ValueError("tiers must be positive and rising, and there must be a rank")
 
+    def sequences_per_step(self, tier: int) -> int:
+        return self.ranks * (self.tiers[-1] // tier)
+
 
 class Piece(NamedTuple):
     length: int
@@ -63,21 +72,25 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout
 
     A piece holds ``length`` of the document's ``doc_tokens`` ids from ``start`` on, as little-endian 32-bit ``ids``.
     It lies at ``offset`` in sequence ``sequence_id``, which has the size ``tier`` and is trained in step ``step_id``
-    on device ``rank``. All sequences are full, but for one per pool. A null or empty text is the end id alone,
-    repeated rows are each packed, and other columns are ignored. The tokenizer file is read here and sent along.
-    A very long text is read whole by one task, and an empty table gives no rows.
+    on device ``rank``. All sequences are full, but for one per pool, and all steps, but for one per tier and district.
+    A null or empty text is the end id alone, repeated rows are each packed, and other columns are ignored. The
+    tokenizer file is read here and sent along. A very long text is read whole by one task, and an empty table gives
+    no rows.
     """
     share_package(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     texts = with_copy_numbers(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), "copy")
     total_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + _ROW_OVERHEAD_BYTES)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id", "text", "copy"), math.ceil(total_bytes / layout.pool_bytes))
+    pools = math.ceil(total_bytes / layout.pool_bytes)
+    pool = F.pmod(F.xxhash64("doc_id", "text", "copy"), pools)
 
     def pack(rows: pa.Table) -> pa.Table:
         ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         return _pack_pool(ordered, load_encoder(definition.value), layout)
 
-    return texts.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _PIECE_FIELDS)
+    pieces = materialize(texts.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _PIECE_FIELDS))
+    is_left_over = F.col("step_id") == _NO_STEP
+    return pieces.where(~is_left_over).unionByName(_in_shared_steps(pieces.where(is_left_over), pools, layout))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -88,17 +101,40 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return sequences.agg(joined.alias("ids"), ordered["length"].alias("lengths"))
 
 
+def _in_shared_steps(pieces: DataFrame, pools: int, layout: Layout) -> DataFrame:
+    """Line up a district's left-over sequences of each tier by attention cost, and deal them to and fro to the ranks.
+
+    Each pool brings less than one step to a line, which bounds it. The steps are numbered after those of the pools.
+    """
+    tier_number = F.array_position(F.lit(list(layout.tiers)), F.col("tier")).cast("int") - 1
+    per_step = F.lit([*map(layout.sequences_per_step, layout.tiers)])[tier_number]
+    district = F.floor(F.shiftright("sequence_id", 32) / layout.district_pools)
+    place = F.col("place")
+    seat = place % (2 * layout.ranks)
+    return (
+        pieces.withColumn("line", pools + district * len(layout.tiers) + tier_number)
+        .repartition("line")
+        .withColumn("cost", F.expr("sum(length * length) OVER (PARTITION BY line, sequence_id)"))
+        .withColumn("place", F.expr("dense_rank() OVER (PARTITION BY line ORDER BY cost DESC, sequence_id) - 1L"))
+        .withColumn("step_id", F.shiftleft("line", 32) + F.floor(place / per_step))
+        .withColumn("rank", F.least(seat, 2 * layout.ranks - 1 - seat))
+        .select(pieces.columns)
+    )
+
+
 def _pack_pool(rows: pa.Table, encode: Encoder, layout: Layout) -> pa.Table:
     ids, offsets = encode(rows["text"].combine_chunks())
     ids, offsets = np.insert(ids, offsets[1:], layout.end_id), offsets + np.arange(len(offsets))
     doc_tokens, first_number = np.diff(offsets), rows["pool"][0].as_py() << 32
 
     placed = []
-    windows = fill_windows(doc_tokens.tolist(), layout.tiers)
-    for sequence_id, (step, rank, window) in enumerate(balance_steps(windows, layout), first_number):
+    seats = list(balance_steps(fill_windows(doc_tokens.tolist(), layout.tiers), layout))
+    taken = Counter(step for step, _, _ in seats)
+    for sequence_id, (step, rank, window) in enumerate(seats, first_number):
+        step_id = first_number + step if taken[step] == layout.sequences_per_step(window.tier) else _NO_STEP
         offset = 0
         for length, doc, start in window.pieces:
-            placed.append((doc, start, length, sequence_id, offset, window.tier, first_number + step, rank))
+            placed.append((doc, start, length, sequence_id, offset, window.tier, step_id, rank))
             offset += length
 
     doc, *values = np.array(placed, np.int64).T
@@ -159,7 +195,7 @@ def balance_steps(windows: list[Window], layout: Layout) -> Iterator[tuple[int,
     step = 0
     by_cost = sorted(windows, key=lambda window: (window.tier, window.attention_cost), reverse=True)
     for tier, own in groupby(by_cost, lambda window: window.tier):
-        for members in batched(own, layout.ranks * (layout.tiers[-1] // tier)):
+        for members in batched(own, layout.sequences_per_step(tier)):
             loads = [0] * layout.ranks
             for hand in batched(members, layout.ranks):
                 for rank, window in zip(sorted(range(layout.ranks), key=loads.__getitem__), hand):

@@ -115,3 +115,49 @@ def test_the_ranks_of_a_step_have_nearly_equal_attention_costs():
         loads[step][rank] += window.attention_cost
     waited_for = sum(layout.ranks * max(own.values()) for own in loads.values())
     assert waited_for < 1.01 * sum(own.total() for own in loads.values())
+
+
+def plainly_packed(lengths, tiers):
+    """Open a window with the longest waiting piece, and search all waiting pieces for every gap."""
+    waiting = [
+        (min(tiers[-1], length - start), doc, start)
+        for doc, length in enumerate(lengths)
+        for start in range(0, length, tiers[-1])
+    ]
+    while waiting:
+        tier, pieces = min(tier for tier in tiers if tier >= max(waiting)[0]), []
+        while waiting and (gap := tier - sum(piece[0] for piece in pieces)):
+            length, doc, start = chosen = max((piece for piece in waiting if piece[0] <= gap), default=min(waiting))
+            waiting.remove(chosen)
+            pieces.append((min(length, gap), doc, start))
+            if length > gap:
+                waiting.append((length - gap, doc, start + gap))
+        yield tier, pieces
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(1, 80), max_size=80))
+def test_the_tier_queues_pack_as_a_plain_search_does(lengths):
+    assert fill_windows(lengths, (4, 8, 32)) == list(plainly_packed(lengths, (4, 8, 32)))
+
+
+@pytest.mark.parametrize("district_pools", [8, 1024])
+def test_left_over_sequences_of_many_pools_fill_steps_together(spark, district_pools):
+    layout = Layout(tiers=(32, 64, 128), ranks=4, pool_bytes=12_000, district_pools=district_pools)
+    docs = documents(spark, [(at, prose(at, 1 + at % 7 * (at % 5))) for at in range(2000)])
+    steps, districts = defaultdict(list), set()
+    for sequence in assemble_sequences(pack_documents(docs, default_tokenizer(), layout)).collect():
+        steps[sequence.step_id].append(sequence)
+        districts.add((sequence.sequence_id >> 32) // district_pools)
+
+    part_filled, waited_for, worked = Counter(), 0, 0
+    for own in steps.values():
+        (tier,), tokens, costs = {sequence.tier for sequence in own}, Counter(), Counter()
+        for sequence in own:
+            tokens[sequence.rank] += tier
+            costs[sequence.rank] += sum(length**2 for length in sequence.lengths)
+        assert set(tokens) <= set(range(4)) and max(tokens.values()) <= 128
+        part_filled[tier] += tokens.total() < 4 * 128
+        waited_for, worked = waited_for + 4 * max(costs.values()), worked + costs.total()
+    assert max(part_filled.values()) <= len(districts) and waited_for < 1.1 * worked
+    assert any(len({sequence.sequence_id >> 32 for sequence in own}) > 1 for own in steps.values())
