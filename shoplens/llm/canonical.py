@@ -22,6 +22,7 @@ KIND_MASK = 3
 
 _TOKEN = regex.compile(r"\p{N}+(?:[.,/]\p{N}+)*|[\p{Han}\p{Hiragana}\p{Katakana}]|[\p{L}\p{M}]+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_STARTS_PER_SEARCH = 1 << 15
 
 # English numerals, common units of measure, and words that are capitalised only because they open a sentence.
 _NUMERALS = frozenset(
@@ -74,11 +75,13 @@ def _tokenizer() -> WordwiseEncoder:
 
 
 class TemplateText:
-    """The tokens of a batch of texts, end to end."""
+    """The tokens of a batch of texts, end to end, and their ``template``, which has placeholders for the slots."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.tokens, self.offsets = _tokenizer()(texts)
         self.lengths = np.diff(self.offsets)
+        self.kinds = (self.tokens & np.uint64(KIND_MASK)).astype(np.uint8)
+        self.template = np.where(self.kinds == PLAIN, self.tokens, self.kinds)
 
     def windows(self, sizes: Sequence[int], wanted: HashBitmap | None = None) -> Iterator[dict]:
         """Columns for the windows of each size, first read literally and then with placeholders for their slots.
@@ -86,32 +89,71 @@ class TemplateText:
         ``row`` and ``position`` say where a window starts, ``slots`` lists the tokens that placeholders replaced, and
         ``plain`` the positions of the others. With ``wanted``, only the windows whose hash it may hold are given.
         """
-        kinds = self.tokens & np.uint64(KIND_MASK)
-        readings = ((self.tokens ^ kinds, False), (np.where(kinds == PLAIN, self.tokens, kinds), True))
+        readings = ((self.tokens ^ self.kinds, False), (self.template, True))
         for size in sizes:
             for symbols, has_slots in readings:
                 hashes = _window_hashes(symbols, size)
                 starts = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted.may_hold(hashes))
-                rows = np.searchsorted(self.offsets, starts, "right") - 1
-                members = self.tokens[starts[:, None] + np.arange(size)].view(np.int64)
-                is_slot = (members & KIND_MASK != PLAIN) & has_slots
-                n_slots = is_slot.sum(axis=1)
-                kept = (starts + size <= self.offsets[rows + 1]) & (n_slots >= has_slots)
-                positions = (starts - self.offsets[rows])[kept]
-                plain = (positions[:, None] + np.arange(size))[~is_slot[kept]]
-                yield {
-                    "row": rows[kept],
-                    "position": positions,
-                    "size": np.full(kept.sum(), size),
-                    "window_hash": hashes[starts[kept]],
-                    "slots": pa.ListArray.from_arrays(offsets_of(n_slots[kept]), members[is_slot & kept[:, None]]),
-                    "plain": pa.ListArray.from_arrays(offsets_of(size - n_slots[kept]), plain),
-                }
+                yield self._columns(starts, self.tokens[starts[:, None] + np.arange(size)], hashes[starts], has_slots)
+
+    def name_prefixes(self, size: int) -> np.ndarray:
+        """The hashes of all prefixes of the template windows that have a name."""
+        starts = np.arange(len(self.tokens) - size + 1)
+        names_before = np.concatenate([[0], np.cumsum(self.kinds == NAME)])
+        is_inside = starts + size <= self.offsets[np.searchsorted(self.offsets, starts, "right")]
+        starts = starts[is_inside & (names_before[starts + size] > names_before[starts])]
+        states = [np.full(len(starts), size, np.uint64)]
+        for step in range(size):
+            states.append((states[-1] + self.template[starts + step]) * _MULTIPLIER)
+        return np.unique(_finished(np.concatenate(states[1:])))
+
+    def guessed_windows(self, size: int, prefixes: HashBitmap) -> Iterator[dict]:
+        """Like :meth:`windows`, for the templates in which up to half the tokens are names without their capital.
+
+        Windows grow token by token, each word both as it stands and as a name, for as long as ``prefixes`` knows them.
+        """
+        may_be_name, n_starts = (self.kinds == PLAIN) | (self.kinds == UNIT), len(self.tokens) - size + 1
+        for first in range(0, n_starts, _STARTS_PER_SEARCH):
+            starts = np.arange(first, min(first + _STARTS_PER_SEARCH, n_starts))
+            states, guesses = np.full(len(starts), size, np.uint64), np.zeros(len(starts), np.int64)
+            for step in range(size):
+                as_word, as_name = (states + self.template[starts + step]) * _MULTIPLIER, (states + NAME) * _MULTIPLIER
+                may_guess = may_be_name[starts + step] & (np.bitwise_count(guesses) < size // 2)
+                words = np.flatnonzero(prefixes.may_hold(_finished(as_word)))
+                names = np.flatnonzero(may_guess & prefixes.may_hold(_finished(as_name)))
+                starts = np.concatenate([starts[words], starts[names]])
+                states = np.concatenate([as_word[words], as_name[names]])
+                guesses = np.concatenate([guesses[words], guesses[names] | 1 << step])
+            members = self.tokens[starts[:, None] + np.arange(size)]
+            members = np.where(guesses[:, None] >> np.arange(size) & 1, members & ~np.uint64(KIND_MASK) | NAME, members)
+            if (kept := (guesses > 0) & (members & KIND_MASK == PLAIN).any(axis=1)).any():
+                yield self._columns(starts[kept], members[kept], _finished(states[kept]), has_slots=True)
+
+    def _columns(self, starts: np.ndarray, members: np.ndarray, hashes: np.ndarray, has_slots: bool) -> dict:
+        members, size = members.view(np.int64), members.shape[1]
+        rows = np.searchsorted(self.offsets, starts, "right") - 1
+        is_slot = (members & KIND_MASK != PLAIN) & has_slots
+        n_slots = is_slot.sum(axis=1)
+        kept = (starts + size <= self.offsets[rows + 1]) & (n_slots >= has_slots)
+        positions = (starts - self.offsets[rows])[kept]
+        plain = (positions[:, None] + np.arange(size))[~is_slot[kept]]
+        return {
+            "row": rows[kept],
+            "position": positions,
+            "size": np.full(kept.sum(), size),
+            "window_hash": hashes[kept],
+            "slots": pa.ListArray.from_arrays(offsets_of(n_slots[kept]), members[is_slot & kept[:, None]]),
+            "plain": pa.ListArray.from_arrays(offsets_of(size - n_slots[kept]), plain),
+        }
 
 
 def _window_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
-    hashes = np.full(max(len(symbols) - size + 1, 0), size, np.uint64)
+    states = np.full(max(len(symbols) - size + 1, 0), size, np.uint64)
     for step in range(size):
-        hashes += symbols[step : step + len(hashes)]
-        hashes *= _MULTIPLIER
-    return (hashes ^ hashes >> np.uint64(32)).view(np.int64)
+        states += symbols[step : step + len(states)]
+        states *= _MULTIPLIER
+    return _finished(states)
+
+
+def _finished(states: np.ndarray) -> np.ndarray:
+    return (states ^ states >> np.uint64(32)).view(np.int64)

@@ -2,7 +2,7 @@
 
 Both sides are cut into windows of tokens, which are hashed literally and as templates with typed placeholders, and
 joined on the hash. The template windows of one alignment count only if together they match enough plain tokens and
-fill the question's slots consistently.
+fill the question's slots consistently. A name that has lost its capital is guessed from its place in a template.
 """
 
 from collections.abc import Iterator
@@ -31,7 +31,8 @@ class LeakRule:
     Matching windows of ``window`` tokens must cover ``min_tokens`` of the question's tokens or ``min_share`` of them.
     A shorter question is one window, and one under ``shortest_template`` tokens must stand there word for word.
     ``min_consistency`` is the share of an alignment's names and units that must be free of conflict, and one with
-    fewer than ``min_plain_tokens`` beside its slots says too little.
+    fewer than ``min_plain_tokens`` beside its slots says too little. Any word may be a name in lower case, so an
+    alignment that relies on such guesses needs ``min_plain_to_guess``, and a question of at least one whole window.
     """
 
     window: int = 8
@@ -40,6 +41,11 @@ class LeakRule:
     shortest_template: int = 5
     min_consistency: float = 0.8
     min_plain_tokens: int = 3
+    min_plain_to_guess: int = 8
+
+    def __post_init__(self) -> None:
+        if not 0 < self.window < 64:
+            raise ValueError("a window must have 1 to 63 tokens")
 
     def is_met(self, matched_tokens: Column, n_tokens: Column) -> Column:
         return (matched_tokens >= self.min_tokens) | (matched_tokens / n_tokens >= self.min_share)
@@ -54,7 +60,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     A very long text is read whole by one task, and an empty table gives no rows.
     """
     items = materialize(_item_windows(benchmark, rule))
-    windows = materialize(_document_windows(docs, items))
+    windows = materialize(_document_windows(docs, items, _name_prefixes(benchmark, rule), rule))
     matches = _with_bare_windows(_matches(windows, items, rule), windows, items)
 
     bindings = F.zip_with("item_slots", "slots", lambda item, doc: F.struct(item.alias("item"), doc.alias("doc")))
@@ -67,6 +73,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
             F.size(_union(F.col("plain"))).alias("n_plain"),
         )
         .where((F.col("reading") == "literal") | (F.col("n_plain") >= rule.min_plain_tokens))
+        .where((F.col("reading") != "guess") | (F.col("n_plain") >= rule.min_plain_to_guess))
     )
     changed = F.filter("bindings", lambda binding: binding["item"] != binding["doc"])
     return (
@@ -106,17 +113,29 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     )
 
 
-def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
+def _name_prefixes(benchmark: DataFrame, rule: LeakRule) -> HashBitmap:
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"window_hash": TemplateText(batch["text"]).name_prefixes(rule.window)})
+
+    return HashBitmap(materialize(map_slices(benchmark.select("text"), cut, "window_hash long")))
+
+
+def _document_windows(docs: DataFrame, items: DataFrame, prefixes: HashBitmap, rule: LeakRule) -> DataFrame:
     """All windows that may have a partner among ``items``. A bitmap keeps most others out of the shuffle."""
     sizes = items.agg(F.collect_set("size")).first()[0]
     wanted = HashBitmap(items.select("window_hash"))
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for windows in TemplateText(batch["text"]).windows(sizes, wanted):
-            del windows["plain"]
-            yield pa.record_batch({DOC_KEY: batch[DOC_KEY].take(windows.pop("row")), **windows})
+        text = TemplateText(batch["text"])
+        searches = {False: text.windows(sizes, wanted), True: text.guessed_windows(rule.window, prefixes)}
+        for is_guess, found in searches.items():
+            for windows in found:
+                del windows["plain"]
+                keys = batch[DOC_KEY].take(windows.pop("row"))
+                yield pa.record_batch({DOC_KEY: keys, **windows, "is_guess": pa.repeat(is_guess, len(keys))})
 
-    return map_slices(docs.select(doc_key(), "text"), cut, f"{DOC_KEY_FIELD}, {_WINDOW_FIELDS}", size=6 << 20)
+    schema = f"{DOC_KEY_FIELD}, {_WINDOW_FIELDS}, is_guess boolean"
+    return map_slices(docs.select(doc_key(), "text"), cut, schema, size=6 << 20)
 
 
 def _matches(windows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
@@ -160,13 +179,14 @@ def _readings() -> Column:
     """The alignments of its diagonal that a match belongs to.
 
     Beside the whole template, its wordy windows are judged by themselves, so that conflicts within a list of values
-    cannot hide the copied wording around it.
+    cannot hide the copied wording around it. Likewise a wrong guess of a name spoils only the reading with guesses.
     """
     n_slots = F.size("slots")
     return (
         F.when(n_slots == 0, F.lit(["literal"]))
-        .when(2 * n_slots <= F.col("size"), F.lit(["template", "wording"]))
-        .otherwise(F.lit(["template"]))
+        .when(F.col("is_guess"), F.lit(["guess"]))
+        .when(2 * n_slots <= F.col("size"), F.lit(["template", "guess", "wording"]))
+        .otherwise(F.lit(["template", "guess"]))
     )
 
 

@@ -1,5 +1,8 @@
 import random
 import re
+from collections import defaultdict
+
+import pytest
 
 from shoplens.llm import decontamination
 from shoplens.llm.decontamination import LeakRule, benchmark_leaks, drop_contaminated
@@ -124,7 +127,8 @@ def test_an_empty_benchmark_keeps_everything(spark):
     assert_rows(drop_contaminated(documents(spark, odd_rows()), benchmark(spark)), "doc_id text", odd_rows())
 
 
-def test_generated_variants_are_found_and_other_questions_are_not(spark):
+@pytest.mark.parametrize("lowered", ["nothing", "names", "everything"])
+def test_generated_variants_are_found_and_other_questions_are_not(spark, lowered):
     # Made-up questions, whose originals repeat a number by chance and use the labels A and B.
     templates = [
         "{p} has {m} apples and buys {n} more from {q} at the market. How many apples does {p} have now?",
@@ -136,9 +140,100 @@ def test_generated_variants_are_found_and_other_questions_are_not(spark):
 
     def variant(template):
         (p, q), (a, b), (m, n) = draw.sample(names, 2), draw.sample("ACGLMXYZ", 2), draw.choices(range(9), k=2)
-        return template.format(p=p, q=q, a=a, b=b, m=m, n=n, u=draw.choice(["ml", "kg"]))
+        if lowered == "names":
+            p, q = p.lower(), q.lower()
+        text = template.format(p=p, q=q, a=a, b=b, m=m, n=n, u=draw.choice(["ml", "kg"]))
+        return text.lower() if lowered == "everything" else text
 
     originals = [template.format(p="Tom", q="Sara", a="A", b="B", m=5, n=5, u="liters") for template in templates]
     rows = [(at, f"{prose(at, 10)}. {variant(templates[at % 4])} {prose(-at, 10)}") for at in range(800)]
     leaks = benchmark_leaks(documents(spark, rows), benchmark(spark, *enumerate(originals[:3])))
     assert_rows(leaks, "doc_id item_id coverage", [(at, at % 4, 1.0) for at in range(800) if at % 4 < 3])
+
+
+def test_a_few_common_words_do_not_turn_their_neighbours_into_names(spark):
+    # The question and the documents are made up for this test.
+    items = benchmark(spark, (1, "Who was the first Mayor of the Green Valley?"))
+    rows = [(1, "It was the first time of the year that it rained."), (2, "Who was the first King of the Blue Hills?")]
+    assert_rows(benchmark_leaks(documents(spark, rows), items), "doc_id", [(2,)])
+
+
+def kind(word):
+    return "number" if word.isdigit() else "unit" if word in ("km", "kg") else "name" if word.istitle() else "plain"
+
+
+def readings_of(pairs, n_tokens, rule):
+    """The ways in which a window matches, given as pairs of the question's word and the document's."""
+    if all(ours.lower() == theirs.lower() for ours, theirs in pairs):
+        yield "literal"
+    slots = [(kind(ours), kind(theirs)) for ours, theirs in pairs if kind(ours) != "plain"]
+    if slots and n_tokens >= rule.shortest_template and all(a == b for a, b in pairs if kind(a) == "plain"):
+        misfits = [(ours, theirs) for ours, theirs in slots if ours != theirs]
+        if not misfits:
+            yield from ["template", "guess", "wording"] if 2 * len(slots) <= len(pairs) else ["template", "guess"]
+        elif set(misfits) <= {("name", "plain"), ("name", "unit")}:
+            if len(slots) < len(pairs) == rule.window and 2 * len(misfits) <= rule.window:
+                yield "guess"
+
+
+def is_convincing(reading, pairs, rule):
+    bindings = {(ours, theirs.lower()) for ours, theirs in pairs if kind(ours) in ("name", "unit")}
+    names = [theirs for ours, theirs in bindings if kind(ours) == "name"]
+    conflicts = len(bindings) - len(dict(bindings)) + len(names) - len(set(names))
+    n_plain = sum(kind(ours) == "plain" for ours, _ in pairs)
+    enough = rule.min_plain_to_guess if reading == "guess" else rule.min_plain_tokens
+    return n_plain >= enough and 1 - 2 * conflicts / max(len(bindings), 1) >= rule.min_consistency
+
+
+def matched_at_any_offset(question, words, rule):
+    """The question's positions that a document covers, by laying it over the document at every offset."""
+    size, covered = min(len(question), rule.window), set()
+    for offset in range(-len(question), len(words)):
+        aligned = defaultdict(dict)
+        for start in range(max(0, -offset), min(len(question), len(words) - offset) - size + 1):
+            window = {at: (question[at], words[at + offset]) for at in range(start, start + size)}
+            for reading in readings_of(window.values(), len(question), rule):
+                aligned[reading] |= window
+        for reading, pairs in aligned.items():
+            if reading == "literal" or is_convincing(reading, pairs.values(), rule):
+                covered.update(pairs)
+    return covered
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(window=4, min_tokens=9, min_plain_to_guess=5)])
+def test_leaks_equal_those_of_a_matcher_that_tries_every_offset(spark, rule):
+    draw = random.Random(rule.window)
+    spellings = {
+        "plain": "red blue sells buys more than near old".split(),
+        "name": ["Ann", "Bob", "Cleo", "Dev"],
+        "number": ["3", "14", "150"],
+        "unit": ["km", "kg"],
+    }
+
+    def words(count, weights=(6, 2, 2, 1)):
+        return [draw.choice(own) for own in draw.choices(list(spellings.values()), weights, k=count)]
+
+    def altered(question):
+        exchanged = {old: new for own in spellings.values() for old, new in zip(own, draw.sample(own, len(own)))}
+        lowering, noise = draw.choice([0, 0.5, 1]), draw.choice([0, 0.05, 0.2])
+        for word in question[draw.choice([0, 0, 5]) :]:
+            if kind(word) != "plain":
+                word = draw.choice(spellings[kind(word)]) if draw.random() < noise else exchanged[word]
+            word = word.lower() if draw.random() < lowering else word
+            yield from words(draw.randrange(3)) if draw.random() < noise / 2 else [word]
+
+    opening = words(9)
+    questions = [words(count) for count in (3, 4, 5, 7, 8, 12, 16, 20, 30, 40)]
+    questions += [opening + words(20) for _ in range(8)] + [words(8) + words(12, (0, 1, 3, 1)) for _ in range(2)]
+    texts = [[*words(6), *altered(draw.choice(questions)), *words(6)] for _ in range(80)]
+    expected = [
+        (doc_id, item_id, matched)
+        for doc_id, text in enumerate(texts)
+        for item_id, question in enumerate(questions)
+        if (matched := len(matched_at_any_offset(question, text, rule)))
+        >= min(rule.min_tokens, rule.min_share * len(question))
+    ]
+    assert 20 < len({doc_id for doc_id, _, _ in expected}) < len(texts)
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    leaks = benchmark_leaks(docs, benchmark(spark, *enumerate(map(" ".join, questions))), rule)
+    assert_rows(leaks, "doc_id item_id matched_tokens", expected)
