@@ -20,7 +20,7 @@ from shoplens.jobs.ingest import typed_source, typed_stream
 from shoplens.operators.windows import Windows
 from shoplens.sources.feeds import LOGIN_HISTORY, LOGINS, Feed
 from shoplens.sources.streams import Source
-from shoplens.stateful.logins import closed_bursts, failure_runs, first_uses, run_warnings
+from shoplens.stateful.logins import closed_bursts, failure_runs, first_uses, login_seconds, run_warnings
 from shoplens.stateful.patterns import SLICE_SECONDS
 from shoplens.streaming.aggregates import per_closed_window, sliding_sums
 from shoplens.streaming.intake import Intake, admit
@@ -77,11 +77,12 @@ def login_fail_bursts(
 ) -> Job:
     """Write to ``warnings`` each uninterrupted burst of failed logins as its deadline passes.
 
-    A user's logins are kept from the start of their first burst that is still open, so that bursts are always cut
-    at the same places.
+    Logins wait for the watermark spread by user and second, and each second is then summed up. So the state that
+    follows a user's open burst gets at most two rows a second, however hard the account is attacked.
     """
     job = Job(spark, [source], output, mode, span=span, min_fails=min_fails)
-    bursts = closed_bursts(timed_logins(job, source, delay), span, min_fails, job.buckets)
+    seconds = job.relay("seconds", login_seconds(timed_logins(job, source, delay), job.buckets))
+    bursts = closed_bursts(seconds, span, min_fails, job.buckets)
     named = bursts.withColumnsRenamed({"seq": "first_seq", "epoch_s": "first_fail_s"})
     job.append_results("warnings", named, lambda closed: logins.burst_warnings(closed, span))
     return job.run()

@@ -10,7 +10,8 @@ from shoplens.jobs.ingest import typed_stream
 from shoplens.operators.timeline import EVENT_ORDER
 from shoplens.sources.feeds import ORDERS, RECEIPTS
 from shoplens.sources.streams import Source
-from shoplens.stateful.payments import interval_pairs, reconciled_entries, reconciliation_rows
+from shoplens.stateful import reconciliation
+from shoplens.stateful.payments import interval_pairs
 from shoplens.streaming.intake import Intake, admit
 from shoplens.streaming.job import Job, MicroBatch, Mode, stacked
 
@@ -29,25 +30,29 @@ def payment_reconciliation(
     *,
     before: int = RECEIPT_BEFORE,
     after: int = RECEIPT_AFTER,
+    slice_seconds: int = reconciliation.LEDGER_SLICE,
     delay: int | None = None,
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Match payments and receipts one to one, into ``matched``, ``unmatched_payments`` and ``unmatched_receipts``.
 
     A receipt waits ``before`` seconds for its payment and a payment ``after`` seconds for its receipt. The watermark
-    follows the slower of the two feeds.
+    follows the slower of the two feeds. A hot transaction is spread over tasks in slices of ``slice_seconds``, which
+    affects only the cost.
     """
-    job = Job(spark, [orders, receipts], output, mode, before=before, after=after)
+    job = Job(spark, [orders, receipts], output, mode, before=before, after=after, slice_seconds=slice_seconds)
     tables = {status: job.append_table(name) for status, name in RECONCILIATION_TABLES.items()}
 
     def publish(batch: MicroBatch) -> None:
-        decided = reconciliation_rows(batch.rows)
+        decided = batch.cache(reconciliation.reconciliation_rows(batch.rows))
         for status, table in tables.items():
             table.write(batch.batch_id, decided.where(F.col("status") == status))
 
     sides = _ledger(job, orders, receipts).items()
     ledger = stacked(*(job.watermarked(side.events_and_rejects, job.delay(delay), feed=feed) for feed, side in sides))
-    job.each_result("reconciliation", reconciled_entries(ledger, before, after, job.buckets), publish)
+    entries = job.relay("entries", reconciliation.chained_entries(ledger, before, after, job.buckets, slice_seconds))
+    ends = reconciliation.settled_ends(entries, before, after, job.buckets)
+    job.each_result("reconciliation", stacked(ends, reconciliation.inner_entries(entries)), publish)
     return job.run()
 
 

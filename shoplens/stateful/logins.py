@@ -12,6 +12,7 @@ from shoplens.functions.events import is_failure
 from shoplens.operators.patterns import Pattern, Step
 from shoplens.operators.timeline import EVENT_ORDER
 from shoplens.stateful.keyed import Outcome, with_keyed_state
+from shoplens.stateful.ordering import in_stretches
 from shoplens.stateful.patterns import SLICE_SECONDS, pattern_attempts
 from shoplens.stateful.rows import episode_starts, has_passed, in_order, key_starts, later, run_firsts, with_values
 
@@ -30,10 +31,20 @@ def run_warnings(runs: DataFrame, times: int, message: str) -> DataFrame:
     return streak_warnings(runs.withColumns(ends), message)
 
 
-def closed_bursts(logins: DataFrame, span: int, min_fails: int, buckets: int) -> DataFrame:
-    """The failure that opens each burst of at least ``min_fails``, once ``span`` has passed without another login."""
-    settle, adds = partial(_close_bursts, span=span, min_fails=min_fails), dict(last_fail_s="long", fails="long")
-    return with_keyed_state(logins.withColumn("_failed", is_failure()), ["user_id"], buckets, settle, adds=adds)
+def login_seconds(logins: DataFrame, buckets: int) -> DataFrame:
+    """Each second of a user that the watermark has passed, in at most two rows, however many logins it has.
+
+    One is its last login that did not fail, which cancels whatever came before and has no ``fails``. The other is the
+    first failure after that, with the number of ``fails`` from there on.
+    """
+    marked = logins.withColumn("_failed", is_failure())
+    return in_stretches(marked, "user_id", EVENT_ORDER, 1, buckets, _sum_up_seconds, {"fails": "long"})
+
+
+def closed_bursts(seconds: DataFrame, span: int, min_fails: int, buckets: int) -> DataFrame:
+    """From :func:`login_seconds`, the opener of each burst of ``min_fails`` that lasts its ``span`` uninterrupted."""
+    settle = partial(_close_bursts, span=span, min_fails=min_fails)
+    return with_keyed_state(seconds, ["user_id"], buckets, settle, adds={"last_fail_s": "long"})
 
 
 def first_uses(sign_ins: DataFrame, buckets: int) -> DataFrame:
@@ -45,10 +56,20 @@ def first_uses(sign_ins: DataFrame, buckets: int) -> DataFrame:
     return with_keyed_state(sign_ins, ["user_id"], buckets, _learn, adds={"known_ips": "long"}, combine=_per_address)
 
 
+def _sum_up_seconds(logins: pa.Table, is_first: np.ndarray) -> pa.Table:
+    failed, numbers = logins["_failed"].to_numpy(), np.arange(len(logins))
+    lasts = np.flatnonzero(np.roll(is_first, -1))
+    firsts = run_firsts(is_first | ~failed)[lasts]
+    openers = firsts + ~failed[firsts]
+    fails = np.zeros_like(numbers)
+    fails[openers[failed[lasts]]] = (lasts - openers + 1)[failed[lasts]]
+    return with_values(logins, fails=fails).filter((fails > 0) | np.isin(numbers, firsts))
+
+
 def _close_bursts(kept: pa.Table, new: pa.Table, watermark: int, span: int, min_fails: int) -> Outcome:
-    is_late = has_passed(new["epoch_s"], watermark)
-    rows = in_order([kept, new.filter(~is_late)], "user_id", *EVENT_ORDER)
-    times, failed, is_first = rows["epoch_s"].to_numpy(), rows["_failed"].to_numpy(), key_starts(rows, ["user_id"])
+    rows = in_order([kept, new], "user_id", *EVENT_ORDER, "fails")
+    times, counts, is_first = rows["epoch_s"].to_numpy(), rows["fails"].to_numpy(), key_starts(rows, ["user_id"])
+    failed = counts > 0
     opens = episode_starts(is_first | ~failed | ~np.roll(failed, 1), times, span)
     firsts, lasts = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
 
@@ -56,10 +77,10 @@ def _close_bursts(kept: pa.Table, new: pa.Table, watermark: int, span: int, min_
     deadlines, next_times = later(times[firsts], span * failed[firsts]), np.roll(times, -1)[lasts]
     is_cut_short = ~np.roll(is_first, -1)[lasts] & (next_times <= deadlines)
     decided_at = later(np.where(is_cut_short, next_times, deadlines), 1)
-    is_decided, fails = decided_at <= watermark, lasts - firsts + 1
+    is_decided, fails = decided_at <= watermark, np.add.reduceat(counts, firsts)
     bursts = with_values(rows.take(firsts), last_fail_s=times[lasts], fails=fails)
     results = bursts.filter(is_decided & failed[firsts] & ~is_cut_short & (fails >= min_fails))
-    return Outcome(results, rows.filter(np.repeat(~is_decided, fails)), decided_at[~is_decided], new.filter(is_late))
+    return Outcome(results, rows.filter(np.repeat(~is_decided, lasts - firsts + 1)), decided_at[~is_decided])
 
 
 def _per_address(sign_ins: pa.Table) -> pa.Table:

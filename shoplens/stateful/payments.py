@@ -1,18 +1,11 @@
-"""Payments against receipts, on two streams."""
+"""Payments joined with receipts, on two streams."""
 
 import math
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.analytics.payments import MATCHED, PAY_SIDE, RECEIPT_SIDE, UNMATCHED_PAY, UNMATCHED_RECEIPT
-from shoplens.operators.timeline import EVENT_ORDER
-from shoplens.stateful.keyed import Outcome, with_keyed_state
-from shoplens.stateful.rows import has_passed, in_order, key_starts, later, run_firsts, with_values
+from shoplens.analytics.payments import PAY_SIDE, RECEIPT_SIDE
 from shoplens.streaming.clock import DUE, due_at
 
 
@@ -37,54 +30,3 @@ def interval_pairs(payments: DataFrame, receipts: DataFrame, before: int, after:
         waiting(receipts, range(1 - stride, 1), RECEIPT_SIDE), ["tx_id", "_meeting", DUE]
     )
     return pairs.select("tx_id", *PAY_SIDE.values(), *RECEIPT_SIDE.values())
-
-
-def reconciled_entries(ledger: DataFrame, before: int, after: int, buckets: int) -> DataFrame:
-    """Match the entries of a ledger one to one: each leftover, and the earlier half of each pair with its partner.
-
-    Entries wait until the watermark has put them in order. From then on a transaction has one slot, for the entry that
-    may yet get a partner, and a timer empties it.
-    """
-    adds = dict(partner_seq="long", partner_s="long")
-    return with_keyed_state(ledger, ["tx_id"], buckets, partial(_settle, before=before, after=after), adds=adds)
-
-
-def reconciliation_rows(entries: DataFrame) -> DataFrame:
-    """Lay out :func:`reconciled_entries` with a ``status``, the payment's side and the receipt's side."""
-    is_receipt = F.col("is_receipt")
-
-    def side(name: str, is_own: Column) -> list[Column]:
-        return [
-            F.when(is_own, F.col(own)).otherwise(F.col(f"partner_{suffix}")).alias(f"{name}_{suffix}")
-            for own, suffix in (("seq", "seq"), ("epoch_s", "s"))
-        ]
-
-    status = F.when(F.isnotnull("partner_s"), MATCHED).when(is_receipt, UNMATCHED_RECEIPT).otherwise(UNMATCHED_PAY)
-    return entries.select(
-        "tx_id", status.alias("status"), "order_id", *side("pay", ~is_receipt), "channel", *side("receipt", is_receipt)
-    )
-
-
-def _settle(kept: pa.Table, new: pa.Table, watermark: int, before: int, after: int) -> Outcome:
-    is_late = has_passed(new["epoch_s"], watermark)
-    rows = pa.concat_tables([kept, new.filter(~is_late)])
-    is_in_order = has_passed(rows["epoch_s"], watermark)
-    entries = in_order([rows.filter(is_in_order)], "tx_id", *EVENT_ORDER, "is_receipt")
-    queued = rows.filter(~is_in_order)
-
-    # Entries that could each take the one before them form a chain, which pairs up from its start.
-    times, is_receipt = entries["epoch_s"].to_numpy(), entries["is_receipt"].to_numpy()
-    waits_until, is_first = later(times, np.where(is_receipt, before, after)), key_starts(entries, ["tx_id"])
-    can_take = ~is_first & (is_receipt != np.roll(is_receipt, 1)) & (times <= np.roll(waits_until, 1))
-    closes_pair = (np.arange(len(times)) - run_firsts(~can_take)) % 2 == 1
-    is_in_slot = ~closes_pair & np.roll(is_first, -1) & ~has_passed(waits_until, watermark)
-
-    decided = np.flatnonzero(~closes_pair & ~is_in_slot)
-    own, partner = entries.take(decided), entries.take(pa.array(decided + 1, mask=~np.roll(closes_pair, -1)[decided]))
-    details = {name: pc.coalesce(own[name], partner[name]) for name in ("order_id", "channel")}
-    return Outcome(
-        results=with_values(own, partner_seq=partner["seq"], partner_s=partner["epoch_s"], **details),
-        kept=pa.concat_tables([entries.filter(is_in_slot), queued]),
-        wake_at=later(np.append(waits_until[is_in_slot], queued["epoch_s"]), 1),
-        late=new.filter(is_late),
-    )

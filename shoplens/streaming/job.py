@@ -43,7 +43,7 @@ _STREAM_DEFAULTS = {
 }
 _SETTINGS_LOCK = threading.Lock()
 
-_LATE_FROM = "_late_from"
+_LATE_FROM, _RELAYED_WATERMARK = "_late_from", "watermark_s"
 _ROWS_PER_TASK = 50_000
 
 
@@ -193,10 +193,12 @@ class Job:
         handle: Callable[[MicroBatch], None],
         output_mode: str = "append",
         late: str = "late",
+        tracks_watermark: bool = False,
     ) -> None:
         """Write the rows that are set aside to their tables, and call ``handle`` with the others.
 
-        A batch that has nothing to append is skipped, unless it is the one that must create the tables.
+        A batch that has nothing to append is skipped, unless it is the one that must create the tables, or ``handle``
+        ``tracks_watermark`` and that has moved.
         """
         sides = side_columns(rows)
         tables = [self.append_table(late if side == LATE else side.removeprefix(ASIDE)) for side in sides]
@@ -215,7 +217,8 @@ class Job:
                 if count or (batch.batch_id == 0 and side != LATE):
                     table.write(batch.batch_id, own.select(f"{side}.*"))
             creates_tables = batch.watermark == LATEST if self.mode is Mode.FINISH else batch.batch_id == 0
-            if counts[-1] or creates_tables or output_mode == "update":
+            has_moved = tracks_watermark and batch.watermark > batch.previous_watermark
+            if counts[-1] or creates_tables or has_moved or output_mode == "update":
                 handle(replace(batch, rows=(results if counts[-1] else results.limit(0)).drop(_LATE_FROM, *sides)))
 
         self.each_batch(name, rows, route, output_mode)
@@ -232,6 +235,22 @@ class Job:
         self._stages.append({})
         return stream_files(self.spark, f"{self.output}/{table}/batch_id=*", "parquet", schema)
 
+    def relay(self, name: str, rows: DataFrame) -> DataFrame:
+        """Hand ``rows`` and their watermark on to a further query, since Spark allows each only one state function.
+
+        They pass through the table ``name``, and the rows of one micro-batch stay in one.
+        """
+        table, watermark = self.append_table(name), F.col(_RELAYED_WATERMARK)
+
+        def hand_on(batch: MicroBatch) -> None:
+            mark = batch.rows.sparkSession.range(0, 1, 1, 1).withColumn("id", F.lit(batch.watermark).cast("long"))
+            table.write(batch.batch_id, stacked(batch.rows, mark.toDF(_RELAYED_WATERMARK)))
+
+        self.each_result(name, rows, hand_on, tracks_watermark=True)
+        schema = StructType(list(rows.drop(*side_columns(rows)).schema)).add(_RELAYED_WATERMARK, "long")
+        relayed = with_watermark(self.follow(name, schema), watermark, watermark == LATEST, watermark.isNull(), 0)
+        return relayed.drop(_RELAYED_WATERMARK)
+
     def refuse_after_end(self, watermark: int) -> None:
         if watermark == LATEST:
             raise ValueError(f"the job in {self.output} has finished; further input needs a new output folder")

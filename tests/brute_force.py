@@ -56,3 +56,32 @@ def area_under_curve(labelled_scores):
     scores = grouped(labelled_scores)
     wins = sum((high > low) + (high == low) / 2 for high in scores[True] for low in scores[False])
     return wins / (len(scores[True]) * len(scores[False]))
+
+
+def one_to_one(entries, before, after):
+    """The ``(pay seq, receipt seq)`` of one transaction's ``(time, seq, is_receipt)``; a missing side is None."""
+
+    def sides(*taken):
+        seqs = {is_receipt: seq for _, seq, is_receipt in taken}
+        return seqs.get(False), seqs.get(True)
+
+    waiting = None
+    for entry in sorted(entries):
+        if waiting and waiting[2] != entry[2] and entry[0] - waiting[0] <= (before if waiting[2] else after):
+            yield sides(waiting, entry)
+            waiting = None
+        else:
+            yield from [sides(waiting)] if waiting else []
+            waiting = entry
+    yield from [sides(waiting)] if waiting else []
+
+
+def bursts(logins, span):
+    """The uninterrupted bursts among one user's ``(time, seq, failed)``, each as a list of its failures."""
+    burst = []
+    for time, seq, failed in sorted(logins):
+        if burst and time > burst[0][0] + span:
+            yield burst
+            burst = []
+        burst = [*burst, (time, seq)] if failed else []
+    yield from [burst] if burst else []
