@@ -28,11 +28,13 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, b
     """
     work = WorkFolders(docs.sparkSession, scratch_folder(docs.sparkSession, "lines"))
     index = LineIndex(docs.sparkSession, folder := work.fresh("index"), min_docs, min_chars)
-    lines = index.hashed_lines(docs)
+    dealt = _hashed_lines(docs, min_chars).withColumn("batch", F.pmod(F.xxhash64(f"{DOC_KEY}.doc_id"), batches))
+    dealt.write.partitionBy("batch").parquet(by_batch := work.fresh("lines"))
+    lines = docs.sparkSession.read.schema(dealt.schema).parquet(by_batch)
     for batch in range(batches):
-        index.add(batch, lines.where(F.pmod(F.xxhash64(f"{DOC_KEY}.doc_id"), batches) == batch))
-    cleaned = index.clean(docs, lines)
-    work.discard(folder)
+        index.add(batch, lines.where(F.col("batch") == batch))
+    cleaned = index.clean(docs, lines.drop("batch"))
+    work.discard(folder, by_batch)
     return cleaned
 
 
@@ -69,12 +71,7 @@ class LineIndex:
 
     def hashed_lines(self, docs: DataFrame) -> DataFrame:
         """``doc_key``, ``line_number`` and a 128-bit ``line_hash``, which is null where the key is too short."""
-        # In one projection with the explode, the key would hash the whole text again for every line.
-        lines = docs.select(doc_key(), "text").select(DOC_KEY, F.posexplode(_lines()).alias("line_number", "line"))
-        lines = lines.withColumn("line", F.btrim("line", F.lit(BLANKS)))
-        digest = F.substring(F.unhex(F.sha2(ascii_lower(F.col("line")), 256)), 1, 16)
-        line_hash = F.when(F.length("line") >= self._min_chars, digest).alias("line_hash")
-        return materialize(lines.select(DOC_KEY, "line_number", line_hash))
+        return materialize(_hashed_lines(docs, self._min_chars))
 
     def add(self, batch: int, lines: DataFrame) -> None:
         """Count the ``hashed_lines`` of a batch, except those that a run already knows to be common."""
@@ -151,5 +148,14 @@ class LineIndex:
             self._spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    # In one projection with the explode, the key would hash the whole text again for every line.
+    lines = docs.select(doc_key(), "text").select(DOC_KEY, F.posexplode(_lines()).alias("line_number", "line"))
+    lines = lines.withColumn("line", F.btrim("line", F.lit(BLANKS)))
+    digest = F.substring(F.unhex(F.sha2(ascii_lower(F.col("line")), 256)), 1, 16)
+    line_hash = F.when(F.length("line") >= min_chars, digest).alias("line_hash")
+    return lines.select(DOC_KEY, "line_number", line_hash)
+
+
 def _lines() -> Column:
     return F.split(whole_text(), "\n")

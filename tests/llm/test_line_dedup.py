@@ -45,6 +45,12 @@ def test_hot_and_short_lines(spark, split_hot_keys):
     assert_rows(result, "doc_id n_lines n_dropped text", without_common_lines(rows, 3, 3))
 
 
+@pytest.mark.parametrize("rows", [[], [(None, "alone\n")]])
+def test_batches_without_a_line(spark, rows):
+    result = drop_common_lines(documents(spark, rows), batches=2)
+    assert_rows(result, "doc_id n_lines n_dropped text", without_common_lines(rows, 10))
+
+
 def test_an_index_is_compacted_resumed_and_safe_to_replay(spark, tmp_path):
     folder, seen = str(tmp_path / "it's an index"), []
     index = LineIndex(spark, folder, min_docs=3, fan_in=2)
