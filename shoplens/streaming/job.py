@@ -212,7 +212,7 @@ class Job:
             # Filling the cache advances Spark's state, which must happen even in a repeated batch whose outputs exist.
             batch.cache(rows).observe(seen, *sizes).write.format("noop").mode("append").save()
             counts = [*map(seen.get.get, [*sides, "results"])]
-            *aside, results = (rows.where(own).coalesce(1 + n // _ROWS_PER_TASK) for own, n in zip(routes, counts))
+            *aside, results = (_gathered(rows.where(own), n, sum(counts)) for own, n in zip(routes, counts))
             for side, table, count, own in zip(sides, tables, counts, aside):
                 if count or (batch.batch_id == 0 and side != LATE):
                     table.write(batch.batch_id, own.select(f"{side}.*"))
@@ -342,3 +342,12 @@ class Job:
 
 def stacked(*parts: DataFrame) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+
+def _gathered(picked: DataFrame, count: int, batch_size: int) -> DataFrame:
+    """The ``count`` rows that were ``picked`` from a batch, in no more tasks than they need.
+
+    Merged tasks also take over the scan of the whole batch, so a small part of a large one is shuffled instead.
+    """
+    tasks = 1 + count // _ROWS_PER_TASK
+    return picked.coalesce(tasks) if batch_size <= 2 * tasks * _ROWS_PER_TASK else picked.repartition(tasks)
