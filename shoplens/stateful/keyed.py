@@ -22,6 +22,7 @@ from shoplens.streaming.clock import DUE, never_late, timer_ms, watermark_second
 from shoplens.streaming.intake import LATE, side_columns
 
 _ROWS_PER_FRAME = 10_000
+_COMPRESSED_FROM_ROWS = 1_000
 
 
 class Outcome(NamedTuple):
@@ -114,12 +115,14 @@ def with_keyed_state(
 
 def unpack_state(kept: bytes) -> pa.Table:
     """The rows in one value of the state, as Spark's ``statestore`` source shows it."""
-    return pa.ipc.open_stream(kept).read_all()
+    return pa.ipc.open_stream(kept, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
 
 def _pack_state(kept: pa.Table) -> bytes:
-    packed = pa.BufferOutputStream()
-    with pa.ipc.new_stream(packed, kept.schema) as writer:
+    """A worker holds all the state values of its task until it has results to send, so large ones are compressed."""
+    packed, codec = pa.BufferOutputStream(), "zstd" if len(kept) >= _COMPRESSED_FROM_ROWS else None
+    options = pa.ipc.IpcWriteOptions(compression=codec, use_threads=False)
+    with pa.ipc.new_stream(packed, kept.schema, options=options) as writer:
         writer.write_table(kept.combine_chunks())
     return packed.getvalue().to_pybytes()
 

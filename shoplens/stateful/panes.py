@@ -10,12 +10,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplens.functions.times import EARLIEST, LATEST
+from shoplens.functions.times import EARLIEST, LATEST, floor_div
 from shoplens.operators.windows import SPAN
 from shoplens.stateful.keyed import Outcome, with_keyed_state
 from shoplens.stateful.rows import later, merged, with_values
 
+_SLIDES_PER_PERIOD = 72
+
 _per_second = partial(merged, cnt="sum")
 _per_pane = partial(merged, cnt="sum", epoch_s="max")
 
@@ -30,8 +33,12 @@ def closing_panes(events: DataFrame, keys: Sequence[str], slide: int, buckets: i
 
 
 def closing_events(events: DataFrame, slide: int, buckets: int) -> DataFrame:
-    """Every event, once in each batch that closes any of its windows. The state holds it once."""
-    return with_keyed_state(events, ["seq"], buckets, partial(_close, slide=slide, merge=pa.table))
+    """Every event, once in each batch that closes any of its windows. The state holds it once.
+
+    Each stretch of slides has buckets of its own, so a backlog is unpacked one stretch at a time.
+    """
+    period = floor_div(F.col("last_end"), _SLIDES_PER_PERIOD * slide)
+    return with_keyed_state(events, ["seq"], buckets, partial(_close, slide=slide, merge=pa.table), period=period)
 
 
 def changed_panes(events: DataFrame, key: str, slide: int, buckets: int, lateness: int = 0) -> DataFrame:
