@@ -105,7 +105,7 @@ def ip_spraying_alerts(
     attempts = admit(typed_stream(job, source, LOGINS), [*LOGIN_FIELDS, "ip"], empty_ip=has_address())
     attempts = attempts.without_overflow(windows.overflow(time))
     events = job.watermarked(attempts.events, delay)
-    per_account = sliding_sums(events, windows, ["ip", "user_id"], **logins.account_measures())
+    per_account = sliding_sums(events, windows, ["ip", "user_id"], job.buckets, **logins.account_measures())
     per_address = per_closed_window(per_account, ["ip"], **logins.address_measures())
     alerts = per_address.where(F.col("failed_users") >= min_users)
     job.append_results("alerts", stacked(alerts, job.set_aside(attempts, delay, windows.end_after(time))))

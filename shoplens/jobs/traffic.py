@@ -152,7 +152,7 @@ def _visitors(job: Job, source: Source, windows: Windows, delay: int | None) ->
     """One aggregate has a row per window and user, and the next counts those rows as their window closes."""
     time = F.col("epoch_s")
     views = _views(job, source, "user_id").without_overflow(windows.overflow(time))
-    per_user = sliding_sums(job.watermarked(views.events, delay), windows, ["user_id"], views=F.count("*"))
+    per_user = sliding_sums(job.watermarked(views.events, delay), windows, ["user_id"], job.buckets, views=F.count("*"))
     counts = per_closed_window(per_user, [], visitors=F.count("*"))
     return stacked(counts, job.set_aside(views, delay, windows.end_after(time)))
 

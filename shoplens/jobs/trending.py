@@ -90,7 +90,7 @@ def hot_items_sql(
     events = stream_feed(spark, source.unpaced(), BEHAVIOR)
     events.createOrReplaceTempView(events_view)
     timed_views = job.watermarked(_views(events, windows).events, delay)
-    _view_counts(timed_views, windows).drop(DUE).createOrReplaceTempView(counts_view)
+    _view_counts(timed_views, windows, job.buckets).drop(DUE).createOrReplaceTempView(counts_view)
 
     changelog, rankings = job.append_table("changelog"), job.append_table("rankings")
     board = job.snapshot_table("board")
@@ -136,7 +136,8 @@ def behavior_stream_sql(
         return counts.sparkSession.sql(statement)
 
     aside = job.set_aside(views, delay, windows.end_after(F.col("epoch_s")))
-    job.append_results("results", stacked(_view_counts(job.watermarked(views.events, delay), windows), aside), evaluate)
+    closed = _view_counts(job.watermarked(views.events, delay), windows, job.buckets)
+    job.append_results("results", stacked(closed, aside), evaluate)
     return job.run()
 
 
@@ -238,8 +239,8 @@ def _views(events: DataFrame, windows: Windows) -> Intake:
     return views.without_overflow(windows.overflow(F.col("epoch_s")))
 
 
-def _view_counts(views: DataFrame, windows: Windows) -> DataFrame:
-    return sliding_sums(views, windows, ["item_id"], cnt=F.count("*"))
+def _view_counts(views: DataFrame, windows: Windows, buckets: int) -> DataFrame:
+    return sliding_sums(views, windows, ["item_id"], buckets, cnt=F.count("*"))
 
 
 def _changed_views(job: Job, source: Source, windows: Windows, delay: int | None) -> DataFrame:
@@ -264,7 +265,7 @@ def _rank_lines(
     if redelivers:
         # All deliveries of a message have the same time, so it can be forgotten when its slide closes.
         events = per_closed_window(with_first_window(events, windows), [*key, "item_id"], epoch_s=F.min(time))
-    ranked = closed_rankings(_view_counts(events, windows), "item_id", n)
+    ranked = closed_rankings(_view_counts(events, windows, job.buckets), "item_id", n)
     aside = job.set_aside(views, delay, windows.end_after(time), once=redelivers)
     job.each_result("rankings", stacked(ranked, aside), publish)
     return job.run()

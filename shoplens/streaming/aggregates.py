@@ -1,10 +1,11 @@
 """Spark's own streaming aggregates, chained so that only final rows leave the query."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.events import any_of
 from shoplens.operators.skew import shuffle_partitions
 from shoplens.operators.windows import Windows
 from shoplens.streaming.clock import DUE, due_at
@@ -23,14 +24,25 @@ def with_first_window(events: DataFrame, windows: Windows) -> DataFrame:
     return events.withColumn("window_end", windows.end_after(F.col("epoch_s")))
 
 
-def sliding_sums(events: DataFrame, windows: Windows, keys: Sequence[str], **measures: Column) -> DataFrame:
-    """Counts or sums per closed window and key. Only the sums of closed slides are expanded into windows."""
+def sliding_sums(
+    events: DataFrame, windows: Windows, keys: Sequence[str], buckets: int, **measures: Column
+) -> DataFrame:
+    """Counts or integer sums per closed window and key. Only the sums of closed slides are expanded into windows.
+
+    They travel and wait as one row of lists per hash bucket, since a state row for every key in every window would
+    cost far more than the sums themselves. A resumed query needs the same number of ``buckets``.
+    """
     slides = per_closed_window(with_first_window(events, windows), keys, **measures)
     if windows.size == windows.slide:
         return slides
+    names, bucket = [*keys, *measures], F.pmod(F.xxhash64(*keys), buckets).alias("bucket")
+    listed = per_closed_window(slides, [bucket], entries=F.sort_array(F.collect_list(F.struct(*names))))
+    packed = listed.withColumn("entries", F.struct(*(F.col("entries")[name].alias(name) for name in names)))
     ends = F.sequence("window_end", F.col("window_end") + (windows.size - windows.slide), F.lit(windows.slide))
-    sums = {name: F.sum(name) for name in measures}
-    return per_closed_window(slides.withColumn("window_end", F.explode(ends)), keys, **sums)
+    in_windows = packed.withColumn("window_end", F.explode(ends))
+    closed = per_closed_window(in_windows, ["bucket"], slides=F.collect_list("entries"))
+    entries = F.arrays_zip(*(F.flatten(F.col("slides")[name]).alias(name) for name in names))
+    return closed.select(DUE, "window_end", F.inline(_sums_by_key(entries, keys, [*measures])))
 
 
 def closed_rankings(counts: DataFrame, key: str, n: int) -> DataFrame:
@@ -62,3 +74,32 @@ def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     one task.
     """
     return running_totals(rows, keys).where("is_new").drop("is_new")
+
+
+def _sums_by_key(entries: Column, keys: Sequence[str], measures: Sequence[str]) -> Column:
+    """Merge the structs of a non-empty array that agree in ``keys``, adding up their ``measures``."""
+
+    def merge_runs(ordered: Column) -> Column:
+        def is_bound(place: Column) -> Column:
+            differs = any_of(~ordered[place][key].eqNullSafe(ordered[place - 1][key]) for key in keys)
+            return F.when((place == 0) | (place == F.size(ordered)), True).otherwise(differs)
+
+        def merge(start: Column, stop: Column) -> Column:
+            def total(name: str) -> Column:
+                run = F.slice(ordered, start + 1, stop - start)
+                return F.aggregate(run, F.lit(0).cast("long"), lambda so_far, entry: so_far + F.zeroifnull(entry[name]))
+
+            sums = (total(name).alias(name) for name in measures)
+            return F.struct(*(ordered[start][key].alias(key) for key in keys), *sums)
+
+        def merge_between(bounds: Column) -> Column:
+            return F.transform(F.slice(bounds, 2, F.size(bounds)), lambda stop, run_no: merge(bounds[run_no], stop))
+
+        return _computed_once(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_bound), merge_between)
+
+    return _computed_once(F.sort_array(entries), merge_runs)
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without Spark computing ``value`` again for every element of an array that refers to it."""
+    return F.transform(F.array(value), use)[0]
