@@ -1,32 +1,62 @@
 """Payments joined with receipts, on two streams."""
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.analytics.payments import PAY_SIDE, RECEIPT_SIDE
-from shoplens.streaming.clock import DUE, due_at
+from shoplens.functions.times import EARLIEST, LATEST, floor_div
+from shoplens.session import share_package
+from shoplens.stateful.rows import in_order, key_starts
+from shoplens.streaming.clock import DUE, due_at, never_late
+
+_INTERVALS_PER_SLICE = 8
 
 
 def interval_pairs(payments: DataFrame, receipts: DataFrame, before: int, after: int) -> DataFrame:
     """A stream-stream join of each payment with every receipt from ``before`` seconds ahead to ``after`` behind it.
 
-    A range condition would compare all rows of a hot transaction with each other, in one task. Instead a payment
-    waits at every third second of its nine, say, and a receipt at its own and the two before. Then exactly the pairs
-    meet, each once, on a key that spreads a transaction over time, and that key also says when the state can go.
+    A range condition alone would compare all rows of a hot transaction with each other, in one task. Instead a receipt
+    waits in its slice of time, and a payment in the one or, rarely, two that its interval touches. That key spreads a
+    transaction over time and says when the state can go. A flood within a slice is compared second by second.
     """
     if min(before, after) < 0:
         raise ValueError("the bounds of the interval cannot be negative")
-    width = before + after + 1
-    stride = max(divisor for divisor in range(1, math.isqrt(width) + 1) if width % divisor == 0)
-
-    def waiting(rows: DataFrame, shifts: range, names: dict[str, str]) -> DataFrame:
-        second = F.col("epoch_s").cast("decimal(20, 0)")
-        placed = rows.withColumn("_meeting", F.explode(F.array(*(second + shift for shift in shifts))))
-        return due_at(placed, F.col("_meeting") + max(before + 1, stride)).withColumnsRenamed(names)
-
-    pairs = waiting(payments, range(-before, after + 1, stride), PAY_SIDE).join(
-        waiting(receipts, range(1 - stride, 1), RECEIPT_SIDE), ["tx_id", "_meeting", DUE]
+    length = _INTERVALS_PER_SLICE * (before + after + 1)
+
+    def waiting(rows: DataFrame, names: dict[str, str], side: str, slices: Column) -> DataFrame:
+        placed = _by_second(rows, names, side).withColumn("_slice", slices)
+        end = F.try_multiply(F.col("_slice") + 1, F.lit(length))
+        return due_at(placed, F.coalesce(F.try_add(end, F.lit(before)), F.lit(LATEST)))
+
+    first = F.coalesce(F.try_subtract("pay_s", F.lit(before)), F.lit(EARLIEST))
+    last = F.coalesce(F.try_add("pay_s", F.lit(after)), F.lit(LATEST))
+    touched, receipt_s = F.sequence(floor_div(first, length), floor_div(last, length)), F.col("receipt_s")
+    seconds = waiting(payments, PAY_SIDE, "payments", F.explode(touched)).join(
+        waiting(receipts, RECEIPT_SIDE, "receipts", floor_div(receipt_s, length)), ["tx_id", "_slice", DUE]
     )
+    in_reach = seconds.where(receipt_s.between(first, last))
+    pairs = in_reach.select("*", F.inline("payments")).drop("payments").select("*", F.inline("receipts"))
     return pairs.select("tx_id", *PAY_SIDE.values(), *RECEIPT_SIDE.values())
+
+
+def _by_second(rows: DataFrame, names: dict[str, str], side: str) -> DataFrame:
+    """Gather the rows of a transaction and second that arrive in one Arrow batch into a list, named ``side``."""
+    share_package(rows.sparkSession)
+    keys = ["tx_id", names["epoch_s"]]
+    renamed = rows.select("tx_id", *names).withColumnsRenamed(names)
+    details = renamed.drop(*keys).columns
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ordered = in_order([pa.table(batch)], *keys)
+            starts = np.flatnonzero(key_starts(ordered, keys))
+            entries = ordered.select(details).to_struct_array().combine_chunks()
+            lists = pa.ListArray.from_arrays(np.append(starts, len(ordered)).astype(np.int32), entries)
+            yield from ordered.select(keys).take(starts).append_column(side, lists).to_batches()
+
+    schema = renamed.select(*keys, F.array(F.struct(*details)).alias(side)).schema.toNullable()
+    return renamed.mapInArrow(gather, schema).select("*", never_late(rows))
