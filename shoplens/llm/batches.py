@@ -29,10 +29,17 @@ def map_slices(
                 stop = max(start + 1, np.searchsorted(ends, ends[start] + size, "right") - 1)
                 yield from function(batch.slice(start, stop - start))
                 start = stop
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would else stay at its largest size."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.batches import binary_array, offsets_of
+from shoplens.llm.batches import binary_array, offsets_of, release_memory
 from shoplens.llm.columns import whole_text, with_copy_numbers
 from shoplens.llm.tokens import Encoder, load_encoder, read_definition
 from shoplens.session import share_package
@@ -86,7 +86,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout
 
     def pack(rows: pa.Table) -> pa.Table:
         ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        return _pack_pool(ordered, load_encoder(definition.value), layout)
+        packed = _pack_pool(ordered, load_encoder(definition.value), layout)
+        release_memory()
+        return packed
 
     pieces = materialize(texts.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _PIECE_FIELDS))
     is_left_over = F.col("step_id") == _NO_STEP
