@@ -43,7 +43,8 @@ def ad_clicks_by_province(
 
     ``blacklist`` gets a warning whenever a user's clicks on one ad exceed the ``limit`` of a local day.
     """
-    job = Job(spark, [source], output, mode, size=size, slide=slide, limit=limit, utc_offset=utc_offset)
+    fixed = dict(size=size, slide=slide, limit=limit, utc_offset=utc_offset)
+    job = Job(spark, [source], output, mode, sized_by=source, **fixed)
     clicks = admit(typed_stream(job, source, AD_CLICKS), ["epoch_s"])
     windows, delay = Windows(size, slide), job.delay(delay)
     append_counts(job, countable(clicks, windows, ["province"]), windows, ["province"], delay)
@@ -63,7 +64,7 @@ def click_blacklist(
     mode: Mode = Mode.FINISH,
 ) -> Job:
     """Write a warning to ``blacklist`` whenever a user's clicks on one ad exceed the ``limit`` of a local day."""
-    job = Job(spark, [source], output, mode, limit=limit, utc_offset=utc_offset)
+    job = Job(spark, [source], output, mode, sized_by=source, limit=limit, utc_offset=utc_offset)
     _warn(job, _counted_arrivals(job, source, limit + 1, utc_offset, job.delay(delay)), limit, utc_offset)
     return job.run()
 
@@ -83,7 +84,7 @@ def capped_ad_clicks(
     One query counts the day's clicks, in a state row per user and ad. A second holds only those that wait for the
     watermark, so a batch writes state for its own clicks alone.
     """
-    job = Job(spark, [source], output, mode, limit=limit, utc_offset=utc_offset)
+    job = Job(spark, [source], output, mode, sized_by=source, limit=limit, utc_offset=utc_offset)
     arrivals = _counted_arrivals(job, source, limit, utc_offset, job.delay(delay))
     job.append_results("passed", numbered_clicks(arrivals, 1, limit, utc_offset, job.buckets))
     return job.run()

@@ -41,7 +41,7 @@ def alert_feed(
     Each detector has its own watermark, so a quiet feed does not hold back the others.
     """
     rules = dict(limit=limit, utc_offset=utc_offset, times=times, within=within, timeout=timeout)
-    job = Job(spark, [clicks, logins, orders], output, mode, **rules)
+    job = Job(spark, [clicks, logins, orders], output, mode, sized_by=clicks, **rules)
     alerts = job.append_table("alerts")
     job.add_view("alerts", lambda: alerts.read().select("kind", "source_seq", "subject_id", "alert_s"))
     delay = job.delay(delay, LOGIN_DELAY)

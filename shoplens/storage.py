@@ -144,6 +144,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files and folders that match ``pattern``, of which there need not be any."""
+    files, location = _locate(spark, pattern)
+    return sum(files.getContentSummary(match.getPath()).getLength() for match in files.globStatus(location) or ())
+
+
 def write_note(spark: SparkSession, path: str, content: dict) -> None:
     """Create a small JSON file, unless it exists. Readers see all of it or nothing."""
     if not exists(spark, path):

@@ -26,7 +26,7 @@ from shoplens.streaming.intake import ASIDE, LATE, Intake, side_columns
 from shoplens.streaming.tables import AppendTable, SnapshotTable, UpsertTable
 
 # Session settings: the pause between micro-batches of a job that keeps running, and into how many hash buckets a new
-# job deals the keys of its state functions. The latter defaults to the number of shuffle partitions.
+# job deals the keys of its state functions. The latter defaults to the job's number of shuffle partitions.
 TRIGGER_INTERVAL, STATE_BUCKETS = "spark.shoplens.triggerInterval", "spark.shoplens.stateBuckets"
 
 # Unless the session says otherwise, small cached results are not written as many tiny files, state lives on disk,
@@ -46,6 +46,10 @@ _SETTINGS_LOCK = threading.Lock()
 _LATE_FROM, _RELAYED_WATERMARK = "_late_from", "watermark_s"
 _ROWS_PER_TASK = 50_000
 
+# Stored rows grow severalfold in a cache or shuffle. Every partition costs a state store, so only the session can
+# ask for more than a few thousand.
+_STORED_BYTES_PER_TASK, _SHUFFLED_BYTES_PER_TASK, _MOST_PARTITIONS = 4 * 2**20, 16 * 2**20, 2_000
+
 
 class Mode(StrEnum):
     """How far a run goes.
@@ -83,16 +87,30 @@ class Job:
 
     ``fixed`` are the settings that give stored state and results their meaning. A later run must repeat them.
     ``progress`` gathers Spark's reports on the latest micro-batches of the queries that have stopped.
+
+    A job that is ``sized_by`` a source with a large backlog takes more shuffle partitions than the session gives. Its
+    state keeps the partitions and buckets of its first run.
     """
 
-    def __init__(self, spark: SparkSession, sources: Sequence[Source], output: str, mode: Mode, **fixed) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        sources: Sequence[Source],
+        output: str,
+        mode: Mode,
+        *,
+        sized_by: Source | None = None,
+        **fixed,
+    ) -> None:
         self.spark = spark
         self.output = output
         self.mode = Mode(mode)
         if self.mode is not Mode.FOLLOW and any(source.format == "socket" for source in sources):
             raise ValueError("a socket has no stored lines to catch up on or finish; use the mode 'follow'")
         self.checkpoints = f"{output}/_checkpoints"
-        self._fixed, self.buckets = fixed, int(spark.conf.get(STATE_BUCKETS, str(shuffle_partitions(spark))))
+        self._backlog_tasks = _tasks_for(spark, sized_by) if sized_by else 0
+        partitions = max(self._backlog_tasks, shuffle_partitions(spark))
+        self._fixed, self.buckets = fixed, int(spark.conf.get(STATE_BUCKETS, str(partitions)))
         self.is_resumed = storage.exists(spark, f"{self.checkpoints}/settings.json")
         if self.is_resumed:
             earlier = storage.read_note(spark, f"{self.checkpoints}/settings.json")
@@ -331,19 +349,32 @@ class Job:
     def _start(self, writers: dict[str, DataStreamWriter], **trigger: str | bool) -> None:
         """A query copies the session's settings when it starts, so they need changing only for that moment."""
         with _SETTINGS_LOCK:
-            unset = {name: value for name, value in _STREAM_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
-            with session_settings(self.spark, unset), ExitStack() as on_failure:
+            settings = self._query_settings()
+            with session_settings(self.spark, settings), ExitStack() as on_failure:
                 on_failure.callback(self.stop)
                 for name, writer in writers.items():
                     writer = writer.option("checkpointLocation", f"{self.checkpoints}/{name}").trigger(**trigger)
                     self._queries.append(writer.start())
                 on_failure.pop_all()
 
+    def _query_settings(self) -> dict[str, str]:
+        defaults, raised = dict(_STREAM_DEFAULTS), {}
+        if self._backlog_tasks > shuffle_partitions(self.spark):
+            raised["spark.sql.shuffle.partitions"] = str(self._backlog_tasks)
+            defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(_SHUFFLED_BYTES_PER_TASK)
+        return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None} | raised
+
 
 def stacked(*parts: DataFrame) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
 
 
+def _tasks_for(spark: SparkSession, source: Source) -> int:
+    """Over how many tasks to spread what ``source`` holds now. Only files tell their size."""
+    size = storage.stored_bytes(spark, source.path) if source.path else 0
+    return min(1 + size // _STORED_BYTES_PER_TASK, _MOST_PARTITIONS)
+
+
 def _gathered(picked: DataFrame, count: int, batch_size: int) -> DataFrame:
     """The ``count`` rows that were ``picked`` from a batch, in no more tasks than they need.
 
